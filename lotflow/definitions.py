@@ -1,33 +1,39 @@
 """The jobs' results, stated a second time in plain DuckDB SQL.
 
 Each `.sql` file lies beside the job of the same name, and the tests compare the two. The SQL is
-written to be obviously right, not to scale. A first line `-- uses: a, b` names the other files whose
-results it reads; everything else that it reads is an input table.
+written to be obviously right, not to scale. Files build on each other through two kinds of comment:
+
+* `-- uses: a, b` names files whose results are read as tables;
+* `-- include: a` stands for that file's text, a step that several plans apply to their own rows.
 """
 
+import re
 from functools import cache
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_INCLUDE = re.compile(r"-- include: (\w+)$", re.MULTILINE)
 
 
 @cache
-def sql_files() -> dict[str, str]:
-    """The text of every SQL file, by name."""
-    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.rglob("*.sql"))}
+def _files() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
+
+
+def body(name: str) -> str:
+    """A file's query with its includes filled in. It reads the input tables and its `prerequisites`."""
+    return _INCLUDE.sub(lambda found: body(found[1]), _files()[name])
 
 
 def prerequisites(name: str) -> list[str]:
-    """The files that one builds on, directly or not, each after those that it needs itself."""
-    first_line = sql_files()[name].partition("\n")[0]
-    used = first_line.removeprefix(_USES).replace(",", " ").split() if first_line.startswith(_USES) else []
+    """The files whose results one needs, directly or not, each after those that it needs itself."""
+    used = [other for line in _USES.findall(_files()[name]) for other in line.split(", ")]
     return list(dict.fromkeys(needed for other in used for needed in (*prerequisites(other), other)))
 
 
 def statement(name: str) -> str | None:
-    """One self-contained query for a job's result, or None if it has no SQL."""
-    texts = sql_files()
-    if name not in texts:
+    """One query over the input tables alone for a job's result, or None if the job has no SQL."""
+    if name not in _files():
         return None
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{texts[step]})" for step in (*prerequisites(name), name))
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{body(step)})" for step in (*prerequisites(name), name))
     return f"WITH {steps}\nSELECT * FROM {name}"

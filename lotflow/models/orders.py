@@ -7,9 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.functions.calendar import MICROS_PER_DAY, midnight
-from lotflow.functions.columns import derive, named
+from lotflow.functions.columns import named
 from lotflow.models.linear import LinearSpec, finite_or, signed_log
-from lotflow.operators.candidates import CandidateOptions, build_candidates, model_table
+from lotflow.operators.candidates import planning_model
 from lotflow.operators.moves import GUARDED, choose_moves
 from lotflow.reports.orders import TRANSIT_HOURS, USAGE_WINDOW_DAYS, with_order_lanes
 from lotflow.reports.usage import counted_transactions, usage_in_windows
@@ -119,15 +119,12 @@ def plan_by_payoff(
     since = midnight(run_date - timedelta(days=USAGE_WINDOW_DAYS))
     recent = counted_transactions(transactions).where(f"quantity > 0 AND used_at >= {since} AND used_at < {midnight(run_date)}")
     demand = demand.join(recent.groupBy(*POSITION).agg(*named(usage="sum(quantity)")), POSITION, "left")
-    candidates = build_candidates(Extracts(supply, demand, lanes), CandidateOptions(run_date, one_lane_per_pair=True))
-
-    def scored(rows: DataFrame) -> DataFrame:
-        largest_move = "greatest(least(source_feasible_move_qty_row, destination_max_available_to_receive), 0D)"
-        proposals = model_table(rows, "destination_usage AS recent_usage", f"{largest_move} AS ordered_qty")
-        return PAYOFF.predict(model, proposals, "payoff_probability")
-
+    largest_move = "greatest(least(source_feasible_move_qty_row, destination_max_available_to_receive), 0D)"
+    as_proposal = ["destination_usage AS recent_usage", f"{largest_move} AS ordered_qty"]
+    candidates = planning_model(Extracts(supply, demand, lanes), run_date, as_proposal)
+    scored = candidates.map(lambda rows: PAYOFF.predict(model, rows, "payoff_probability"))
     rules = replace(GUARDED, precedence="-payoff_probability")
-    return choose_moves(candidates.map(scored), rules, [*MOVE_KEY, MOVE_QTY, "payoff_probability"])
+    return choose_moves(scored, rules, [*MOVE_KEY, MOVE_QTY, "payoff_probability"])
 
 
 def order_acceptance_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:

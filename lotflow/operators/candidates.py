@@ -1,6 +1,6 @@
 """Pairing every lot with the other branches that list its item, and scoring the pairs."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -63,17 +63,17 @@ def prepare_needs(demand: DataFrame) -> DataFrame:
     return conform(demand, DEMAND_COLUMNS)
 
 
-def pair_candidates(lots: DataFrame, needs: DataFrame, growth: int = 1) -> Groups:
+def pair_candidates(lots: DataFrame, needs: DataFrame, growth: int = 1, copies_matter: bool = True) -> Groups:
     """Pair each lot with each need for its item at another branch. A null item or branch never pairs.
 
-    Columns other than the item's are prefixed with `source_` or `destination_`. `growth` is the
-    most rows that a pair will be turned into.
+    Columns other than the item's are prefixed with `source_` or `destination_`. The last two
+    arguments are those of `fan_out_join`.
     """
 
     def side(rows: DataFrame, prefix: str) -> DataFrame:
         return rows.toDF(*(name if name in ITEM else prefix + name for name in rows.columns))
 
-    pairs = fan_out_join(side(lots, "source_"), side(needs, "destination_"), ITEM, growth)
+    pairs = fan_out_join(side(lots, "source_"), side(needs, "destination_"), ITEM, growth, copies_matter)
     return pairs.map(lambda rows: rows.where("source_branch_code <> destination_branch_code"))
 
 
@@ -96,30 +96,40 @@ def with_adjusted_score(pairs: DataFrame, lane_bonus: float | str = 1.0) -> Data
     return derive(pairs, destination_candidate_score_adjusted=adjusted)
 
 
-def build_candidates(extracts: Extracts, options: CandidateOptions | None = None, scenarios: int = 1) -> Groups:
-    """The scored candidates of three extracts, by item. `.rows()` gives them as one DataFrame.
-
-    A caller that will repeat every candidate for several `scenarios` says so, which sizes the items.
-    """
+def build_candidates(extracts: Extracts, options: CandidateOptions | None = None) -> Groups:
+    """The scored candidates of three extracts, by item. `.rows()` gives them as one DataFrame."""
     options = options or CandidateOptions()
-    if options.one_lane_per_pair:
-        lanes, periods = active_pairs(extracts.lanes, options.run_date, options.strict), 1
-    else:
-        lanes = active_periods(extracts.lanes, options.run_date, options.strict)
-        periods = lanes.groupBy(*LANE).count().selectExpr("coalesce(max(count), 1)").first()[0]
-    lots, needs = prepare_lots(extracts.supply, options.strict), prepare_needs(extracts.demand)
-    pairs = pair_candidates(lots, needs, growth=periods * scenarios)
+    select_lanes = active_pairs if options.one_lane_per_pair else active_periods
+    lanes = select_lanes(extracts.lanes, options.run_date, options.strict)
+    most_periods = lanes.groupBy(*LANE).count().selectExpr("coalesce(max(count), 1)").first()[0]
+    pairs = pair_candidates(prepare_lots(extracts.supply, options.strict), prepare_needs(extracts.demand), most_periods)
     return pairs.map(lambda rows: with_adjusted_score(with_lane_flag(attach_lanes(rows, lanes)), options.lane_bonus))
 
 
+def planning_model(extracts: Extracts, run_date: date, extra: Sequence[str] = (), scenarios: int = 1) -> Groups:
+    """The model table, by item, for jobs that need moves or capacities but no ranks or row counts.
+
+    An exact copy of a candidate never gets any units, so copies from overlapping lane periods are
+    left out, and so are those from a large item's repeated rows.
+
+    Args:
+        extra: SQL expressions for further columns, over the prefixed columns of the candidates.
+        scenarios: How many times the caller will repeat each candidate.
+    """
+    supply, demand, lanes = extracts if extra else extracts.for_planning()
+    pairs = pair_candidates(prepare_lots(supply), prepare_needs(demand), scenarios, copies_matter=False)
+    lanes = active_pairs(lanes, run_date)
+    return pairs.map(lambda rows: model_table(with_adjusted_score(with_lane_flag(attach_lanes(rows, lanes))), *extra))
+
+
 def model_table(candidates: DataFrame, *extra: str) -> DataFrame:
     """The narrow view of the candidates that allocation reads, after any `extra` expressions."""
     return candidates.selectExpr(*extra, *(f"{_MODEL_ORIGINS.get(name, name)} AS {name}" for name in MODEL_COLUMNS))
 
 
-def build_model(extracts: Extracts, options: CandidateOptions | None = None, scenarios: int = 1) -> Groups:
-    """The model table of three extracts, by item, reading only the columns that it needs."""
-    return build_candidates(extracts.for_planning(), options, scenarios).map(model_table)
+def build_model(extracts: Extracts, options: CandidateOptions | None = None) -> Groups:
+    """The full model table of three extracts, by item, reading only the columns that it needs."""
+    return build_candidates(extracts.for_planning(), options).map(model_table)
 
 
 def analysis_table(

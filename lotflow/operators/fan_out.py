@@ -19,27 +19,33 @@ _CELLS_PER_TASK = 32
 _GRID = {"left_salt": "left_parts", "right_salt": "right_parts"}
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], growth: int = 1) -> Groups:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], growth: int = 1, copies_matter: bool = True
+) -> Groups:
     """Inner-join on `keys`, which must be the only shared columns. Null keys never match.
 
     Small groups come back partitioned by `keys`, so work per key needs no shuffle of the pairs.
-    They still fit into a task after the caller has turned each pair into `growth` rows.
+
+    Args:
+        growth: The most rows that the caller turns a pair into. Small groups still fit after that.
+        copies_matter: False lets a large group's identical rows be paired once, not once each.
     """
     keys, tasks = list(keys), task_count(left.sparkSession)
-
-    def join(one: DataFrame, other: DataFrame, on: list[str]) -> DataFrame:
-        return one.repartition(tasks, *on).join(other, on)
-
     grids = _grids(left, right, keys, max_group_rows(left.sparkSession) // growth)
     if grids.isEmpty():
-        return Groups(keys, join(left, right, keys))
+        return Groups(keys, left.repartition(tasks, *keys).join(right, keys))
     grids = materialize(grids)
-    small = join(left.join(grids, keys, "anti"), right.join(grids, keys, "anti"), keys)
-    large = join(
-        _to_cells(left.join(grids, keys), pick="left_salt", repeat="right_salt"),
-        _to_cells(right.join(grids, keys), pick="right_salt", repeat="left_salt"),
-        [*keys, *_GRID],
-    )
+
+    def in_cells(rows: DataFrame, pick: str, repeat: str) -> DataFrame:
+        """Put each row into one part of its own side, and repeat it for every part of the other side."""
+        large = rows.join(grids, keys) if copies_matter else rows.join(grids, keys).distinct()
+        # The salt ignores row order, so a retried task sends each row to the same cell.
+        salted = derive(large, **{pick: f"pmod(xxhash64(spark_partition_id(), *), {_GRID[pick]})"})
+        repeated = derive(salted, **{repeat: f"explode(sequence(0L, {_GRID[repeat]} - 1))"})
+        return repeated.drop(*_GRID.values()).repartition(tasks, *keys, *_GRID)
+
+    small = left.join(grids, keys, "anti").repartition(tasks, *keys).join(right.join(grids, keys, "anti"), keys)
+    large = in_cells(left, "left_salt", "right_salt").join(in_cells(right, "right_salt", "left_salt"), [*keys, *_GRID])
     return Groups(keys, small, large.drop(*_GRID))
 
 
@@ -48,8 +54,8 @@ def _grids(left: DataFrame, right: DataFrame, keys: list[str], limit: int) -> Da
 
     The grid of parts is shaped like the key's two sides, which repeats the fewest rows.
     """
-    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
-    sizes = sides.dropna(subset=keys).groupBy(*keys).agg(
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false")).dropna(subset=keys)
+    sizes = sides.groupBy(*keys).agg(
         *named(left_rows="double(count_if(is_left))", right_rows="double(count_if(NOT is_left))")
     )
     cells = f"ceil(left_rows * right_rows / {max(1, limit // _CELLS_PER_TASK)})"
@@ -57,12 +63,3 @@ def _grids(left: DataFrame, right: DataFrame, keys: list[str], limit: int) -> Da
     return sizes.where(f"left_rows * right_rows > {limit}").selectExpr(
         *keys, f"{left_parts} AS left_parts", f"ceil({cells} / {left_parts}) AS right_parts"
     )
-
-
-def _to_cells(rows: DataFrame, pick: str, repeat: str) -> DataFrame:
-    """Put each row into one part of its own side, and repeat it for every part of the other side.
-
-    The salt ignores row order, so a retried task sends each row to the same cell.
-    """
-    salted = derive(rows, **{pick: f"pmod(xxhash64(spark_partition_id(), *), {_GRID[pick]})"})
-    return derive(salted, **{repeat: f"explode(sequence(0L, {_GRID[repeat]} - 1))"}).drop(*_GRID.values())

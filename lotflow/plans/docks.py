@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lotflow.functions.columns import derive, named
 from lotflow.kernels.ledgers import Ledger
 from lotflow.operators.allocation import allocate_table
-from lotflow.operators.candidates import prepare_lots
+from lotflow.operators.candidates import planning_model, prepare_lots
 from lotflow.operators.moves import GUARDED, coerce_numeric
-from lotflow.plans.standard import planning_model
 from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, POSITION
 from lotflow.sources.extracts import Extracts, load_extracts
 from lotflow.sources.tables import EXTRACT_DATE

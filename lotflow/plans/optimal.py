@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.functions.columns import derive, named, union_all
 from lotflow.kernels.ledgers import RANK
+from lotflow.operators.candidates import planning_model
 from lotflow.operators.flows import best_flows
 from lotflow.operators.groups import Groups
 from lotflow.operators.moves import GUARDED, allocate_candidates, choose_moves
 from lotflow.operators.scans import scan, sum_before
-from lotflow.plans.standard import planning_model
 from lotflow.plans.variants import ACTIVE_LANES_ONLY
 from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, SOURCE, SOURCE_LOT
 from lotflow.sources.extracts import load_extracts

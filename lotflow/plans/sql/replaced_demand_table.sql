@@ -1,0 +1,2 @@
+-- uses: demand_with_plain_names
+SELECT * FROM demand_with_plain_names

@@ -1,0 +1 @@
+SELECT * FROM supply_lots

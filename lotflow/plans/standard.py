@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.functions.columns import derive, union_all
 from lotflow.kernels.ledgers import RANK, Ledger
-from lotflow.operators.candidates import CandidateOptions, build_model
+from lotflow.operators.candidates import CandidateOptions, build_model, planning_model
 from lotflow.operators.capacities import resolve_capacities
 from lotflow.operators.groups import Groups
 from lotflow.operators.moves import (
@@ -51,14 +51,6 @@ _RUN_TABLES = {
 }
 
 
-def planning_model(extracts: Extracts, run_date: date, scenarios: int = 1) -> Groups:
-    """The model table for jobs that need only the moves.
-
-    Copies of a candidate for overlapping lane periods are left out: they never get any units.
-    """
-    return build_model(extracts, CandidateOptions(run_date, one_lane_per_pair=True), scenarios)
-
-
 def load_model(spark: SparkSession, data_dir: str, run_date: date) -> Groups:
     """A data folder's model table in full, for jobs that count or rank its rows."""
     return build_model(load_extracts(spark, data_dir), CandidateOptions(run_date))

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.functions.columns import derive, named
 from lotflow.functions.parsing import is_positive
-from lotflow.operators.candidates import CandidateOptions, build_candidates, model_table
+from lotflow.operators.candidates import planning_model
 from lotflow.operators.groups import Groups
 from lotflow.operators.moves import GUARDED, STANDARD, choose_moves
-from lotflow.plans.standard import planning_model
 from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, POSITION
 from lotflow.sources.extracts import Extracts, load_extracts
 from lotflow.sources.tables import EXTRACT_DATE, load
@@ -42,13 +41,12 @@ def net_of_open_orders(extracts: Extracts, orders: DataFrame, run_date: date) ->
     supply, demand, lanes = extracts.for_planning()
     supply = with_reserved(supply, open_orders.where("shipped_at IS NULL"), "source_branch")
     demand = with_reserved(demand, open_orders, "destination_branch")
-    candidates = build_candidates(Extracts(supply, demand, lanes), CandidateOptions(run_date, one_lane_per_pair=True))
+    model = planning_model(Extracts(supply, demand, lanes), run_date, ["source_reserved", "destination_reserved"])
     lot, *branches = GUARDED.ledgers
     lowered = [
         replace(ledger, opening=f"greatest({ledger.stated} - coalesce({ledger.name}_reserved, 0), 0D)")
         for ledger in branches
     ]
-    model = candidates.map(lambda rows: model_table(rows, "source_reserved", "destination_reserved"))
     return choose_moves(model, replace(GUARDED, ledgers=[lot, *lowered]), _MOVE)
 
 

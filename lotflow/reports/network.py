@@ -9,7 +9,7 @@ from lotflow.functions.columns import derive, named, union_all
 from lotflow.kernels.networks import label_loops
 from lotflow.operators.graphs import components, shortest_routes
 from lotflow.operators.groups import Groups, map_groups
-from lotflow.operators.lanes import active_pairs, as_routes, lane_periods
+from lotflow.operators.lanes import active_pairs, as_routes, in_force, lane_periods
 from lotflow.operators.scans import max_before, scan, scan_table, sum_before
 from lotflow.plans.standard import guarded_moves
 from lotflow.schema import ITEM, LANE, MOVE_QTY, ROUTE
@@ -116,6 +116,19 @@ def rank_missing_lanes(moves: DataFrame, lanes: DataFrame, run_date: date) -> Da
     )
 
 
+def volume_on_ending_lanes(volumes: DataFrame, lanes: DataFrame, run_date: date, within_days: int) -> DataFrame:
+    """The volumes of pairs whose lane ends within some days, with no later period taking over at once."""
+    merged = derive(as_routes(merge_periods(lane_periods(lanes))), run_date=f"DATE '{run_date}'")
+    outlook = merged.groupBy(*ROUTE).agg(
+        *named(
+            lane_ends_on=f"max(IF({in_force('run_date')}, effective_thru, NULL))",
+            days_left="datediff(lane_ends_on, max(run_date))",
+            reopens_on="min(IF(effective_from > run_date, effective_from, NULL))",
+        )
+    )
+    return outlook.where(f"days_left <= {within_days}").join(volumes, ROUTE)
+
+
 def circular_flows(moves: DataFrame) -> DataFrame:
     """An item's flows between branches that lead, in any number of steps, back to where they start."""
     flows = moves.groupBy(*ITEM, *ROUTE).agg(*named(flow_qty=f"sum({MOVE_QTY})"))
@@ -154,6 +167,15 @@ def missing_lane_ranking(spark: SparkSession, data_dir: str, run_date: date = EX
     return rank_missing_lanes(guarded_moves(extracts, run_date, "active_lane_flag"), extracts.lanes, run_date)
 
 
+def ending_lane_exposure(
+    spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE, within_days: int = 90
+) -> DataFrame:
+    """Show how much of the plan rides on lanes that are about to end, so that they are renewed in time."""
+    extracts = load_extracts(spark, data_dir)
+    volumes = route_volumes(guarded_moves(extracts, run_date))
+    return volume_on_ending_lanes(volumes, extracts.lanes, run_date, within_days)
+
+
 def circular_moves(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
     """Find planned transfers that carry an item around a loop of branches of any length."""
     return circular_flows(guarded_moves(load_extracts(spark, data_dir), run_date))

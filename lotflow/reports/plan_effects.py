@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.functions.columns import derive, named
-from lotflow.operators.candidates import prepare_lots, prepare_needs
+from lotflow.functions.columns import named
+from lotflow.operators.candidates import planning_model, prepare_lots, prepare_needs
 from lotflow.operators.groups import Groups
 from lotflow.operators.moves import GUARDED, allocate_candidates
-from lotflow.plans.standard import guarded_moves, planning_model
+from lotflow.plans.standard import guarded_moves
 from lotflow.schema import DESTINATION, ITEM, LOT, MOVE_QTY, POSITION, SOURCE_LOT
 from lotflow.sources.extracts import load_extracts
 from lotflow.sources.tables import EXTRACT_DATE

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.functions.columns import derive, named
 from lotflow.kernels.ledgers import RANK
+from lotflow.operators.candidates import planning_model
 from lotflow.operators.groups import Groups
 from lotflow.operators.moves import GUARDED, LEDGER_KEY, STANDARD, allocate_candidates, by_ledger, choose_moves
 from lotflow.operators.scans import min_before, scan
-from lotflow.plans.standard import load_model, planning_model
+from lotflow.plans.standard import load_model
 from lotflow.schema import DESTINATION, ITEM, MOVE_KEY, MOVE_QTY, QTY_TOLERANCE, SOURCE
 from lotflow.sources.extracts import load_extracts
 from lotflow.sources.scratch import materialize
@@ -95,7 +96,7 @@ def fallback_lots(model: Groups) -> DataFrame:
 
 def move_report_by_item(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
     """Review moves beside their alternatives, without mixing SKU sources or counting a move twice."""
-    return moves_with_alternatives(planning_model(load_extracts(spark, data_dir), run_date))
+    return moves_with_alternatives(load_model(spark, data_dir, run_date))
 
 
 def plan_capacity_audit(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:

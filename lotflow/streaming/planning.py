@@ -84,7 +84,9 @@ def grant_requests(requests: DataFrame, senders: DataFrame, routes: DataFrame, e
         remaining = earlier.groupBy(*SOURCE).agg(*named(remaining="min(source_left)"))
         senders = derive(senders.join(remaining, SOURCE, "left"), stock="least(stock, remaining)").where("stock > 0")
     asks = materialize(derive(needs, asked_qty="need - greatest(covered, 0D)").where("asked_qty > 0"))
-    offers = fan_out_join(asks, senders, ITEM).map(lambda rows: rows.join(derive(routes, has_lane="true"), ROUTE, "left"))
+    offers = fan_out_join(asks, senders, ITEM).map(
+        lambda rows: rows.where("source_branch <> destination_branch").join(derive(routes, has_lane="true"), ROUTE, "left")
+    )
     grants = allocate(offers, _FIRST_COME, ["change_id", *ITEM, *ROUTE, MOVE_QTY, "source_left"], moves_only=True)
     return derive(grants, source_left=f"source_left - {MOVE_QTY}").withColumnRenamed(MOVE_QTY, "granted_qty")
 
