@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.functions.columns import derive, named, union_all
-from lotflow.operators.scans import scan_table, sum_before
+from lotflow.operators.scans import number_table
 from lotflow.plans.standard import guarded_moves
 from lotflow.schema import MOVE_QTY, SOURCE
 from lotflow.session import run_together
@@ -54,8 +54,8 @@ class OrderBook:
         unmatched = targets.where("order_id IS NULL")
         if not unmatched.isEmpty():
             last_id = orders.selectExpr("coalesce(max(order_id), 0)").first()[0]
-            numbered = scan_table(unmatched, PROPOSAL_KEY, earlier=sum_before("1"))
-            changes.append(derive(numbered, order_id=f"{last_id}L + earlier + 1", **proposed))
+            numbered = number_table(unmatched, PROPOSAL_KEY, "place")
+            changes.append(derive(numbered, order_id=f"{last_id}L + place", **proposed))
         self.table.replace(version, union_all(changes).selectExpr(*orders.columns))
 
 

@@ -2,58 +2,79 @@
 
 A block is a run of consecutive turns and is named by its first turn. It is packed once into a row
 of compact arrays, so that serving it again from other opening balances moves only a few bytes per
-candidate. A *visit* is a ledger's stay in a block; `kind` and `first_turn` say which ledger it is.
+candidate. A *visit* is a ledger's stay in a block, where it has the number `slot`.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from lotflow.kernels.ledgers import ELIGIBLE, Rules, number_ledgers, per_row, serve, serve_rows
+from lotflow.kernels.ledgers import (
+    ELIGIBLE,
+    Rules,
+    first_statements,
+    number_ledgers,
+    opening_balances,
+    per_row,
+    serve,
+    serve_rows,
+)
 from lotflow.schema import MOVE_QTY
 
-PACKED_SCHEMA = "block bigint, slots binary, eligible binary, capacity binary"
+PACKED = {"block": "bigint", "slots": "binary", "eligible": "binary", "capacities": "binary"}
+STATEMENT = {"kind": "bigint", "slot": "bigint", "stated": "double", "opening": "double", "standing": "bigint"}
 
 
-def _visited(slots: np.ndarray, visits: pa.Table) -> np.ndarray:
-    return slots[visits["kind"].to_numpy(), visits["first_turn"].to_numpy() - visits["block"].to_numpy()]
+def pack(rules: Rules, columns: Sequence[str], rows: pa.Table) -> pa.Table:
+    """For each run of turns, one `PACKED` row, and a `STATEMENT` row per ledger and value stated for it."""
+    breaks = (np.diff(rows["turn"].to_numpy()) != 1) | (np.diff(rows["block"].to_numpy()) != 0)
+    runs = (rows[start:end] for start, end in pairwise([0, *(np.flatnonzero(breaks) + 1), len(rows)]))
+    parts = [part for run in runs for part in _pack_block(rules, run)]
+    return pa.concat_tables(parts, promote_options="default").select(columns)
 
 
-def _overlay(balances: np.ndarray, slots: np.ndarray, visits: pa.Table, column: str) -> np.ndarray:
-    overlaid = balances.copy()
-    overlaid[_visited(slots, visits)] = visits[column].to_numpy()
-    return overlaid
+def _pack_block(rules: Rules, rows: pa.Table) -> list[pa.Table]:
+    block, slots = rows["turn"][0].as_py(), number_ledgers(rows, rules.ledgers)
+    by_priority = np.argsort(rows["standing"].to_numpy(), kind="stable")
+    ranked, ranked_slots = rows.take(by_priority), slots[:, by_priority]
+    arrays = [slots.astype(np.int32), rows[ELIGIBLE].to_numpy(), opening_balances(ranked, rules.ledgers, ranked_slots)]
+    parts = [pa.table([[block], *([array.tobytes()] for array in arrays)], names=list(PACKED))]
+    for kind, (ledger, numbers) in enumerate(zip(rules.ledgers, ranked_slots)):
+        firsts = first_statements(ranked, ledger, numbers)
+        stated = ranked.select([ledger.stated, ledger.opening_column, "standing", *ledger.keys]).take(firsts)
+        identity = [np.full(len(firsts), block), np.full(len(firsts), kind), numbers[firsts]]
+        parts.append(pa.table([*identity, *stated.columns], names=["block", *STATEMENT, *ledger.keys]))
+    return parts
 
 
-def _unpack(packed: pa.Table, rules: Rules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unpack(rules: Rules, packed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     slots = np.frombuffer(packed["slots"][0].as_py(), np.int32).reshape(len(rules.ledgers), -1)
     turns = np.flatnonzero(np.frombuffer(packed["eligible"][0].as_py(), np.bool_))
-    return slots, turns, np.frombuffer(packed["capacity"][0].as_py())
+    return slots, turns, np.frombuffer(packed["capacities"][0].as_py())
 
 
-def pack(rules: Rules, rows: pa.Table, visits: pa.Table) -> pa.Table:
-    """A block's rows, and the capacities of all the ledgers that visit it, as one packed row."""
-    rows = rows.sort_by("turn")
-    slots = number_ledgers(rows, rules.ledgers).astype(np.int32)
-    capacity = _overlay(np.zeros(slots.max() + 1), slots, visits, "capacity")
-    arrays = {"slots": slots, "eligible": rows[ELIGIBLE].to_numpy(), "capacity": capacity}
-    return pa.table({"block": rows["block"][:1]} | {name: [array.tobytes()] for name, array in arrays.items()})
+def _overlay(balances: np.ndarray, visits: pa.Table, column: str) -> np.ndarray:
+    """A block's own figures, with those of the ledgers that it shares taken from their visits."""
+    overlaid = balances.copy()
+    overlaid[visits["slot"].to_numpy()] = visits[column].to_numpy()
+    return overlaid
 
 
 def close(rules: Rules, packed: pa.Table, visits: pa.Table) -> pa.Table:
     """Serve a block from the visits' `opening` balances, and add the `closing` balance of each."""
-    slots, turns, capacity = _unpack(packed, rules)
-    _, closing = serve(slots[:, turns], _overlay(capacity, slots, visits, "opening"), rules.minimum)
-    return visits.append_column("closing", pa.array(closing[_visited(slots, visits)]))
+    slots, turns, capacities = _unpack(rules, packed)
+    _, closing = serve(slots[:, turns], _overlay(capacities, visits, "opening"), rules.minimum)
+    return visits.append_column("closing", pa.array(closing[visits["slot"].to_numpy()]))
 
 
 def finish(rules: Rules, columns: Sequence[str], moves_only: bool, packed: pa.Table, visits: pa.Table) -> pa.Table:
     """Serve a block from its true opening balances, and return `columns` for each turn."""
-    slots, turns, capacity = _unpack(packed, rules)
-    results, closing = serve_rows(slots, turns, _overlay(capacity, slots, visits, "opening"), rules, columns)
-    results |= per_row(capacity, "capacity", slots, rules)
-    results |= per_row(_overlay(closing, slots, visits, "spare"), "spare", slots, rules)
+    slots, turns, capacities = _unpack(rules, packed)
+    results, closing = serve_rows(slots, turns, _overlay(capacities, visits, "opening"), rules, columns)
+    results |= per_row(_overlay(capacities, visits, "capacity"), "capacity", slots, rules)
+    results |= per_row(_overlay(closing, visits, "spare"), "spare", slots, rules)
     turn = packed["block"][0].as_py() + np.arange(slots.shape[1])
     served = pa.table({"turn": turn} | {name: results[name] for name in columns})
     return served.filter(results[MOVE_QTY] > 0) if moves_only else served

@@ -62,15 +62,20 @@ def number_ledgers(rows: pa.Table, ledgers: Sequence[Ledger]) -> np.ndarray:
     return slots + (np.cumsum(sizes) - sizes)[:, None]
 
 
+def first_statements(rows: pa.Table, ledger: Ledger, numbers: np.ndarray) -> np.ndarray:
+    """The rows that state a value for their ledger which no earlier row has stated for it."""
+    # Adding 0 turns -0.0 into 0.0, which is the same value.
+    return first_rows(combine_codes(numbers, value_codes(rows[ledger.stated].to_numpy() + 0.0)))
+
+
 def opening_balances(rows: pa.Table, ledgers: Sequence[Ledger], slots: np.ndarray) -> np.ndarray:
     """Every ledger's starting balance, from rows in priority order."""
     balances = np.empty(slots.max() + 1)
     deciding_row = np.zeros(len(balances), dtype=np.int64)
     for ledger, numbers in zip(ledgers, slots):
-        stated = rows[ledger.stated].to_numpy() + 0.0
-        appearances = first_rows(combine_codes(numbers, value_codes(stated)))
-        owners = numbers[appearances]
-        np.maximum.at(deciding_row, owners, appearances)
+        firsts = first_statements(rows, ledger, numbers)
+        owners = numbers[firsts]
+        np.maximum.at(deciding_row, owners, firsts)
         balances[owners] = rows[ledger.opening_column].to_numpy()[deciding_row[owners]]
     return balances
 

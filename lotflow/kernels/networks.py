@@ -1,14 +1,16 @@
 """Questions about one item's graph of branches, after Spark has summed its lots away.
 
-Such a graph has a node per branch however many lots the item has, so dense matrices suit it.
+Such a graph has a node per branch however many lots the item has, which bounds its size.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 
-from lotflow.kernels.batches import group_slices, value_codes
+from lotflow.kernels.batches import combine_codes, group_slices, value_codes
 
 # A path must be better by this share of the largest score to count, so that rounding can't cycle.
 _RELATIVE_TOLERANCE = 1e-12
@@ -98,18 +100,38 @@ def _best_path(
 
 def label_loops(keys: Sequence[str], flows: pa.Table) -> pa.Table:
     """The flows that lie on a loop, with the loop's least branch and its number of branches."""
-    ends = np.stack([flows[end].to_numpy() for end in ("source_branch", "destination_branch")])
-    names, codes = np.unique(ends, return_inverse=True)
-    least, size = np.zeros(len(flows), np.int64), np.zeros(len(flows), np.int64)
-    for group in group_slices(flows, keys):
-        branches, numbered = np.unique(codes.reshape(2, -1)[:, group], return_inverse=True)
-        source, destination = numbered.reshape(2, -1)
-        reaches = np.eye(len(branches), dtype=bool)
-        reaches[source, destination] = True
-        for relay in np.intersect1d(source, destination):
-            reaches |= np.outer(reaches[:, relay], reaches[relay])
-        mutual = reaches & reaches.T
-        least[group] = branches[mutual.argmax(axis=1)[source]]
-        size[group] = mutual.sum(axis=1)[source] * mutual[source, destination]
-    labelled = flows.append_column("loop_branch", pa.array(names[least], flows["source_branch"].type))
-    return labelled.append_column("loop_size", pa.array(size)).filter(size > 0)
+    group = combine_codes(*(value_codes(flows[key]) for key in keys)).tolist()
+    tails, heads = (list(zip(group, flows[end].to_pylist())) for end in ("source_branch", "destination_branch"))
+    component = _strong_components(tails, heads)
+    is_circular = [component[tail] is component[head] for tail, head in zip(tails, heads)]
+    loops = [component[tail] for tail in compress(tails, is_circular)]
+    least_branch = pa.array([loop[0][1] for loop in loops], flows["source_branch"].type)
+    circular = flows.filter(is_circular).append_column("loop_branch", least_branch)
+    return circular.append_column("loop_size", pa.array(map(len, loops), pa.int64()))
+
+
+def _strong_components(tails: Sequence, heads: Sequence) -> dict:
+    """Each node's component, as one sorted list that its members share (Kosaraju's two searches)."""
+    unexplored, predecessors = defaultdict(list), defaultdict(list)
+    for tail, head in zip(tails, heads):
+        unexplored[tail].append(head)
+        predecessors[head].append(tail)
+    seen, finished = set(), []
+    for start in tails:
+        path = [] if start in seen else [start]
+        while path:
+            seen.add(path[-1])
+            if not unexplored[path[-1]]:
+                finished.append(path.pop())
+            elif (head := unexplored[path[-1]].pop()) not in seen:
+                path.append(head)
+    component = {}
+    for root in reversed(finished):
+        members, reached = [], [root]
+        while reached:
+            if (node := reached.pop()) not in component:
+                component[node] = members
+                members.append(node)
+                reached.extend(predecessors[node])
+        members.sort()
+    return component

@@ -1,6 +1,6 @@
 """Regularized linear and logistic models over SQL feature expressions, on Spark MLlib.
 
-Features are hashed, so training needs no pass to list branches, and an unseen branch still scores.
+Categories are hashed, so training needs no pass to list branches, and an unseen branch still scores.
 """
 
 from collections.abc import Mapping
@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -39,7 +39,7 @@ class LinearSpec:
         is_binary: Whether the label is a condition, whose probability is predicted.
         untrained: The prediction if there is nothing to learn from.
         ridge: How many rows' worth of evidence pulls each weight towards 0.
-        width: The number of hashed features.
+        width: The number of features that categories are hashed into.
     """
 
     features: Mapping[str, str]
@@ -59,10 +59,13 @@ class LinearSpec:
         count = examples.count()
         if count == 0:
             return None
-        learner = LogisticRegression(family="binomial") if self.is_binary else LinearRegression(solver="normal")
+        categories = [name for name, kind in examples.dtypes if name in self._inputs() and kind == "string"]
+        numbers = [name for name in self._inputs() if name not in categories]
+        hasher = FeatureHasher(inputCols=categories, outputCol="categories", numFeatures=self.width)
+        assembler = VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features")
+        learner = LogisticRegression(family="binomial", tol=1e-4) if self.is_binary else LinearRegression(solver="normal")
         learner.setRegParam(self.ridge / count).setStandardization(False)
-        hasher = FeatureHasher(inputCols=list(self._inputs()), outputCol="features", numFeatures=self.width)
-        return Pipeline(stages=[hasher, learner]).fit(examples)
+        return Pipeline(stages=[hasher, assembler, learner]).fit(examples)
 
     def train_and_store(self, rows: DataFrame, path: str) -> PipelineModel | None:
         """Train on `rows`, save the model at `path`, and return it as a later scoring job would load it."""

@@ -10,6 +10,7 @@ from lotflow.functions.calendar import MICROS_PER_DAY, midnight
 from lotflow.functions.columns import named
 from lotflow.models.linear import LinearSpec, finite_or, signed_log
 from lotflow.operators.candidates import planning_model
+from lotflow.operators.joins import join_summary
 from lotflow.operators.moves import GUARDED, choose_moves
 from lotflow.reports.orders import TRANSIT_HOURS, USAGE_WINDOW_DAYS, with_order_lanes
 from lotflow.reports.usage import counted_transactions, usage_in_windows
@@ -118,7 +119,7 @@ def plan_by_payoff(
 
     since = midnight(run_date - timedelta(days=USAGE_WINDOW_DAYS))
     recent = counted_transactions(transactions).where(f"quantity > 0 AND used_at >= {since} AND used_at < {midnight(run_date)}")
-    demand = demand.join(recent.groupBy(*POSITION).agg(*named(usage="sum(quantity)")), POSITION, "left")
+    demand = join_summary(demand, recent.groupBy(*POSITION).agg(*named(usage="sum(quantity)")), POSITION, "left")
     largest_move = "greatest(least(source_feasible_move_qty_row, destination_max_available_to_receive), 0D)"
     as_proposal = ["destination_usage AS recent_usage", f"{largest_move} AS ordered_qty"]
     candidates = planning_model(Extracts(supply, demand, lanes), run_date, as_proposal)

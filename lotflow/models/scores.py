@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotflow.functions.columns import derive, named, union_all
 from lotflow.models.linear import LinearSpec, finite_or, signed_log
 from lotflow.operators.candidates import prepare_lots, prepare_needs
+from lotflow.operators.joins import join_summary
 from lotflow.plans.standard import guarded_moves
 from lotflow.reports.plan_effects import LOT_WARNINGS
 from lotflow.reports.usage import WEEKS_PER_YEAR, trailing_usage
@@ -92,7 +93,7 @@ def derive_supply(supply: DataFrame, usage: DataFrame) -> DataFrame:
         protected_qty=f"greatest(IF(safety_stock_quality_flag = 1, safety_stock, 0D), ceil({PROTECTED_WEEKS} * weekly_usage))",
     )
     return derive(
-        lots.drop(*policy).join(protected, POSITION),
+        join_summary(lots.drop(*policy), protected, POSITION),
         max_available_to_move="greatest(available_qty - protected_qty, 0D)",
         candidate_score=_points(
             *(f"{warning} = 1" for warning in LOT_WARNINGS),

@@ -13,26 +13,27 @@ than one block take part, and each pass is stored, so a lost executor costs a si
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lotflow.functions.columns import derive, named, union_all
+from lotflow.functions.columns import derive, named
 from lotflow.kernels import blocks as kernel
-from lotflow.kernels.ledgers import ELIGIBLE, PRECEDENCE, RANK, Rules
+from lotflow.kernels.batches import solve_groups
+from lotflow.kernels.ledgers import ELIGIBLE, PRECEDENCE, RANK, Ledger, Rules
 from lotflow.operators.capacities import resolve_capacities
 from lotflow.operators.groups import in_blocks
 from lotflow.operators.joins import join_nulls_equal
-from lotflow.operators.scans import scan_blocks, sum_before
+from lotflow.operators.scans import number_blocks
 from lotflow.schema import ddl
 from lotflow.session import task_count
 from lotflow.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-_VISIT = {"block": "bigint", "kind": "int", "first_turn": "bigint", "ledger_id": "bigint", "opening": "double"}
+_VISIT = dict.fromkeys(["block", "slot", "kind", "ledger_id"], "bigint") | {"capacity": "double", "opening": "double"}
+_SHARED_LEDGER = Ledger("shared", ["kind", "ledger_id"], "stated", "opening")
 
 # A ledger has at most one visit per block, which bounds the partitions of this window.
 _ALONG_LEDGER = "PARTITION BY kind, ledger_id ORDER BY block"
@@ -44,15 +45,12 @@ def allocate_in_blocks(
     """Serve the rows that `allocation_input` has prepared; see `allocate` for the result."""
     blocks = derive(in_blocks(rows, [*keys, *rules.order]), standing="turn")
     if RANK in columns:
-        blocks = derive(scan_blocks(blocks, keys, rows_before=sum_before("1")), **{RANK: "rows_before + 1"})
+        blocks = number_blocks(blocks, keys, RANK)
     if rules.precedence:
         blocks = in_blocks(blocks, [*keys, PRECEDENCE, "standing"])
 
-    visits = materialize(_ledger_visits(blocks, rules))
-    ledger_keys = dict.fromkeys(key for ledger in rules.ledgers for key in ledger.keys)
-    turns = blocks.selectExpr("block", "turn", ELIGIBLE, *ledger_keys)
-    packed = materialize(_per_block(turns, visits, partial(kernel.pack, rules), kernel.PACKED_SCHEMA))
-    settled = _settle(packed, derive(visits.where("is_shared"), opening="capacity"), rules)
+    packed, statements = _pack(blocks, rules)
+    settled = _settle(packed, _shared_visits(statements), rules)
 
     results = [name for name in columns if name not in blocks.columns]
     served = _per_block(
@@ -61,28 +59,35 @@ def allocate_in_blocks(
         partial(kernel.finish, rules, results, moves_only),
         ddl({"turn": "bigint"} | dict.fromkeys(results, "double")),
     )
-    # The packed blocks are tiny beside what they unpack to, so their size must not choose the join.
-    return blocks.join(served.hint("merge"), "turn").selectExpr(*columns)
-
-
-def _ledger_visits(blocks: DataFrame, rules: Rules) -> DataFrame:
-    """One row per ledger and block in which it appears, with the ledger's starting capacity."""
-    kinds = []
-    for kind, ledger in enumerate(rules.ledgers):
-        visits = blocks.groupBy(*ledger.keys, "block").agg(*named(first_turn="min(turn)"))
-        capacities = resolve_capacities(blocks, replace(ledger, opening=ledger.opening_column), "standing")
-        over_ledger = f"OVER (PARTITION BY {', '.join(ledger.keys)})"
-        kinds.append(
-            join_nulls_equal(visits, capacities, ledger.keys).selectExpr(
-                "block",
-                f"{kind} AS kind",
-                "first_turn",
-                f"min(first_turn) {over_ledger} AS ledger_id",
-                f"count(*) {over_ledger} > 1 AS is_shared",
-                "capacity",
-            )
-        )
-    return union_all(kinds)
+    return blocks.join(materialize(served), "turn").selectExpr(*columns)
+
+
+def _pack(blocks: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The packed blocks, and what each states about its ledgers.
+
+    Nothing is shuffled: if the scan divides a stored block among tasks, each part is a block of its own.
+    """
+    types = dict(blocks.dtypes)
+    keys = {key: types[key] for ledger in rules.ledgers for key in ledger.keys}
+    values = [name for ledger in rules.ledgers for name in (ledger.stated, ledger.opening_column)]
+    schema = kernel.PACKED | kernel.STATEMENT | keys
+    pack = partial(solve_groups, partial(kernel.pack, rules, list(schema)), ["block"])
+    both = materialize(blocks.selectExpr("block", "turn", "standing", ELIGIBLE, *keys, *values).mapInArrow(pack, ddl(schema)))
+    return (
+        both.where("kind IS NULL").selectExpr(*kernel.PACKED),
+        both.where("kind IS NOT NULL").selectExpr("block", *kernel.STATEMENT, *keys),
+    )
+
+
+def _shared_visits(statements: DataFrame) -> DataFrame:
+    """The visits of the ledgers that appear in several blocks, each opening at its ledger's capacity."""
+    identity = ["kind", *statements.drop("block", *kernel.STATEMENT).columns]
+    ledgers = statements.groupBy(*identity).agg(*named(ledger_id="min(standing)", is_shared="min(block) < max(block)"))
+    shared = join_nulls_equal(statements, ledgers.where("is_shared"), identity)
+    shared = materialize(shared.selectExpr("block", "ledger_id", *kernel.STATEMENT))
+    visits = shared.selectExpr("block", "slot", *_SHARED_LEDGER.keys).distinct()
+    capacities = resolve_capacities(shared, _SHARED_LEDGER, rank="standing")
+    return derive(visits.join(capacities, _SHARED_LEDGER.keys), opening="capacity")
 
 
 def _settle(packed: DataFrame, visits: DataFrame, rules: Rules) -> DataFrame:

@@ -9,9 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lotflow.functions.columns import derive, named
-from lotflow.operators.groups import Groups
+from lotflow.operators.groups import Groups, pin_keys
 from lotflow.session import max_group_rows, task_count
-from lotflow.sources.scratch import materialize
 
 # Cells are hashed to tasks. Making them much smaller than a task evens the tasks out.
 _CELLS_PER_TASK = 32
@@ -31,10 +30,9 @@ def fan_out_join(
         copies_matter: False lets a large group's identical rows be paired once, not once each.
     """
     keys, tasks = list(keys), task_count(left.sparkSession)
-    grids = _grids(left, right, keys, max_group_rows(left.sparkSession) // growth)
-    if grids.isEmpty():
+    grids = pin_keys(_grids(left, right, keys, max_group_rows(left.sparkSession) // growth))
+    if grids is None:
         return Groups(keys, left.repartition(tasks, *keys).join(right, keys))
-    grids = materialize(grids)
 
     def in_cells(rows: DataFrame, pick: str, repeat: str) -> DataFrame:
         """Put each row into one part of its own side, and repeat it for every part of the other side."""

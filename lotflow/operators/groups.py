@@ -24,6 +24,8 @@ Step = Callable[[DataFrame], DataFrame]
 # A group at the size limit shows this many rows in the sample that finds the large groups.
 _ROWS_SEEN_AT_LIMIT = 1_000
 
+_MOST_INLINE_KEYS = 1_000
+
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
 
@@ -45,10 +47,9 @@ class Groups:
         limit = max_group_rows(rows.sparkSession)
         share = min(1.0, _ROWS_SEEN_AT_LIMIT / limit)
         seen = rows.selectExpr(*keys).sample(share, seed=0).groupBy(*keys).count()
-        large_keys = seen.where(f"count > {round(limit * share)}").drop("count")
-        if large_keys.isEmpty():
+        large_keys = pin_keys(seen.where(f"count > {round(limit * share)}").drop("count"))
+        if large_keys is None:
             return cls(keys, rows)
-        large_keys = materialize(large_keys)
         return cls(keys, *(join_nulls_equal(rows, large_keys, keys, how) for how in ("anti", "semi")))
 
     def map(self, step: Step, large_step: Step | None = None) -> "Groups":
@@ -60,6 +61,19 @@ class Groups:
         return self.small if self.large is None else self.small.unionByName(self.large)
 
 
+def pin_keys(keys: DataFrame) -> DataFrame | None:
+    """Evaluate a list of large groups once, so that both tracks agree on it. None if it is empty.
+
+    A short list becomes part of the plan, and a longer one is stored.
+    """
+    found = keys.take(_MOST_INLINE_KEYS + 1)
+    if len(found) > _MOST_INLINE_KEYS:
+        return materialize(keys)
+    if not found:
+        return None
+    return keys.sparkSession.createDataFrame(pa.Table.from_pylist([row.asDict() for row in found]), keys.schema)
+
+
 def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows across the cluster and cut them into blocks that fit into a task.
 

@@ -1,10 +1,22 @@
-"""Joins on keys that may be null."""
+"""Joins on keys that may be null, or that may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotflow.sources.scratch import materialize
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold a large share, to an aggregate with one row per key.
+
+    Adaptive execution can't split a busy key while an aggregate feeds the join directly, so the
+    aggregate is stored first. Spark then knows its size: it broadcasts a small one, and otherwise
+    shuffles both sides and divides the busy keys among tasks.
+    """
+    return rows.join(materialize(summary), list(keys), how)
+
 
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"

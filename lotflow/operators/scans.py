@@ -6,13 +6,14 @@ blocks is folded in afterwards.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from lotflow.functions.columns import derive, named
 from lotflow.operators.groups import Groups, in_blocks
 from lotflow.operators.joins import join_nulls_equal
+from lotflow.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -54,36 +55,34 @@ def scan(groups: Groups, order: Sequence[str], **running: Running) -> Groups:
     """Add running aggregates to the rows of every group, taken in `order`."""
     return groups.map(
         lambda small: _scan_windows(small, groups.keys, order, running),
-        lambda large: scan_blocks(in_blocks(large, [*groups.keys, *order]), groups.keys, **running).drop(
-            "turn", "block"
-        ),
+        lambda large: _scan_blocks(large, groups.keys, order, running),
     )
 
 
 def scan_table(rows: DataFrame, order: Sequence[str], **running: Running) -> DataFrame:
     """Add running aggregates over a whole table, without ever gathering it in one task."""
-    return scan_blocks(in_blocks(rows, order), [], **running).drop("turn", "block")
+    return _scan_blocks(rows, [], order, running)
 
 
-def scan_blocks(blocks: DataFrame, keys: Sequence[str], **running: Running) -> DataFrame:
-    """Add running aggregates per group to rows that `in_blocks` has sorted."""
-    summaries = blocks.groupBy(*keys, "block").agg(
-        *named(**{f"earlier_{name}": each.summary.format(value=each.value) for name, each in running.items()})
-    )
-    over_blocks = _over(keys, ["block"])
-    earlier = derive(
-        summaries,
-        **{f"earlier_{name}": each.scan.format(value=f"earlier_{name}", over=over_blocks) for name, each in running.items()},
+def number_rows(groups: Groups, order: Sequence[str], name: str) -> Groups:
+    """Number the rows of every group from 1, without gaps or repeats."""
+    keys = groups.keys
+    return groups.map(
+        lambda small: derive(small, **{name: f"bigint(row_number() OVER ({_window(keys, order)}))"}),
+        lambda large: number_blocks(in_blocks(large, [*keys, *order]), keys, name).drop("turn", "block"),
     )
-    joined = join_nulls_equal(_scan_windows(blocks, [*keys, "block"], ["turn"], running), earlier, [*keys, "block"])
-    merged = {name: each.merge.format(earlier=f"earlier_{name}", own=name) for name, each in running.items()}
-    return derive(joined, **merged).drop(*(f"earlier_{name}" for name in running))
 
 
-def number_rows(groups: Groups, order: Sequence[str], name: str) -> Groups:
-    """Number the rows of every group from 1, without gaps or repeats."""
-    counted = scan(groups, order, **{name: sum_before("1")})
-    return counted.map(lambda rows: derive(rows, **{name: f"{name} + 1"}))
+def number_table(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows of a table from 1, without ever gathering it in one task."""
+    return number_blocks(in_blocks(rows, order), [], name).drop("turn", "block")
+
+
+def number_blocks(blocks: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number the rows that `in_blocks` has sorted. Their turns only need an offset per group and block."""
+    sizes = blocks.groupBy(*keys, "block").agg(*named(size="count(*)", last_turn="max(turn)"))
+    offsets = sizes.selectExpr(*keys, "block", f"sum(size) OVER ({_window(keys, ['block'])}) - last_turn AS {name}")
+    return derive(join_nulls_equal(blocks, materialize(offsets), [*keys, "block"]), **{name: f"{name} + turn"})
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -98,14 +97,29 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return middle.groupBy(*keys, "value_count").agg(*named(median=f"avg({value})"))
 
 
-def _over(keys: Sequence[str], order: Sequence[str]) -> str:
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    ordering = ", ".join(f"{key} NULLS LAST" for key in order)
-    return f"OVER ({partition} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+def _window(keys: Sequence[str], order: Sequence[str]) -> str:
+    ordering = "ORDER BY " + ", ".join(f"{key} NULLS LAST" for key in order)
+    return f"PARTITION BY {', '.join(keys)} {ordering}" if keys else ordering
 
 
 def _scan_windows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
 ) -> DataFrame:
-    over = _over(keys, order)
+    over = f"OVER ({_window(keys, order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return derive(rows, **{name: each.scan.format(value=each.value, over=over) for name, each in running.items()})
+
+
+def _scan_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
+) -> DataFrame:
+    """Scan in two levels. The only window that spans a group runs over one summary row per block."""
+    blocks, part = in_blocks(rows, [*keys, *order]), [*keys, "block"]
+    carried = {f"earlier_{name}": each for name, each in running.items()}
+    summaries = blocks.groupBy(*part).agg(
+        *named(**{name: each.summary.format(value=each.value) for name, each in carried.items()})
+    )
+    over_summaries = {name: replace(each, value=name) for name, each in carried.items()}
+    earlier = materialize(_scan_windows(summaries, keys, ["block"], over_summaries))
+    joined = join_nulls_equal(_scan_windows(blocks, part, ["turn"], running), earlier, part)
+    merged = {name: each.merge.format(earlier=f"earlier_{name}", own=name) for name, each in running.items()}
+    return derive(joined, **merged).drop(*carried, "turn", "block")

@@ -16,6 +16,7 @@ from lotflow.functions.columns import derive, named
 from lotflow.kernels.ledgers import Ledger
 from lotflow.operators.allocation import allocate_table
 from lotflow.operators.candidates import planning_model, prepare_lots
+from lotflow.operators.joins import join_summary
 from lotflow.operators.moves import GUARDED, coerce_numeric
 from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, POSITION
 from lotflow.sources.extracts import Extracts, load_extracts
@@ -31,12 +32,14 @@ def share_docks(extracts: Extracts, dock_limits: DataFrame, run_date: date) -> D
     A branch that isn't listed has no limit. Each move shows its item's `unit_value`, its sender's
     `dock_limit`, and `dock_left`, the space that remains after it.
     """
+    supply, demand, lanes = extracts.for_planning()
+    lots = prepare_lots(supply)
     # The lowest cost stands for the item, so that one inflated lot can't push it up the queue.
-    priced = prepare_lots(extracts.for_planning().supply).where("unit_cost_pmar_amount > 0")
-    values = priced.groupBy(*ITEM).agg(*named(unit_value="min(unit_cost_pmar_amount)"))
-    docks = dock_limits.groupBy(*named(source_branch="branch_code")).agg(*named(dock_limit="min(double(dock_limit))"))
-    model = coerce_numeric(planning_model(extracts, run_date).rows())
-    queue = model.join(values, ITEM, "left").join(docks, "source_branch", "left").fillna({"dock_limit": float("inf")})
+    values = lots.where("unit_cost_pmar_amount > 0").groupBy(*ITEM).agg(*named(unit_value="min(unit_cost_pmar_amount)"))
+    docks = dock_limits.groupBy("branch_code").agg(*named(dock_limit="min(double(dock_limit))"))
+    lots = join_summary(join_summary(lots, values, ITEM, "left"), docks, ["branch_code"], "left")
+    carried = ["source_unit_value AS unit_value", "coalesce(source_dock_limit, double('inf')) AS dock_limit"]
+    queue = coerce_numeric(planning_model(Extracts(lots, demand, lanes), run_date, carried).rows())
     columns = [*MOVE_KEY, MOVE_QTY, "unit_value", "dock_limit", "dock_left"]
     return derive(allocate_table(queue, _RULES, columns, moves_only=True), dock_left=f"dock_left - {MOVE_QTY}")
 

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lotflow.functions.columns import derive, named, union_all
 from lotflow.kernels.ledgers import RANK
 from lotflow.operators.candidates import planning_model
+from lotflow.operators.fan_out import fan_out_join
 from lotflow.operators.flows import best_flows
 from lotflow.operators.groups import Groups
+from lotflow.operators.joins import join_summary
 from lotflow.operators.moves import GUARDED, allocate_candidates, choose_moves
 from lotflow.operators.scans import scan, sum_before
 from lotflow.plans.variants import ACTIVE_LANES_ONLY
 from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, SOURCE, SOURCE_LOT
+from lotflow.session import run_together
 from lotflow.sources.extracts import load_extracts
 from lotflow.sources.scratch import materialize
 from lotflow.sources.tables import EXTRACT_DATE
@@ -81,12 +84,15 @@ def best_score_plan(model: Groups) -> DataFrame:
     lots, routes = lots_and_routes(model)
     earlier = f"PARTITION BY {', '.join(SOURCE)} ORDER BY destination_branch ROWS UNBOUNDED PRECEDING"
     flows = derive(best_flows(_tiers(lots), routes, ITEM), flow_end=f"sum(flow_qty) OVER ({earlier})")
-    routes = materialize(routes.join(flows, _ITEM_ROUTE, "left").fillna(0, ["flow_qty", "flow_end"]))
     best_first = ["score desc", "lot_number", "inventory_location_code"]
-    lots = scan(Groups.of(lots, SOURCE), best_first, ahead=sum_before("units")).rows()
+    routes, lots = run_together(
+        lots.sparkSession,
+        lambda: materialize(routes.join(flows, _ITEM_ROUTE, "left").fillna(0, ["flow_qty", "flow_end"])),
+        lambda: materialize(scan(Groups.of(lots, SOURCE), best_first, ahead=sum_before("units")).rows()),
+    )
 
     senders = routes.groupBy(*SOURCE).agg(*named(shipped="max(flow_end)"))
-    drawn = derive(lots.join(senders, SOURCE), flow_qty="greatest(least(units, shipped - ahead), 0D)")
+    drawn = derive(join_summary(lots, senders, SOURCE), flow_qty="greatest(least(units, shipped - ahead), 0D)")
     parts = union_all(part.selectExpr(*ITEM, "score", "flow_qty", "greedy_qty") for part in (drawn, routes))
     item_scores = parts.groupBy(*ITEM).agg(
         *named(item_best_score="sum(score * flow_qty)", item_greedy_score="sum(score * greedy_qty)")
@@ -94,7 +100,7 @@ def best_score_plan(model: Groups) -> DataFrame:
 
     outlets = routes.selectExpr(*_ITEM_ROUTE, "score AS route_score", "flow_qty", "flow_end").join(item_scores, ITEM)
     overlap = "least(ahead + units, flow_end) - greatest(ahead, flow_end - flow_qty)"
-    return lots.join(outlets, SOURCE).selectExpr(
+    return fan_out_join(lots, materialize(outlets), SOURCE).rows().selectExpr(
         *MOVE_KEY,
         "score + route_score AS unit_score",
         f"IF(score + route_score > 0, greatest({overlap}, 0D), 0D) AS move_qty",

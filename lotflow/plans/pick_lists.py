@@ -12,7 +12,7 @@ from lotflow.schema import ITEM, MOVE_QTY, ROUTE
 from lotflow.session import task_count
 from lotflow.sources.extracts import CSV_DIALECT, load_extracts, read_csv
 from lotflow.sources.scratch import materialize, new_folder
-from lotflow.sources.tables import EXTRACT_DATE
+from lotflow.sources.tables import EXTRACT_DATE, replacing_writer
 
 # Pickers walk the warehouse by location.
 _WALKING_ORDER = ["inventory_location_code", *ITEM, "lot_number"]
@@ -41,7 +41,7 @@ def export_pick_lists(lines: DataFrame, folder: str) -> DataFrame:
     """
     spark, order = lines.sparkSession, ["branch", "destination_branch", "line_no"]
     ranges = derive(lines, branch="url_encode(source_branch)").repartitionByRange(task_count(spark), *order)
-    writer = ranges.sortWithinPartitions(*order).write.mode("overwrite").partitionBy("branch")
+    writer = replacing_writer(ranges.sortWithinPartitions(*order), folder).partitionBy("branch")
     writer.options(**CSV_DIALECT, partitionOverwriteMode="static").csv(folder)
     return read_csv(spark, folder, lines.schema)
 

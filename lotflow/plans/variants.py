@@ -9,6 +9,7 @@ from lotflow.functions.columns import derive, named
 from lotflow.functions.parsing import is_positive
 from lotflow.operators.candidates import planning_model
 from lotflow.operators.groups import Groups
+from lotflow.operators.joins import join_summary
 from lotflow.operators.moves import GUARDED, STANDARD, choose_moves
 from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, POSITION
 from lotflow.sources.extracts import Extracts, load_extracts
@@ -36,7 +37,7 @@ def net_of_open_orders(extracts: Extracts, orders: DataFrame, run_date: date) ->
 
     def with_reserved(positions: DataFrame, holding: DataFrame, branch: str) -> DataFrame:
         by_position = holding.withColumnRenamed(branch, "branch_code").groupBy(*POSITION)
-        return positions.join(by_position.agg(*named(reserved="sum(ordered_qty)")), POSITION, "left")
+        return join_summary(positions, by_position.agg(*named(reserved="sum(ordered_qty)")), POSITION, "left")
 
     supply, demand, lanes = extracts.for_planning()
     supply = with_reserved(supply, open_orders.where("shipped_at IS NULL"), "source_branch")

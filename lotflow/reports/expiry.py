@@ -8,6 +8,7 @@ from lotflow.functions.columns import derive, named, union_all
 from lotflow.functions.parsing import is_finite
 from lotflow.operators.candidates import prepare_lots, prepare_needs
 from lotflow.operators.groups import Groups
+from lotflow.operators.joins import join_summary
 from lotflow.operators.scans import scan, sum_before
 from lotflow.plans.standard import guarded_moves
 from lotflow.schema import ITEM, LOT, MOVE_QTY, POSITION
@@ -40,7 +41,7 @@ def expiry_risk(moves: DataFrame, supply: DataFrame, demand: DataFrame) -> DataF
         Groups.of(due, POSITION), ["days"], sooner_before=sum_before("before"), sooner_after=sum_before("after")
     )
     rates = union_all(rows.selectExpr(*POSITION, "weekly_usage") for rows in (lots, needs)).groupBy(*POSITION)
-    projected = piled.rows().join(rates.agg(*named(weekly_usage="greatest(max(weekly_usage), 0D)")), POSITION)
+    projected = join_summary(piled.rows(), rates.agg(*named(weekly_usage="greatest(max(weekly_usage), 0D)")), POSITION)
     used = "IF(days > 0, weekly_usage * days / 7, 0D)"
     at_risk = {f"at_risk_{when}": f"greatest(max(sooner_{when} + {when} - {used}), 0D)" for when in ("before", "after")}
     positions = projected.groupBy(*POSITION, "weekly_usage").agg(*named(**at_risk))

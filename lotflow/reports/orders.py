@@ -8,7 +8,7 @@ from lotflow.functions.columns import derive, named
 from lotflow.functions.parsing import nan_to_null
 from lotflow.operators.graphs import find_roots
 from lotflow.operators.groups import Groups
-from lotflow.operators.lanes import in_force, lane_periods
+from lotflow.operators.lanes import lane_periods
 from lotflow.operators.scans import exact_median, last_before, scan
 from lotflow.reports.usage import usage_in_windows
 from lotflow.schema import ITEM, POSITION, ROUTE
@@ -24,12 +24,16 @@ USAGE_WINDOW_DAYS = 91
 def with_order_lanes(orders: DataFrame, lanes: DataFrame) -> DataFrame:
     """Add `active_lane_flag`: whether an order's route had a lane on the order's own run date.
 
-    Periods are checked once per route and day, not per order, and overlapping ones add no rows.
+    This is an existence join on the route, so overlapping periods add no rows.
     """
-    route_day = [*ROUTE, "run_date"]
-    on_lane = F.expr(f"source_branch = from_branch AND destination_branch = to_branch AND {in_force('run_date')}")
-    served = orders.selectExpr(*route_day).distinct().join(lane_periods(lanes), on_lane, "semi")
-    return orders.join(derive(served, active_lane_flag="1"), route_day, "left").fillna({"active_lane_flag": 0})
+    source, destination, day = (F.col(name).outer() for name in (*ROUTE, "run_date"))
+    covering = lane_periods(lanes).where(
+        (F.col("from_branch") == source)
+        & (F.col("to_branch") == destination)
+        & (F.col("effective_from") <= day)
+        & (F.col("effective_thru").isNull() | (day < F.col("effective_thru")))
+    )
+    return orders.withColumn("active_lane_flag", covering.exists().cast("int"))
 
 
 def lane_performance(orders: DataFrame, lanes: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from lotflow.functions.columns import derive, named
 from lotflow.kernels.ledgers import RANK
 from lotflow.operators.candidates import planning_model
 from lotflow.operators.groups import Groups
+from lotflow.operators.joins import join_summary
 from lotflow.operators.moves import GUARDED, LEDGER_KEY, STANDARD, allocate_candidates, by_ledger, choose_moves
 from lotflow.operators.scans import min_before, scan
 from lotflow.plans.standard import load_model
@@ -24,7 +25,7 @@ def moves_with_alternatives(model: Groups) -> DataFrame:
     first_row = {RANK: f"min({RANK})"} | {name: f"min_by({name}, {RANK})" for name in shown}
     distinct = materialize(allocated.groupBy(*MOVE_KEY).agg(*named(**first_row, **{MOVE_QTY: f"nullif(sum({MOVE_QTY}), 0)"})))
     senders = distinct.where(f"{MOVE_QTY} > 0").groupBy(*SOURCE).agg(*named(move_count="count(*)"))
-    return distinct.join(senders, SOURCE)
+    return join_summary(distinct, senders, SOURCE)
 
 
 def overdrawn_ledgers(model: Groups) -> DataFrame:
@@ -40,7 +41,7 @@ def overdrawn_ledgers(model: Groups) -> DataFrame:
     overdrawn = f"excess_qty > {QTY_TOLERANCE}"
     odd = materialize(derive(ledgers, excess_qty="moved_qty - greatest(capacity, 0D)").where(f"{overdrawn} OR capacity < 0"))
     causes = odd.groupBy(*ITEM).agg(*named(negative_ledgers="count_if(capacity < 0)"))
-    return odd.where(overdrawn).join(causes, ITEM).selectExpr(*odd.columns, "negative_ledgers")
+    return join_summary(odd.where(overdrawn), causes, ITEM).selectExpr(*odd.columns, "negative_ledgers")
 
 
 def sheet_differences(model: Groups) -> DataFrame:

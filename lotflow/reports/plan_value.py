@@ -8,7 +8,7 @@ from lotflow.functions.columns import derive, named
 from lotflow.functions.parsing import is_finite
 from lotflow.operators.scans import scan_table, sum_before
 from lotflow.plans.standard import guarded_moves
-from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY
+from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, POSITION, ROUTE
 from lotflow.sources.extracts import load_extracts
 from lotflow.sources.scratch import materialize
 from lotflow.sources.tables import EXTRACT_DATE
@@ -19,17 +19,17 @@ _VALUE = f"{MOVE_QTY} * {_COST}"
 
 def company_totals(moves: DataFrame, supply: DataFrame, demand: DataFrame) -> DataFrame:
     """Moves totalled per pair of companies, per sending and receiving company, and overall."""
+    flows = moves.groupBy(*ITEM, *ROUTE).agg(*named(moves="count(*)", qty=f"sum({MOVE_QTY})", value=f"sum({_VALUE})"))
     for side, positions in (("source", supply), ("destination", demand)):
-        companies = positions.groupBy(*ITEM, *named(**{f"{side}_branch": "branch_code"}))
-        least_code = named(**{f"{side}_company": "min(company_code)"})
-        moves = moves.join(companies.agg(*least_code), [*ITEM, f"{side}_branch"], "left")
-    totals = moves.cube("source_company", "destination_company").agg(
+        companies = positions.groupBy(*POSITION).agg(*named(company="min(company_code)"))
+        flows = flows.join(companies.toDF(*ITEM, f"{side}_branch", f"{side}_company"), [*ITEM, f"{side}_branch"], "left")
+    totals = flows.cube("source_company", "destination_company").agg(
         *named(
             total_level="array('pair', 'source', 'destination', 'all')[grouping_id()]",
-            move_count="count(*)",
+            move_count="sum(moves)",
             item_count="count(DISTINCT sku_number, sku_source)",
-            moved_qty=f"sum({MOVE_QTY})",
-            moved_value=f"coalesce(sum({_VALUE}), 0)",
+            moved_qty="sum(qty)",
+            moved_value="coalesce(sum(value), 0)",
         )
     )
     return totals.selectExpr("total_level", "* EXCEPT (total_level)")

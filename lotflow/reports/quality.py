@@ -9,12 +9,12 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 from lotflow.functions.columns import derive, literal, named, quoted, union_all
 from lotflow.functions.parsing import is_finite, nan_to_null, parse_date, parse_number
 from lotflow.operators.candidates import prepare_lots
-from lotflow.operators.joins import join_nulls_equal
+from lotflow.operators.joins import join_nulls_equal, join_summary
 from lotflow.operators.scans import exact_median
 from lotflow.schema import ITEM, LANE, LOT, POSITION, SUPPLY_TEXT_NUMBERS
 from lotflow.session import run_together
 from lotflow.sources.extracts import EXTRACT_TABLES, require_columns, spread
-from lotflow.sources.scratch import new_folder
+from lotflow.sources.scratch import materialize, new_folder
 from lotflow.sources.tables import load, load_as_delivered, write_table
 
 
@@ -132,9 +132,10 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def cost_outliers(supply: DataFrame, factor: float = 5.0, least_rows: int = 5) -> DataFrame:
     """Lots whose cost is over `factor` times above or below the median of an item with enough rows."""
     cost = "unit_cost_pmar_amount"
-    priced = prepare_lots(supply).selectExpr(*LOT, cost).dropna(subset=ITEM).where(f"{cost} > 0 AND {is_finite(cost)}")
+    lots = prepare_lots(supply).selectExpr(*LOT, cost).dropna(subset=ITEM)
+    priced = materialize(lots.where(f"{cost} > 0 AND {is_finite(cost)}"))
     medians = exact_median(priced, ITEM, cost).where(f"value_count >= {least_rows}")
-    compared = priced.join(medians, ITEM).selectExpr(
+    compared = join_summary(priced, medians, ITEM).selectExpr(
         *LOT, cost, "median AS median_cost", f"{cost} / median AS cost_ratio", "value_count AS priced_rows"
     )
     return compared.where(f"cost_ratio NOT BETWEEN 1 / double({factor}) AND double({factor})")
@@ -150,7 +151,7 @@ def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def check(table: str) -> DataFrame:
         rows = require_columns(load_as_delivered(spark, data_dir, table), EXTRACT_TABLES[table], table)
-        return _labelled(table, validate(rows, VALIDATION_RULES[table], f"{folder}/{table}"))
+        return _labelled(table, validate(spread(rows), VALIDATION_RULES[table], f"{folder}/{table}"))
 
     return union_all(run_together(spark, *(partial(check, table) for table in VALIDATION_RULES)))
 

@@ -105,9 +105,9 @@ def load_extracts(spark: SparkSession, data_dir: str) -> Extracts:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table that is stored in fewer files than there are cores out to all of them."""
+    """Deal a table that only a few of the cores would read out to all of them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def export_extract(rows: DataFrame, path: str) -> str:

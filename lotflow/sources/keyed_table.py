@@ -42,19 +42,26 @@ class KeyedTable:
             rows = join_nulls_equal(rows, newest, self.keys, "anti", also="_version < _newest")
         return rows.drop(*_BOOKKEEPING)
 
+    def has_version(self, version: int) -> bool:
+        """Whether a version has been written completely."""
+        return files.exists(self.spark, f"{self._folder(version)}/{_MARKER}")
+
     def replace(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Make `rows` the only rows of their keys, and return them as stored.
 
         The keys in `cleared` lose their earlier rows too, even if `rows` has none for them.
         """
-        folder = f"{self.folder}/{version:010d}-changes"
-        if not files.exists(self.spark, f"{folder}/{_MARKER}"):
+        folder = self._folder(version)
+        if not self.has_version(version):
             removals = [] if cleared is None else [cleared.selectExpr(*self.keys, "true AS _is_removal")]
             self._commit(union_all([derive(rows, _is_removal="false"), *removals]), version, folder)
             if len(self._live_folders()) > self.compact_after:
-                self._commit(derive(self.read(), _is_removal="false"), version, f"{self.folder}/{version:010d}-full")
+                self._commit(derive(self.read(), _is_removal="false"), version, self._folder(version, "full"))
         return self._scan([folder]).where("NOT _is_removal").drop(*_BOOKKEEPING)
 
+    def _folder(self, version: int, kind: str = "changes") -> str:
+        return f"{self.folder}/{version:010d}-{kind}"
+
     def _commit(self, rows: DataFrame, version: int, folder: str) -> None:
         self._schema = write_table(derive(rows, _version=f"{version}L"), folder).schema
         files.write_text(self.spark, f"{folder}/{_MARKER}")

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.sources.tables import write_table
+from lotflow.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_steps_of_scope: ContextVar[list[str] | None] = ContextVar("steps_of_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
@@ -26,9 +31,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/lotflow/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and cut their lineage; they are read back in `spark`, by default their own session.
 
-    A written table also tells the optimizer its true size, and lets each reader prune columns.
+    A written table also tells the optimizer its true size, and lets each reader prune columns. Its
+    new folder is removed again when the application, or an enclosing `short_lived_steps`, ends.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "step"))
+    spark = spark or rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder)
+    if (steps := _steps_of_scope.get()) is not None:
+        steps.append(folder)
+    else:
+        file_system, location = files.locate(spark, folder)
+        file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that `materialize` made inside. A stream would pile them up for ever."""
+    steps = []
+    token = _steps_of_scope.set(steps)
+    try:
+        yield
+    finally:
+        _steps_of_scope.reset(token)
+        for folder in steps:
+            file_system, location = files.locate(spark, folder)
+            file_system.delete(location, True)

@@ -10,6 +10,7 @@ from lotflow.functions.csv_fields import field_text, split_fields
 from lotflow.functions.parsing import conform
 from lotflow.schema import LOT, SUPPLY_COLUMNS
 from lotflow.session import run_together
+from lotflow.sources.extracts import spread
 from lotflow.sources.scratch import new_folder
 from lotflow.sources.tables import load, write_table
 
@@ -46,7 +47,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     required name. 'bad_line' means broken quoting or a field count other than the header's. An
     unreadable value only becomes null.
     """
-    body = derive(lines.where("line_no > 1 AND line_text <> ''"), fields=split_fields("line_text"))
+    body = derive(spread(lines).where("line_no > 1 AND line_text <> ''"), fields=split_fields("line_text"))
     checked = derive(
         body.join(_layouts(lines), "file_id", "left"),
         status="CASE WHEN width IS NULL THEN 'bad_header' WHEN array_size(fields) = width THEN 'ok' ELSE 'bad_line' END",

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from lotflow.schema import (
     DEMAND_COLUMNS,
@@ -15,6 +15,7 @@ from lotflow.schema import (
     SUPPLY_VALUES,
     ddl,
 )
+from lotflow.sources import files
 
 # The day on which the extracts in a data folder were taken, unless a job is told otherwise.
 EXTRACT_DATE = date(2025, 6, 30)
@@ -74,9 +75,21 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier Spark output at `path`. Anything else there raises an error.
+
+    An overwrite clears the whole folder first, so a mistyped path must not get that far.
+    """
+    spark = rows.sparkSession
+    is_taken = files.exists(spark, path) and (files.is_file(spark, path) or files.count_matching(spark, f"{path}/*"))
+    if is_taken and not files.count_matching(spark, path + "/{_SUCCESS,_temporary,part-*}"):
+        raise FileExistsError(f"{path} holds something other than a table, and is not replaced")
+    return rows.write.mode("overwrite")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path`, and return its rows as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -14,7 +14,7 @@ from lotflow.sources.extracts import Extracts
 from lotflow.sources.keyed_table import KeyedTable
 from lotflow.sources.scratch import new_folder
 from lotflow.sources.tables import EXTRACT_DATE, load
-from lotflow.streaming.runner import each_once, merging_sink, replay
+from lotflow.streaming.runner import each_once, merging_sink, replay, table_sink
 
 MATCH = ["supply_change_id", "demand_change_id"]
 
@@ -87,7 +87,7 @@ def match_offers_and_asks(
 
 def append_matches(supply_changes: DataFrame, demand_changes: DataFrame, matches: KeyedTable) -> DataStreamWriter:
     """Add each match of `match_offers_and_asks` to `matches`, once."""
-    return merging_sink(match_offers_and_asks(supply_changes, demand_changes), matches.replace)
+    return table_sink(match_offers_and_asks(supply_changes, demand_changes), matches)
 
 
 def stream_candidates(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:

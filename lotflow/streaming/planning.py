@@ -13,6 +13,7 @@ from lotflow.operators.allocation import allocate
 from lotflow.operators.candidates import prepare_lots, prepare_needs
 from lotflow.operators.fan_out import fan_out_join
 from lotflow.operators.groups import Groups
+from lotflow.operators.joins import join_nulls_equal
 from lotflow.operators.lanes import active_pairs, as_routes
 from lotflow.operators.scans import last_before, max_before, scan
 from lotflow.plans.standard import guarded_moves
@@ -76,14 +77,15 @@ def grant_requests(requests: DataFrame, senders: DataFrame, routes: DataFrame, e
     needs = prepare_needs(requests).selectExpr(
         "change_id", *ITEM, "branch_code AS destination_branch", "max_available_to_receive AS need"
     )
-    needs = scan(Groups.of(needs, DESTINATION), ["change_id"], covered=max_before("need")).rows()
     if earlier is not None:
-        earlier = earlier.join(requests.selectExpr(*ITEM).distinct(), ITEM, "semi")
-        received = earlier.groupBy(*DESTINATION).agg(*named(received="sum(granted_qty)"))
-        needs = derive(needs.join(received, DESTINATION, "left"), covered="greatest(covered, received)")
+        # What a branch has received counts like a need of that size from before the batch.
+        earlier = join_nulls_equal(earlier, requests.selectExpr(*ITEM).distinct(), ITEM, "semi")
+        needs = union_all([needs, earlier.groupBy(*DESTINATION).agg(*named(need="sum(granted_qty)"))])
         remaining = earlier.groupBy(*SOURCE).agg(*named(remaining="min(source_left)"))
-        senders = derive(senders.join(remaining, SOURCE, "left"), stock="least(stock, remaining)").where("stock > 0")
-    asks = materialize(derive(needs, asked_qty="need - greatest(covered, 0D)").where("asked_qty > 0"))
+        senders = derive(senders.join(remaining, SOURCE, "left"), stock="least(stock, remaining)")
+    in_order = Groups.of(derive(needs, is_new="change_id IS NOT NULL"), DESTINATION)
+    needs = scan(in_order, ["is_new", "change_id"], covered=max_before("need")).rows()
+    asks = materialize(derive(needs, asked_qty="need - greatest(covered, 0D)").where("is_new AND asked_qty > 0"))
     offers = fan_out_join(asks, senders, ITEM).map(
         lambda rows: rows.where("source_branch <> destination_branch").join(derive(routes, has_lane="true"), ROUTE, "left")
     )

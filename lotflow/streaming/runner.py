@@ -6,20 +6,25 @@ checkpoint location and the trigger, and starts it.
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lotflow.incremental.changes import in_batches
 from lotflow.schema import ddl
-from lotflow.session import SHUFFLE_PARTITIONS, task_count
-from lotflow.sources.scratch import new_folder
+from lotflow.session import SHUFFLE_PARTITIONS, run_together, task_count
+from lotflow.sources.keyed_table import KeyedTable
+from lotflow.sources.scratch import materialize, new_folder, short_lived_steps
 from lotflow.sources.tables import INPUT_TABLES, load
 
 
-def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A stream of the Parquet files that arrive in `folder`, with the schema of an input table."""
-    return spark.readStream.schema(ddl(INPUT_TABLES[table])).parquet(folder)
+def read_inbox(spark: SparkSession, folder: str, table: str, **options: str) -> DataFrame:
+    """A stream of the Parquet files that arrive in `folder`, with the schema of an input table.
+
+    `options` go to Spark's file source; `maxBytesPerTrigger`, for one, bounds the size of a batch.
+    """
+    return spark.readStream.schema(ddl(INPUT_TABLES[table])).options(**options).parquet(folder)
 
 
 def each_once(stream: DataFrame, identifier: str, repeats_within: str | None = None) -> DataFrame:
@@ -42,9 +47,20 @@ def merging_sink(stream: DataFrame, merge: Callable[[int, DataFrame], object]) -
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        folder = new_folder(spark, "batch")
-        batch.write.parquet(folder)
-        merge(batch_id + 1, spark.read.schema(batch.schema).parquet(folder))
+        with short_lived_steps(spark):
+            merge(batch_id + 1, materialize(batch, spark))
+
+    return stream.writeStream.foreachBatch(handle)
+
+
+def table_sink(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Write every batch straight into a table, replacing the earlier rows of the batch's keys."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if table.has_version(batch_id + 1):
+            # A retried batch must still be computed, or the stream's state would miss it.
+            batch.write.format("noop").mode("append").save()
+        table.replace(batch_id + 1, batch)
 
     return stream.writeStream.foreachBatch(handle)
 
@@ -69,10 +85,10 @@ def replay(
     The job stops after each delivery and is restarted from its checkpoint for the next.
     """
     folder = new_folder(spark, "replay")
+    inboxes = [f"{folder}/{table}" for table in tables]
     for delivery in zip(*(in_batches(load(spark, data_dir, table), arrival, deliveries) for table in tables)):
-        for table, rows in zip(tables, delivery):
-            rows.write.mode("append").parquet(f"{folder}/{table}")
-        streams = [read_inbox(spark, f"{folder}/{table}", table) for table in tables]
+        run_together(spark, *(partial(rows.write.parquet, inbox, "append") for rows, inbox in zip(delivery, inboxes)))
+        streams = [read_inbox(spark, inbox, table) for inbox, table in zip(inboxes, tables)]
         catch_up(spark, job(*streams), f"{folder}/progress")
 
 

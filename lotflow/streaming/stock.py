@@ -12,9 +12,9 @@ from lotflow.operators.candidates import prepare_lots
 from lotflow.schema import LOT, POSITION
 from lotflow.session import run_together
 from lotflow.sources.keyed_table import KeyedTable, with_stored_rows
-from lotflow.sources.scratch import new_folder
+from lotflow.sources.scratch import materialize, new_folder
 from lotflow.sources.supply_files import QUARANTINE_COLUMNS, REQUIRED, parse_lines
-from lotflow.streaming.runner import each_once, merging_sink, replay
+from lotflow.streaming.runner import each_once, merging_sink, replay, table_sink
 
 FILE_LINE = ["file_id", "line_no"]
 POSITION_WEEK = [*POSITION, "week_start"]
@@ -27,7 +27,7 @@ def load_supply_files(lines: DataFrame, lots: KeyedTable, quarantine: KeyedTable
     """
 
     def merge(version: int, batch: DataFrame) -> None:
-        parsed = parse_lines(batch)
+        parsed = materialize(parse_lines(batch))
         good = parsed.dropna(subset=POSITION).selectExpr(*REQUIRED, *FILE_LINE, "1L AS line_count")
         known = with_stored_rows(good, lots.read(before=version), LOT)
         run_together(
@@ -85,7 +85,7 @@ def track_weekly_usage(transactions: DataFrame, weeks: KeyedTable, repeats_withi
             )
         )
     )
-    return merging_sink(changed_weeks, weeks.replace).outputMode("update")
+    return table_sink(changed_weeks, weeks).outputMode("update")
 
 
 def stream_supply_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,16 @@ from types import SimpleNamespace
 
 import pytest
 
+from lotflow.operators.joins import join_summary
 from lotflow.plans.standard import guarded_moves, ranked_candidates
+from lotflow.reports.orders import with_order_lanes
 from lotflow.reports.plan_value import top_moves_per_branch
 from lotflow.reports.usage import usage_figures
+from lotflow.session import run_together
+from lotflow.sources import files
 from lotflow.sources.extracts import load_extracts
-from lotflow.sources.scratch import materialize, shared_folder
+from lotflow.sources.scratch import materialize, shared_folder, short_lived_steps
+from lotflow.sources.tables import load
 from tests.samples import RUN_DATE
 
 
@@ -43,6 +48,21 @@ def test_candidates_are_never_shuffled_while_the_lanes_are_small(spark, small_di
     assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
 
 
+def test_a_busy_key_is_divided_when_its_summary_is_joined_back(large, plan_of):
+    large.conf.set("spark.sql.shuffle.partitions", 30)
+    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    rows = large.range(0, 90_000, 1, 6).selectExpr("IF(id % 3 = 0, 0, id % 3000) AS key", "xxhash64(id) AS value")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 90_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_orders_find_their_lane_by_an_equi_join(large, small_dir, plan_of):
+    plan = plan_of(with_order_lanes(load(large, small_dir, "transfer_orders"), load(large, small_dir, "supply_lanes")))
+    assert re.search("SortMergeJoin .* ExistenceJoin", plan)
+
+
 def test_ranking_needs_no_global_sort(large, small_dir, plan_of):
     assert not re.search("SinglePartition|rangepartitioning", plan_of(ranked_candidates(large, small_dir)))
 
@@ -55,8 +75,12 @@ def test_the_trailing_year_is_pushed_to_the_scan(large, small_dir, plan_of):
     assert "GreaterThanOrEqual(used_at" in plan_of(usage_figures(large, small_dir))
 
 
-def test_intermediate_results_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
+def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(spark):
+    lasting = materialize(spark.range(3)).inputFiles()
+    with short_lived_steps(spark):
+        (passing,) = run_together(spark, lambda: materialize(spark.range(3)).inputFiles())
+    assert all(shared_folder(spark).removeprefix("file:") in file for file in lasting + passing)
+    assert [file for file in lasting + passing if files.exists(spark, file)] == lasting
 
 
 def test_a_cluster_must_name_its_shared_folder():

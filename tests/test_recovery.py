@@ -74,21 +74,21 @@ def test_only_changed_items_are_planned_again(spark, tmp_path):
     assert {row.sku_number for row in read_table(spark, str(rewritten)).collect()} == {2, 3}
 
 
-class FailsAfterSecondWrite(KeyedTable):
-    """Stops its stream once, after committing a batch that the stream has not yet recorded as done."""
+class FailingTable(KeyedTable):
+    """Can stop its stream just after committing a batch that the stream has not yet recorded as done."""
 
-    has_failed = False
+    fails_next = False
 
     def replace(self, version, rows, cleared=None):
         stored = super().replace(version, rows, cleared)
-        if version == 2 and not self.has_failed:
-            self.has_failed = True
+        if self.fails_next:
+            self.fails_next = False
             raise OSError("power cut")
         return stored
 
 
 def test_a_stream_that_dies_inside_a_batch_loses_and_doubles_nothing(spark, awkward_dir, awkward_sql, tmp_path):
-    lots = FailsAfterSecondWrite(spark, f"{tmp_path}/lots", LOT)
+    lots = FailingTable(spark, f"{tmp_path}/lots", LOT)
     quarantine = KeyedTable(spark, f"{tmp_path}/quarantine", FILE_LINE)
 
     def run():
@@ -99,6 +99,7 @@ def test_a_stream_that_dies_inside_a_batch_loses_and_doubles_nothing(spark, awkw
     newer.write.parquet(f"{tmp_path}/inbox")
     run()
     older.write.mode("append").parquet(f"{tmp_path}/inbox")
+    lots.fails_next = True
     with pytest.raises(StreamingQueryException, match="power cut"):
         run()
     run()
@@ -115,11 +116,19 @@ def test_branch_stock_is_the_same_when_changes_arrive_backwards(spark, awkward_d
 
 
 @pytest.mark.parametrize("repeats_within", [None, "60 days"])
-def test_rows_delivered_again_after_a_restart_count_once(spark, awkward_dir, awkward_sql, tmp_path, repeats_within):
-    weeks = KeyedTable(spark, f"{tmp_path}/weeks", POSITION_WEEK)
+def test_rows_delivered_again_around_a_crash_count_once(spark, awkward_dir, awkward_sql, tmp_path, repeats_within):
+    weeks = FailingTable(spark, f"{tmp_path}/weeks", POSITION_WEEK)
     transactions = load(spark, awkward_dir, "usage_transactions")
-    for delivery in (in_batches(transactions)[0], transactions):
-        delivery.write.mode("append").parquet(f"{tmp_path}/inbox")
+
+    def deliver(rows):
+        rows.write.mode("append").parquet(f"{tmp_path}/inbox")
         stream = read_inbox(spark, f"{tmp_path}/inbox", "usage_transactions")
         catch_up(spark, track_weekly_usage(stream, weeks, repeats_within), f"{tmp_path}/progress")
+
+    first, second, _ = in_batches(transactions, count=3)
+    deliver(first)
+    weeks.fails_next = True
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        deliver(second)
+    deliver(transactions)
     assert_same_rows(weeks.read(), awkward_sql.table("stream_weekly_usage"))

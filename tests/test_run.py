@@ -17,7 +17,7 @@ from lotflow.plans.scenarios import store_dated_plan
 from lotflow.plans.standard import guarded_moves
 from lotflow.schema import MOVE_QTY
 from lotflow.sources.extracts import EXTRACT_TABLES, ExtractError, ExtractPaths, export_extract, read_csv
-from lotflow.sources.tables import column_catalog, read_table
+from lotflow.sources.tables import column_catalog, read_table, write_table
 from tests.samples import RUN_DATE, extracts, lane, lot, need
 
 
@@ -59,6 +59,15 @@ def test_a_missing_column_is_named_before_anything_is_written(run):
     assert not Path(run.folder).exists()
 
 
+def test_a_folder_or_file_that_is_no_table_is_never_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_an_extract_may_be_several_files_with_headers_in_any_case(run, tmp_path):
     (tmp_path / "parts").mkdir()
     write_csv(tmp_path / "parts/1.csv", EXTRACT_TABLES["supply_lots"], [lot("0145")], str.upper)
