@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--lane-bonus", type=float, default=1.0, help="score for an active lane (default: 1)")
     inputs.add_argument("--one-lane-per-pair", action="store_true", help="count overlapping lane periods once")
     inputs.add_argument("--match-sku-source", action="store_true", help="keep SKU sources apart in the review sheet")
-    inputs.add_argument("--strict", action="store_true", help="fail on an unreadable lane date or unit cost")
+    inputs.add_argument("--strict", action="store_true", help="fail on an unreadable lane date, SKU number or cost")
     inputs.add_argument("--resume", action="store_true", help="keep stages that finished with the same inputs")
     folder = argparse.ArgumentParser(add_help=False)
     folder.add_argument("--folder", required=True, help="where the run's tables are stored")

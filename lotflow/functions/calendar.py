@@ -31,6 +31,11 @@ def midnight(day: date) -> str:
     return f"TIMESTAMP '{day.isoformat()} 00:00:00Z'"
 
 
+def within_days(timestamp: str, first: date, end: date) -> str:
+    """The condition that an instant lies on a UTC day from `first` up to but excluding `end`."""
+    return f"({timestamp} >= {midnight(first)} AND {timestamp} < {midnight(end)})"
+
+
 def hours_between(start: str, end: str) -> str:
     """Fractional hours from one instant to another."""
     return f"((unix_micros({end}) - unix_micros({start})) / {MICROS_PER_HOUR}D)"

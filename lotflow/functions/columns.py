@@ -22,6 +22,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
+def each(aggregate: str, *names: str) -> list[Column]:
+    """The same aggregate of several columns under their own names, as in `each("max", "cost", "days")`."""
+    return named(**{name: f"{aggregate}({name})" for name in names})
+
+
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns. Every expression sees the columns as they were before the call."""
     kept = {name: quoted(name) for name in rows.columns}

@@ -10,7 +10,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.functions.columns import derive, named
+from lotflow.functions.columns import named
 from lotflow.functions.parsing import conform
 from lotflow.operators.candidates import with_feasible_quantity
 from lotflow.operators.joins import join_nulls_equal
@@ -42,7 +42,9 @@ class MergedExtract:
     """An extract, stored in `folder`, whose `values` are kept current by changes to its `keys`."""
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str]):
-        self.table, self.keys, self.values = KeyedTable(spark, folder, keys), keys, values
+        self.table = KeyedTable(spark, folder, keys)
+        self.keys = keys
+        self.values = values
 
     @classmethod
     def of_supply(cls, spark: SparkSession, folder: str) -> "MergedExtract":
@@ -57,7 +59,7 @@ class MergedExtract:
     def start(self, extract: DataFrame) -> None:
         """Store the extract as version 0. Any change is newer than its rows."""
         origin = ["timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "false AS is_deleted"]
-        self.table.replace(0, self._typed(extract, origin))
+        self.table.write(0, self._typed(extract, origin))
 
     def merge(self, version: int, changes: DataFrame) -> DataFrame:
         """Apply a batch of changes as `version`, and return the rows that it really altered."""
@@ -70,7 +72,7 @@ class MergedExtract:
             "anti",
             also="applied >= struct(changed_at, change_id)",
         )
-        return self.table.replace(version, winners)
+        return self.table.write(version, winners)
 
     def rows(self) -> DataFrame:
         """The extract as it now stands, with the `change_id` that made each row."""

@@ -44,7 +44,8 @@ class DemandHistory:
         closed = scan(compared, ["valid_from desc"], next_change=last_before(f"IF({differs}, valid_from, NULL)"))
         dated = derive(closed.rows(), opens=f"{differs} AND NOT is_deleted")
         corrected = dated.where("NOT (opens <=> opens_version AND next_change <=> valid_to)")
-        self.table.replace(version, derive(corrected, opens_version="opens", valid_to="next_change").selectExpr(*new.columns))
+        corrected = derive(corrected, opens_version="opens", valid_to="next_change")
+        self.table.write(version, corrected.selectExpr(*new.columns))
 
     def versions(self) -> DataFrame:
         """One row per version, valid from `valid_from` up to but excluding `valid_to`."""
@@ -66,10 +67,9 @@ def needs_as_of(supply_changes: DataFrame, demand_changes: DataFrame, demand: Da
 
     upserts = supply_changes.where("change_type <> 'delete'").dropna(subset=POSITION)
     upserts = materialize(upserts.selectExpr(*ITEM, "branch_code AS own_branch", "changed_at", "change_id").distinct())
-    looks = fan_out_join(upserts, needs.selectExpr(*POSITION).distinct(), ITEM).rows().where("own_branch <> branch_code")
-    timeline = derive(
-        union_all([needs, looks.drop("own_branch")]), is_dated="changed_at IS NOT NULL", is_look="need IS NULL"
-    )
+    looks = fan_out_join(upserts, needs.selectExpr(*POSITION).distinct(), ITEM).rows()
+    timeline = union_all([needs, looks.where("own_branch <> branch_code").drop("own_branch")])
+    timeline = derive(timeline, is_dated="changed_at IS NOT NULL", is_look="need IS NULL")
     order = ["is_dated", "changed_at", "is_look", "change_id"]
     seen = scan(Groups.of(timeline, POSITION), order, asked=last_before("need")).rows().where("is_look AND asked > 0")
     totals = seen.groupBy("change_id").agg(

@@ -31,7 +31,7 @@ class OrderBook:
 
     def start(self, orders: DataFrame) -> None:
         """Store the existing orders as version 0."""
-        self.table.replace(0, derive(orders, order_state="IF(decision IS NULL, 'proposed', 'decided')"))
+        self.table.write(0, derive(orders, order_state="IF(decision IS NULL, 'proposed', 'decided')"))
 
     def publish(self, version: int, proposals: DataFrame, run_date: date) -> None:
         """Refresh, withdraw and add pending orders so that they equal `proposals`.
@@ -47,16 +47,16 @@ class OrderBook:
 
         matched = pending.join(targets.select("order_id", "proposed_qty"), "order_id", "left")
         is_current = " AND ".join(f"{name} = {value}" for name, value in proposed.items())
-        refreshed = derive(matched.where(f"proposed_qty IS NOT NULL AND NOT ({is_current})"), **proposed)
-        withdrawn = derive(matched.where("proposed_qty IS NULL AND order_state <> 'withdrawn'"), order_state="'withdrawn'")
-        changes = [refreshed, withdrawn]
+        outdated = matched.where(f"proposed_qty IS NOT NULL AND NOT ({is_current})")
+        unwanted = matched.where("proposed_qty IS NULL AND order_state <> 'withdrawn'")
+        changes = [derive(outdated, **proposed), derive(unwanted, order_state="'withdrawn'")]
 
         unmatched = targets.where("order_id IS NULL")
         if not unmatched.isEmpty():
             last_id = orders.selectExpr("coalesce(max(order_id), 0)").first()[0]
             numbered = number_table(unmatched, PROPOSAL_KEY, "place")
             changes.append(derive(numbered, order_id=f"{last_id}L + place", **proposed))
-        self.table.replace(version, union_all(changes).selectExpr(*orders.columns))
+        self.table.write(version, union_all(changes).selectExpr(*orders.columns))
 
 
 def publish_transfer_proposals(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:

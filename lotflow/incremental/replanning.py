@@ -19,7 +19,9 @@ class LivePlan:
     """The guarded plan of a run date, stored in `folder` beside the supply and demand it rests on."""
 
     def __init__(self, folder: str, lanes: DataFrame, run_date: date):
-        self.spark, self.lanes, self.run_date = lanes.sparkSession, lanes, run_date
+        self.spark = lanes.sparkSession
+        self.lanes = lanes
+        self.run_date = run_date
         self.supply = MergedExtract.of_supply(self.spark, f"{folder}/supply")
         self.demand = MergedExtract.of_demand(self.spark, f"{folder}/demand")
         self.moves = KeyedTable(self.spark, f"{folder}/moves", ITEM)
@@ -30,7 +32,7 @@ class LivePlan:
             self.spark,
             lambda: self.supply.start(supply),
             lambda: self.demand.start(demand),
-            lambda: self.moves.replace(0, self._plan(supply, demand)),
+            lambda: self.moves.write(0, self._plan(supply, demand)),
         )
 
     def apply(self, version: int, supply_changes: DataFrame, demand_changes: DataFrame) -> None:
@@ -52,7 +54,7 @@ class LivePlan:
             lambda: materialize(self.supply.rows().join(items, ITEM, "semi")),
             lambda: materialize(self.demand.rows().join(items, ITEM, "semi")),
         )
-        self.moves.replace(version, self._plan(supply, demand), cleared=items)
+        self.moves.write(version, self._plan(supply, demand), cleared=items)
 
     def current(self) -> DataFrame:
         """The stored moves, with `plan_as_of`: the time of their item's latest change, if it had any."""
@@ -66,8 +68,8 @@ class LivePlan:
 
 def compare_plans(old: DataFrame, new: DataFrame) -> DataFrame:
     """The moves that were added, dropped, increased or decreased from one guarded plan to another."""
-    both = old.selectExpr(*MOVE_KEY, f"{MOVE_QTY} AS was").join(new.selectExpr(*MOVE_KEY, f"{MOVE_QTY} AS becomes"), MOVE_KEY, "full")
-    return both.selectExpr(
+    old, new = old.selectExpr(*MOVE_KEY, f"{MOVE_QTY} AS was"), new.selectExpr(*MOVE_KEY, f"{MOVE_QTY} AS becomes")
+    return old.join(new, MOVE_KEY, "full").selectExpr(
         *MOVE_KEY,
         "coalesce(was, 0) AS old_qty",
         "coalesce(becomes, 0) AS new_qty",

@@ -14,9 +14,11 @@ WITH stated AS (
     WHERE change_type <> 'delete'
       AND lots.sku_number IS NOT NULL AND lots.sku_source IS NOT NULL AND lots.branch_code IS NOT NULL
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY lots.change_id, stated.branch_code ORDER BY stated.changed_at DESC NULLS LAST, stated.change_id DESC
+        PARTITION BY lots.change_id, stated.branch_code
+        ORDER BY stated.changed_at DESC NULLS LAST, stated.change_id DESC
     )
 )
-SELECT change_id, coalesce(sum(need) FILTER (need > 0), 0) AS open_need_qty, count(*) FILTER (need > 0) AS needing_branches,
+SELECT change_id, coalesce(sum(need) FILTER (need > 0), 0) AS open_need_qty,
+       count(*) FILTER (need > 0) AS needing_branches,
        first(branch_code ORDER BY need DESC, branch_code) FILTER (need > 0) AS top_branch
 FROM latest GROUP BY change_id

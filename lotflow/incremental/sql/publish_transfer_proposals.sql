@@ -7,7 +7,8 @@ WITH proposals AS (
     FROM transfer_orders WHERE decision IS NULL GROUP BY ALL
 ), published AS (
     SELECT coalesce(order_id, (SELECT coalesce(max(order_id), 0) FROM transfer_orders) + row_number() OVER (
-               PARTITION BY order_id IS NULL ORDER BY sku_number, sku_source, source_branch, lot_number, destination_branch
+               PARTITION BY order_id IS NULL ORDER BY sku_number, sku_source, source_branch, lot_number,
+               destination_branch
            )) AS order_id,
            DATE '2025-06-30' AS run_date, proposals.*, NULL::VARCHAR AS decision, 'proposed' AS order_state
     FROM proposals LEFT JOIN pending USING (sku_number, sku_source, source_branch, lot_number, destination_branch)

@@ -63,7 +63,10 @@ class LinearSpec:
         numbers = [name for name in self._inputs() if name not in categories]
         hasher = FeatureHasher(inputCols=categories, outputCol="categories", numFeatures=self.width)
         assembler = VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features")
-        learner = LogisticRegression(family="binomial", tol=1e-4) if self.is_binary else LinearRegression(solver="normal")
+        if self.is_binary:
+            learner = LogisticRegression(family="binomial", tol=1e-4)
+        else:
+            learner = LinearRegression(solver="normal")
         learner.setRegParam(self.ridge / count).setStandardization(False)
         return Pipeline(stages=[hasher, assembler, learner]).fit(examples)
 

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.functions.calendar import MICROS_PER_DAY, midnight
+from lotflow.functions.calendar import MICROS_PER_DAY, midnight, within_days
 from lotflow.functions.columns import named
 from lotflow.models.linear import LinearSpec, finite_or, signed_log
 from lotflow.operators.candidates import planning_model
@@ -68,7 +68,8 @@ TRANSIT = LinearSpec(
 # A transfer paid off if it was accepted and its receiver then used at least half as many units.
 PAYOFF = LinearSpec(
     features=_PROPOSAL | {"recent_usage": signed_log("recent_usage"), "is_used": "double((recent_usage > 0) IS TRUE)"},
-    label="CASE decision WHEN 'accepted' THEN coalesce(2 * later_usage >= ordered_qty, false) WHEN 'rejected' THEN false END",
+    label="""CASE decision WHEN 'accepted' THEN (2 * later_usage >= ordered_qty) IS TRUE
+                           WHEN 'rejected' THEN false END""",
     is_binary=True,
     untrained=0.5,
     width=4096,
@@ -77,15 +78,17 @@ PAYOFF = LinearSpec(
 
 def predict_acceptance(orders: DataFrame, lanes: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Learn from the decisions on orders proposed before `cutoff`, and score the orders proposed since."""
-    earlier, later = (with_order_lanes(orders.where(f"run_date {side} DATE '{cutoff}'"), lanes) for side in ("<", ">="))
-    model = ACCEPTANCE.train_and_store(earlier, model_path)
+    orders = with_order_lanes(orders, lanes)
+    model = ACCEPTANCE.train_and_store(orders.where(f"run_date < DATE '{cutoff}'"), model_path)
+    later = orders.where(f"run_date >= DATE '{cutoff}'")
     return ACCEPTANCE.predict(model, later, "accept_probability").select("order_id", "accept_probability")
 
 
 def predict_transit(orders: DataFrame, lanes: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Learn from the orders delivered before `cutoff`, and predict the hours of those shipped since."""
-    model = TRANSIT.train_and_store(with_order_lanes(orders.where(f"delivered_at < {midnight(cutoff)}"), lanes), model_path)
-    shipped = with_order_lanes(orders.where(f"shipped_at >= {midnight(cutoff)}"), lanes)
+    orders = with_order_lanes(orders, lanes)
+    model = TRANSIT.train_and_store(orders.where(f"delivered_at < {midnight(cutoff)}"), model_path)
+    shipped = orders.where(f"shipped_at >= {midnight(cutoff)}")
     return TRANSIT.predict(model, shipped, "log_hours").selectExpr("order_id", "exp(log_hours) AS predicted_hours")
 
 
@@ -117,8 +120,8 @@ def plan_by_payoff(
     supply, demand, lanes = extracts.for_planning()
     model = PAYOFF.train_and_store(order_outcomes(orders, lanes, transactions, run_date), model_path)
 
-    since = midnight(run_date - timedelta(days=USAGE_WINDOW_DAYS))
-    recent = counted_transactions(transactions).where(f"quantity > 0 AND used_at >= {since} AND used_at < {midnight(run_date)}")
+    is_recent = within_days("used_at", run_date - timedelta(days=USAGE_WINDOW_DAYS), run_date)
+    recent = counted_transactions(transactions).where(f"quantity > 0 AND {is_recent}")
     demand = join_summary(demand, recent.groupBy(*POSITION).agg(*named(usage="sum(quantity)")), POSITION, "left")
     largest_move = "greatest(least(source_feasible_move_qty_row, destination_max_available_to_receive), 0D)"
     as_proposal = ["destination_usage AS recent_usage", f"{largest_move} AS ordered_qty"]
@@ -143,4 +146,5 @@ def transit_time_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINI
 def learned_priority_plan(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
     """Plan in the order in which transfers have paid off before, instead of by the fixed scores."""
     orders, transactions = load(spark, data_dir, "transfer_orders"), load(spark, data_dir, "usage_transactions")
-    return plan_by_payoff(load_extracts(spark, data_dir), orders, transactions, run_date, new_folder(spark, "payoff-model"))
+    model_path = new_folder(spark, "payoff-model")
+    return plan_by_payoff(load_extracts(spark, data_dir), orders, transactions, run_date, model_path)

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.functions.columns import derive, named, union_all
+from lotflow.functions.columns import derive, each, named, union_all
 from lotflow.models.linear import LinearSpec, finite_or, signed_log
 from lotflow.operators.candidates import prepare_lots, prepare_needs
 from lotflow.operators.joins import join_summary
@@ -56,8 +56,14 @@ def impute_scores(demand: DataFrame, folds: int = 3) -> DataFrame:
 
 
 def _with_usage(positions: DataFrame, usage: DataFrame) -> DataFrame:
-    joined = positions.join(usage, POSITION, "left")
-    return derive(joined, **{name: f"greatest({name}, 0)" for name in ("weekly_usage", "active_weeks", "active_months")})
+    """Add each position's usage. No usage, or more returns than usage, counts as 0."""
+    figures = {name: f"greatest({name}, 0)" for name in ("weekly_usage", "active_weeks", "active_months")}
+    return derive(positions.join(usage, POSITION, "left"), **figures)
+
+
+def _stock_for(weeks: int | str) -> str:
+    """The safety stock, if it is trusted, or whole units for some weeks of usage, whichever is more."""
+    return f"greatest(IF(safety_stock_quality_flag = 1, safety_stock, 0D), ceil({weeks} * weekly_usage))"
 
 
 def _points(*signals: str) -> str:
@@ -77,21 +83,15 @@ def derive_supply(supply: DataFrame, usage: DataFrame) -> DataFrame:
         .dropna(subset=POSITION)
         .groupBy(*LOT)
         .agg(
-            *named(
-                **{name: f"min({name})" for name in SUPPLY_TEXT_NUMBERS},
-                **{name: f"max({name})" for name in (*policy, *LOT_WARNINGS)},
-                stated_score="max(candidate_score)",
-                stated_limit="max(max_available_to_move)",
-            )
+            *each("min", *SUPPLY_TEXT_NUMBERS),
+            *each("max", *policy, *LOT_WARNINGS),
+            *named(stated_score="max(candidate_score)", stated_limit="max(max_available_to_move)"),
         )
     )
     positions = lots.groupBy(*POSITION).agg(
-        *named(available_qty="coalesce(sum(net_available_after_unallocated_so), 0)", **{name: f"max({name})" for name in policy})
-    )
-    protected = derive(
-        _with_usage(positions, usage),
-        protected_qty=f"greatest(IF(safety_stock_quality_flag = 1, safety_stock, 0D), ceil({PROTECTED_WEEKS} * weekly_usage))",
+        *named(available_qty="coalesce(sum(net_available_after_unallocated_so), 0)"), *each("max", *policy)
     )
+    protected = derive(_with_usage(positions, usage), protected_qty=_stock_for(PROTECTED_WEEKS))
     return derive(
         join_summary(lots.drop(*policy), protected, POSITION),
         max_available_to_move="greatest(available_qty - protected_qty, 0D)",
@@ -117,17 +117,15 @@ def derive_demand(demand: DataFrame, usage: DataFrame) -> DataFrame:
         .dropna(subset=POSITION)
         .groupBy(*POSITION)
         .agg(
-            *named(
-                **{name: f"coalesce(max({name}), 0)" for name in (*figures, "safety_stock_quality_flag", "spoke_flag")},
-                stated_score="max(candidate_score)",
-                stated_limit="max(max_available_to_receive)",
-            )
+            *each("max", *figures, "safety_stock_quality_flag", "spoke_flag"),
+            *named(stated_score="max(candidate_score)", stated_limit="max(max_available_to_receive)"),
         )
+        .fillna(0, figures)
     )
     targeted = derive(
         _with_usage(positions, usage),
         available_qty="available_quantity",
-        target_qty="greatest(IF(safety_stock_quality_flag = 1, safety_stock, 0D), ceil(weeks_of_usage_target * weekly_usage))",
+        target_qty=_stock_for("weeks_of_usage_target"),
     )
     return derive(
         targeted,

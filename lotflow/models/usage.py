@@ -47,7 +47,8 @@ def forecast_usage(transactions: DataFrame, cutoff: date) -> DataFrame:
     length = PERIOD_DAYS * MICROS_PER_DAY
     time_left = f"(unix_micros({midnight(cutoff)}) + {length - 1} - unix_micros(used_at))"
     dated = derive(_real_usage(transactions, ITEM).where(f"{time_left} >= 0"), period=f"{time_left} div {length}")
-    periods = {f"qty_{n}": f"sum(IF(period = {n}, quantity, 0D))" for n in range(_BACKTEST_PERIODS + _HISTORY_PERIODS + 1)}
+    needed = range(_BACKTEST_PERIODS + _HISTORY_PERIODS + 1)
+    periods = {f"qty_{period}": f"sum(IF(period = {period}, quantity, 0D))" for period in needed}
     series = materialize(dated.groupBy(*ITEM).agg(*named(oldest="max(period)", **periods)).where("oldest > 0"))
 
     def error(decay: float) -> str:
@@ -55,7 +56,7 @@ def forecast_usage(transactions: DataFrame, cutoff: date) -> DataFrame:
         return f"coalesce(sum({' + '.join(misses)}), 0)"
 
     _, best_decay = min(zip(series.selectExpr(*map(error, _DECAYS)).first(), _DECAYS))
-    return series.selectExpr(*ITEM, "qty_1 AS recent_qty", "qty_0 AS actual_qty", f"{_smoothed(best_decay, 0)} AS forecast_qty")
+    return series.select(*ITEM, *named(recent_qty="qty_1", actual_qty="qty_0", forecast_qty=_smoothed(best_decay, 0)))
 
 
 def segment_items(transactions: DataFrame, segments: int = 6) -> DataFrame:
@@ -80,7 +81,8 @@ def segment_items(transactions: DataFrame, segments: int = 6) -> DataFrame:
         return rows.withColumn("features", array_to_vector(F.col("cell")))
 
     in_fixed_order = cells.repartition(_CLUSTERING_TASKS, "cell").sortWithinPartitions("cell")
-    model = KMeans(k=segments, seed=0, weightCol="count", predictionCol="segment", tol=0.05).fit(with_vectors(in_fixed_order))
+    k_means = KMeans(k=segments, seed=0, weightCol="count", predictionCol="segment", tol=0.05)
+    model = k_means.fit(with_vectors(in_fixed_order))
     return model.transform(with_vectors(placed)).select(*items.columns, "segment")
 
 

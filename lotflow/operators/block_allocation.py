@@ -72,7 +72,8 @@ def _pack(blocks: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     values = [name for ledger in rules.ledgers for name in (ledger.stated, ledger.opening_column)]
     schema = kernel.PACKED | kernel.STATEMENT | keys
     pack = partial(solve_groups, partial(kernel.pack, rules, list(schema)), ["block"])
-    both = materialize(blocks.selectExpr("block", "turn", "standing", ELIGIBLE, *keys, *values).mapInArrow(pack, ddl(schema)))
+    turns = blocks.selectExpr("block", "turn", "standing", ELIGIBLE, *keys, *values)
+    both = materialize(turns.mapInArrow(pack, ddl(schema)))
     return (
         both.where("kind IS NULL").selectExpr(*kernel.PACKED),
         both.where("kind IS NOT NULL").selectExpr("block", *kernel.STATEMENT, *keys),

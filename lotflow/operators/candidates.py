@@ -37,7 +37,7 @@ class CandidateOptions:
         run_date: The day on which a lane must be in force.
         lane_bonus: What an active lane adds to the receiver's score.
         one_lane_per_pair: Don't repeat a candidate for each overlapping period of its lane.
-        strict: Fail on an unreadable lane date or unit cost, instead of reading it as null.
+        strict: Fail on an unreadable lane date, SKU number or unit cost, instead of reading it as null.
     """
 
     run_date: date = field(default_factory=date.today)
@@ -54,12 +54,14 @@ def with_feasible_quantity(supply: DataFrame) -> DataFrame:
 def prepare_lots(supply: DataFrame, strict: bool = False) -> DataFrame:
     """Give the supply columns their types and add the feasible quantity. Every row and code is kept."""
     if strict:
-        supply = conform(supply, {"unit_cost_pmar_amount": "double"}, strict=True)
+        supply = conform(supply, {"sku_number": "bigint", "unit_cost_pmar_amount": "double"}, strict=True)
     return with_feasible_quantity(conform(supply, SUPPLY_COLUMNS))
 
 
-def prepare_needs(demand: DataFrame) -> DataFrame:
+def prepare_needs(demand: DataFrame, strict: bool = False) -> DataFrame:
     """Give the demand columns their types."""
+    if strict:
+        demand = conform(demand, {"sku_number": "bigint"}, strict=True)
     return conform(demand, DEMAND_COLUMNS)
 
 
@@ -102,7 +104,8 @@ def build_candidates(extracts: Extracts, options: CandidateOptions | None = None
     select_lanes = active_pairs if options.one_lane_per_pair else active_periods
     lanes = select_lanes(extracts.lanes, options.run_date, options.strict)
     most_periods = lanes.groupBy(*LANE).count().selectExpr("coalesce(max(count), 1)").first()[0]
-    pairs = pair_candidates(prepare_lots(extracts.supply, options.strict), prepare_needs(extracts.demand), most_periods)
+    lots, needs = prepare_lots(extracts.supply, options.strict), prepare_needs(extracts.demand, options.strict)
+    pairs = pair_candidates(lots, needs, growth=most_periods)
     return pairs.map(lambda rows: with_adjusted_score(with_lane_flag(attach_lanes(rows, lanes)), options.lane_bonus))
 
 
@@ -116,7 +119,7 @@ def planning_model(extracts: Extracts, run_date: date, extra: Sequence[str] = ()
         extra: SQL expressions for further columns, over the prefixed columns of the candidates.
         scenarios: How many times the caller will repeat each candidate.
     """
-    supply, demand, lanes = extracts if extra else extracts.for_planning()
+    supply, demand, lanes = extracts.for_planning()
     pairs = pair_candidates(prepare_lots(supply), prepare_needs(demand), scenarios, copies_matter=False)
     lanes = active_pairs(lanes, run_date)
     return pairs.map(lambda rows: model_table(with_adjusted_score(with_lane_flag(attach_lanes(rows, lanes))), *extra))

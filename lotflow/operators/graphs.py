@@ -13,9 +13,8 @@ def shortest_routes(edges: DataFrame) -> DataFrame:
     `edges` holds distinct `from_branch` and `to_branch`. Any part of such a route is such a route
     itself, so extending the longest known routes by all known ones doubles the reach in each pass.
     """
-    known = materialize(
-        edges.where("from_branch <> to_branch").selectExpr(*LANE, "1 AS leg_count", f"array({', '.join(LANE)}) AS route")
-    )
+    direct = derive(edges, leg_count="1", route="array(from_branch, to_branch)")
+    known = materialize(direct.where("from_branch <> to_branch"))
     reach = 1
     while not (longest := known.where(f"leg_count = {reach}")).isEmpty():
         heads = longest.selectExpr("from_branch", "to_branch AS relay", "route AS head")
@@ -57,7 +56,7 @@ def components(edges: DataFrame) -> DataFrame:
     def labelled(links: DataFrame, *graphs: str) -> DataFrame:
         copies = [f"'{graph}', {ends}" for graph in graphs for ends in directions[graph]]
         labels = least_ancestors(links.selectExpr(f"stack({len(copies)}, {', '.join(copies)}) AS (graph, tail, head)"))
-        return labels.groupBy("node").agg(*named(**{name: f"min(IF(graph = '{name}', label, NULL))" for name in graphs}))
+        return labels.groupBy("node").pivot("graph", list(graphs)).agg(*named(label="min(label)"))
 
     edges = materialize(edges.where("tail <> head"))
     nodes = labels = labelled(edges, "forward", "backward", "weak")
@@ -69,8 +68,9 @@ def components(edges: DataFrame) -> DataFrame:
         alike = from_undecided.join(undecided.withColumnRenamed("node", "head"), ["head", "forward", "backward"])
         edges = materialize(alike.selectExpr("tail", "head"))
         if edges.isEmpty():
-            return nodes.join(union_all(found), "node", "left").selectExpr("node", "coalesce(strong, node) AS strong", "weak")
+            break
         labels = labelled(edges, "forward", "backward")
+    return nodes.join(union_all(found), "node", "left").selectExpr("node", "coalesce(strong, node) AS strong", "weak")
 
 
 def find_roots(links: DataFrame) -> DataFrame:

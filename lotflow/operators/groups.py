@@ -101,4 +101,5 @@ def map_groups(
     when most groups are tiny. Rows that are already partitioned by `keys` are not shuffled again.
     """
     together = rows.repartition(task_count(rows.sparkSession), *keys)
-    return together.sortWithinPartitions(*keys, *sort_keys(order)).mapInArrow(partial(solve_groups, solve, keys), schema)
+    in_order = together.sortWithinPartitions(*keys, *sort_keys(order))
+    return in_order.mapInArrow(partial(solve_groups, solve, keys), schema)

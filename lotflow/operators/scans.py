@@ -106,7 +106,8 @@ def _scan_windows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: Mapping[str, Running]
 ) -> DataFrame:
     over = f"OVER ({_window(keys, order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return derive(rows, **{name: each.scan.format(value=each.value, over=over) for name, each in running.items()})
+    columns = {name: aggregate.scan.format(value=aggregate.value, over=over) for name, aggregate in running.items()}
+    return derive(rows, **columns)
 
 
 def _scan_blocks(
@@ -114,12 +115,12 @@ def _scan_blocks(
 ) -> DataFrame:
     """Scan in two levels. The only window that spans a group runs over one summary row per block."""
     blocks, part = in_blocks(rows, [*keys, *order]), [*keys, "block"]
-    carried = {f"earlier_{name}": each for name, each in running.items()}
+    carried = {f"earlier_{name}": aggregate for name, aggregate in running.items()}
     summaries = blocks.groupBy(*part).agg(
-        *named(**{name: each.summary.format(value=each.value) for name, each in carried.items()})
+        *named(**{name: aggregate.summary.format(value=aggregate.value) for name, aggregate in carried.items()})
     )
-    over_summaries = {name: replace(each, value=name) for name, each in carried.items()}
+    over_summaries = {name: replace(aggregate, value=name) for name, aggregate in carried.items()}
     earlier = materialize(_scan_windows(summaries, keys, ["block"], over_summaries))
     joined = join_nulls_equal(_scan_windows(blocks, part, ["turn"], running), earlier, part)
-    merged = {name: each.merge.format(earlier=f"earlier_{name}", own=name) for name, each in running.items()}
+    merged = {name: aggregate.merge.format(earlier=f"earlier_{name}", own=name) for name, aggregate in running.items()}
     return derive(joined, **merged).drop(*carried, "turn", "block")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.functions.columns import derive, named, union_all
+from lotflow.functions.columns import derive, each, named, union_all
 from lotflow.kernels.ledgers import RANK
 from lotflow.operators.candidates import planning_model
 from lotflow.operators.fan_out import fan_out_join
@@ -14,7 +14,7 @@ from lotflow.operators.joins import join_summary
 from lotflow.operators.moves import GUARDED, allocate_candidates, choose_moves
 from lotflow.operators.scans import scan, sum_before
 from lotflow.plans.variants import ACTIVE_LANES_ONLY
-from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, SOURCE, SOURCE_LOT
+from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, POSITION, SOURCE, SOURCE_LOT
 from lotflow.session import run_together
 from lotflow.sources.extracts import load_extracts
 from lotflow.sources.scratch import materialize
@@ -37,8 +37,8 @@ def lots_and_routes(model: Groups) -> tuple[DataFrame, DataFrame]:
                 lot_score=f"min_by(source_candidate_score, {RANK})",
                 route_score="max(destination_candidate_score_adjusted)",
                 greedy_qty=f"sum({MOVE_QTY})",
-                **{name: f"max({name})" for name in ("active_lane_flag", *capacities)},
-            )
+            ),
+            *each("max", "active_lane_flag", *capacities),
         )
     )
     lots = factors.where("destination_branch IS NULL").selectExpr(
@@ -53,26 +53,32 @@ def lots_and_routes(model: Groups) -> tuple[DataFrame, DataFrame]:
 def optimality_gap(model: Groups) -> DataFrame:
     """Per item, the greedy total beside the greatest possible one, with and without a lane requirement."""
     lots, routes = lots_and_routes(model)
-    flows = best_flows(
-        derive(_tiers(derive(lots, score="1D")), lanes_only="explode(array(false, true))"),
-        derive(routes, score="0D", lanes_only="explode(array_distinct(array(false, active_lane_flag = 1)))"),
-        [*ITEM, "lanes_only"],
-    )
-    on_lanes = choose_moves(model, ACTIVE_LANES_ONLY, [*ITEM, MOVE_QTY])
+    stock = materialize(_tiers(derive(lots, score="1D")))
+    lanes = derive(routes.where("active_lane_flag = 1"), score="0D")
     amounts = union_all(
         [
             routes.selectExpr(*ITEM, "greedy_qty"),
-            on_lanes.withColumnRenamed(MOVE_QTY, "greedy_lane_qty"),
-            flows.selectExpr(*ITEM, "lanes_only", "flow_qty"),
+            _most_units_without_lanes(stock, routes),
+            choose_moves(model, ACTIVE_LANES_ONLY, [*ITEM, MOVE_QTY]).withColumnRenamed(MOVE_QTY, "greedy_lane_qty"),
+            best_flows(stock, lanes, ITEM).selectExpr(*ITEM, "flow_qty AS best_lane_qty"),
         ]
     )
-    totals = named(
-        greedy_qty="sum(greedy_qty)",
-        best_qty="sum(IF(NOT lanes_only, flow_qty, 0D))",
-        greedy_lane_qty="sum(coalesce(greedy_lane_qty, 0D))",
-        best_lane_qty="sum(IF(lanes_only, flow_qty, 0D))",
-    )
-    return amounts.groupBy(*ITEM).agg(*totals)
+    totals = each("sum", "greedy_qty", "best_qty", "greedy_lane_qty", "best_lane_qty")
+    return amounts.groupBy(*ITEM).agg(*totals).fillna(0)
+
+
+def _most_units_without_lanes(stock: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each item's maximum flow, `best_qty`, when a branch may send to every branch but itself.
+
+    The smallest cut then takes all senders, or all receivers, or both but for a single branch.
+    """
+    offers = stock.selectExpr(*ITEM, "source_branch AS branch_code", "least(units, source_capacity) AS offered")
+    needs = routes.selectExpr(*ITEM, "destination_branch AS branch_code", "destination_capacity AS wanted")
+    branches = union_all([offers, needs]).groupBy(*POSITION).agg(*each("max", "offered", "wanted")).fillna(0)
+    by_size = f"PARTITION BY {', '.join(ITEM)} ORDER BY offered + wanted DESC"
+    branches = derive(branches, is_largest=f"row_number() OVER ({by_size}) = 1")
+    cuts = "sum(offered), sum(wanted), sum(IF(is_largest, 0D, offered + wanted))"
+    return branches.groupBy(*ITEM).agg(*named(best_qty=f"least({cuts})"))
 
 
 def best_score_plan(model: Groups) -> DataFrame:

@@ -1,8 +1,10 @@
 -- uses: feasible_quantities, demand_with_plain_names
 SELECT *
-FROM (SELECT sku_number, sku_source, COLUMNS(* EXCLUDE (sku_number, sku_source)) AS "source_\0" FROM feasible_quantities)
+FROM (SELECT sku_number, sku_source, COLUMNS(* EXCLUDE (sku_number, sku_source)) AS "source_\0"
+      FROM feasible_quantities)
 JOIN (
-    SELECT sku_number, sku_source, branch_code AS destination_branch_code, candidate_score AS destination_candidate_score,
+    SELECT sku_number, sku_source, branch_code AS destination_branch_code,
+           candidate_score AS destination_candidate_score,
            max_available_to_receive AS destination_max_available_to_receive
     FROM demand_with_plain_names
 ) USING (sku_number, sku_source)

@@ -5,9 +5,11 @@ WITH flagged AS (
         WHERE from_branch = source_branch AND to_branch = destination_branch
           AND effective_from <= scenario AND (effective_thru IS NULL OR effective_thru > scenario)
     )::INT AS active_lane_flag)
-    FROM (SELECT unnest(['2025-06-29', '2025-06-30', '2025-07-01', '2025-12-31']::DATE[]) AS scenario, * FROM model_rows)
+    FROM (SELECT unnest(['2025-06-29', '2025-06-30', '2025-07-01', '2025-12-31']::DATE[]) AS scenario, *
+          FROM model_rows)
 ), model AS (
-    SELECT * REPLACE (destination_candidate_score + active_lane_flag AS destination_candidate_score_adjusted) FROM flagged
+    SELECT * REPLACE (destination_candidate_score + active_lane_flag AS destination_candidate_score_adjusted)
+    FROM flagged
 ), queue AS (
     -- include: guard_capacities
 )

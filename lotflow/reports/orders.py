@@ -100,7 +100,8 @@ def order_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_after_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether past transfers were needed, by the receiver's usage in the 13 weeks after delivery."""
-    return usage_following_delivery(load(spark, data_dir, "transfer_orders"), load(spark, data_dir, "usage_transactions"))
+    orders, transactions = load(spark, data_dir, "transfer_orders"), load(spark, data_dir, "usage_transactions")
+    return usage_following_delivery(orders, transactions)
 
 
 def lot_journeys(spark: SparkSession, data_dir: str) -> DataFrame:

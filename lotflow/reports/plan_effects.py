@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.functions.columns import named
+from lotflow.functions.columns import each, named
 from lotflow.operators.candidates import planning_model, prepare_lots, prepare_needs
 from lotflow.operators.groups import Groups
 from lotflow.operators.moves import GUARDED, allocate_candidates
@@ -18,7 +18,8 @@ LOT_WARNINGS = ["compliance_soft_flag", "lot_status_soft_flag", "eo_reserve_soft
 
 def _at_both_ends(moves: DataFrame) -> DataFrame:
     """Each move as its sender sees it and as its receiver does, so that one pass totals both."""
-    sender, receiver = f"source_branch, destination_branch, {MOVE_QTY}, 0D", f"destination_branch, source_branch, 0D, {MOVE_QTY}"
+    sender = f"source_branch, destination_branch, {MOVE_QTY}, 0D"
+    receiver = f"destination_branch, source_branch, 0D, {MOVE_QTY}"
     return moves.selectExpr("*", f"stack(2, {sender}, {receiver}) AS (branch_code, partner, qty_out, qty_in)")
 
 
@@ -35,7 +36,8 @@ def net_flow(moves: DataFrame) -> DataFrame:
 
 def two_way_positions(moves: DataFrame) -> DataFrame:
     """Positions that both send and receive, with the units that are avoidable or directly swapped."""
-    partners = _at_both_ends(moves).groupBy(*POSITION, "partner").agg(*named(sent="sum(qty_out)", received="sum(qty_in)"))
+    ends = _at_both_ends(moves)
+    partners = ends.groupBy(*POSITION, "partner").agg(*named(sent="sum(qty_out)", received="sum(qty_in)"))
     positions = partners.groupBy(*POSITION).agg(
         *named(
             sent_qty="sum(sent)",
@@ -129,23 +131,20 @@ def leftover_by_age(moves: DataFrame, supply: DataFrame) -> DataFrame:
 def projected_cover(moves: DataFrame, demand: DataFrame) -> DataFrame:
     """Each receiver's stock and weeks of supply before and after the plan, against its target."""
     flows = _at_both_ends(moves).groupBy(*POSITION).agg(*named(qty_in="sum(qty_in)", qty_out="sum(qty_out)"))
-    stock = (
-        prepare_needs(demand)
-        .groupBy(*POSITION)
-        .agg(*named(available="max(available_quantity)", usage="max(weekly_usage)", target="max(weeks_of_usage_target)"))
-    )
+    figures = each("max", "available_quantity", "weekly_usage", "weeks_of_usage_target")
+    stock = prepare_needs(demand).groupBy(*POSITION).agg(*figures)
     return (
         flows.where("qty_in > 0")
         .join(stock, POSITION, "left")
         .selectExpr(
             *POSITION,
-            "coalesce(available, 0) AS available_before",
+            "coalesce(available_quantity, 0) AS available_before",
             "qty_in",
             "qty_out",
             "available_before + qty_in - qty_out AS available_after",
-            "IF(usage > 0, available_before / usage, NULL) AS weeks_before",
-            "IF(usage > 0, available_after / usage, NULL) AS weeks_after",
-            "weeks_after >= target - 1e-6 AS reaches_target",
+            "IF(weekly_usage > 0, available_before / weekly_usage, NULL) AS weeks_before",
+            "IF(weekly_usage > 0, available_after / weekly_usage, NULL) AS weeks_after",
+            "weeks_after >= weeks_of_usage_target - 1e-6 AS reaches_target",
         )
     )
 

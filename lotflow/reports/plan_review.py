@@ -22,8 +22,12 @@ def moves_with_alternatives(model: Groups) -> DataFrame:
     """The distinct candidates of every item and sender that ships, each with its guarded move or null."""
     shown = ["days_to_dnsa", "source_candidate_score", "destination_candidate_score_adjusted", "active_lane_flag"]
     allocated = allocate_candidates(model, GUARDED, [*MOVE_KEY, RANK, *shown, MOVE_QTY])
-    first_row = {RANK: f"min({RANK})"} | {name: f"min_by({name}, {RANK})" for name in shown}
-    distinct = materialize(allocated.groupBy(*MOVE_KEY).agg(*named(**first_row, **{MOVE_QTY: f"nullif(sum({MOVE_QTY}), 0)"})))
+    figures = {
+        RANK: f"min({RANK})",
+        **{name: f"min_by({name}, {RANK})" for name in shown},
+        MOVE_QTY: f"nullif(sum({MOVE_QTY}), 0)",
+    }
+    distinct = materialize(allocated.groupBy(*MOVE_KEY).agg(*named(**figures)))
     senders = distinct.where(f"{MOVE_QTY} > 0").groupBy(*SOURCE).agg(*named(move_count="count(*)"))
     return join_summary(distinct, senders, SOURCE)
 
@@ -36,10 +40,10 @@ def overdrawn_ledgers(model: Groups) -> DataFrame:
     ledgers = (
         by_ledger(telling, [MOVE_QTY], capacity=lambda ledger: f"{ledger.name}_capacity")
         .groupBy(*LEDGER_KEY, "capacity")
-        .agg(*named(moved_qty=f"sum(greatest({MOVE_QTY}, 0D))"))
+        .agg(*named(moved_qty=f"sum(greatest({MOVE_QTY}, 0D))", excess_qty="moved_qty - greatest(capacity, 0D)"))
     )
     overdrawn = f"excess_qty > {QTY_TOLERANCE}"
-    odd = materialize(derive(ledgers, excess_qty="moved_qty - greatest(capacity, 0D)").where(f"{overdrawn} OR capacity < 0"))
+    odd = materialize(ledgers.where(f"{overdrawn} OR capacity < 0"))
     causes = odd.groupBy(*ITEM).agg(*named(negative_ledgers="count_if(capacity < 0)"))
     return join_summary(odd.where(overdrawn), causes, ITEM).selectExpr(*odd.columns, "negative_ledgers")
 

@@ -22,7 +22,8 @@ def company_totals(moves: DataFrame, supply: DataFrame, demand: DataFrame) -> Da
     flows = moves.groupBy(*ITEM, *ROUTE).agg(*named(moves="count(*)", qty=f"sum({MOVE_QTY})", value=f"sum({_VALUE})"))
     for side, positions in (("source", supply), ("destination", demand)):
         companies = positions.groupBy(*POSITION).agg(*named(company="min(company_code)"))
-        flows = flows.join(companies.toDF(*ITEM, f"{side}_branch", f"{side}_company"), [*ITEM, f"{side}_branch"], "left")
+        position = [*ITEM, f"{side}_branch"]
+        flows = flows.join(companies.toDF(*position, f"{side}_company"), position, "left")
     totals = flows.cube("source_company", "destination_company").agg(
         *named(
             total_level="array('pair', 'source', 'destination', 'all')[grouping_id()]",
@@ -61,7 +62,7 @@ def value_classes(moves: DataFrame, a_share: float = 0.8, b_share: float = 0.95)
         "moved_value",
         "items_before + 1 AS value_rank",
         "coalesce(try_divide(value_before, total_value), 0) AS share_before",
-        f"CASE WHEN share_before < {a_share} THEN 'A' WHEN share_before < {b_share} THEN 'B' ELSE 'C' END AS value_class",
+        f"IF(share_before < {a_share}, 'A', IF(share_before < {b_share}, 'B', 'C')) AS value_class",
     )
 
 

@@ -57,7 +57,8 @@ EXTRACT_KEYS = {"supply_lots": LOT, "branch_demand": POSITION}
 
 def _names_where(conditions: Mapping[str, str]) -> str:
     """A SQL array of the names whose condition holds."""
-    return "array_compact(array(" + ", ".join(f"IF({sql}, {literal(name)}, NULL)" for name, sql in conditions.items()) + "))"
+    names = ", ".join(f"IF({sql}, {literal(name)}, NULL)" for name, sql in conditions.items())
+    return f"array_compact(array({names}))"
 
 
 def validate(rows: DataFrame, rules: Mapping[str, str], folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotflow.functions.columns import derive, named, union_all
+from lotflow.functions.columns import derive, each, named, union_all
 from lotflow.functions.parsing import is_finite, nan_to_null
 from lotflow.functions.sketches import distinct_sketch
 from lotflow.operators.candidates import attach_lanes, prepare_lots, prepare_needs, with_lane_flag
@@ -34,7 +34,7 @@ def fanout_by_item(extracts: Extracts, run_date: date) -> DataFrame:
         "supply_rows * demand_rows * periods AS on_lane_rows",
     )
     counts = ["supply_rows", "demand_rows", "candidate_rows", "on_lane_rows"]
-    items = union_all([senders, receivers, pairs]).groupBy(*ITEM).agg(*named(**{name: f"sum({name})" for name in counts}))
+    items = union_all([senders, receivers, pairs]).groupBy(*ITEM).agg(*each("sum", *counts))
     total = pairs.selectExpr("sum(candidate_rows)").scalar()
     return items.withColumn("candidate_share", F.try_divide("candidate_rows", total)).fillna(0)
 
@@ -57,8 +57,8 @@ def unmatched(supply: DataFrame, demand: DataFrame) -> DataFrame:
 
     placed = derive(positions, in_sku=opposite(["sku_number"]))
     placed = derive(placed, in_item=opposite(ITEM), at_branch=opposite(POSITION))
-    reason = "CASE WHEN in_item > 0 THEN 'own_branch_only' WHEN in_sku > 0 THEN 'other_source_only' ELSE 'sku_absent' END"
-    return placed.where("in_item = at_branch").selectExpr("side", *POSITION, f"{reason} AS reason", "row_count", "capacity")
+    reason = "IF(in_item > 0, 'own_branch_only', IF(in_sku > 0, 'other_source_only', 'sku_absent')) AS reason"
+    return placed.where("in_item = at_branch").selectExpr("side", *POSITION, reason, "row_count", "capacity")
 
 
 def reach_by_receiver(extracts: Extracts, run_date: date) -> DataFrame:
@@ -90,9 +90,8 @@ def reach_by_receiver(extracts: Extracts, run_date: date) -> DataFrame:
 def days_quantiles(supply: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Sketched deciles and median of the days left, per branch and, under a null branch, overall."""
     dated = prepare_lots(supply).where(f"branch_code IS NOT NULL AND {is_finite('days_to_dnsa')}")
-    sketched = dated.rollup("branch_code").agg(
-        *named(lot_rows="count(*)", days=f"approx_percentile(days_to_dnsa, array(0.1, 0.5, 0.9), {round(1 / rank_error)})")
-    )
+    quantiles = f"approx_percentile(days_to_dnsa, array(0.1, 0.5, 0.9), {round(1 / rank_error)})"
+    sketched = dated.rollup("branch_code").agg(*named(lot_rows="count(*)", days=quantiles))
     return derive(sketched, days_p10="days[0]", days_p50="days[1]", days_p90="days[2]").drop("days")
 
 

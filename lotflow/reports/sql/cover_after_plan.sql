@@ -1,6 +1,7 @@
 -- uses: demand_with_plain_names, item_flows
 WITH inbound AS (
-    SELECT sku_number, sku_source, destination_branch AS branch_code, sum(flow_qty) AS qty_in FROM item_flows GROUP BY ALL
+    SELECT sku_number, sku_source, destination_branch AS branch_code, sum(flow_qty) AS qty_in
+    FROM item_flows GROUP BY ALL
 ), outbound AS (
     SELECT sku_number, sku_source, source_branch AS branch_code, sum(flow_qty) AS sent FROM item_flows GROUP BY ALL
 ), stock AS (

@@ -6,7 +6,8 @@ WITH numbered AS (
     FROM supply_lots
     UNION ALL BY NAME
     SELECT 'branch_demand' AS table_name, row_number() OVER () AS row_id, branch_demand::VARCHAR AS whole_row,
-           struct_pack(sku_number, sku_source, branch_code, lot_number := NULL, inventory_location_code := NULL) AS row_key,
+           struct_pack(sku_number, sku_source, branch_code, lot_number := NULL,
+                       inventory_location_code := NULL) AS row_key,
            {text: COLUMNS(*)::VARCHAR, type: typeof(COLUMNS(*))} AS "\0"
     FROM branch_demand
 )

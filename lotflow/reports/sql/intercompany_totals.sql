@@ -8,7 +8,8 @@ WITH senders AS (
 )
 SELECT CASE WHEN grouping(source_company) = 0 THEN if(grouping(destination_company) = 0, 'pair', 'source')
             ELSE if(grouping(destination_company) = 0, 'destination', 'all') END AS total_level,
-       source_company, destination_company, count(*) AS move_count, count(DISTINCT (sku_number, sku_source)) AS item_count,
+       source_company, destination_company, count(*) AS move_count,
+       count(DISTINCT (sku_number, sku_source)) AS item_count,
        sum(optimized_move_qty) AS moved_qty, sum(optimized_move_qty * coalesce(unit_cost_pmar_amount, 0)) AS moved_value
 FROM plan_moves_guarded
 JOIN senders USING (sku_number, sku_source, source_branch)

@@ -1,6 +1,7 @@
 -- uses: guarded_candidates, plan_moves_guarded
 WITH from_lots AS (
-    SELECT sku_number, sku_source, source_branch, lot_number, inventory_location_code, sum(optimized_move_qty) AS from_lot
+    SELECT sku_number, sku_source, source_branch, lot_number, inventory_location_code,
+           sum(optimized_move_qty) AS from_lot
     FROM plan_moves_guarded GROUP BY ALL
 ), from_sources AS (
     SELECT sku_number, sku_source, source_branch, sum(optimized_move_qty) AS from_source

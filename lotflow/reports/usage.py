@@ -5,7 +5,15 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.functions.calendar import MICROS_PER_DAY, midnight, month_start, period_number, utc_date, week_start
+from lotflow.functions.calendar import (
+    MICROS_PER_DAY,
+    midnight,
+    month_start,
+    period_number,
+    utc_date,
+    week_start,
+    within_days,
+)
 from lotflow.functions.columns import derive, named, union_all
 from lotflow.functions.sketches import distinct_sketch
 from lotflow.operators.groups import Groups
@@ -24,7 +32,7 @@ def counted_transactions(transactions: DataFrame, keys: Sequence[str] = tuple(PO
 def trailing_usage(transactions: DataFrame, run_date: date) -> DataFrame:
     """Per position, its usage net of returns in the 52 and 26 weeks before the run date."""
     year_start, half_start = (run_date - timedelta(weeks=weeks) for weeks in (WEEKS_PER_YEAR, WEEKS_PER_YEAR // 2))
-    year = counted_transactions(transactions).where(f"used_at >= {midnight(year_start)} AND used_at < {midnight(run_date)}")
+    year = counted_transactions(transactions).where(within_days("used_at", year_start, run_date))
     # A year has fewer than 64 weeks or months, so one bit each counts them without a distinct shuffle.
     week = f"datediff({week_start('used_at')}, trunc(DATE '{year_start}', 'week')) div 7"
     month = f"months_between({month_start('used_at')}, trunc(DATE '{year_start}', 'month'))"

@@ -32,6 +32,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one key a single task may handle. Larger groups are cut into blocks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
@@ -41,9 +46,13 @@ def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose work is far larger than its shuffled bytes suggest.
 
     Adaptive execution would merge such a stage into a few tasks, so it is given a fixed number:
-    the configured shuffle partitions, or the cluster's cores where nobody has set them.
+    the configured shuffle partitions. Where nobody has set them, a single machine gets a task per
+    core, and a cluster, which may not have all its executors yet, at least Spark's default.
     """
-    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    if configured := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -48,8 +48,8 @@ class Extracts(NamedTuple):
     def for_planning(self) -> "Extracts":
         """The same rows without the descriptive columns that only reports show."""
         return self._replace(
-            supply=self.supply.selectExpr(*LOT, *SUPPLY_VALUES),
-            demand=self.demand.selectExpr(*POSITION, *DEMAND_VALUES),
+            supply=self.supply.drop(*SUPPLY_COLUMNS.keys() - {*LOT, *SUPPLY_VALUES}),
+            demand=self.demand.drop(*DEMAND_COLUMNS.keys() - {*POSITION, *DEMAND_VALUES}),
         )
 
 
@@ -111,12 +111,12 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def export_extract(rows: DataFrame, path: str) -> str:
-    """Write a table in the extract format, with headers such as "Branch Code", and return its path.
+    """Write a table to a new folder as an extract, with headers such as "Branch Code", and return its path.
 
     Values may hold line breaks, so a CSV file can't be split among tasks; many files are written.
     """
     titled = spread(rows).toDF(*(name.replace("_", " ").title() for name in rows.columns))
-    titled.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    titled.write.options(**CSV_DIALECT).csv(path)
     return path
 
 

@@ -7,6 +7,7 @@ a restarted stream exactly-once. Superseded folders are left for the owner's ret
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,67 +18,93 @@ from lotflow.sources import files
 from lotflow.sources.tables import read_table, write_table
 
 _MARKER = "_COMMITTED"
-_BOOKKEEPING = ["_version", "_is_removal"]
+
+
+class _Versions(NamedTuple):
+    """The versions that one folder holds."""
+
+    first: int
+    last: int
 
 
 class KeyedTable:
-    """The table in `folder`. A key may have any number of rows, and null keys equal each other.
+    """The table in `folder`. Only one job may write to it at a time, with rising version numbers.
 
-    After `compact_after` versions the table is written out in full, which bounds what a read opens.
-    Only one job may write at a time, with rising version numbers.
+    A key may have any number of rows, and null keys equal each other. Without `keys`, rows are only
+    ever added. Every `compact_every` versions are folded into one folder, and so are as many of
+    those in turn. Reads then open few folders, while version 0, the large one, is never rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 16):
-        self.spark, self.folder, self.keys, self.compact_after = spark, folder, list(keys), compact_after
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = (), compact_every: int = 16):
+        if compact_every < 2:
+            raise ValueError("compact_every must be at least 2")
+        self.spark = spark
+        self.folder = folder
+        self.keys = list(keys)
+        self.compact_every = compact_every
         self._schema: StructType | None = None
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The current rows, or those from before a version. None if nothing was committed by then."""
-        folders = self._live_folders(before)
-        if not folders:
-            return None
-        rows = self._scan(folders).where("NOT _is_removal")
-        if len(folders) > 1:
-            newest = self._scan(folders[1:]).groupBy(*self.keys).agg(*named(_newest="max(_version)"))
-            rows = join_nulls_equal(rows, newest, self.keys, "anti", also="_version < _newest")
-        return rows.drop(*_BOOKKEEPING)
+        parts = self._live_parts(before)
+        return _without_bookkeeping(self._newest_rows(parts)) if parts else None
 
     def has_version(self, version: int) -> bool:
         """Whether a version has been written completely."""
-        return files.exists(self.spark, f"{self._folder(version)}/{_MARKER}")
+        return files.exists(self.spark, f"{self._path(_Versions(version, version))}/{_MARKER}")
 
-    def replace(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
+    def write(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Make `rows` the only rows of their keys, and return them as stored.
 
         The keys in `cleared` lose their earlier rows too, even if `rows` has none for them.
         """
-        folder = self._folder(version)
+        part = _Versions(version, version)
         if not self.has_version(version):
             removals = [] if cleared is None else [cleared.selectExpr(*self.keys, "true AS _is_removal")]
-            self._commit(union_all([derive(rows, _is_removal="false"), *removals]), version, folder)
-            if len(self._live_folders()) > self.compact_after:
-                self._commit(derive(self.read(), _is_removal="false"), version, self._folder(version, "full"))
-        return self._scan([folder]).where("NOT _is_removal").drop(*_BOOKKEEPING)
+            changes = union_all([derive(rows, _is_removal="false"), *removals])
+            self._commit(derive(changes, _version=f"{version}L"), part)
+            self._compact(version)
+        return _without_bookkeeping(self._scan([part]))
+
+    def _compact(self, version: int) -> None:
+        span = 1
+        while version and version % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        parts = [part for part in self._live_parts() if part.first > version - span] if span > 1 else []
+        if len(parts) > 1:
+            self._commit(self._newest_rows(parts), _Versions(parts[0].first, version))
+
+    def _commit(self, rows: DataFrame, part: _Versions) -> None:
+        self._schema = write_table(rows, self._path(part)).schema
+        files.write_text(self.spark, f"{self._path(part)}/{_MARKER}")
+
+    def _live_parts(self, before: int | None = None) -> list[_Versions]:
+        """The fewest committed folders that hold all versions, oldest first."""
+        markers = files.matching(self.spark, f"{self.folder}/*/{_MARKER}")
+        parts = [_Versions(*map(int, marker.split("/")[-2].split("-"))) for marker in markers]
+        live = []
+        for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+            if (before is None or part.last < before) and (not live or part.first > live[-1].last):
+                live.append(part)
+        return live
 
-    def _folder(self, version: int, kind: str = "changes") -> str:
-        return f"{self.folder}/{version:010d}-{kind}"
+    def _newest_rows(self, parts: Sequence[_Versions]) -> DataFrame:
+        rows = self._scan(parts)
+        if not self.keys or len(parts) == 1:
+            return rows
+        newest = self._scan(parts[1:]).groupBy(*self.keys).agg(*named(_newest="max(_version)"))
+        return join_nulls_equal(rows, newest, self.keys, "anti", also="_version < _newest")
 
-    def _commit(self, rows: DataFrame, version: int, folder: str) -> None:
-        self._schema = write_table(derive(rows, _version=f"{version}L"), folder).schema
-        files.write_text(self.spark, f"{folder}/{_MARKER}")
+    def _scan(self, parts: Sequence[_Versions]) -> DataFrame:
+        self._schema = self._schema or read_table(self.spark, self._path(parts[-1])).schema
+        return self.spark.read.schema(self._schema).parquet(*map(self._path, parts))
 
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The committed folders that a read needs, oldest first: the last full one and all after it."""
-        live = []
-        for name in sorted(marker.split("/")[-2] for marker in files.matching(self.spark, f"{self.folder}/*/{_MARKER}")):
-            version, kind = name.split("-")
-            if before is None or int(version) < before:
-                live = [name] if kind == "full" else [*live, name]
-        return [f"{self.folder}/{name}" for name in live]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        self._schema = self._schema or read_table(self.spark, folders[-1]).schema
-        return self.spark.read.schema(self._schema).parquet(*folders)
+    def _path(self, part: _Versions) -> str:
+        return f"{self.folder}/{part.first:010d}-{part.last:010d}"
+
+
+def _without_bookkeeping(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT _is_removal").drop("_version", "_is_removal")
 
 
 def with_stored_rows(new: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:

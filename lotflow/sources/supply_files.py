@@ -34,10 +34,11 @@ def _layouts(lines: DataFrame) -> DataFrame:
     """For each file with a usable header, its number of fields and where the required ones are."""
     names = f"transform({split_fields('line_text')}, field -> {_column_name(field_text('field'))})"
     required = "array(" + ", ".join(f"'{name}'" for name in REQUIRED) + ")"
+    # Exploding the names keeps the optimizer from splitting the header again for each use of them.
     headers = lines.where("line_no = 1").selectExpr("file_id", f"explode(array({names})) AS names")
-    return headers.where(f"forall({required}, wanted -> size(filter(names, name -> name = wanted)) = 1)").selectExpr(
-        "file_id", "size(names) AS width", f"transform({required}, wanted -> int(array_position(names, wanted))) AS places"
-    )
+    usable = headers.where(f"forall({required}, wanted -> size(filter(names, name -> name = wanted)) = 1)")
+    places = f"transform({required}, wanted -> int(array_position(names, wanted)))"
+    return usable.select("file_id", *named(width="size(names)", places=places))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     body = derive(spread(lines).where("line_no > 1 AND line_text <> ''"), fields=split_fields("line_text"))
     checked = derive(
         body.join(_layouts(lines), "file_id", "left"),
-        status="CASE WHEN width IS NULL THEN 'bad_header' WHEN array_size(fields) = width THEN 'ok' ELSE 'bad_line' END",
+        status="IF(width IS NULL, 'bad_header', IF(array_size(fields) = width, 'ok', 'bad_line'))",
     )
     fields = {name: f"IF(status = 'ok', element_at(fields, places[{at}]), NULL)" for at, name in enumerate(REQUIRED)}
     picked = checked.select(*QUARANTINE_COLUMNS, *named(**fields))

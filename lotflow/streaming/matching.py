@@ -16,8 +16,6 @@ from lotflow.sources.scratch import new_folder
 from lotflow.sources.tables import EXTRACT_DATE, load
 from lotflow.streaming.runner import each_once, merging_sink, replay, table_sink
 
-MATCH = ["supply_change_id", "demand_change_id"]
-
 
 def append_candidates(
     changes: DataFrame,
@@ -29,10 +27,11 @@ def append_candidates(
 ) -> DataStreamWriter:
     """Treat every lot upsert as a supply row, and add its scored candidates to `candidates`."""
     needs = demand.selectExpr(*POSITION, *DEMAND_VALUES)
+    origin = ["source_change_id AS change_id", "source_changed_at AS changed_at"]
 
     def merge(version: int, batch: DataFrame) -> None:
         scored = build_candidates(Extracts(batch, needs, lanes), options).rows()
-        candidates.replace(version, model_table(scored, "source_change_id AS change_id", "source_changed_at AS changed_at"))
+        candidates.write(version, model_table(scored, *origin))
 
     return merging_sink(each_once(changes.where("change_type <> 'delete'"), "change_id", repeats_within), merge)
 
@@ -52,7 +51,8 @@ def match_offers_and_asks(
         return period_number(f"timestamp_micros(unix_micros(changed_at) + {shift})", 2 * reach)
 
     def upserts(changes: DataFrame, quantity: str) -> DataFrame:
-        return each_once(changes.where(f"change_type <> 'delete' AND {quantity} > 0").dropna(subset=POSITION), "change_id")
+        positive = changes.where(f"change_type <> 'delete' AND {quantity} > 0")
+        return each_once(positive.dropna(subset=POSITION), "change_id")
 
     offers = upserts(prepare_lots(supply_changes), "feasible_move_qty_row").selectExpr(
         *ITEM,
@@ -73,9 +73,11 @@ def match_offers_and_asks(
     )
     return (
         offers.join(derive(asks, salt=f"explode(sequence(0, {salts - 1}))"), [*ITEM, "slot", "salt"])
-        .where(f"source_branch <> destination_branch AND abs(unix_micros(offered_at) - unix_micros(asked_at)) <= {reach}")
+        .where("source_branch <> destination_branch")
+        .where(f"abs(unix_micros(offered_at) - unix_micros(asked_at)) <= {reach}")
         .selectExpr(
-            *MATCH,
+            "supply_change_id",
+            "demand_change_id",
             *ITEM,
             "source_branch",
             "destination_branch",
@@ -92,7 +94,7 @@ def append_matches(supply_changes: DataFrame, demand_changes: DataFrame, matches
 
 def stream_candidates(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
     """Turn each incoming lot change into scored transfer candidates at once."""
-    candidates = KeyedTable(spark, new_folder(spark, "live-candidates"), ["change_id"])
+    candidates = KeyedTable(spark, new_folder(spark, "live-candidates"))
     job = partial(
         append_candidates,
         demand=load(spark, data_dir, "branch_demand"),
@@ -106,6 +108,6 @@ def stream_candidates(spark: SparkSession, data_dir: str, run_date: date = EXTRA
 
 def stream_supply_need_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot stock and need of one item that different branches report within six hours of each other."""
-    matches = KeyedTable(spark, new_folder(spark, "matches"), MATCH)
+    matches = KeyedTable(spark, new_folder(spark, "matches"))
     replay(spark, data_dir, ["supply_changes", "demand_changes"], partial(append_matches, matches=matches))
     return matches.read()

@@ -50,11 +50,11 @@ def watch_planned_lots(changes: DataFrame, planned: DataFrame, readings: KeyedTa
         new = batch.join(planned, LOT).selectExpr(
             "change_id", "changed_at", *LOT, "string(NULL) AS alert_kind", "planned_qty", "available_qty"
         )
-        known = with_stored_rows(derive(new, is_new="true"), readings.read(before=version), LOT)
-        compared = scan(Groups.of(materialize(known), LOT), ["changed_at", "change_id"], was_short=last_before(is_short))
+        known = materialize(with_stored_rows(derive(new, is_new="true"), readings.read(before=version), LOT))
+        compared = scan(Groups.of(known, LOT), ["changed_at", "change_id"], was_short=last_before(is_short))
         flip = f"IF(({is_short}) = (was_short IS TRUE), NULL, IF({is_short}, 'short', 'recovered'))"
         corrected = compared.rows().where(f"is_new OR NOT (alert_kind <=> {flip})")
-        readings.replace(version, derive(corrected, alert_kind=flip).selectExpr(*new.columns))
+        readings.write(version, derive(corrected, alert_kind=flip).selectExpr(*new.columns))
 
     available = "IF(change_type = 'delete', 0D, net_available_after_unallocated_so)"
     usable = derive(prepare_lots(changes), available_qty=available).dropna(subset=[*LOT, "available_qty"])
@@ -86,8 +86,9 @@ def grant_requests(requests: DataFrame, senders: DataFrame, routes: DataFrame, e
     in_order = Groups.of(derive(needs, is_new="change_id IS NOT NULL"), DESTINATION)
     needs = scan(in_order, ["is_new", "change_id"], covered=max_before("need")).rows()
     asks = materialize(derive(needs, asked_qty="need - greatest(covered, 0D)").where("is_new AND asked_qty > 0"))
+    lanes = derive(routes, has_lane="true")
     offers = fan_out_join(asks, senders, ITEM).map(
-        lambda rows: rows.where("source_branch <> destination_branch").join(derive(routes, has_lane="true"), ROUTE, "left")
+        lambda rows: rows.where("source_branch <> destination_branch").join(lanes, ROUTE, "left")
     )
     grants = allocate(offers, _FIRST_COME, ["change_id", *ITEM, *ROUTE, MOVE_QTY, "source_left"], moves_only=True)
     return derive(grants, source_left=f"source_left - {MOVE_QTY}").withColumnRenamed(MOVE_QTY, "granted_qty")
@@ -97,7 +98,7 @@ def grant_first_come(changes: DataFrame, senders: DataFrame, routes: DataFrame,
     """Add each batch's grants to `grants`. That table is also the record of what senders have left."""
 
     def merge(version: int, batch: DataFrame) -> None:
-        grants.replace(version, grant_requests(batch, senders, routes, grants.read(before=version)))
+        grants.write(version, grant_requests(batch, senders, routes, grants.read(before=version)))
 
     return merging_sink(each_once(changes.where("change_type <> 'delete'").dropna(subset=POSITION), "change_id"), merge)
 
@@ -121,7 +122,7 @@ def stream_broken_move_alerts(spark: SparkSession, data_dir: str, run_date: date
 def stream_first_come_allocation(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
     """Grant stock to needs as they arrive, first come first served."""
     supply, _, lanes = load_extracts(spark, data_dir).for_planning()
-    grants = KeyedTable(spark, new_folder(spark, "grants"), ["change_id"])
+    grants = KeyedTable(spark, new_folder(spark, "grants"))
     senders, routes = materialize(sender_stock(supply)), materialize(as_routes(active_pairs(lanes, run_date)))
     job = partial(grant_first_come, senders=senders, routes=routes, grants=grants)
     replay(spark, data_dir, ["demand_changes"], job, arrival="change_id")

@@ -60,7 +60,7 @@ def table_sink(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
         if table.has_version(batch_id + 1):
             # A retried batch must still be computed, or the stream's state would miss it.
             batch.write.format("noop").mode("append").save()
-        table.replace(batch_id + 1, batch)
+        table.write(batch_id + 1, batch)
 
     return stream.writeStream.foreachBatch(handle)
 

@@ -20,7 +20,8 @@ WITH RECURSIVE senders AS (
     FROM turns
     UNION ALL
     SELECT sku_number, sku_source, turn, amount, available - amount,
-           if(amount > 0, list_append(grants, {sender: source_branch, receiver: destination_branch, qty: amount}), grants)
+           if(amount > 0, list_append(grants, {sender: source_branch, receiver: destination_branch, qty: amount}),
+              grants)
     FROM (
         SELECT *, greatest(least(available, asked), 0) AS amount
         FROM (

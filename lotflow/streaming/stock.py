@@ -32,8 +32,8 @@ def load_supply_files(lines: DataFrame, lots: KeyedTable, quarantine: KeyedTable
         known = with_stored_rows(good, lots.read(before=version), LOT)
         run_together(
             batch.sparkSession,
-            lambda: lots.replace(version, newest_per_key(known, LOT, FILE_LINE, line_count="sum(line_count)")),
-            lambda: quarantine.replace(version, parsed.where("status <> 'ok'").selectExpr(*QUARANTINE_COLUMNS)),
+            lambda: lots.write(version, newest_per_key(known, LOT, FILE_LINE, line_count="sum(line_count)")),
+            lambda: quarantine.write(version, parsed.where("status <> 'ok'").selectExpr(*QUARANTINE_COLUMNS)),
         )
 
     return merging_sink(lines, merge)
@@ -43,13 +43,13 @@ def track_branch_stock(
     changes: DataFrame, lots: KeyedTable, totals: KeyedTable, repeats_within: str | None = None
 ) -> DataStreamWriter:
     """Keep each lot's latest state in `lots`, and the live stock of each position in `totals`."""
-    state = "struct(change_type <> 'delete' AS is_live, net_available_after_unallocated_so AS qty, days_to_dnsa AS days)"
+    state = "change_type <> 'delete' AS is_live, net_available_after_unallocated_so AS qty, days_to_dnsa AS days"
     changed_lots = (
         each_once(prepare_lots(changes).dropna(subset=POSITION), "change_id", repeats_within)
         .groupBy(*LOT)
         .agg(
             *named(
-                latest=f"max_by({state}, struct(changed_at, change_id))",
+                latest=f"max_by(struct({state}), struct(changed_at, change_id))",
                 change_count="count(*)",
                 last_changed_at="max(changed_at)",
             )
@@ -67,12 +67,14 @@ def track_branch_stock(
                 last_changed_at="max(last_changed_at)",
             )
         )
-        run_together(batch.sparkSession, lambda: lots.replace(version, batch), lambda: totals.replace(version, positions))
+        run_together(lots.spark, lambda: lots.write(version, batch), lambda: totals.write(version, positions))
 
     return merging_sink(changed_lots, merge).outputMode("update")
 
 
-def track_weekly_usage(transactions: DataFrame, weeks: KeyedTable, repeats_within: str | None = None) -> DataStreamWriter:
+def track_weekly_usage(
+    transactions: DataFrame, weeks: KeyedTable, repeats_within: str | None = None
+) -> DataStreamWriter:
     """Keep usage and returns per position and UTC week in `weeks`. A late row corrects its own week."""
     changed_weeks = (
         each_once(transactions.dropna(subset=[*POSITION, "quantity"]), "txn_id", repeats_within)
@@ -91,7 +93,7 @@ def track_weekly_usage(transactions: DataFrame, weeks: KeyedTable, repeats_withi
 def stream_supply_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the branches' supply files as they arrive, and return the newest line of every lot."""
     folder = new_folder(spark, "supply-files")
-    lots, quarantine = KeyedTable(spark, f"{folder}/lots", LOT), KeyedTable(spark, f"{folder}/quarantine", FILE_LINE)
+    lots, quarantine = KeyedTable(spark, f"{folder}/lots", LOT), KeyedTable(spark, f"{folder}/quarantine")
     job = partial(load_supply_files, lots=lots, quarantine=quarantine)
     replay(spark, data_dir, ["supply_file_lines"], job, arrival="file_id")
     return lots.read()

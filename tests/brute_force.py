@@ -63,15 +63,16 @@ def best_total(candidates: Iterable[dict], score) -> float:
         ]:
             if (tail, head) not in gain:
                 room[tail, head], gain[tail, head], gain[head, tail] = capacity, worth, -worth
-    total = 0.0
+    total, unreached = 0.0, (-math.inf, [])
     while True:
         best, improved = {"start": (0.0, [])}, True
         while improved:
             improved = False
             for (tail, head), worth in gain.items():
-                if tail in best and room[tail, head] > 0 and best[tail][0] + worth > best.get(head, [-math.inf])[0] + 1e-9:
-                    best[head], improved = (best[tail][0] + worth, [*best[tail][1], (tail, head)]), True
-        worth, path = best.get("end", (0.0, []))
+                reached, path = best.get(tail, unreached)
+                if room[tail, head] > 0 and reached + worth > best.get(head, unreached)[0] + 1e-9:
+                    best[head], improved = (reached + worth, [*path, (tail, head)]), True
+        worth, path = best.get("end", unreached)
         if worth <= 1e-9:
             return total
         amount = min(room[edge] for edge in path)

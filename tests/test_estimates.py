@@ -21,9 +21,9 @@ def about(count):
 
 def test_branch_reach(spark, data):
     data_dir, sql = data
-    usable = "FROM model_rows WHERE feasible_move_qty_row > 0 AND max_available_to_move > 0 AND max_available_to_receive > 0"
+    usable = "feasible_move_qty_row > 0 AND max_available_to_move > 0 AND max_available_to_receive > 0"
     offered = defaultdict(list)
-    for row in sql.query(usable, "model_rows").to_pylist():
+    for row in sql.query(f"FROM model_rows WHERE {usable}", "model_rows").to_pylist():
         offered[row["destination_branch"], row["active_lane_flag"]].append(key_of(row, SOURCE_LOT))
     assert {row[:2]: row[2:] for row in approx_branch_reach(spark, data_dir).collect()} == {
         key: (len(lots), about(len({lot[:2] for lot in lots})), about(len(set(lots)))) for key, lots in offered.items()

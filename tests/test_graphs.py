@@ -28,7 +28,8 @@ def test_routes_follow_a_long_chain_and_take_the_least_of_equal_ones(spark):
 def test_components_of_a_chain_of_loops(spark):
     names = [f"N{number:02}" for number in range(26)]
     random.Random(4).shuffle(names)
-    edges = [*pairwise(names[:20]), *((names[start + 3], names[start]) for start in (0, 5, 9, 15)), *pairwise(names[20:])]
+    ways_back = [(names[start + 3], names[start]) for start in (0, 5, 9, 15)]
+    edges = [*pairwise(names[:20]), *ways_back, *pairwise(names[20:])]
     reaches, touches = reachable(edges), reachable(edges + [edge[::-1] for edge in edges])
     assert set(components(spark.createDataFrame(edges, "tail string, head string")).collect()) == {
         (

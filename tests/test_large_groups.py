@@ -61,7 +61,8 @@ def test_a_busy_key_is_joined_on_all_tasks_whichever_side_is_large(spark, limit_
     limit_groups(500)
 
     def side(count, name):
-        return spark.range(count + 3).selectExpr(f"IF(id < {count}, 1, nullif(id - {count}, 1)) AS key", f"id AS {name}")
+        key = f"IF(id < {count}, 1, nullif(id - {count}, 1)) AS key"
+        return spark.range(count + 3).selectExpr(key, f"id AS {name}")
 
     left, right = side(left_rows, "one"), side(right_rows, "other")
     joined = fan_out_join(left, right, ["key"])

@@ -9,8 +9,14 @@ import pytest
 
 from lotflow.functions.calendar import midnight
 from lotflow.functions.columns import derive
-from lotflow.models import orders as order_models
-from lotflow.models.orders import TRAINING_CUTOFF, learned_priority_plan, predict_acceptance, predict_transit
+from lotflow.models.orders import (
+    TRAINING_CUTOFF,
+    learned_priority_plan,
+    order_acceptance_model,
+    predict_acceptance,
+    predict_transit,
+    transit_time_model,
+)
 from lotflow.models.scores import (
     derive_scores_and_capacities,
     impute_destination_scores,
@@ -32,16 +38,17 @@ def orders(medium_dir):
 
 
 def test_acceptance_model_ranks_later_orders_well(spark, medium_dir, orders):
-    scored = order_models.order_acceptance_model(spark, medium_dir).toPandas().merge(orders)
+    scored = order_acceptance_model(spark, medium_dir).toPandas().merge(orders)
     assert sorted(scored.order_id) == sorted(orders[orders.run_date >= TRAINING_CUTOFF].order_id)
-    accepted, rejected = (scored[scored.decision == word].accept_probability.to_numpy() for word in ("accepted", "rejected"))
+    accepted = scored[scored.decision == "accepted"].accept_probability.to_numpy()
+    rejected = scored[scored.decision == "rejected"].accept_probability.to_numpy()
     assert (accepted[:, None] > rejected).mean() >= 0.70
     assert abs(np.append(accepted, rejected).mean() - len(accepted) / (len(accepted) + len(rejected))) <= 0.15
 
 
 def test_transit_model_beats_the_median(spark, medium_dir, orders):
     cutoff = pd.Timestamp(TRAINING_CUTOFF, tz="UTC")
-    scored = order_models.transit_time_model(spark, medium_dir).toPandas().merge(orders)
+    scored = transit_time_model(spark, medium_dir).toPandas().merge(orders)
     assert sorted(scored.order_id) == sorted(orders[orders.shipped_at >= cutoff].order_id)
     timed, usual = scored[scored.hours > 0], orders[(orders.hours > 0) & (orders.delivered_at < cutoff)].hours.median()
     assert (timed.hours - timed.predicted_hours).abs().mean() <= 0.75 * (timed.hours - usual).abs().mean()
@@ -49,7 +56,11 @@ def test_transit_model_beats_the_median(spark, medium_dir, orders):
 
 @pytest.mark.parametrize(
     ("predict", "is_scored"),
-    [(predict_acceptance, f"run_date >= DATE '{TRAINING_CUTOFF}'"), (predict_transit, f"shipped_at >= {midnight(TRAINING_CUTOFF)}")],
+    [
+        (predict_acceptance, f"run_date >= DATE '{TRAINING_CUTOFF}'"),
+        (predict_transit, f"shipped_at >= {midnight(TRAINING_CUTOFF)}"),
+    ],
+    ids=["acceptance", "transit"],
 )
 def test_what_became_of_an_order_never_changes_a_prediction(spark, awkward_dir, tmp_path, predict, is_scored):
     known, lanes = load(spark, awkward_dir, "transfer_orders"), load(spark, awkward_dir, "supply_lanes")
@@ -63,7 +74,8 @@ def test_what_became_of_an_order_never_changes_a_prediction(spark, awkward_dir,
 def test_forecast_beats_repeating_the_last_period(spark, medium_dir):
     items = usage_forecast(spark, medium_dir).toPandas()
     assert (items.forecast_qty >= 0).all()
-    assert (items.forecast_qty - items.actual_qty).abs().sum() <= 0.95 * (items.recent_qty - items.actual_qty).abs().sum()
+    naive_error = (items.recent_qty - items.actual_qty).abs().sum()
+    assert (items.forecast_qty - items.actual_qty).abs().sum() <= 0.95 * naive_error
     assert items.forecast_qty.sum() == pytest.approx(items.actual_qty.sum(), rel=0.3)
 
 
@@ -95,9 +107,8 @@ def test_imputed_scores_beat_the_mean(spark, medium_dir):
 def test_an_imputed_score_never_depends_on_its_own_sku(spark, awkward_dir, sku):
     demand = load(spark, awkward_dir, "branch_demand")
     altered = derive(demand, candidate_score=f"IF(sku_number <=> {sku}, 1000D, candidate_score)")
-    assert_same_rows(
-        *(impute_scores(rows).where(f"sku_number <=> {sku}").select(*POSITION, "predicted_score") for rows in (demand, altered))
-    )
+    one, other = (impute_scores(rows).where(f"sku_number <=> {sku}") for rows in (demand, altered))
+    assert_same_rows(one.select(*POSITION, "predicted_score"), other.select(*POSITION, "predicted_score"))
 
 
 def test_segments_are_tight_and_repeatable(spark, medium_dir, medium_sql):
@@ -122,7 +133,7 @@ def used(number, branch, weeks_ago, quantity):
 
 
 @pytest.mark.parametrize(
-    "job", [order_models.order_acceptance_model, order_models.transit_time_model, impute_destination_scores, item_segments]
+    "job", [order_acceptance_model, transit_time_model, impute_destination_scores, item_segments]
 )
 def test_models_answer_with_nothing_to_learn_from(spark, tmp_path, job):
     order = need("B") | {"order_id": 1, "source_branch": "A", "destination_branch": "B", "ordered_qty": 1.0}
@@ -157,7 +168,8 @@ def test_the_learned_plan_prefers_the_receiver_that_used_what_it_got(spark, tmp_
     def order(number):
         proposed = RUN_START - timedelta(weeks=20 + number // 2)
         route = {"source_branch": "A", "destination_branch": ["hoards", "uses"][number % 2], "ordered_qty": 5.0}
-        return need(None) | route | {"order_id": number, "run_date": proposed.date(), "decision": "accepted", "delivered_at": proposed}
+        outcome = {"run_date": proposed.date(), "decision": "accepted", "delivered_at": proposed}
+        return need(None, order_id=number) | route | outcome
 
     data_dir = write_tables(
         tmp_path,

@@ -40,15 +40,16 @@ def test_optimality_gap(spark, awkward_dir, awkward_sql):
 def assert_best_plan(plan_rows, candidates):
     first_rows = {key_of(row): row for row in reversed(candidates)}
     assert len(plan_rows) == len(first_rows)
-    assert {key_of(row): row.unit_score for row in plan_rows} == {key: unit_score(row) for key, row in first_rows.items()}
+    scores = {key: unit_score(row) for key, row in first_rows.items()}
+    assert {key_of(row): row.unit_score for row in plan_rows} == scores
     assert all(row.move_qty == 0 or (row.move_qty > 0 and row.unit_score > 0) for row in plan_rows)
     brute_force.assert_within_capacities(quantities(plan_rows, "move_qty"), candidates)
     planned = by_item(plan_rows)
     for item, rows in by_item(candidates).items():
         best = pytest.approx(best_total(rows, unit_score))
-        greedy = sum(amount * unit_score(first_rows[move]) for move, amount in brute_force.greedy(rows).items())
+        greedy = pytest.approx(sum(amount * scores[move] for move, amount in brute_force.greedy(rows).items()))
         assert sum(row.move_qty * row.unit_score for row in planned[item]) == best
-        assert all((row.item_best_score, row.item_greedy_score) == (best, pytest.approx(greedy)) for row in planned[item])
+        assert all((row.item_best_score, row.item_greedy_score) == (best, greedy) for row in planned[item])
 
 
 def test_best_score_plan(spark, awkward_dir, awkward_sql):
@@ -57,10 +58,8 @@ def test_best_score_plan(spark, awkward_dir, awkward_sql):
 
 def test_best_score_plan_of_a_large_item_whose_lots_all_score_differently(spark, tmp_path, limit_groups):
     draw = random.Random(3)
-    lots = [
-        lot(draw.choice("ABC"), f"L{number}", draw.randint(1, 5), 70.0, score=draw.choice([-2, 0, 3]) + draw.random() / 500)
-        for number in range(90)
-    ]
+    scores = [draw.choice([-2, 0, 3]) + draw.random() / 500 for _ in range(90)]
+    lots = [lot(draw.choice("ABC"), f"L{score}", draw.randint(1, 5), 70.0, score=score) for score in scores]
     needs = [need("A", 41.0, score=2.5), need("D", 63.5, score=0.5), need("E", 80.0, score=-1.0)]
     data_dir = write_tables(tmp_path, supply_lots=lots, branch_demand=needs, supply_lanes=[lane("B", "D")])
     limit_groups(60)
@@ -115,5 +114,5 @@ def test_a_trial_plans_a_tenth_of_the_items_in_full(spark, medium_dir, medium_sq
 def test_an_item_is_drawn_whatever_the_other_rows_are(spark, small_dir, tmp_path):
     lots = pq.read_table(f"{small_dir}/supply_lots.parquet").to_pylist()
     reshuffled = write_tables(tmp_path, supply_lots=lots[:300][::-1] * 2)
-    some, everything = (set(plan_item_sample(spark, folder).select(*ITEM, "sampled").collect()) for folder in (reshuffled, small_dir))
-    assert some < everything
+    some, everything = (plan_item_sample(spark, folder).select(*ITEM, "sampled") for folder in (reshuffled, small_dir))
+    assert set(some.collect()) < set(everything.collect())

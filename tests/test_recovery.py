@@ -12,7 +12,7 @@ from lotflow.schema import LOT, MOVE_QTY, POSITION
 from lotflow.sources.keyed_table import KeyedTable
 from lotflow.sources.tables import load, read_table
 from lotflow.streaming.runner import catch_up, read_inbox, replay
-from lotflow.streaming.stock import FILE_LINE, POSITION_WEEK, load_supply_files, track_branch_stock, track_weekly_usage
+from lotflow.streaming.stock import POSITION_WEEK, load_supply_files, track_branch_stock, track_weekly_usage
 from tests.comparison import assert_same_rows
 from tests.samples import RUN_DATE, RUN_START, extracts, lot, need, table
 
@@ -25,27 +25,29 @@ def contents(rows):
     return sorted(map(tuple, rows.collect()), key=str)
 
 
-@pytest.mark.parametrize("compact_after", [1, 16])
-def test_rows_are_replaced_and_cleared_by_key(spark, tmp_path, compact_after):
-    stored = KeyedTable(spark, str(tmp_path), ["key"], compact_after)
+@pytest.mark.parametrize(("compact_every", "folders_read"), [(2, 2), (16, 5)])
+def test_rows_are_replaced_and_cleared_by_key(spark, tmp_path, compact_every, folders_read):
+    stored = KeyedTable(spark, str(tmp_path), ["key"], compact_every)
     assert stored.read() is None
-    stored.replace(0, pairs(spark, ("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)))
-    stored.replace(1, pairs(spark, ("b", 5), ("b", 6), (None, 7)), cleared=pairs(spark, ("b", 0), ("c", 0)))
-    stored.replace(1, pairs(spark, ("a", 99)))
-    stored.replace(2, pairs(spark, ("c", 8)))
+    stored.write(0, pairs(spark, ("a", 1), ("a", 1), ("b", 2), ("c", 3), ("d", 3), (None, 4)))
+    stored.write(1, pairs(spark, ("b", 5), ("b", 6), (None, 7)), cleared=pairs(spark, ("b", 0), ("c", 0), ("d", 0)))
+    stored.write(1, pairs(spark, ("a", 99)))
+    for version in (2, 3, 4):
+        stored.write(version, pairs(spark, ("c", 2 * version)))
     reopened = KeyedTable(spark, str(tmp_path), ["key"])
     assert contents(reopened.read(before=2)) == [("a", 1), ("a", 1), ("b", 5), ("b", 6), (None, 7)]
     assert contents(reopened.read()) == [("a", 1), ("a", 1), ("b", 5), ("b", 6), ("c", 8), (None, 7)]
-    assert len({Path(file).parent for file in reopened.read().inputFiles()}) == min(compact_after, 3)
+    assert len({Path(file).parent for file in reopened.read().inputFiles()}) == folders_read
 
 
 def test_a_write_that_fails_leaves_the_earlier_table_readable(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["key"])
-    stored.replace(0, pairs(spark, ("a", 1)))
+    stored.write(0, pairs(spark, ("a", 1)))
+    failing = spark.range(9).selectExpr("'a' AS key", "int(IF(id < 8, id, raise_error('disk full'))) AS value")
     with pytest.raises(PySparkException, match="disk full"):
-        stored.replace(1, spark.range(9).selectExpr("'a' AS key", "int(IF(id < 8, id, raise_error('disk full'))) AS value"))
+        stored.write(1, failing)
     assert contents(stored.read()) == [("a", 1)]
-    stored.replace(1, pairs(spark, ("a", 2)))
+    stored.write(1, pairs(spark, ("a", 2)))
     assert contents(stored.read()) == [("a", 2)]
 
 
@@ -79,8 +81,8 @@ class FailingTable(KeyedTable):
 
     fails_next = False
 
-    def replace(self, version, rows, cleared=None):
-        stored = super().replace(version, rows, cleared)
+    def write(self, version, rows, cleared=None):
+        stored = super().write(version, rows, cleared)
         if self.fails_next:
             self.fails_next = False
             raise OSError("power cut")
@@ -89,7 +91,7 @@ class FailingTable(KeyedTable):
 
 def test_a_stream_that_dies_inside_a_batch_loses_and_doubles_nothing(spark, awkward_dir, awkward_sql, tmp_path):
     lots = FailingTable(spark, f"{tmp_path}/lots", LOT)
-    quarantine = KeyedTable(spark, f"{tmp_path}/quarantine", FILE_LINE)
+    quarantine = KeyedTable(spark, f"{tmp_path}/quarantine")
 
     def run():
         job = load_supply_files(read_inbox(spark, f"{tmp_path}/inbox", "supply_file_lines"), lots, quarantine)

@@ -34,7 +34,10 @@ def data_files(folder) -> set[Path]:
 @pytest.fixture
 def run(spark, tmp_path):
     rows = [[lot("0145"), lot("0145", "L2", units=4)], [need("B", 12.0), need("C")], [lane("0145", "C")]]
-    paths = [write_csv(tmp_path / f"{name}.csv", [*columns, "extra"], its) for (name, columns), its in zip(EXTRACT_TABLES.items(), rows)]
+    paths = [
+        write_csv(tmp_path / f"{name}.csv", [*EXTRACT_TABLES[name], "extra"], its_rows)
+        for name, its_rows in zip(EXTRACT_TABLES, rows)
+    ]
     return TransferRun(spark, ExtractPaths(*paths), str(tmp_path / "out"), CandidateOptions(RUN_DATE), resume=True)
 
 
@@ -44,7 +47,8 @@ def stored_plan(run):
 
 
 def test_awkward_text_survives_csv(spark, tmp_path):
-    texts = [None, "", " ", " 007 ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "é😀", "x" * 50_000]
+    texts = [None, "", " ", " 007 ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r"]
+    texts += ["#", "é😀", "x" * 50_000]
     rows = [(text, number) for number, text in enumerate(texts)]
     path = export_extract(spark.createDataFrame(rows, "lot_remark string, place int"), str(tmp_path / "csv"))
     read_back = read_csv(spark, path)
@@ -82,7 +86,8 @@ def test_running_again_replaces_every_table(spark, run):
     assert set(run_transfers(spark, run.inputs, run.folder, RUN_DATE).collect()) == set(first)
     assert not files & data_files(run.folder)
     listed = json.loads(Path(run.path("columns.json")).read_text())
-    assert {name: len(columns) for name, columns in listed.items()} == {"supply": 42, "demand": 30, "lanes": 5, "analysis": 70}
+    widths = {name: len(columns) for name, columns in listed.items()}
+    assert widths == {"supply": 42, "demand": 30, "lanes": 5, "analysis": 70}
 
 
 def test_a_restart_keeps_finished_tables_and_a_third_start_changes_nothing(run, monkeypatch):
@@ -139,7 +144,8 @@ def test_pick_lists_are_ordered_and_leave_nothing_of_an_earlier_export(spark, tm
     export(["A"])
     assert [folder.name for folder in tmp_path.glob("lists/branch=*")] == ["branch=A"]
     lines = [line for file in sorted(data_files(tmp_path)) for line in csv.DictReader(file.read_text().splitlines())]
-    assert [(line["destination_branch"], int(line["line_no"])) for line in lines] == [*(("Y", n) for n in range(1, 12)), ("Z", 1)]
+    expected = [*(("Y", number) for number in range(1, 12)), ("Z", 1)]
+    assert [(line["destination_branch"], int(line["line_no"])) for line in lines] == expected
 
 
 def test_the_command_line_runs_stage_by_stage(spark, run, tmp_path):
@@ -154,5 +160,5 @@ def test_the_command_line_runs_stage_by_stage(spark, run, tmp_path):
 def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "plan_moves_guarded" in capsys.readouterr().out
-    cli.main(["job", "active_lanes", "--data", small_dir, "--run-date", "1990-01-01", "--output", str(tmp_path / "lanes")])
-    assert read_table(spark, str(tmp_path / "lanes")).isEmpty()
+    cli.main(["job", "active_lanes", "--data", small_dir, "--run-date", "1990-01-01", "--output", str(tmp_path)])
+    assert read_table(spark, str(tmp_path)).isEmpty()
