@@ -54,7 +54,7 @@ def limits_from_stock(supply: DataFrame, share: float) -> DataFrame:
 
 
 def plan_shared_dock_limits(
-    spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE, share: float = 0.25
+    spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE, share: float = 0.5
 ) -> DataFrame:
     """Plan with items competing for docks that can handle `share` of their branch's movable units."""
     extracts = load_extracts(spark, data_dir).for_planning()

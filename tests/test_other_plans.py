@@ -90,7 +90,7 @@ def test_dock_limits_are_a_share_of_what_a_branch_may_move(spark):
 
 
 def test_shared_docks_equal_one_sequential_pass_over_all_items(spark, awkward_dir, awkward_sql):
-    moves = plan_shared_dock_limits(spark, awkward_dir).collect()
+    moves = plan_shared_dock_limits(spark, awkward_dir, share=0.25).collect()
     limits = dict(limits_from_stock(spark.read.parquet(f"{awkward_dir}/supply_lots.parquet"), 0.25).collect())
     priced = [row for row in awkward_sql.table("prepare_supply").to_pylist() if (row["unit_cost_pmar_amount"] or 0) > 0]
     values = {item: min(row["unit_cost_pmar_amount"] for row in rows) for item, rows in by_item(priced).items()}
