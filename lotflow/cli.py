@@ -41,6 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--match-sku-source", action="store_true", help="keep SKU sources apart in the review sheet")
     inputs.add_argument("--strict", action="store_true", help="fail on an unreadable lane date, SKU number or cost")
     inputs.add_argument("--resume", action="store_true", help="keep stages that finished with the same inputs")
+    inputs.add_argument("--single-line-records", action="store_true", help="no value holds a line break")
     folder = argparse.ArgumentParser(add_help=False)
     folder.add_argument("--folder", required=True, help="where the run's tables are stored")
     rules = argparse.ArgumentParser(add_help=False)
@@ -80,6 +81,7 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         clamp_negative=args.clamp_negative,
         match_sku_source=args.match_sku_source,
         resume=args.resume,
+        single_line_records=args.single_line_records,
     )
     return run.execute() if args.command == "run" else run.store_candidates()
 

@@ -5,12 +5,13 @@ of compact arrays, so that serving it again from other opening balances moves on
 candidate. A *visit* is a ledger's stay in a block, where it has the number `slot`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+from lotflow.kernels.batches import group_slices
 from lotflow.kernels.ledgers import (
     ELIGIBLE,
     Rules,
@@ -49,6 +50,15 @@ def _pack_block(rules: Rules, rows: pa.Table) -> list[pa.Table]:
     return parts
 
 
+def with_visits(solve: Callable[[pa.Table, pa.Table], pa.Table], rows: pa.Table) -> pa.Table:
+    """Call `solve(packed, visits)` for each block, in rows that hold packed blocks and visits together."""
+    results = []
+    for block in (rows[part] for part in group_slices(rows, ["block"])):
+        visits = block.drop_columns([name for name in PACKED if name != "block"])
+        results.append(solve(block.filter(block["slots"].is_valid()), visits.filter(block["slots"].is_null())))
+    return pa.concat_tables(results)
+
+
 def _unpack(rules: Rules, packed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     slots = np.frombuffer(packed["slots"][0].as_py(), np.int32).reshape(len(rules.ledgers), -1)
     turns = np.flatnonzero(np.frombuffer(packed["eligible"][0].as_py(), np.bool_))
@@ -63,10 +73,17 @@ def _overlay(balances: np.ndarray, visits: pa.Table, column: str) -> np.ndarray:
 
 
 def close(rules: Rules, packed: pa.Table, visits: pa.Table) -> pa.Table:
-    """Serve a block from the visits' `opening` balances, and add the `closing` balance of each."""
+    """Serve a block from each scenario's `opening` balances; add each visit's `closing` and `drawn`."""
     slots, turns, capacities = _unpack(rules, packed)
-    _, closing = serve(slots[:, turns], _overlay(capacities, visits, "opening"), rules.minimum)
-    return visits.append_column("closing", pa.array(closing[visits["slot"].to_numpy()]))
+    slots, scenarios = slots[:, turns], visits["scenario"].to_numpy()
+    closing, drawn = np.empty(len(visits)), np.empty(len(visits))
+    for scenario in np.unique(scenarios):
+        its_visits = visits.filter(scenarios == scenario)
+        amounts, balances = serve(slots, _overlay(capacities, its_visits, "opening"), rules.minimum)
+        moves, visited = np.flatnonzero(amounts), its_visits["slot"].to_numpy()
+        draws = np.bincount(slots[:, moves].ravel(), np.tile(amounts[moves], len(slots)), minlength=len(balances))
+        closing[scenarios == scenario], drawn[scenarios == scenario] = balances[visited], draws[visited]
+    return visits.append_column("closing", pa.array(closing)).append_column("drawn", pa.array(drawn))
 
 
 def finish(rules: Rules, columns: Sequence[str], moves_only: bool, packed: pa.Table, visits: pa.Table) -> pa.Table:

@@ -18,6 +18,8 @@ RANK = "priority_rank"
 ELIGIBLE = "is_eligible"
 PRECEDENCE = "precedence"
 
+_ROWS_AT_A_TIME = 2048
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -80,6 +82,12 @@ def opening_balances(rows: pa.Table, ledgers: Sequence[Ledger], slots: np.ndarra
     return balances
 
 
+def serving_order(rows: pa.Table, rules: Rules) -> np.ndarray:
+    """The eligible rows in the order in which they are served, from rows in priority order."""
+    turns = np.flatnonzero(rows[ELIGIBLE].to_numpy())
+    return turns[np.argsort(rows[PRECEDENCE].to_numpy()[turns], kind="stable")] if rules.precedence else turns
+
+
 def serve(
     slots: np.ndarray, opening: np.ndarray, minimum: float = -math.inf, remainders: list | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -87,17 +95,24 @@ def serve(
 
     If `remainders` is given, the balances that each row found are appended to it.
     """
-    balances, kinds = opening.tolist(), slots.tolist()
-    amounts = np.zeros(slots.shape[1])
-    # The look-ups are lazy, so each row finds the balances as the rows before it left them.
-    for turn, found in enumerate(zip(*(map(balances.__getitem__, numbers) for numbers in kinds))):
-        if remainders is not None:
-            remainders.extend(found)
-        amount = min(found)
-        if amount and amount >= minimum:
-            amounts[turn] = amount
-            for numbers in kinds:
-                balances[numbers[turn]] -= amount
+    balances, amounts = opening.tolist(), np.zeros(slots.shape[1])
+    # Unless a negative balance can refill it, an empty ledger stays empty and its rows take nothing.
+    is_empty, may_skip = opening == 0, remainders is None and (opening >= 0).all()
+    for start in range(0, len(amounts), _ROWS_AT_A_TIME):
+        turns = np.arange(start, min(start + _ROWS_AT_A_TIME, len(amounts)))
+        if may_skip:
+            turns = turns[~is_empty[slots[:, turns]].any(axis=0)]
+        kinds = slots[:, turns].tolist()
+        # The look-ups are lazy, so each row finds the balances as the rows before it left them.
+        for place, found in enumerate(zip(*(map(balances.__getitem__, numbers) for numbers in kinds))):
+            if remainders is not None:
+                remainders.extend(found)
+            amount = min(found)
+            if amount and amount >= minimum:
+                amounts[turns[place]] = amount
+                for numbers, balance in zip(kinds, found):
+                    balances[numbers[place]] = left = balance - amount
+                    is_empty[numbers[place]] = left == 0
     return amounts, np.array(balances)
 
 
@@ -128,10 +143,7 @@ def allocate_groups(
     """Allocate whole groups whose rows are in priority order, and return `columns`."""
     slots = number_ledgers(rows, rules.ledgers)
     capacity = opening_balances(rows, rules.ledgers, slots)
-    turns = np.flatnonzero(rows[ELIGIBLE].to_numpy())
-    if rules.precedence:
-        turns = turns[np.argsort(rows[PRECEDENCE].to_numpy()[turns], kind="stable")]
-    results, closing = serve_rows(slots, turns, capacity, rules, columns)
+    results, closing = serve_rows(slots, serving_order(rows, rules), capacity, rules, columns)
     results |= per_row(capacity, "capacity", slots, rules) | per_row(closing, "spare", slots, rules)
     if RANK in columns:
         starts = group_starts(rows, keys)

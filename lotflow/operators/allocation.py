@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lotflow.kernels.ledgers import ELIGIBLE, PRECEDENCE, RANK, Rules, allocate_groups
-from lotflow.operators.block_allocation import allocate_in_blocks
+from lotflow.kernels.outages import replay_groups
+from lotflow.operators.block_allocation import allocate_in_blocks, replay_in_blocks
 from lotflow.operators.groups import Groups, map_groups
 from lotflow.schema import ddl
 
@@ -42,6 +43,22 @@ def allocate_table(rows: DataFrame, rules: Rules, columns: Sequence[str], moves_
     return allocate_in_blocks(allocation_input(rows, rules, columns), [], rules, columns, moves_only)
 
 
+def replay_without_each(groups: Groups, rules: Rules, ledger_name: str) -> DataFrame:
+    """Serve every group again for each of its ledgers of one kind, as if that one were empty.
+
+    There is a row for each such ledger that is drawn on: its keys, how much is `drawn`, and its
+    group's `total_with` and `total_without` it. No row is copied. No capacity may be negative.
+    """
+    (missing,) = (ledger for ledger in rules.ledgers if ledger.name == ledger_name)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        schema = rows.selectExpr(*missing.keys, "0D AS drawn", "0D AS total_with", "0D AS total_without").schema
+        return map_groups(rows, groups.keys, partial(replay_groups, rules, groups.keys, missing), schema, rules.order)
+
+    prepared = groups.map(lambda rows: allocation_input(rows, rules, groups.keys))
+    return prepared.map(whole, lambda rows: replay_in_blocks(rows, groups.keys, rules, missing)).rows()
+
+
 def allocation_input(rows: DataFrame, rules: Rules, carried: Sequence[str] = ()) -> DataFrame:
     """Evaluate the rules' expressions, and keep only the columns that are read or `carried` along.
 

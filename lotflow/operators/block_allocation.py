@@ -6,9 +6,9 @@ guessed balances, the guesses are corrected from what the earlier blocks really
 repeated until every block opens with exactly what its predecessor closed with. That state is the
 sequential result, to the last bit.
 
-Each pass settles at least one more block, so the loop always ends. It usually settles many, since
-a wrong guess matters only where it changes which ledger runs out. Only ledgers that appear in more
-than one block take part, and each pass is stored, so a lost executor costs a single task.
+Each pass settles at least one more block, so the loop always ends. With many blocks it settles far
+more, since a wrong guess matters only where it changes which ledger runs out. Only ledgers that
+appear in several blocks take part, and each pass is stored, so a lost executor costs only its tasks.
 """
 
 import logging
@@ -18,39 +18,45 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lotflow.functions.columns import derive, named
+from lotflow.functions.columns import derive, named, union_all
 from lotflow.kernels import blocks as kernel
 from lotflow.kernels.batches import solve_groups
 from lotflow.kernels.ledgers import ELIGIBLE, PRECEDENCE, RANK, Ledger, Rules
 from lotflow.operators.capacities import resolve_capacities
-from lotflow.operators.groups import in_blocks
+from lotflow.operators.groups import deal_blocks, in_blocks
 from lotflow.operators.joins import join_nulls_equal
 from lotflow.operators.scans import number_blocks
 from lotflow.schema import ddl
-from lotflow.session import task_count
 from lotflow.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-_VISIT = dict.fromkeys(["block", "slot", "kind", "ledger_id"], "bigint") | {"capacity": "double", "opening": "double"}
+# A visit is a ledger's stay in one block. Scenarios serve the same blocks from different capacities.
+_VISIT = {
+    "scenario": "bigint",
+    "kind": "bigint",
+    "ledger_id": "bigint",
+    "block": "bigint",
+    "slot": "bigint",
+    "capacity": "double",
+    "opening": "double",
+}
+_SERVED_VISIT = _VISIT | {"closing": "double", "drawn": "double"}
+_AS_STATED = "-1L"
+
 _SHARED_LEDGER = Ledger("shared", ["kind", "ledger_id"], "stated", "opening")
 
 # A ledger has at most one visit per block, which bounds the partitions of this window.
-_ALONG_LEDGER = "PARTITION BY kind, ledger_id ORDER BY block"
+_ALONG_LEDGER = "PARTITION BY scenario, kind, ledger_id ORDER BY block"
 
 
 def allocate_in_blocks(
     rows: DataFrame, keys: Sequence[str], rules: Rules, columns: Sequence[str], moves_only: bool
 ) -> DataFrame:
     """Serve the rows that `allocation_input` has prepared; see `allocate` for the result."""
-    blocks = derive(in_blocks(rows, [*keys, *rules.order]), standing="turn")
-    if RANK in columns:
-        blocks = number_blocks(blocks, keys, RANK)
-    if rules.precedence:
-        blocks = in_blocks(blocks, [*keys, PRECEDENCE, "standing"])
-
+    blocks = _in_serving_order(rows, keys, rules, ranked=RANK in columns)
     packed, statements = _pack(blocks, rules)
-    settled = _settle(packed, _shared_visits(statements), rules)
+    settled = _settle(packed, derive(_shared_visits(statements), scenario=_AS_STATED), rules)
 
     results = [name for name in columns if name not in blocks.columns]
     served = _per_block(
@@ -62,6 +68,34 @@ def allocate_in_blocks(
     return blocks.join(materialize(served), "turn").selectExpr(*columns)
 
 
+def replay_in_blocks(rows: DataFrame, keys: Sequence[str], rules: Rules, missing: Ledger) -> DataFrame:
+    """Serve prepared rows once more for each ledger of a kind, with that one empty; see `replay_without_each`.
+
+    The rows are sorted and packed once. Only the visits are repeated for each scenario.
+    """
+    keys, of_kind = list(keys), f"kind = {rules.ledgers.index(missing)}"
+    packed, statements = _pack(_in_serving_order(rows, keys, rules), rules)
+    visits = materialize(_shared_visits(statements, also=of_kind))
+    outages = visits.where(of_kind).selectExpr(*missing.keys, "ledger_id AS scenario").distinct()
+    scenarios = union_all([outages, derive(outages, scenario=_AS_STATED)]).selectExpr(*keys, "scenario").distinct()
+    emptied = derive(visits.join(scenarios, keys), capacity=f"IF({of_kind} AND ledger_id = scenario, 0D, capacity)")
+    draws = _settle(packed, emptied, rules).where(of_kind)
+
+    own = draws.where(f"scenario = {_AS_STATED}").groupBy(*named(scenario="ledger_id")).agg(*named(drawn="sum(drawn)"))
+    totals = draws.groupBy("scenario").agg(*named(total_without="sum(drawn)"))
+    replays = outages.join(own, "scenario").join(totals, "scenario")
+    total_with = f"sum(drawn) OVER (PARTITION BY {', '.join(keys)}) AS total_with"
+    return replays.selectExpr(*missing.keys, "drawn", total_with, "total_without").where("drawn > 0")
+
+
+def _in_serving_order(rows: DataFrame, keys: Sequence[str], rules: Rules, ranked: bool = False) -> DataFrame:
+    """Blocks whose `turn` is the order of serving, and whose `standing` is the priority order."""
+    blocks = derive(in_blocks(rows, [*keys, *rules.order]), standing="turn")
+    if ranked:
+        blocks = number_blocks(blocks, keys, RANK)
+    return in_blocks(blocks, [*keys, PRECEDENCE, "standing"]) if rules.precedence else blocks
+
+
 def _pack(blocks: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """The packed blocks, and what each states about its ledgers.
 
@@ -80,28 +114,25 @@ def _pack(blocks: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _shared_visits(statements: DataFrame) -> DataFrame:
-    """The visits of the ledgers that appear in several blocks, each opening at its ledger's capacity."""
+def _shared_visits(statements: DataFrame, also: str = "false") -> DataFrame:
+    """The visits and capacities of the ledgers that appear in several blocks or meet the condition `also`."""
     identity = ["kind", *statements.drop("block", *kernel.STATEMENT).columns]
     ledgers = statements.groupBy(*identity).agg(*named(ledger_id="min(standing)", is_shared="min(block) < max(block)"))
-    shared = join_nulls_equal(statements, ledgers.where("is_shared"), identity)
-    shared = materialize(shared.selectExpr("block", "ledger_id", *kernel.STATEMENT))
-    visits = shared.selectExpr("block", "slot", *_SHARED_LEDGER.keys).distinct()
-    capacities = resolve_capacities(shared, _SHARED_LEDGER, rank="standing")
-    return derive(visits.join(capacities, _SHARED_LEDGER.keys), opening="capacity")
+    shared = materialize(join_nulls_equal(statements, ledgers.where(f"is_shared OR {also}"), identity))
+    visits = shared.selectExpr(*identity, "ledger_id", "block", "slot").distinct()
+    return visits.join(resolve_capacities(shared, _SHARED_LEDGER, rank="standing"), _SHARED_LEDGER.keys)
 
 
 def _settle(packed: DataFrame, visits: DataFrame, rules: Rules) -> DataFrame:
-    """Correct the visits' opening balances until each equals the closing balance before it."""
-    visits = visits.selectExpr(*_VISIT, "opening AS closing")
-    schema = ddl(_VISIT | {"closing": "double"})
+    """Open every visit at full capacity, and correct that until each opens as the one before it closes."""
+    visits = derive(visits, opening="capacity", closing="capacity", drawn="0D")
     first_unsettled = 0
     while first_unsettled is not None:
         logger.info("serving the blocks from turn %d on", first_unsettled)
-        unsettled = f"block >= {first_unsettled}"
+        unsettled = f"block >= {first_unsettled}" if first_unsettled else "true"
         guesses = visits.where(unsettled).selectExpr(*_VISIT)
-        served = _per_block(packed.where(unsettled), guesses, partial(kernel.close, rules), schema)
-        visits = materialize(_correct(served.union(visits.where(f"NOT {unsettled}").selectExpr(*served.columns))))
+        served = _per_block(packed.where(unsettled), guesses, partial(kernel.close, rules), ddl(_SERVED_VISIT))
+        visits = materialize(_correct(served.union(visits.where(f"NOT {unsettled}").selectExpr(*_SERVED_VISIT))))
         first_unsettled = visits.where("was_wrong").selectExpr("min(block)").first()[0]
     return visits
 
@@ -119,13 +150,12 @@ def _correct(visits: DataFrame) -> DataFrame:
     visits = derive(visits, expected="nanvl(handed_over + drift, handed_over)")
     overdraft = f"least(0D, min(expected) OVER ({_ALONG_LEDGER}))"
     visits = derive(visits, opening=f"coalesce(expected - {overdraft}, handed_over)")
-    return visits.selectExpr(*_VISIT, "closing", "was_wrong")
+    return visits.selectExpr(*_SERVED_VISIT, "was_wrong")
 
 
 def _per_block(
-    blocks: DataFrame, visits: DataFrame, solve: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    packed: DataFrame, visits: DataFrame, solve: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Run a kernel on each block together with its visits."""
-    tasks = task_count(blocks.sparkSession)
-    left, right = (rows.repartition(tasks, "block").groupBy("block") for rows in (blocks, visits))
-    return left.cogroup(right).applyInArrow(lambda block, its_visits: solve(block, its_visits), schema)
+    """Run a kernel on each packed block together with its visits."""
+    each_block = partial(solve_groups, partial(kernel.with_visits, solve), ["block"])
+    return deal_blocks(union_all([visits, packed])).mapInArrow(each_block, schema)

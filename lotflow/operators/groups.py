@@ -11,6 +11,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotflow.functions.columns import derive, sort_keys
@@ -88,6 +89,16 @@ def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(derive(numbered, block=f"turn - turn % {_IDS_PER_PARTITION} % {max_group_rows(spark)}"))
 
 
+def deal_blocks(rows: DataFrame) -> DataFrame:
+    """Bring each block's rows together, dealing the blocks out to the tasks in turn.
+
+    Hashing would do for many blocks, but with about one per task it leaves some tasks three and others none.
+    """
+    spark = rows.sparkSession
+    place = f"block div {_IDS_PER_PARTITION} + block % {_IDS_PER_PARTITION} div {max_group_rows(spark)}"
+    return rows.repartitionById(task_count(spark), F.expr(f"int({place})")).sortWithinPartitions("block")
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,6 +1,6 @@
 """The three extracts that a planning run starts from, as CSV files or as stored tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
@@ -69,17 +69,23 @@ def require_columns(rows: DataFrame, required: Iterable[str], extract: str) -> D
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, infer_types: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    infer_types: bool = False,
+    single_line_records: bool = False,
 ) -> DataFrame:
     """Read CSV files that have a header row.
 
     Columns are text unless `schema` or `infer_types` is given; inference costs a second scan and
     turns the code `0145` into 145. An empty field is null and `""` is the empty string. Files whose
     headers differ in more than case fail the job, rather than being read into the wrong columns.
+
+    A file is read by one task, unless `single_line_records` promises that no value holds a line break.
     """
     reader = spark.read.options(
         **CSV_DIALECT,
-        multiLine=True,
+        multiLine=not single_line_records,
         nullValue=_NEVER_A_VALUE,
         enforceSchema=False,
         inferSchema=infer_types,
@@ -88,14 +94,15 @@ def read_csv(
     return reader.csv(path, schema=schema)
 
 
-def read_extract(spark: SparkSession, path: str, required: Mapping[str, str]) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, required: Iterable[str], **csv_options: bool) -> DataFrame:
     """One CSV extract as text columns with normalized names. Extra columns are kept."""
-    return require_columns(normalize_columns(read_csv(spark, path)), required, f"the extract at {path}")
+    rows = normalize_columns(read_csv(spark, path, **csv_options))
+    return require_columns(rows, required, f"the extract at {path}")
 
 
-def read_extracts(spark: SparkSession, paths: ExtractPaths) -> Extracts:
+def read_extracts(spark: SparkSession, paths: ExtractPaths, **csv_options: bool) -> Extracts:
     """All three CSV extracts. Their headers are checked before any other work starts."""
-    reads = (partial(read_extract, spark, path, required) for path, required in zip(paths, EXTRACT_TABLES.values()))
+    reads = (partial(read_extract, spark, *extract, **csv_options) for extract in zip(paths, EXTRACT_TABLES.values()))
     return Extracts(*run_together(spark, *reads))
 
 

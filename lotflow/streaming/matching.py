@@ -30,20 +30,27 @@ def append_candidates(
     origin = ["source_change_id AS change_id", "source_changed_at AS changed_at"]
 
     def merge(version: int, batch: DataFrame) -> None:
-        scored = build_candidates(Extracts(batch, needs, lanes), options).rows()
+        its_needs = needs.join(batch, ITEM, "semi")
+        scored = build_candidates(Extracts(batch, its_needs, lanes), options).rows()
         candidates.write(version, model_table(scored, *origin))
 
     return merging_sink(each_once(changes.where("change_type <> 'delete'"), "change_id", repeats_within), merge)
 
 
 def match_offers_and_asks(
-    supply_changes: DataFrame, demand_changes: DataFrame, hours: int = 6, salts: int = 4
+    supply_changes: DataFrame,
+    demand_changes: DataFrame,
+    hours: int = 6,
+    salts: int = 4,
+    late_within: str | None = None,
 ) -> DataFrame:
     """Join two streams: stock and need of one item at different branches, at most `hours` apart.
 
     Rows meet by item and time slot, so a row is compared with a few hours of its item, not with all
-    of its history. A busy slot's offers are further divided among `salts` tasks. No watermark is
-    set, so a row still matches however late it is.
+    of its history. A busy slot's offers are further divided among `salts` tasks.
+
+    By default a row matches however late it is. Where changes are known to arrive within some time,
+    such as "10 days", giving it as `late_within` lets Spark forget older ones.
     """
     reach = hours * MICROS_PER_HOUR
 
@@ -51,8 +58,10 @@ def match_offers_and_asks(
         return period_number(f"timestamp_micros(unix_micros(changed_at) + {shift})", 2 * reach)
 
     def upserts(changes: DataFrame, quantity: str) -> DataFrame:
-        positive = changes.where(f"change_type <> 'delete' AND {quantity} > 0")
-        return each_once(positive.dropna(subset=POSITION), "change_id")
+        positive = changes.where(f"change_type <> 'delete' AND {quantity} > 0").dropna(subset=POSITION)
+        if late_within:
+            positive = positive.withWatermark("changed_at", late_within)
+        return positive.dropDuplicates(["change_id", "changed_at"])
 
     offers = upserts(prepare_lots(supply_changes), "feasible_move_qty_row").selectExpr(
         *ITEM,
@@ -74,7 +83,7 @@ def match_offers_and_asks(
     return (
         offers.join(derive(asks, salt=f"explode(sequence(0, {salts - 1}))"), [*ITEM, "slot", "salt"])
         .where("source_branch <> destination_branch")
-        .where(f"abs(unix_micros(offered_at) - unix_micros(asked_at)) <= {reach}")
+        .where(f"asked_at BETWEEN offered_at - INTERVAL {hours} HOURS AND offered_at + INTERVAL {hours} HOURS")
         .selectExpr(
             "supply_change_id",
             "demand_change_id",
@@ -87,9 +96,11 @@ def match_offers_and_asks(
     )
 
 
-def append_matches(supply_changes: DataFrame, demand_changes: DataFrame, matches: KeyedTable) -> DataStreamWriter:
+def append_matches(
+    supply_changes: DataFrame, demand_changes: DataFrame, matches: KeyedTable, late_within: str | None = None
+) -> DataStreamWriter:
     """Add each match of `match_offers_and_asks` to `matches`, once."""
-    return table_sink(match_offers_and_asks(supply_changes, demand_changes), matches)
+    return table_sink(match_offers_and_asks(supply_changes, demand_changes, late_within=late_within), matches)
 
 
 def stream_candidates(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:

@@ -13,7 +13,6 @@ from lotflow.operators.allocation import allocate
 from lotflow.operators.candidates import prepare_lots, prepare_needs
 from lotflow.operators.fan_out import fan_out_join
 from lotflow.operators.groups import Groups
-from lotflow.operators.joins import join_nulls_equal
 from lotflow.operators.lanes import active_pairs, as_routes
 from lotflow.operators.scans import last_before, max_before, scan
 from lotflow.plans.standard import guarded_moves
@@ -39,7 +38,9 @@ def keep_plan_current(supply_changes: DataFrame, demand_changes: DataFrame, plan
     )
 
 
-def watch_planned_lots(changes: DataFrame, planned: DataFrame, readings: KeyedTable) -> DataStreamWriter:
+def watch_planned_lots(
+    changes: DataFrame, planned: DataFrame, readings: KeyedTable, repeats_within: str | None = None
+) -> DataStreamWriter:
     """Keep every change to a lot of `planned` in `readings`, with an `alert_kind` where it flips the lot.
 
     A late change is sorted into its lot's history, and the alerts that it affects are corrected.
@@ -58,7 +59,7 @@ def watch_planned_lots(changes: DataFrame, planned: DataFrame, readings: KeyedTa
 
     available = "IF(change_type = 'delete', 0D, net_available_after_unallocated_so)"
     usable = derive(prepare_lots(changes), available_qty=available).dropna(subset=[*LOT, "available_qty"])
-    return merging_sink(each_once(usable, "change_id"), merge)
+    return merging_sink(each_once(usable, "change_id", repeats_within), merge)
 
 
 def sender_stock(supply: DataFrame) -> DataFrame:
@@ -77,9 +78,10 @@ def grant_requests(requests: DataFrame, senders: DataFrame, routes: DataFrame, e
     needs = prepare_needs(requests).selectExpr(
         "change_id", *ITEM, "branch_code AS destination_branch", "max_available_to_receive AS need"
     )
+    senders = senders.join(requests, ITEM, "semi")
     if earlier is not None:
         # What a branch has received counts like a need of that size from before the batch.
-        earlier = join_nulls_equal(earlier, requests.selectExpr(*ITEM).distinct(), ITEM, "semi")
+        earlier = earlier.join(requests, ITEM, "semi")
         needs = union_all([needs, earlier.groupBy(*DESTINATION).agg(*named(need="sum(granted_qty)"))])
         remaining = earlier.groupBy(*SOURCE).agg(*named(remaining="min(source_left)"))
         senders = derive(senders.join(remaining, SOURCE, "left"), stock="least(stock, remaining)")
@@ -94,13 +96,16 @@ def grant_requests(requests: DataFrame, senders: DataFrame, routes: DataFrame, e
     return derive(grants, source_left=f"source_left - {MOVE_QTY}").withColumnRenamed(MOVE_QTY, "granted_qty")
 
 
-def grant_first_come(changes: DataFrame, senders: DataFrame, routes: DataFrame, grants: KeyedTable) -> DataStreamWriter:
+def grant_first_come(
+    changes: DataFrame, senders: DataFrame, routes: DataFrame, grants: KeyedTable, repeats_within: str | None = None
+) -> DataStreamWriter:
     """Add each batch's grants to `grants`. That table is also the record of what senders have left."""
 
     def merge(version: int, batch: DataFrame) -> None:
         grants.write(version, grant_requests(batch, senders, routes, grants.read(before=version)))
 
-    return merging_sink(each_once(changes.where("change_type <> 'delete'").dropna(subset=POSITION), "change_id"), merge)
+    requests = changes.where("change_type <> 'delete'").dropna(subset=POSITION)
+    return merging_sink(each_once(requests, "change_id", repeats_within), merge)
 
 
 def stream_replan(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:

@@ -11,6 +11,7 @@ from lotflow.incremental.replanning import LivePlan
 from lotflow.schema import LOT, MOVE_QTY, POSITION
 from lotflow.sources.keyed_table import KeyedTable
 from lotflow.sources.tables import load, read_table
+from lotflow.streaming.matching import append_matches
 from lotflow.streaming.runner import catch_up, read_inbox, replay
 from lotflow.streaming.stock import POSITION_WEEK, load_supply_files, track_branch_stock, track_weekly_usage
 from tests.comparison import assert_same_rows
@@ -117,6 +118,13 @@ def test_branch_stock_is_the_same_when_changes_arrive_backwards(spark, awkward_d
     assert_same_rows(totals.read(), awkward_sql.table("stream_branch_stock"))
 
 
+def test_a_watermark_that_covers_the_delays_changes_no_match(spark, awkward_dir, awkward_sql, tmp_path):
+    matches = KeyedTable(spark, str(tmp_path))
+    job = partial(append_matches, matches=matches, late_within="2 days")
+    replay(spark, awkward_dir, ["supply_changes", "demand_changes"], job, deliveries=2)
+    assert_same_rows(matches.read(), awkward_sql.table("stream_supply_need_matches"))
+
+
 @pytest.mark.parametrize("repeats_within", [None, "60 days"])
 def test_rows_delivered_again_around_a_crash_count_once(spark, awkward_dir, awkward_sql, tmp_path, repeats_within):
     weeks = FailingTable(spark, f"{tmp_path}/weeks", POSITION_WEEK)

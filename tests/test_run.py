@@ -56,6 +56,15 @@ def test_awkward_text_survives_csv(spark, tmp_path):
     assert {(text, int(number)) for text, number in read_back.collect()} == set(rows)
 
 
+def test_one_file_of_single_line_records_is_read_in_parts(spark, tmp_path):
+    path = write_csv(tmp_path / "big.csv", ["lot_number"], [{"lot_number": f"L,{number}"} for number in range(5000)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    in_parts = read_csv(session, path, single_line_records=True)
+    assert in_parts.rdd.getNumPartitions() > 1
+    assert sorted(in_parts.collect()) == sorted(read_csv(session, path).collect())
+
+
 def test_a_missing_column_is_named_before_anything_is_written(run):
     write_csv(Path(run.inputs.demand), [name for name in EXTRACT_TABLES["branch_demand"] if name != "spoke_flag"], [])
     with pytest.raises(ExtractError, match="branch_demand.csv lacks required columns: spoke_flag"):
