@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="Parquet table to replace with the result; without it, some rows are shown")
 
     parser = argparse.ArgumentParser(prog="lotflow", description=lotflow.__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.set_defaults(clamp_negative=False, output=None)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("run", parents=[inputs, folder, rules, result], help="all three stages")
@@ -99,8 +100,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{args.name} takes no run date")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lotflow").setLevel(logging.INFO)
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in args.conf))
     try:
-        result = _execute(SparkSession.getActiveSession() or build_session(), args)
+        result = _execute(spark, args)
     except ExtractError as error:
         parser.exit(1, f"lotflow: {error}\n")
     if args.output:

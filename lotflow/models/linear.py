@@ -26,7 +26,7 @@ def finite_or(number: str, default: float = 0.0) -> str:
 
 def signed_log(number: str) -> str:
     """A feature value that keeps one huge quantity or cost from steering a model."""
-    return finite_or(f"sign({number}) * log1p(abs({number}))")
+    return f"asinh({finite_or(number)})"
 
 
 @dataclass(frozen=True)

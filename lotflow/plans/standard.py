@@ -1,11 +1,10 @@
 """The standard and the guarded plan of a data folder, and the views that explain them."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.functions.columns import derive, union_all
+from lotflow.functions.columns import derive
 from lotflow.kernels.ledgers import RANK, Ledger
 from lotflow.operators.candidates import CandidateOptions, build_model, planning_model
 from lotflow.operators.capacities import resolve_capacities
@@ -42,14 +41,6 @@ SHEET_SUMMARY = [
     MOVE_COUNT,
 ]
 
-# Each stored table of a run, with its SKU and quantity columns.
-_RUN_TABLES = {
-    "prepared_supply": ("sku_number", "feasible_move_qty_row"),
-    "model": ("sku_number", "feasible_move_qty_row"),
-    "analysis": ("source_sku_number", "source_feasible_move_qty_row"),
-    "moves": ("sku_number", MOVE_QTY),
-}
-
 
 def load_model(spark: SparkSession, data_dir: str, run_date: date) -> Groups:
     """A data folder's model table in full, for jobs that count or rank its rows."""
@@ -61,6 +52,13 @@ def guarded_moves(extracts: Extracts, run_date: date, *extra: str) -> DataFrame:
     return choose_moves(planning_model(extracts, run_date), GUARDED, [*MOVE_KEY, MOVE_QTY, *extra])
 
 
+def run_from_csv(spark: SparkSession, data_dir: str, run_date: date) -> TransferRun:
+    """A run, not yet started, over CSV exports of a data folder's extracts, with a new output folder."""
+    folder = new_folder(spark, "run")
+    inputs = export_extracts(spark, data_dir, f"{folder}/extracts")
+    return TransferRun(spark, inputs, f"{folder}/tables", CandidateOptions(run_date))
+
+
 def prepare_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the supply extract through CSV, add how much of each lot can move, and store the table."""
     folder = new_folder(spark, "supply")
@@ -70,7 +68,7 @@ def prepare_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_candidate_tables(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
     """Run the first stage from CSV extracts, and return the stored model table."""
-    run = _new_run(spark, data_dir, run_date)
+    run = run_from_csv(spark, data_dir, run_date)
     run.store_candidates()
     return read_table(spark, run.path("model"))
 
@@ -95,23 +93,12 @@ def transfer_run_end_to_end(spark: SparkSession, data_dir: str, run_date: date =
     return run_transfers(spark, inputs, f"{folder}/tables", run_date).selectExpr(*SHEET_SUMMARY)
 
 
-def transfer_run_resume(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
-    """Rehearse a restart: stop a run with only part of its moves stored, resume it, and total its tables."""
-    run = _new_run(spark, data_dir, run_date)
+def transfer_run_totals(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
+    """Store a run's tables, and return control totals for each of them."""
+    run = run_from_csv(spark, data_dir, run_date)
     run.store_candidates()
-    written_so_far = choose_moves(read_table(spark, run.path("model"))).where("active_lane_flag = 1")
-    write_table(written_so_far, run.path("moves"))
-
-    replace(run, resume=True).execute()
-    return union_all(
-        read_table(spark, run.path(table)).selectExpr(
-            f"'{table}' AS table_name",
-            "count(*) AS row_count",
-            f"count(DISTINCT {sku}) AS sku_count",
-            f"coalesce(sum({quantity}), 0D) AS total_qty",
-        )
-        for table, (sku, quantity) in _RUN_TABLES.items()
-    )
+    run.store_moves()
+    return run.table_totals()
 
 
 def ranked_candidates(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
@@ -137,9 +124,3 @@ def allocation_trace(spark: SparkSession, data_dir: str, run_date: date = EXTRAC
     limits = " ".join(f"WHEN {left} THEN '{name}'" for name, left in remainders.items())
     trace = allocate_candidates(load_model(spark, data_dir, run_date), STANDARD, columns)
     return derive(trace, limited_by=f"CASE {MOVE_QTY} {limits} END")
-
-
-def _new_run(spark: SparkSession, data_dir: str, run_date: date) -> TransferRun:
-    folder = new_folder(spark, "run")
-    inputs = export_extracts(spark, data_dir, f"{folder}/extracts")
-    return TransferRun(spark, inputs, f"{folder}/tables", CandidateOptions(run_date))

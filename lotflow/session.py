@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.lotflow.maxGroupRows"
@@ -12,24 +12,22 @@ DEFAULT_MAX_GROUP_ROWS = 1_000_000
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Results never depend on these settings; they only make the jobs cheaper or more even.
-RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
+_AT_START = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; `settings` and the launcher's own take priority."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in {"spark.app.name": "lotflow", **RECOMMENDED_SETTINGS}.items():
-        conf.setIfMissing(key, value)
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session for the library. `settings`, and SQL settings from the launcher, take priority."""
+    builder = SparkSession.builder.appName("lotflow").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def is_single_machine(spark: SparkSession) -> bool:

@@ -6,7 +6,7 @@ Every file has its own header, so columns are found by name, file by file.
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.functions.columns import derive, named, union_all
-from lotflow.functions.csv_fields import field_text, split_fields
+from lotflow.functions.csv_fields import split_fields
 from lotflow.functions.parsing import conform
 from lotflow.schema import LOT, SUPPLY_COLUMNS
 from lotflow.session import run_together
@@ -32,7 +32,7 @@ def _column_name(spelling: str) -> str:
 
 def _layouts(lines: DataFrame) -> DataFrame:
     """For each file with a usable header, its number of fields and where the required ones are."""
-    names = f"transform({split_fields('line_text')}, field -> {_column_name(field_text('field'))})"
+    names = f"transform({split_fields('line_text')}, spelling -> {_column_name('spelling')})"
     required = "array(" + ", ".join(f"'{name}'" for name in REQUIRED) + ")"
     # Exploding the names keeps the optimizer from splitting the header again for each use of them.
     headers = lines.where("line_no = 1").selectExpr("file_id", f"explode(array({names})) AS names")
@@ -53,9 +53,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         body.join(_layouts(lines), "file_id", "left"),
         status="IF(width IS NULL, 'bad_header', IF(array_size(fields) = width, 'ok', 'bad_line'))",
     )
-    fields = {name: f"IF(status = 'ok', element_at(fields, places[{at}]), NULL)" for at, name in enumerate(REQUIRED)}
-    picked = checked.select(*QUARANTINE_COLUMNS, *named(**fields))
-    return conform(derive(picked, **{name: field_text(name) for name in REQUIRED}), SUPPLY_COLUMNS)
+    # A line that isn't ok has no places to pick from, so all its columns come out null.
+    placed = derive(checked, places="IF(status = 'ok', places, NULL)")
+    fields = {name: f"nullif(element_at(fields, places[{at}]), '')" for at, name in enumerate(REQUIRED)}
+    return conform(placed.select(*QUARANTINE_COLUMNS, *named(**fields)), SUPPLY_COLUMNS)
 
 
 def ingest(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
@@ -71,8 +72,8 @@ def ingest(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
 
 def header_catalog(lines: DataFrame) -> DataFrame:
     """One row per normalized column name: in how many files, under how many spellings, and since when."""
-    fields = lines.where("line_no = 1").selectExpr("file_id", f"explode({split_fields('line_text')}) AS field")
-    spellings = derive(fields, spelling=field_text("field")).where("spelling IS NOT NULL")
+    headers = derive(lines.where("line_no = 1"), spelling=f"explode({split_fields('line_text')})")
+    spellings = headers.where("spelling <> ''")
     catalog = spellings.groupBy(*named(column_name=_column_name("spelling"))).agg(
         *named(
             file_count="count(DISTINCT file_id)",

@@ -91,6 +91,12 @@ def test_scans_equal_a_plain_loop(spark, limit_groups, limit):
         assert row[3:] == ((sum(earlier), min(earlier), max(earlier), earlier[0]) if earlier else (0, None, None, None))
 
 
+def test_the_null_key_can_be_the_only_large_group(spark, limit_groups):
+    limit_groups(5)
+    groups = Groups.of(spark.range(30).selectExpr("IF(id < 3, string(id), NULL) AS key"), ["key"])
+    assert (groups.small.count(), groups.large.count()) == (3, 27)
+
+
 def test_a_whole_table_is_numbered_without_gaps(spark, limit_groups):
     limit_groups(9)
     numbered = scan_table(spark.range(100), ["id desc"], before=sum_before("1"))
