@@ -24,7 +24,7 @@ from lotflow.kernels.ledgers import (
 )
 from lotflow.schema import MOVE_QTY
 
-PACKED = {"block": "bigint", "slots": "binary", "eligible": "binary", "capacities": "binary"}
+PACKED = {"block": "bigint", "slots": "binary", "eligible": "binary", "capacities": "binary", "standings": "binary"}
 STATEMENT = {"kind": "bigint", "slot": "bigint", "stated": "double", "opening": "double", "standing": "bigint"}
 
 
@@ -38,9 +38,11 @@ def pack(rules: Rules, columns: Sequence[str], rows: pa.Table) -> pa.Table:
 
 def _pack_block(rules: Rules, rows: pa.Table) -> list[pa.Table]:
     block, slots = rows["turn"][0].as_py(), number_ledgers(rows, rules.ledgers)
-    by_priority = np.argsort(rows["standing"].to_numpy(), kind="stable")
+    standings = rows["standing"].to_numpy()
+    by_priority = np.argsort(standings, kind="stable")
     ranked, ranked_slots = rows.take(by_priority), slots[:, by_priority]
-    arrays = [slots.astype(np.int32), rows[ELIGIBLE].to_numpy(), opening_balances(ranked, rules.ledgers, ranked_slots)]
+    capacities = opening_balances(ranked, rules.ledgers, ranked_slots)
+    arrays = [slots.astype(np.int32), rows[ELIGIBLE].to_numpy(), capacities, standings]
     parts = [pa.table([[block], *([array.tobytes()] for array in arrays)], names=list(PACKED))]
     for kind, (ledger, numbers) in enumerate(zip(rules.ledgers, ranked_slots)):
         firsts = first_statements(ranked, ledger, numbers)
@@ -54,7 +56,7 @@ def with_visits(solve: Callable[[pa.Table, pa.Table], pa.Table], rows: pa.Table)
     """Call `solve(packed, visits)` for each block, in rows that hold packed blocks and visits together."""
     results = []
     for block in (rows[part] for part in group_slices(rows, ["block"])):
-        visits = block.drop_columns([name for name in PACKED if name != "block"])
+        visits = block.select([name for name in block.column_names if name == "block" or name not in PACKED])
         results.append(solve(block.filter(block["slots"].is_valid()), visits.filter(block["slots"].is_null())))
     return pa.concat_tables(results)
 
@@ -87,11 +89,11 @@ def close(rules: Rules, packed: pa.Table, visits: pa.Table) -> pa.Table:
 
 
 def finish(rules: Rules, columns: Sequence[str], moves_only: bool, packed: pa.Table, visits: pa.Table) -> pa.Table:
-    """Serve a block from its true opening balances, and return `columns` for each turn."""
+    """Serve a block from its true opening balances, and return `columns` by each row's `standing`."""
     slots, turns, capacities = _unpack(rules, packed)
     results, closing = serve_rows(slots, turns, _overlay(capacities, visits, "opening"), rules, columns)
     results |= per_row(_overlay(capacities, visits, "capacity"), "capacity", slots, rules)
     results |= per_row(_overlay(closing, visits, "spare"), "spare", slots, rules)
-    turn = packed["block"][0].as_py() + np.arange(slots.shape[1])
-    served = pa.table({"turn": turn} | {name: results[name] for name in columns})
+    standings = np.frombuffer(packed["standings"][0].as_py(), np.int64)
+    served = pa.table({"standing": standings} | {name: results[name] for name in columns})
     return served.filter(results[MOVE_QTY] > 0) if moves_only else served

@@ -27,14 +27,15 @@ def allocate(groups: Groups, rules: Rules, columns: Sequence[str], moves_only: b
     * `<ledger>_capacity`, `<ledger>_left` and `<ledger>_spare`: that ledger's balance at the start,
       just before the row's turn, and at the very end.
     """
+    carried = [*groups.keys, *columns]
 
     def whole(rows: DataFrame) -> DataFrame:
         types = dict(rows.dtypes) | {RANK: "bigint"}
         schema = ddl({name: types.get(name, "double") for name in columns})
         kernel = partial(allocate_groups, rules, groups.keys, columns, moves_only)
-        return map_groups(rows, groups.keys, kernel, schema, rules.order)
+        return map_groups(rows, groups.keys, kernel, schema, rules.order, _only_for_sorting(rules, carried))
 
-    prepared = groups.map(lambda rows: allocation_input(rows, rules, [*groups.keys, *columns]))
+    prepared = groups.map(lambda rows: allocation_input(rows, rules, carried))
     return prepared.map(whole, lambda rows: allocate_in_blocks(rows, groups.keys, rules, columns, moves_only)).rows()
 
 
@@ -53,7 +54,8 @@ def replay_without_each(groups: Groups, rules: Rules, ledger_name: str) -> DataF
 
     def whole(rows: DataFrame) -> DataFrame:
         schema = rows.selectExpr(*missing.keys, "0D AS drawn", "0D AS total_with", "0D AS total_without").schema
-        return map_groups(rows, groups.keys, partial(replay_groups, rules, groups.keys, missing), schema, rules.order)
+        kernel = partial(replay_groups, rules, groups.keys, missing)
+        return map_groups(rows, groups.keys, kernel, schema, rules.order, _only_for_sorting(rules, groups.keys))
 
     prepared = groups.map(lambda rows: allocation_input(rows, rules, groups.keys))
     return prepared.map(whole, lambda rows: replay_in_blocks(rows, groups.keys, rules, missing)).rows()
@@ -64,12 +66,18 @@ def allocation_input(rows: DataFrame, rules: Rules, carried: Sequence[str] = ())
 
     Spark can't prune columns through a Python function, so it is done here.
     """
-    needed = {*carried, *(key.removesuffix(" desc") for key in rules.order)}
-    for ledger in rules.ledgers:
-        needed.update(ledger.keys, [ledger.stated])
+    needed = _kernel_columns(rules, carried) | _only_for_sorting(rules, carried)
     return rows.selectExpr(
         *(name for name in rows.columns if name in needed),
         *(f"double({ledger.opening}) AS {ledger.opening_column}" for ledger in rules.ledgers),
         f"({rules.eligible}) IS TRUE AS {ELIGIBLE}",
         *([f"double({rules.precedence}) AS {PRECEDENCE}"] if rules.precedence else []),
     )
+
+
+def _kernel_columns(rules: Rules, carried: Sequence[str]) -> set[str]:
+    return {*carried, *(name for ledger in rules.ledgers for name in (*ledger.keys, ledger.stated))}
+
+
+def _only_for_sorting(rules: Rules, carried: Sequence[str]) -> set[str]:
+    return {key.removesuffix(" desc") for key in rules.order} - _kernel_columns(rules, carried)

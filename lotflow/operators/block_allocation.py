@@ -54,18 +54,20 @@ def allocate_in_blocks(
     rows: DataFrame, keys: Sequence[str], rules: Rules, columns: Sequence[str], moves_only: bool
 ) -> DataFrame:
     """Serve the rows that `allocation_input` has prepared; see `allocate` for the result."""
-    blocks = _in_serving_order(rows, keys, rules, ranked=RANK in columns)
-    packed, statements = _pack(blocks, rules)
+    ranked = in_blocks(rows, [*keys, *rules.order])
+    packed, statements = _pack(ranked, keys, rules)
     settled = _settle(packed, derive(_shared_visits(statements), scenario=_AS_STATED), rules)
 
-    results = [name for name in columns if name not in blocks.columns]
+    results = [name for name in columns if name not in (*ranked.columns, RANK)]
     served = _per_block(
         packed,
         derive(settled, spare=f"first(closing) OVER ({_ALONG_LEDGER} DESC)"),
         partial(kernel.finish, rules, results, moves_only),
-        ddl({"turn": "bigint"} | dict.fromkeys(results, "double")),
+        ddl({"standing": "bigint"} | dict.fromkeys(results, "double")),
     )
-    return blocks.join(materialize(served), "turn").selectExpr(*columns)
+    if RANK in columns:
+        ranked = number_blocks(ranked, keys, RANK)
+    return derive(ranked, standing="turn").join(materialize(served), "standing").selectExpr(*columns)
 
 
 def replay_in_blocks(rows: DataFrame, keys: Sequence[str], rules: Rules, missing: Ledger) -> DataFrame:
@@ -74,7 +76,7 @@ def replay_in_blocks(rows: DataFrame, keys: Sequence[str], rules: Rules, missing
     The rows are sorted and packed once. Only the visits are repeated for each scenario.
     """
     keys, of_kind = list(keys), f"kind = {rules.ledgers.index(missing)}"
-    packed, statements = _pack(_in_serving_order(rows, keys, rules), rules)
+    packed, statements = _pack(in_blocks(rows, [*keys, *rules.order]), keys, rules)
     visits = materialize(_shared_visits(statements, also=of_kind))
     outages = visits.where(of_kind).selectExpr(*missing.keys, "ledger_id AS scenario").distinct()
     scenarios = union_all([outages, derive(outages, scenario=_AS_STATED)]).selectExpr(*keys, "scenario").distinct()
@@ -88,29 +90,26 @@ def replay_in_blocks(rows: DataFrame, keys: Sequence[str], rules: Rules, missing
     return replays.selectExpr(*missing.keys, "drawn", total_with, "total_without").where("drawn > 0")
 
 
-def _in_serving_order(rows: DataFrame, keys: Sequence[str], rules: Rules, ranked: bool = False) -> DataFrame:
-    """Blocks whose `turn` is the order of serving, and whose `standing` is the priority order."""
-    blocks = derive(in_blocks(rows, [*keys, *rules.order]), standing="turn")
-    if ranked:
-        blocks = number_blocks(blocks, keys, RANK)
-    return in_blocks(blocks, [*keys, PRECEDENCE, "standing"]) if rules.precedence else blocks
+def _pack(ranked: DataFrame, keys: Sequence[str], rules: Rules) -> tuple[DataFrame, DataFrame]:
+    """The packed blocks in serving order, and what each states about its ledgers.
 
-
-def _pack(blocks: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
-    """The packed blocks, and what each states about its ledgers.
-
-    Nothing is shuffled: if the scan divides a stored block among tasks, each part is a block of its own.
+    A row's `standing` is its turn in `ranked`, the priority order. Packing shuffles nothing: if the
+    scan divides a stored block among tasks, each part becomes a block of its own.
     """
-    types = dict(blocks.dtypes)
-    keys = {key: types[key] for ledger in rules.ledgers for key in ledger.keys}
+    types = dict(ranked.dtypes)
+    ledger_keys = {key: types[key] for ledger in rules.ledgers for key in (*keys, *ledger.keys)}
     values = [name for ledger in rules.ledgers for name in (ledger.stated, ledger.opening_column)]
-    schema = kernel.PACKED | kernel.STATEMENT | keys
+    needed = ["block", "turn", "standing", ELIGIBLE, *ledger_keys, *values]
+    blocks = derive(ranked, standing="turn")
+    if rules.precedence:
+        blocks = in_blocks(blocks.selectExpr(*needed, PRECEDENCE), [*keys, PRECEDENCE, "standing"])
+
+    schema = kernel.PACKED | kernel.STATEMENT | ledger_keys
     pack = partial(solve_groups, partial(kernel.pack, rules, list(schema)), ["block"])
-    turns = blocks.selectExpr("block", "turn", "standing", ELIGIBLE, *keys, *values)
-    both = materialize(turns.mapInArrow(pack, ddl(schema)))
+    both = materialize(blocks.selectExpr(*needed).mapInArrow(pack, ddl(schema)))
     return (
         both.where("kind IS NULL").selectExpr(*kernel.PACKED),
-        both.where("kind IS NOT NULL").selectExpr("block", *kernel.STATEMENT, *keys),
+        both.where("kind IS NOT NULL").selectExpr("block", *kernel.STATEMENT, *ledger_keys),
     )
 
 
@@ -126,7 +125,7 @@ def _shared_visits(statements: DataFrame, also: str = "false") -> DataFrame:
 def _settle(packed: DataFrame, visits: DataFrame, rules: Rules) -> DataFrame:
     """Open every visit at full capacity, and correct that until each opens as the one before it closes."""
     visits = derive(visits, opening="capacity", closing="capacity", drawn="0D")
-    first_unsettled = 0
+    packed, first_unsettled = packed.drop("standings"), 0
     while first_unsettled is not None:
         logger.info("serving the blocks from turn %d on", first_unsettled)
         unsettled = f"block >= {first_unsettled}" if first_unsettled else "true"

@@ -5,7 +5,7 @@ therefore runs on two tracks with the same result: small groups are handled whol
 and large groups are cut into blocks that are spread over the cluster.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -105,12 +105,14 @@ def map_groups(
     solve: Callable[[pa.Table], pa.Table],
     schema: StructType | str,
     order: Sequence[str] = (),
+    unread: Iterable[str] = (),
 ) -> DataFrame:
     """Run a kernel over groups of bounded size, each sorted by `order`.
 
     Unlike `applyInArrow`, one call gets thousands of rows from many whole groups, which matters
     when most groups are tiny. Rows that are already partitioned by `keys` are not shuffled again.
+    The columns in `unread` are dropped after the sort, which spares converting them to Arrow.
     """
     together = rows.repartition(task_count(rows.sparkSession), *keys)
     in_order = together.sortWithinPartitions(*keys, *sort_keys(order))
-    return in_order.mapInArrow(partial(solve_groups, solve, keys), schema)
+    return in_order.drop(*unread).mapInArrow(partial(solve_groups, solve, keys), schema)

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from lotflow.functions.columns import named
 from lotflow.functions.parsing import conform
 from lotflow.schema import LANE, ROUTE
 
@@ -48,6 +49,11 @@ def active_periods(lanes: DataFrame, day: date | None = None, strict: bool = Fal
     return valid_on(lane_periods(lanes, strict), day)
 
 
+def active_period_counts(lanes: DataFrame, day: date | None = None) -> DataFrame:
+    """For each pair of branches with a lane on `day`, its `periods`: how often it repeats a candidate."""
+    return active_periods(lanes, day).groupBy(*LANE).agg(*named(periods="count(*)"))
+
+
 def active_pairs(lanes: DataFrame, day: date | None = None, strict: bool = False) -> DataFrame:
     """The directed pairs of branches that have a lane on `day`, each once."""
     return valid_on(drop_incomplete(clean_lanes(lanes, strict)), day).selectExpr(*LANE).distinct()

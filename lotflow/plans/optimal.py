@@ -110,6 +110,7 @@ def best_score_plan(model: Groups) -> DataFrame:
         *MOVE_KEY,
         "score + route_score AS unit_score",
         f"IF(score + route_score > 0, greatest({overlap}, 0D), 0D) AS move_qty",
+        # Where the greedy plan is already optimal, the two sums differ by rounding alone.
         "greatest(item_best_score, item_greedy_score) AS item_best_score",
         "item_greedy_score",
     )

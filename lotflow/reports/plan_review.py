@@ -4,16 +4,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.functions.columns import derive, named
+from lotflow.functions.columns import derive, each, named, union_all
 from lotflow.kernels.ledgers import RANK
 from lotflow.operators.candidates import planning_model
 from lotflow.operators.groups import Groups
 from lotflow.operators.joins import join_summary
+from lotflow.operators.lanes import active_period_counts, as_routes
 from lotflow.operators.moves import GUARDED, LEDGER_KEY, STANDARD, allocate_candidates, by_ledger, choose_moves
 from lotflow.operators.scans import min_before, scan
 from lotflow.plans.standard import load_model
-from lotflow.schema import DESTINATION, ITEM, MOVE_KEY, MOVE_QTY, QTY_TOLERANCE, SOURCE
-from lotflow.sources.extracts import load_extracts
+from lotflow.schema import (
+    DESTINATION,
+    ITEM,
+    LOT,
+    MOVE_KEY,
+    MOVE_QTY,
+    POSITION,
+    QTY_TOLERANCE,
+    ROUTE,
+    SOURCE,
+    SOURCE_LOT,
+)
+from lotflow.sources.extracts import Extracts, load_extracts
 from lotflow.sources.scratch import materialize
 from lotflow.sources.tables import EXTRACT_DATE
 
@@ -48,27 +60,29 @@ def overdrawn_ledgers(model: Groups) -> DataFrame:
     return join_summary(odd.where(overdrawn), causes, ITEM).selectExpr(*odd.columns, "negative_ledgers")
 
 
-def sheet_differences(model: Groups) -> DataFrame:
+def sheet_differences(extracts: Extracts, run_date: date) -> DataFrame:
     """Per SKU and sender, where the review sheet's rows or units differ from the standard plan's.
 
-    A move shows on the sheet once for every candidate that it matches, so counting those is enough,
-    and the wide sheet itself is never built.
+    A move shows on the sheet once per matching supply row, demand row and lane period, under every
+    source of its SKU. Multiplying those counts is enough, so the sheet itself is never built.
     """
     matched_on = [name for name in MOVE_KEY if name != "sku_source"]
-    moves = materialize(choose_moves(model, STANDARD, [*matched_on, MOVE_QTY]))
-    showings = model.rows().join(moves, matched_on, "semi").groupBy(*matched_on).agg(*named(shown="count(*)"))
-    totals = (
-        moves.join(showings, matched_on, "left")
-        .groupBy("sku_number", "source_branch")
-        .agg(
-            *named(
-                planned_moves="count(*)",
-                planned_qty=f"sum({MOVE_QTY})",
-                reported_moves="coalesce(sum(shown), 0)",
-                reported_qty=f"coalesce(sum(shown * {MOVE_QTY}), 0)",
-            )
-        )
+    moves = choose_moves(planning_model(extracts, run_date), STANDARD, [*matched_on, MOVE_QTY])
+    planned = materialize(moves.groupBy(*matched_on).agg(*named(moves="count(*)", qty=f"sum({MOVE_QTY})")))
+    lots = extracts.supply.groupBy(*LOT).count().toDF(*SOURCE_LOT, "supply_rows")
+    needs = extracts.demand.groupBy(*POSITION).count().toDF(*DESTINATION, "demand_rows")
+    matches = (
+        planned.join(lots, [name for name in SOURCE_LOT if name in matched_on])
+        .join(needs, DESTINATION)
+        .join(as_routes(active_period_counts(extracts.lanes, run_date)), ROUTE, "left")
     )
+    sender, shown = ["sku_number", "source_branch"], "supply_rows * demand_rows * coalesce(periods, 1)"
+    sides = [
+        planned.select(*sender, *named(planned_moves="moves", planned_qty="qty")),
+        matches.select(*sender, *named(reported_moves=f"{shown} * moves", reported_qty=f"{shown} * qty")),
+    ]
+    figures = each("sum", "planned_moves", "planned_qty", "reported_moves", "reported_qty")
+    totals = union_all(sides).groupBy(*sender).agg(*figures).fillna(0)
     differs = f"planned_moves <> reported_moves OR abs(difference_qty) > {QTY_TOLERANCE}"
     return derive(totals, difference_qty="reported_qty - planned_qty").where(differs)
 
@@ -111,7 +125,7 @@ def plan_capacity_audit(spark: SparkSession, data_dir: str, run_date: date = EXT
 
 def report_reconciliation(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
     """Show where the review sheet differs from the moves really planned."""
-    return sheet_differences(load_model(spark, data_dir, run_date))
+    return sheet_differences(load_extracts(spark, data_dir), run_date)
 
 
 def runner_up_lots(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:

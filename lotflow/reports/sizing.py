@@ -9,8 +9,8 @@ from lotflow.functions.columns import derive, each, named, union_all
 from lotflow.functions.parsing import is_finite, nan_to_null
 from lotflow.functions.sketches import distinct_sketch
 from lotflow.operators.candidates import attach_lanes, prepare_lots, prepare_needs, with_lane_flag
-from lotflow.operators.lanes import active_periods
-from lotflow.schema import ITEM, LANE, POSITION
+from lotflow.operators.lanes import active_period_counts
+from lotflow.schema import ITEM, POSITION
 from lotflow.sources.extracts import Extracts, load_extracts
 from lotflow.sources.tables import EXTRACT_DATE, load
 
@@ -27,7 +27,7 @@ def fanout_by_item(extracts: Extracts, run_date: date) -> DataFrame:
     """Per item, its extract rows, the candidates they yield, and its share of all candidates."""
     senders = extracts.supply.dropna(subset=ITEM).groupBy(*POSITION).agg(*named(supply_rows="count(*)"))
     receivers = extracts.demand.dropna(subset=ITEM).groupBy(*POSITION).agg(*named(demand_rows="count(*)"))
-    lanes = active_periods(extracts.lanes, run_date).groupBy(*LANE).agg(*named(periods="count(*)"))
+    lanes = active_period_counts(extracts.lanes, run_date)
     pairs = _position_pairs(senders, receivers, lanes).selectExpr(
         *ITEM,
         "supply_rows * demand_rows * coalesce(periods, 1) AS candidate_rows",
@@ -76,8 +76,7 @@ def reach_by_receiver(extracts: Extracts, run_date: date) -> DataFrame:
     )
     needs = prepare_needs(demand).where("max_available_to_receive > 0")
     receivers = needs.groupBy(*POSITION).agg(*named(demand_rows="count(*)"))
-    periods = active_periods(lanes, run_date).groupBy(*LANE).agg(*named(periods="count(*)"))
-    pairs = _position_pairs(senders, receivers, periods)
+    pairs = _position_pairs(senders, receivers, active_period_counts(lanes, run_date))
     return pairs.groupBy(*named(destination_branch="destination_branch_code"), "active_lane_flag").agg(
         *named(
             candidate_rows="sum(supply_rows * demand_rows * coalesce(periods, 1))",
