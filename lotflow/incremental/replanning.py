@@ -48,13 +48,12 @@ class LivePlan:
         items = union_all(rows.selectExpr(*ITEM) for rows in altered).dropna()
         if items.isEmpty():
             return
-        items = materialize(items.distinct())
         supply, demand = run_together(
             self.spark,
             lambda: materialize(self.supply.rows().join(items, ITEM, "semi")),
             lambda: materialize(self.demand.rows().join(items, ITEM, "semi")),
         )
-        self.moves.write(version, self._plan(supply, demand), cleared=items)
+        self.moves.write(version, self._plan(supply, demand), cleared=items.distinct())
 
     def current(self) -> DataFrame:
         """The stored moves, with `plan_as_of`: the time of their item's latest change, if it had any."""

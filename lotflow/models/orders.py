@@ -22,7 +22,7 @@ from lotflow.sources.tables import EXTRACT_DATE, load
 # Models learn from the orders before this day and are applied to the later ones.
 TRAINING_CUTOFF = date(2025, 4, 1)
 
-# An order is judged only once it has had this long to arrive, on top of its usage window.
+# An order is learned from only once it has had this long to arrive, on top of its usage window.
 DELIVERY_ALLOWANCE_DAYS = 14
 
 _DAY_BANDS = (0, 30, 60, 90, 120, 180, 365)
@@ -93,7 +93,7 @@ def predict_transit(orders: DataFrame, lanes: DataFrame, cutoff: date, model_pat
 
 
 def order_outcomes(orders: DataFrame, lanes: DataFrame, transactions: DataFrame, run_date: date) -> DataFrame:
-    """The orders old enough to judge, with their receiver's `recent_usage` before and `later_usage` after."""
+    """The orders old enough to have an outcome, with their receiver's `recent_usage` and `later_usage`."""
     last_delivery = run_date - timedelta(days=USAGE_WINDOW_DAYS)
     matured = orders.where(
         f"run_date <= DATE '{last_delivery - timedelta(days=DELIVERY_ALLOWANCE_DAYS)}' "

@@ -25,6 +25,7 @@ Step = Callable[[DataFrame], DataFrame]
 # A group at the size limit shows this many rows in the sample that finds the large groups.
 _ROWS_SEEN_AT_LIMIT = 1_000
 
+# The most keys of large groups that are ever fetched from the cluster.
 _MOST_INLINE_KEYS = 1_000
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.

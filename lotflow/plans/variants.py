@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.functions.columns import derive, named
 from lotflow.functions.parsing import is_positive
-from lotflow.operators.candidates import planning_model
+from lotflow.kernels.ledgers import Ledger
+from lotflow.operators.candidates import planning_model, prepare_lots, prepare_needs
 from lotflow.operators.groups import Groups
 from lotflow.operators.joins import join_summary
 from lotflow.operators.moves import GUARDED, STANDARD, choose_moves
 from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, POSITION
+from lotflow.session import run_together
 from lotflow.sources.extracts import Extracts, load_extracts
 from lotflow.sources.tables import EXTRACT_DATE, load
 
@@ -27,28 +29,53 @@ def earliest_date_first(model: Groups) -> DataFrame:
     return choose_moves(dated, rules, [*_MOVE, "days_left"]).withColumnRenamed("days_left", "days_to_dnsa")
 
 
+def net_of_reserved(extracts: Extracts, outbound: DataFrame, inbound: DataFrame, run_date: date) -> DataFrame:
+    """Plan with senders' and receivers' capacities lowered, but not below 0.
+
+    `outbound` and `inbound` give the `reserved` units per position. They are joined to the extracts,
+    which are much smaller than the candidates.
+    """
+    supply, demand, lanes = extracts.for_planning()
+    supply, demand = run_together(
+        supply.sparkSession,
+        lambda: join_summary(supply, outbound, POSITION, "left"),
+        lambda: join_summary(demand, inbound, POSITION, "left"),
+    )
+    model = planning_model(Extracts(supply, demand, lanes), run_date, ["source_reserved", "destination_reserved"])
+
+    def lowered(ledger: Ledger) -> Ledger:
+        reserved = f"coalesce({ledger.name}_reserved, 0D)"
+        return replace(ledger, opening=f"IF({ledger.stated} > {reserved}, {ledger.stated} - {reserved}, 0D)")
+
+    lot, source, destination = GUARDED.ledgers
+    return choose_moves(model, replace(GUARDED, ledgers=[lot, lowered(source), lowered(destination)]), _MOVE)
+
+
 def net_of_open_orders(extracts: Extracts, orders: DataFrame, run_date: date) -> DataFrame:
     """Plan around accepted orders that are not yet delivered.
 
-    Such an order uses up room at its receiver, and stock at its sender until it has shipped. The
-    amounts are joined to the extracts, which are much smaller than the candidates.
+    Such an order uses up room at its receiver, and stock at its sender until it has shipped.
     """
     open_orders = orders.where(f"decision = 'accepted' AND delivered_at IS NULL AND {is_positive('ordered_qty')}")
 
-    def with_reserved(positions: DataFrame, holding: DataFrame, branch: str) -> DataFrame:
-        by_position = holding.withColumnRenamed(branch, "branch_code").groupBy(*POSITION)
-        return join_summary(positions, by_position.agg(*named(reserved="sum(ordered_qty)")), POSITION, "left")
+    def reserved(holding: DataFrame, branch: str) -> DataFrame:
+        return holding.groupBy(*ITEM, *named(branch_code=branch)).agg(*named(reserved="sum(ordered_qty)"))
 
-    supply, demand, lanes = extracts.for_planning()
-    supply = with_reserved(supply, open_orders.where("shipped_at IS NULL"), "source_branch")
-    demand = with_reserved(demand, open_orders, "destination_branch")
-    model = planning_model(Extracts(supply, demand, lanes), run_date, ["source_reserved", "destination_reserved"])
-    lot, *branches = GUARDED.ledgers
-    lowered = [
-        replace(ledger, opening=f"greatest({ledger.stated} - coalesce({ledger.name}_reserved, 0), 0D)")
-        for ledger in branches
-    ]
-    return choose_moves(model, replace(GUARDED, ledgers=[lot, *lowered]), _MOVE)
+    unshipped = reserved(open_orders.where("shipped_at IS NULL"), "source_branch")
+    return net_of_reserved(extracts, unshipped, reserved(open_orders, "destination_branch"), run_date)
+
+
+def net_of_own_need(extracts: Extracts, run_date: date) -> DataFrame:
+    """Let a branch cover its need from its own surplus first, and plan only with what remains of either.
+
+    The smaller of its two greatest stated limits comes off both, so it never both sends and receives.
+    """
+    supply, demand, _ = extracts.for_planning()
+    offers = prepare_lots(supply).groupBy(*POSITION).agg(*named(offered="max(max_available_to_move)"))
+    needs = prepare_needs(demand).groupBy(*POSITION).agg(*named(wanted="max(max_available_to_receive)"))
+    both = offers.join(needs, POSITION).where("offered > 0 AND wanted > 0")
+    kept = both.selectExpr(*POSITION, "least(offered, wanted) AS reserved")
+    return net_of_reserved(extracts, kept, kept, run_date)
 
 
 def trial_plan(extracts: Extracts, run_date: date, share: float, seed: int = 0) -> DataFrame:
@@ -91,6 +118,11 @@ def plan_net_of_open_orders(spark: SparkSession, data_dir: str, run_date: date =
     return net_of_open_orders(load_extracts(spark, data_dir), load(spark, data_dir, "transfer_orders"), run_date)
 
 
+def plan_net_of_own_need(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
+    """Plan so that no branch both sends and receives an item, which saves the freight of cross shipments."""
+    return net_of_own_need(load_extracts(spark, data_dir), run_date)
+
+
 def plan_item_sample(
     spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE, share: float = 0.1
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotflow.kernels.batches import whole_groups
-from lotflow.kernels.ledgers import serve
+from lotflow.kernels.blocks import PACKED, STATEMENT, pack
+from lotflow.kernels.ledgers import ELIGIBLE, Ledger, Rules, serve
 from lotflow.kernels.networks import best_flows
 from tests.brute_force import best_total
 
@@ -29,6 +30,16 @@ def test_recut_batches_keep_every_row_and_divide_no_group(keys, cuts):
     assert sum(len(set(table)) for table in tables) == len(set(keys))
 
 
+def test_a_block_whose_middle_went_to_another_task_is_packed_as_two():
+    rules = Rules([Ledger("bin", ["bin"], "size", "size")], order=[])
+    turns = [0, 1, 5, 6, 7, 8]
+    sizes = [3.0] * len(turns)
+    rows = {"block": [0, 0, 0, 0, 7, 7], "turn": turns, "standing": turns, "size": sizes, "bin_opening": sizes}
+    packed = pack(rules, [*PACKED, *STATEMENT], pa.table(rows | {"bin": list("abaabb"), ELIGIBLE: [True] * len(turns)}))
+    assert packed.filter(packed["kind"].is_null())["block"].to_pylist() == [0, 5, 7]
+    assert packed["standing"].drop_null().to_pylist() == [0, 1, 5, 7]
+
+
 @repeatable
 @given(st.lists(st.tuples(*[st.integers(0, 3)] * 3), min_size=1), st.lists(quarters, min_size=12, max_size=12))
 def test_serving_overdraws_nothing_and_leaves_no_row_able_to_take_more(rows, capacities):

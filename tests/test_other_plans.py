@@ -9,7 +9,8 @@ import pytest
 from lotflow.operators.candidates import planning_model
 from lotflow.plans.docks import limits_from_stock, plan_shared_dock_limits, share_docks
 from lotflow.plans.optimal import best_score_plan, greedy_optimality_gap, optimality_gap, plan_best_score
-from lotflow.plans.variants import plan_item_sample
+from lotflow.plans.variants import plan_item_sample, plan_net_of_own_need
+from lotflow.reports.plan_effects import two_way_positions
 from lotflow.schema import ITEM, MOVE_QTY
 from tests import brute_force
 from tests.brute_force import best_total, by_item, key_of, quantities
@@ -100,6 +101,11 @@ def test_shared_docks_equal_one_sequential_pass_over_all_items(spark, awkward_di
     assert quantities(moves) != brute_force.greedy(queue)
 
 
+def test_netting_leaves_no_branch_both_sending_and_receiving(spark, awkward_dir, awkward_sql):
+    assert awkward_sql.table("cross_shipments").num_rows > 0
+    assert two_way_positions(plan_net_of_own_need(spark, awkward_dir)).isEmpty()
+
+
 def test_a_trial_plans_a_tenth_of_the_items_in_full(spark, medium_dir, medium_sql):
     items = plan_item_sample(spark, medium_dir).collect()
     drawn = [row for row in items if row.sampled]
