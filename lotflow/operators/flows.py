@@ -18,6 +18,9 @@ from lotflow.sources.scratch import materialize
 
 _SLICES_PER_BAND = 256
 
+# Each tier costs the solver a path search, about as much as a hundred candidates cost allocation.
+_TIER_WEIGHT = 100
+
 
 def best_flows(tiers: DataFrame, routes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of `keys`, the `flow_qty` on each route that gives the greatest total score.
@@ -25,7 +28,8 @@ def best_flows(tiers: DataFrame, routes: DataFrame, keys: Sequence[str]) -> Data
     `tiers` has `source_branch`, `score`, `units` and `source_capacity`. `routes` has both branches,
     `score` and `destination_capacity`. Routes that carry nothing are left out.
     """
-    return Groups.of(tiers, keys).map(partial(_solve, routes, keys), partial(_solve_in_bands, routes, keys)).rows()
+    groups = Groups.of(tiers, keys, _TIER_WEIGHT)
+    return groups.map(partial(_solve, routes, keys), partial(_solve_in_bands, routes, keys)).rows()
 
 
 def _solve(routes: DataFrame, keys: Sequence[str], tiers: DataFrame) -> DataFrame:

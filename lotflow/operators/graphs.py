@@ -1,9 +1,12 @@
 """Graph algorithms as repeated joins. Each runs until nothing changes, and stores every pass."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from lotflow.functions.columns import derive, named, union_all
+from lotflow.functions.columns import derive, each, named, union_all
 from lotflow.schema import LANE
+from lotflow.session import run_together
 from lotflow.sources.scratch import materialize
 
 
@@ -30,19 +33,36 @@ def shortest_routes(edges: DataFrame) -> DataFrame:
 def least_ancestors(edges: DataFrame) -> DataFrame:
     """Per `graph`, each `node` with the least node that reaches it, itself included, as `label`.
 
-    `edges` holds `graph`, `tail` and `head`. A node's label also acts as an edge from that label,
-    so labels jump along chains instead of walking them.
+    `edges` holds distinct `graph`, `tail` and `head`. Labels pass along the edges, and also along a
+    walk from each edge that doubles in length with every pass, so a chain of n needs log n passes.
     """
+    spark = edges.sparkSession
     ends = edges.selectExpr("graph", "stack(2, tail, tail, head, least(tail, head)) AS (node, label)")
-    labels = materialize(ends.groupBy("graph", "node").agg(*named(label="min(label)")))
+    labels = derive(ends.groupBy("graph", "node").agg(*each("min", "label")), has_changed="true")
+    walks = _first_steps(edges)
     while True:
-        links = edges.union(labels.selectExpr("graph", "label", "node"))
-        offers = links.join(labels.withColumnRenamed("node", "tail"), ["graph", "tail"])
-        heard = union_all([derive(labels, before="label"), offers.selectExpr("graph", "head AS node", "label")])
-        updated = materialize(heard.groupBy("graph", "node").agg(*named(label="min(label)", before="min(before)")))
-        labels = updated.drop("before")
-        if updated.where("label <> before").isEmpty():
-            return labels
+        labels, walks = run_together(spark, partial(materialize, labels), partial(materialize, walks))
+        if labels.where("has_changed").isEmpty():
+            return labels.drop("has_changed")
+        links = walks.selectExpr("graph", "tail AS node", "explode(array(head, last_head)) AS reached")
+        offers = links.join(labels, ["graph", "node"]).selectExpr("graph", "reached AS node", "label AS offer")
+        heard = union_all([derive(labels, offer="label"), offers]).groupBy("graph", "node")
+        labels = heard.agg(*named(has_changed="min(offer) < min(label)", label="min(offer)"))
+        onward = walks.toDF("graph", "last_tail", "last_head", "next_tail", "next_head")
+        doubled = walks.join(onward, ["graph", "last_tail", "last_head"])
+        walks = doubled.selectExpr("graph", "tail", "head", "next_tail AS last_tail", "next_head AS last_head")
+
+
+def _first_steps(edges: DataFrame) -> DataFrame:
+    """Each edge with one that follows it, turning back only if it must. At a dead end that is itself."""
+    exits = edges.groupBy("graph", "tail").agg(*named(first="min(head)", other="max(head)"))
+    return edges.join(exits.withColumnRenamed("tail", "head"), ["graph", "head"], "left").selectExpr(
+        "graph",
+        "tail",
+        "head",
+        "IF(first IS NULL, tail, head) AS last_tail",
+        "coalesce(IF(first = tail, other, first), head) AS last_head",
+    )
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -55,7 +75,8 @@ def components(edges: DataFrame) -> DataFrame:
 
     def labelled(links: DataFrame, *graphs: str) -> DataFrame:
         copies = [f"'{graph}', {ends}" for graph in graphs for ends in directions[graph]]
-        labels = least_ancestors(links.selectExpr(f"stack({len(copies)}, {', '.join(copies)}) AS (graph, tail, head)"))
+        stacked = links.selectExpr(f"stack({len(copies)}, {', '.join(copies)}) AS (graph, tail, head)")
+        labels = least_ancestors(stacked.distinct())
         return labels.groupBy("node").pivot("graph", list(graphs)).agg(*named(label="min(label)"))
 
     edges = materialize(edges.where("tail <> head"))

@@ -41,12 +41,13 @@ class Groups:
     large: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], weight: int = 1) -> "Groups":
         """Divide rows by the size of their group under `keys`. This runs one job over the keys.
 
         Sizes are estimated from a sample. That only chooses each group's track, and no row is lost.
+        A row counts `weight` times, for work that costs far more per row than a scan does.
         """
-        limit = max_group_rows(rows.sparkSession)
+        limit = max(1, max_group_rows(rows.sparkSession) // weight)
         share = min(1.0, _ROWS_SEEN_AT_LIMIT / limit)
         seen = rows.selectExpr(*keys).sample(share, seed=0).groupBy(*keys).count()
         large_keys = pin_keys(seen.where(f"count > {round(limit * share)}").drop("count"))

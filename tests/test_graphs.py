@@ -2,7 +2,9 @@
 
 import random
 from itertools import pairwise, product
+from unittest.mock import Mock
 
+from lotflow.operators import graphs
 from lotflow.operators.graphs import components, find_roots, shortest_routes
 from lotflow.reports.network import circular_flows
 
@@ -41,6 +43,16 @@ def test_components_of_a_chain_of_loops(spark):
     }
 
 
+def test_long_rings_and_chains_take_far_fewer_passes_than_hops(spark, monkeypatch):
+    ring, chain = ([f"{name}{number:03}" for number in range(300)] for name in "RC")
+    edges = [*pairwise([*ring, ring[0]]), *pairwise(["A", *chain[::-1]]), *pairwise([*chain, "A"])]
+    stored = Mock(wraps=graphs.materialize)
+    monkeypatch.setattr(graphs, "materialize", stored)
+    found = components(spark.createDataFrame(edges, "tail string, head string"))
+    assert sorted(row["count"] for row in found.groupBy("strong", "weak").count().collect()) == [300, 301]
+    assert stored.call_count < 40
+
+
 def test_roots_of_a_deep_tree(spark):
     links = [(0, None), *((node, node - 1) for node in range(1, 70)), (100, 5), (200, None)]
     expected = {*((node, 0, node) for node in range(70)), (100, 0, 6), (200, 200, 0)}

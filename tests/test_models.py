@@ -10,9 +10,11 @@ import pytest
 from lotflow.functions.calendar import midnight
 from lotflow.functions.columns import derive
 from lotflow.models.orders import (
+    PAYOFF,
     TRAINING_CUTOFF,
     learned_priority_plan,
     order_acceptance_model,
+    order_outcomes,
     predict_acceptance,
     predict_transit,
     transit_time_model,
@@ -28,7 +30,7 @@ from lotflow.schema import ITEM, MOVE_QTY, POSITION
 from lotflow.sources.tables import load
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.samples import RUN_START, lot, need, write_tables
+from tests.samples import RUN_DATE, RUN_START, lot, need, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -182,6 +184,17 @@ def test_the_learned_plan_prefers_the_receiver_that_used_what_it_got(spark, tmp_
     assert {move.destination_branch: move[MOVE_QTY] for move in moves} == {"uses": 8, "hoards": 2}
 
 
+def test_the_payoff_model_ranks_held_out_orders_better_than_the_fixed_score(spark, medium_dir):
+    history = (load(spark, medium_dir, name) for name in ("transfer_orders", "supply_lanes", "usage_transactions"))
+    outcomes = derive(order_outcomes(*history, RUN_DATE), paid_off=PAYOFF.label).where("paid_off IS NOT NULL")
+    model = PAYOFF.fit(PAYOFF.examples(outcomes.where("year(run_date) < 2025")))
+    held_out = PAYOFF.predict(model, outcomes.where("year(run_date) = 2025"), "learned")
+    ranks = held_out.select("paid_off", "learned", "destination_candidate_score").fillna(0).toPandas()
+    mean_rank = ranks.rank(pct=True).groupby(ranks.paid_off).mean()
+    area_under_curve = mean_rank.loc[True] - mean_rank.loc[False] + 0.5
+    assert area_under_curve.learned > max(0.7, area_under_curve.destination_candidate_score)
+
+
 def test_the_learned_plan_can_be_shipped(spark, awkward_dir, awkward_sql):
     moves = learned_priority_plan(spark, awkward_dir).collect()
     assert moves and all(0 <= move.payoff_probability <= 1 for move in moves)
