@@ -74,9 +74,9 @@ class MergedExtract:
         )
         return self.table.write(version, winners)
 
-    def rows(self) -> DataFrame:
-        """The extract as it now stands, with the `change_id` that made each row."""
-        return self.table.read().where("NOT is_deleted").selectExpr(*self.keys, *self.values, "change_id")
+    def rows(self, only: DataFrame | None = None) -> DataFrame:
+        """The extract as it now stands, with the `change_id` that made each row; see `KeyedTable.read`."""
+        return self.table.read(only=only).where("NOT is_deleted").selectExpr(*self.keys, *self.values, "change_id")
 
     def _typed(self, rows: DataFrame, origin: Sequence[str]) -> DataFrame:
         return conform(rows.selectExpr(*self.keys, *self.values, *origin), dict.fromkeys(self.values, "double"))

@@ -9,7 +9,7 @@ from lotflow.operators.fan_out import fan_out_join
 from lotflow.operators.groups import Groups
 from lotflow.operators.scans import last_before, scan
 from lotflow.schema import DEMAND_VALUES, ITEM, POSITION
-from lotflow.sources.keyed_table import KeyedTable, with_stored_rows
+from lotflow.sources.keyed_table import KeyedTable
 from lotflow.sources.scratch import materialize, new_folder
 from lotflow.sources.tables import load
 
@@ -37,7 +37,7 @@ class DemandHistory:
             "boolean(NULL) AS opens_version",
             "timestamp(NULL) AS valid_to",
         )
-        known = with_stored_rows(new, self.table.read(before=version), POSITION)
+        known = self.table.together_with(new, POSITION, before=version)
         moments = materialize(newest_per_key(known, _MOMENT, ["change_id", "opens_version"]))
         compared = scan(Groups.of(moments, POSITION), ["valid_from"], state_before=last_before(_STATE))
         differs = f"NOT ({_STATE} <=> state_before)"

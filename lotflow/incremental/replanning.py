@@ -50,8 +50,8 @@ class LivePlan:
             return
         supply, demand = run_together(
             self.spark,
-            lambda: materialize(self.supply.rows().join(items, ITEM, "semi")),
-            lambda: materialize(self.demand.rows().join(items, ITEM, "semi")),
+            lambda: materialize(self.supply.rows(only=items)),
+            lambda: materialize(self.demand.rows(only=items)),
         )
         self.moves.write(version, self._plan(supply, demand), cleared=items.distinct())
 

@@ -44,10 +44,19 @@ class KeyedTable:
         self.compact_every = compact_every
         self._schema: StructType | None = None
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The current rows, or those from before a version. None if nothing was committed by then."""
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
+        """The current rows, or those from before a version. None if nothing was committed by then.
+
+        `only` holds some of the key columns, and limits the result to rows that match one of its own.
+        It applies before versions are compared, so the other rows are spared that join.
+        """
         parts = self._live_parts(before)
-        return _without_bookkeeping(self._newest_rows(parts)) if parts else None
+        return _without_bookkeeping(self._newest_rows(parts, only)) if parts else None
+
+    def together_with(self, new: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
+        """New rows, and the rows from before a version that share their `keys`."""
+        stored = self.read(before, only=new.selectExpr(*keys).distinct())
+        return new if stored is None else union_all([new, stored])
 
     def has_version(self, version: int) -> bool:
         """Whether a version has been written completely."""
@@ -88,16 +97,17 @@ class KeyedTable:
                 live.append(part)
         return live
 
-    def _newest_rows(self, parts: Sequence[_Versions]) -> DataFrame:
-        rows = self._scan(parts)
+    def _newest_rows(self, parts: Sequence[_Versions], only: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(parts, only)
         if not self.keys or len(parts) == 1:
             return rows
-        newest = self._scan(parts[1:]).groupBy(*self.keys).agg(*named(_newest="max(_version)"))
+        newest = self._scan(parts[1:], only).groupBy(*self.keys).agg(*named(_newest="max(_version)"))
         return join_nulls_equal(rows, newest, self.keys, "anti", also="_version < _newest")
 
-    def _scan(self, parts: Sequence[_Versions]) -> DataFrame:
+    def _scan(self, parts: Sequence[_Versions], only: DataFrame | None = None) -> DataFrame:
         self._schema = self._schema or read_table(self.spark, self._path(parts[-1])).schema
-        return self.spark.read.schema(self._schema).parquet(*map(self._path, parts))
+        rows = self.spark.read.schema(self._schema).parquet(*map(self._path, parts))
+        return rows if only is None else join_nulls_equal(rows, only, only.columns, "semi")
 
     def _path(self, part: _Versions) -> str:
         return f"{self.folder}/{part.first:010d}-{part.last:010d}"
@@ -105,10 +115,3 @@ class KeyedTable:
 
 def _without_bookkeeping(rows: DataFrame) -> DataFrame:
     return rows.where("NOT _is_removal").drop("_version", "_is_removal")
-
-
-def with_stored_rows(new: DataFrame, stored: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """New rows together with the stored rows that share their `keys`, if anything is stored yet."""
-    if stored is None:
-        return new
-    return union_all([new, join_nulls_equal(stored, new.selectExpr(*keys).distinct(), keys, "semi")])

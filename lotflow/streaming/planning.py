@@ -18,11 +18,13 @@ from lotflow.operators.scans import last_before, max_before, scan
 from lotflow.plans.standard import guarded_moves
 from lotflow.schema import DESTINATION, ITEM, LOT, MOVE_QTY, POSITION, ROUTE, SOURCE
 from lotflow.sources.extracts import load_extracts
-from lotflow.sources.keyed_table import KeyedTable, with_stored_rows
+from lotflow.sources.keyed_table import KeyedTable
 from lotflow.sources.scratch import materialize, new_folder
 from lotflow.sources.tables import EXTRACT_DATE
 from lotflow.streaming.runner import each_once, merging_sink, replay
 
+LOT_CHANGE = [*LOT, "change_id"]
+
 # A request draws on what it still asks for and on a sender's stock; senders with a lane go first.
 _FIRST_COME = Rules(
     ledgers=[Ledger("request", ["change_id"], "asked_qty", "asked_qty"), Ledger("source", SOURCE, "stock", "stock")],
@@ -44,6 +46,7 @@ def watch_planned_lots(
     """Keep every change to a lot of `planned` in `readings`, with an `alert_kind` where it flips the lot.
 
     A late change is sorted into its lot's history, and the alerts that it affects are corrected.
+    `readings` is keyed by `LOT_CHANGE`.
     """
     is_short = "available_qty < planned_qty"
 
@@ -51,7 +54,7 @@ def watch_planned_lots(
         new = batch.join(planned, LOT).selectExpr(
             "change_id", "changed_at", *LOT, "string(NULL) AS alert_kind", "planned_qty", "available_qty"
         )
-        known = materialize(with_stored_rows(derive(new, is_new="true"), readings.read(before=version), LOT))
+        known = materialize(readings.together_with(derive(new, is_new="true"), LOT, before=version))
         compared = scan(Groups.of(known, LOT), ["changed_at", "change_id"], was_short=last_before(is_short))
         flip = f"IF(({is_short}) = (was_short IS TRUE), NULL, IF({is_short}, 'short', 'recovered'))"
         corrected = compared.rows().where(f"is_new OR NOT (alert_kind <=> {flip})")
@@ -119,7 +122,7 @@ def stream_broken_move_alerts(spark: SparkSession, data_dir: str, run_date: date
     """Alert planners when a lot drops below what the plan takes from it, and when it recovers."""
     moves = guarded_moves(load_extracts(spark, data_dir), run_date).withColumnRenamed("source_branch", "branch_code")
     planned = materialize(moves.groupBy(*LOT).agg(*named(planned_qty=f"sum({MOVE_QTY})")))
-    readings = KeyedTable(spark, new_folder(spark, "alerts"), ["change_id"])
+    readings = KeyedTable(spark, new_folder(spark, "alerts"), LOT_CHANGE)
     replay(spark, data_dir, ["supply_changes"], partial(watch_planned_lots, planned=planned, readings=readings))
     return readings.read().where("alert_kind IS NOT NULL")
 

@@ -11,7 +11,7 @@ from lotflow.incremental.changes import newest_per_key
 from lotflow.operators.candidates import prepare_lots
 from lotflow.schema import LOT, POSITION
 from lotflow.session import run_together
-from lotflow.sources.keyed_table import KeyedTable, with_stored_rows
+from lotflow.sources.keyed_table import KeyedTable
 from lotflow.sources.scratch import materialize, new_folder
 from lotflow.sources.supply_files import QUARANTINE_COLUMNS, REQUIRED, parse_lines
 from lotflow.streaming.runner import each_once, merging_sink, replay, table_sink
@@ -29,7 +29,7 @@ def load_supply_files(lines: DataFrame, lots: KeyedTable, quarantine: KeyedTable
     def merge(version: int, batch: DataFrame) -> None:
         parsed = materialize(parse_lines(batch))
         good = parsed.dropna(subset=POSITION).selectExpr(*REQUIRED, *FILE_LINE, "1L AS line_count")
-        known = with_stored_rows(good, lots.read(before=version), LOT)
+        known = lots.together_with(good, LOT, before=version)
         run_together(
             batch.sparkSession,
             lambda: lots.write(version, newest_per_key(known, LOT, FILE_LINE, line_count="sum(line_count)")),
@@ -57,7 +57,7 @@ def track_branch_stock(
     )
 
     def merge(version: int, batch: DataFrame) -> None:
-        known = newest_per_key(with_stored_rows(batch, lots.read(before=version), POSITION), LOT, ["change_count"])
+        known = newest_per_key(lots.together_with(batch, POSITION, before=version), LOT, ["change_count"])
         positions = known.groupBy(*POSITION).agg(
             *named(
                 live_lots="count_if(latest.is_live)",

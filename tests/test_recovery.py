@@ -38,6 +38,7 @@ def test_rows_are_replaced_and_cleared_by_key(spark, tmp_path, compact_every, fo
     reopened = KeyedTable(spark, str(tmp_path), ["key"])
     assert contents(reopened.read(before=2)) == [("a", 1), ("a", 1), ("b", 5), ("b", 6), (None, 7)]
     assert contents(reopened.read()) == [("a", 1), ("a", 1), ("b", 5), ("b", 6), ("c", 8), (None, 7)]
+    assert contents(reopened.read(only=pairs(spark, ("d", 0), (None, 0)).select("key"))) == [(None, 7)]
     assert len({Path(file).parent for file in reopened.read().inputFiles()}) == folders_read
 
 
