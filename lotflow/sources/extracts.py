@@ -17,6 +17,8 @@ EXTRACT_TABLES = {"supply_lots": SUPPLY_COLUMNS, "branch_demand": DEMAND_COLUMNS
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    # The default is the NUL character, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

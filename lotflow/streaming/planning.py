@@ -90,7 +90,9 @@ def grant_requests(requests: DataFrame, senders: DataFrame, routes: DataFrame, e
         senders = derive(senders.join(remaining, SOURCE, "left"), stock="least(stock, remaining)")
     in_order = Groups.of(derive(needs, is_new="change_id IS NOT NULL"), DESTINATION)
     needs = scan(in_order, ["is_new", "change_id"], covered=max_before("need")).rows()
-    asks = materialize(derive(needs, asked_qty="need - greatest(covered, 0D)").where("is_new AND asked_qty > 0"))
+    # Fractional grants can add up to a hair less than the need that they met, which is no new demand.
+    rises = needs.where("is_new AND need > greatest(covered, 0D) * (1 + 1e-12)")
+    asks = materialize(derive(rises, asked_qty="need - greatest(covered, 0D)"))
     lanes = derive(routes, has_lane="true")
     offers = fan_out_join(asks, senders, ITEM).map(
         lambda rows: rows.where("source_branch <> destination_branch").join(lanes, ROUTE, "left")

@@ -12,6 +12,7 @@ from lotflow.schema import LOT, MOVE_QTY, POSITION
 from lotflow.sources.keyed_table import KeyedTable
 from lotflow.sources.tables import load, read_table
 from lotflow.streaming.matching import append_matches
+from lotflow.streaming.planning import grant_requests, sender_stock
 from lotflow.streaming.runner import catch_up, read_inbox, replay
 from lotflow.streaming.stock import POSITION_WEEK, load_supply_files, track_branch_stock, track_weekly_usage
 from tests.comparison import assert_same_rows
@@ -119,6 +120,15 @@ def test_branch_stock_is_the_same_when_changes_arrive_backwards(spark, awkward_d
     assert_same_rows(totals.read(), awkward_sql.table("stream_branch_stock"))
 
 
+def test_a_need_that_fractional_grants_have_met_gets_nothing_more(spark):
+    senders = sender_stock(table(spark, "supply_lots", [lot("A", limit=0.2), lot("B", limit=5.0)]))
+    routes = spark.createDataFrame([], "source_branch string, destination_branch string")
+    first, again = (table(spark, "demand_changes", [need("C", 0.9, change_id=number)]) for number in (1, 2))
+    earlier = grant_requests(first, senders, routes, None)
+    assert 0 < 0.9 - sum(row.granted_qty for row in earlier.collect()) < 1e-15
+    assert grant_requests(again, senders, routes, earlier).isEmpty()
+
+
 def test_a_watermark_that_covers_the_delays_changes_no_match(spark, awkward_dir, awkward_sql, tmp_path):
     matches = KeyedTable(spark, str(tmp_path))
     job = partial(append_matches, matches=matches, late_within="2 days")

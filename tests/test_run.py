@@ -48,7 +48,7 @@ def stored_plan(run):
 
 def test_awkward_text_survives_csv(spark, tmp_path):
     texts = [None, "", " ", " 007 ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r"]
-    texts += ["#", "é😀", "x" * 50_000]
+    texts += ["#", "é😀", "a,\0b", "x" * 50_000]
     rows = [(text, number) for number, text in enumerate(texts)]
     path = export_extract(spark.createDataFrame(rows, "lot_remark string, place int"), str(tmp_path / "csv"))
     read_back = read_csv(spark, path)
