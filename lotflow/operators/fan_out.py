@@ -13,7 +13,7 @@ from lotflow.operators.groups import Groups, pin_keys
 from lotflow.session import max_group_rows, task_count
 
 # Cells are hashed to tasks. Making them much smaller than a task evens the tasks out.
-_CELLS_PER_TASK = 32
+_CELLS_PER_TASK = 128
 
 _GRID = {"left_salt": "left_parts", "right_salt": "right_parts"}
 

@@ -97,10 +97,10 @@ def match_offers_and_asks(
 
 
 def append_matches(
-    supply_changes: DataFrame, demand_changes: DataFrame, matches: KeyedTable, late_within: str | None = None
+    supply_changes: DataFrame, demand_changes: DataFrame, matches: KeyedTable, **options: int | str
 ) -> DataStreamWriter:
-    """Add each match of `match_offers_and_asks` to `matches`, once."""
-    return table_sink(match_offers_and_asks(supply_changes, demand_changes, late_within=late_within), matches)
+    """Add each match of `match_offers_and_asks`, which takes the `options`, to `matches` once."""
+    return table_sink(match_offers_and_asks(supply_changes, demand_changes, **options), matches)
 
 
 def stream_candidates(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:

@@ -104,7 +104,10 @@ def grant_requests(requests: DataFrame, senders: DataFrame, routes: DataFrame, e
 def grant_first_come(
     changes: DataFrame, senders: DataFrame, routes: DataFrame, grants: KeyedTable, repeats_within: str | None = None
 ) -> DataStreamWriter:
-    """Add each batch's grants to `grants`. That table is also the record of what senders have left."""
+    """Add each batch's grants to `grants`. That table is also the record of what senders have left.
+
+    Grants are never taken back, so a request from a later batch is served later, whatever its `change_id`.
+    """
 
     def merge(version: int, batch: DataFrame) -> None:
         grants.write(version, grant_requests(batch, senders, routes, grants.read(before=version)))
