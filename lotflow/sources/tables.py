@@ -82,7 +82,7 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """
     spark = rows.sparkSession
     is_taken = files.exists(spark, path) and (files.is_file(spark, path) or files.count_matching(spark, f"{path}/*"))
-    if is_taken and not files.count_matching(spark, path + "/{_SUCCESS,_temporary,part-*}"):
+    if is_taken and not files.count_matching(spark, path + "/{_SUCCESS,_temporary,part-*,*=*/part-*}"):
         raise FileExistsError(f"{path} holds something other than a table, and is not replaced")
     return rows.write.mode("overwrite")
 

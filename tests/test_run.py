@@ -81,6 +81,13 @@ def test_a_folder_or_file_that_is_no_table_is_never_replaced(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
+def test_a_partitioned_table_without_success_marker_is_replaced(spark, tmp_path):
+    writer = spark.range(2).selectExpr("id", "id AS branch").write.partitionBy("branch").mode("append")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(tmp_path))
+    assert not (tmp_path / "_SUCCESS").exists()
+    assert write_table(spark.range(5), str(tmp_path)).count() == 5
+
+
 def test_an_extract_may_be_several_files_with_headers_in_any_case(run, tmp_path):
     (tmp_path / "parts").mkdir()
     write_csv(tmp_path / "parts/1.csv", EXTRACT_TABLES["supply_lots"], [lot("0145")], str.upper)
