@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.functions.columns import derive, named, union_all
 from lotflow.incremental.changes import MergedExtract
+from lotflow.operators.joins import join_summary
 from lotflow.plans.standard import guarded_moves
 from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, QTY_TOLERANCE
 from lotflow.session import run_together
@@ -59,7 +60,7 @@ class LivePlan:
         """The stored moves, with `plan_as_of`: the time of their item's latest change, if it had any."""
         rows = union_all(side.table.read().selectExpr(*ITEM, "changed_at") for side in (self.supply, self.demand))
         latest = rows.where("changed_at IS NOT NULL").groupBy(*ITEM).agg(*named(plan_as_of="max(changed_at)"))
-        return self.moves.read().join(latest, ITEM, "left")
+        return join_summary(self.moves.read(), latest, ITEM, "left")
 
     def _plan(self, supply: DataFrame, demand: DataFrame) -> DataFrame:
         return guarded_moves(Extracts(supply, demand, self.lanes), self.run_date)

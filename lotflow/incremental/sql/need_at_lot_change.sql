@@ -1,11 +1,11 @@
--- uses: distinct_supply_changes, distinct_demand_changes, demand_with_plain_names
+-- uses: distinct_supply_changes, distinct_demand_changes, prepared_demand
 WITH stated AS (
     SELECT sku_number, sku_source, branch_code, changed_at, change_id,
            if(change_type = 'delete', 0, max_available_to_receive) AS need
     FROM distinct_demand_changes
     UNION ALL
     SELECT sku_number, sku_source, branch_code, NULL, NULL, max(max_available_to_receive)
-    FROM demand_with_plain_names GROUP BY sku_number, sku_source, branch_code
+    FROM prepared_demand GROUP BY sku_number, sku_source, branch_code
 ), latest AS (
     SELECT lots.change_id, stated.branch_code, need
     FROM distinct_supply_changes lots

@@ -1,8 +1,8 @@
--- uses: supply_upsert, demand_with_plain_names, distinct_demand_changes, active_lanes
+-- uses: supply_upsert, prepared_demand, distinct_demand_changes, active_lanes
 WITH lots AS (
     SELECT 0 AS scenario, * FROM supply_upsert
 ), needs AS (
-    SELECT * FROM (FROM demand_with_plain_names UNION ALL BY NAME FROM distinct_demand_changes)
+    SELECT * FROM (FROM prepared_demand UNION ALL BY NAME FROM distinct_demand_changes)
     QUALIFY change_type IS DISTINCT FROM 'delete' AND 1 = rank() OVER (
         PARTITION BY sku_number, sku_source, branch_code ORDER BY changed_at DESC NULLS LAST, change_id DESC
     )

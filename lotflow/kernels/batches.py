@@ -27,6 +27,12 @@ def first_rows(codes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
 
 
+def first_of_each(key: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut every batch down to the first row of each value of `key`."""
+    for batch in filter(len, batches):
+        yield batch.take(first_rows(value_codes(batch[key])))
+
+
 def group_starts(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """The first row of every group, in rows that are sorted by `keys`."""
     changes = [np.diff(value_codes(rows[key]), prepend=-1) != 0 for key in keys]

@@ -18,6 +18,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(materialize(summary), list(keys), how)
 
 
+def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose `keys` also occur in `others`. Null keys match each other.
+
+    Adaptive execution never splits the right side of a semi-join, so it is reduced to its keys first.
+    """
+    return join_nulls_equal(rows, others.selectExpr(*keys).distinct(), keys, "semi")
+
+
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
 ) -> DataFrame:

@@ -90,9 +90,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     Equal values are counted before anything is shuffled, and no task holds a large group's values.
     """
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(*named(copies="count(*)"))
+    counts = materialize(rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).agg(*named(copies="count(*)")))
     placed = scan(Groups.of(counts, keys), [value], below=sum_before("copies")).rows()
-    totals = counts.groupBy(*keys).agg(*named(value_count="sum(copies)"))
+    totals = materialize(counts.groupBy(*keys).agg(*named(value_count="sum(copies)")))
     middle = join_nulls_equal(placed, totals, keys, also="value_count BETWEEN 2 * below AND 2 * (below + copies)")
     return middle.groupBy(*keys, "value_count").agg(*named(median=f"avg({value})"))
 

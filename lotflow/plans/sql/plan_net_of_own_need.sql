@@ -1,10 +1,10 @@
--- uses: guarded_candidates, feasible_quantities, demand_with_plain_names
+-- uses: guarded_candidates, feasible_quantities, prepared_demand
 WITH kept AS (
     SELECT sku_number AS sku, sku_source AS origin, branch_code, least(offered, wanted) AS units
     FROM (SELECT sku_number, sku_source, branch_code, greatest(max(max_available_to_move), 0) AS offered
           FROM feasible_quantities GROUP BY ALL)
     JOIN (SELECT sku_number, sku_source, branch_code, greatest(max(max_available_to_receive), 0) AS wanted
-          FROM demand_with_plain_names GROUP BY ALL) USING (sku_number, sku_source, branch_code)
+          FROM prepared_demand GROUP BY ALL) USING (sku_number, sku_source, branch_code)
 ), queue AS (
     SELECT guarded_candidates.* REPLACE (
         greatest(source_capacity - coalesce(sender.units, 0), 0) AS source_capacity,

@@ -1,10 +1,10 @@
--- uses: prepare_supply, demand_with_plain_names, active_lanes
+-- uses: prepare_supply, prepared_demand, active_lanes
 WITH lots AS (
     SELECT sku_number, sku_source, COLUMNS(* EXCLUDE (sku_number, sku_source, lot_remark)) AS "source_\0"
     FROM prepare_supply
 ), needs AS (
     SELECT sku_number, sku_source, COLUMNS(* EXCLUDE (sku_number, sku_source)) AS "destination_\0"
-    FROM demand_with_plain_names
+    FROM prepared_demand
 )
 SELECT *, (from_branch IS NOT NULL)::INT AS active_lane_flag,
        destination_candidate_score + active_lane_flag AS destination_candidate_score_adjusted

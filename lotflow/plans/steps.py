@@ -14,38 +14,18 @@ from lotflow.operators.candidates import CandidateOptions
 from lotflow.operators.capacities import resolve_capacities
 from lotflow.plans.standard import load_model, ranked_candidates
 from lotflow.schema import ITEM, LANE, LOT, MOVE_KEY, SUPPLY_VALUES
-from lotflow.sources.extracts import EXTRACT_TABLES, export_extract, load_extracts, normalize_columns, read_csv
-from lotflow.sources.scratch import materialize, new_folder
-from lotflow.sources.tables import EXTRACT_DATE, load, load_as_delivered, write_table
+from lotflow.sources.extracts import EXTRACT_TABLES, load_extracts
+from lotflow.sources.scratch import materialize
+from lotflow.sources.tables import EXTRACT_DATE, load, load_as_delivered
 
 _PAIR = [*ITEM, "source_branch_code", "source_lot_number", "source_inventory_location_code", "destination_branch_code"]
 
 
-def supply_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The supply extract after a trip through CSV files, read with a declared schema. No value changes."""
-    supply = load_as_delivered(spark, data_dir, "supply_lots")
-    path = export_extract(supply, new_folder(spark, "extract"))
-    return normalize_columns(read_csv(spark, path, supply.toDF(*read_csv(spark, path).columns).schema))
-
-
 def supply_from_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supply extract as it is stored."""
     return load_as_delivered(spark, data_dir, "supply_lots")
 
 
-def demand_with_plain_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand extract, read from CSV with headers such as "Branch Code", under its plain names."""
-    path = export_extract(load(spark, data_dir, "branch_demand"), new_folder(spark, "extract"))
-    return candidates.prepare_needs(normalize_columns(read_csv(spark, path)))
-
-
-def replaced_demand_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw demand, replace it with the prepared demand, and return what the table then holds."""
-    demand, path = load(spark, data_dir, "branch_demand"), new_folder(spark, "demand")
-    write_table(demand, path)
-    return write_table(candidates.prepare_needs(demand), path)
-
-
 def extract_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the three extracts, in order, and how many rows have a value in each."""
     listings = []

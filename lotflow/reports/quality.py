@@ -116,7 +116,7 @@ def profile(rows: DataFrame) -> DataFrame:
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that have several rows: how many, in how many versions, and where these disagree."""
     # Only the keys are shuffled to find the repeats; the wide rows are compared for those few alone.
-    repeated = rows.groupBy(*keys).count().where("count > 1").drop("count")
+    repeated = materialize(rows.groupBy(*keys).count().where("count > 1").drop("count"))
     copies = join_nulls_equal(rows, repeated, keys, "semi")
     versions = copies.groupBy(*map(quoted, rows.columns)).agg(*named(copy_count="count(*)"))
     others = {name: quoted(name) for name in sorted(set(rows.columns) - set(keys))}
@@ -134,7 +134,7 @@ def cost_outliers(supply: DataFrame, factor: float = 5.0, least_rows: int = 5) -
     """Lots whose cost is over `factor` times above or below the median of an item with enough rows."""
     cost = "unit_cost_pmar_amount"
     lots = prepare_lots(supply).selectExpr(*LOT, cost).dropna(subset=ITEM)
-    priced = materialize(lots.where(f"{cost} > 0 AND {is_finite(cost)}"))
+    priced = lots.where(f"{cost} > 0 AND {is_finite(cost)}")
     medians = exact_median(priced, ITEM, cost).where(f"value_count >= {least_rows}")
     compared = join_summary(priced, medians, ITEM).selectExpr(
         *LOT, cost, "median AS median_cost", f"{cost} / median AS cost_ratio", "value_count AS priced_rows"

@@ -1,4 +1,4 @@
--- uses: demand_with_plain_names, item_flows
+-- uses: prepared_demand, item_flows
 WITH inbound AS (
     SELECT sku_number, sku_source, destination_branch AS branch_code, sum(flow_qty) AS qty_in
     FROM item_flows GROUP BY ALL
@@ -7,7 +7,7 @@ WITH inbound AS (
 ), stock AS (
     SELECT sku_number, sku_source, branch_code, coalesce(max(available_quantity), 0) AS available_before,
            max(weekly_usage) AS weekly, max(weeks_of_usage_target) AS target
-    FROM demand_with_plain_names GROUP BY ALL
+    FROM prepared_demand GROUP BY ALL
 )
 SELECT sku_number, sku_source, branch_code, available_before, qty_in, coalesce(sent, 0) AS qty_out,
        available_before + qty_in - qty_out AS available_after,

@@ -1,7 +1,7 @@
--- uses: demand_with_plain_names, destination_capacities, item_flows
+-- uses: prepared_demand, destination_capacities, item_flows
 WITH listed AS (
     SELECT sku_number, sku_source, branch_code AS destination_branch, max(max_available_to_receive) AS stated
-    FROM demand_with_plain_names
+    FROM prepared_demand
     WHERE sku_number IS NOT NULL AND sku_source IS NOT NULL AND branch_code IS NOT NULL GROUP BY ALL
 ), received AS (
     SELECT sku_number, sku_source, destination_branch, sum(flow_qty) AS qty, count(*) AS senders

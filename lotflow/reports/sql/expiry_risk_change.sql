@@ -1,4 +1,4 @@
--- uses: prepare_supply, demand_with_plain_names, plan_moves_guarded
+-- uses: prepare_supply, prepared_demand, plan_moves_guarded
 WITH lots AS (
     SELECT sku_number, sku_source, branch_code AS source_branch, lot_number, inventory_location_code,
            min(days_to_dnsa) AS due, greatest(max(net_available_after_unallocated_so), 0) AS held
@@ -15,7 +15,7 @@ WITH lots AS (
     ) GROUP BY ALL
 ), rates AS (
     SELECT sku_number, sku_source, branch_code, greatest(max(weekly_usage), 0) AS weekly_usage
-    FROM (FROM prepare_supply UNION ALL BY NAME FROM demand_with_plain_names) GROUP BY ALL
+    FROM (FROM prepare_supply UNION ALL BY NAME FROM prepared_demand) GROUP BY ALL
 ), excess AS (
     SELECT *, if(due > 0, weekly_usage * due / 7, 0) AS used,
            sum(held_before) OVER by_date - used AS excess_before, sum(held_after) OVER by_date - used AS excess_after

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotflow.functions.columns import derive, named, union_all
-from lotflow.operators.joins import join_nulls_equal
+from lotflow.operators.joins import join_nulls_equal, sharing_keys
 from lotflow.sources import files
 from lotflow.sources.tables import read_table, write_table
 
@@ -55,7 +55,7 @@ class KeyedTable:
 
     def together_with(self, new: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
         """New rows, and the rows from before a version that share their `keys`."""
-        stored = self.read(before, only=new.selectExpr(*keys).distinct())
+        stored = self.read(before, only=new.selectExpr(*keys))
         return new if stored is None else union_all([new, stored])
 
     def has_version(self, version: int) -> bool:
@@ -107,7 +107,7 @@ class KeyedTable:
     def _scan(self, parts: Sequence[_Versions], only: DataFrame | None = None) -> DataFrame:
         self._schema = self._schema or read_table(self.spark, self._path(parts[-1])).schema
         rows = self.spark.read.schema(self._schema).parquet(*map(self._path, parts))
-        return rows if only is None else join_nulls_equal(rows, only, only.columns, "semi")
+        return rows if only is None else sharing_keys(rows, only, only.columns)
 
     def _path(self, part: _Versions) -> str:
         return f"{self.folder}/{part.first:010d}-{part.last:010d}"

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from lotflow.functions.calendar import MICROS_PER_HOUR, period_number
 from lotflow.functions.columns import derive
 from lotflow.operators.candidates import CandidateOptions, build_candidates, model_table, prepare_lots, prepare_needs
+from lotflow.operators.joins import sharing_keys
 from lotflow.schema import DEMAND_VALUES, ITEM, POSITION
 from lotflow.sources.extracts import Extracts
 from lotflow.sources.keyed_table import KeyedTable
 from lotflow.sources.scratch import new_folder
 from lotflow.sources.tables import EXTRACT_DATE, load
-from lotflow.streaming.runner import each_once, merging_sink, replay, table_sink
+from lotflow.streaming.runner import each_once, merging_sink, replay, table_sink, thin_copies
 
 
 def append_candidates(
@@ -30,8 +31,7 @@ def append_candidates(
     origin = ["source_change_id AS change_id", "source_changed_at AS changed_at"]
 
     def merge(version: int, batch: DataFrame) -> None:
-        its_needs = needs.join(batch, ITEM, "semi")
-        scored = build_candidates(Extracts(batch, its_needs, lanes), options).rows()
+        scored = build_candidates(Extracts(batch, sharing_keys(needs, batch, ITEM), lanes), options).rows()
         candidates.write(version, model_table(scored, *origin))
 
     return merging_sink(each_once(changes.where("change_type <> 'delete'"), "change_id", repeats_within), merge)
@@ -59,6 +59,7 @@ def match_offers_and_asks(
 
     def upserts(changes: DataFrame, quantity: str) -> DataFrame:
         positive = changes.where(f"change_type <> 'delete' AND {quantity} > 0").dropna(subset=POSITION)
+        positive = thin_copies(positive.selectExpr("change_id", "changed_at", *POSITION, quantity), "change_id")
         if late_within:
             positive = positive.withWatermark("changed_at", late_within)
         return positive.dropDuplicates(["change_id", "changed_at"])

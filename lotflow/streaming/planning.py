@@ -13,6 +13,7 @@ from lotflow.operators.allocation import allocate
 from lotflow.operators.candidates import prepare_lots, prepare_needs
 from lotflow.operators.fan_out import fan_out_join
 from lotflow.operators.groups import Groups
+from lotflow.operators.joins import sharing_keys
 from lotflow.operators.lanes import active_pairs, as_routes
 from lotflow.operators.scans import last_before, max_before, scan
 from lotflow.plans.standard import guarded_moves
@@ -81,10 +82,10 @@ def grant_requests(requests: DataFrame, senders: DataFrame, routes: DataFrame, e
     needs = prepare_needs(requests).selectExpr(
         "change_id", *ITEM, "branch_code AS destination_branch", "max_available_to_receive AS need"
     )
-    senders = senders.join(requests, ITEM, "semi")
+    senders = sharing_keys(senders, requests, ITEM)
     if earlier is not None:
         # What a branch has received counts like a need of that size from before the batch.
-        earlier = earlier.join(requests, ITEM, "semi")
+        earlier = sharing_keys(earlier, requests, ITEM)
         needs = union_all([needs, earlier.groupBy(*DESTINATION).agg(*named(need="sum(granted_qty)"))])
         remaining = earlier.groupBy(*SOURCE).agg(*named(remaining="min(source_left)"))
         senders = derive(senders.join(remaining, SOURCE, "left"), stock="least(stock, remaining)")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lotflow.incremental.changes import in_batches
+from lotflow.kernels.batches import first_of_each
 from lotflow.schema import ddl
 from lotflow.session import SHUFFLE_PARTITIONS, run_together, task_count
 from lotflow.sources.keyed_table import KeyedTable
@@ -27,12 +28,22 @@ def read_inbox(spark: SparkSession, folder: str, table: str, **options: str) ->
     return spark.readStream.schema(ddl(INPUT_TABLES[table])).options(**options).parquet(folder)
 
 
+def thin_copies(stream: DataFrame, identifier: str) -> DataFrame:
+    """Drop copies that lie close together, without a shuffle or any state.
+
+    On a stream, `dropDuplicates` combines nothing before its shuffle. A feed that is stuck on
+    resending one row would otherwise send all those copies to a single task.
+    """
+    return stream.mapInArrow(partial(first_of_each, identifier), stream.schema)
+
+
 def each_once(stream: DataFrame, identifier: str, repeats_within: str | None = None) -> DataFrame:
     """Drop rows that were delivered before.
 
     By default every identifier is remembered, so that no row is ever too late. Where the feed is
     known to repeat a row only within some time, such as "14 days", giving it bounds the state.
     """
+    stream = thin_copies(stream, identifier)
     if repeats_within is None:
         return stream.dropDuplicates([identifier])
     return stream.withWatermark("received_at", repeats_within).dropDuplicatesWithinWatermark([identifier])

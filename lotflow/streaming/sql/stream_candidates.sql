@@ -1,7 +1,7 @@
--- uses: distinct_supply_changes, demand_with_plain_names, active_lanes
+-- uses: distinct_supply_changes, prepared_demand, active_lanes
 WITH lots AS (
     SELECT struct_pack(change_id, changed_at) AS scenario, * FROM distinct_supply_changes WHERE change_type <> 'delete'
-), needs AS (FROM demand_with_plain_names), lanes AS (FROM active_lanes)
+), needs AS (FROM prepared_demand), lanes AS (FROM active_lanes)
 SELECT scenario.*, * EXCLUDE (scenario) FROM (
     -- include: pair_and_score
 )

@@ -5,16 +5,18 @@ from types import SimpleNamespace
 
 import pytest
 
-from lotflow.operators.joins import join_summary
+from lotflow.operators.joins import join_summary, sharing_keys
 from lotflow.plans.standard import guarded_moves, ranked_candidates
 from lotflow.reports.orders import with_order_lanes
 from lotflow.reports.plan_value import top_moves_per_branch
+from lotflow.reports.quality import repeated_keys
 from lotflow.reports.usage import usage_figures
 from lotflow.session import run_together
 from lotflow.sources import files
 from lotflow.sources.extracts import load_extracts
 from lotflow.sources.scratch import materialize, shared_folder, short_lived_steps
 from lotflow.sources.tables import load
+from lotflow.streaming.runner import thin_copies
 from tests.samples import RUN_DATE
 
 
@@ -48,16 +50,39 @@ def test_candidates_are_never_shuffled_while_the_lanes_are_small(spark, small_di
     assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
 
 
-def test_a_busy_key_is_divided_when_its_summary_is_joined_back(large, plan_of):
+@pytest.fixture
+def skewed(large):
+    """Rows of which one key holds a third, in a session where that is more than a task should get."""
     large.conf.set("spark.sql.shuffle.partitions", 30)
     large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    rows = large.range(0, 90_000, 1, 6).selectExpr("IF(id % 3 = 0, 0, id % 3000) AS key", "xxhash64(id) AS value")
-    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    return large.range(0, 90_000, 1, 6).selectExpr("IF(id % 3 = 0, 0, id % 3000) AS key", "xxhash64(id) AS value")
+
+
+def test_a_busy_key_is_divided_when_its_summary_is_joined_back(skewed, plan_of):
+    joined = join_summary(skewed, skewed.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_much_repeated_key_is_audited_by_several_tasks(skewed, plan_of):
+    audit = repeated_keys(skewed, ["key"])
+    assert max(row.row_count for row in audit.collect()) == 30_000
+    assert "skew=true" in plan_of(audit)
+
+
+def test_a_busy_key_is_reduced_before_other_rows_are_matched_with_it(large, skewed, plan_of):
+    matched = sharing_keys(large.range(5).toDF("key"), skewed, ["key"])
+    assert sorted(row.key for row in matched.collect()) == [0, 1, 2, 4]
+    assert re.search(r"Exchange .*\n.*HashAggregate", plan_of(matched))
+
+
+def test_a_flood_of_copies_is_thinned_without_a_shuffle(large, plan_of):
+    thinned = thin_copies(large.range(0, 9_000, 1, 3).selectExpr("IF(id % 3 = 0, 0, id) AS txn_id"), "txn_id")
+    assert sorted(row.txn_id for row in thinned.collect()) == [0, 0, 0, *(txn for txn in range(9_000) if txn % 3)]
+    assert "Exchange" not in plan_of(thinned)
+
+
 def test_orders_find_their_lane_by_an_equi_join(large, small_dir, plan_of):
     plan = plan_of(with_order_lanes(load(large, small_dir, "transfer_orders"), load(large, small_dir, "supply_lanes")))
     assert re.search("SortMergeJoin .* ExistenceJoin", plan)
