@@ -14,22 +14,15 @@ from lotflow.operators.groups import Groups
 from lotflow.operators.scans import number_rows
 from lotflow.schema import DESTINATION, ITEM, LOT, MOVE_COLUMNS, MOVE_QTY, SOURCE, SOURCE_LOT
 
+# What puts a candidate ahead: the most days left, then the best sender, then the best receiver.
+MERITS = ["days_to_dnsa", "source_candidate_score", "destination_candidate_score_adjusted"]
+
 # The numbers that decide a plan. A missing one counts as 0.
-PLANNING_NUMBERS = [
-    "days_to_dnsa",
-    "source_candidate_score",
-    "destination_candidate_score_adjusted",
-    "feasible_move_qty_row",
-    "max_available_to_move",
-    "max_available_to_receive",
-]
+PLANNING_NUMBERS = [*MERITS, "feasible_move_qty_row", "max_available_to_move", "max_available_to_receive"]
 
-# Most days left first, then the best sender, then the best receiver. The remaining keys only break
-# ties, so that the order in which rows are stored never changes a plan.
+# The keys after the merits only break ties, so that the order in which rows are stored never changes a plan.
 PRIORITY_ORDER = [
-    "days_to_dnsa desc",
-    "source_candidate_score desc",
-    "destination_candidate_score_adjusted desc",
+    *(f"{name} desc" for name in MERITS),
     "source_branch",
     "lot_number",
     "inventory_location_code",

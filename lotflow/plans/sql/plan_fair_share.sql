@@ -1,0 +1,24 @@
+-- uses: guarded_candidates, plan_moves_guarded
+-- The ration is found by trying every whole number up to the most that any one branch receives.
+WITH needs AS (
+    SELECT DISTINCT sku_number, sku_source, destination_branch, destination_capacity FROM guarded_candidates
+), trials AS (
+    SELECT sku_number, sku_source, sum(received) AS moved, unnest(generate_series(ceil(max(received))::BIGINT)) AS tried
+    FROM (SELECT sku_number, sku_source, destination_branch, sum(optimized_move_qty) AS received
+          FROM plan_moves_guarded GROUP BY ALL)
+    GROUP BY sku_number, sku_source
+), sufficient AS (
+    SELECT sku_number, sku_source, tried FROM trials JOIN needs USING (sku_number, sku_source)
+    GROUP BY sku_number, sku_source, tried, moved HAVING sum(least(destination_capacity, tried)) >= moved
+), queue AS (
+    SELECT * REPLACE (least(destination_capacity, ration) AS destination_capacity)
+    FROM guarded_candidates
+    JOIN (SELECT sku_number, sku_source, min(tried)::DOUBLE AS ration FROM sufficient GROUP BY ALL)
+    USING (sku_number, sku_source)
+)
+SELECT sku_number, sku_source, source_branch, lot_number, inventory_location_code, destination_branch,
+       optimized_move_qty, ration
+FROM (
+    -- include: serve_in_turn
+)
+WHERE optimized_move_qty > 0

@@ -29,6 +29,20 @@ def earliest_date_first(model: Groups) -> DataFrame:
     return choose_moves(dated, rules, [*_MOVE, "days_left"]).withColumnRenamed("days_left", "days_to_dnsa")
 
 
+def in_whole_packs(model: Groups, pack_size: int) -> DataFrame:
+    """The guarded plan with every move rounded down to a multiple of `pack_size`.
+
+    Whole packs never use up a ledger's odd units, so it is enough to take those off at the start.
+    """
+    if pack_size <= 0:
+        raise ValueError("pack_size must be above 0")
+    ledgers = [
+        replace(ledger, opening=f"{ledger.opening} - nanvl({ledger.opening} % {pack_size}, 0D)")
+        for ledger in GUARDED.ledgers
+    ]
+    return choose_moves(model, replace(GUARDED, ledgers=ledgers), _MOVE)
+
+
 def net_of_reserved(extracts: Extracts, outbound: DataFrame, inbound: DataFrame, run_date: date) -> DataFrame:
     """Plan with senders' and receivers' capacities lowered, but not below 0.
 
@@ -113,6 +127,13 @@ def plan_minimum_move(
     return choose_moves(model, replace(GUARDED, minimum=minimum), _MOVE)
 
 
+def plan_whole_packs(
+    spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE, pack_size: int = 1
+) -> DataFrame:
+    """Plan without breaking open a unit, or a pack of `pack_size` units."""
+    return in_whole_packs(planning_model(load_extracts(spark, data_dir), run_date), pack_size)
+
+
 def plan_net_of_open_orders(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
     """Plan around transfers that are under way, so that no need is filled twice."""
     return net_of_open_orders(load_extracts(spark, data_dir), load(spark, data_dir, "transfer_orders"), run_date)
