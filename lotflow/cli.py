@@ -7,6 +7,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from lotflow.operators.candidates import CandidateOptions
 from lotflow.operators.moves import GUARDED, STANDARD
 from lotflow.plans.run import TransferRun, review_sheet, store_moves
 from lotflow.session import build_session
-from lotflow.sources.extracts import ExtractError, ExtractPaths
+from lotflow.sources.extracts import ExtractError, ExtractPaths, FileFormat
 from lotflow.sources.tables import write_table
 
 
@@ -31,10 +32,33 @@ def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(jobs.items()))
 
 
+def job_options(job: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
+    """The parameters of a ready-made job that have a default, and so may be set."""
+    return {name: each for name, each in inspect.signature(job).parameters.items() if each.default is not each.empty}
+
+
+def read_job_options(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, object]:
+    """Turn `NAME=VALUE` texts into a job's arguments. Raises `ValueError` for one that it can't take."""
+    known, options = job_options(job), {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in known:
+            raise ValueError(f"{job.__name__} has no option {name}; it takes {', '.join(known) or 'none'}")
+        options[name] = _read_value(text, known[name].annotation)
+    return options
+
+
+def _read_value(text: str, kind: type) -> object:
+    if element_kinds := get_args(kind):
+        return [_read_value(part, *element_kinds) for part in text.split(",")]
+    return date.fromisoformat(text) if kind is date else kind(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
     for extract in ExtractPaths._fields:
-        inputs.add_argument(f"--{extract}", required=True, help=f"CSV file, folder or pattern of the {extract} extract")
+        inputs.add_argument(f"--{extract}", required=True, help=f"file, folder or pattern of the {extract} extract")
+    inputs.add_argument("--input-format", choices=get_args(FileFormat), default="csv", help="default: csv")
     inputs.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     inputs.add_argument("--lane-bonus", type=float, default=1.0, help="score for an active lane (default: 1)")
     inputs.add_argument("--one-lane-per-pair", action="store_true", help="count overlapping lane periods once")
@@ -62,13 +86,13 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=ready_made_jobs(), metavar="NAME")
     job.add_argument("--data", required=True, help="folder of the input tables, as Parquet")
     job.add_argument("--run-date", type=date.fromisoformat, help="for the jobs that depend on one")
+    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option that `jobs` lists")
     return parser
 
 
 def _execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     if args.command == "job":
-        dated = {"run_date": args.run_date} if args.run_date else {}
-        return ready_made_jobs()[args.name](spark, args.data, **dated)
+        return ready_made_jobs()[args.name](spark, args.data, **args.options)
     if args.command == "moves":
         rules = GUARDED if args.clamp_negative else STANDARD
         return store_moves(spark, f"{args.folder}/model", f"{args.folder}/moves", rules)
@@ -83,6 +107,7 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         match_sku_source=args.match_sku_source,
         resume=args.resume,
         single_line_records=args.single_line_records,
+        input_format=args.input_format,
     )
     return run.execute() if args.command == "run" else run.store_candidates()
 
@@ -93,11 +118,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "jobs":
         for name, job in ready_made_jobs().items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}", *(f"[{option}]" for option in job_options(job)))
         return
-    if args.command == "job" and args.run_date:
-        if "run_date" not in inspect.signature(ready_made_jobs()[args.name]).parameters:
-            parser.error(f"{args.name} takes no run date")
+    if args.command == "job":
+        settings = [*args.set, f"run_date={args.run_date}"] if args.run_date else args.set
+        try:
+            args.options = read_job_options(ready_made_jobs()[args.name], settings)
+        except ValueError as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lotflow").setLevel(logging.INFO)
     spark = build_session(settings=dict(setting.split("=", 1) for setting in args.conf))

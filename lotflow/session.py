@@ -1,7 +1,8 @@
 """The Spark session, and the settings that size the library's work."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -11,9 +12,17 @@ MAX_GROUP_ROWS = "spark.lotflow.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A stream's state grows with its feed. These keep it on disk rather than on the heap, and save only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Results never depend on these settings; they only make the jobs cheaper or more even.
 _AT_START = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-_UNLESS_SET = {
+_UNLESS_SET = STATE_ON_DISK | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,6 +39,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of `settings` that nobody has chosen a value for, and take them back on leaving."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -2,17 +2,19 @@
 
 from collections.abc import Iterable
 from functools import partial
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotflow.schema import DEMAND_COLUMNS, DEMAND_VALUES, LANE_COLUMNS, LOT, POSITION, SUPPLY_COLUMNS, SUPPLY_VALUES
 from lotflow.session import run_together
-from lotflow.sources.tables import load, load_as_delivered
+from lotflow.sources.tables import load, load_as_delivered, read_table
 
 EXTRACT_TABLES = {"supply_lots": SUPPLY_COLUMNS, "branch_demand": DEMAND_COLUMNS, "supply_lanes": LANE_COLUMNS}
 
+FileFormat = Literal["csv", "parquet"]
+
 # RFC 4180: quotes are doubled, a backslash is plain text, and padding belongs to the value.
 CSV_DIALECT = {
     "header": True,
@@ -33,7 +35,7 @@ class ExtractError(ValueError):
 
 
 class ExtractPaths(NamedTuple):
-    """Where the CSV extracts are. Each is a file, a folder of files or a glob pattern."""
+    """Where the extracts are. Each is a file, a folder of files or a glob pattern."""
 
     supply: str
     demand: str
@@ -96,16 +98,21 @@ def read_csv(
     return reader.csv(path, schema=schema)
 
 
-def read_extract(spark: SparkSession, path: str, required: Iterable[str], **csv_options: bool) -> DataFrame:
-    """One CSV extract as text columns with normalized names. Extra columns are kept."""
-    rows = normalize_columns(read_csv(spark, path, **csv_options))
+def read_extract(
+    spark: SparkSession, path: str, required: Iterable[str], file_format: FileFormat = "csv", **csv_options: bool
+) -> DataFrame:
+    """One extract with normalized column names. Extra columns are kept, and those of a CSV file are text."""
+    readers = {"csv": partial(read_csv, **csv_options), "parquet": read_table}
+    rows = normalize_columns(readers[file_format](spark, path))
     return require_columns(rows, required, f"the extract at {path}")
 
 
-def read_extracts(spark: SparkSession, paths: ExtractPaths, **csv_options: bool) -> Extracts:
-    """All three CSV extracts. Their headers are checked before any other work starts."""
-    reads = (partial(read_extract, spark, *extract, **csv_options) for extract in zip(paths, EXTRACT_TABLES.values()))
-    return Extracts(*run_together(spark, *reads))
+def read_extracts(
+    spark: SparkSession, paths: ExtractPaths, file_format: FileFormat = "csv", **csv_options: bool
+) -> Extracts:
+    """All three extracts. Their columns are checked before any other work starts."""
+    read = partial(read_extract, spark, file_format=file_format, **csv_options)
+    return Extracts(*run_together(spark, *(partial(read, *extract) for extract in zip(paths, EXTRACT_TABLES.values()))))
 
 
 def load_extracts(spark: SparkSession, data_dir: str) -> Extracts:

@@ -4,8 +4,7 @@ A job is a function that takes streams and returns a `DataStreamWriter`. The cal
 checkpoint location and the trigger, and starts it.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lotflow.incremental.changes import in_batches
 from lotflow.kernels.batches import first_of_each
 from lotflow.schema import ddl
-from lotflow.session import SHUFFLE_PARTITIONS, run_together, task_count
+from lotflow.session import SHUFFLE_PARTITIONS, STATE_ON_DISK, run_together, task_count, unless_set
 from lotflow.sources.keyed_table import KeyedTable
 from lotflow.sources.scratch import materialize, new_folder, short_lived_steps
 from lotflow.sources.tables import INPUT_TABLES, load
@@ -77,8 +76,11 @@ def table_sink(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
 
 
 def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
-    """Start a job from its saved progress, let it take everything that has arrived, and stop it."""
-    with _state_partitions(spark):
+    """Start a job from its saved progress, let it take everything that has arrived, and stop it.
+
+    Unless the session says otherwise, a new job's state is kept on disk, in as many parts as suit the cluster.
+    """
+    with unless_set(spark, STATE_ON_DISK | {SHUFFLE_PARTITIONS: str(task_count(spark))}):
         running = job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     running.awaitTermination()
 
@@ -101,16 +103,3 @@ def replay(
         run_together(spark, *(partial(rows.write.parquet, inbox, "append") for rows, inbox in zip(delivery, inboxes)))
         streams = [read_inbox(spark, inbox, table) for inbox, table in zip(inboxes, tables)]
         catch_up(spark, job(*streams), f"{folder}/progress")
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Size a new stream's state by the cluster where nobody has chosen a number of partitions."""
-    if spark.conf.get(SHUFFLE_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
-    try:
-        yield
-    finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from lotflow.incremental.changes import MergedExtract, in_batches
 from lotflow.incremental.replanning import LivePlan
 from lotflow.schema import LOT, MOVE_QTY, POSITION
+from lotflow.session import STATE_ON_DISK
 from lotflow.sources.keyed_table import KeyedTable
 from lotflow.sources.tables import load, read_table
 from lotflow.streaming.matching import append_matches
@@ -120,6 +121,16 @@ def test_branch_stock_is_the_same_when_changes_arrive_backwards(spark, awkward_d
     assert_same_rows(totals.read(), awkward_sql.table("stream_branch_stock"))
 
 
+def test_state_goes_to_disk_and_the_session_keeps_its_settings(spark, awkward_dir, tmp_path):
+    plain = spark.newSession()
+    load(plain, awkward_dir, "usage_transactions").write.parquet(f"{tmp_path}/inbox")
+    stream = read_inbox(plain, f"{tmp_path}/inbox", "usage_transactions")
+    job = track_weekly_usage(stream, KeyedTable(plain, f"{tmp_path}/weeks", POSITION_WEEK))
+    catch_up(plain, job, f"{tmp_path}/progress")
+    assert list(tmp_path.glob("progress/state/**/*.changelog"))
+    assert {plain.conf.get(key, None) for key in STATE_ON_DISK} == {None}
+
+
 def test_a_need_that_fractional_grants_have_met_gets_nothing_more(spark):
     senders = sender_stock(table(spark, "supply_lots", [lot("A", limit=0.2), lot("B", limit=5.0)]))
     routes = spark.createDataFrame([], "source_branch string, destination_branch string")

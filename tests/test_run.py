@@ -13,11 +13,12 @@ from lotflow.operators.candidates import CandidateOptions
 from lotflow.plans import run as run_module
 from lotflow.plans.pick_lists import export_pick_lists, pick_lines
 from lotflow.plans.run import TransferRun, run_transfers
-from lotflow.plans.scenarios import store_dated_plan
+from lotflow.plans.scenarios import lane_bonus_sweep, store_dated_plan
 from lotflow.plans.standard import guarded_moves
 from lotflow.schema import MOVE_QTY
 from lotflow.sources.extracts import EXTRACT_TABLES, ExtractError, ExtractPaths, export_extract, read_csv
 from lotflow.sources.tables import column_catalog, read_table, write_table
+from tests.comparison import assert_same_rows
 from tests.samples import RUN_DATE, extracts, lane, lot, need
 
 
@@ -178,3 +179,28 @@ def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys
     assert "plan_moves_guarded" in capsys.readouterr().out
     cli.main(["job", "active_lanes", "--data", small_dir, "--run-date", "1990-01-01", "--output", str(tmp_path)])
     assert read_table(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_command_line_runs_on_parquet_extracts(spark, awkward_dir, awkward_sql, tmp_path):
+    inputs = [f"--{name}={awkward_dir}/{table}.parquet" for name, table in zip(ExtractPaths._fields, EXTRACT_TABLES)]
+    outputs = [f"--folder={tmp_path}/tables", f"--output={tmp_path}/sheet"]
+    cli.main(["run", *inputs, "--input-format=parquet", "--run-date=2025-06-30", *outputs])
+    assert_same_rows(read_table(spark, f"{tmp_path}/sheet"), awkward_sql.table("move_report"))
+
+
+def test_job_options_are_read_by_their_declared_types():
+    options = cli.read_job_options(lane_bonus_sweep, ["bonuses=0,2.5", "run_date=2025-06-30"])
+    assert options == {"bonuses": [0.0, 2.5], "run_date": RUN_DATE}
+
+
+def test_the_default_of_every_job_option_can_be_given_as_text():
+    for job in cli.ready_made_jobs().values():
+        for name, option in cli.job_options(job).items():
+            values = list(option.default) if isinstance(option.default, tuple) else [option.default]
+            assert cli.read_job_options(job, [f"{name}={','.join(map(str, values))}"])[name] in (values, values[0])
+
+
+def test_an_unknown_job_option_is_refused_with_the_known_ones(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["job", "plan_minimum_move", "--data", "unread", "--set", "least=3"])
+    assert "has no option least; it takes run_date, minimum" in capsys.readouterr().err
