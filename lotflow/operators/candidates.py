@@ -13,7 +13,9 @@ from lotflow.operators.fan_out import fan_out_join
 from lotflow.operators.groups import Groups
 from lotflow.operators.lanes import active_pairs, active_periods
 from lotflow.schema import DEMAND_COLUMNS, ITEM, LANE, MODEL_COLUMNS, SUPPLY_COLUMNS
+from lotflow.session import run_together
 from lotflow.sources.extracts import Extracts
+from lotflow.sources.scratch import materialize
 
 # Model columns whose name differs from the one that they have in the candidates.
 _MODEL_ORIGINS = {
@@ -82,7 +84,8 @@ def pair_candidates(lots: DataFrame, needs: DataFrame, growth: int = 1, copies_m
 def attach_lanes(pairs: DataFrame, lanes: DataFrame) -> DataFrame:
     """Add the lanes from a pair's sender to its receiver. A pair without one stays, with nulls.
 
-    The lanes carry no hint: Spark broadcasts them after checking their size, and shuffles otherwise.
+    `lanes` should be a stored table. Spark then broadcasts it after checking its size, and otherwise
+    shuffles the pairs and divides a busy route's among tasks; see `join_summary`.
     """
     return pairs.join(lanes, F.expr("source_branch_code = from_branch AND destination_branch_code = to_branch"), "left")
 
@@ -102,7 +105,7 @@ def build_candidates(extracts: Extracts, options: CandidateOptions | None = None
     """The scored candidates of three extracts, by item. `.rows()` gives them as one DataFrame."""
     options = options or CandidateOptions()
     select_lanes = active_pairs if options.one_lane_per_pair else active_periods
-    lanes = select_lanes(extracts.lanes, options.run_date, options.strict)
+    lanes = materialize(select_lanes(extracts.lanes, options.run_date, options.strict))
     most_periods = lanes.groupBy(*LANE).count().selectExpr("coalesce(max(count), 1)").first()[0]
     lots, needs = prepare_lots(extracts.supply, options.strict), prepare_needs(extracts.demand, options.strict)
     pairs = pair_candidates(lots, needs, growth=most_periods)
@@ -120,9 +123,12 @@ def planning_model(extracts: Extracts, run_date: date, extra: Sequence[str] = ()
         scenarios: How many times the caller will repeat each candidate.
     """
     supply, demand, lanes = extracts.for_planning()
-    pairs = pair_candidates(prepare_lots(supply), prepare_needs(demand), scenarios, copies_matter=False)
-    lanes = active_pairs(lanes, run_date)
-    return pairs.map(lambda rows: model_table(with_adjusted_score(with_lane_flag(attach_lanes(rows, lanes))), *extra))
+    pairs, active = run_together(
+        supply.sparkSession,
+        lambda: pair_candidates(prepare_lots(supply), prepare_needs(demand), scenarios, copies_matter=False),
+        lambda: materialize(active_pairs(lanes, run_date)),
+    )
+    return pairs.map(lambda rows: model_table(with_adjusted_score(with_lane_flag(attach_lanes(rows, active))), *extra))
 
 
 def model_table(candidates: DataFrame, *extra: str) -> DataFrame:

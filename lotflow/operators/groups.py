@@ -67,14 +67,15 @@ class Groups:
 def pin_keys(keys: DataFrame) -> DataFrame | None:
     """Evaluate a list of large groups once, so that both tracks agree on it. None if it is empty.
 
-    A short list becomes part of the plan, and a longer one is stored.
+    A short list is broadcast, and a longer one is stored.
     """
     found = keys.take(_MOST_INLINE_KEYS + 1)
     if len(found) > _MOST_INLINE_KEYS:
         return materialize(keys)
     if not found:
         return None
-    return keys.sparkSession.createDataFrame(pa.Table.from_pylist([row.asDict() for row in found]), keys.schema)
+    listed = pa.Table.from_pylist([row.asDict() for row in found])
+    return F.broadcast(keys.sparkSession.createDataFrame(listed, keys.schema))
 
 
 def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.functions.columns import derive, named
 from lotflow.operators.groups import Groups
+from lotflow.operators.joins import join_summary
 from lotflow.operators.scans import number_rows
 from lotflow.plans.standard import guarded_moves
 from lotflow.schema import ITEM, MOVE_QTY, ROUTE
@@ -22,7 +23,7 @@ def pick_lines(moves: DataFrame) -> DataFrame:
     """Number each shipment's moves in walking order, and repeat the shipment's totals on its lines."""
     totals = moves.groupBy(*ROUTE).agg(*named(shipment_lines="count(*)", shipment_qty=f"sum({MOVE_QTY})"))
     lines = number_rows(Groups.of(moves, ROUTE), _WALKING_ORDER, "line_no").rows()
-    return lines.join(totals, ROUTE).selectExpr(
+    return join_summary(lines, totals, ROUTE).selectExpr(
         *ROUTE,
         "line_no",
         *_WALKING_ORDER,

@@ -26,7 +26,7 @@ def equal_rations(receivers: DataFrame) -> DataFrame:
     units_left = F.sum("received").over(item) - F.zeroifnull(F.sum("need").over(smaller))
     receivers_left = F.count("*").over(item) - F.count("*").over(smaller)
     shares = receivers.withColumn("share", units_left / receivers_left)
-    return shares.groupBy(*ITEM).agg(*named(ration="double(ceil(max(share)))"))
+    return shares.groupBy(*ITEM).agg(*named(ration="double(ceil(max(nanvl(share, 0D))))"))
 
 
 def ration_scarce_items(extracts: Extracts, run_date: date) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lotflow.functions.columns import derive, named, union_all
 from lotflow.kernels.networks import label_loops
 from lotflow.operators.graphs import components, shortest_routes
-from lotflow.operators.groups import Groups, map_groups
-from lotflow.operators.lanes import active_pairs, as_routes, in_force, lane_periods
-from lotflow.operators.scans import max_before, scan, scan_table, sum_before
+from lotflow.operators.groups import map_groups
+from lotflow.operators.lanes import active_pairs, as_routes, in_force, lane_periods, merge_periods
+from lotflow.operators.scans import scan_table, sum_before
 from lotflow.plans.standard import guarded_moves
 from lotflow.schema import ITEM, LANE, MOVE_QTY, ROUTE
 from lotflow.session import run_together
@@ -18,29 +18,6 @@ from lotflow.sources.extracts import Extracts, load_extracts
 from lotflow.sources.scratch import materialize
 from lotflow.sources.tables import EXTRACT_DATE, load
 
-# As a day number, the end of an open period: later than any date.
-_OPEN_END = 2**31 - 1
-
-
-def merge_periods(periods: DataFrame) -> DataFrame:
-    """Merge each lane's periods that overlap or touch, and measure the gaps between the merged ones."""
-    spans = periods.selectExpr(
-        *LANE, "unix_date(effective_from) AS first_day", f"coalesce(unix_date(effective_thru), {_OPEN_END}) AS end_day"
-    ).where("first_day < end_day")
-    order = ["first_day", "end_day"]
-    opens = "coalesce(first_day > covered_until, true)"
-    covered = scan(Groups.of(spans, LANE), order, covered_until=max_before("end_day"))
-    numbered = scan(covered, order, opened_before=sum_before(f"int({opens})")).rows()
-    merged = numbered.groupBy(*LANE, *named(stretch=f"opened_before + int({opens})")).agg(
-        *named(
-            effective_from="date_from_unix_date(min(first_day))",
-            effective_thru=f"date_from_unix_date(nullif(max(end_day), {_OPEN_END}))",
-            period_count="count(*)",
-            gap_days=f"max(IF({opens}, first_day - covered_until, NULL))",
-        )
-    )
-    return merged.drop("stretch")
-
 
 def network_edges(lanes: DataFrame, run_date: date) -> DataFrame:
     """The directed pairs of named branches that have a lane on the run date."""

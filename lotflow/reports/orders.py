@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from lotflow.functions.calendar import hours_between
 from lotflow.functions.columns import derive, named
 from lotflow.functions.parsing import nan_to_null
+from lotflow.operators.candidates import with_lane_flag
 from lotflow.operators.graphs import find_roots
 from lotflow.operators.groups import Groups
-from lotflow.operators.lanes import lane_periods
+from lotflow.operators.lanes import in_force, lane_periods, merge_periods
 from lotflow.operators.scans import exact_median, last_before, scan
 from lotflow.reports.usage import usage_in_windows
 from lotflow.schema import ITEM, POSITION, ROUTE
@@ -24,16 +25,12 @@ USAGE_WINDOW_DAYS = 91
 def with_order_lanes(orders: DataFrame, lanes: DataFrame) -> DataFrame:
     """Add `active_lane_flag`: whether an order's route had a lane on the order's own run date.
 
-    This is an existence join on the route, so overlapping periods add no rows.
+    The periods are merged first, so an order matches at most one. That allows a left join, in which
+    Spark can divide a busy route among tasks; in an existence join it can't.
     """
-    source, destination, day = (F.col(name).outer() for name in (*ROUTE, "run_date"))
-    covering = lane_periods(lanes).where(
-        (F.col("from_branch") == source)
-        & (F.col("to_branch") == destination)
-        & (F.col("effective_from") <= day)
-        & (F.col("effective_thru").isNull() | (day < F.col("effective_thru")))
-    )
-    return orders.withColumn("active_lane_flag", covering.exists().cast("int"))
+    periods = materialize(merge_periods(lane_periods(lanes)))
+    covers = f"from_branch = source_branch AND to_branch = destination_branch AND {in_force('run_date')}"
+    return with_lane_flag(orders.join(periods, F.expr(covers), "left")).drop(*periods.columns)
 
 
 def lane_performance(orders: DataFrame, lanes: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def sheet_differences(extracts: Extracts, run_date: date) -> DataFrame:
     matches = (
         planned.join(lots, [name for name in SOURCE_LOT if name in matched_on])
         .join(needs, DESTINATION)
-        .join(as_routes(active_period_counts(extracts.lanes, run_date)), ROUTE, "left")
+        .join(materialize(as_routes(active_period_counts(extracts.lanes, run_date))), ROUTE, "left")
     )
     sender, shown = ["sku_number", "source_branch"], "supply_rows * demand_rows * coalesce(periods, 1)"
     sides = [

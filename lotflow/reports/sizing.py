@@ -12,6 +12,7 @@ from lotflow.operators.candidates import attach_lanes, prepare_lots, prepare_nee
 from lotflow.operators.lanes import active_period_counts
 from lotflow.schema import ITEM, POSITION
 from lotflow.sources.extracts import Extracts, load_extracts
+from lotflow.sources.scratch import materialize
 from lotflow.sources.tables import EXTRACT_DATE, load
 
 
@@ -20,7 +21,8 @@ def _position_pairs(senders: DataFrame, receivers: DataFrame, lanes: DataFrame)
     pairs = senders.withColumnRenamed("branch_code", "source_branch_code").join(
         receivers.withColumnRenamed("branch_code", "destination_branch_code"), ITEM
     )
-    return with_lane_flag(attach_lanes(pairs.where("source_branch_code <> destination_branch_code"), lanes))
+    apart = pairs.where("source_branch_code <> destination_branch_code")
+    return with_lane_flag(attach_lanes(apart, materialize(lanes)))
 
 
 def fanout_by_item(extracts: Extracts, run_date: date) -> DataFrame:
@@ -34,8 +36,8 @@ def fanout_by_item(extracts: Extracts, run_date: date) -> DataFrame:
         "supply_rows * demand_rows * periods AS on_lane_rows",
     )
     counts = ["supply_rows", "demand_rows", "candidate_rows", "on_lane_rows"]
-    items = union_all([senders, receivers, pairs]).groupBy(*ITEM).agg(*each("sum", *counts))
-    total = pairs.selectExpr("sum(candidate_rows)").scalar()
+    items = materialize(union_all([senders, receivers, pairs]).groupBy(*ITEM).agg(*each("sum", *counts)))
+    total = items.selectExpr("sum(candidate_rows)").scalar()
     return items.withColumn("candidate_share", F.try_divide("candidate_rows", total)).fillna(0)
 
 

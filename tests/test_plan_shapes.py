@@ -1,23 +1,25 @@
 """Physical plans keep the shape that large inputs depend on. Broadcasts are off, as they would be there."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
+from lotflow.operators.candidates import planning_model
 from lotflow.operators.joins import join_summary, sharing_keys
 from lotflow.plans.standard import guarded_moves, ranked_candidates
 from lotflow.reports.orders import with_order_lanes
 from lotflow.reports.plan_value import top_moves_per_branch
 from lotflow.reports.quality import repeated_keys
 from lotflow.reports.usage import usage_figures
-from lotflow.session import run_together
+from lotflow.session import MAX_GROUP_ROWS, run_together
 from lotflow.sources import files
 from lotflow.sources.extracts import load_extracts
 from lotflow.sources.scratch import materialize, shared_folder, short_lived_steps
 from lotflow.sources.tables import load
 from lotflow.streaming.runner import thin_copies
-from tests.samples import RUN_DATE
+from tests.samples import RUN_DATE, extracts, lane, lot, need, table
 
 
 @pytest.fixture
@@ -85,7 +87,24 @@ def test_a_flood_of_copies_is_thinned_without_a_shuffle(large, plan_of):
 
 def test_orders_find_their_lane_by_an_equi_join(large, small_dir, plan_of):
     plan = plan_of(with_order_lanes(load(large, small_dir, "transfer_orders"), load(large, small_dir, "supply_lanes")))
-    assert re.search("SortMergeJoin .* ExistenceJoin", plan)
+    assert re.search("SortMergeJoin .* LeftOuter", plan)
+
+
+def test_the_orders_of_a_busy_route_are_divided_and_none_is_doubled(large, skewed, plan_of):
+    day = f"DATE '{RUN_DATE}' AS run_date"
+    orders = skewed.selectExpr("string(key) AS source_branch", "string(key % 2) AS destination_branch", day, "value")
+    overlapping = table(large, "supply_lanes", [lane("0", "0"), lane("0", "0", "2025-06-01", "2025-07-01")])
+    flagged = with_order_lanes(orders, overlapping)
+    assert Counter(row.active_lane_flag for row in flagged.collect()) == {1: 30_000, 0: 60_000}
+    assert "skew=true" in plan_of(flagged)
+
+
+def test_the_candidates_of_a_busy_route_are_divided_when_the_lanes_are_not_broadcast(large, skewed, plan_of):
+    large.conf.set(MAX_GROUP_ROWS, 1_000)
+    lots = [lot(f"B{row.key}", f"L{row.value}") for row in skewed.take(30_000)]
+    candidates = planning_model(extracts(large, lots, [need("Z")], [lane("B0", "Z")]), RUN_DATE).large
+    assert Counter(row.active_lane_flag for row in candidates.collect()) == {1: 10_000, 0: 20_000}
+    assert "skew=true" in plan_of(candidates)
 
 
 def test_ranking_needs_no_global_sort(large, small_dir, plan_of):
