@@ -19,16 +19,19 @@ from lotflow.session import build_session
 from lotflow.sources.extracts import ExtractError, ExtractPaths, FileFormat
 from lotflow.sources.tables import write_table
 
+_JOB_PACKAGES = ("incremental", "models", "plans", "reports", "sources", "streaming")
+
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the library that needs only `spark` and `data_dir` to give a table."""
+    """Every public planning function that needs only `spark` and `data_dir` to give a table."""
     jobs = {}
-    for found in pkgutil.walk_packages(lotflow.__path__, "lotflow."):
-        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            required = [each.name for each in signature.parameters.values() if each.default is each.empty]
-            if required == ["spark", "data_dir"] and signature.return_annotation is DataFrame and name[0] != "_":
-                jobs[name] = function
+    for package in (import_module(f"lotflow.{name}") for name in _JOB_PACKAGES):
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
+                signature = inspect.signature(function)
+                required = [each.name for each in signature.parameters.values() if each.default is each.empty]
+                if required == ["spark", "data_dir"] and signature.return_annotation is DataFrame and name[0] != "_":
+                    jobs[name] = function
     return dict(sorted(jobs.items()))
 
 

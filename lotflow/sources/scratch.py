@@ -2,18 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.session import is_single_machine
+from lotflow.session import is_single_machine, unless_set
 from lotflow.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Without this, a step's shuffle files stay until the JVM happens to collect its garbage.
+_SHUFFLES_END_WITH_QUERY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _steps_of_scope: ContextVar[list[str] | None] = ContextVar("steps_of_scope", default=None)
+_folder_of_step: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +51,22 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     else:
         file_system, location = files.locate(spark, folder)
         file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of_step[stored] = folder
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the folders of results of `materialize` that nothing will read again, such as a loop's last pass."""
+    for step in steps:
+        _remove(step.sparkSession, _folder_of_step.pop(step))
+
+
+def materialize_last(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `build` returns, and keep none of the steps and shuffles that led to them."""
+    outside = copy_context()
+    with short_lived_steps(spark), unless_set(spark, _SHUFFLES_END_WITH_QUERY):
+        return outside.run(materialize, build())
 
 
 @contextmanager
@@ -59,5 +79,9 @@ def short_lived_steps(spark: SparkSession) -> Iterator[None]:
     finally:
         _steps_of_scope.reset(token)
         for folder in steps:
-            file_system, location = files.locate(spark, folder)
-            file_system.delete(location, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, step_folder: str) -> None:
+    file_system, location = files.locate(spark, step_folder)
+    file_system.delete(location, True)
