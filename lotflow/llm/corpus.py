@@ -6,7 +6,8 @@ Operators read only the columns that they name, so a table's other columns never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotflow.functions.columns import derive, quoted
+from lotflow.functions.columns import quoted
+from lotflow.llm.sieve import Sieve
 
 # Identifies a document even where its id is null or reused. Only repeated rows share one.
 ROW_KEY = "named_struct('doc_id', bigint(doc_id), 'text_hash', xxhash64(text))"
@@ -28,10 +29,19 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def divide(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose `row_key` may be `listed`, and those whose surely isn't. No text is shuffled for it."""
+    flag = spare_name(docs, "may_be_listed")
+    marked = Sieve.of(listed, "xxhash64(row_key.doc_id)").mark(docs, "xxhash64(bigint(doc_id))", flag)
+    return marked.where(flag).drop(flag), marked.where(f"NOT {flag}").drop(flag)
+
+
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose `row_key` isn't among the `rejected`."""
+    """The documents, with all their columns, whose `row_key` isn't among the stored, distinct `rejected`."""
     key = spare_name(docs, "row_key")
-    return docs.join(rejected.selectExpr(f"row_key AS {key}").distinct(), F.expr(f"{ROW_KEY} = {key}"), "anti")
+    suspects, others = divide(docs, rejected)
+    cleared = suspects.join(rejected.selectExpr(f"row_key AS {key}"), F.expr(f"{ROW_KEY} = {key}"), "anti")
+    return others.union(cleared)
 
 
 def once_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from lotflow.functions.columns import derive, named
 from lotflow.llm.corpus import READABLE_TEXT, keyed_texts, without_rows
+from lotflow.llm.sieve import Sieve, passing
 from lotflow.llm.words import Characters, Words, mix, plain_alphabet, text_chunks
 from lotflow.session import task_count
 from lotflow.sources.scratch import materialize, materialize_last
@@ -26,8 +27,8 @@ from lotflow.sources.scratch import materialize, materialize_last
 # Alignment points for an equal word, and the cost of a replaced, added or missing one.
 _MATCH, _EDIT = 2, 1
 
-# The sieve that spares the join most n-grams has this many bits per seed, up to a fixed size of 32 MB.
-_SIEVE_BITS_PER_SEED, _MOST_SIEVE_BITS = 1024, 2**28
+# Every n-gram of the corpus is tried on the sieve, so it is made wide enough to pass almost only seeds.
+_SIEVE_BITS_PER_SEED = 1024
 
 # Documents are searched in stretches of this many words. A passage is one with enough words around it.
 _STRETCH_WORDS = 256
@@ -62,7 +63,7 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Search every row of `doc_id` and `text` for the items of `item_id` and `text` in `benchmark`.
 
-    Returns per row its `doc_id`, whether it is `contaminated`, its `leaks` and its `row_key`. A leak
+    Returns per row its `doc_id`, whether it is `contaminated`, and the array of its `leaks`. A leak
     is an `item_id` with the `score`, `start` and `end` (code points from 0, the end excluded) of its
     best copy, the first of equal ones; the best leak comes first, then the lower id. Case and
     punctuation are ignored, and texts are searched whole.
@@ -71,34 +72,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     rows each get the result, and items that share an id, or have none, count as one. With no items
     all documents are clean, and with no documents there are no rows.
     """
-    texts = keyed_texts(docs)
-
-    def leaks() -> DataFrame:
-        segments = _segments(benchmark, matching)
-        seeds = materialize(_rare_seeds(texts, segments, matching))
-        longest = segments.selectExpr("coalesce(max(words), 0)").first()[0]
-        # A copy that reaches the least score has room for only so many added words.
-        reach = int(longest * (1 + (1 - matching.min_score) * _MATCH / _EDIT))
-        search = partial(_seeded_passages, _sieve(seeds), matching.seed_words, reach)
-        schema = f"{texts.schema.toDDL()}, first bigint, seeds array<bigint>"
-        passages = texts.mapInArrow(search, schema)
-        passages = materialize(derive(passages, passage="unhex(md5(text))"))
-        copies = materialize(_aligned(passages, seeds, segments, matching))
-        placed = passages.select("row_key", "passage", "first").join(copies, "passage")
-        best = "min(struct(-score AS rank, item_id, first + start AS start, first + end AS end))"
-        per_item = placed.groupBy("row_key", "item_id").agg(*named(best=best))
-        in_order = "transform(array_sort(collect_list(best)), b -> struct(b.item_id, -b.rank, b.start, b.end))"
-        return per_item.groupBy("row_key").agg(*named(leaks=f"CAST({in_order} AS array<{_LEAK}>)"))
-
-    found = texts.select("row_key").join(materialize_last(docs.sparkSession, leaks), "row_key", "left")
-    return found.selectExpr(
-        "row_key.doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks", "row_key"
-    )
+    found = keyed_texts(docs).select("row_key").join(_leaks_by_row(docs, benchmark, matching), "row_key", "left")
+    return found.selectExpr("row_key.doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The documents, with all their columns, in which `find_leaks` finds no test item."""
-    return without_rows(docs, find_leaks(docs, benchmark, matching).where("contaminated"))
+    return without_rows(docs, _leaks_by_row(docs, benchmark, matching))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -120,6 +100,31 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return *divmod(int(best[stop]), scale), stop
 
 
+def _leaks_by_row(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The stored `leaks` of every `row_key` that has any."""
+    texts = keyed_texts(docs)
+
+    def leaks() -> DataFrame:
+        segments = _segments(benchmark, matching)
+        seeds = materialize(_rare_seeds(texts, segments, matching))
+        longest = segments.selectExpr("coalesce(max(words), 0)").first()[0]
+        # A copy that reaches the least score has room for only so many added words.
+        reach = int(longest * (1 + (1 - matching.min_score) * _MATCH / _EDIT))
+        sieve = Sieve.of(seeds, "seed", _SIEVE_BITS_PER_SEED).for_tasks()
+        search = partial(_seeded_passages, sieve, matching.seed_words, reach)
+        schema = f"{texts.schema.toDDL()}, first bigint, seeds array<bigint>"
+        passages = texts.mapInArrow(search, schema)
+        passages = materialize(derive(passages, passage="unhex(md5(text))"))
+        copies = materialize(_aligned(passages, seeds, segments, matching))
+        placed = passages.select("row_key", "passage", "first").join(copies, "passage")
+        best = "min(struct(-score AS rank, item_id, first + start AS start, first + end AS end))"
+        per_item = placed.groupBy("row_key", "item_id").agg(*named(best=best))
+        in_order = "transform(array_sort(collect_list(best)), b -> struct(b.item_id, -b.rank, b.start, b.end))"
+        return per_item.groupBy("row_key").agg(*named(leaks=f"CAST({in_order} AS array<{_LEAK}>)"))
+
+    return materialize_last(docs.sparkSession, leaks)
+
+
 def _segments(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The stored segments: `item_id`, `item_text`, its number of `words`, its n-grams as `seeds`, and a number."""
     items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{READABLE_TEXT} AS text").distinct()
@@ -131,7 +136,7 @@ def _segments(benchmark: DataFrame, matching: Matching) -> DataFrame:
 def _rare_seeds(texts: DataFrame, segments: DataFrame, matching: Matching) -> DataFrame:
     """Each `segment` with each `seed`, chosen by the surroundings of its n-grams in all documents."""
     ngrams = segments.selectExpr("segment", "explode(seeds) AS seed")
-    search = partial(_contexts, _sieve(ngrams), matching.seed_words)
+    search = partial(_contexts, Sieve.of(ngrams, "seed", _SIEVE_BITS_PER_SEED).for_tasks(), matching.seed_words)
     seen = texts.select("text").mapInArrow(search, "seed bigint, context bigint")
     counted = ngrams.join(seen.groupBy("seed").agg(*named(contexts="count(DISTINCT context)")), "seed", "left")
     ranked = derive(counted, rank="percent_rank() OVER (PARTITION BY segment ORDER BY contexts NULLS FIRST)")
@@ -149,26 +154,12 @@ def _aligned(passages: DataFrame, seeds: DataFrame, segments: DataFrame, matchin
     return spread.mapInArrow(partial(_align_pairs, matching), schema)
 
 
-def _sieve(seeds: DataFrame) -> Broadcast:
-    """A Bloom filter of bounded size over `seed`, with three bits in one word. It lets every seed through."""
-    bits = min(_MOST_SIEVE_BITS, 1 << (max(1, seeds.count()) * _SIEVE_BITS_PER_SEED).bit_length())
-    mask = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (40, 46, 52))
-    marked = seeds.selectExpr(f"int(seed & {bits // 64 - 1}) AS place", f"{mask} AS mask")
-    filled = marked.groupBy("place").agg(*named(mask="bit_or(mask)")).toArrow()
-    sieve = np.zeros(bits // 64, np.int64)
-    sieve[filled["place"].to_numpy()] = filled["mask"].to_numpy()
-    return seeds.sparkSession.sparkContext.broadcast(sieve)
-
-
 def _sift(words: Words, n: int, sieve: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first words and the hashes of the n-grams that pass the sieve."""
     hashes, is_whole = words.ngrams(n)
-    hashes = hashes.view(np.int64)
-    masks = sieve.take(hashes & (len(sieve) - 1))
-    places = np.flatnonzero((masks != 0) & is_whole)
-    for shift in (40, 46, 52):
-        places = places[masks[places] >> (hashes[places] >> shift & 63) & 1 == 1]
-    return places, hashes[places]
+    places = passing(sieve, hashes.view(np.int64))
+    places = places[is_whole[places]]
+    return places, hashes[places].view(np.int64)
 
 
 def _cut_items(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

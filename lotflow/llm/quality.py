@@ -8,15 +8,16 @@ tells trusted from unlabelled text (Garg et al., 2021).
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lotflow.functions.columns import derive, named
-from lotflow.llm.corpus import bounded_sample, keyed_texts
+from lotflow.functions.columns import named
+from lotflow.llm.corpus import READABLE_TEXT, bounded_sample, spare_name
 from lotflow.llm.words import Characters, all_characters, spaced_alphabet, text_chunks
 from lotflow.sources.scratch import materialize, short_lived_steps
 
@@ -46,11 +47,10 @@ class QualityModel:
     bias: float = 0.0
     prior: float = 0.5
 
-    @property
-    def score(self) -> str:
-        """The SQL for a score from 0 to 1."""
-        terms = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(self.weights, FEATURES, strict=True))
-        return f"1 / (1 + exp(-({terms} + {self.bias!r}D)))"
+    def score(self, prefix: str = "") -> str:
+        """The SQL for a score from 0 to 1, over columns that are named as the features after `prefix`."""
+        terms = (f"{weight!r}D * {prefix}{name}" for weight, name in zip(self.weights, FEATURES, strict=True))
+        return f"1 / (1 + exp(-({' + '.join(terms)} + {self.bias!r}D)))"
 
 
 def score_quality(
@@ -58,8 +58,8 @@ def score_quality(
 ) -> DataFrame:
     """Score each row of `doc_id` and `text`, learning from the documents whose `doc_id` is in `trusted`.
 
-    Returns `doc_id`, a `score` from 0 to 1 that depends on the whole text and nothing else, and
-    `row_key`. See `fit_quality_model` for the options.
+    Returns `doc_id` and a `score` from 0 to 1 that depends on the whole text and on nothing else of
+    the row. See `fit_quality_model` for the options.
 
     A null, empty or blank text scores 0. Repeated rows each get the score, and count once in training.
     A row without an id is never trusted. Without any trusted text, all others score 0.5. An empty
@@ -67,14 +67,19 @@ def score_quality(
     """
     features = materialize(quality_features(docs))
     model = fit_quality_model(features, trusted, prior, max_training_rows)
-    return features.selectExpr("row_key.doc_id", f"IF(has_words, {model.score}, 0) AS score", "row_key")
+    return features.selectExpr("doc_id", f"IF(has_words, {model.score()}, 0) AS score")
+
+
+def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
+    """The documents, with all their columns, that have words and score `threshold` or more. Nothing is shuffled."""
+    name = spare_name(docs, "features")
+    is_good = f"{name}.has_words AND {model.score(f'{name}.')} >= {threshold}D"
+    return docs.withColumn(name, _features()).where(is_good).drop(name)
 
 
 def quality_features(docs: DataFrame) -> DataFrame:
-    """Per row, its `row_key`, whether it `has_words`, and `FEATURES`: shares of its characters and words."""
-    texts = keyed_texts(docs)
-    columns = [texts.select("row_key").schema.toDDL(), "has_words boolean", *(f"{name} double" for name in FEATURES)]
-    return texts.mapInArrow(_measure, ", ".join(columns))
+    """Per row, its `doc_id`, whether it `has_words`, and `FEATURES`: shares of its characters and words."""
+    return docs.select("doc_id", _features().alias("features")).selectExpr("bigint(doc_id) AS doc_id", "features.*")
 
 
 def fit_quality_model(
@@ -86,7 +91,7 @@ def fit_quality_model(
     share of good text is `prior`, or else is estimated over all rows.
     """
     marks = trusted.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted").distinct()
-    marked = derive(features.where("has_words"), doc_id="row_key.doc_id").join(marks, "doc_id", "left")
+    marked = features.where("has_words").join(marks, "doc_id", "left")
     with short_lived_steps(features.sparkSession):
         corpus = materialize(marked.groupBy(*FEATURES).agg(*named(is_trusted="count(is_trusted) > 0")))
         positive, unlabelled = (
@@ -105,7 +110,7 @@ def _estimate_prior(corpus: DataFrame, ranking: QualityModel) -> float:
 
     The ratio is taken at the score where its upper confidence bound is least.
     """
-    binned = corpus.selectExpr(f"int(1000 * {ranking.score}) AS bin", "is_trusted").groupBy("bin")
+    binned = corpus.selectExpr(f"int(1000 * {ranking.score()}) AS bin", "is_trusted").groupBy("bin")
     bins = binned.agg(*named(rows="count(*)", trusted="count_if(is_trusted)")).toArrow().sort_by([("bin", "descending")])
     rows, trusted = (np.cumsum(bins[name].to_numpy()) for name in ("rows", "trusted"))
     rows_share, trusted_share = (counts[trusted > 0] / counts[-1] for counts in (rows, trusted))
@@ -154,9 +159,15 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features() -> Column:
+    fields = ", ".join(["has_words boolean", *(f"{name} double" for name in FEATURES)])
+    # Declared so, the optimizer doesn't measure a text a second time for a filter on the result.
+    return F.arrow_udf(_measure, fields).asNondeterministic()(F.expr(READABLE_TEXT))
+
+
+def _measure(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     alphabet, kind_of = spaced_alphabet(), _character_kinds()
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(pa.record_batch({"text": batch}) for batch in texts):
         characters = Characters.of(chunk["text"])
         kinds, words = kind_of.take(characters.codes), characters.words(alphabet)
         padded_length = np.diff(characters.bounds) + _PADDING_WORDS * _CHARACTERS_PER_WORD
@@ -173,7 +184,7 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         }
         for name, marks in marked.items():
             shares[name] = np.bincount(owners[marks], minlength=len(chunk)) / (words.sizes + _PADDING_WORDS)
-        yield pa.record_batch({"row_key": chunk["row_key"], "has_words": words.sizes > 0} | shares)
+        yield pa.record_batch({"has_words": words.sizes > 0} | shares).to_struct_array()
 
 
 def _seen_lately(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:

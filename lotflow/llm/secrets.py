@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.functions.columns import derive, literal, named
-from lotflow.llm.corpus import ROW_KEY, spare_name
+from lotflow.llm.corpus import ROW_KEY, divide, spare_name
 from lotflow.operators.joins import join_summary
 from lotflow.sources.scratch import materialize, materialize_last
 
@@ -76,12 +76,14 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mark: st
     between = derive(live, covered=f"max(end) OVER ({before})").groupBy("row_key")
     gap = "IF(covered > value_start, NULL, struct(coalesce(covered, 0) AS start, value_start AS end))"
     tail = "struct(max(end) AS start, bigint(NULL) AS end)"
-    kept = between.agg(F.expr(f"array_append(array_sort(collect_list({gap})), {tail})")).toDF(key, gaps)
+    kept = materialize(between.agg(*named(gaps=f"array_append(array_sort(collect_list({gap})), {tail})")))
     # A substring of UTF-8 is found by counting from the text's start. In an array, each gap costs only its length.
     piece = "array_join(slice(letters, int(gap.start) + 1, int(coalesce(gap.end, size(letters)) - gap.start)), '')"
     pieces = f"transform(array(split(text, '')), letters -> transform({gaps}, gap -> {piece}))[0]"
-    joined = docs.join(materialize(kept), F.expr(f"{ROW_KEY} = {key}"), "left")
-    return derive(joined, text=f"IF({gaps} IS NULL, text, array_join({pieces}, {literal(mark)}))").drop(key, gaps)
+    suspects, others = divide(docs, kept)
+    joined = suspects.join(kept.toDF(key, gaps), F.expr(f"{ROW_KEY} = {key}"), "left")
+    redacted = derive(joined, text=f"IF({gaps} IS NULL, text, array_join({pieces}, {literal(mark)}))")
+    return others.union(redacted.drop(key, gaps))
 
 
 def _secrets_by_row(docs: DataFrame, ownership: Ownership) -> DataFrame:
