@@ -11,12 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.functions.columns import derive
-from lotflow.llm.corpus import spare_name, without_rows
+from lotflow.llm.corpus import spare_name
 from lotflow.llm.decontamination import drop_contaminated
 from lotflow.llm.jaccard import drop_near_duplicates
 from lotflow.llm.jobs import QUALITY_THRESHOLD, SOURCE_OWNERSHIP, trusted_documents
 from lotflow.llm.packing import pack_documents
-from lotflow.llm.quality import score_quality
+from lotflow.llm.quality import drop_low_quality, fit_quality_model, quality_features
 from lotflow.llm.secrets import redact_secrets
 from lotflow.session import build_session
 from lotflow.sources.scratch import materialize_last, release
@@ -25,8 +25,8 @@ from lotflow.sources.tables import load_as_delivered
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, among them those with a null or blank text."""
-    scores = score_quality(docs, trusted_documents(spark, sf_dir))
-    return without_rows(docs, scores.where(f"score < {QUALITY_THRESHOLD}D"))
+    model = fit_quality_model(quality_features(docs), trusted_documents(spark, sf_dir))
+    return drop_low_quality(docs, model, QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
