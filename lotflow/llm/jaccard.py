@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from lotflow.functions.columns import derive, named
-from lotflow.llm.corpus import keyed_texts, once_each
+from lotflow.llm.corpus import divide, keyed_texts, once_each
 from lotflow.llm.links import TILE_ROWS, copy_classes, label_rows, link_in_blocks
 from lotflow.llm.sparse import SparseRows
 from lotflow.llm.words import Characters, spaced_alphabet, text_chunks
@@ -49,14 +49,14 @@ def jaccard_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, tile_row
     bound = Fraction(threshold).limit_denominator(10**6)
     if n < 1 or not 0 < bound <= 1:
         raise ValueError("n must be positive, and threshold above 0 and at most 1")
-    spark, texts = docs.sparkSession, keyed_texts(docs)
+    spark = docs.sparkSession
 
     def labelled() -> DataFrame:
-        sliced = materialize(_shingle_sets(texts, n, min(1.0, _SCREENED_SLACKS * (1 - bound))))
+        sliced = materialize(_shingle_sets(keyed_texts(docs), n, min(1.0, _SCREENED_SLACKS * (1 - bound))))
         rows = derive(sliced.drop("shingles"), id="row_key.doc_id")
         classes = copy_classes(rows, "row_key", "size")
         hopeful = materialize_last(spark, lambda: _screened(classes, sliced, bound))
-        nodes = materialize_last(spark, lambda: _blocked_rows(_incidence(texts, hopeful, n), bound))
+        nodes = materialize_last(spark, lambda: _blocked_rows(_incidence(docs, hopeful, n), bound))
         linked = link_in_blocks(nodes, partial(_overlap_test, bound), "size(columns)", tile_rows)
         columns = ["id AS doc_id", "size AS n_shingles", "component_id", "n_links", "row_key"]
         return label_rows(rows, classes, linked).selectExpr(*columns)
@@ -112,10 +112,11 @@ def _screened(classes: DataFrame, sliced: DataFrame, bound: Fraction) -> DataFra
     return counted.where(_suffices("size - coalesce(unshared, 0)", bound)).select("row_key", "node", "copies")
 
 
-def _incidence(texts: DataFrame, classes: DataFrame, n: int) -> DataFrame:
+def _incidence(docs: DataFrame, classes: DataFrame, n: int) -> DataFrame:
     """The classes' whole rows of the matrix: `node`, `copies`, `size` and one `shingle` per entry."""
-    chosen = texts.join(classes, "row_key").drop("row_key").dropDuplicates(["node"])
-    sets = materialize(_shingle_sets(chosen.repartition(task_count(texts.sparkSession), "node"), n, 1.0))
+    wanted, _ = divide(docs, classes)
+    chosen = keyed_texts(wanted).join(classes, "row_key").drop("row_key").dropDuplicates(["node"])
+    sets = materialize(_shingle_sets(chosen.repartition(task_count(docs.sparkSession), "node"), n, 1.0))
     return sets.selectExpr("node", "copies", "size", "explode(shingles) AS shingle")
 
 
