@@ -10,8 +10,8 @@ Payloads are shuffled once, to be attached at the end.
 
 from pyspark.sql import DataFrame
 
-from lotflow.functions.columns import derive, literal
-from lotflow.operators.groups import Groups
+from lotflow.functions.columns import derive, literal, named, union_all
+from lotflow.operators.groups import Groups, pin_keys
 from lotflow.operators.scans import last_before, scan
 from lotflow.sources.scratch import materialize, materialize_last
 
@@ -22,6 +22,9 @@ _NOT_UPDATED = (
     *("content-encoding", "content-length", "content-md5", "content-range", "content-type"),
 )
 
+# About the most revisits to which one task attaches the same payload.
+_REVISITS_PER_PART = 250
+
 _BLANK_LINE = "X'0D0A0D0A'"
 
 # The generic syntax of a URL: scheme, host, port, path and query. User and fragment are left out.
@@ -132,15 +135,25 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             "IF(outcome = 'resolved', original.capture, NULL) AS capture",
         )
 
-    revisits = materialize_last(records.sparkSession, matched)
-    # Stored, because Spark only divides a response with very many revisits among tasks if no aggregate feeds the join.
-    payloads = materialize_last(
-        records.sparkSession,
-        lambda: described.selectExpr("inline(filter(array(struct(capture, payload)), kept -> is_full))")
-        .dropDuplicates(["capture"])
-        .join(revisits.select("capture").distinct(), "capture", "semi"),
-    )
-    return revisits.join(payloads, "capture", "left").drop("capture")
+    # A generator rather than a filter, which the optimizer would push down into a second parse of each record.
+    payloads = described.selectExpr("inline(filter(array(struct(capture, payload)), kept -> is_full))")
+    return _with_payloads(materialize_last(records.sparkSession, matched), payloads)
+
+
+def _with_payloads(revisits: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Replace each revisit's `capture` by that capture's `payload`. One with many revisits is salted."""
+    resolved = revisits.where("capture IS NOT NULL")
+    needed = resolved.groupBy("capture").agg(*named(parts=f"ceil(count(*) / {_REVISITS_PER_PART})"))
+    busy = pin_keys(needed.where("parts > 1"))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        sized = derive(rows, parts="1L") if busy is None else rows.join(busy, "capture", "left").fillna({"parts": 1})
+        return derive(sized, salt=salt).drop("parts")
+
+    wanted = salted(resolved, "pmod(xxhash64(record_id, warc_date, spark_partition_id()), parts)")
+    offered = salted(payloads, "explode(sequence(0, parts - 1))").dropDuplicates(["capture", "salt"])
+    attached = wanted.join(offered, ["capture", "salt"])
+    return union_all([revisits.where("capture IS NULL"), attached]).drop("capture", "salt")
 
 
 def _header(headers: str, name: str) -> str:

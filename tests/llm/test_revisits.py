@@ -84,6 +84,8 @@ def test_the_latest_earlier_full_response_is_found_also_for_a_busy_url(spark, li
     draw = random.Random(0)
     kinds = ["full", "revisit", "revisit", "missing", "truncated"]
     visits = [(f"r{n:03}", f"http://{max(0, draw.randrange(-9, 20))}.example", draw.randrange(60), draw.choice(kinds)) for n in range(400)]
+    visits += [("first", "http://busy.example", 0, "full")]
+    visits += [(f"b{n}", "http://busy.example", n % 60, "revisit") for n in range(700)]
     records, expected = [], Counter()
     for name, url, minute, kind in visits:
         if kind == "revisit":
