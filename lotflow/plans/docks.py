@@ -1,33 +1,32 @@
 """Planning when a branch can ship only so many units over all items together.
 
-The dock is a fourth ledger, and the only one that items share. Items take their turns by unit value,
-highest first, so scarce dock space goes to the stock that ties up the most money; within an item
-the usual order holds. A need that a full dock can't serve passes to the next sender.
-
-Shared docks join all candidates into one sequence, which is allocated exactly, block by block.
+Items are planned side by side as if docks had no limit. Each dock then accepts its moves by unit
+value, highest first, so scarce space goes to the stock that ties up the most money. The items that
+lost units plan those again among the docks that have room, behind what these have accepted. Every
+pass but the last fills a dock, so the passes don't grow with the number of items.
 """
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.functions.columns import derive, named
-from lotflow.kernels.ledgers import Ledger
-from lotflow.operators.allocation import allocate_table
+from lotflow.functions.columns import derive, each, named, union_all
+from lotflow.kernels.ledgers import RANK
 from lotflow.operators.candidates import planning_model, prepare_lots
-from lotflow.operators.joins import join_summary
-from lotflow.operators.moves import GUARDED, coerce_numeric
+from lotflow.operators.groups import Groups
+from lotflow.operators.joins import join_summary, sharing_keys
+from lotflow.operators.remainders import AS_RANKED, carried_ledger, left_after, serve_candidates, usable_candidates
+from lotflow.operators.scans import scan, sum_before
 from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, POSITION
 from lotflow.sources.extracts import Extracts, load_extracts
+from lotflow.sources.scratch import materialize, release
 from lotflow.sources.tables import EXTRACT_DATE
 
-_DOCK_LEDGER = Ledger("dock", ["source_branch"], "dock_limit", "greatest(dock_limit, 0D)")
-_RULES = replace(GUARDED, ledgers=[*GUARDED.ledgers, _DOCK_LEDGER], order=["unit_value desc", *ITEM, *GUARDED.order])
+_LEDGERS = [carried_ledger("dock", ["source_branch"]), *AS_RANKED.ledgers]
 
 
 def share_docks(extracts: Extracts, dock_limits: DataFrame, run_date: date) -> DataFrame:
-    """The guarded plan within `dock_limits`, a table of `branch_code` and `dock_limit`.
+    """A guarded plan within `dock_limits`, a table of `branch_code` and `dock_limit`.
 
     A branch that isn't listed has no limit. Each move shows its item's `unit_value`, its sender's
     `dock_limit`, and `dock_left`, the space that remains after it.
@@ -39,9 +38,27 @@ def share_docks(extracts: Extracts, dock_limits: DataFrame, run_date: date) -> D
     docks = dock_limits.groupBy("branch_code").agg(*named(dock_limit="min(double(dock_limit))"))
     lots = join_summary(join_summary(lots, values, ITEM, "left"), docks, ["branch_code"], "left")
     carried = ["source_unit_value AS unit_value", "coalesce(source_dock_limit, double('inf')) AS dock_limit"]
-    queue = coerce_numeric(planning_model(Extracts(lots, demand, lanes), run_date, carried).rows())
-    columns = [*MOVE_KEY, MOVE_QTY, "unit_value", "dock_limit", "dock_left"]
-    return derive(allocate_table(queue, _RULES, columns, moves_only=True), dock_left=f"dock_left - {MOVE_QTY}")
+    stored = usable_candidates(planning_model(Extracts(lots, demand, lanes), run_date, carried), "unit_value", "dock_limit")
+    candidates, passes = derive(stored, dock_capacity="greatest(dock_limit, 0D)"), []
+    while not passes or not candidates.isEmpty():
+        passes.append(_load_docks(materialize(serve_candidates(candidates))))
+        unserved = sharing_keys(candidates, passes[-1].where(f"{MOVE_QTY} < asked_qty"), ITEM)
+        candidates = left_after(unserved, passes[-1], _LEDGERS)
+        release(stored)
+        stored = candidates
+    moves = union_all(passes).where(f"{MOVE_QTY} > 0").groupBy(*MOVE_KEY)
+    return moves.agg(*each("sum", MOVE_QTY), *each("min", "unit_value", "dock_limit", "dock_left"))
+
+
+def _load_docks(proposed: DataFrame) -> DataFrame:
+    """Cut stored moves down to the room that their dock has at their turn, and store them in their place."""
+    queues = Groups.of(proposed, ["source_branch"])
+    queued = scan(queues, ["unit_value desc", *ITEM, RANK], ahead=sum_before(MOVE_QTY)).rows()
+    granted = f"least({MOVE_QTY}, room)"
+    with_room = derive(queued, room="IF(dock_capacity > ahead, dock_capacity - ahead, 0D)")
+    loaded = materialize(derive(with_room, asked_qty=MOVE_QTY, dock_left=f"room - {granted}", **{MOVE_QTY: granted}))
+    release(proposed)
+    return loaded
 
 
 def limits_from_stock(supply: DataFrame, share: float) -> DataFrame:

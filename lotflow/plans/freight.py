@@ -7,22 +7,25 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.functions.calendar import midnight, within_days
-from lotflow.functions.columns import derive, named
+from lotflow.functions.columns import derive, each, named, union_all
 from lotflow.operators.candidates import planning_model
 from lotflow.operators.joins import join_summary, sharing_keys
 from lotflow.operators.moves import GUARDED, choose_moves
+from lotflow.operators.remainders import AS_RANKED, left_after, serve_candidates, usable_candidates
 from lotflow.operators.scans import exact_median
-from lotflow.plans.standard import guarded_moves
 from lotflow.reports.orders import TRANSIT_HOURS
-from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, POSITION, ROUTE
+from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, POSITION, QTY_TOLERANCE, ROUTE
 from lotflow.sources.extracts import Extracts, load_extracts
-from lotflow.sources.scratch import materialize
+from lotflow.sources.scratch import materialize, release
 from lotflow.sources.tables import EXTRACT_DATE, load
 
 logger = logging.getLogger(__name__)
 
 _MOVE = [*MOVE_KEY, MOVE_QTY]
 
+# Routes that are yet to be opened, from the one that could carry most, and then the routes in use.
+_FULLEST_ROUTE_FIRST = replace(AS_RANKED, order=["is_in_use", "shipment_qty desc", *ROUTE, *AS_RANKED.order])
+
 
 def usual_transit_days(orders: DataFrame, run_date: date) -> DataFrame:
     """Per route, `transit_days`: the median time of its deliveries before the run date, rounded up."""
@@ -67,27 +70,62 @@ def without_returns(extracts: Extracts, orders: DataFrame, run_date: date, days:
 def consolidate_shipments(extracts: Extracts, run_date: date, least_units: float) -> DataFrame:
     """A guarded plan in which every route in use carries `least_units` or more, as its `shipment_qty`.
 
-    Routes that carry less are closed for good, and their stock and needs turn to the open ones.
-    That can drain another route, so it is repeated until none falls short. Closing a route that an
-    item doesn't use can't change its moves, so each pass plans only the items that lost one.
+    Routes that carry less are closed, and their stock and needs turn to the open ones. What is then
+    left over reopens every route that it can fill. In the end no route in use could take more, and no
+    other could reach the minimum.
     """
-    supply, demand, lanes = extracts.for_planning()
-    moves = materialize(guarded_moves(extracts, run_date))
+    candidates = usable_candidates(planning_model(extracts, run_date), MOVE_QTY)
+    moves = _reopen_routes(candidates.drop(MOVE_QTY), _close_thin_routes(candidates, least_units), least_units)
+    return join_summary(moves.groupBy(*MOVE_KEY).agg(*each("sum", MOVE_QTY)), _shipments(moves), ROUTE).select(
+        *_MOVE, "shipment_qty"
+    )
+
+
+def _shipments(moves: DataFrame) -> DataFrame:
+    return moves.groupBy(*ROUTE).agg(*named(shipment_qty=f"sum({MOVE_QTY})"))
+
+
+def _close_thin_routes(planned: DataFrame, least_units: float) -> DataFrame:
+    """Close routes until none falls short; closing one can drain another.
+
+    Closing a route that an item doesn't use can't change its moves, so a pass plans only the items that lost one.
+    """
+    moves = materialize(planned.where(f"{MOVE_QTY} > 0").select(*_MOVE))
     while True:
-        shipments = moves.groupBy(*ROUTE).agg(*named(shipment_qty=f"sum({MOVE_QTY})"))
-        open_routes = materialize(shipments.where(f"shipment_qty >= {least_units}"))
+        open_routes = materialize(_shipments(moves).where(f"shipment_qty >= {least_units}"))
         stranded = materialize(moves.join(open_routes, ROUTE, "anti").select(*ITEM).distinct())
         if stranded.isEmpty():
-            return moves.join(open_routes, ROUTE).select(*_MOVE, "shipment_qty")
+            return moves
         logger.info("planning the items of the routes that fell short again")
-        again = Extracts(sharing_keys(supply, stranded, ITEM), sharing_keys(demand, stranded, ITEM), lanes)
-        moves = materialize(moves.join(stranded, ITEM, "anti").unionByName(_along(open_routes, again, run_date)))
+        again = sharing_keys(planned.drop(MOVE_QTY), stranded, ITEM).join(open_routes, ROUTE, "semi")
+        replanned = materialize(moves.join(stranded, ITEM, "anti").unionByName(serve_candidates(again).select(*_MOVE)))
+        release(moves, open_routes, stranded)
+        moves = replanned
+
 
+def _reopen_routes(candidates: DataFrame, moves: DataFrame, least_units: float) -> DataFrame:
+    """Add to `moves` from what they leave, on routes that are in use or that the leftovers could fill.
 
-def _along(routes: DataFrame, extracts: Extracts, run_date: date) -> DataFrame:
-    is_open = routes.selectExpr(*ROUTE, "true AS is_open")
-    model = planning_model(extracts, run_date).map(lambda rows: rows.join(is_open, ROUTE, "left"))
-    return choose_moves(model, replace(GUARDED, eligible="is_open"), _MOVE)
+    The route that could carry most goes first, so every pass opens at least that one.
+    """
+    parts, left = [moves], left_after(candidates, moves)
+    while True:
+        pairs = left.dropDuplicates(MOVE_KEY).groupBy(*ITEM, *ROUTE)
+        most = "least(sum(lot_capacity), min(source_capacity), min(destination_capacity))"
+        in_use = derive(union_all(parts).select(*ROUTE).distinct(), is_in_use="true")
+        routes = _shipments(pairs.agg(*named(**{MOVE_QTY: most}))).join(in_use, ROUTE, "left").fillna(False)
+        hopeful = materialize(routes.where(f"is_in_use OR shipment_qty >= {least_units}"))
+        if hopeful.isEmpty():
+            return union_all(parts)
+        logger.info("offering the leftovers to the routes that they could fill")
+        offered = left.join(hopeful, ROUTE)
+        tried = materialize(serve_candidates(offered, _FULLEST_ROUTE_FIRST))
+        filled = _shipments(tried).where(f"shipment_qty >= {least_units - QTY_TOLERANCE}").select(*ROUTE)
+        accepted = filled.union(hopeful.where("is_in_use").select(*ROUTE))
+        parts.append(materialize(join_summary(tried, accepted, ROUTE, "semi").select(*_MOVE)))
+        remaining = left_after(offered.select(*left.columns), parts[-1])
+        release(left, hopeful, tried)
+        left = remaining
 
 
 def plan_arriving_in_time(

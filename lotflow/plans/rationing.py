@@ -3,48 +3,45 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.functions.columns import named
+from lotflow.functions.columns import each, named
+from lotflow.kernels.ledgers import RANK
+from lotflow.kernels.shares import share_items
 from lotflow.operators.candidates import planning_model
+from lotflow.operators.groups import map_groups
 from lotflow.operators.joins import join_summary
-from lotflow.operators.moves import GUARDED, allocate_candidates, choose_moves
-from lotflow.schema import DESTINATION, ITEM, MOVE_KEY, MOVE_QTY
+from lotflow.operators.remainders import AS_RANKED, carried_ledger, serve_candidates, usable_candidates
+from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, ROUTE
 from lotflow.sources.extracts import Extracts, load_extracts
 from lotflow.sources.tables import EXTRACT_DATE
 
-
-def equal_rations(receivers: DataFrame) -> DataFrame:
-    """Per item, the least whole `ration` at which its receivers could still take all that they `received`.
-
-    A receiver takes the smaller of its `need` and the ration, so what small needs leave is divided
-    among the larger ones. `receivers` has one row per position, which bounds these windows.
-    """
-    item = Window.partitionBy(*ITEM)
-    smaller = item.orderBy("need").rowsBetween(Window.unboundedPreceding, -1)
-    units_left = F.sum("received").over(item) - F.zeroifnull(F.sum("need").over(smaller))
-    receivers_left = F.count("*").over(item) - F.count("*").over(smaller)
-    shares = receivers.withColumn("share", units_left / receivers_left)
-    return shares.groupBy(*ITEM).agg(*named(ration="double(ceil(max(nanvl(share, 0D))))"))
+_BY_ROUTE = replace(AS_RANKED, ledgers=[AS_RANKED.ledgers[0], carried_ledger("route", [*ITEM, *ROUTE])])
 
 
 def ration_scarce_items(extracts: Extracts, run_date: date) -> DataFrame:
-    """The guarded plan with no receiver getting more than its item's `ration`.
+    """A plan within the guarded capacities that gives every receiver its `ration` of each item.
 
-    An item with enough for everyone keeps its moves. A scarce one may move fewer units than before,
-    where the only stock left for a branch's ration is its own.
+    Rations are equal, and odd units go one each to the best receivers. A branch gets less only if it
+    needs less, or if the other branches hold no more; no unit that could move stays behind. The
+    shares are routed between branches, and each route then takes its lots in the usual order. An item
+    that the guarded plan already shares in this way keeps its moves.
     """
-    supply, demand, lanes = extracts.for_planning()
-    columns = [*DESTINATION, "destination_capacity", MOVE_QTY]
-    greedy = allocate_candidates(planning_model(extracts, run_date), GUARDED, columns)
-    receivers = greedy.groupBy(*DESTINATION).agg(*named(need="max(destination_capacity)", received=f"sum({MOVE_QTY})"))
-    rationed_demand = join_summary(demand, equal_rations(receivers).where("ration > 0"), ITEM)
-    model = planning_model(Extracts(supply, rationed_demand, lanes), run_date, ["destination_ration AS ration"])
-
-    lot, source, destination = GUARDED.ledgers
-    rationed = replace(destination, opening=f"least({destination.opening}, ration)")
-    return choose_moves(model, replace(GUARDED, ledgers=[lot, source, rationed]), [*MOVE_KEY, MOVE_QTY, "ration"])
+    candidates = usable_candidates(planning_model(extracts, run_date), MOVE_QTY)
+    capacities = (ledger.stated for ledger in AS_RANKED.ledgers)
+    pairs = candidates.groupBy(*MOVE_KEY).agg(*each("min", RANK, *capacities), *each("sum", MOVE_QTY))
+    routes = pairs.groupBy(*ITEM, *ROUTE).agg(
+        *each("min", RANK),
+        *named(
+            stock="least(sum(lot_capacity), min(source_capacity))",
+            need="min(destination_capacity)",
+            greedy_qty=f"sum({MOVE_QTY})",
+        ),
+    )
+    schema = routes.selectExpr(*ITEM, *ROUTE, "need AS route_capacity", "need AS ration").schema
+    shares = map_groups(routes, ITEM, share_items, schema, [RANK])
+    routed = join_summary(candidates.drop(MOVE_QTY), shares, [*ITEM, *ROUTE])
+    return serve_candidates(routed, _BY_ROUTE).select(*MOVE_KEY, MOVE_QTY, "ration")
 
 
 def plan_fair_share(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:

@@ -11,8 +11,8 @@ from lotflow.kernels.ledgers import Ledger
 from lotflow.operators.candidates import planning_model, prepare_lots, prepare_needs
 from lotflow.operators.groups import Groups
 from lotflow.operators.joins import join_summary
-from lotflow.operators.moves import GUARDED, STANDARD, choose_moves
-from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, POSITION
+from lotflow.operators.moves import GUARDED, LOT_LEDGER, STANDARD, choose_moves
+from lotflow.schema import ITEM, LOT, MOVE_KEY, MOVE_QTY, POSITION
 from lotflow.session import run_together
 from lotflow.sources.extracts import Extracts, load_extracts
 from lotflow.sources.tables import EXTRACT_DATE, load
@@ -46,20 +46,22 @@ def in_whole_packs(model: Groups, pack_size: int) -> DataFrame:
 def net_of_reserved(extracts: Extracts, outbound: DataFrame, inbound: DataFrame, run_date: date) -> DataFrame:
     """Plan with senders' and receivers' capacities lowered, but not below 0.
 
-    `outbound` and `inbound` give the `reserved` units per position. They are joined to the extracts,
-    which are much smaller than the candidates.
+    `outbound` and `inbound` give the `reserved` units per position, and may bound the capacity that
+    these come off by a column `held`. They are joined to the extracts, which are much smaller than the candidates.
     """
     supply, demand, lanes = extracts.for_planning()
+    outbound, inbound = (side if "held" in side.columns else derive(side, held="double(NULL)") for side in (outbound, inbound))
     supply, demand = run_together(
         supply.sparkSession,
         lambda: join_summary(supply, outbound, POSITION, "left"),
         lambda: join_summary(demand, inbound, POSITION, "left"),
     )
-    model = planning_model(Extracts(supply, demand, lanes), run_date, ["source_reserved", "destination_reserved"])
+    carried = ["source_reserved", "source_held", "destination_reserved", "destination_held"]
+    model = planning_model(Extracts(supply, demand, lanes), run_date, carried)
 
     def lowered(ledger: Ledger) -> Ledger:
-        reserved = f"coalesce({ledger.name}_reserved, 0D)"
-        return replace(ledger, opening=f"IF({ledger.stated} > {reserved}, {ledger.stated} - {reserved}, 0D)")
+        most, reserved = f"least({ledger.stated}, {ledger.name}_held)", f"coalesce({ledger.name}_reserved, 0D)"
+        return replace(ledger, opening=f"IF({most} > {reserved}, {most} - {reserved}, 0D)")
 
     lot, source, destination = GUARDED.ledgers
     return choose_moves(model, replace(GUARDED, ledgers=[lot, lowered(source), lowered(destination)]), _MOVE)
@@ -82,14 +84,17 @@ def net_of_open_orders(extracts: Extracts, orders: DataFrame, run_date: date) ->
 def net_of_own_need(extracts: Extracts, run_date: date) -> DataFrame:
     """Let a branch cover its need from its own surplus first, and plan only with what remains of either.
 
-    The smaller of its two greatest stated limits comes off both, so it never both sends and receives.
+    Its surplus is what its lots hold, within its send limit; of a lot's disagreeing rows, the least
+    counts. The smaller of surplus and need comes off both, so it never both sends and receives.
     """
     supply, demand, _ = extracts.for_planning()
-    offers = prepare_lots(supply).groupBy(*POSITION).agg(*named(offered="max(max_available_to_move)"))
+    lots = prepare_lots(supply).groupBy(*LOT)
+    lots = lots.agg(*named(units=f"greatest(min({LOT_LEDGER.opening}), 0D)", most="max(max_available_to_move)"))
+    offers = lots.groupBy(*POSITION).agg(*named(held="least(sum(units), coalesce(max(most), 0D))"))
     needs = prepare_needs(demand).groupBy(*POSITION).agg(*named(wanted="max(max_available_to_receive)"))
-    both = offers.join(needs, POSITION).where("offered > 0 AND wanted > 0")
-    kept = both.selectExpr(*POSITION, "least(offered, wanted) AS reserved")
-    return net_of_reserved(extracts, kept, kept, run_date)
+    both = offers.join(needs, POSITION).where("wanted > 0")
+    kept = both.selectExpr(*POSITION, "held", "greatest(least(held, wanted), 0D) AS reserved")
+    return net_of_reserved(extracts, kept, kept.drop("held"), run_date)
 
 
 def trial_plan(extracts: Extracts, run_date: date, share: float, seed: int = 0) -> DataFrame:

@@ -12,26 +12,32 @@ from lotflow.operators.candidates import planning_model
 from lotflow.operators.groups import Groups
 from lotflow.operators.moves import GUARDED, MERITS, allocate_candidates
 from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, QTY_TOLERANCE, SOURCE, SOURCE_LOT
-from lotflow.sources.extracts import load_extracts
+from lotflow.sources.extracts import Extracts, load_extracts
 from lotflow.sources.scratch import materialize
 from lotflow.sources.tables import EXTRACT_DATE
 
 
-def held_back_stock(model: Groups) -> DataFrame:
+def held_back_stock(extracts: Extracts, run_date: date) -> DataFrame:
     """Senders whose limit the guarded plan uses up while they have stock that other branches still lack.
 
     `held_back_qty` is what the sender could add to the plan, with every other move unchanged, if its
     limit alone were lifted. Senders of one item may count the same need, so it doesn't add up.
+
+    A lot's capacity is itself capped by the limit, so its spare stock is counted from its unsold
+    units: the least that its rows state, but no fewer than the plan took it to have.
     """
-    balances = ["source_capacity", "source_spare", "lot_spare", "destination_spare"]
+    model = planning_model(extracts, run_date, ["source_net_available_after_unallocated_so AS unsold"])
+    balances = ["source_capacity", "source_spare", "lot_capacity", "lot_spare", "destination_spare", "unsold"]
     allocated = allocate_candidates(model, GUARDED, [*MOVE_KEY, *balances])
     at_limit = allocated.where(f"source_capacity > 0 AND source_spare <= {QTY_TOLERANCE}")
     lots_and_receivers = at_limit.groupingSets([SOURCE_LOT, [*SOURCE, "destination_branch"]], *MOVE_KEY)
-    senders = lots_and_receivers.agg(*each("max", *balances)).groupBy(*SOURCE)
+    senders = lots_and_receivers.agg(*each("min", *balances)).groupBy(*SOURCE)
+    spare = "lot_spare + IF(unsold > lot_capacity, unsold - lot_capacity, 0D)"
+    is_pickable = "lot_number IS NOT NULL AND inventory_location_code IS NOT NULL"
     return senders.agg(
         *named(
             send_limit="max(source_capacity)",
-            spare_stock_qty="sum(lot_spare) FILTER (WHERE destination_branch IS NULL)",
+            spare_stock_qty=f"sum({spare}) FILTER (WHERE {is_pickable})",
             open_need_qty="sum(destination_spare) FILTER (WHERE destination_branch IS NOT NULL)",
             held_back_qty="least(spare_stock_qty, open_need_qty)",
         )
@@ -72,7 +78,7 @@ def tie_dependence(model: Groups) -> DataFrame:
 
 def binding_send_limits(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
     """Find the send limits that keep stock from branches that need it, to decide which to review."""
-    return held_back_stock(planning_model(load_extracts(spark, data_dir), run_date))
+    return held_back_stock(load_extracts(spark, data_dir), run_date)
 
 
 def tie_break_exposure(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:

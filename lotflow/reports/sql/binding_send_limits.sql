@@ -1,9 +1,15 @@
--- uses: guarded_candidates, plan_moves_guarded, destination_fill
-WITH stock AS (
-    SELECT sku_number, sku_source, source_branch, source_capacity AS send_limit, sum(lot_capacity) AS held
+-- uses: guarded_candidates, prepare_supply, plan_moves_guarded, destination_fill
+WITH lots AS (
+    SELECT sku_number, sku_source, branch_code AS source_branch, lot_number, inventory_location_code,
+           min(net_available_after_unallocated_so) AS unsold
+    FROM prepare_supply GROUP BY ALL
+), stock AS (
+    SELECT sku_number, sku_source, source_branch, source_capacity AS send_limit,
+           sum(greatest(lot_capacity, unsold)) AS held
     FROM (SELECT DISTINCT sku_number, sku_source, source_branch, lot_number, inventory_location_code,
                  source_capacity, lot_capacity
           FROM guarded_candidates)
+    NATURAL JOIN lots
     GROUP BY ALL
 ), shipped AS (
     SELECT sku_number, sku_source, source_branch, sum(optimized_move_qty) AS sent FROM plan_moves_guarded GROUP BY ALL

@@ -80,3 +80,22 @@ def best_total(candidates: Iterable[dict], score) -> float:
         for tail, head in path:
             room[tail, head] -= amount
             room[head, tail] += amount
+
+
+def totals(plan: dict[tuple, float], columns) -> dict[tuple, float]:
+    """A plan's units by some of the columns of its keys."""
+    sums = defaultdict(float)
+    for move, units in plan.items():
+        sums[key_of(dict(zip(MOVE_KEY, move)), columns)] += units
+    return sums
+
+
+def leftovers(plan: dict[tuple, float], candidates: Iterable[dict], ledgers=LEDGERS) -> list[dict]:
+    """Each candidate that could still take units after a plan, with its `<ledger>_left`. None may be overdrawn."""
+    drawn, still_open = {name: totals(plan, keys) for name, keys in ledgers.items()}, []
+    for row in {key_of(row): row for row in candidates}.values():
+        left = {f"{name}_left": row[f"{name}_capacity"] - drawn[name][key_of(row, ledgers[name])] for name in ledgers}
+        assert min(left.values()) >= 0
+        if min(left.values()) > 0:
+            still_open.append(row | left)
+    return still_open

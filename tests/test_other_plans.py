@@ -90,15 +90,18 @@ def test_dock_limits_are_a_share_of_what_a_branch_may_move(spark):
     assert limits_from_stock(table(spark, "supply_lots", lots), 0.25).collect() == [("A", 12)]
 
 
-def test_shared_docks_equal_one_sequential_pass_over_all_items(spark, awkward_dir, awkward_sql):
-    moves = plan_shared_dock_limits(spark, awkward_dir, share=0.25).collect()
-    limits = dict(limits_from_stock(spark.read.parquet(f"{awkward_dir}/supply_lots.parquet"), 0.25).collect())
-    priced = [row for row in awkward_sql.table("prepare_supply").to_pylist() if (row["unit_cost_pmar_amount"] or 0) > 0]
-    values = {item: min(row["unit_cost_pmar_amount"] for row in rows) for item, rows in by_item(priced).items()}
-    queue = [row | {"dock_capacity": limits[row["source_branch"]]} for row in awkward_sql.guarded_candidates()]
-    queue.sort(key=lambda row: (-values.get(key_of(row, ITEM), 0), key_of(row, ITEM)))
-    assert quantities(moves) == brute_force.greedy(queue, brute_force.LEDGERS | {"dock": ["source_branch"]})
-    assert quantities(moves) != brute_force.greedy(queue)
+@pytest.mark.parametrize("sample", ["awkward", "medium"])
+def test_no_dock_is_overfilled_and_no_candidate_could_take_more(spark, request, sample):
+    data_dir, sql = request.getfixturevalue(f"{sample}_dir"), request.getfixturevalue(f"{sample}_sql")
+    moves = plan_shared_dock_limits(spark, data_dir, share=0.25).collect()
+    limits = dict(limits_from_stock(spark.read.parquet(f"{data_dir}/supply_lots.parquet"), 0.25).collect())
+    queue = [row | {"dock_capacity": limits[row["source_branch"]]} for row in sql.guarded_candidates()]
+    plan = quantities(moves)
+    brute_force.assert_within_capacities(plan, queue)
+    assert len(plan) == len(moves) and plan != brute_force.greedy(queue)
+    assert brute_force.leftovers(plan, queue, brute_force.LEDGERS | {"dock": ["source_branch"]}) == []
+    for (branch,), load in brute_force.totals(plan, ["source_branch"]).items():
+        assert min(row.dock_left for row in moves if row.source_branch == branch) == limits[branch] - load
 
 
 def test_netting_leaves_no_branch_both_sending_and_receiving(spark, awkward_dir, awkward_sql):

@@ -1,19 +1,19 @@
 """Plans under rationing and freight rules, on cases worked out by hand and against brute force."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
 
 from lotflow.operators.candidates import planning_model
 from lotflow.plans.freight import arriving_in_time, plan_minimum_shipment, usual_transit_days, without_returns
-from lotflow.plans.rationing import ration_scarce_items
-from lotflow.plans.variants import in_whole_packs
-from lotflow.reports.sensitivity import held_back_stock, tie_dependence
-from lotflow.schema import MOVE_QTY, ROUTE
+from lotflow.plans.rationing import plan_fair_share, ration_scarce_items
+from lotflow.plans.variants import in_whole_packs, net_of_own_need, plan_net_of_own_need
+from lotflow.reports.sensitivity import binding_send_limits, held_back_stock, tie_dependence
+from lotflow.schema import DESTINATION, ITEM, LOT, MOVE_QTY, POSITION, ROUTE, SOURCE, SOURCE_LOT
 from tests import brute_force
-from tests.brute_force import key_of, quantities
+from tests.brute_force import by_item, key_of, leftovers, quantities, totals
 from tests.samples import RUN_DATE, RUN_START, extracts, lot, need, table, write_tables
 
 
@@ -38,6 +38,54 @@ def test_a_scarce_item_is_shared_equally_after_the_small_needs(spark, stock, exp
     assert shipped(moves) == [("A", branch, units) for branch, units in zip("BCD", expected)]
 
 
+def test_eleven_units_for_ten_equal_needs_starve_nobody(spark):
+    needs = [need(f"B{place}", 5.0, score=-float(place)) for place in range(10)]
+    moves = ration_scarce_items(extracts(spark, [lot("A", units=11)], needs), RUN_DATE)
+    assert [units for *_, units in shipped(moves)] == [2, *[1] * 9]
+
+
+def test_no_receiver_is_left_with_only_its_own_stock(spark):
+    given = extracts(spark, [lot("A", days=9), lot("B", days=1)], [need("B"), need("C", score=2.0)])
+    assert shipped(ration_scarce_items(given, RUN_DATE)) == [("A", "B", 10), ("B", "C", 10)]
+
+
+@pytest.fixture(params=["awkward", "medium"])
+def sample(request):
+    return request.getfixturevalue(f"{request.param}_dir"), request.getfixturevalue(f"{request.param}_sql")
+
+
+def test_no_receiver_that_could_get_more_has_two_units_fewer_than_another(spark, sample):
+    data_dir, sql = sample
+    plan, candidates = quantities(plan_fair_share(spark, data_dir).collect()), sql.guarded_candidates()
+    brute_force.assert_within_capacities(plan, candidates)
+    received = totals(plan, DESTINATION)
+    for rows in by_item(candidates).values():
+        stock = Counter()
+        for row in {key_of(row, SOURCE_LOT): row for row in rows}.values():
+            stock[key_of(row, SOURCE)] = min(stock[key_of(row, SOURCE)] + row["lot_capacity"], row["source_capacity"])
+        needs = {key_of(row, DESTINATION): row["destination_capacity"] for row in rows}
+        amounts = [received[branch] for branch in needs]
+        for branch, wanted in needs.items():
+            if received[branch] < min(wanted, stock.total() - stock[branch]):
+                assert sum(amounts) == stock.total() and received[branch] >= max(amounts) - 1
+
+
+def test_stock_that_covers_a_branch_s_own_need_is_not_shipped_too(spark):
+    needs = [need("A", 10.0), need("B", 50.0)]
+    assert shipped(net_of_own_need(extracts(spark, [lot("A", limit=50.0)], needs), RUN_DATE)) == []
+    more = [lot("A", units=4, limit=50.0), lot("C", units=8)]
+    assert shipped(net_of_own_need(extracts(spark, more, needs), RUN_DATE)) == [("C", "A", 6), ("C", "B", 2)]
+
+
+def test_a_branch_that_ships_keeps_enough_for_its_own_need(spark, medium_dir, medium_sql):
+    units = {key_of(row, LOT): row["feasible_move_qty_row"] or 0 for row in medium_sql.table("prepare_supply").to_pylist()}
+    held = totals({key: max(each, 0) for key, each in units.items()}, SOURCE)
+    sent = totals(quantities(plan_net_of_own_need(spark, medium_dir).collect()), SOURCE)
+    needs = [row for row in medium_sql.table("prepared_demand").to_pylist() if (row["max_available_to_receive"] or 0) > 0]
+    kept = [held[key] - sent[key] - row["max_available_to_receive"] for row in needs if (key := key_of(row, POSITION)) in sent]
+    assert kept and min(kept) >= 0
+
+
 def test_odd_units_of_a_pack_stay_behind(spark):
     given = extracts(spark, [lot("A", units=20, limit=math.inf)], [need("B", 11.0, score=2.0), need("C", 50.0)])
     assert shipped(in_whole_packs(planning_model(given, RUN_DATE), 6)) == [("A", "B", 6), ("A", "C", 12)]
@@ -66,25 +114,55 @@ def test_closing_a_thin_route_can_drain_and_close_another(spark, tmp_path):
     assert shipped(moves, "shipment_qty") == [("B", "C", 4, 14), ("B", "C", 10, 14)]
 
 
-def test_replanning_only_stranded_items_equals_replanning_everything(spark, awkward_dir, awkward_sql):
-    queue = awkward_sql.guarded_candidates()
-    routes = {key_of(row): key_of(row, ROUTE) for row in queue}
-    while True:
-        expected, loads = brute_force.greedy(queue), Counter()
-        for move, units in expected.items():
-            loads[routes[move]] += units
-        if min(loads.values()) >= 20:
-            break
-        queue = [row for row in queue if loads[key_of(row, ROUTE)] >= 20]
-    moves = plan_minimum_shipment(spark, awkward_dir, least_units=20).collect()
-    assert quantities(moves) == expected != brute_force.greedy(awkward_sql.guarded_candidates())
-    assert {key_of(row, ROUTE): row.shipment_qty for row in moves} == loads
+def test_a_closed_route_is_reopened_if_the_leftovers_fill_it(spark, tmp_path):
+    needs = [need("B", 30.0, score=2.0), need("C", 60.0)]
+    data_dir = write_tables(tmp_path, supply_lots=[lot("A", units=60)], branch_demand=needs)
+    assert shipped(plan_minimum_shipment(spark, data_dir), "shipment_qty") == [("A", "C", 60, 60)]
+
+
+@pytest.mark.parametrize(("sample", "least"), [("awkward", 20), ("medium", 50)], indirect=["sample"])
+def test_every_shipment_meets_the_minimum_and_no_further_one_could(spark, sample, least):
+    data_dir, sql = sample
+    moves = plan_minimum_shipment(spark, data_dir, least_units=least).collect()
+    plan, candidates = quantities(moves), sql.guarded_candidates()
+    brute_force.assert_within_capacities(plan, candidates)
+    loads = totals(plan, ROUTE)
+    assert len(plan) == len(moves) and {key_of(row, ROUTE): row.shipment_qty for row in moves} == loads
+    assert min(loads.values()) >= least
+    possible = defaultdict(Counter)
+    for row in leftovers(plan, candidates):
+        items, item = possible[key_of(row, ROUTE)], key_of(row, ITEM)
+        items[item] = min(items[item] + row["lot_left"], row["source_left"], row["destination_left"])
+    assert all(route not in loads and items.total() < least for route, items in possible.items())
 
 
 def test_a_limit_holds_back_only_what_other_branches_still_lack(spark):
     lots = [lot("A", number, units=8, limit=10.0) for number in ("L1", "L2")]
     given = extracts(spark, lots, [need("A", 99.0), need("B", 14.0)])
-    assert held_back_stock(planning_model(given, RUN_DATE)).collect() == [(100, "X", "A", 10, 6, 4, 4)]
+    assert held_back_stock(given, RUN_DATE).collect() == [(100, "X", "A", 10, 6, 4, 4)]
+
+
+def test_a_limit_holds_back_the_rest_of_a_lot_that_is_larger_than_it(spark):
+    given = extracts(spark, [lot("A", units=100, limit=10.0)], [need("B", 50.0)])
+    assert held_back_stock(given, RUN_DATE).collect() == [(100, "X", "A", 10, 90, 40, 40)]
+
+
+def test_lifting_a_used_up_limit_adds_what_is_reported_as_held_back(spark, medium_dir, medium_sql):
+    candidates, unsold = medium_sql.guarded_candidates(), defaultdict(list)
+    for row in medium_sql.table("prepare_supply").to_pylist():
+        if (units := row["net_available_after_unallocated_so"]) is not None and None not in key_of(row, LOT):
+            unsold[key_of(row, LOT)].append(units)
+    plan = brute_force.greedy(candidates)
+    sent = totals(plan, SOURCE)
+    lifted = [row for row in candidates if 0 < row["source_capacity"] == sent[key_of(row, SOURCE)]]
+    for row in lifted:
+        stated = min(unsold[key_of(row, SOURCE_LOT)], default=0)
+        row.update(source_capacity=math.inf, lot_capacity=max(row["lot_capacity"], stated))
+    queues = defaultdict(list)
+    for row in leftovers(plan, lifted):
+        queues[key_of(row, SOURCE)].append(row | {f"{name}_capacity": row[f"{name}_left"] for name in brute_force.LEDGERS})
+    reported = {key_of(row, SOURCE): row.held_back_qty for row in binding_send_limits(spark, medium_dir).collect()}
+    assert reported == {sender: sum(brute_force.greedy(queue).values()) for sender, queue in queues.items()}
 
 
 def test_only_units_between_equal_receivers_depend_on_the_tie_break(spark):
