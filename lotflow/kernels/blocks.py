@@ -53,9 +53,9 @@ def _pack_block(rules: Rules, rows: pa.Table) -> list[pa.Table]:
 
 
 def with_visits(solve: Callable[[pa.Table, pa.Table], pa.Table], rows: pa.Table) -> pa.Table:
-    """Call `solve(packed, visits)` for each block, in rows that hold packed blocks and visits together."""
+    """Call `solve(packed, visits)` for each share of a block, in rows that hold packed blocks and visits together."""
     results = []
-    for block in (rows[part] for part in group_slices(rows, ["block"])):
+    for block in (rows[part] for part in group_slices(rows, ["block", "share"])):
         visits = block.select([name for name in block.column_names if name == "block" or name not in PACKED])
         results.append(solve(block.filter(block["slots"].is_valid()), visits.filter(block["slots"].is_null())))
     return pa.concat_tables(results)

@@ -39,11 +39,6 @@ def allocate(groups: Groups, rules: Rules, columns: Sequence[str], moves_only: b
     return prepared.map(whole, lambda rows: allocate_in_blocks(rows, groups.keys, rules, columns, moves_only)).rows()
 
 
-def allocate_table(rows: DataFrame, rules: Rules, columns: Sequence[str], moves_only: bool = False) -> DataFrame:
-    """Like `allocate`, for a table whose rows all compete with each other as one group."""
-    return allocate_in_blocks(allocation_input(rows, rules, columns), [], rules, columns, moves_only)
-
-
 def replay_without_each(groups: Groups, rules: Rules, ledger_name: str) -> DataFrame:
     """Serve every group again for each of its ledgers of one kind, as if that one were empty.
 

@@ -6,9 +6,11 @@ guessed balances, the guesses are corrected from what the earlier blocks really
 repeated until every block opens with exactly what its predecessor closed with. That state is the
 sequential result, to the last bit.
 
-Each pass settles at least one more block, so the loop always ends. With many blocks it settles far
-more, since a wrong guess matters only where it changes which ledger runs out. Only ledgers that
-appear in several blocks take part, and each pass is stored, so a lost executor costs only its tasks.
+Each pass settles at least one more block of every group, so the loop always ends, and often many,
+since a wrong guess matters only where it changes which ledger runs out. After the first pass, only a
+window of blocks is served: a few for each that the pass before has settled. It widens while guesses
+hold and narrows when they fail, so the work stays linear in the blocks. Only ledgers that appear in
+several blocks take part, and each pass is stored, so a lost executor costs only its tasks.
 """
 
 import logging
@@ -18,22 +20,31 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lotflow.functions.columns import derive, named, union_all
+from lotflow.functions.columns import derive, each, named, union_all
 from lotflow.kernels import blocks as kernel
 from lotflow.kernels.batches import solve_groups
 from lotflow.kernels.ledgers import ELIGIBLE, PRECEDENCE, RANK, Ledger, Rules
 from lotflow.operators.capacities import resolve_capacities
 from lotflow.operators.groups import deal_blocks, in_blocks
-from lotflow.operators.joins import join_nulls_equal
+from lotflow.operators.joins import join_nulls_equal, join_summary
 from lotflow.operators.scans import number_blocks
 from lotflow.schema import ddl
-from lotflow.sources.scratch import materialize
+from lotflow.sources.scratch import materialize, release
 
 logger = logging.getLogger(__name__)
 
-# A visit is a ledger's stay in one block. Scenarios serve the same blocks from different capacities.
+# Serving rows again is so much cheaper than sorting and reading them that one task takes this many scenarios.
+SCENARIOS_PER_TASK = 16
+
+# The window holds this many blocks per block just settled. With the first pass, that is at most four serves each.
+_SERVES_PER_SETTLED = 3
+
+# A visit is a ledger's stay in one block. Scenarios serve the same blocks from different capacities, and a
+# block's scenarios are divided among tasks in shares. A chain is the blocks of one group.
 _VISIT = {
     "scenario": "bigint",
+    "share": "bigint",
+    "chain": "bigint",
     "kind": "bigint",
     "ledger_id": "bigint",
     "block": "bigint",
@@ -44,6 +55,9 @@ _VISIT = {
 _SERVED_VISIT = _VISIT | {"closing": "double", "drawn": "double"}
 _AS_STATED = "-1L"
 
+# One group's part of a block in one scenario, which is served as a whole or not at all.
+_LINK = ["scenario", "share", "chain", "block"]
+
 _SHARED_LEDGER = Ledger("shared", ["kind", "ledger_id"], "stated", "opening")
 
 # A ledger has at most one visit per block, which bounds the partitions of this window.
@@ -56,11 +70,11 @@ def allocate_in_blocks(
     """Serve the rows that `allocation_input` has prepared; see `allocate` for the result."""
     ranked = in_blocks(rows, [*keys, *rules.order])
     packed, statements = _pack(ranked, keys, rules)
-    settled = _settle(packed, derive(_shared_visits(statements), scenario=_AS_STATED), rules)
+    settled = _settle(packed, derive(_shared_visits(statements, keys), scenario=_AS_STATED, share="0L"), rules)
 
     results = [name for name in columns if name not in (*ranked.columns, RANK)]
     served = _per_block(
-        packed,
+        derive(packed, share="0L"),
         derive(settled, spare=f"first(closing) OVER ({_ALONG_LEDGER} DESC)"),
         partial(kernel.finish, rules, results, moves_only),
         ddl({"standing": "bigint"} | dict.fromkeys(results, "double")),
@@ -73,14 +87,17 @@ def allocate_in_blocks(
 def replay_in_blocks(rows: DataFrame, keys: Sequence[str], rules: Rules, missing: Ledger) -> DataFrame:
     """Serve prepared rows once more for each ledger of a kind, with that one empty; see `replay_without_each`.
 
-    The rows are sorted and packed once. Only the visits are repeated for each scenario.
+    The rows are sorted and packed once. Only the visits are repeated for each scenario, and a task
+    serves one block in a few scenarios.
     """
     keys, of_kind = list(keys), f"kind = {rules.ledgers.index(missing)}"
     packed, statements = _pack(in_blocks(rows, [*keys, *rules.order]), keys, rules)
-    visits = materialize(_shared_visits(statements, also=of_kind))
+    visits = materialize(_shared_visits(statements, keys, also=of_kind))
     outages = visits.where(of_kind).selectExpr(*missing.keys, "ledger_id AS scenario").distinct()
     scenarios = union_all([outages, derive(outages, scenario=_AS_STATED)]).selectExpr(*keys, "scenario").distinct()
-    emptied = derive(visits.join(scenarios, keys), capacity=f"IF({of_kind} AND ledger_id = scenario, 0D, capacity)")
+    share = f"(row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY scenario) - 1) div {SCENARIOS_PER_TASK}"
+    repeated = join_summary(visits, derive(scenarios, share=share), keys)
+    emptied = derive(repeated, capacity=f"IF({of_kind} AND ledger_id = scenario, 0D, capacity)")
     draws = _settle(packed, emptied, rules).where(of_kind)
 
     own = draws.where(f"scenario = {_AS_STATED}").groupBy(*named(scenario="ledger_id")).agg(*named(drawn="sum(drawn)"))
@@ -113,31 +130,53 @@ def _pack(ranked: DataFrame, keys: Sequence[str], rules: Rules) -> tuple[DataFra
     )
 
 
-def _shared_visits(statements: DataFrame, also: str = "false") -> DataFrame:
+def _shared_visits(statements: DataFrame, keys: Sequence[str], also: str = "false") -> DataFrame:
     """The visits and capacities of the ledgers that appear in several blocks or meet the condition `also`."""
     identity = ["kind", *statements.drop("block", *kernel.STATEMENT).columns]
     ledgers = statements.groupBy(*identity).agg(*named(ledger_id="min(standing)", is_shared="min(block) < max(block)"))
     shared = materialize(join_nulls_equal(statements, ledgers.where(f"is_shared OR {also}"), identity))
-    visits = shared.selectExpr(*identity, "ledger_id", "block", "slot").distinct()
-    return visits.join(resolve_capacities(shared, _SHARED_LEDGER, rank="standing"), _SHARED_LEDGER.keys)
+    visits = shared.selectExpr(*identity, "ledger_id", "block", "slot", f"xxhash64({', '.join(keys)}) AS chain")
+    return visits.distinct().join(resolve_capacities(shared, _SHARED_LEDGER, rank="standing"), _SHARED_LEDGER.keys)
 
 
 def _settle(packed: DataFrame, visits: DataFrame, rules: Rules) -> DataFrame:
     """Open every visit at full capacity, and correct that until each opens as the one before it closes."""
-    visits = derive(visits, opening="capacity", closing="capacity", drawn="0D")
-    packed, first_unsettled = packed.drop("standings"), 0
-    while first_unsettled is not None:
-        logger.info("serving the blocks from turn %d on", first_unsettled)
-        unsettled = f"block >= {first_unsettled}" if first_unsettled else "true"
-        guesses = visits.where(unsettled).selectExpr(*_VISIT)
-        served = _per_block(packed.where(unsettled), guesses, partial(kernel.close, rules), ddl(_SERVED_VISIT))
-        visits = materialize(_correct(served.union(visits.where(f"NOT {unsettled}").selectExpr(*_SERVED_VISIT))))
-        first_unsettled = visits.where("was_wrong").selectExpr("min(block)").first()[0]
-    return visits
+    packed = packed.drop("standings")
+
+    def serve(blocks: DataFrame, links: DataFrame, guesses: DataFrame) -> DataFrame:
+        shares = blocks.join(links.select("block", "share").distinct(), "block")
+        return _per_block(shares, guesses.selectExpr(*_VISIT), partial(kernel.close, rules), ddl(_SERVED_VISIT))
+
+    opened = materialize(derive(visits, opening="capacity"))
+    visits, links, superseded = materialize(_correct(serve(packed, opened, opened))), None, [opened]
+    while True:
+        links = materialize(_with_window(visits, links))
+        release(*superseded)
+        due = links.where("is_due").select(*_LINK)
+        count, first, last = due.selectExpr("count(*)", "min(block)", "max(block)").first()
+        if not count:
+            return visits
+        logger.info("serving %d blocks again", count)
+        guesses = derive(visits.join(due, _LINK, "semi"), opening="guess")
+        served = serve(packed.where(f"block BETWEEN {first} AND {last}"), due, guesses)
+        superseded = [visits, links]
+        visits = materialize(_correct(served.union(visits.join(due, _LINK, "anti").selectExpr(*_SERVED_VISIT))))
+
+
+def _with_window(visits: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Each link with whether it `is_settled`, and whether it `is_due`: in its chain's window, with a new guess."""
+    parts = [visits.selectExpr(*_LINK, "was_wrong", "guess <> opening AS is_stale", "false AS was_settled")]
+    if earlier is not None:
+        parts.append(earlier.selectExpr(*_LINK, "is_settled AS was_settled"))
+    links = union_all(parts).groupBy(*_LINK).agg(*each("bool_or", "was_wrong", "is_stale", "was_settled"))
+    chain = "PARTITION BY scenario, chain"
+    links = derive(links, is_settled=f"NOT bool_or(was_wrong) OVER ({chain} ORDER BY block)")
+    width = f"{_SERVES_PER_SETTLED} * greatest(1, count_if(is_settled AND NOT was_settled) OVER ({chain}))"
+    return derive(links, is_due=f"is_stale AND count_if(is_stale) OVER ({chain} ORDER BY block) <= {width}")
 
 
 def _correct(visits: DataFrame) -> DataFrame:
-    """Flag the opening balances that were wrong, and guess them again.
+    """Flag the opening balances that were wrong, and make a new `guess` of each.
 
     Up to a ledger's first wrong opening, the balance handed over is taken as it is. Later blocks
     are assumed to draw what they drew last time, from a balance that stops at zero.
@@ -148,13 +187,13 @@ def _correct(visits: DataFrame) -> DataFrame:
     visits = derive(visits, drift=f"sum(IF(was_wrong, handed_over - opening, NULL)) {before}")
     visits = derive(visits, expected="nanvl(handed_over + drift, handed_over)")
     overdraft = f"least(0D, min(expected) OVER ({_ALONG_LEDGER}))"
-    visits = derive(visits, opening=f"coalesce(expected - {overdraft}, handed_over)")
-    return visits.selectExpr(*_SERVED_VISIT, "was_wrong")
+    visits = derive(visits, guess=f"coalesce(expected - {overdraft}, handed_over)")
+    return visits.selectExpr(*_SERVED_VISIT, "was_wrong", "guess")
 
 
 def _per_block(
     packed: DataFrame, visits: DataFrame, solve: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Run a kernel on each packed block together with its visits."""
-    each_block = partial(solve_groups, partial(kernel.with_visits, solve), ["block"])
+    """Run a kernel on each share of a packed block together with its visits."""
+    each_block = partial(solve_groups, partial(kernel.with_visits, solve), ["block", "share"])
     return deal_blocks(union_all([visits, packed])).mapInArrow(each_block, schema)

@@ -27,12 +27,18 @@ def fan_out_join(
 
     Args:
         growth: The most rows that the caller turns a pair into. Small groups still fit after that.
-        copies_matter: False lets a large group's identical rows be paired once, not once each.
+        copies_matter: False pairs identical rows once, not once each.
     """
     keys, tasks = list(keys), task_count(left.sparkSession)
     grids = pin_keys(_grids(left, right, keys, max_group_rows(left.sparkSession) // growth))
+
+    def whole(one: DataFrame, other: DataFrame) -> DataFrame:
+        if copies_matter:
+            return one.repartition(tasks, *keys).join(other, keys)
+        return one.repartition(tasks, *keys).distinct().join(other.repartition(tasks, *keys).distinct(), keys)
+
     if grids is None:
-        return Groups(keys, left.repartition(tasks, *keys).join(right, keys))
+        return Groups(keys, whole(left, right))
 
     def in_cells(rows: DataFrame, pick: str, repeat: str) -> DataFrame:
         """Put each row into one part of its own side, and repeat it for every part of the other side."""
@@ -42,7 +48,7 @@ def fan_out_join(
         repeated = derive(salted, **{repeat: f"explode(sequence(0L, {_GRID[repeat]} - 1))"})
         return repeated.drop(*_GRID.values()).repartition(tasks, *keys, *_GRID)
 
-    small = left.join(grids, keys, "anti").repartition(tasks, *keys).join(right.join(grids, keys, "anti"), keys)
+    small = whole(left.join(grids, keys, "anti"), right.join(grids, keys, "anti"))
     large = in_cells(left, "left_salt", "right_salt").join(in_cells(right, "right_salt", "left_salt"), [*keys, *_GRID])
     return Groups(keys, small, large.drop(*_GRID))
 

@@ -93,13 +93,13 @@ def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def deal_blocks(rows: DataFrame) -> DataFrame:
-    """Bring each block's rows together, dealing the blocks out to the tasks in turn.
+    """Bring the rows of each `block` and `share` of it together, dealing them out to the tasks in turn.
 
     Hashing would do for many blocks, but with about one per task it leaves some tasks three and others none.
     """
     spark = rows.sparkSession
-    place = f"block div {_IDS_PER_PARTITION} + block % {_IDS_PER_PARTITION} div {max_group_rows(spark)}"
-    return rows.repartitionById(task_count(spark), F.expr(f"int({place})")).sortWithinPartitions("block")
+    place = f"block div {_IDS_PER_PARTITION} + block % {_IDS_PER_PARTITION} div {max_group_rows(spark)} + share"
+    return rows.repartitionById(task_count(spark), F.expr(f"int({place})")).sortWithinPartitions("block", "share")
 
 
 def map_groups(

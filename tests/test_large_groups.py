@@ -1,5 +1,6 @@
 """Large groups are really divided among tasks, and give the same results as small ones."""
 
+import logging
 import random
 from collections import Counter
 from dataclasses import replace
@@ -8,10 +9,12 @@ from statistics import median
 import pytest
 
 from lotflow.kernels.ledgers import RANK
+from lotflow.operators import block_allocation
 from lotflow.operators.candidates import CandidateOptions, build_model, planning_model
 from lotflow.operators.fan_out import fan_out_join
 from lotflow.operators.groups import Groups, in_blocks
-from lotflow.operators.moves import GUARDED, STANDARD, allocate_candidates
+from lotflow.operators.moves import GUARDED, STANDARD, allocate_candidates, choose_moves
+from lotflow.plans.scenarios import outage_impact
 from lotflow.operators.scans import exact_median, last_before, max_before, min_before, scan, scan_table, sum_before
 from lotflow.schema import MOVE_KEY, MOVE_QTY
 from tests.samples import RUN_DATE, extracts, lane, lot, need
@@ -71,8 +74,41 @@ def test_a_busy_key_is_joined_on_all_tasks_whichever_side_is_large(spark, limit_
     assert max(per_task.values()) < 0.5 * left_rows * right_rows
 
 
-def test_planning_pairs_a_mass_of_copies_once(spark, limit_groups):
-    limit_groups(1000)
+def chain_of_senders(spark, count):
+    """Each sender's turn depends on every earlier one, so no guess at a later block holds."""
+    lots = [lot(f"S{place:02}", days=count - place) for place in range(count)]
+    return extracts(spark, lots, [need(f"R{place:02}", 10.0) for place in range(count)])
+
+
+def test_blocks_whose_guesses_all_fail_are_served_at_most_four_times_each(spark, limit_groups, caplog):
+    limit_groups(24)
+    with caplog.at_level(logging.INFO, block_allocation.__name__):
+        moves = choose_moves(planning_model(chain_of_senders(spark, 24), RUN_DATE), GUARDED).collect()
+    expected = [(f"S{place:02}", f"R{place:02}", 10) for place in range(24)]
+    assert sorted((row.source_branch, row.destination_branch, row[MOVE_QTY]) for row in moves) == expected
+    served_again = [record.args[0] for record in caplog.records if record.name == block_allocation.__name__]
+    assert 20 < sum(served_again) <= 3 * 24
+
+
+def test_a_task_replays_one_block_for_only_a_few_senders(spark, limit_groups, monkeypatch):
+    deal, most_scenarios = block_allocation.deal_blocks, []
+
+    def watched(rows):
+        scenarios = rows.select("block", "share", "scenario").dropna().distinct()
+        most_scenarios.append(max(Counter(row[:2] for row in scenarios.collect()).values()))
+        return deal(rows)
+
+    given = extracts(spark, [lot(f"S{place:02}", units=1 + place % 3) for place in range(40)], [need("A", 30.0), need("B", 48.0)])
+    whole = sorted(outage_impact(given, RUN_DATE).collect())
+    monkeypatch.setattr(block_allocation, "deal_blocks", watched)
+    limit_groups(100)
+    assert sorted(outage_impact(given, RUN_DATE).collect()) == whole
+    assert max(most_scenarios) == block_allocation.SCENARIOS_PER_TASK
+
+
+@pytest.mark.parametrize("limit", [None, 1000])
+def test_planning_pairs_a_mass_of_copies_once(spark, limit_groups, limit):
+    limit_groups(limit)
     assert planning_model(extracts(spark, [lot("A")] * 300, [need("B")] * 300), RUN_DATE).rows().count() == 1
 
 
