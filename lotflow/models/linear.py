@@ -11,11 +11,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.functions.columns import derive, named
 from lotflow.functions.parsing import is_finite
+from lotflow.sources import files
 from lotflow.sources.scratch import materialize
 
 
@@ -71,12 +72,16 @@ class LinearSpec:
         return Pipeline(stages=[hasher, assembler, learner]).fit(examples)
 
     def train_and_store(self, rows: DataFrame, path: str) -> PipelineModel | None:
-        """Train on `rows`, save the model at `path`, and return it as a later scoring job would load it."""
+        """Train on `rows`, add the model to the folder `path`, and return it as `load_latest` gives it."""
         model = self.fit(self.examples(rows))
         if model is None:
             return None
-        model.save(path)
-        return PipelineModel.load(path)
+        spark = rows.sparkSession
+        taken = (int(folder.rpartition("-")[2]) for folder in files.matching(spark, f"{path}/version-*"))
+        version = f"{path}/version-{max(taken, default=0) + 1:06d}"
+        model.save(version)
+        files.write_text(spark, f"{version}/_SUCCESS")
+        return load_latest(spark, path)
 
     def predict(self, model: PipelineModel | None, rows: DataFrame, name: str) -> DataFrame:
         """Add the model's prediction as the column `name`."""
@@ -87,3 +92,8 @@ class LinearSpec:
 
     def _inputs(self) -> dict[str, str]:
         return {f"feature_{name}": sql for name, sql in self.features.items()}
+
+
+def load_latest(spark: SparkSession, path: str) -> PipelineModel:
+    """The newest complete model in a folder. Earlier ones are kept, so a failed retraining loses nothing."""
+    return PipelineModel.load(max(files.matching(spark, f"{path}/version-*/_SUCCESS")).removesuffix("/_SUCCESS"))

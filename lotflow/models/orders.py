@@ -7,16 +7,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.functions.calendar import MICROS_PER_DAY, midnight, within_days
-from lotflow.functions.columns import named
+from lotflow.functions.columns import derive, named
 from lotflow.models.linear import LinearSpec, finite_or, signed_log
 from lotflow.operators.candidates import planning_model
 from lotflow.operators.joins import join_summary
+from lotflow.operators.lanes import lane_periods
 from lotflow.operators.moves import GUARDED, choose_moves
 from lotflow.reports.orders import TRANSIT_HOURS, USAGE_WINDOW_DAYS, with_order_lanes
 from lotflow.reports.usage import counted_transactions, usage_in_windows
 from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, POSITION
 from lotflow.sources.extracts import Extracts, load_extracts
-from lotflow.sources.scratch import new_folder
+from lotflow.sources.scratch import materialize, new_folder
 from lotflow.sources.tables import EXTRACT_DATE, load
 
 # Models learn from the orders before this day and are applied to the later ones.
@@ -27,14 +28,11 @@ DELIVERY_ALLOWANCE_DAYS = 14
 
 _DAY_BANDS = (0, 30, 60, 90, 120, 180, 365)
 
-
-def _region(branch: str) -> str:
-    """By convention a code's first digit other than 0 is its region: `DC3A` and `0345` are both in 3."""
-    return f"regexp_extract({branch}, '[1-9]', 0)"
-
+# A branch counts as a hub if it is the best-connected neighbour of this many others.
+_SPOKES_OF_A_HUB = 3
 
 _BRANCHES = {"source": "source_branch", "destination": "destination_branch", "lane": "double(active_lane_flag)"}
-_CORRIDOR = f"concat_ws('-', array_sort(array({_region('source_branch')}, {_region('destination_branch')})))"
+_CORRIDOR = "concat_ws('-', array_sort(array(source_region, destination_region)))"
 
 # Only what is known on the day that a transfer is proposed.
 _PROPOSAL = _BRANCHES | {
@@ -84,9 +82,29 @@ def predict_acceptance(orders: DataFrame, lanes: DataFrame, cutoff: date, model_
     return ACCEPTANCE.predict(model, later, "accept_probability").select("order_id", "accept_probability")
 
 
-def predict_transit(orders: DataFrame, lanes: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-    """Learn from the orders delivered before `cutoff`, and predict the hours of those shipped since."""
+def regions_from_lanes(lanes: DataFrame, day: date) -> DataFrame:
+    """Each `branch_code` that had a lane by `day`, with its hub as its `region`."""
+    opened = lane_periods(lanes).where(f"effective_from <= DATE '{day}'")
+    ends = opened.selectExpr("stack(2, from_branch, to_branch, to_branch, from_branch) AS (branch_code, neighbour)")
+    ties = derive(ends.distinct(), degree="count(*) OVER (PARTITION BY neighbour)")
+    nearest = ties.groupBy("branch_code").agg(*named(hub="max(struct(degree, neighbour)).neighbour"))
+    spokes = nearest.groupBy(*named(branch_code="hub")).agg(*named(spokes="count(*)"))
+    region = f"IF(spokes >= {_SPOKES_OF_A_HUB}, branch_code, hub) AS region"
+    return nearest.join(spokes, "branch_code", "left").selectExpr("branch_code", region)
+
+
+def predict_transit(
+    orders: DataFrame, lanes: DataFrame, cutoff: date, model_path: str, regions: DataFrame | None = None
+) -> DataFrame:
+    """Learn from the orders delivered before `cutoff`, and predict the hours of those shipped since.
+
+    `regions` gives each `branch_code` its `region`. Without it, the lanes show which hub a branch is near.
+    """
+    regions = regions_from_lanes(lanes, cutoff) if regions is None else regions
+    regions = materialize(regions.groupBy("branch_code").agg(*named(region="string(min(region))")))
     orders = with_order_lanes(orders, lanes)
+    for side in ("source", "destination"):
+        orders = orders.join(regions.toDF(f"{side}_branch", f"{side}_region"), f"{side}_branch", "left")
     model = TRANSIT.train_and_store(orders.where(f"delivered_at < {midnight(cutoff)}"), model_path)
     shipped = orders.where(f"shipped_at >= {midnight(cutoff)}")
     return TRANSIT.predict(model, shipped, "log_hours").selectExpr("order_id", "exp(log_hours) AS predicted_hours")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -19,7 +20,6 @@ from lotflow.sources.tables import load
 FORECAST_CUTOFF = date(2025, 6, 2)
 PERIOD_DAYS = 28
 
-_HISTORY_PERIODS = 13
 _BACKTEST_PERIODS = 3
 _DECAYS = (0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
 
@@ -31,32 +31,40 @@ def _real_usage(transactions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted_transactions(transactions, keys).where(f"quantity > 0 AND {is_finite('quantity')}")
 
 
-def _smoothed(decay: float, target: int) -> str:
-    """A forecast of period `target`: the mean of the periods before it, each `decay` times less weighty."""
-    weights = [decay**age for age in range(_HISTORY_PERIODS)]
-    terms = (f"{weight / sum(weights)}D * qty_{target + 1 + age}" for age, weight in enumerate(weights))
-    return "(" + " + ".join(terms) + ")"
+def _smoothed(decay: float, target: int, oldest: int) -> str:
+    """A forecast of period `target`: the mean of all periods before it, each `decay` times less weighty."""
+    total_weight = sum(decay**age for age in range(max(1, oldest - target)))
+    return f"({_weighted_column(decay, target)} / {total_weight}D)"
+
+
+def _weighted_column(decay: float, target: int) -> str:
+    return f"weighted_{_DECAYS.index(decay)}_{target}"
 
 
 def forecast_usage(transactions: DataFrame, cutoff: date) -> DataFrame:
     """Per item used before `cutoff`: its last period's usage, a forecast of the next, and what came.
 
-    The forecast is exponential smoothing, at the rate that would have done best over all items in
-    the last few periods before the cutoff. Period 0 starts at the cutoff and period 1 ends there.
+    The forecast is exponential smoothing of the whole history, at the rate that would have done best
+    over all items in the last few periods. Period 0 starts at the cutoff and period 1 ends there.
     """
     length = PERIOD_DAYS * MICROS_PER_DAY
     time_left = f"(unix_micros({midnight(cutoff)}) + {length - 1} - unix_micros(used_at))"
     dated = derive(_real_usage(transactions, ITEM).where(f"{time_left} >= 0"), period=f"{time_left} div {length}")
-    needed = range(_BACKTEST_PERIODS + _HISTORY_PERIODS + 1)
-    periods = {f"qty_{period}": f"sum(IF(period = {period}, quantity, 0D))" for period in needed}
-    series = materialize(dated.groupBy(*ITEM).agg(*named(oldest="max(period)", **periods)).where("oldest > 0"))
+    targets = range(_BACKTEST_PERIODS + 1)
+    sums = {f"qty_{target}": f"sum(IF(period = {target}, quantity, 0D))" for target in targets}
+    for decay, target in product(_DECAYS, targets):
+        weighted = f"quantity * pow({decay}D, period - {target + 1})"
+        sums[_weighted_column(decay, target)] = f"sum(IF(period > {target}, {weighted}, 0D))"
+    series = materialize(dated.groupBy(*ITEM).agg(*named(oldest="max(period)", **sums)).where("oldest > 0"))
+    oldest = series.selectExpr("coalesce(max(oldest), 0)").first()[0]
 
     def error(decay: float) -> str:
-        misses = (f"abs(qty_{target} - {_smoothed(decay, target)})" for target in range(1, _BACKTEST_PERIODS + 1))
+        misses = (f"abs(qty_{target} - {_smoothed(decay, target, oldest)})" for target in targets[1:])
         return f"coalesce(sum({' + '.join(misses)}), 0)"
 
     _, best_decay = min(zip(series.selectExpr(*map(error, _DECAYS)).first(), _DECAYS))
-    return series.select(*ITEM, *named(recent_qty="qty_1", actual_qty="qty_0", forecast_qty=_smoothed(best_decay, 0)))
+    forecast = _smoothed(best_decay, 0, oldest)
+    return series.select(*ITEM, *named(recent_qty="qty_1", actual_qty="qty_0", forecast_qty=forecast))
 
 
 def segment_items(transactions: DataFrame, segments: int = 6) -> DataFrame:

@@ -1,7 +1,7 @@
 """The learned jobs: accuracy on held-out rows, and no use of what they must not know."""
 
 import math
-from datetime import timedelta
+from datetime import UTC, datetime, time, timedelta
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,7 @@ from lotflow.schema import ITEM, MOVE_QTY, POSITION
 from lotflow.sources.tables import load
 from tests import brute_force
 from tests.comparison import assert_same_rows
-from tests.samples import RUN_DATE, RUN_START, lot, need, write_tables
+from tests.samples import RUN_DATE, RUN_START, lot, need, write_tables, table
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +81,24 @@ def test_forecast_beats_repeating_the_last_period(spark, medium_dir):
     assert items.forecast_qty.sum() == pytest.approx(items.actual_qty.sum(), rel=0.3)
 
 
+def test_a_two_year_old_transaction_changes_a_forecast(spark):
+    def used(sku, days_ago):
+        when = datetime.combine(FORECAST_CUTOFF - timedelta(days=days_ago), time(), UTC)
+        return {"txn_id": sku * 1000 + days_ago, "used_at": when, "sku_number": sku, "sku_source": "X", "quantity": 9.0}
+
+    rows = forecast_usage(table(spark, "usage_transactions", [used(1, 5), used(2, 5), used(2, 730)]), FORECAST_CUTOFF)
+    forecasts = {row.sku_number: row.forecast_qty for row in rows.collect()}
+    assert forecasts[2] > forecasts[1] > 0
+
+
+def test_retraining_to_the_same_folder_uses_the_new_regions(spark, awkward_dir, tmp_path):
+    orders, lanes = load(spark, awkward_dir, "transfer_orders"), load(spark, awkward_dir, "supply_lanes")
+    regions = orders.selectExpr("source_branch AS branch_code", "source_branch AS region")
+    first, second = (predict_transit(orders, lanes, TRAINING_CUTOFF, str(tmp_path), each) for each in (None, regions))
+    assert sorted(first.collect()) != sorted(second.collect())
+    assert len(list(tmp_path.glob("version-*"))) == 2
+
+
 def test_forecast_sums_the_right_days_and_ignores_the_future(spark, awkward_dir, awkward_sql):
     transactions = load(spark, awkward_dir, "usage_transactions")
     forecast = forecast_usage(transactions, FORECAST_CUTOFF)
