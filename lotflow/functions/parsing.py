@@ -55,6 +55,13 @@ def parse_as(text: str, kind: str) -> str:
     return parse_date(text) if kind == "date" else parse_integer(text, kind)
 
 
+def loses_meaning(text: str, kind: str) -> str:
+    """The condition that reading text as `kind` would lose something, such as a word or a code's leading zeros."""
+    if kind == "double":
+        return f"({text} NOT IN ('', 'NaN') AND {text} NOT RLIKE r'{_NUMBER}')"
+    return f"({text} <> '' AND NOT string({parse_as(text, kind)}) <=> {text})"
+
+
 def conform(rows: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
     """Give the columns named in `types` their type, with NaN as null. Other columns stay as they are.
 

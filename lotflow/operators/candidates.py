@@ -1,6 +1,6 @@
 """Pairing every lot with the other branches that list its item, and scoring the pairs."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -12,7 +12,7 @@ from lotflow.functions.parsing import conform
 from lotflow.operators.fan_out import fan_out_join
 from lotflow.operators.groups import Groups
 from lotflow.operators.lanes import active_pairs, active_periods
-from lotflow.schema import DEMAND_COLUMNS, ITEM, LANE, MODEL_COLUMNS, SUPPLY_COLUMNS
+from lotflow.schema import DEMAND_COLUMNS, ITEM, LANE, MODEL_COLUMNS, PLANNING_TYPES, SUPPLY_COLUMNS
 from lotflow.session import run_together
 from lotflow.sources.extracts import Extracts
 from lotflow.sources.scratch import materialize
@@ -39,7 +39,7 @@ class CandidateOptions:
         run_date: The day on which a lane must be in force.
         lane_bonus: What an active lane adds to the receiver's score.
         one_lane_per_pair: Don't repeat a candidate for each overlapping period of its lane.
-        strict: Fail on an unreadable lane date, SKU number or unit cost, instead of reading it as null.
+        strict: Fail on an unreadable lane date or unit cost, instead of reading it as null.
     """
 
     run_date: date = field(default_factory=date.today)
@@ -54,17 +54,15 @@ def with_feasible_quantity(supply: DataFrame) -> DataFrame:
 
 
 def prepare_lots(supply: DataFrame, strict: bool = False) -> DataFrame:
-    """Give the supply columns their types and add the feasible quantity. Every row and code is kept."""
+    """Read the numbers that planning needs and add the feasible quantity. NaN becomes null; all else is kept."""
     if strict:
-        supply = conform(supply, {"sku_number": "bigint", "unit_cost_pmar_amount": "double"}, strict=True)
-    return with_feasible_quantity(conform(supply, SUPPLY_COLUMNS))
+        supply = conform(supply, {"unit_cost_pmar_amount": "double"}, strict=True)
+    return with_feasible_quantity(conform(supply, PLANNING_TYPES))
 
 
-def prepare_needs(demand: DataFrame, strict: bool = False) -> DataFrame:
-    """Give the demand columns their types."""
-    if strict:
-        demand = conform(demand, {"sku_number": "bigint"}, strict=True)
-    return conform(demand, DEMAND_COLUMNS)
+def prepare_needs(demand: DataFrame) -> DataFrame:
+    """Read the numbers that planning needs. NaN becomes null; all else is kept."""
+    return conform(demand, PLANNING_TYPES)
 
 
 def pair_candidates(lots: DataFrame, needs: DataFrame, growth: int = 1, copies_matter: bool = True) -> Groups:
@@ -103,20 +101,29 @@ def with_adjusted_score(pairs: DataFrame, lane_bonus: float | str = 1.0) -> Data
 
 def build_candidates(extracts: Extracts, options: CandidateOptions | None = None) -> Groups:
     """The scored candidates of three extracts, by item. `.rows()` gives them as one DataFrame."""
-    options = options or CandidateOptions()
+    return candidate_builder(extracts.lanes, options or CandidateOptions())(extracts.supply, extracts.demand)
+
+
+def candidate_builder(lanes: DataFrame, options: CandidateOptions) -> Callable[[DataFrame, DataFrame], Groups]:
+    """Prepare the lanes once, and return a function from supply and demand to their scored candidates."""
     select_lanes = active_pairs if options.one_lane_per_pair else active_periods
-    lanes = materialize(select_lanes(extracts.lanes, options.run_date, options.strict))
-    most_periods = lanes.groupBy(*LANE).count().selectExpr("coalesce(max(count), 1)").first()[0]
-    lots, needs = prepare_lots(extracts.supply, options.strict), prepare_needs(extracts.demand, options.strict)
-    pairs = pair_candidates(lots, needs, growth=most_periods)
-    return pairs.map(lambda rows: with_adjusted_score(with_lane_flag(attach_lanes(rows, lanes)), options.lane_bonus))
+    active = materialize(select_lanes(lanes, options.run_date, options.strict))
+    most_periods = active.groupBy(*LANE).count().selectExpr("coalesce(max(count), 1)").first()[0]
+
+    def score(pairs: DataFrame) -> DataFrame:
+        return with_adjusted_score(with_lane_flag(attach_lanes(pairs, active)), options.lane_bonus)
+
+    def build(supply: DataFrame, demand: DataFrame) -> Groups:
+        return pair_candidates(prepare_lots(supply, options.strict), prepare_needs(demand), most_periods).map(score)
+
+    return build
 
 
 def planning_model(extracts: Extracts, run_date: date, extra: Sequence[str] = (), scenarios: int = 1) -> Groups:
     """The model table, by item, for jobs that need moves or capacities but no ranks or row counts.
 
     An exact copy of a candidate never gets any units, so copies from overlapping lane periods are
-    left out, and so are those from a large item's repeated rows.
+    left out, and so are those from repeated rows.
 
     Args:
         extra: SQL expressions for further columns, over the prefixed columns of the candidates.

@@ -23,7 +23,7 @@ MOVE_QTY = "optimized_move_qty"
 # Quantities that differ by no more than this count as equal in audits and comparisons.
 QTY_TOLERANCE = 1e-6
 
-# The columns that a supply extract must have, with the types they take once it is prepared.
+# The columns that a supply extract must have, with their usual types.
 SUPPLY_COLUMNS = {
     "sku_number": "bigint",
     "sku_source": "string",
@@ -116,6 +116,9 @@ LANE_COLUMNS = {
 SUPPLY_VALUES = [*SUPPLY_TEXT_NUMBERS, "candidate_score", "max_available_to_move"]
 DEMAND_VALUES = ["candidate_score", "max_available_to_receive"]
 
+# The types that planning insists on. A SKU may be a number or text, and other columns are only passed on.
+PLANNING_TYPES = dict.fromkeys(LOT[1:], "string") | dict.fromkeys([*SUPPLY_VALUES, *DEMAND_VALUES], "double")
+
 # The model table: what allocation needs to know about a candidate.
 MODEL_COLUMNS = [
     *SOURCE_LOT,

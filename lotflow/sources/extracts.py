@@ -1,16 +1,31 @@
 """The three extracts that a planning run starts from, as CSV files or as stored tables."""
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotflow.schema import DEMAND_COLUMNS, DEMAND_VALUES, LANE_COLUMNS, LOT, POSITION, SUPPLY_COLUMNS, SUPPLY_VALUES
+from lotflow.functions.parsing import conform, loses_meaning
+from lotflow.schema import (
+    DEMAND_COLUMNS,
+    DEMAND_VALUES,
+    LANE_COLUMNS,
+    LOT,
+    PLANNING_TYPES,
+    POSITION,
+    SUPPLY_COLUMNS,
+    SUPPLY_VALUES,
+)
 from lotflow.session import run_together
+from lotflow.sources import files
+from lotflow.sources.large_csv import IrregularCsv, read_in_parts
 from lotflow.sources.tables import load, load_as_delivered, read_table
 
+logger = logging.getLogger(__name__)
+
 EXTRACT_TABLES = {"supply_lots": SUPPLY_COLUMNS, "branch_demand": DEMAND_COLUMNS, "supply_lanes": LANE_COLUMNS}
 
 FileFormat = Literal["csv", "parquet"]
@@ -85,17 +100,48 @@ def read_csv(
     turns the code `0145` into 145. An empty field is null and `""` is the empty string. Files whose
     headers differ in more than case fail the job, rather than being read into the wrong columns.
 
-    A file is read by one task, unless `single_line_records` promises that no value holds a line break.
+    A large file is read by many tasks; `single_line_records` makes that cheaper by promising that no
+    value holds a line break. Only a file with stray quotes has to be read from end to end by one.
     """
+    options = CSV_DIALECT | {"nullValue": _NEVER_A_VALUE}
     reader = spark.read.options(
-        **CSV_DIALECT,
+        **options,
         multiLine=not single_line_records,
-        nullValue=_NEVER_A_VALUE,
         enforceSchema=False,
         inferSchema=infer_types,
         recursiveFileLookup=True,
     )
-    return reader.csv(path, schema=schema)
+    by_file = reader.csv(path, schema=schema)
+    if single_line_records or files.largest_size(spark, path) <= files.split_size(spark):
+        return by_file
+    try:
+        return read_in_parts(spark, path, by_file.schema, options)
+    except IrregularCsv as fault:
+        logger.warning("%s, so each file is read by one task", fault)
+        return by_file
+
+
+def fitting_types(rows: DataFrame, usual: Mapping[str, str]) -> dict[str, str]:
+    """Those of the `usual` types of an extract's SKU and descriptive text columns that fit all their values."""
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name not in PLANNING_TYPES]
+    doubtful = {name: usual[name] for name in texts if usual.get(name, "string") != "string"}
+    if not doubtful:
+        return {}
+    misfits = rows.selectExpr(*(f"bool_or({loses_meaning(name, kind)})" for name, kind in doubtful.items())).first()
+    return {name: kind for (name, kind), has_misfit in zip(doubtful.items(), misfits) if not has_misfit}
+
+
+def with_usual_types(extracts: Extracts) -> Extracts:
+    """Give the SKU and each descriptive column its usual type, unless that would change a value.
+
+    So a flag written `Y` stays text, and a single SKU such as `AB-100` or `007` keeps the SKUs of
+    both extracts text, to be compared exactly.
+    """
+    sides = [(extracts.supply, SUPPLY_COLUMNS), (extracts.demand, DEMAND_COLUMNS)]
+    found = run_together(extracts.supply.sparkSession, *(partial(fitting_types, *side) for side in sides))
+    sku_types = {(dict(rows.dtypes) | types)["sku_number"] for (rows, _), types in zip(sides, found)}
+    common = {"sku_number": "string"} if "string" in sku_types else {}
+    return Extracts(*(conform(rows, types | common) for (rows, _), types in zip(sides, found)), extracts.lanes)
 
 
 def read_extract(
@@ -127,10 +173,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def export_extract(rows: DataFrame, path: str) -> str:
-    """Write a table to a new folder as an extract, with headers such as "Branch Code", and return its path.
-
-    Values may hold line breaks, so a CSV file can't be split among tasks; many files are written.
-    """
+    """Write a table to a new folder as an extract, with headers such as "Branch Code", and return its path."""
     titled = spread(rows).toDF(*(name.replace("_", " ").title() for name in rows.columns))
     titled.write.options(**CSV_DIALECT).csv(path)
     return path

@@ -57,6 +57,18 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def largest_size(spark: SparkSession, path: str) -> int:
+    """The bytes of the largest data file under a path or pattern. No file content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.selectExpr("coalesce(max(length), 0)").first()[0]
+
+
+def split_size(spark: SparkSession) -> int:
+    """The most bytes of a file that Spark means one task to read."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the names, sizes and change times of the data files under `paths`.
 

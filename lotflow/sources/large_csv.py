@@ -1,0 +1,83 @@
+"""Reading large CSV files with many tasks, although their quoted values may hold line breaks.
+
+Files are split at any line break. A line starts inside a value exactly if an odd number of quotes
+precedes it in its file, and that follows from one count per part. Lines are then put back together
+into records, each in the part where it starts.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lotflow.functions.columns import derive, literal, named
+from lotflow.functions.csv_fields import split_fields
+from lotflow.operators.joins import join_summary
+from lotflow.sources.scratch import materialize, materialize_last
+
+# A field as RFC 4180 writes it: quotes occur only around a value, or doubled inside one.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r]*+)'
+
+
+class IrregularCsv(ValueError):
+    """The files' records can't be told from counting quotes, or their headers differ."""
+
+
+def read_in_parts(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, object]) -> DataFrame:
+    """The stored rows of CSV files whose headers name the columns of `schema`. May raise `IrregularCsv`."""
+
+    def rows() -> DataFrame:
+        lines = _lines_by_record_start(spark, path)
+        # Closed at both ends, each line of a regular file is a row of regular fields.
+        closed = """IF(is_inside, '"', '') || line || IF(is_inside <> is_odd, '"', '')"""
+        is_regular = rf"({closed}) RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\r?\z'"
+        if not _with_state(lines.where(r"""line RLIKE r'"|\r(?!\z)'""")).where(f"NOT {is_regular}").isEmpty():
+            raise IrregularCsv(f"{path} has a quote or a carriage return in an unquoted field")
+        header = f"transform({split_fields('record')}, name -> lower(name))"
+        expected = ", ".join(f"lower({literal(name)})" for name in schema.names)
+        headers = _records(lines.where("home = 0")).where("number = 1")
+        if not headers.where(f"NOT {header} <=> array({expected})").isEmpty():
+            raise IrregularCsv(f"the headers of {path} are not all {schema.names}")
+        records = _records(lines).where("(home > 0 OR number > 1) AND record <> ''")
+        return records.select(F.from_csv("record", schema.toDDL(), dict(options)).alias("row")).select("row.*")
+
+    return materialize_last(spark, rows)
+
+
+def _lines_by_record_start(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with its `file`, `part` and `turn`, and as its `home` the part in which its record starts."""
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = materialize(
+        text.selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS part",
+            "monotonically_increasing_id() AS turn",
+            "value AS line",
+            """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS is_odd""",
+        )
+    )
+    parts = lines.groupBy("file", "part").agg(*named(odd="count_if(is_odd)", first_odd="min(IF(is_odd, turn, NULL))"))
+    earlier = "OVER (PARTITION BY file ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    opened = derive(
+        parts,
+        opened_in=f"IF(sum(odd) {earlier} % 2 = 1, max(IF(odd > 0, part, NULL)) {earlier}, NULL)",
+        is_unclosed="sum(odd) OVER (PARTITION BY file) % 2 = 1",
+    )
+    placed = join_summary(lines, opened, ["file", "part"])
+    if not placed.where("is_unclosed").isEmpty():
+        raise IrregularCsv(f"{path} has an odd number of quotes")
+    home = "IF(turn > first_odd, part, coalesce(opened_in, part)) AS home"
+    return placed.selectExpr("file", "part", "turn", "line", "is_odd", home)
+
+
+def _with_state(lines: DataFrame) -> DataFrame:
+    so_far = "count_if(is_odd) OVER (PARTITION BY file, home ORDER BY part, turn)"
+    return derive(lines, is_inside=f"({so_far} - int(is_odd)) % 2 = 1")
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    number = "count_if(NOT is_inside) OVER (PARTITION BY file, home ORDER BY part, turn)"
+    joined = r"array_join(array_sort(collect_list(struct(part, turn, line))).line, '\n')"
+    records = derive(_with_state(lines), number=number).groupBy("file", "home", "number")
+    return records.agg(*named(record=rf"trim(TRAILING '\r' FROM {joined})"))

@@ -66,6 +66,41 @@ def test_one_file_of_single_line_records_is_read_in_parts(spark, tmp_path):
     assert sorted(in_parts.collect()) == sorted(read_csv(session, path).collect())
 
 
+@pytest.fixture
+def small_splits(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    return session
+
+
+def test_one_file_with_quoted_line_breaks_is_read_in_parts(spark, small_splits, tmp_path):
+    remarks = [None, "plain", " a,b ", 'say "x"\n"y"', "\n\n", "back\\", '"', "é😀\0", "#", "Lot,Remark\nLot,Remark"]
+    rows = [{"lot": str(number), "remark": remarks[number % 10]} for number in range(2000)]
+    rows[700]["remark"] = "a value that spans several parts\n" * 500
+    path = write_csv(tmp_path / "big.csv", ["lot", "remark"], rows)
+    with open(path, "a") as file:
+        file.write('\nempty,""\nshort')
+    in_parts, expected = read_csv(small_splits, path), [*(tuple(row.values()) for row in rows), ("empty", ""), ("short", None)]
+    assert in_parts.inputFiles()[0].endswith(".parquet") and in_parts.columns == ["Lot", "Remark"]
+    assert sorted(map(tuple, in_parts.collect())) == sorted(map(tuple, read_csv(spark, path).collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("strays", [1, 2])
+def test_stray_quotes_never_join_records(small_splits, tmp_path, strays):
+    (tmp_path / "big.csv").write_text("lot,remark\n" + ('1,5" pipe\n' + "2,plain\n" * 900) * strays)
+    assert read_csv(small_splits, str(tmp_path)).count() == 901 * strays
+
+
+def test_text_skus_give_a_plan_and_descriptive_values_reach_the_sheet(run):
+    odd = {"compliance_soft_flag": "Y", "intransit_soft_flag": "1.0", "dnsa_date": "01.02.2026", "lot_status_soft_flag": 1}
+    lots = [lot("A", sku_number=sku, **odd) for sku in ("AB-100", "007", "7")]
+    write_csv(Path(run.inputs.supply), EXTRACT_TABLES["supply_lots"], lots)
+    for skus in (["7"], ["007", "AB-100"]):
+        write_csv(Path(run.inputs.demand), EXTRACT_TABLES["branch_demand"], [need("B", sku_number=sku) for sku in skus])
+        sheet = run.execute().select("source_sku_number", MOVE_QTY, *(f"source_{name}" for name in odd))
+        assert sorted(sheet.collect()) == [(sku, 10, *odd.values()) for sku in skus]
+
+
 def test_a_missing_column_is_named_before_anything_is_written(run):
     write_csv(Path(run.inputs.demand), [name for name in EXTRACT_TABLES["branch_demand"] if name != "spoke_flag"], [])
     with pytest.raises(ExtractError, match="branch_demand.csv lacks required columns: spoke_flag"):
