@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.sources.scratch import materialize
 
+# The most values of a key that are ever fetched from the cluster to prune a scan with.
+_MOST_PUSHED_VALUES = 1_000
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, of which one key may hold a large share, to an aggregate with one row per key.
@@ -26,6 +29,23 @@ def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_nulls_equal(rows, others.selectExpr(*keys).distinct(), keys, "semi")
 
 
+def may_share_key(others: DataFrame, key: str) -> Column:
+    """A condition that holds for every value of `key` in `others`, and for no other if they are few.
+
+    Unlike a join, it reaches the scan of a Parquet table, which then skips most pages if it is sorted by `key`.
+    """
+    values = [row[0] for row in others.select(key).distinct().take(_MOST_PUSHED_VALUES + 1)]
+    if len(values) > _MOST_PUSHED_VALUES:
+        return F.lit(True)
+    is_listed = F.col(key).isin([value for value in values if value is not None])
+    return is_listed | F.col(key).isNull() if None in values else is_listed
+
+
+def look_up(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `sharing_keys`, for a few keys in a large stored table whose files are sorted by them."""
+    return sharing_keys(rows.where(may_share_key(others, keys[0])), others, keys)
+
+
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.lotflow.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 1_000_000
+THIN_COPIES = "spark.lotflow.thinCopies"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # A stream's state grows with its feed. These keep it on disk rather than on the heap, and save only its changes.

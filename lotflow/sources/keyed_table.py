@@ -3,7 +3,8 @@
 Plain Parquet has no MERGE. Here each numbered version is a folder with the new rows of the keys it
 touches, and counts only once its marker file is written. So a write costs as much as its change, a
 write that stops midway is invisible, and writing a version again does nothing, which is what makes
-a restarted stream exactly-once. Superseded folders are left for the owner's retention policy.
+a restarted stream exactly-once. Files are sorted by key, so a read of a few keys skips most of their
+pages. Superseded folders are left for the owner's retention policy.
 """
 
 from collections.abc import Sequence
@@ -13,12 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotflow.functions.columns import derive, named, union_all
-from lotflow.operators.joins import join_nulls_equal, sharing_keys
+from lotflow.operators.joins import join_nulls_equal, may_share_key, sharing_keys
 from lotflow.sources import files
-from lotflow.sources.tables import read_table, write_table
+from lotflow.sources.tables import read_table, replacing_writer
 
 _MARKER = "_COMMITTED"
 
+# A page is the least that a read of one key has to decode in each file.
+_ROWS_PER_PAGE = 2_000
+
+
+class ForeignTableError(RuntimeError):
+    """A table holds versions that another stream or job has written."""
+
 
 class _Versions(NamedTuple):
     """The versions that one folder holds."""
@@ -48,7 +56,7 @@ class KeyedTable:
         """The current rows, or those from before a version. None if nothing was committed by then.
 
         `only` holds some of the key columns, and limits the result to rows that match one of its own.
-        It applies before versions are compared, so the other rows are spared that join.
+        Its first column prunes the scan, so that should be the table's first key.
         """
         parts = self._live_parts(before)
         return _without_bookkeeping(self._newest_rows(parts, only)) if parts else None
@@ -58,6 +66,25 @@ class KeyedTable:
         stored = self.read(before, only=new.selectExpr(*keys))
         return new if stored is None else union_all([new, stored])
 
+    def claim(self, stream_id: str) -> None:
+        """Make a stream the table's writer. Raises `ForeignTableError` if another has written versions above 0.
+
+        A stream on a new checkpoint counts its batches from the start, and they would pass for written.
+        """
+        record = f"{self.folder}/_stream"
+        if files.read_text(self.spark, record) == stream_id:
+            return
+        if any(part.last > 0 for part in self._live_parts()):
+            raise ForeignTableError(f"{self.folder} was filled from another checkpoint; use that, or a new table")
+        files.write_text(self.spark, record, stream_id)
+
+    def setting(self, name: str, default: str) -> str:
+        """A value that must not change during the table's life: the `default` that it was first asked with."""
+        record = f"{self.folder}/_{name}"
+        if not files.read_text(self.spark, record):
+            files.write_text(self.spark, record, default)
+        return files.read_text(self.spark, record)
+
     def has_version(self, version: int) -> bool:
         """Whether a version has been written completely."""
         return files.exists(self.spark, f"{self._path(_Versions(version, version))}/{_MARKER}")
@@ -84,7 +111,9 @@ class KeyedTable:
             self._commit(self._newest_rows(parts), _Versions(parts[0].first, version))
 
     def _commit(self, rows: DataFrame, part: _Versions) -> None:
-        self._schema = write_table(rows, self._path(part)).schema
+        writer = replacing_writer(rows.sortWithinPartitions(*self.keys) if self.keys else rows, self._path(part))
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(self._path(part))
+        self._schema = rows.schema
         files.write_text(self.spark, f"{self._path(part)}/{_MARKER}")
 
     def _live_parts(self, before: int | None = None) -> list[_Versions]:
@@ -98,16 +127,20 @@ class KeyedTable:
         return live
 
     def _newest_rows(self, parts: Sequence[_Versions], only: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(parts, only)
+        is_near = None if only is None else may_share_key(only, only.columns[0])
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else sharing_keys(rows.where(is_near), only, only.columns)
+
+        rows = wanted(self._scan(parts))
         if not self.keys or len(parts) == 1:
             return rows
-        newest = self._scan(parts[1:], only).groupBy(*self.keys).agg(*named(_newest="max(_version)"))
+        newest = wanted(self._scan(parts[1:])).groupBy(*self.keys).agg(*named(_newest="max(_version)"))
         return join_nulls_equal(rows, newest, self.keys, "anti", also="_version < _newest")
 
-    def _scan(self, parts: Sequence[_Versions], only: DataFrame | None = None) -> DataFrame:
+    def _scan(self, parts: Sequence[_Versions]) -> DataFrame:
         self._schema = self._schema or read_table(self.spark, self._path(parts[-1])).schema
-        rows = self.spark.read.schema(self._schema).parquet(*map(self._path, parts))
-        return rows if only is None else sharing_keys(rows, only, only.columns)
+        return self.spark.read.schema(self._schema).parquet(*map(self._path, parts))
 
     def _path(self, part: _Versions) -> str:
         return f"{self.folder}/{part.first:010d}-{part.last:010d}"

@@ -8,14 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lotflow.functions.calendar import MICROS_PER_HOUR, period_number
 from lotflow.functions.columns import derive
-from lotflow.operators.candidates import CandidateOptions, build_candidates, model_table, prepare_lots, prepare_needs
-from lotflow.operators.joins import sharing_keys
+from lotflow.operators.candidates import CandidateOptions, candidate_builder, model_table, prepare_lots, prepare_needs
+from lotflow.operators.joins import look_up
 from lotflow.schema import DEMAND_VALUES, ITEM, POSITION
-from lotflow.sources.extracts import Extracts
+from lotflow.session import task_count
 from lotflow.sources.keyed_table import KeyedTable
-from lotflow.sources.scratch import new_folder
+from lotflow.sources.scratch import materialize, new_folder
 from lotflow.sources.tables import EXTRACT_DATE, load
-from lotflow.streaming.runner import each_once, merging_sink, replay, table_sink, thin_copies
+from lotflow.streaming.runner import each_once, merging_sink, replay, table_sink, thin_if_flooded
 
 
 def append_candidates(
@@ -26,22 +26,27 @@ def append_candidates(
     candidates: KeyedTable,
     repeats_within: str | None = None,
 ) -> DataStreamWriter:
-    """Treat every lot upsert as a supply row, and add its scored candidates to `candidates`."""
-    needs = demand.selectExpr(*POSITION, *DEMAND_VALUES)
+    """Treat every lot upsert as a supply row, and add its scored candidates to `candidates`.
+
+    The needs and lanes are prepared when the job is made, and a batch reads only its own items' needs.
+    """
+    needs = materialize(demand.selectExpr(*POSITION, *DEMAND_VALUES).sortWithinPartitions(*ITEM))
+    build = candidate_builder(lanes, options)
     origin = ["source_change_id AS change_id", "source_changed_at AS changed_at"]
 
     def merge(version: int, batch: DataFrame) -> None:
-        scored = build_candidates(Extracts(batch, sharing_keys(needs, batch, ITEM), lanes), options).rows()
+        scored = build(batch, look_up(needs, batch, ITEM)).rows()
         candidates.write(version, model_table(scored, *origin))
 
-    return merging_sink(each_once(changes.where("change_type <> 'delete'"), "change_id", repeats_within), merge)
+    upserts = each_once(changes.where("change_type <> 'delete'"), "change_id", repeats_within)
+    return merging_sink(upserts, merge, candidates)
 
 
 def match_offers_and_asks(
     supply_changes: DataFrame,
     demand_changes: DataFrame,
+    salts: int,
     hours: int = 6,
-    salts: int = 4,
     late_within: str | None = None,
 ) -> DataFrame:
     """Join two streams: stock and need of one item at different branches, at most `hours` apart.
@@ -59,7 +64,7 @@ def match_offers_and_asks(
 
     def upserts(changes: DataFrame, quantity: str) -> DataFrame:
         positive = changes.where(f"change_type <> 'delete' AND {quantity} > 0").dropna(subset=POSITION)
-        positive = thin_copies(positive.selectExpr("change_id", "changed_at", *POSITION, quantity), "change_id")
+        positive = thin_if_flooded(positive.selectExpr("change_id", "changed_at", *POSITION, quantity), "change_id")
         if late_within:
             positive = positive.withWatermark("changed_at", late_within)
         return positive.dropDuplicates(["change_id", "changed_at"])
@@ -100,8 +105,13 @@ def match_offers_and_asks(
 def append_matches(
     supply_changes: DataFrame, demand_changes: DataFrame, matches: KeyedTable, **options: int | str
 ) -> DataStreamWriter:
-    """Add each match of `match_offers_and_asks`, which takes the `options`, to `matches` once."""
-    return table_sink(match_offers_and_asks(supply_changes, demand_changes, **options), matches)
+    """Add each match of `match_offers_and_asks`, which takes the `options`, to `matches` once.
+
+    By default a busy slot gets a third of the tasks. The stream's state depends on that number, so
+    the table remembers the first one.
+    """
+    salts = int(matches.setting("salts", str(options.pop("salts", 1 + task_count(matches.spark) // 3))))
+    return table_sink(match_offers_and_asks(supply_changes, demand_changes, salts, **options), matches)
 
 
 def stream_candidates(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:

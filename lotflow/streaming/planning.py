@@ -13,7 +13,7 @@ from lotflow.operators.allocation import allocate
 from lotflow.operators.candidates import prepare_lots, prepare_needs
 from lotflow.operators.fan_out import fan_out_join
 from lotflow.operators.groups import Groups
-from lotflow.operators.joins import sharing_keys
+from lotflow.operators.joins import look_up
 from lotflow.operators.lanes import active_pairs, as_routes
 from lotflow.operators.scans import last_before, max_before, scan
 from lotflow.plans.standard import guarded_moves
@@ -36,9 +36,11 @@ _FIRST_COME = Rules(
 def keep_plan_current(supply_changes: DataFrame, demand_changes: DataFrame, plan: LivePlan) -> DataStreamWriter:
     """After each batch of either stream, replace the stored moves of the items that it altered."""
     changes = union_all([derive(supply_changes, is_supply="true"), derive(demand_changes, is_supply="false")])
-    return merging_sink(
-        changes, lambda version, batch: plan.apply(version, batch.where("is_supply"), batch.where("NOT is_supply"))
-    )
+
+    def merge(version: int, batch: DataFrame) -> None:
+        plan.apply(version, batch.where("is_supply"), batch.where("NOT is_supply"))
+
+    return merging_sink(changes, merge, plan.supply.table, plan.demand.table, plan.moves)
 
 
 def watch_planned_lots(
@@ -63,7 +65,7 @@ def watch_planned_lots(
 
     available = "IF(change_type = 'delete', 0D, net_available_after_unallocated_so)"
     usable = derive(prepare_lots(changes), available_qty=available).dropna(subset=[*LOT, "available_qty"])
-    return merging_sink(each_once(usable, "change_id", repeats_within), merge)
+    return merging_sink(each_once(usable, "change_id", repeats_within), merge, readings)
 
 
 def sender_stock(supply: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def sender_stock(supply: DataFrame) -> DataFrame:
 
 
 def grant_requests(requests: DataFrame, senders: DataFrame, routes: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Serve demand upserts in order of `change_id` from what the `earlier` grants have left.
+    """Serve demand upserts in order of `change_id` from what the `earlier` grants of their items have left.
 
     A request that isn't met in full has emptied every sender that could serve its branch. So each
     request may assume that the ones before it were met, and ask only for the rise over them. That
@@ -82,10 +84,9 @@ def grant_requests(requests: DataFrame, senders: DataFrame, routes: DataFrame, e
     needs = prepare_needs(requests).selectExpr(
         "change_id", *ITEM, "branch_code AS destination_branch", "max_available_to_receive AS need"
     )
-    senders = sharing_keys(senders, requests, ITEM)
+    senders = look_up(senders, requests, ITEM)
     if earlier is not None:
         # What a branch has received counts like a need of that size from before the batch.
-        earlier = sharing_keys(earlier, requests, ITEM)
         needs = union_all([needs, earlier.groupBy(*DESTINATION).agg(*named(need="sum(granted_qty)"))])
         remaining = earlier.groupBy(*SOURCE).agg(*named(remaining="min(source_left)"))
         senders = derive(senders.join(remaining, SOURCE, "left"), stock="least(stock, remaining)")
@@ -105,16 +106,25 @@ def grant_requests(requests: DataFrame, senders: DataFrame, routes: DataFrame, e
 def grant_first_come(
     changes: DataFrame, senders: DataFrame, routes: DataFrame, grants: KeyedTable, repeats_within: str | None = None
 ) -> DataStreamWriter:
-    """Add each batch's grants to `grants`. That table is also the record of what senders have left.
+    """Add each batch's grants to `grants`.
+
+    A table inside its folder keeps the totals per item and route, so a batch reads only the balances
+    of its own items. `senders` should be stored in files that are sorted by item.
 
     Grants are never taken back, so a request from a later batch is served later, whatever its `change_id`.
     """
+    balances = KeyedTable(grants.spark, f"{grants.folder}/_balances", [*ITEM, *ROUTE])
 
     def merge(version: int, batch: DataFrame) -> None:
-        grants.write(version, grant_requests(batch, senders, routes, grants.read(before=version)))
+        stored = balances.read(before=version, only=batch.select(*ITEM))
+        earlier = None if stored is None else materialize(stored)
+        granted = grants.write(version, grant_requests(batch, senders, routes, earlier))
+        totals = (granted if earlier is None else union_all([granted, earlier])).groupBy(*balances.keys)
+        figures = named(granted_qty="sum(granted_qty)", source_left="min(source_left)", new_grants="count(change_id)")
+        balances.write(version, totals.agg(*figures).where("new_grants > 0").drop("new_grants"))
 
     requests = changes.where("change_type <> 'delete'").dropna(subset=POSITION)
-    return merging_sink(each_once(requests, "change_id", repeats_within), merge)
+    return merging_sink(each_once(requests, "change_id", repeats_within), merge, grants, balances)
 
 
 def stream_replan(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
@@ -137,7 +147,8 @@ def stream_first_come_allocation(spark: SparkSession, data_dir: str, run_date: d
     """Grant stock to needs as they arrive, first come first served."""
     supply, _, lanes = load_extracts(spark, data_dir).for_planning()
     grants = KeyedTable(spark, new_folder(spark, "grants"))
-    senders, routes = materialize(sender_stock(supply)), materialize(as_routes(active_pairs(lanes, run_date)))
+    senders = materialize(sender_stock(supply).sortWithinPartitions(*ITEM))
+    routes = materialize(as_routes(active_pairs(lanes, run_date)))
     job = partial(grant_first_come, senders=senders, routes=routes, grants=grants)
     replay(spark, data_dir, ["demand_changes"], job, arrival="change_id")
     return grants.read()

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lotflow.incremental.changes import in_batches
 from lotflow.kernels.batches import first_of_each
 from lotflow.schema import ddl
-from lotflow.session import SHUFFLE_PARTITIONS, STATE_ON_DISK, run_together, task_count, unless_set
+from lotflow.session import SHUFFLE_PARTITIONS, STATE_ON_DISK, THIN_COPIES, run_together, task_count, unless_set
 from lotflow.sources.keyed_table import KeyedTable
 from lotflow.sources.scratch import materialize, new_folder, short_lived_steps
 from lotflow.sources.tables import INPUT_TABLES, load
@@ -36,20 +36,25 @@ def thin_copies(stream: DataFrame, identifier: str) -> DataFrame:
     return stream.mapInArrow(partial(first_of_each, identifier), stream.schema)
 
 
+def thin_if_flooded(stream: DataFrame, identifier: str) -> DataFrame:
+    """Apply `thin_copies` where the session's `spark.lotflow.thinCopies` says that feeds flood."""
+    return thin_copies(stream, identifier) if stream.sparkSession.conf.get(THIN_COPIES, "false") == "true" else stream
+
+
 def each_once(stream: DataFrame, identifier: str, repeats_within: str | None = None) -> DataFrame:
     """Drop rows that were delivered before.
 
     By default every identifier is remembered, so that no row is ever too late. Where the feed is
     known to repeat a row only within some time, such as "14 days", giving it bounds the state.
     """
-    stream = thin_copies(stream, identifier)
+    stream = thin_if_flooded(stream, identifier)
     if repeats_within is None:
         return stream.dropDuplicates([identifier])
     return stream.withWatermark("received_at", repeats_within).dropDuplicatesWithinWatermark([identifier])
 
 
-def merging_sink(stream: DataFrame, merge: Callable[[int, DataFrame], object]) -> DataStreamWriter:
-    """Call `merge(version, rows)` for every batch; versions count from 1 and repeat on a retry.
+def merging_sink(stream: DataFrame, merge: Callable[[int, DataFrame], object], *tables: KeyedTable) -> DataStreamWriter:
+    """Call `merge(version, rows)`, which writes to `tables`, for every batch. Versions count from 1 and repeat on a retry.
 
     The batch is stored first. The stream's stateful operators then run exactly once, and `merge`
     gets an ordinary table of known size, planned with adaptive execution like any batch job.
@@ -57,6 +62,7 @@ def merging_sink(stream: DataFrame, merge: Callable[[int, DataFrame], object]) -
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        _claim(batch, tables)
         with short_lived_steps(spark):
             merge(batch_id + 1, materialize(batch, spark))
 
@@ -67,6 +73,7 @@ def table_sink(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Write every batch straight into a table, replacing the earlier rows of the batch's keys."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        _claim(batch, [table])
         if table.has_version(batch_id + 1):
             # A retried batch must still be computed, or the stream's state would miss it.
             batch.write.format("noop").mode("append").save()
@@ -75,6 +82,13 @@ def table_sink(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(handle)
 
 
+def _claim(batch: DataFrame, tables: Sequence[KeyedTable]) -> None:
+    """Claim tables for the running stream, whose id lasts as long as its checkpoint."""
+    stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    for table in tables:
+        table.claim(stream_id)
+
+
 def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
     """Start a job from its saved progress, let it take everything that has arrived, and stop it.
 

@@ -36,7 +36,7 @@ def load_supply_files(lines: DataFrame, lots: KeyedTable, quarantine: KeyedTable
             lambda: quarantine.write(version, parsed.where("status <> 'ok'").selectExpr(*QUARANTINE_COLUMNS)),
         )
 
-    return merging_sink(lines, merge)
+    return merging_sink(lines, merge, lots, quarantine)
 
 
 def track_branch_stock(
@@ -69,7 +69,7 @@ def track_branch_stock(
         )
         run_together(lots.spark, lambda: lots.write(version, batch), lambda: totals.write(version, positions))
 
-    return merging_sink(changed_lots, merge).outputMode("update")
+    return merging_sink(changed_lots, merge, lots, totals).outputMode("update")
 
 
 def track_weekly_usage(

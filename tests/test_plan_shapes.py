@@ -16,7 +16,7 @@ from lotflow.reports.usage import usage_figures
 from lotflow.session import MAX_GROUP_ROWS, run_together
 from lotflow.sources import files
 from lotflow.sources.extracts import load_extracts
-from lotflow.sources.scratch import materialize, shared_folder, short_lived_steps
+from lotflow.sources.scratch import materialize, materialize_last, release, shared_folder, short_lived_steps
 from lotflow.sources.tables import load
 from lotflow.streaming.runner import thin_copies
 from tests.samples import RUN_DATE, extracts, lane, lot, need, table
@@ -127,6 +127,19 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
     assert [file for file in lasting + passing if files.exists(spark, file)] == lasting
 
 
+def test_only_the_last_step_is_kept_until_it_is_released(spark):
+    steps = []
+
+    def build():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    result = materialize_last(spark, build)
+    assert result.count() == 2 and not any(files.exists(spark, file) for file in steps[0].inputFiles())
+    release(result)
+    assert not any(files.exists(spark, file) for file in result.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -131,6 +131,38 @@ def test_state_goes_to_disk_and_the_session_keeps_its_settings(spark, awkward_di
     assert {plain.conf.get(key, None) for key in STATE_ON_DISK} == {None}
 
 
+@pytest.mark.parametrize("source", ["usage_transactions", "supply_file_lines"])
+def test_a_stream_on_a_new_checkpoint_refuses_a_filled_table(spark, awkward_dir, tmp_path, source):
+    load(spark, awkward_dir, source).write.parquet(f"{tmp_path}/inbox")
+
+    def run(checkpoint):
+        stream, table_at = read_inbox(spark, f"{tmp_path}/inbox", source), partial(KeyedTable, spark)
+        if source == "usage_transactions":
+            job = track_weekly_usage(stream, table_at(f"{tmp_path}/weeks", POSITION_WEEK))
+        else:
+            job = load_supply_files(stream, table_at(f"{tmp_path}/lots", LOT), table_at(f"{tmp_path}/quarantine"))
+        catch_up(spark, job, f"{tmp_path}/{checkpoint}")
+
+    run("first")
+    with pytest.raises(StreamingQueryException, match="filled from another checkpoint"):
+        run("second")
+
+
+def test_reading_one_item_scans_a_small_part_of_the_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    stored = KeyedTable(session, str(tmp_path), ["key", "id"])
+    stored.write(0, session.range(0, 300_000, 1, 2).selectExpr("xxhash64(id % 30000) AS key", "id"))
+    found = stored.read(only=session.range(1).selectExpr("xxhash64(7L) AS key"))
+    assert sorted(row.id for row in found.collect()) == list(range(7, 300_000, 30_000))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 10 <= scan.metrics().apply("numOutputRows").value() < 10_000
+
+
+def test_a_setting_keeps_its_first_value(spark, tmp_path):
+    assert [KeyedTable(spark, str(tmp_path)).setting("salts", default) for default in ("4", "9")] == ["4", "4"]
+
+
 def test_a_need_that_fractional_grants_have_met_gets_nothing_more(spark):
     senders = sender_stock(table(spark, "supply_lots", [lot("A", limit=0.2), lot("B", limit=5.0)]))
     routes = spark.createDataFrame([], "source_branch string, destination_branch string")
