@@ -149,10 +149,12 @@ def candidates_with_move_counts(spark: SparkSession, data_dir: str, run_date: da
 
 def move_report(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
     """The whole review sheet: all candidates of every SKU and sender that ships something."""
-    return report.keep_shipping_groups(candidates_with_move_counts(spark, data_dir, run_date))
+    extracts = load_extracts(spark, data_dir)
+    plan = materialize(moves.choose_moves(candidates.planning_model(extracts, run_date)))
+    return report.report_of_extracts(extracts, plan, run_date)
 
 
 def shipping_candidates(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
     """Which candidates the review sheet keeps, with their quantity and their sender's move count."""
     columns = ["source_sku_number", *_PAIR[len(ITEM) :], "optimized_move_qty", report.MOVE_COUNT]
-    return move_report(spark, data_dir, run_date).selectExpr(*columns)
+    return report.keep_shipping_groups(candidates_with_move_counts(spark, data_dir, run_date)).selectExpr(*columns)
