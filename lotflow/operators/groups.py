@@ -74,7 +74,7 @@ def pin_keys(keys: DataFrame) -> DataFrame | None:
         return materialize(keys)
     if not found:
         return None
-    listed = pa.Table.from_pylist([row.asDict() for row in found])
+    listed = pa.Table.from_pylist([row.asDict(recursive=True) for row in found])
     return F.broadcast(keys.sparkSession.createDataFrame(listed, keys.schema))
 
 
