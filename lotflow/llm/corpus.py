@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from lotflow.functions.columns import quoted
 from lotflow.llm.sieve import Sieve
 
-# Identifies a document even where its id is null or reused. Only repeated rows share one.
-ROW_KEY = "named_struct('doc_id', bigint(doc_id), 'text_hash', xxhash64(text))"
+# Identifies a document even where its id is null or reused. Only repeated rows share one. The cast gives it the
+# type that it has once stored; otherwise a join with a stored table would cast it, and shuffle its rows again.
+ROW_KEY = "CAST(struct(doc_id, xxhash64(text)) AS struct<doc_id: bigint, text_hash: bigint>)"
 
 # A text as the steps in Python read it: null is empty, and a broken byte is the replacement character.
 READABLE_TEXT = "make_valid_utf8(coalesce(text, ''))"
