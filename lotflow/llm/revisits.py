@@ -106,6 +106,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     is_full = "warc_type = 'response' AND status = 200 AND truncated IS NOT TRUE"
     is_revisit = "warc_type = 'revisit' AND profile LIKE '%/server-not-modified'"
+    capture = "struct(record_id, xxhash64(target_uri, warc_date, headers, payload))"
     described = records.selectExpr(
         "record_id",
         "warc_date",
@@ -113,7 +114,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "payload",
         f"{canonical_url('target_uri')} AS url",
         f"CASE WHEN {is_full} THEN true WHEN {is_revisit} THEN false END AS is_full",
-        "struct(record_id, xxhash64(target_uri, warc_date, headers, payload) AS digest) AS capture",
+        f"CAST({capture} AS struct<record_id: string, digest: bigint>) AS capture",
     )
 
     def matched() -> DataFrame:
