@@ -19,16 +19,17 @@ from pyspark.sql import DataFrame
 
 from lotflow.functions.columns import derive, named
 from lotflow.llm.links import TILE_ROWS, copy_classes, label_rows, link_in_blocks
+from lotflow.llm.sieve import Sieve
 from lotflow.llm.words import mix
-from lotflow.operators.joins import join_summary
 from lotflow.session import task_count
 from lotflow.sources.scratch import materialize, materialize_last
 
 # Shorter vectors are padded to this width. In fewer dimensions, a cap that few vectors pass is too narrow for two.
 _LEAST_WIDTH = 64
 
-# How many of a code's filters a vector passes on average, and the most codewords that a part may have.
-_FILTERS_PER_CODE, _MOST_CODEWORDS = 6, 512
+# How many of a code's filters a vector passes on average, and the most codewords that a part may have. Filters that
+# share a codeword catch the same pairs, so many small codes of few parts need the fewest filters in all.
+_FILTERS_PER_CODE, _MOST_CODEWORDS = 3, 2048
 
 # The caps are sized so that this many unrelated vectors are expected in each.
 _STRANGERS_PER_CAP = 0.05
@@ -37,7 +38,7 @@ _STRANGERS_PER_CAP = 0.05
 _TRIAL_PAIRS, _DECODED_AT_ONCE = 2000, 256
 
 # A code that catches fewer of the pairs at the threshold than this is given wider caps.
-_LEAST_CATCH = 0.25
+_LEAST_CATCH = 0.1
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,8 @@ class ProductCode:
 def plan_filters(vectors: int, threshold: float, recall: float) -> tuple[float, int]:
     """The share of the sphere in a cap, and how many codes catch a pair at the threshold with chance `recall`.
 
-    Codes are random, so that chance is the same for any pair and can be measured on random ones.
+    Codes are random, so that chance is the same for any pair and can be measured on random ones. It
+    is taken three standard errors lower than measured, so that `recall` is a floor.
     """
     one, aside = np.random.default_rng(0).normal(size=(2, _TRIAL_PAIRS, _LEAST_WIDTH))
     one = _unit(one)
@@ -97,6 +99,7 @@ def plan_filters(vectors: int, threshold: float, recall: float) -> tuple[float,
         code = ProductCode.draw(_LEAST_WIDTH, cap_share, 0)
         passed = (numbers * _TRIAL_PAIRS + rows for rows, numbers in map(code.decode, (one, other)))
         catch = len(np.unique(np.intersect1d(*passed) % _TRIAL_PAIRS)) / (_TRIAL_PAIRS + 1)
+        catch -= 3 * math.sqrt(catch * (1 - catch) / _TRIAL_PAIRS)
         if catch >= _LEAST_CATCH:
             return cap_share, math.ceil(math.log(1 - recall) / math.log(1 - catch))
         cap_share *= 4
@@ -135,10 +138,7 @@ def embedding_groups(
         decode = partial(_list_filters, *plan_filters(largest, threshold, recall))
         spread = vectors.repartition(task_count(spark), "node")
         passed = materialize(spread.mapInArrow(decode, "node bigint, filter bigint"))
-        # All filters with the same first holder make one block, so a group of near copies meets in only a few.
-        shared = passed.groupBy("filter").agg(*named(block="min(node)", last="max(node)")).where("block < last")
-        blocks = join_summary(passed, shared.drop("last"), ["filter"]).groupBy("node")
-        nodes = materialize(vectors.join(blocks.agg(*named(blocks="array_sort(collect_set(block))")), "node"))
+        nodes = materialize(vectors.join(_blocks(passed), "node"))
         linked = link_in_blocks(nodes, partial(_cosine_test, threshold), "size(embedding)", tile_rows)
         labels = label_rows(rows.select("id", "content"), classes, linked)
         return labels.selectExpr("id AS vec_id", "n_links", "component_id")
@@ -146,6 +146,17 @@ def embedding_groups(
     return derive(materialize_last(spark, labelled), kept="vec_id <=> component_id")
 
 
+def _blocks(passed: DataFrame) -> DataFrame:
+    """Each `node` that shares a `filter` with another, with its `blocks`.
+
+    All filters with the same first holder make one block, so a group of near copies meets in only a few.
+    """
+    holders = passed.groupBy("filter").agg(*named(block="min(node)", last="max(node)"))
+    shared = materialize(holders.where("block < last").drop("last"))
+    met = Sieve.of(shared, "filter").mark(passed, "filter", "may_be_shared").where("may_be_shared").join(shared, "filter")
+    return met.groupBy("node").agg(*named(blocks="array_sort(collect_set(block))"))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Scale rows to length 1 in double precision, without overflowing on the way."""
     scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
