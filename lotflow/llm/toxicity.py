@@ -46,6 +46,8 @@ FEATURES = (
     "lexicon_density",
     "peak_density",
     "lexicon_hits",
+    "distinct_hits",
+    "certain_density",
     "strongest_word",
     "second_person_proximity",
     "second_person_density",
@@ -124,7 +126,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     insults: Sequence[str] = INSULTS,
     trees: int = 16,
-    depth: int = 2,
+    depth: int = 3,
     max_training_rows: int = 20_000,
     max_lexicon_words: int = 50_000,
 ) -> ToxicityModel:
@@ -272,11 +274,17 @@ def _lexicon_features(words: Words, weights: np.ndarray, is_you: np.ndarray) ->
         np.maximum.at(result, owners, values)
         return result
 
-    total = np.bincount(owners, weights, len(words.sizes)).astype(float)
+    def summed(values: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, values, len(words.sizes)).astype(float)
+
+    is_first = np.zeros(len(hits), bool)
+    is_first[np.unique(words.hashes[hits] + owners.astype(np.uint64), return_index=True)[1]] = True
     return {
-        "lexicon_density": total / np.maximum(words.sizes, 1),
+        "lexicon_density": summed(weights) / np.maximum(words.sizes, 1),
         "peak_density": greatest(in_run) / np.clip(words.sizes, 1, _PEAK_WORDS),
-        "lexicon_hits": total,
+        "lexicon_hits": summed(weights),
+        "distinct_hits": summed(weights * is_first),
+        "certain_density": summed(weights == 1) / np.maximum(words.sizes, 1),
         "strongest_word": greatest(weights),
         "second_person_proximity": greatest(weights * (distance < _PEAK_WORDS) / np.maximum(distance, 1)),
     }
