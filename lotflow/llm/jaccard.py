@@ -22,18 +22,21 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from lotflow.functions.columns import derive, named
+from lotflow.functions.columns import derive, named, union_all
 from lotflow.llm.corpus import divide, keyed_texts, once_each
 from lotflow.llm.links import TILE_ROWS, copy_classes, label_rows, link_in_blocks
 from lotflow.llm.sparse import SparseRows
 from lotflow.llm.words import Characters, spaced_alphabet, text_chunks
 from lotflow.operators.joins import join_summary
 from lotflow.session import task_count
-from lotflow.sources.scratch import materialize, materialize_last
+from lotflow.sources.scratch import materialize, materialize_last, release
 
 # The slice of columns that screens the rows, as a multiple of the share of a set that a partner may lack.
 _SCREENED_SLACKS = 1.75
 
+# The slice is shuffled in this many panels of columns, so that only one panel's files are on disk at a time.
+_SCREENED_PANELS = 2
+
 
 def jaccard_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Link all documents whose sets of `n`-word shingles have a Jaccard similarity of `threshold` or more.
@@ -53,9 +56,10 @@ def jaccard_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, tile_row
 
     def labelled() -> DataFrame:
         sliced = materialize(_shingle_sets(keyed_texts(docs), n, min(1.0, _SCREENED_SLACKS * (1 - bound))))
-        rows = derive(sliced.drop("shingles"), id="row_key.doc_id")
+        rows = derive(materialize(sliced.drop("shingles")), id="row_key.doc_id")
         classes = copy_classes(rows, "row_key", "size")
         hopeful = materialize_last(spark, lambda: _screened(classes, sliced, bound))
+        release(sliced)
         nodes = materialize_last(spark, lambda: _blocked_rows(_incidence(docs, hopeful, n), bound))
         linked = link_in_blocks(nodes, partial(_overlap_test, bound), "size(columns)", tile_rows)
         columns = ["id AS doc_id", "size AS n_shingles", "component_id", "n_links", "row_key"]
@@ -105,9 +109,13 @@ def _suffices(overlap: str, bound: Fraction) -> str:
 def _screened(classes: DataFrame, sliced: DataFrame, bound: Fraction) -> DataFrame:
     """The classes that can still reach their bound without the sliced shingles that they alone have."""
     entries = sliced.selectExpr("xxhash64(content) AS holder", "shingles")
-    columns = entries.selectExpr("holder", "explode(shingles) AS shingle").groupBy("shingle")
-    alone = columns.agg(*named(holder="min(holder)", other="max(holder)")).where("holder = other")
-    unshared = alone.groupBy("holder").agg(*named(unshared="count(*)"))
+    entries = entries.selectExpr("holder", "explode(shingles) AS shingle")
+    panels = []
+    for panel in range(_SCREENED_PANELS):
+        columns = entries.where(f"pmod(shingle, {_SCREENED_PANELS}) = {panel}").groupBy("shingle")
+        alone = columns.agg(*named(holder="min(holder)", other="max(holder)")).where("holder = other")
+        panels.append(materialize(alone.groupBy("holder").agg(*named(unshared="count(*)"))))
+    unshared = union_all(panels).groupBy("holder").agg(*named(unshared="sum(unshared)"))
     counted = derive(classes, holder="xxhash64(content)").join(unshared, "holder", "left")
     return counted.where(_suffices("size - coalesce(unshared, 0)", bound)).select("row_key", "node", "copies")
 
