@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lotflow.functions.columns import derive, named
+from lotflow.functions.parsing import is_finite
 from lotflow.llm.links import TILE_ROWS, copy_classes, label_rows, link_in_blocks
 from lotflow.llm.sieve import Sieve
 from lotflow.llm.words import mix
@@ -122,7 +123,7 @@ def embedding_groups(
     if not 0 < threshold <= 1 or not 0 < recall < 1:
         raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
     spark = embeddings.sparkSession
-    is_usable = "label IS NOT NULL AND exists(embedding, x -> x <> 0) AND forall(embedding, x -> abs(x) < double('inf'))"
+    is_usable = f"label IS NOT NULL AND exists(embedding, x -> x <> 0) AND forall(embedding, x -> {is_finite('x')})"
     content = "struct(xxhash64(label, embedding) AS high, xxhash64(size(embedding), embedding, label) AS low)"
     rows = embeddings.selectExpr(
         "bigint(vec_id) AS id",
@@ -153,7 +154,8 @@ def _blocks(passed: DataFrame) -> DataFrame:
     """
     holders = passed.groupBy("filter").agg(*named(block="min(node)", last="max(node)"))
     shared = materialize(holders.where("block < last").drop("last"))
-    met = Sieve.of(shared, "filter").mark(passed, "filter", "may_be_shared").where("may_be_shared").join(shared, "filter")
+    marked = Sieve.of(shared, "filter").mark(passed, "filter", "may_be_shared")
+    met = marked.where("may_be_shared").join(shared, "filter")
     return met.groupBy("node").agg(*named(blocks="array_sort(collect_set(block))"))
 
 

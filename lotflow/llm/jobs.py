@@ -39,14 +39,17 @@ _MARKUP = r"(?is)<(script|style)\b.*?(</\1\s*>|$)|<!--.*?(-->|$)|<[^<>]*>"
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `doc_id` of each document that is labelled good and not held out."""
-    return load_as_delivered(spark, data_dir, "labels").where(f"quality = 1 AND NOT {QUALITY_HELD_OUT}").select("doc_id")
+    labels = load_as_delivered(spark, data_dir, "labels")
+    return labels.where(f"quality = 1 AND NOT {QUALITY_HELD_OUT}").select("doc_id")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list the pieces with a checksum of their ids."""
     pieces = pack_documents(load_as_delivered(spark, data_dir, "documents"))
     checksum = "crc32(token_ids) AS ids_crc32"
-    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "`offset`", "size_class")
+    return pieces.selectExpr(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "`offset`", "size_class"
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +79,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's possible credentials as `kind:start:end`, and count them by kind and by verdict."""
     found = find_secrets(load_as_delivered(spark, data_dir, "documents"), SOURCE_OWNERSHIP)
     kinds = [pattern.kind for pattern in BASE_PATTERNS]
+    is_base = f"secret.kind IN ({', '.join(map(literal, kinds))})"
 
     def counted(field: str, value: str) -> str:
         return f"bigint(size(filter(secrets, secret -> secret.{field} = '{value}'))) AS n_{value}"
@@ -87,7 +91,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr(
         "doc_id",
         *(counted("kind", kind) for kind in kinds),
-        f"sha2({listed(f'secret.kind IN ({", ".join(map(literal, kinds))})')}, 256) AS base_sha256",
+        f"sha2({listed(is_base)}, 256) AS base_sha256",
         f"{listed('true')} AS spans",
         *(counted("verdict", verdict) for verdict in ("live", "example", "placeholder")),
     )

@@ -33,7 +33,8 @@ _TILE = ["block", "left_strip", "right_strip"]
 def copy_classes(rows: DataFrame, *carried: str) -> DataFrame:
     """One stored `node` per non-null `content`, with its `copies`, its least `id` and the `carried` columns."""
     shared = {name: f"any_value({name})" for name in carried}
-    classes = rows.where("content IS NOT NULL").groupBy("content").agg(*named(id="min(id)", copies="count(*)", **shared))
+    alike = rows.where("content IS NOT NULL").groupBy("content")
+    classes = alike.agg(*named(id="min(id)", copies="count(*)", **shared))
     return materialize(derive(classes, node="monotonically_increasing_id()"))
 
 

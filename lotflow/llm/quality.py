@@ -111,7 +111,8 @@ def _estimate_prior(corpus: DataFrame, ranking: QualityModel) -> float:
     The ratio is taken at the score where its upper confidence bound is least.
     """
     binned = corpus.selectExpr(f"int(1000 * {ranking.score()}) AS bin", "is_trusted").groupBy("bin")
-    bins = binned.agg(*named(rows="count(*)", trusted="count_if(is_trusted)")).toArrow().sort_by([("bin", "descending")])
+    counted = binned.agg(*named(rows="count(*)", trusted="count_if(is_trusted)"))
+    bins = counted.toArrow().sort_by([("bin", "descending")])
     rows, trusted = (np.cumsum(bins[name].to_numpy()) for name in ("rows", "trusted"))
     rows_share, trusted_share = (counts[trusted > 0] / counts[-1] for counts in (rows, trusted))
     margin = sum(math.sqrt(math.log(40) / (2 * counts[-1])) for counts in (rows, trusted))

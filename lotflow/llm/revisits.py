@@ -59,7 +59,8 @@ def parse_records(raw: DataFrame, record: str = "record") -> DataFrame:
     records = derive(records, size=f"coalesce(try_cast({field('Content-Length')} AS int), length(rest))")
     messages = with_cut(derive(records, block="substring(rest, 1, size)").drop("rest"), "block")
     lines = rf"slice(split(regexp_replace({head('block')}, '\r\n[ \t]+', ' '), '\r\n'), 2, {2**30})"
-    header = "struct(trim(substring_index(line, ':', 1)) AS name, trim(substring(line, position(':', line) + 1)) AS value)"
+    name, value = "substring_index(line, ':', 1)", "substring(line, position(':', line) + 1)"
+    header = f"struct(trim({name}) AS name, trim({value}) AS value)"
     date = rf"regexp_extract({field('WARC-Date')}, '^\\d{{4}}-.*(Z|[+-]\\d\\d:\\d\\d)$', 0)"
     return messages.selectExpr(
         f"{field('WARC-Record-ID')} AS record_id",

@@ -35,7 +35,8 @@ class SparseRows:
         """For every row of `left` and of `right`, the left one's weights summed over the columns that both have."""
         height, width = left.stop - left.start, right.stop - right.start
         result = np.zeros((height, width))
-        (left_rows, left_columns, weights), (right_rows, right_columns, _) = self._by_column(left), self._by_column(right)
+        left_rows, left_columns, weights = self._by_column(left)
+        right_rows, right_columns, _ = self._by_column(right)
         if not len(left_rows) or not len(right_rows):
             return result
         first_partner = np.searchsorted(right_columns, left_columns)

@@ -146,10 +146,13 @@ def _array(words: Sequence[str]) -> str:
 
 def _address_words(addresses: DataFrame, word_counts: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
     """Each `address` that has letters, with the `words` of its host and path in order."""
-    runs = rf"posexplode(regexp_extract_all(lower(host || ' ' || coalesce(try_url_decode(path), path)), '\\p{{L}}+', 0))"
+    spelled = "lower(host || ' ' || coalesce(try_url_decode(path), path))"
+    runs = rf"posexplode(regexp_extract_all({spelled}, '\\p{{L}}+', 0))"
     names = addresses.selectExpr("address", f"{runs} AS (place, name)")
     segmented = join_summary(names, segment_names(names, word_counts, [*blocked_words, *WEB_WORDS]), ["name"])
-    return segmented.groupBy("address").agg(*named(words="flatten(array_sort(collect_list(struct(place, words))).words)"))
+    return segmented.groupBy("address").agg(
+        *named(words="flatten(array_sort(collect_list(struct(place, words))).words)")
+    )
 
 
 def _naive_bayes(addresses: DataFrame, blocked_words: Sequence[str]) -> DataFrame:

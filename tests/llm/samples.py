@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu ché ñe".split()
-_VOCABULARY = ["the", "of", "and", "to"] + [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ["", *_SYLLABLES]]
+_VOCABULARY = ["the", "of", "and", "to"] + [
+    a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ["", *_SYLLABLES]
+]
 _ZIPF = list(accumulate(1 / rank for rank in range(2, len(_VOCABULARY) + 2)))
 
 # Columns that a table may bring along, named like those that the operators use or add.

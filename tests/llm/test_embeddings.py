@@ -58,16 +58,22 @@ def test_groups_equal_brute_force_on_clusters_chains_and_odd_rows(spark):
     rows += [(4, [1.0, 0.0, 0.0], 1)]
     usable = [unit(np.array(vector) / max(map(abs, vector))) for _, vector, _ in rows]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows += [(10 + place, vector, 1) for place, vector in enumerate(unusable * 2)] + [(5, [1.0], None), (6, [1.0], None)]
+    rows += [
+        (10 + place, vector, 1) for place, vector in enumerate(unusable * 2)
+    ] + [(5, [1.0], None), (6, [1.0], None)]
 
     def are_linked(one, other):
-        is_comparable = other < len(usable) and rows[one][2] == rows[other][2] and len(usable[one]) == len(usable[other])
+        is_comparable = other < len(usable) and rows[one][2] == rows[other][2] and len(usable[one]) == len(
+            usable[other]
+        )
         return is_comparable and usable[one] @ usable[other] >= 0.93
 
     ids = [row[0] for row in rows]
     groups = zip(ids, brute_force_groups(ids, are_linked), strict=True)
     expected = Counter((vec_id, links, least, vec_id == least) for vec_id, (links, least) in groups)
-    assert bag(embedding_groups(table(spark, rows), tile_rows=16), "vec_id", "n_links", "component_id", "kept") == expected
+    assert bag(
+        embedding_groups(table(spark, rows), tile_rows=16), "vec_id", "n_links", "component_id", "kept"
+    ) == expected
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -45,7 +45,8 @@ def awkward_corpus():
     texts += [" ".join(words(9, 400)[start : start + 100]) for start in range(0, 240, 6)]
     texts += [" ".join(words(10, 80) + words(seed, seed - 20)) for seed in range(20, 60)]
     texts += [" ".join(f"w{place}" for place in range(size)) for size in (19, 20, 23, 24)]
-    texts += [None, None, "", " \t\n", "One", "one\n", "É", "é", "a b", "A\tB", "b a", "a\u00a0b", "a\0", "x " * 99, "x " * 9]
+    texts += [None, None, "", " \t\n", "One", "one\n", "É", "é"]
+    texts += ["a b", "A\tB", "b a", "a b", "a\0", "x " * 99, "x " * 9]
     draw.shuffle(texts)
     return [*enumerate(texts), (3, texts[3]), (4, "another text under a reused id"), (None, "one"), (None, "alone")]
 

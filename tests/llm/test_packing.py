@@ -67,7 +67,9 @@ def test_odd_documents_survive_a_round_trip_through_sequences(spark, plain_ids):
     rows += [(200, None), (201, ""), (202, prose(0, 30_000)), (None, "no id 😀"), (7, rows[7][1])]
     packed = pack_documents(documents(spark, rows), Harmonic(capacity=64, classes=5, max_slack=4))
     pieces = packed.collect()
-    assembled = {row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in assemble_sequences(packed, 64, 9).collect()}
+    assembled = {
+        row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in assemble_sequences(packed, 64, 9).collect()
+    }
 
     found = Counter()
     for piece in pieces:
@@ -92,7 +94,10 @@ def test_an_empty_table_gives_no_pieces(spark):
 def test_the_job_packs_the_sample_with_little_padding_and_no_shuffle(spark, medium_dir, plain_ids):
     packed = packed_sequences(spark, medium_dir)
     assert "Exchange" not in packed._jdf.queryExecution().executedPlan().toString()
-    ids = {row["doc_id"]: [*plain_ids(row["text"]), 0] for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()}
+    ids = {
+        row["doc_id"]: [*plain_ids(row["text"]), 0]
+        for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()
+    }
     pieces = packed.collect()
     for piece in pieces:
         own = ids[piece.doc_id]

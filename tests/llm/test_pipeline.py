@@ -66,7 +66,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir, monkeypatch
 @pytest.mark.parametrize("name", ["near_duplicates", "decontamination", "secrets"])
 def test_later_stages_keep_null_and_empty_texts(spark, data_dir, name):
     rows = [(1, None), (2, ""), (None, None), (3, "a text"), (3, "another under the same id")]
-    assert bag(dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), data_dir), "doc_id", "text") == Counter(rows)
+    assert bag(
+        dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), data_dir), "doc_id", "text"
+    ) == Counter(rows)
 
 
 def test_an_empty_corpus_stays_empty(spark, data_dir):

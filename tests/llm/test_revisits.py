@@ -60,7 +60,9 @@ def test_validators_decide_the_outcome(spark):
     records = [response("full", f"http://{case}.example", 1, *stored) for case, (stored, *_) in enumerate(cases)]
     records += [revisit(case, f"http://{case}.example/#x", 2, *fresh) for case, (_, fresh, _) in enumerate(cases)]
     records += [None, b"", b"\xff\r\n\r\n", revisit("other", "http://0.example", 3, more=""), records[0]]
-    records += [revisit("odd", "nonsense", 3), revisit("odd", "http://0.example", 99), revisit("early", "http://0.example", 1)]
+    records += [
+        revisit("odd", "nonsense", 3), revisit("odd", "http://0.example", 99), revisit("early", "http://0.example", 1)
+    ]
     expected = Counter((str(case), outcome, outcome == "resolved") for case, (*_, outcome) in enumerate(cases))
     expected += {("odd", "unplaced", False): 2, ("early", "no_earlier_response", False): 1}
     found = resolved(spark, records).selectExpr("record_id", "outcome", "payload IS NOT NULL OR headers IS NOT NULL")
@@ -72,7 +74,9 @@ def test_permitted_headers_are_merged_and_the_payload_is_whole(spark):
     stored = ['ETag: "a"', "Content-Length: 9", "Set-Cookie: a", "set-cookie: b", "Vary: x,\r\n y", "X-Hop: old"]
     fresh = ['ETag: "a"', "Content-Length: 0", "SET-COOKIE: c", "Connection: close, X-Hop", "X-Hop: new", "Age: 1:2"]
     cut_short = response("cut", url, 2, *stored, payload=payload)[:-100]
-    (row,) = resolved(spark, [response("full", url, 1, *stored, payload=payload), cut_short, revisit("again", url, 3, *fresh)]).collect()
+    (row,) = resolved(
+        spark, [response("full", url, 1, *stored, payload=payload), cut_short, revisit("again", url, 3, *fresh)]
+    ).collect()
     merged = ["Content-Length: 9", "Vary: x, y", "X-Hop: old", 'ETag: "a"', "SET-COOKIE: c", "Age: 1:2"]
     assert (row.original_id, list(map(": ".join, row.headers))) == ("full", merged)
     assert row.payload == payload
@@ -83,18 +87,25 @@ def test_the_latest_earlier_full_response_is_found_also_for_a_busy_url(spark, li
     limit_groups(limit)
     draw = random.Random(0)
     kinds = ["full", "revisit", "revisit", "missing", "truncated"]
-    visits = [(f"r{n:03}", f"http://{max(0, draw.randrange(-9, 20))}.example", draw.randrange(60), draw.choice(kinds)) for n in range(400)]
+    visits = [
+        (f"r{n:03}", f"http://{max(0, draw.randrange(-9, 20))}.example", draw.randrange(60), draw.choice(kinds))
+        for n in range(400)
+    ]
     visits += [("first", "http://busy.example", 0, "full")]
     visits += [(f"b{n}", "http://busy.example", n % 60, "revisit") for n in range(700)]
     records, expected = [], Counter()
     for name, url, minute, kind in visits:
         if kind == "revisit":
             records.append(revisit(name, url, minute, DATED))
-            earlier = [(at, other) for other, place, at, what in visits if (place, what) == (url, "full") and at < minute]
+            earlier = [
+                (at, other) for other, place, at, what in visits if (place, what) == (url, "full") and at < minute
+            ]
             original = max(earlier)[1] if earlier else None
             expected[name, original, original] += 1
         else:
-            options = {"status": 404 if kind == "missing" else 200, "more": "WARC-Truncated: time\r\n" * (kind == "truncated")}
+            options = {
+                "status": 404 if kind == "missing" else 200, "more": "WARC-Truncated: time\r\n" * (kind == "truncated")
+            }
             records.append(response(name, url, minute, DATED, payload=name.encode(), **options))
     assert bag(resolved(spark, records).selectExpr("record_id", "original_id", "string(payload)"), "*") == expected
 

@@ -32,8 +32,12 @@ def split_cost(split):
 
 
 def judged(spark, urls, rules=()):
-    pages = with_clashing_columns(spark.createDataFrame([(url, "x", "x") for url in urls], "url string, host string, address string"))
-    counts = spark.createDataFrame([(word, 1000) for word in [*TOPICS, "bonus", "roads", "cross"]], "word string, count bigint")
+    pages = with_clashing_columns(
+        spark.createDataFrame([(url, "x", "x") for url in urls], "url string, host string, address string")
+    )
+    counts = spark.createDataFrame(
+        [(word, 1000) for word in [*TOPICS, "bonus", "roads", "cross"]], "word string, count bigint"
+    )
     return judge_urls(pages, spark.createDataFrame(list(rules), "host string, path string, verdict string"), counts)
 
 
@@ -51,11 +55,15 @@ def test_only_plain_words_are_counted(spark):
 
 
 def test_parts_and_rules_equal_a_plain_reading(spark, tmp_path):
-    hosts = ["org", "Example.ORG", "a.b.example.org", "myexample.org", "x.com", "x.com:80", "xcom", "É.net", "", "a.org."]
+    hosts = [
+        "org", "Example.ORG", "a.b.example.org", "myexample.org", "x.com", "x.com:80", "xcom", "É.net", "", "a.org."
+    ]
     paths = ["", "/", "/es/", "/es", "/ES/", "/en/12?x", "/fr/a#b", "/de/", "?/de/", "#/es/", "/de/\n://x.org/"]
     urls = [f"https://{host}{path}" for host in hosts for path in paths]
     urls += [None, "", "example.org/es/", "://org/", urls[0], "http://" + "ab" * 10_000 + ".org/" + "word/" * 5_000]
-    pages = spark.createDataFrame([(place, url, None) for place, url in enumerate(urls)], "page_id bigint, url string, html string")
+    pages = spark.createDataFrame(
+        [(place, url, None) for place, url in enumerate(urls)], "page_id bigint, url string, html string"
+    )
     pages.write.parquet(str(tmp_path / "pages.parquet"))
     found = url_verdicts(spark, str(tmp_path)).collect()
     assert {row.verdict for row in found} == {"allow", "block"}
