@@ -39,7 +39,9 @@ def _replay(positions: list[dict], weeks: int) -> None:
 
 def _transfer(positions: list[dict], week: int) -> None:
     offers = {place: units for place, each in enumerate(positions) if (units := each["closing_qty"] - each["kept"]) > 0}
-    needs = {place: units for place, each in enumerate(positions) if (units := each["target"] - each["closing_qty"]) > 0}
+    needs = {
+        place: units for place, each in enumerate(positions) if (units := each["target"] - each["closing_qty"]) > 0
+    }
 
     def turn(sender: int, receiver: int) -> tuple[float, float, int, int]:
         origin, target = positions[sender], positions[receiver]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lotflow.functions.columns import derive, each, named, union_all
 from lotflow.schema import LANE
 from lotflow.session import run_together
-from lotflow.sources.scratch import materialize
+from lotflow.sources.scratch import materialize, release
 
 
 def shortest_routes(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def shortest_routes(edges: DataFrame) -> DataFrame:
         new_pairs = joined.where("from_branch <> to_branch").join(known.selectExpr(*LANE), LANE, "anti")
         extended = f"struct(leg_count + {reach} AS leg_count, concat(head, slice(route, 2, leg_count)) AS route)"
         best = new_pairs.groupBy(*LANE).agg(*named(best=f"min({extended})"))
-        known = materialize(known.union(best.selectExpr(*LANE, "best.*")))
+        earlier, known = known, materialize(known.union(best.selectExpr(*LANE, "best.*")))
+        release(earlier)
         reach *= 2
     return known
 
@@ -39,9 +40,11 @@ def least_ancestors(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     ends = edges.selectExpr("graph", "stack(2, tail, tail, head, least(tail, head)) AS (node, label)")
     labels = derive(ends.groupBy("graph", "node").agg(*each("min", "label")), has_changed="true")
-    walks = _first_steps(edges)
+    walks, earlier = _first_steps(edges), []
     while True:
         labels, walks = run_together(spark, partial(materialize, labels), partial(materialize, walks))
+        release(*earlier)
+        earlier = [labels, walks]
         if labels.where("has_changed").isEmpty():
             return labels.drop("has_changed")
         links = walks.selectExpr("graph", "tail AS node", "explode(array(head, last_head)) AS reached")

@@ -1,7 +1,6 @@
 """Planning in several passes: candidates that carry what their lot, sender and receiver still have."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -40,7 +39,10 @@ def left_after(candidates: DataFrame, moves: DataFrame, ledgers: Sequence[Ledger
     """The stored candidates that can still take something once the stored `moves` are charged to their ledgers."""
 
     def lowered() -> DataFrame:
-        totals = (moves.groupBy(*ledger.keys).agg(*named(kind=f"'{ledger.name}'", drawn=f"sum({MOVE_QTY})")) for ledger in ledgers)
+        totals = (
+            moves.groupBy(*ledger.keys).agg(*named(kind=f"'{ledger.name}'", drawn=f"sum({MOVE_QTY})"))
+            for ledger in ledgers
+        )
         rows, draws = candidates, materialize(union_all(totals))
         for ledger in ledgers:
             own = draws.where(f"kind = '{ledger.name}'").select(*ledger.keys, "drawn")

@@ -55,7 +55,9 @@ def _as_map(entry: str) -> str:
 
 def _positions(extracts: Extracts) -> DataFrame:
     def figures(extract: DataFrame, **columns: str) -> DataFrame:
-        greatest = {name: f"greatest(max(IF({is_finite(column)}, {column}, NULL)), 0D)" for name, column in columns.items()}
+        greatest = {
+            name: f"greatest(max(IF({is_finite(column)}, {column}, NULL)), 0D)" for name, column in columns.items()
+        }
         return extract.dropna(subset=POSITION).groupBy(*POSITION).agg(*named(**greatest))
 
     supply = figures(

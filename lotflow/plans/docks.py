@@ -38,7 +38,8 @@ def share_docks(extracts: Extracts, dock_limits: DataFrame, run_date: date) -> D
     docks = dock_limits.groupBy("branch_code").agg(*named(dock_limit="min(double(dock_limit))"))
     lots = join_summary(join_summary(lots, values, ITEM, "left"), docks, ["branch_code"], "left")
     carried = ["source_unit_value AS unit_value", "coalesce(source_dock_limit, double('inf')) AS dock_limit"]
-    stored = usable_candidates(planning_model(Extracts(lots, demand, lanes), run_date, carried), "unit_value", "dock_limit")
+    model = planning_model(Extracts(lots, demand, lanes), run_date, carried)
+    stored = usable_candidates(model, "unit_value", "dock_limit")
     candidates, passes = derive(stored, dock_capacity="greatest(dock_limit, 0D)"), []
     while not passes or not candidates.isEmpty():
         passes.append(_load_docks(materialize(serve_candidates(candidates))))

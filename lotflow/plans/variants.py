@@ -50,7 +50,9 @@ def net_of_reserved(extracts: Extracts, outbound: DataFrame, inbound: DataFrame,
     these come off by a column `held`. They are joined to the extracts, which are much smaller than the candidates.
     """
     supply, demand, lanes = extracts.for_planning()
-    outbound, inbound = (side if "held" in side.columns else derive(side, held="double(NULL)") for side in (outbound, inbound))
+    outbound, inbound = (
+        side if "held" in side.columns else derive(side, held="double(NULL)") for side in (outbound, inbound)
+    )
     supply, demand = run_together(
         supply.sparkSession,
         lambda: join_summary(supply, outbound, POSITION, "left"),

@@ -54,7 +54,7 @@ def each_once(stream: DataFrame, identifier: str, repeats_within: str | None = N
 
 
 def merging_sink(stream: DataFrame, merge: Callable[[int, DataFrame], object], *tables: KeyedTable) -> DataStreamWriter:
-    """Call `merge(version, rows)`, which writes to `tables`, for every batch. Versions count from 1 and repeat on a retry.
+    """Call `merge(version, rows)`, which writes to `tables`, per batch. Versions count from 1 and repeat on a retry.
 
     The batch is stored first. The stream's stateful operators then run exactly once, and `merge`
     gets an ordinary table of known size, planned with adaptive execution like any batch job.

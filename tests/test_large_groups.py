@@ -98,7 +98,9 @@ def test_a_task_replays_one_block_for_only_a_few_senders(spark, limit_groups, mo
         most_scenarios.append(max(Counter(row[:2] for row in scenarios.collect()).values()))
         return deal(rows)
 
-    given = extracts(spark, [lot(f"S{place:02}", units=1 + place % 3) for place in range(40)], [need("A", 30.0), need("B", 48.0)])
+    given = extracts(
+        spark, [lot(f"S{place:02}", units=1 + place % 3) for place in range(40)], [need("A", 30.0), need("B", 48.0)]
+    )
     whole = sorted(outage_impact(given, RUN_DATE).collect())
     monkeypatch.setattr(block_allocation, "deal_blocks", watched)
     limit_groups(100)

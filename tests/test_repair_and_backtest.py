@@ -20,14 +20,18 @@ def test_repaired_extracts_can_be_planned_and_need_no_second_repair(spark, tmp_p
     lots = [lot("A", units=9), lot(" a\t", units=7), lot("A", "L2", limit=12.0), lot("A", ""), lot(" ")]
     given = extracts(spark, lots, [need("a"), need("B", 50.0), need("b", math.nan), need("B", sku_number=None)])
     listed = store_repaired_extracts(given.supply, given.demand, f"{tmp_path}/once")
-    assert sorted(map(tuple, listed.select("branch_code", "row_count", "repaired_rows", "position_limit").collect())) == [
+    assert sorted(
+        map(tuple, listed.select("branch_code", "row_count", "repaired_rows", "position_limit").collect())
+    ) == [
         ("A", 1, 0, 12),
         ("A", 1, 1, 100),
         ("A", 2, 1, 12),
         ("B", 2, 1, 50),
     ]
     set_aside = read_table(spark, f"{tmp_path}/once/quarantine/supply_lots")
-    assert dict(set_aside.select("branch_code", "reason").collect()) == {"A": "missing lot_number", " ": "missing branch_code"}
+    assert dict(set_aside.select("branch_code", "reason").collect()) == {
+        "A": "missing lot_number", " ": "missing branch_code"
+    }
 
     def stored(folder):
         return [load_as_delivered(spark, f"{tmp_path}/{folder}", name) for name in ("supply_lots", "branch_demand")]
@@ -42,10 +46,14 @@ def test_repaired_extracts_can_be_planned_and_need_no_second_repair(spark, tmp_p
 
 def test_a_monday_transfer_follows_the_lane_and_is_used_that_week(spark):
     sender = lot("A", total_net_available_after_unallocated_so=10.0, source_protected_quantity=2.0)
-    given = extracts(spark, [sender], [need(branch, destination_target_qty=5.0) for branch in "BC"], [lane("A", "C", "2024-01-01")])
+    given = extracts(
+        spark, [sender], [need(branch, destination_target_qty=5.0) for branch in "BC"], [lane("A", "C", "2024-01-01")]
+    )
     used = need("B") | {"txn_id": 1, "used_at": datetime(2024, 1, 7, 23, tzinfo=UTC), "quantity": 4.0}
     rows = backtest_transfers(given, table(spark, "usage_transactions", [used, used]), FIRST_MONDAY, 3)
-    assert sorted(row[2:] for row in rows.collect()) == [("A", 0, 8, 0, 0, 0, 2), ("B", 4, 0, 3, 1, 4, 0), ("C", 0, 0, 5, 0, 0, 5)]
+    assert sorted(row[2:] for row in rows.collect()) == [
+        ("A", 0, 8, 0, 0, 0, 2), ("B", 4, 0, 3, 1, 4, 0), ("C", 0, 0, 5, 0, 0, 5)
+    ]
 
 
 @pytest.mark.parametrize("sample", ["awkward", "small"])
@@ -55,12 +63,16 @@ def test_the_backtest_equals_a_plain_weekly_loop(spark, request, sample):
     for figures, name in ((supply, "supply_lots"), (demand, "branch_demand")):
         for row in sql.query(f"FROM {name}").to_pylist():
             if None not in key_of(row, POSITION):
-                finite = {column: value for column, value in row.items() if isinstance(value, float) and math.isfinite(value)}
+                finite = {
+                    column: value for column, value in row.items() if isinstance(value, float) and math.isfinite(value)
+                }
                 figures[key_of(row, POSITION)] |= Counter(finite)
     opening = {key: each["available_quantity"] for key, each in demand.items()}
     opening |= {key: each["total_net_available_after_unallocated_so"] for key, each in supply.items()}
     target = {key: demand[key]["destination_target_qty"] for key in opening}
-    usage = {key_of(row, [*POSITION, "week_start"]): row["used_qty"] for row in sql.table("stream_weekly_usage").to_pylist()}
+    usage = {
+        key_of(row, [*POSITION, "week_start"]): row["used_qty"] for row in sql.table("stream_weekly_usage").to_pylist()
+    }
     pairs = [(one, other) for one in supply for other in opening if one[:2] == other[:2] and target[other]]
     periods = [tuple(row.values()) for row in sql.table("distinct_lanes").to_pylist()]
 
@@ -78,6 +90,9 @@ def test_the_backtest_equals_a_plain_weekly_loop(spark, request, sample):
             used[key] += units
             lost[key] += max(0, units - stock[key])
             stock[key] = max(0, stock[key] - units)
-    expected = {key: (used[key], sent[key], received[key], lost[key], max(0, used[key] - opening[key]), stock[key]) for key in stock}
+    expected = {
+        key: (used[key], sent[key], received[key], lost[key], max(0, used[key] - opening[key]), stock[key])
+        for key in stock
+    }
     assert sent.total() > 0
     assert {row[:3]: row[3:] for row in transfer_policy_backtest(spark, data_dir).collect()} == expected

@@ -80,9 +80,13 @@ def test_one_file_with_quoted_line_breaks_is_read_in_parts(spark, small_splits,
     path = write_csv(tmp_path / "big.csv", ["lot", "remark"], rows)
     with open(path, "a") as file:
         file.write('\nempty,""\nshort')
-    in_parts, expected = read_csv(small_splits, path), [*(tuple(row.values()) for row in rows), ("empty", ""), ("short", None)]
+    in_parts, expected = read_csv(small_splits, path), [
+        *(tuple(row.values()) for row in rows), ("empty", ""), ("short", None)
+    ]
     assert in_parts.inputFiles()[0].endswith(".parquet") and in_parts.columns == ["Lot", "Remark"]
-    assert sorted(map(tuple, in_parts.collect())) == sorted(map(tuple, read_csv(spark, path).collect())) == sorted(expected)
+    assert sorted(map(tuple, in_parts.collect())) == sorted(
+        map(tuple, read_csv(spark, path).collect())
+    ) == sorted(expected)
 
 
 @pytest.mark.parametrize("strays", [1, 2])
@@ -92,7 +96,9 @@ def test_stray_quotes_never_join_records(small_splits, tmp_path, strays):
 
 
 def test_text_skus_give_a_plan_and_descriptive_values_reach_the_sheet(run):
-    odd = {"compliance_soft_flag": "Y", "intransit_soft_flag": "1.0", "dnsa_date": "01.02.2026", "lot_status_soft_flag": 1}
+    odd = {
+        "compliance_soft_flag": "Y", "intransit_soft_flag": "1.0", "dnsa_date": "01.02.2026", "lot_status_soft_flag": 1
+    }
     lots = [lot("A", sku_number=sku, **odd) for sku in ("AB-100", "007", "7")]
     write_csv(Path(run.inputs.supply), EXTRACT_TABLES["supply_lots"], lots)
     for skus in (["7"], ["007", "AB-100"]):

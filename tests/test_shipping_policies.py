@@ -78,11 +78,18 @@ def test_stock_that_covers_a_branch_s_own_need_is_not_shipped_too(spark):
 
 
 def test_a_branch_that_ships_keeps_enough_for_its_own_need(spark, medium_dir, medium_sql):
-    units = {key_of(row, LOT): row["feasible_move_qty_row"] or 0 for row in medium_sql.table("prepare_supply").to_pylist()}
+    units = {
+        key_of(row, LOT): row["feasible_move_qty_row"] or 0 for row in medium_sql.table("prepare_supply").to_pylist()
+    }
     held = totals({key: max(each, 0) for key, each in units.items()}, SOURCE)
     sent = totals(quantities(plan_net_of_own_need(spark, medium_dir).collect()), SOURCE)
-    needs = [row for row in medium_sql.table("prepared_demand").to_pylist() if (row["max_available_to_receive"] or 0) > 0]
-    kept = [held[key] - sent[key] - row["max_available_to_receive"] for row in needs if (key := key_of(row, POSITION)) in sent]
+    needs = [
+        row for row in medium_sql.table("prepared_demand").to_pylist() if (row["max_available_to_receive"] or 0) > 0
+    ]
+    kept = [
+        held[key] - sent[key] - row["max_available_to_receive"]
+        for row in needs if (key := key_of(row, POSITION)) in sent
+    ]
     assert kept and min(kept) >= 0
 
 
@@ -160,7 +167,9 @@ def test_lifting_a_used_up_limit_adds_what_is_reported_as_held_back(spark, mediu
         row.update(source_capacity=math.inf, lot_capacity=max(row["lot_capacity"], stated))
     queues = defaultdict(list)
     for row in leftovers(plan, lifted):
-        queues[key_of(row, SOURCE)].append(row | {f"{name}_capacity": row[f"{name}_left"] for name in brute_force.LEDGERS})
+        queues[key_of(row, SOURCE)].append(
+            row | {f"{name}_capacity": row[f"{name}_left"] for name in brute_force.LEDGERS}
+        )
     reported = {key_of(row, SOURCE): row.held_back_qty for row in binding_send_limits(spark, medium_dir).collect()}
     assert reported == {sender: sum(brute_force.greedy(queue).values()) for sender, queue in queues.items()}
 
