@@ -73,7 +73,9 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
 
     Repeated rows stay once. Wordless texts form no groups, so they all stay.
     """
-    return once_each(docs, jaccard_groups(docs, n, threshold).where("doc_id <=> component_id"))
+    groups = jaccard_groups(docs, n, threshold)
+    suspects, others = divide(docs, groups.where("n_links > 0 OR n_shingles = 0"))
+    return others.union(once_each(suspects, groups.where("doc_id <=> component_id")))
 
 
 def _shingle_sets(texts: DataFrame, n: int, share: float) -> DataFrame:
