@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from lotflow.functions.columns import derive, named
 from lotflow.functions.parsing import is_finite
 from lotflow.llm.links import TILE_ROWS, copy_classes, label_rows, link_in_blocks
-from lotflow.llm.sieve import Sieve
-from lotflow.llm.words import mix
-from lotflow.session import task_count
+from lotflow.llm.postings import PARCEL, bucket_count, parcels, shared_pairs
+from lotflow.llm.words import counting_within, mix
+from lotflow.operators.joins import join_summary
 from lotflow.sources.scratch import materialize, materialize_last
 
 # Shorter vectors are padded to this width. In fewer dimensions, a cap that few vectors pass is too narrow for two.
@@ -73,16 +73,21 @@ class ProductCode:
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every filter that each unit vector passes, as the vector's row and the filter's number.
 
-        A choice of the first codewords is only followed if the best of the other parts would complete it.
+        Each part first lists the few codewords that the best of all other parts would complete. A choice
+        from the first lists is then only followed if the best of the remaining parts would complete it.
         """
         parts, _, codewords = self.codebooks.shape
         gains = self.rotate(vectors).reshape(len(vectors), parts, -1).transpose(1, 0, 2) @ self.codebooks
         best = gains.max(axis=2)
         rows, numbers, slack = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), best.sum(axis=0) - self.level
-        for losses in best[:, :, None] - gains:
-            path, codeword = np.divmod(np.flatnonzero(losses[rows] <= slack[:, None]), codewords)
-            rows, numbers = rows[path], numbers[path] * codewords + codeword
-            slack = slack[path] - losses[rows, codeword]
+        for gain, most, least in zip(gains, best, best - slack, strict=True):
+            owners, listed = np.divmod(np.flatnonzero(gain >= least[:, None]), codewords)
+            losses, counts = most[owners] - gain[owners, listed], np.bincount(owners, minlength=len(vectors))[rows]
+            path = np.repeat(np.arange(len(rows)), counts)
+            choice = np.searchsorted(owners, rows)[path] + counting_within(counts)
+            fits = losses[choice] <= slack[path]
+            path, choice = path[fits], choice[fits]
+            rows, numbers, slack = rows[path], numbers[path] * codewords + listed[choice], slack[path] - losses[choice]
         return rows, numbers
 
 
@@ -134,12 +139,8 @@ def embedding_groups(
 
     def labelled() -> DataFrame:
         classes = copy_classes(rows, "space", "embedding")
-        largest = classes.groupBy("space").count().selectExpr("coalesce(max(count), 0)").first()[0]
         vectors = classes.select("node", "copies", "space", "embedding")
-        decode = partial(_list_filters, *plan_filters(largest, threshold, recall))
-        spread = vectors.repartition(task_count(spark), "node")
-        passed = materialize(spread.mapInArrow(decode, "node bigint, filter bigint"))
-        nodes = materialize(vectors.join(_blocks(passed), "node"))
+        nodes = materialize(vectors.join(_blocks(vectors, threshold, recall), "node"))
         linked = link_in_blocks(nodes, partial(_cosine_test, threshold), "size(embedding)", tile_rows)
         labels = label_rows(rows.select("id", "content"), classes, linked)
         return labels.selectExpr("id AS vec_id", "n_links", "component_id")
@@ -147,15 +148,18 @@ def embedding_groups(
     return derive(materialize_last(spark, labelled), kept="vec_id <=> component_id")
 
 
-def _blocks(passed: DataFrame) -> DataFrame:
-    """Each `node` that shares a `filter` with another, with its `blocks`.
+def _blocks(vectors: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Each `node` that shares a filter with another, with its `blocks`.
 
     All filters with the same first holder make one block, so a group of near copies meets in only a few.
     """
-    holders = passed.groupBy("filter").agg(*named(block="min(node)", last="max(node)"))
-    shared = materialize(holders.where("block < last").drop("last"))
-    marked = Sieve.of(shared, "filter").mark(passed, "filter", "may_be_shared")
-    met = marked.where("may_be_shared").join(shared, "filter")
+    sizes = vectors.groupBy("space").count()
+    largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    cap_share, code_count = plan_filters(largest, threshold, recall)
+    buckets = bucket_count(vectors.sparkSession, total * code_count * _FILTERS_PER_CODE)
+    passed = vectors.mapInArrow(partial(_list_filters, cap_share, code_count, buckets), PARCEL)
+    shared = materialize(shared_pairs(passed))
+    met = join_summary(shared, shared.groupBy("key").agg(*named(block="min(node)")), ["key"])
     return met.groupBy("node").agg(*named(blocks="array_sort(collect_set(block))"))
 
 
@@ -173,17 +177,20 @@ def _by_dimension(embeddings: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.n
         yield rows, _unit(pc.list_flatten(embeddings.take(rows)).to_numpy().reshape(-1, length))
 
 
-def _list_filters(cap_share: float, code_count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _list_filters(
+    cap_share: float, code_count: int, buckets: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
         nodes, spaces = batch["node"].to_numpy(), batch["space"].to_numpy().view(np.uint64)
+        passes = []
         for rows, vectors in _by_dimension(batch["embedding"]):
             for seed in range(code_count):
                 code = ProductCode.draw(vectors.shape[1], cap_share, seed)
                 for start in range(0, len(rows), _DECODED_AT_ONCE):
                     passing, numbers = code.decode(vectors[start : start + _DECODED_AT_ONCE])
-                    passing = rows[start + passing]
-                    filters = mix((numbers * code_count + seed).view(np.uint64)) ^ spaces[passing]
-                    yield pa.record_batch({"node": nodes[passing], "filter": filters.view(np.int64)})
+                    passes.append((rows[start + passing], numbers * code_count + seed))
+        passing, filters = np.concatenate(passes, axis=1)
+        yield parcels(nodes[passing], mix(filters.view(np.uint64) ^ spaces[passing]), buckets)
 
 
 def _cosine_test(threshold: float, rows: pa.Table) -> Callable[[slice, slice], np.ndarray]:
