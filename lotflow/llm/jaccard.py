@@ -9,7 +9,8 @@ that bound empties nearly all of the product before it is computed:
 2. In the rows that are left, columns that occur in the same rows are merged into one with a weight.
 3. The rarest column of an overlap is so rare in both rows that enough weight follows it. Each such
    column sends its row to the block of the column's first holder, so common passages form no blocks.
-4. Each block's rows are multiplied, tile by tile, and pairs below their bound are discarded there.
+4. Rows of one size that differ only in shingles of their own, as filled-in templates do, become one row.
+5. Each block's rows are multiplied, tile by tile, and pairs below their bound are discarded there.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from lotflow.functions.columns import derive, named, union_all
 from lotflow.llm.corpus import divide, keyed_texts, once_each
-from lotflow.llm.links import TILE_ROWS, copy_classes, label_rows, link_in_blocks
+from lotflow.llm.links import TILE_ROWS, connect_in_blocks, copy_classes, label_rows, link_in_blocks
 from lotflow.llm.sparse import SparseRows
 from lotflow.llm.words import Characters, spaced_alphabet, text_chunks
 from lotflow.operators.joins import join_summary
@@ -49,6 +50,31 @@ def jaccard_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, tile_row
     nothing. Texts are used whole, however long. Repeated rows are copies of each other, and rows with
     a null or reused id count by their own text. An empty table gives no rows.
     """
+    labelled = _labelled(docs, n, threshold, partial(link_in_blocks, tile_rows=tile_rows))
+    return labelled.drop("is_linked")
+
+
+def jaccard_components(docs: DataFrame, n: int = 5, threshold: float = 0.8, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The same rows as `jaccard_groups`, with whether each `is_linked` in place of the number of its links.
+
+    Counting links compares every two of a mass of near copies. This compares each with only a few strips of them.
+    """
+    labelled = _labelled(docs, n, threshold, partial(connect_in_blocks, tile_rows=tile_rows))
+    return labelled.drop("n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Keep the document with the least id of every group of `jaccard_groups`, with all its columns.
+
+    Repeated rows stay once. Wordless texts form no groups, so they all stay.
+    """
+    groups = jaccard_components(docs, n, threshold)
+    suspects, others = divide(docs, groups.where("is_linked OR n_shingles = 0"))
+    return others.union(once_each(suspects, groups.where("doc_id <=> component_id")))
+
+
+def _labelled(docs: DataFrame, n: int, threshold: float, link: Callable[..., DataFrame]) -> DataFrame:
+    """The stored result of the join, in whose blocks `link` chooses the tiles to multiply."""
     bound = Fraction(threshold).limit_denominator(10**6)
     if n < 1 or not 0 < bound <= 1:
         raise ValueError("n must be positive, and threshold above 0 and at most 1")
@@ -61,23 +87,16 @@ def jaccard_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, tile_row
         hopeful = materialize_last(spark, lambda: _screened(classes, sliced, bound))
         release(sliced)
         nodes = materialize_last(spark, lambda: _blocked_rows(_incidence(docs, hopeful, n), bound))
-        linked = link_in_blocks(nodes, partial(_overlap_test, bound), "size(columns)", tile_rows)
-        columns = ["id AS doc_id", "size AS n_shingles", "component_id", "n_links", "row_key"]
-        return label_rows(rows, classes, linked).selectExpr(*columns)
+        twins = materialize(_twins(nodes, bound))
+        marked = nodes.join(twins.select("node", "head", "all_copies"), "node", "left")
+        heads = derive(marked.where("head IS NULL OR head = node"), copies="coalesce(all_copies, copies)")
+        linked = link(heads.select(*nodes.columns), partial(_overlap_test, bound), "size(columns)")
+        columns = ["id AS doc_id", "size AS n_shingles", "component_id", "is_linked", "n_links", "row_key"]
+        return label_rows(rows, classes, linked.union(_twin_links(twins, linked))).selectExpr(*columns)
 
     return materialize_last(spark, labelled)
 
 
-def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the document with the least id of every group of `jaccard_groups`, with all its columns.
-
-    Repeated rows stay once. Wordless texts form no groups, so they all stay.
-    """
-    groups = jaccard_groups(docs, n, threshold)
-    suspects, others = divide(docs, groups.where("n_links > 0 OR n_shingles = 0"))
-    return others.union(once_each(suspects, groups.where("doc_id <=> component_id")))
-
-
 def _shingle_sets(texts: DataFrame, n: int, share: float) -> DataFrame:
     """Replace `text` by its set's `size`, a digest as its `content`, and its `shingles` in a `share` of all columns."""
     schema = f"{texts.drop('text').schema.toDDL()}, size bigint, content binary, shingles array<bigint>"
@@ -147,6 +166,31 @@ def _blocked_rows(entries: DataFrame, bound: Fraction) -> DataFrame:
     return unzipped.where("size(blocks) > 0").drop("entries")
 
 
+def _twins(nodes: DataFrame, bound: Fraction) -> DataFrame:
+    """Each `node` whose size and shared columns equal another's, so that the two overlap every third row alike.
+
+    Twins have the least of them as their `head`, the sum of `all_copies`, and whether they `link_each_other`.
+    """
+    overlap = "aggregate(weights, 0L, (total, weight) -> total + weight)"
+    described = derive(nodes, columns="sort_array(columns)", overlap=overlap).selectExpr(
+        "node",
+        "copies",
+        "xxhash64(size, columns) AS high",
+        "xxhash64(columns, size) AS low",
+        f"overlap * {bound.denominator} >= (2 * size - overlap) * {bound.numerator} AS link_each_other",
+    )
+    alike = described.groupBy("high", "low").agg(*named(head="min(node)", last="max(node)", all_copies="sum(copies)"))
+    return join_summary(described, alike.where("head < last"), ["high", "low"]).drop("high", "low", "last")
+
+
+def _twin_links(twins: DataFrame, linked: DataFrame) -> DataFrame:
+    """What `linked` lacks: the links of each head for its other twins, and the twins' links with each other."""
+    ends = linked.selectExpr("stack(2, node, links, parent, 0L) AS (head, links)")
+    joined = join_summary(twins, ends.groupBy("head").agg(*named(outward="sum(links)")), ["head"], "left")
+    links = "IF(node = head, 0, coalesce(outward, 0)) + IF(link_each_other, all_copies - copies, 0) AS links"
+    return joined.where("link_each_other OR outward IS NOT NULL").selectExpr("node", links, "head AS parent")
+
+
 def _overlap_test(bound: Fraction, rows: pa.Table) -> Callable[[slice, slice], np.ndarray]:
     matrix, sizes = SparseRows.of(rows["columns"], rows["weights"]), rows["size"].to_numpy()
 

@@ -3,6 +3,7 @@
 Exact copies become one `node`. Nodes that may be alike meet in blocks, and a large block is cut into
 tiles of bounded size. A tile reports per node how many rows it links to and which node it hangs on.
 The links themselves never leave the task, so a mass of near copies costs rows by node, not by pair.
+Where only the groups are wanted, nodes that are known to be connected are not compared at all.
 """
 
 from collections.abc import Callable
@@ -45,22 +46,44 @@ def link_in_blocks(nodes: DataFrame, comparison: Comparison, numbers: str, tile_
     size the SQL `numbers` gives. A block is cut into strips of about `tile_rows` rows, and every two
     strips make a tile. A pair counts only in the first block that it shares.
     """
-    placed = nodes.selectExpr("*", "posexplode(blocks) AS (place, block)")
-    placed = derive(placed, earlier_blocks="slice(blocks, 1, place)").drop("blocks", "place")
-    strips = f"least(count(*), ceil(sum(greatest(1, {numbers} / {_NUMBERS_PER_ROW})) / {tile_rows}))"
-    large = placed.groupBy("block").agg(*named(strips=strips)).where("strips > 1")
-    paired = join_summary(placed, large, ["block"], "left").selectExpr(
-        "* EXCEPT (strips)",
-        "pmod(xxhash64(node), coalesce(strips, 1)) AS strip",
-        "explode(sequence(0, coalesce(strips, 1) - 1)) AS other",
+    dealt = _in_strips(nodes, _large_blocks(nodes, numbers, tile_rows))
+    return _compare(dealt, "sequence(0, strips - 1)", comparison)
+
+
+def connect_in_blocks(nodes: DataFrame, comparison: Comparison, numbers: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Like `link_in_blocks`, with exactly the same components but without counting every link.
+
+    A strip first meets only its neighbours in a binary tree of strips, which connects most of a mass of
+    near copies. Then only the rows outside a block's largest component meet all of its rows. Such a mass
+    costs work in proportion to its size, times the strips that those strays fill.
+    """
+    large = _large_blocks(nodes, numbers, tile_rows)
+    neighbours = "filter(array_distinct(array(strip div 2, strip, 2 * strip, 2 * strip + 1)), each -> each < strips)"
+    linked = _compare(_in_strips(nodes, large), neighbours, comparison)
+    unfinished = large.where("strips > 2").select("block")
+    if unfinished.isEmpty():
+        return linked
+
+    roots = connected_components(linked.select("node", "parent"))
+    known = roots.selectExpr("node", "0L AS links", "root AS parent")
+    placed = _placed(derive(nodes.join(roots, "node", "left"), root="coalesce(root, node)"))
+    parts = placed.join(unfinished, "block", "semi").groupBy("block", "root").agg(*named(load=_load(numbers)))
+    division = named(
+        parts="count(*)",
+        main="max_by(root, struct(load, root))",
+        main_strips=f"ceil(max(load) / {tile_rows})",
+        stray_strips=f"ceil((sum(load) - max(load)) / {tile_rows})",
     )
-    tiles = derive(paired, left_strip="least(strip, other)", right_strip="greatest(strip, other)").drop("other")
-    schema = "node bigint, links bigint, parent bigint"
-    return materialize(map_groups(tiles, _TILE, partial(_link_tiles, comparison), schema, order=["strip"]))
+    divided = materialize(parts.groupBy("block").agg(*division).where("parts > 1").drop("parts"))
+    if divided.isEmpty():
+        return known
+    strip = "IF(root = main, stray_strips + pmod(xxhash64(node), main_strips), pmod(xxhash64(node), stray_strips))"
+    partners = "sequence(0, stray_strips - 1 + IF(root = main, 0, main_strips))"
+    return known.union(_compare(derive(placed.join(divided, "block"), strip=strip), partners, comparison))
 
 
 def label_rows(rows: DataFrame, classes: DataFrame, linked: DataFrame) -> DataFrame:
-    """Add `n_links` and `component_id`, the least `id` reachable, to rows of `id` and `content`.
+    """Add `is_linked`, `n_links` and `component_id`, the least `id` reachable, to rows of `id` and `content`.
 
     Copies link with each other, and a row without content with nothing.
     """
@@ -70,13 +93,18 @@ def label_rows(rows: DataFrame, classes: DataFrame, linked: DataFrame) -> DataFr
         content="max(content)",
         id="min(id)",
         root="coalesce(min(root), node)",
+        is_linked="count(root) > 0 OR max(copies) > 1",
         n_links="coalesce(sum(links), 0) + max(copies) - 1",
     )
-    related = materialize(facts.groupBy("node").agg(*per_node).where("n_links > 0"))
+    related = materialize(facts.groupBy("node").agg(*per_node).where("is_linked"))
     least = related.groupBy("root").agg(*named(component_id="min(id)"))
-    labels = join_summary(related, least, ["root"]).select("content", "n_links", "component_id")
-    labelled = rows.join(labels, "content", "left")
-    return derive(labelled, n_links="coalesce(n_links, 0)", component_id="coalesce(component_id, id)")
+    labels = join_summary(related, least, ["root"]).select("content", "is_linked", "n_links", "component_id")
+    return derive(
+        rows.join(labels, "content", "left"),
+        is_linked="is_linked IS TRUE",
+        n_links="coalesce(n_links, 0)",
+        component_id="coalesce(component_id, id)",
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -101,6 +129,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passed = [edges]
 
 
+def _placed(nodes: DataFrame) -> DataFrame:
+    """Each node once for every `block` of its own, with its `earlier_blocks`."""
+    placed = nodes.selectExpr("*", "posexplode(blocks) AS (place, block)")
+    return derive(placed, earlier_blocks="slice(blocks, 1, place)").drop("blocks", "place")
+
+
+def _load(numbers: str) -> str:
+    return f"sum(greatest(1, {numbers} / {_NUMBERS_PER_ROW}))"
+
+
+def _large_blocks(nodes: DataFrame, numbers: str, tile_rows: int) -> DataFrame:
+    """The stored number of `strips` of each `block` that needs several."""
+    strips = f"least(count(*), ceil({_load(numbers)} / {tile_rows}))"
+    return materialize(_placed(nodes).groupBy("block").agg(*named(strips=strips)).where("strips > 1"))
+
+
+def _in_strips(nodes: DataFrame, large: DataFrame) -> DataFrame:
+    counted = derive(_placed(nodes).join(large, "block", "left"), strips="coalesce(strips, 1)")
+    return derive(counted, strip="pmod(xxhash64(node), strips)")
+
+
+def _compare(dealt: DataFrame, partners: str, comparison: Comparison) -> DataFrame:
+    """Make a tile of each `strip` with each of its block that the SQL `partners` lists, and store what links there."""
+    paired = dealt.selectExpr("*", f"explode({partners}) AS other")
+    tiles = derive(paired, left_strip="least(strip, other)", right_strip="greatest(strip, other)").drop("other")
+    schema = "node bigint, links bigint, parent bigint"
+    return materialize(map_groups(tiles, _TILE, partial(_link_tiles, comparison), schema, order=["strip"]))
+
+
 def _link_tiles(comparison: Comparison, rows: pa.Table) -> pa.Table:
     nodes, copies, strip, left_strip, right_strip = (
         rows[name].to_numpy() for name in ("node", "copies", "strip", "left_strip", "right_strip")

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import product
 
 import duckdb
 import numpy as np
@@ -13,7 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotflow import definitions
-from lotflow.llm.jaccard import jaccard_groups
+from lotflow.llm import links
+from lotflow.llm.jaccard import jaccard_components, jaccard_groups
 from lotflow.llm.jobs import similar_documents
 from lotflow.llm.links import connected_components
 from lotflow.llm.sparse import SparseRows
@@ -22,6 +24,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.samples import bag, brute_force_groups, documents, words
 
 ALPHABET = spaced_alphabet()
+GAP_PAIRS = list(product(range(0, 150, 6), range(150, 300, 6)))
 
 
 def plain_words(text):
@@ -51,6 +54,19 @@ def awkward_corpus():
     return [*enumerate(texts), (3, texts[3]), (4, "another text under a reused id"), (None, "one"), (None, "alone")]
 
 
+@pytest.fixture
+def tiles(monkeypatch):
+    """In how many tiles each pair of a block and a node has been."""
+    compare, seen = links.map_groups, Counter()
+
+    def watched(rows, *others, **options):
+        seen.update(bag(rows, "block", "node"))
+        return compare(rows, *others, **options)
+
+    monkeypatch.setattr(links, "map_groups", watched)
+    return seen
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("abAé \n\0😀", max_size=12), min_size=1, max_size=5))
 def test_words_have_equal_hashes_only_if_they_are_equal(texts):
@@ -83,6 +99,33 @@ def test_groups_and_link_counts_equal_brute_force(spark, n, threshold, tile_rows
     found = jaccard_groups(documents(spark, rows), n, float(threshold), tile_rows)
     assert bag(found, "doc_id", "n_shingles", "n_links", "component_id") == expected
 
+    connected = jaccard_components(documents(spark, rows), n, float(threshold), tile_rows // 4)
+    assert bag(connected, "doc_id", "is_linked", "component_id") == Counter(
+        (doc_id, count > 0, least) for doc_id, (count, least) in zip(ids, groups, strict=True)
+    )
+
+
+def test_connecting_a_mass_of_near_copies_takes_a_few_tiles_per_row(spark, tiles):
+    # Every copy lacks two other words of the text, so no two are twins.
+    copies = ([word for at, word in enumerate(words(0, 300)) if at not in gaps] for gaps in GAP_PAIRS)
+    found = jaccard_components(documents(spark, enumerate(map(" ".join, copies))), tile_rows=16)
+    assert bag(found, "component_id") == {(0,): len(GAP_PAIRS)}
+    assert len({node for _, node in tiles}) == len(GAP_PAIRS) and max(tiles.values()) <= 4
+
+
+def test_filled_in_templates_are_multiplied_once_and_keep_all_their_links(spark, tiles):
+    def filled(seed, doc_id, added):
+        return doc_id, " ".join([*words(seed, 104), *(f"field{doc_id}-{place}" for place in range(added))])
+
+    # Two forms with 20 added words share 100 of 140 shingles, but each shares 100 of 120 with the blank one.
+    rows = [filled(0, doc_id, 1) for doc_id in [0, *range(500)]]
+    rows += [filled(1, 600, 0), *(filled(1, doc_id, 20) for doc_id in range(601, 700))]
+    rows += [filled(2, doc_id, 20) for doc_id in range(700, 703)]
+    alone = {(doc_id, 0): 1 for doc_id in range(700, 703)}
+    found = bag(jaccard_groups(documents(spark, rows)), "component_id", "n_links")
+    assert found == {(0, 500): 501, (600, 99): 1, (600, 1): 99} | alone
+    assert tiles.total() == 4
+
 
 def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     chain = random.Random(1).sample(range(200), 200)
