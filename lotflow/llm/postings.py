@@ -64,8 +64,9 @@ def _open_parcels(rows: pa.Table) -> pa.Table:
 
 
 def _sharing(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys occur more than once, and the same without one occurrence of each."""
-    order = np.argsort(keys)
+    """Which keys occur more than once, and the same without the first occurrence of each."""
+    # Stable, so that a lost task sends the same parcels when another kind of machine runs it again.
+    order = np.argsort(keys, kind="stable")
     equal = np.flatnonzero(np.diff(keys[order]) == 0)
     is_shared, is_repeat = np.zeros((2, len(keys)), bool)
     is_shared[order[equal]] = is_repeat[order[equal + 1]] = True
