@@ -81,17 +81,22 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return without_rows(docs, _leaks_by_row(docs, benchmark, matching))
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+def align(item: np.ndarray, passage: np.ndarray, wanted: int = 0) -> tuple[int, int, int]:
     """The points of the best local alignment of two word sequences, and the range of `passage` that it covers.
 
     The table is filled a row at a time. A cell holds its points times `scale` plus the column in which
-    its alignment starts, so one maximum carries both and nothing has to be traced back.
+    its alignment starts, so one maximum carries both and nothing has to be traced back. It isn't filled, and
+    the result is empty, if the words that the two share would fall short of `wanted` points in any order.
     """
+    is_equal = item[:, None] == passage
+    hopes = np.cumsum(np.append(0, np.where(is_equal.any(axis=1), _MATCH, -_EDIT)))
+    if (hopes - np.minimum.accumulate(hopes)).max() < wanted:
+        return 0, 0, 0
     scale = len(passage) + 1
     fresh = np.arange(scale)
     gap_costs = fresh * (_EDIT * scale)
     row, best = fresh, fresh.copy()
-    for gains in np.where(item[:, None] == passage, _MATCH * scale, -_EDIT * scale):
+    for gains in np.where(is_equal, _MATCH * scale, -_EDIT * scale):
         above, row = row, np.maximum(fresh, row - _EDIT * scale)
         np.maximum(row[1:], above[:-1] + gains, out=row[1:])
         row = np.maximum.accumulate(row + gap_costs) - gap_costs
@@ -231,7 +236,8 @@ def _align_pairs(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Itera
         characters = Characters.of(chunk["text"])
         passages, items = characters.words(alphabet), Characters.of(chunk["item_text"]).words(alphabet)
         sides = (np.split(words.hashes, words.bounds[1:-1]) for words in (items, passages))
-        points, starts, stops = np.array(list(map(align, *sides))).T
+        wanted = (matching.min_score * _MATCH * items.sizes).astype(int)
+        points, starts, stops = np.array(list(map(align, *sides, wanted))).T
         scores = points / (_MATCH * items.sizes)
         is_copy = (scores >= matching.min_score) & (points >= _MATCH * np.minimum(items.sizes, matching.min_words))
         first_word, first_character = passages.bounds[:-1][is_copy], characters.bounds[:-1][is_copy]

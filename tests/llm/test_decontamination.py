@@ -63,6 +63,17 @@ def test_alignment_equals_the_textbook_table(item, passage):
     assert points == textbook_points(item, passage) == textbook_points(item, passage[start:stop])
 
 
+@given(*[st.lists(st.integers(0, 9), min_size=1, max_size=14).map(np.array)] * 2)
+def test_no_alignment_that_reaches_the_wanted_points_is_skipped(item, passage):
+    best = align(item, passage)
+    assert align(item, passage, wanted=best[0]) == best
+
+
+def test_a_passage_that_shares_only_a_seed_is_not_aligned():
+    item, passage = np.arange(20), np.array([50, 3, 4, 5, 51, 19])
+    assert (align(item, passage), align(item, passage, wanted=20)) == ((6, 1, 4), (0, 0, 0))
+
+
 def test_copies_are_found_however_edited_deep_or_frequent_and_the_rest_is_clean(searched):
     _, found = searched
     assert {doc_id for doc_id, row in found.items() if row.contaminated} == {None, *range(1, 10), *range(1000, 1200)}
