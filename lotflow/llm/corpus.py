@@ -3,7 +3,7 @@
 Operators read only the columns that they name, so a table's other columns never clash with theirs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.functions.columns import quoted
@@ -16,9 +16,23 @@ ROW_KEY = "CAST(struct(doc_id, xxhash64(text)) AS struct<doc_id: bigint, text_ha
 # A text as the steps in Python read it: null is empty, and a broken byte is the replacement character.
 READABLE_TEXT = "make_valid_utf8(coalesce(text, ''))"
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 1 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python about a megabyte at a time, unless a size has been chosen.
+
+    Spark's default lets a batch of texts reach 64 MB. The JVM and the worker each hold copies of it outside
+    the heap, and their allocators keep that memory. The setting stays, since a plan reads it only when it runs.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, DEFAULT_BATCH_BYTES)
+
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Every row of `doc_id` and `text` as its `row_key` and its readable `text`."""
+    """Every row of `doc_id` and `text` as its `row_key` and its readable `text`, for a step in Python."""
+    prefer_small_batches(docs.sparkSession)
     return docs.selectExpr(f"{ROW_KEY} AS row_key", f"{READABLE_TEXT} AS text")
 
 

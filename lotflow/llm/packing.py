@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from lotflow.functions.columns import named
-from lotflow.llm.corpus import READABLE_TEXT
+from lotflow.llm.corpus import READABLE_TEXT, prefer_small_batches
 from lotflow.llm.tokens import encoder, read_tokenizer
 from lotflow.llm.words import text_chunks
 
@@ -97,6 +97,7 @@ def pack_documents(
     rows without an id are packed like any other, and an empty table gives no pieces. A task takes its
     rows in the order of their ids, so one that is run again places them alike.
     """
+    prefer_small_batches(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{READABLE_TEXT} AS text", "spark_partition_id() AS task")
     schema = ", ".join(f"`{name}` {kind}" for name, kind in _PIECE_COLUMNS.items())

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.functions.columns import named
-from lotflow.llm.corpus import READABLE_TEXT, bounded_sample, spare_name
+from lotflow.llm.corpus import READABLE_TEXT, bounded_sample, prefer_small_batches, spare_name
 from lotflow.llm.words import Characters, all_characters, spaced_alphabet, text_chunks
 from lotflow.sources.scratch import materialize, short_lived_steps
 
@@ -74,12 +74,13 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
     """The documents, with all their columns, that have words and score `threshold` or more. Nothing is shuffled."""
     name = spare_name(docs, "features")
     is_good = f"{name}.has_words AND {model.score(f'{name}.')} >= {threshold}D"
-    return docs.withColumn(name, _features()).where(is_good).drop(name)
+    return docs.withColumn(name, _features(docs.sparkSession)).where(is_good).drop(name)
 
 
 def quality_features(docs: DataFrame) -> DataFrame:
     """Per row, its `doc_id`, whether it `has_words`, and `FEATURES`: shares of its characters and words."""
-    return docs.select("doc_id", _features().alias("features")).selectExpr("bigint(doc_id) AS doc_id", "features.*")
+    measured = docs.select("doc_id", _features(docs.sparkSession).alias("features"))
+    return measured.selectExpr("bigint(doc_id) AS doc_id", "features.*")
 
 
 def fit_quality_model(
@@ -160,7 +161,8 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-def _features() -> Column:
+def _features(spark: SparkSession) -> Column:
+    prefer_small_batches(spark)
     fields = ", ".join(["has_words boolean", *(f"{name} double" for name in FEATURES)])
     # Declared so, the optimizer doesn't measure a text a second time for a filter on the result.
     return F.arrow_udf(_measure, fields).asNondeterministic()(F.expr(READABLE_TEXT))
