@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Callable
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -30,21 +31,27 @@ def encoder(definition: str) -> Callable[[str], np.ndarray]:
     """A function from a text to the ids that `tokenizers` gives it. A special token's name is ordinary text.
 
     A plain byte-level vocabulary is run by `tiktoken`, which gives the same ids about four times as fast.
+    The general tokenizer takes far more memory, and is then only built for a text that needs it.
     """
-    general = Tokenizer.from_str(definition)
-    general.encode_special_tokens = True
-    general.no_truncation()
-    general.no_padding()
+    general = cache(partial(_general_tokenizer, definition))
     fast = _as_ranks(json.loads(definition))
 
     def encode(text: str) -> np.ndarray:
         if fast and not _has_long_run(text):
             return fast.encode_to_numpy(text, disallowed_special=())
-        return np.array(general.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(general().encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
 
 
+def _general_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _as_ranks(definition: dict) -> tiktoken.Encoding | None:
     """The same tokenizer for `tiktoken`, if it is byte-level BPE whose ids rise in the order of its merges."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
