@@ -1,27 +1,28 @@
 """Finding test items in training documents, even where they were edited or partly reworded.
 
-Rare n-grams of the items are seeds. A passage of a document that holds a seed is joined to the
-seed's item, and the two are aligned word by word (Smith and Waterman, 1981).
+Every n-gram of an item is a seed. A passage of a document that holds a seed is aligned with the
+seed's item word by word (Smith and Waterman, 1981), unless the two share too few words for any
+alignment to count as a copy. So a document's result never depends on the rest of the corpus.
 
-An n-gram's rarity is the number of different pairs of words that surround it anywhere in the corpus.
-A stock phrase has many. A leaked item has few however often it was copied, so it stays a seed.
+The items are sent to the tasks that read the documents, so no text is shuffled for a stock phrase.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from lotflow.functions.columns import derive, named
+from lotflow.functions.columns import named
 from lotflow.llm.corpus import READABLE_TEXT, keyed_texts, without_rows
 from lotflow.llm.sieve import Sieve, passing
-from lotflow.llm.words import Characters, Words, mix, plain_alphabet, text_chunks
-from lotflow.session import task_count
+from lotflow.llm.words import Characters, Words, counting_within, plain_alphabet, text_chunks
 from lotflow.sources.scratch import materialize, materialize_last
 
 # Alignment points for an equal word, and the cost of a replaced, added or missing one.
@@ -33,6 +34,9 @@ _SIEVE_BITS_PER_SEED = 1024
 # Documents are searched in stretches of this many words. A passage is one with enough words around it.
 _STRETCH_WORDS = 256
 
+# A task holds about this many words of items, in 84 MB. More are searched for in parts, each in a pass of its own.
+_PART_WORDS = 2**22
+
 _LEAK = "struct<item_id: bigint, score: double, start: bigint, end: bigint>"
 
 
@@ -45,20 +49,23 @@ class Matching:
     `min_words` equal words, so an item shorter than that counts only verbatim. Items longer than
     `segment_words` are matched in half-overlapping segments of that length.
 
-    An n-gram of `seed_words` is a seed if it has at most `max_contexts` surroundings, or is among the
-    rarer half of its segment, so that an item made of stock phrases is still searched for.
+    A copy is found if it keeps any `seed_words` words of its item in a row, however common they are.
     """
 
     min_score: float = 0.5
     min_words: int = 8
     seed_words: int = 3
-    max_contexts: int = 8
     segment_words: int = 128
 
     def __post_init__(self) -> None:
         if not 0 < self.min_score <= 1 or not 1 <= self.seed_words < self.segment_words:
             raise ValueError("min_score must be above 0 and at most 1, and seed_words from 1 to below segment_words")
 
+    def least_points(self, sizes: np.ndarray) -> np.ndarray:
+        """The points that a copy needs, for segments of these numbers of words."""
+        by_score = np.ceil(np.round(self.min_score * _MATCH * sizes, 9)).astype(np.int64)
+        return np.maximum(by_score, _MATCH * np.minimum(sizes, self.min_words))
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Search every row of `doc_id` and `text` for the items of `item_id` and `text` in `benchmark`.
@@ -105,25 +112,76 @@ def align(item: np.ndarray, passage: np.ndarray, wanted: int = 0) -> tuple[int,
     return *divmod(int(best[stop]), scale), stop
 
 
+@dataclass(frozen=True)
+class _Index:
+    """Segments to search for. Segment i has the `words` from `bounds[i]` on, and a copy of it needs `wanted[i]`
+    points and spans at most `reach[i]` words. The `seeds` are sorted, and `holders` has the segment of each.
+    """
+
+    item_ids: pa.Array
+    words: np.ndarray
+    bounds: np.ndarray
+    wanted: np.ndarray
+    reach: np.ndarray
+    seeds: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, segments: pa.Table, matching: Matching) -> "_Index":
+        """The index over rows of `_segments`."""
+        words, seeds = (pc.list_flatten(segments[name]).to_numpy() for name in ("words", "seeds"))
+        sizes, seed_counts = (pc.list_value_length(segments[name]).to_numpy() for name in ("words", "seeds"))
+        wanted, order = matching.least_points(sizes), np.argsort(seeds)
+        return cls(
+            item_ids=segments["item_id"].combine_chunks(),
+            words=words.view(np.uint64),
+            bounds=np.append(0, np.cumsum(sizes)),
+            wanted=wanted,
+            # A copy that reaches the wanted points has room for only so many added words.
+            reach=sizes + (_MATCH * sizes - wanted) // _EDIT,
+            seeds=seeds[order],
+            holders=np.repeat(np.arange(len(sizes), dtype=np.int32), seed_counts)[order],
+        )
+
+    def copies(self, text: np.ndarray, places: np.ndarray, seeds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The segment, points and range of each best copy around the `seeds` at these rising `places` of a text."""
+        firsts, lasts = self.seeds.searchsorted(seeds), self.seeds.searchsorted(seeds, "right")
+        runs = set(zip(firsts.tolist(), lasts.tolist(), strict=True))
+        entries = np.concatenate([np.arange(*run) for run in runs])
+        if not len(entries):
+            return
+        holders = self.holders[entries]
+        passage = text[_around(places, self.reach[holders].max())]
+        for segment in self._hopeful(np.unique(holders), passage):
+            window = _around(places[np.isin(seeds, self.seeds[entries[holders == segment]])], self.reach[segment])
+            item, wanted = self.words[self.bounds[segment] : self.bounds[segment + 1]], self.wanted[segment]
+            points, start, stop = align(item, text[window], wanted)
+            if points >= wanted:
+                yield segment, points, window.start + start, window.start + stop
+
+    def _hopeful(self, segments: np.ndarray, passage: np.ndarray) -> np.ndarray:
+        """The segments that would get their wanted points if all words that they share with a passage lined up."""
+        sizes = self.bounds[segments + 1] - self.bounds[segments]
+        words, held = self.words[np.repeat(self.bounds[segments], sizes) + counting_within(sizes)], np.sort(passage)
+        shared = np.add.reduceat(held.take(held.searchsorted(words), mode="clip") == words, sizes.cumsum() - sizes)
+        return segments[_MATCH * shared >= self.wanted[segments]]
+
+
+def _around(places: np.ndarray, reach: int) -> slice:
+    return slice(max(0, places[0] - reach), places[-1] + reach)
+
+
 def _leaks_by_row(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The stored `leaks` of every `row_key` that has any."""
     texts = keyed_texts(docs)
 
     def leaks() -> DataFrame:
         segments = _segments(benchmark, matching)
-        seeds = materialize(_rare_seeds(texts, segments, matching))
-        longest = segments.selectExpr("coalesce(max(words), 0)").first()[0]
-        # A copy that reaches the least score has room for only so many added words.
-        reach = int(longest * (1 + (1 - matching.min_score) * _MATCH / _EDIT))
-        sieve = Sieve.of(seeds, "seed", _SIEVE_BITS_PER_SEED).for_tasks()
-        search = partial(_seeded_passages, sieve, matching.seed_words, reach)
-        schema = f"{texts.schema.toDDL()}, first bigint, seeds array<bigint>"
-        passages = texts.mapInArrow(search, schema)
-        passages = materialize(derive(passages, passage="unhex(md5(text))"))
-        copies = materialize(_aligned(passages, seeds, segments, matching))
-        placed = passages.select("row_key", "passage", "first").join(copies, "passage")
-        best = "min(struct(-score AS rank, item_id, first + start AS start, first + end AS end))"
-        per_item = placed.groupBy("row_key", "item_id").agg(*named(best=best))
+        count = math.ceil(segments.selectExpr("coalesce(sum(size(words)), 1)").first()[0] / _PART_WORDS)
+        parts = (segments.where(f"pmod(xxhash64(item_id, words), {count}) = {part}") for part in range(count))
+        copies = reduce(DataFrame.union, (_copies(texts, part, matching) for part in parts))
+        best = "min(struct(-score AS rank, item_id, start, end))"
+        per_item = copies.groupBy("row_key", "item_id").agg(*named(best=best))
         in_order = "transform(array_sort(collect_list(best)), b -> struct(b.item_id, -b.rank, b.start, b.end))"
         return per_item.groupBy("row_key").agg(*named(leaks=f"CAST({in_order} AS array<{_LEAK}>)"))
 
@@ -131,32 +189,22 @@ def _leaks_by_row(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
 
 
 def _segments(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The stored segments: `item_id`, `item_text`, its number of `words`, its n-grams as `seeds`, and a number."""
+    """The stored segments: `item_id`, and the hashes of its `words` and of its distinct n-grams, the `seeds`."""
     items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{READABLE_TEXT} AS text").distinct()
-    schema = "item_id bigint, item_text string, words bigint, seeds array<bigint>"
-    segments = items.mapInArrow(partial(_cut_items, matching), schema)
-    return materialize(derive(segments, segment="monotonically_increasing_id()"))
-
+    schema = "item_id bigint, words array<bigint>, seeds array<bigint>"
+    return materialize(items.mapInArrow(partial(_cut_items, matching), schema))
 
-def _rare_seeds(texts: DataFrame, segments: DataFrame, matching: Matching) -> DataFrame:
-    """Each `segment` with each `seed`, chosen by the surroundings of its n-grams in all documents."""
-    ngrams = segments.selectExpr("segment", "explode(seeds) AS seed")
-    search = partial(_contexts, Sieve.of(ngrams, "seed", _SIEVE_BITS_PER_SEED).for_tasks(), matching.seed_words)
-    seen = texts.select("text").mapInArrow(search, "seed bigint, context bigint")
-    counted = ngrams.join(seen.groupBy("seed").agg(*named(contexts="count(DISTINCT context)")), "seed", "left")
-    ranked = derive(counted, rank="percent_rank() OVER (PARTITION BY segment ORDER BY contexts NULLS FIRST)")
-    return ranked.where(f"rank <= 0.5 OR contexts <= {matching.max_contexts}").select("segment", "seed")
 
-
-def _aligned(passages: DataFrame, seeds: DataFrame, segments: DataFrame, matching: Matching) -> DataFrame:
-    """The copies in each distinct `passage`: `item_id`, `score`, and `start` and `end` in the passage."""
-    held = passages.selectExpr("passage", "explode(seeds) AS seed")
-    candidates = held.join(seeds, "seed").select("passage", "segment").distinct()
-    pairs = materialize(candidates).join(materialize(passages.select("passage", "text").distinct()), "passage")
-    pairs = pairs.join(segments.select("segment", "item_id", "item_text"), "segment")
-    spread = pairs.repartition(task_count(pairs.sparkSession), "passage", "segment")
-    schema = "passage binary, item_id bigint, score double, start bigint, end bigint"
-    return spread.mapInArrow(partial(_align_pairs, matching), schema)
+def _copies(texts: DataFrame, segments: DataFrame, matching: Matching) -> DataFrame:
+    """The stored copies of these segments: `row_key`, `item_id`, `score`, and `start` and `end` in the text."""
+    sieve = Sieve.of(segments.selectExpr("explode(seeds) AS seed"), "seed", _SIEVE_BITS_PER_SEED).for_tasks()
+    index = texts.sparkSession.sparkContext.broadcast(_Index.of(segments.toArrow(), matching))
+    schema = f"{texts.select('row_key').schema.toDDL()}, item_id bigint, score double, start bigint, end bigint"
+    try:
+        return materialize(texts.mapInArrow(partial(_search, sieve, index, matching.seed_words), schema))
+    finally:
+        sieve.destroy()
+        index.destroy()
 
 
 def _sift(words: Words, n: int, sieve: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,8 +218,7 @@ def _sift(words: Words, n: int, sieve: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _cut_items(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     alphabet, n, most = plain_alphabet(), matching.seed_words, matching.segment_words
     for chunk in text_chunks(batches):
-        characters = Characters.of(chunk["text"])
-        words = characters.words(alphabet)
+        words = Characters.of(chunk["text"]).words(alphabet)
         hashes = words.ngrams(n)[0].view(np.int64)
         segments = [
             (item, start, min(start + most, stop))
@@ -180,73 +227,41 @@ def _cut_items(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterato
             for start in [*range(first, stop - most, most // 2), max(first, stop - most)]
         ]
         items, starts, stops = np.array(segments, np.int64).reshape(-1, 3).T
+        cut = [words.hashes[start:stop].view(np.int64) for start, stop in zip(starts, stops, strict=True)]
         seeds = [np.unique(hashes[start : stop - n + 1]) for start, stop in zip(starts, stops, strict=True)]
         yield pa.record_batch(
             {
                 "item_id": chunk["item_id"].take(items),
-                "item_text": _excerpts(characters, words, starts, stops),
-                "words": stops - starts,
+                "words": pa.array(cut, pa.list_(pa.int64())),
                 "seeds": pa.array(seeds, pa.list_(pa.int64())),
             }
         )
 
 
-def _contexts(sieve: Broadcast, n: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    alphabet = plain_alphabet()
-    for chunk in text_chunks(batches):
-        words = Characters.of(chunk["text"]).words(alphabet)
-        places, seeds = _sift(words, n, sieve.value)
-        before = words.hashes[places - 1] * ~np.isin(places, words.bounds)
-        after = words.hashes.take(places + n, mode="clip") * ~np.isin(places + n, words.bounds)
-        yield pa.record_batch({"seed": seeds, "context": (mix(before) ^ after).view(np.int64)})
-
-
-def _seeded_passages(
-    sieve: Broadcast, n: int, reach: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    alphabet = plain_alphabet()
+def _search(sieve: Broadcast, items: Broadcast, n: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    alphabet, index = plain_alphabet(), items.value
+    full_points = _MATCH * np.diff(index.bounds)
     for chunk in text_chunks(batches):
         characters = Characters.of(chunk["text"])
         words = characters.words(alphabet)
         places, seeds = _sift(words, n, sieve.value)
         owners = np.searchsorted(words.bounds, places, "right") - 1
-        stretches = places - (places - words.bounds[owners]) % _STRETCH_WORDS
-        bounds = np.flatnonzero(np.diff(stretches, prepend=-1, append=-2))
-        owners = owners[bounds[:-1]]
-        starts = np.maximum(places[bounds[:-1]] - reach, words.bounds[owners])
-        stops = np.minimum(places[bounds[1:] - 1] + reach, words.bounds[owners + 1])
-        yield pa.record_batch(
-            {
-                "row_key": chunk["row_key"].take(owners),
-                "text": _excerpts(characters, words, starts, stops),
-                "first": words.starts[starts] - characters.bounds[owners],
-                "seeds": pa.ListArray.from_arrays(bounds.astype(np.int32), seeds),
-            }
-        )
-
-
-def _excerpts(characters: Characters, words: Words, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-    spans = zip(words.starts[starts], words.ends[stops - 1], strict=True)
-    return pa.array([characters.codes[start:end].tobytes().decode("utf-32-le") for start, end in spans], pa.string())
-
-
-def _align_pairs(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    alphabet = plain_alphabet()
-    for chunk in text_chunks(batches):
-        characters = Characters.of(chunk["text"])
-        passages, items = characters.words(alphabet), Characters.of(chunk["item_text"]).words(alphabet)
-        sides = (np.split(words.hashes, words.bounds[1:-1]) for words in (items, passages))
-        wanted = (matching.min_score * _MATCH * items.sizes).astype(int)
-        points, starts, stops = np.array(list(map(align, *sides, wanted))).T
-        scores = points / (_MATCH * items.sizes)
-        is_copy = (scores >= matching.min_score) & (points >= _MATCH * np.minimum(items.sizes, matching.min_words))
-        first_word, first_character = passages.bounds[:-1][is_copy], characters.bounds[:-1][is_copy]
+        within = places - words.bounds[owners]
+        stretches = np.flatnonzero(np.diff(places - within % _STRETCH_WORDS, prepend=-1, append=-2))
+        texts = np.split(words.hashes, words.bounds[1:-1])
+        found = [
+            (owners[first], *copy)
+            for first, last in pairwise(stretches)
+            for copy in index.copies(texts[owners[first]], within[first:last], seeds[first:last])
+        ]
+        rows, segments, points, starts, stops = np.array(found, np.int64).reshape(-1, 5).T
+        first_word, first_character = words.bounds[rows], characters.bounds[rows]
         yield pa.record_batch(
             {
-                "passage": chunk["passage"].filter(is_copy),
-                "item_id": chunk["item_id"].filter(is_copy),
-                "score": scores[is_copy],
-                "start": passages.starts[first_word + starts[is_copy]] - first_character,
-                "end": passages.ends[first_word + stops[is_copy] - 1] - first_character,
+                "row_key": chunk["row_key"].take(rows),
+                "item_id": index.item_ids.take(segments),
+                "score": points / full_points[segments],
+                "start": words.starts[first_word + starts] - first_character,
+                "end": words.ends[first_word + stops - 1] - first_character,
             }
         )

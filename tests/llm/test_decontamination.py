@@ -1,5 +1,7 @@
 """Alignment equals the textbook table, and planted copies of made-up test items are found."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -92,6 +94,27 @@ def test_spans_are_code_points_of_the_whole_text(searched):
         assert texts[doc_id][leak.start : leak.end] == " ".join(ITEMS[1])
 
 
+def test_thousands_of_differently_edited_copies_do_not_hide_each_other(spark):
+    item, copies, expected = ITEMS[2], {}, {}
+    for doc_id in range(3000):
+        edited = set(random.Random(doc_id).sample(range(len(item)), 5))
+        copies[doc_id] = [f"edit{doc_id}" if place in edited else word for place, word in enumerate(item)]
+        if any(edited.isdisjoint(range(place, place + 3)) for place in range(len(item) - 2)):
+            expected[doc_id] = textbook_points(item, copies[doc_id]) / (2 * len(item))
+    docs = documents(spark, [(doc_id, " ".join(copy)) for doc_id, copy in copies.items()])
+    found = find_leaks(docs, benchmark(spark, [(2, " ".join(item))])).where("contaminated").collect()
+    assert len(found) == len(expected)
+    assert {row.doc_id: row.leaks[0].score for row in found} == expected
+
+
+def test_items_that_share_a_stock_phrase_are_told_apart_in_every_part_of_a_large_benchmark(spark, monkeypatch):
+    monkeypatch.setattr("lotflow.llm.decontamination._PART_WORDS", 1500)
+    items = [(item_id, f"Which of the following {prose(item_id, 36)}") for item_id in range(100)]
+    clean = [(doc_id, f"Which of the following {prose(doc_id, 36)}") for doc_id in range(100, 200)]
+    found = find_leaks(documents(spark, items + clean), benchmark(spark, items)).collect()
+    assert sorted((row.doc_id, leak.item_id) for row in found for leak in row.leaks) == [(i, i) for i in range(100)]
+
+
 def test_either_table_may_be_empty(spark):
     assert bag(find_leaks(documents(spark, [(1, prose(1))]), benchmark(spark, [])), "contaminated") == {(False,): 1}
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, prose(1))])).collect() == []
