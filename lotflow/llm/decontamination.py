@@ -45,7 +45,8 @@ class Matching:
     """When a passage counts as a copy of a test item.
 
     A score is the alignment's points over those of a verbatim copy; the default is reached by half
-    of an item, or by all of it with every third word replaced. A copy also needs the points of
+    of an item, or by all of it with every third word replaced. The points of `run_words` equal words
+    are enough whatever the score, so a quoted part of a long item counts. A copy also needs the points of
     `min_words` equal words, so an item shorter than that counts only verbatim. Items longer than
     `segment_words` are matched in half-overlapping segments of that length.
 
@@ -56,15 +57,18 @@ class Matching:
     min_words: int = 8
     seed_words: int = 3
     segment_words: int = 128
+    run_words: int = 20
 
     def __post_init__(self) -> None:
         if not 0 < self.min_score <= 1 or not 1 <= self.seed_words < self.segment_words:
             raise ValueError("min_score must be above 0 and at most 1, and seed_words from 1 to below segment_words")
+        if self.run_words < 1:
+            raise ValueError("run_words must be at least 1")
 
     def least_points(self, sizes: np.ndarray) -> np.ndarray:
         """The points that a copy needs, for segments of these numbers of words."""
         by_score = np.ceil(np.round(self.min_score * _MATCH * sizes, 9)).astype(np.int64)
-        return np.maximum(by_score, _MATCH * np.minimum(sizes, self.min_words))
+        return np.maximum(np.minimum(by_score, _MATCH * self.run_words), _MATCH * np.minimum(sizes, self.min_words))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

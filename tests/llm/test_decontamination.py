@@ -115,6 +115,23 @@ def test_items_that_share_a_stock_phrase_are_told_apart_in_every_part_of_a_large
     assert sorted((row.doc_id, leak.item_id) for row in found for leak in row.leaks) == [(i, i) for i in range(100)]
 
 
+def test_a_long_quotation_is_a_leak_however_long_its_item(spark):
+    short, long = words(7, 59), ITEMS[3]
+    # Only its first words are in a row, and it is longer than any copy that reaches the least score can be.
+    spread = short[:5] + [word for kept in short[5:] for word in ["gap", kept]]
+    spread[40:40] = ["gap"] * 20
+    quotes = {1: short[10:39], 2: long[100:163], 3: long[118:138], 4: spread, 5: long[118:137]}
+    docs = documents(spark, [(doc_id, " ".join(quote)) for doc_id, quote in quotes.items()])
+    found = find_leaks(docs, benchmark(spark, [(1, " ".join(short)), (2, " ".join(long))])).collect()
+    assert {row.doc_id: [(leak.item_id, leak.score) for leak in row.leaks] for row in found} == {
+        1: [(1, 29 / 59)],
+        2: [(2, 63 / 128)],
+        3: [(2, 20 / 128)],
+        4: [(1, (118 - 54 - 20) / 118)],
+        5: [],
+    }
+
+
 def test_either_table_may_be_empty(spark):
     assert bag(find_leaks(documents(spark, [(1, prose(1))]), benchmark(spark, [])), "contaminated") == {(False,): 1}
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, prose(1))])).collect() == []
