@@ -8,8 +8,9 @@ tells trusted from unlabelled text (Garg et al., 2021).
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,14 @@ _PADDING_WORDS, _CHARACTERS_PER_WORD = 5, 6
 # A trigram counts as repeated within this many words, so that the share doesn't rise with a text's length.
 _REPEAT_WINDOW = 200
 
-_STEPS, _LEARNING_RATE = 600, 0.05
+# A step costs a pass over the corpus's features, so the fit ends as soon as a step gains next to nothing.
+_STEPS, _LEAST_GAIN = 600, 1e-8
+
+# Each pass tries a Newton step under all of these dampings, from a short step downhill to nearly the full one.
+_DAMPINGS = 0.25 ** np.arange(-1, 11)
+
+# A longer step can put a rare kind of junk far on the good side, where the sigmoid loss is too flat to pull it back.
+_LONGEST_STEP = 1.0
 
 # The pull of the weights towards 0, in trusted rows. The first model only ranks, and any overfit biases the prior.
 _WEIGHT_DECAY, _RANKING_WEIGHT_DECAY = 1.0, 10.0
@@ -88,22 +96,23 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit a model to the result of `quality_features`, with the ids in `trusted` as its only labels.
 
-    The weights are fitted on at most `max_training_rows` trusted and as many unlabelled rows. The
-    share of good text is `prior`, or else is estimated over all rows.
+    The weights are fitted on at most `max_training_rows` trusted rows and on all unlabelled ones, which
+    stay on the executors. The share of good text is `prior`, or else is estimated over all rows.
     """
     marks = trusted.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted").distinct()
     marked = features.where("has_words").join(marks, "doc_id", "left")
     with short_lived_steps(features.sparkSession):
         corpus = materialize(marked.groupBy(*FEATURES).agg(*named(is_trusted="count(is_trusted) > 0")))
-        positive, unlabelled = (
-            np.array(bounded_sample(rows.select(*FEATURES), ", ".join(FEATURES), max_training_rows).toArrow())
-            for rows in (corpus.where("is_trusted"), corpus)
-        )
+        labelled = corpus.where("is_trusted").select(*FEATURES)
+        positive = np.array(bounded_sample(labelled, ", ".join(FEATURES), max_training_rows).toArrow())
         if not len(positive):
             return QualityModel()
+        scale = np.array(corpus.select(*map(F.stddev_pop, FEATURES)).first()) + 0.02
+        ranking = _minimise_risk(positive, corpus, scale, None, QualityModel())
         if prior is None:
-            prior = _estimate_prior(corpus, _minimise_risk(positive, unlabelled, None))
-    return _minimise_risk(positive, unlabelled, prior)
+            prior = _estimate_prior(corpus, ranking)
+        # The ranking's loss is convex, which makes it a safer start than zero weights.
+        return _minimise_risk(positive, corpus, scale, prior, ranking)
 
 
 def _estimate_prior(corpus: DataFrame, ranking: QualityModel) -> float:
@@ -121,28 +130,100 @@ def _estimate_prior(corpus: DataFrame, ranking: QualityModel) -> float:
     return min(1.0, float(rows_share[best] / trusted_share[best]))
 
 
-def _minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None) -> QualityModel:
-    """Descend the non-negative risk under the sigmoid loss. Without a prior, tell the two samples apart instead."""
-    centre, scale = positive.mean(axis=0), unlabelled.std(axis=0) + 0.02
-    good, mixed = (np.column_stack([(rows - centre) / scale, np.ones(len(rows))]) for rows in (positive, unlabelled))
+def _minimise_risk(
+    positive: np.ndarray, corpus: DataFrame, scale: np.ndarray, prior: float | None, start: QualityModel
+) -> QualityModel:
+    """Descend the non-negative risk under the sigmoid loss. Without a prior, tell trusted rows from all instead."""
+    centre = positive.mean(axis=0)
+    standardise = partial(_standardised, centre, scale)
+    good, loss = standardise(positive), _logistic_loss if prior is None else _sigmoid_loss
     decay = (_RANKING_WEIGHT_DECAY if prior is None else _WEIGHT_DECAY) / len(good)
-    weights, momentum, variance = np.zeros((3, good.shape[1]))
-    for step in range(1, _STEPS + 1):
-        on_good, on_mixed = (0.5 + 0.5 * np.tanh(rows @ weights / 2) for rows in (good, mixed))
-        if prior is None:
-            gradient = on_mixed @ mixed / len(mixed) - (1 - on_good) @ good / len(good)
-        else:
-            good_slope = prior * (on_good * (1 - on_good)) @ good / len(good)
-            bad_slope = (on_mixed * (1 - on_mixed)) @ mixed / len(mixed) - good_slope
-            risk_on_bad = on_mixed.mean() - prior * on_good.mean()
-            gradient = bad_slope * (risk_on_bad > 0) - good_slope
-        gradient[:-1] += decay * weights[:-1]
-        momentum, variance = 0.9 * momentum + 0.1 * gradient, 0.99 * variance + 0.01 * gradient**2
-        weights = weights - _LEARNING_RATE * momentum / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
+    pull = np.diag([decay] * len(FEATURES) + [0])
+    weights = np.append(scale * start.weights, start.bias + centre @ start.weights)
+    trials, bad_shares, risk = weights[None], [1.0], math.inf
+    for _ in range(_STEPS):
+        on_good, on_bad = _loss_sums(loss, trials, -good) / len(good), _corpus_loss(corpus, standardise, loss, trials)
+        if prior is not None:
+            on_good, on_bad = prior * on_good, on_bad - prior * _loss_sums(loss, trials, good) / len(good)
+        on_good += [np.r_[trial @ pull @ trial / 2, pull @ trial, pull.ravel()] for trial in trials]
+        risks = on_good[:, 0] + np.maximum(0, on_bad[:, 0])
+        best = np.argmin(risks)
+        gain = risk - risks[best]
+        if gain > 0:
+            weights, risk = trials[best], risks[best]
+        if gain < _LEAST_GAIN:
+            break
+        newton_step = partial(_newton_step, on_good[best], on_bad[best], bad_shares[best])
+        steps, bad_shares = zip(*map(newton_step, _DAMPINGS), strict=True)
+        trials = weights + steps
     slopes = weights[:-1] / scale
     return QualityModel(tuple(slopes.tolist()), float(weights[-1] - slopes @ centre), 0.5 if prior is None else prior)
 
 
+def _newton_step(on_good: np.ndarray, on_bad: np.ndarray, bad_share: float, damping: float) -> tuple[np.ndarray, float]:
+    """A step that lowers `on_good` plus the positive part of `on_bad`, and the share of `on_bad`'s slope in it.
+
+    The share is 1 where the risk on bad text stays positive and 0 where it stays negative. In between, it is
+    chosen to bring that risk to zero. `bad_share` is that of the step before.
+    """
+    size = len(FEATURES) + 1
+    good_slope, bad_slope = (terms[1 : size + 1] for terms in (on_good, on_bad))
+    good_bend, bad_bend = (terms[size + 1 :].reshape(size, size) for terms in (on_good, on_bad))
+    bends, axes = np.linalg.eigh(good_bend + bad_share * bad_bend)
+    # The sigmoid loss isn't convex. Taking every curvature as positive keeps the step downhill.
+    for_good, for_bad = (-axes @ (slope @ axes / (abs(bends) + damping)) for slope in (good_slope, bad_slope))
+    step, fall = np.zeros(size), max(-bad_slope @ for_bad, 1e-30)
+    # The second time allows for how the risk on bad text bends along the first step.
+    for _ in range(2):
+        bad_share = np.clip((on_bad[0] + bad_slope @ for_good + step @ bad_bend @ step / 2) / fall, 0, 1)
+        step = for_good + bad_share * for_bad
+    return step / max(1, np.linalg.norm(step) / _LONGEST_STEP), bad_share
+
+
+def _corpus_loss(corpus: DataFrame, standardise: Callable, loss: Callable, trials: np.ndarray) -> np.ndarray:
+    """`_loss_sums` over every row of the corpus, divided by their number. A task sends on one row of sums."""
+    schema = "sums array<double>"
+    summed = corpus.select(*FEATURES).mapInArrow(partial(_sum_losses, standardise, loss, trials), schema)
+    totals = np.array(summed.repartition(1).mapInArrow(_add_sums, schema).collect()[0].sums)
+    return totals[1:].reshape(len(trials), -1) / totals[0]
+
+
+def _sum_losses(
+    standardise: Callable, loss: Callable, trials: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    count = sums = 0
+    for batch in batches:
+        count += len(batch)
+        sums += _loss_sums(loss, trials, standardise(np.column_stack(batch.columns)))
+    if count:
+        yield pa.record_batch({"sums": [np.append(count, sums)]})
+
+
+def _add_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch({"sums": [sum(sums.values.to_numpy() for batch in batches for sums in batch["sums"])]})
+
+
+def _loss_sums(loss: Callable, trials: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A row per trial of weights: the loss of taking all `rows` for bad, then its gradient and its flat Hessian."""
+    terms = zip(*loss(trials @ rows.T), strict=True)
+    return np.array([np.r_[value.sum(), slope @ rows, (rows.T * bend @ rows).ravel()] for value, slope, bend in terms])
+
+
+def _sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The loss at each margin, and its first two derivatives."""
+    scores = 0.5 + 0.5 * np.tanh(margins / 2)
+    slopes = scores * (1 - scores)
+    return scores, slopes, slopes * (1 - 2 * scores)
+
+
+def _logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.logaddexp(0, margins), *_sigmoid_loss(margins)[:2]
+
+
+def _standardised(centre: np.ndarray, scale: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.column_stack([(rows - centre) / scale, np.ones(len(rows))])
+
+
 def _character_kinds() -> np.ndarray:
     """Each code point's place in `_KINDS`."""
     characters = all_characters()

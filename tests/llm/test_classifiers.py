@@ -57,6 +57,21 @@ def test_the_share_of_good_text_is_estimated_from_a_bounded_fit(spark, mixed_row
     assert model.prior == pytest.approx(0.72, abs=0.07)
 
 
+def test_the_bound_on_training_rows_leaves_no_unlabelled_row_out(spark, mixed_rows):
+    trusted = ids(spark, range(3, 1000, 10))
+    features = quality_features(documents(spark, mixed_rows))
+    bounded, whole = (fit_quality_model(features, trusted, max_training_rows=most) for most in (100, 1000))
+    assert bounded.weights == pytest.approx(whole.weights, abs=1e-3)
+    assert (bounded.bias, bounded.prior) == pytest.approx((whole.bias, whole.prior), abs=1e-3)
+
+
+def test_rare_kinds_of_junk_are_rejected(spark):
+    rows = [(doc_id, prose(doc_id, 30 + doc_id % 200) if doc_id % 100 else junk(doc_id)) for doc_id in range(5000)]
+    trusted = ids(spark, [doc_id for doc_id in range(0, 5000, 3) if doc_id % 100])
+    rejected = score_quality(documents(spark, rows), trusted).where("score < 0.3").collect()
+    assert {row.doc_id for row in rejected} == set(range(0, 5000, 100))
+
+
 def test_junk_is_rejected_without_one_labelled_example_of_it(spark, mixed_rows):
     odd = [(1003, prose(1, 40_000)), (None, prose(2)), (1000, None), (1001, ""), (1002, " \n"), mixed_rows[4]]
     odd += [(1010, prose(3, 300) + " >>> word" * 20_000)]
