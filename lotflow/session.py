@@ -21,9 +21,12 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default a batch of texts for Python can reach 64 MB, of which the JVM and the worker keep copies outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 # Results never depend on these settings; they only make the jobs cheaper or more even.
 _AT_START = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-_UNLESS_SET = STATE_ON_DISK | {
+_UNLESS_SET = STATE_ON_DISK | SMALL_BATCHES | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

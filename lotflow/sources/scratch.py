@@ -9,7 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotflow.session import is_single_machine, unless_set
+from lotflow.session import SMALL_BATCHES, is_single_machine, unless_set
 from lotflow.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -65,7 +65,7 @@ def release(*steps: DataFrame) -> None:
 def materialize_last(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store the rows that `build` returns, and keep none of the steps and shuffles that led to them."""
     outside = copy_context()
-    with short_lived_steps(spark), unless_set(spark, _SHUFFLES_END_WITH_QUERY):
+    with short_lived_steps(spark), unless_set(spark, _SHUFFLES_END_WITH_QUERY | SMALL_BATCHES):
         return outside.run(materialize, build())
 
 
