@@ -7,21 +7,30 @@ The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quali
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.functions.columns import literal
+from lotflow.llm.alignment import align_tokens
 from lotflow.llm.decontamination import find_leaks
 from lotflow.llm.embeddings import embedding_groups
 from lotflow.llm.jaccard import jaccard_groups
 from lotflow.llm.packing import pack_documents
 from lotflow.llm.quality import score_quality
+from lotflow.llm.search import search
+from lotflow.llm.search_index import build_index
 from lotflow.llm.secrets import BASE_PATTERNS, Ownership, find_secrets
 from lotflow.llm.sharding import assign_shards
+from lotflow.llm.token_counts import count_tokens
+from lotflow.llm.token_links import score_links, summarise_alignments
 from lotflow.llm.toxicity import fit_toxicity_model
 from lotflow.llm.urls import count_words, judge_urls
+from lotflow.sources.scratch import materialize, materialize_last
 from lotflow.sources.tables import load_as_delivered
 
 # The documents whose labels each classifier never sees, and the score from which it predicts label 1.
 QUALITY_HELD_OUT, QUALITY_THRESHOLD = "crc32(string(doc_id)) % 5 = 0", 0.3
 TOXICITY_HELD_OUT, TOXICITY_THRESHOLD = "crc32(string(doc_id)) % 3 = 1", 0.7
 
+# The most tokens that a model reads at once.
+CONTEXT_TOKENS = 4096
+
 # A source owns its documents, and keeps one collection of them per language.
 SOURCE_OWNERSHIP = Ownership(owner="source", repository="lang")
 
@@ -136,5 +145,23 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and say how usual its links are in the corpus."""
+    docs = load_as_delivered(spark, data_dir, "documents")
+    return materialize_last(spark, lambda: score_links(summarise_alignments(align_tokens(docs))))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every test item the ten documents that match it best under BM25."""
+    docs, items = (load_as_delivered(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return materialize_last(spark, lambda: search(materialize(build_index(docs)), items, k=10))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's SentencePiece tokens, and flag those that don't fit into a model's context."""
+    counts = count_tokens(load_as_delivered(spark, data_dir, "documents"))
+    return counts.selectExpr("*", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
+
+
 def _predictions(scores: DataFrame, held_out: str, threshold: float) -> DataFrame:
     return scores.selectExpr("doc_id", f"{held_out} AS held_out", "score", f"int(score >= {threshold}D) AS predicted")

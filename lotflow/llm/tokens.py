@@ -1,16 +1,24 @@
-"""Turning texts into token ids with a vocabulary in the JSON format of the `tokenizers` library."""
+"""Turning texts into token ids, with a JSON file of the `tokenizers` library or a SentencePiece model."""
 
 import json
 import os
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_TOKENIZER, DEFAULT_PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
+# How SentencePiece writes a space. In a text, it can't tell this character from one.
+_PIECE_SPACE = "\u2581"
+
+# Text that any of SentencePiece's normalizers would change, and that no vocabulary has a piece for.
+_PROBE = "  A\ufb01\t\u00a0\n\U0010ffff  "
 
 # How the byte-level pre-tokenizer splits a text before bytes are merged.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -22,9 +30,48 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _LONG_RUN = 10_000
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """A BPE tokenizer whose tokens spell out their text, so that their offsets follow from their `sizes` in bytes.
+
+    It puts `lead` spaces before a text that isn't empty, and reads the character `space_mark`, if any, as a space.
+    """
+
+    encode: Callable[[str], np.ndarray]
+    sizes: np.ndarray
+    lead: int = 0
+    space_mark: str = ""
+
+    @classmethod
+    def of(cls, model: bytes) -> "Vocabulary":
+        """Load the content of a tokenizer file. Raises `ValueError` unless it is BPE that loses no byte."""
+        if model.startswith(b"{"):
+            definition = json.loads(model)
+            if not _is_plain_byte_level(definition):
+                raise ValueError("a JSON tokenizer must be plain byte-level BPE")
+            entries = definition["model"]["vocab"]
+            sizes = np.bincount(list(entries.values()), list(map(len, entries))).astype(np.int64)
+            return cls(encoder(model.decode()), sizes)
+        pieces = SentencePieceProcessor(model_proto=model)
+        if not _is_lossless_bpe(pieces):
+            raise ValueError("a SentencePiece model must be BPE with byte fallback and without normalization")
+        ids = list(range(len(pieces)))
+        sizes = [len(piece.replace(_PIECE_SPACE, " ").encode()) for piece in pieces.id_to_piece(ids)]
+        return cls(pieces.encode_as_numpy, np.where(pieces.is_byte(ids), 1, sizes), 1, _PIECE_SPACE)
+
+    def spaced(self) -> "Vocabulary":
+        """The same tokenizer, made to put a space before a text if it doesn't by itself."""
+        return self if self.lead else replace(self, encode=lambda text: self.encode(text and f" {text}"), lead=1)
+
+
+def read_model(path: str | None, default: str) -> bytes:
+    """The content of a tokenizer file; without a path, that of the file `default` in the folder `TOKENIZER_DIR`."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], default)).read_bytes()
+
+
 def read_tokenizer(path: str | None = None) -> str:
-    """The definition in a tokenizer file; by default the byte-level one in the folder `TOKENIZER_DIR`."""
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
+    """The definition in a JSON tokenizer file, by default the byte-level one."""
+    return read_model(path, DEFAULT_TOKENIZER).decode()
 
 
 def encoder(definition: str) -> Callable[[str], np.ndarray]:
@@ -52,18 +99,33 @@ def _general_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _as_ranks(definition: dict) -> tiktoken.Encoding | None:
-    """The same tokenizer for `tiktoken`, if it is byte-level BPE whose ids rise in the order of its merges."""
+def _is_lossless_bpe(pieces: SentencePieceProcessor) -> bool:
+    if pieces.normalize(_PROBE) != f" {_PROBE}".replace(" ", _PIECE_SPACE) or pieces.unk_id() in pieces.encode(_PROBE):
+        return False
+    try:
+        pieces.nbest_encode(_PROBE, nbest_size=2)
+    except RuntimeError:
+        # Only a unigram model can rank several encodings.
+        return True
+    return False
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
-    is_plain = (
+    return (
         model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and definition["normalizer"] is None
         and [splitter.get(key) for key in ("type", "add_prefix_space", "use_regex")] == ["ByteLevel", False, True]
         and all(token["special"] for token in definition["added_tokens"])
     )
-    if not is_plain:
+
+
+def _as_ranks(definition: dict) -> tiktoken.Encoding | None:
+    """The same tokenizer for `tiktoken`, if it is byte-level BPE whose ids rise in the order of its merges."""
+    if not _is_plain_byte_level(definition):
         return None
+    model = definition["model"]
     hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
     bytes_of = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(hidden, 256))
     merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]

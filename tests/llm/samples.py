@@ -16,6 +16,7 @@ _ZIPF = list(accumulate(1 / rank for rank in range(2, len(_VOCABULARY) + 2)))
 
 # Columns that a table may bring along, named like those that the operators use or add.
 CLASHING = ("row_key", "score", "size", "node", "content", "start", "length", "shard", "features", "toxic", "secrets")
+CLASHING += ("text_id", "chunk", "n_tokens", "task", "term", "query", "rank")
 
 
 def words(seed: int, count: int) -> list[str]:
@@ -29,6 +30,14 @@ def prose(seed: int, count: int = 120) -> str:
     return " ".join(" ".join(drawn[start : start + 12]).capitalize() + "." for start in range(0, count, 12))
 
 
+# Texts that are hard on tokenizers: long runs, no spaces, several bytes to a character, and special tokens' names.
+AWKWARD_TEXTS = [
+    *(None, "", " ", "\0", "É é", "<s> <unk> <0x41> <|endoftext|>", "a▁b", f"{prose(2, 200)} ▁▁ {prose(3, 200)}"),
+    *(prose(4, 6000), "x" + "a" * 3001, "=" * 2000 + " end", "y" + " " * 2500 + "z", "\r\n" * 700, "0123456789" * 150),
+    *("漢字とかな𠀀😀" * 150, "we'll they're 'tis it's''s " * 60, prose(5, 300).replace(" ", "")),
+]
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *(f"'extra' AS {name}" for name in CLASHING), "'extra' AS `odd.name`")
 

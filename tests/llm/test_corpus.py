@@ -1,38 +1,36 @@
 """How many bytes of text reach a Python worker at a time."""
 
-from collections.abc import Iterator
-
 import pyarrow as pa
-import pytest
-from pyspark.sql import SparkSession
-
-from lotflow.llm.corpus import BATCH_BYTES, DEFAULT_BATCH_BYTES, keyed_texts
-
-TEXTS, TEXT_BYTES = 100, 50_000
+from pyspark.sql import DataFrame, SparkSession
 
+from lotflow.llm.corpus import keyed_texts
+from lotflow.session import SMALL_BATCHES
+from lotflow.sources.scratch import materialize_last
 
-@pytest.fixture(autouse=True)
-def unset_batch_size(spark: SparkSession) -> Iterator[None]:
-    spark.conf.unset(BATCH_BYTES)
-    yield
-    spark.conf.unset(BATCH_BYTES)
+TEXTS, TEXT_BYTES = 100, 100_000
+(BATCH_BYTES,) = SMALL_BATCHES
 
 
-def rows_per_batch(spark: SparkSession) -> list[int]:
+def batch_sizes(spark: SparkSession) -> DataFrame:
     def count_rows(batches):
         for batch in batches:
             yield pa.record_batch({"rows": [len(batch)]})
 
     docs = spark.range(TEXTS, numPartitions=1).selectExpr("id AS doc_id", f"repeat('a', {TEXT_BYTES}) AS text")
-    return [row.rows for row in keyed_texts(docs).mapInArrow(count_rows, "rows bigint").collect()]
+    return keyed_texts(docs).mapInArrow(count_rows, "rows bigint")
 
 
 def test_all_texts_reach_python_in_small_batches(spark):
-    sizes = rows_per_batch(spark)
-    assert sum(sizes) == TEXTS
-    assert max(sizes) <= DEFAULT_BATCH_BYTES // TEXT_BYTES + 1
+    assert tuple(batch_sizes(spark).selectExpr("sum(rows)", "max(rows)").first()) == (TEXTS, 21)
+
+
+def test_another_session_gets_small_batches_only_while_a_step_is_stored(spark):
+    other = spark.newSession()
+    assert materialize_last(other, lambda: batch_sizes(other)).count() == 5
+    assert other.conf.get(BATCH_BYTES, None) is None
 
 
 def test_a_chosen_batch_size_is_kept(spark):
-    spark.conf.set(BATCH_BYTES, "32m")
-    assert rows_per_batch(spark) == [TEXTS]
+    other = spark.newSession()
+    other.conf.set(BATCH_BYTES, "32m")
+    assert materialize_last(other, lambda: batch_sizes(other)).count() == 1
