@@ -9,12 +9,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from lotflow.functions.columns import derive, quoted
+from lotflow.functions.columns import derive, named, quoted
 
 _NUMBER = r"(?i)\A\s*[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|inf(inity)?)\s*\z"
 _INTEGER = r"\A *[+-]?\d+ *\z"
 _DATE = r"(?s)\A *(\d{4}-\d{2}-\d{2})([ T].*)?\z"
 
+# The types that text can be inferred to have, the narrowest first, each with the form that its values take.
+_INFERRED = {
+    "int": _INTEGER,
+    "bigint": _INTEGER,
+    "decimal(38,0)": _INTEGER,
+    "double": rf"\ANaN\z|{_NUMBER}",
+    "boolean": r"(?i)\A(true|false)\z",
+    "date": r"\A\d{4}-\d{2}-\d{2}\z",
+    "timestamp": _DATE,
+}
+
 
 def parse_number(text: str) -> str:
     """Decimal or exponent notation, or `inf`, with an optional sign and surrounding white space."""
@@ -62,6 +73,17 @@ def loses_meaning(text: str, kind: str) -> str:
     return f"({text} <> '' AND NOT string({parse_as(text, kind)}) <=> {text})"
 
 
+def inferred_types(texts: DataFrame) -> dict[str, str]:
+    """The narrowest type that all values of a text column have, for each column that has values and such a type."""
+    values = texts.selectExpr("posexplode(array(*)) AS (place, value)").where("value IS NOT NULL")
+    fits = {
+        kind: f"bool_and(value RLIKE r'{form}' AND try_cast(value AS {kind}) IS NOT NULL)"
+        for kind, form in _INFERRED.items()
+    }
+    found = values.groupBy("place").agg(*named(**fits)).collect()
+    return {texts.columns[place]: list(fits)[its_fits.index(True)] for place, *its_fits in found if any(its_fits)}
+
+
 def conform(rows: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
     """Give the columns named in `types` their type, with NaN as null. Other columns stay as they are.
 

@@ -151,7 +151,8 @@ def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "validation")
 
     def check(table: str) -> DataFrame:
-        rows = require_columns(load_as_delivered(spark, data_dir, table), EXTRACT_TABLES[table], table)
+        rows = load_as_delivered(spark, data_dir, table)
+        require_columns(rows.columns, EXTRACT_TABLES[table], table)
         return _labelled(table, validate(spread(rows), VALIDATION_RULES[table], f"{folder}/{table}"))
 
     return union_all(run_together(spark, *(partial(check, table) for table in VALIDATION_RULES)))

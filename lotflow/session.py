@@ -56,6 +56,14 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that differs from `spark` only in `settings`. Unlike setting them, this is safe in threads."""
+    other = spark.newSession()
+    for key, value in [*spark.conf.getAll.items() - other.conf.getAll.items(), *settings.items()]:
+        other.conf.set(key, value)
+    return other
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,14 +1,15 @@
 """The three extracts that a planning run starts from, as CSV files or as stored tables."""
 
-import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotflow.functions.parsing import conform, loses_meaning
+from lotflow.functions.columns import derive, quoted
+from lotflow.functions.parsing import conform, inferred_types, loses_meaning
 from lotflow.schema import (
     DEMAND_COLUMNS,
     DEMAND_VALUES,
@@ -20,17 +21,14 @@ from lotflow.schema import (
     SUPPLY_VALUES,
 )
 from lotflow.session import run_together
-from lotflow.sources import files
-from lotflow.sources.large_csv import IrregularCsv, read_in_parts
+from lotflow.sources.csv_files import CsvFiles
 from lotflow.sources.tables import load, load_as_delivered, read_table
 
-logger = logging.getLogger(__name__)
-
 EXTRACT_TABLES = {"supply_lots": SUPPLY_COLUMNS, "branch_demand": DEMAND_COLUMNS, "supply_lanes": LANE_COLUMNS}
 
 FileFormat = Literal["csv", "parquet"]
 
-# RFC 4180: quotes are doubled, a backslash is plain text, and padding belongs to the value.
+# Files are written by RFC 4180: quotes are doubled, a backslash is plain text, and padding belongs to the value.
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -40,10 +38,6 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark reads a quoted empty field as null unless some other text is declared to stand for null.
-# Unicode reserves these two code points, so no real value is mistaken for one.
-_NEVER_A_VALUE = chr(0xFDD0) + chr(0xFDD1)
-
 
 class ExtractError(ValueError):
     """An extract's columns are not the ones that planning needs."""
@@ -72,19 +66,22 @@ class Extracts(NamedTuple):
         )
 
 
+def _plain_name(name: str) -> str:
+    return name.lower().replace(" ", "_")
+
+
 def normalize_columns(rows: DataFrame) -> DataFrame:
     """Lower-case the column names and turn each space into an underscore. Nothing is trimmed."""
-    return rows.toDF(*(name.lower().replace(" ", "_") for name in rows.columns))
+    return rows.toDF(*map(_plain_name, rows.columns))
 
 
-def require_columns(rows: DataFrame, required: Iterable[str], extract: str) -> DataFrame:
-    """Return `rows`, or raise `ExtractError` naming every required column that is absent or repeated."""
-    counts = {name: rows.columns.count(name) for name in required}
+def require_columns(columns: Sequence[str], required: Iterable[str], extract: str) -> None:
+    """Raise `ExtractError` naming every required column that is absent or repeated."""
+    counts = {name: columns.count(name) for name in required}
     if missing := [name for name, count in counts.items() if count == 0]:
         raise ExtractError(f"{extract} lacks required columns: {', '.join(missing)}")
     if repeated := [name for name, count in counts.items() if count > 1]:
         raise ExtractError(f"{extract} repeats required columns: {', '.join(repeated)}")
-    return rows
 
 
 def read_csv(
@@ -94,31 +91,26 @@ def read_csv(
     infer_types: bool = False,
     single_line_records: bool = False,
 ) -> DataFrame:
-    """Read CSV files that have a header row.
+    """Parse CSV files that have a header row, once, and return the stored rows.
 
-    Columns are text unless `schema` or `infer_types` is given; inference costs a second scan and
-    turns the code `0145` into 145. An empty field is null and `""` is the empty string. Files whose
-    headers differ in more than case fail the job, rather than being read into the wrong columns.
+    Columns are text unless `schema` or `infer_types` is given. A value that doesn't fit the schema is
+    null, and inference, which sees every row, turns the code `0145` into 145. Files whose headers differ
+    in more than case fail the job, rather than being read into the wrong columns.
 
-    A large file is read by many tasks; `single_line_records` makes that cheaper by promising that no
-    value holds a line break. Only a file with stray quotes has to be read from end to end by one.
+    Values are the same at any file size, line breaks included. An empty field is null and `""` is the
+    empty string. Blank lines are skipped, missing fields are null and surplus ones ignored. A quote that
+    doesn't enclose a whole field is plain text. `single_line_records` promises that no value holds a
+    line break, which saves a pass over large files.
     """
-    options = CSV_DIALECT | {"nullValue": _NEVER_A_VALUE}
-    reader = spark.read.options(
-        **options,
-        multiLine=not single_line_records,
-        enforceSchema=False,
-        inferSchema=infer_types,
-        recursiveFileLookup=True,
-    )
-    by_file = reader.csv(path, schema=schema)
-    if single_line_records or files.largest_size(spark, path) <= files.split_size(spark):
-        return by_file
-    try:
-        return read_in_parts(spark, path, by_file.schema, options)
-    except IrregularCsv as fault:
-        logger.warning("%s, so each file is read by one task", fault)
-        return by_file
+    found = CsvFiles.at(spark, path)
+    if schema is None:
+        rows = found.read(single_line_records)
+        types = inferred_types(rows) if infer_types else {}
+    else:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        rows = replace(found, header=schema.names).read(single_line_records)
+        types = {field.name: field.dataType.simpleString() for field in schema}
+    return derive(rows, **{name: f"try_cast({quoted(name)} AS {kind})" for name, kind in types.items()})
 
 
 def fitting_types(rows: DataFrame, usual: Mapping[str, str]) -> dict[str, str]:
@@ -144,21 +136,25 @@ def with_usual_types(extracts: Extracts) -> Extracts:
     return Extracts(*(conform(rows, types | common) for (rows, _), types in zip(sides, found)), extracts.lanes)
 
 
-def read_extract(
+def open_extract(
     spark: SparkSession, path: str, required: Iterable[str], file_format: FileFormat = "csv", **csv_options: bool
-) -> DataFrame:
-    """One extract with normalized column names. Extra columns are kept, and those of a CSV file are text."""
-    readers = {"csv": partial(read_csv, **csv_options), "parquet": read_table}
-    rows = normalize_columns(readers[file_format](spark, path))
-    return require_columns(rows, required, f"the extract at {path}")
+) -> Callable[[], DataFrame]:
+    """Check an extract's columns, and return a function that reads it under normalized names.
+
+    Extra columns are kept, and those of a CSV file are text.
+    """
+    found = CsvFiles.at(spark, path) if file_format == "csv" else read_table(spark, path)
+    require_columns(list(map(_plain_name, found.columns)), required, f"the extract at {path}")
+    return lambda: normalize_columns(found.read(**csv_options) if file_format == "csv" else found)
 
 
 def read_extracts(
     spark: SparkSession, paths: ExtractPaths, file_format: FileFormat = "csv", **csv_options: bool
 ) -> Extracts:
     """All three extracts. Their columns are checked before any other work starts."""
-    read = partial(read_extract, spark, file_format=file_format, **csv_options)
-    return Extracts(*run_together(spark, *(partial(read, *extract) for extract in zip(paths, EXTRACT_TABLES.values()))))
+    check = partial(open_extract, spark, file_format=file_format, **csv_options)
+    readers = run_together(spark, *(partial(check, *extract) for extract in zip(paths, EXTRACT_TABLES.values())))
+    return Extracts(*run_together(spark, *readers))
 
 
 def load_extracts(spark: SparkSession, data_dir: str) -> Extracts:

@@ -57,10 +57,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def largest_size(spark: SparkSession, path: str) -> int:
-    """The bytes of the largest data file under a path or pattern. No file content is read."""
+def sizes(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """How many data files lie under a path or pattern, their bytes, and those of the largest. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return listing.selectExpr("coalesce(max(length), 0)").first()[0]
+    return tuple(figure or 0 for figure in listing.selectExpr("count(*)", "sum(length)", "max(length)").first())
 
 
 def split_size(spark: SparkSession) -> int:
