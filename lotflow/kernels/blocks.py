@@ -10,6 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from lotflow.kernels.batches import group_slices
 from lotflow.kernels.ledgers import (
@@ -75,8 +76,10 @@ def _overlay(balances: np.ndarray, visits: pa.Table, column: str) -> np.ndarray:
 
 
 def close(rules: Rules, packed: pa.Table, visits: pa.Table) -> pa.Table:
-    """Serve a block from each scenario's `opening` balances; add each visit's `closing` and `drawn`."""
+    """Serve a block from the `opening` balances of each scenario that `is_stale`; add `closing` and `drawn`."""
     slots, turns, capacities = _unpack(rules, packed)
+    stale = visits["scenario"].filter(visits["is_stale"])
+    visits = visits.filter(pc.is_in(visits["scenario"], stale)).drop_columns("is_stale")
     slots, scenarios = slots[:, turns], visits["scenario"].to_numpy()
     closing, drawn = np.empty(len(visits)), np.empty(len(visits))
     for scenario in np.unique(scenarios):

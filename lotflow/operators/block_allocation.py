@@ -1,16 +1,16 @@
 """Exact greedy allocation of groups that are too large for one task.
 
 The rows are sorted across the cluster and cut into blocks. A block can be served alone once it
-knows the balances that the blocks before it leave behind. So all blocks are served at once from
-guessed balances, the guesses are corrected from what the earlier blocks really drew, and this is
-repeated until every block opens with exactly what its predecessor closed with. That state is the
-sequential result, to the last bit.
-
-Each pass settles at least one more block of every group, so the loop always ends, and often many,
-since a wrong guess matters only where it changes which ledger runs out. After the first pass, only a
-window of blocks is served: a few for each that the pass before has settled. It widens while guesses
-hold and narrows when they fail, so the work stays linear in the blocks. Only ledgers that appear in
-several blocks take part, and each pass is stored, so a lost executor costs only its tasks.
+knows the balances that the blocks before it leave behind. So a window of blocks is served at once from
+guessed balances. The blocks up to the first one that didn't open with exactly what its predecessor
+closed with are then settled: they hold the sequential result, to the last bit. They are retired, only
+their closing balances are carried on, and the window moves on with corrected guesses.
+
+Each pass settles at least one more block of every group, so the loop always ends. A block is first
+guessed to draw nothing, which is right once the needs are met, and the window triples while guesses
+hold. Where they fail it narrows, so that a block is served at most four times on average. A pass writes
+only the blocks that it served, so the rows written grow linearly with the blocks. Only ledgers that appear
+in several blocks take part, and each pass is stored, so a lost executor costs only its tasks.
 """
 
 import logging
@@ -20,7 +20,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lotflow.functions.columns import derive, each, named, union_all
+from lotflow.functions.columns import derive, named, union_all
 from lotflow.kernels import blocks as kernel
 from lotflow.kernels.batches import solve_groups
 from lotflow.kernels.ledgers import ELIGIBLE, PRECEDENCE, RANK, Ledger, Rules
@@ -29,39 +29,27 @@ from lotflow.operators.groups import deal_blocks, in_blocks
 from lotflow.operators.joins import join_nulls_equal, join_summary
 from lotflow.operators.scans import number_blocks
 from lotflow.schema import ddl
-from lotflow.sources.scratch import materialize, release
+from lotflow.session import run_together
+from lotflow.sources.scratch import materialize, read_together, release
 
 logger = logging.getLogger(__name__)
 
 # Serving rows again is so much cheaper than sorting and reading them that one task takes this many scenarios.
 SCENARIOS_PER_TASK = 16
 
-# The window holds this many blocks per block just settled. With the first pass, that is at most four serves each.
+# Every block may be served once, and each one that is settled earns this many more serves.
 _SERVES_PER_SETTLED = 3
 
-# A visit is a ledger's stay in one block. Scenarios serve the same blocks from different capacities, and a
-# block's scenarios are divided among tasks in shares. A chain is the blocks of one group.
-_VISIT = {
-    "scenario": "bigint",
-    "share": "bigint",
-    "chain": "bigint",
-    "kind": "bigint",
-    "ledger_id": "bigint",
-    "block": "bigint",
-    "slot": "bigint",
-    "capacity": "double",
-    "opening": "double",
-}
-_SERVED_VISIT = _VISIT | {"closing": "double", "drawn": "double"}
+# A visit is a ledger's stay in one block, which has a `place` among its group's blocks. Scenarios serve the same blocks
+# from different capacities, and a block's scenarios are divided among tasks in shares.
+_VISIT = dict.fromkeys(["scenario", "share", "kind", "ledger_id", "block", "slot", "place", "next_place"], "bigint")
+_SERVED_VISIT = _VISIT | {"served_in": "int"} | dict.fromkeys(["capacity", "opening", "closing", "drawn"], "double")
 _AS_STATED = "-1L"
 
-# One group's part of a block in one scenario, which is served as a whole or not at all.
-_LINK = ["scenario", "share", "chain", "block"]
-
 _SHARED_LEDGER = Ledger("shared", ["kind", "ledger_id"], "stated", "opening")
 
 # A ledger has at most one visit per block, which bounds the partitions of this window.
-_ALONG_LEDGER = "PARTITION BY scenario, kind, ledger_id ORDER BY block"
+_ALONG_LEDGER = "PARTITION BY scenario, kind, ledger_id ORDER BY place"
 
 
 def allocate_in_blocks(
@@ -115,7 +103,7 @@ def _pack(ranked: DataFrame, keys: Sequence[str], rules: Rules) -> tuple[DataFra
     """
     types = dict(ranked.dtypes)
     ledger_keys = {key: types[key] for ledger in rules.ledgers for key in (*keys, *ledger.keys)}
-    values = [name for ledger in rules.ledgers for name in (ledger.stated, ledger.opening_column)]
+    values = dict.fromkeys(name for ledger in rules.ledgers for name in (ledger.stated, ledger.opening_column))
     needed = ["block", "turn", "standing", ELIGIBLE, *ledger_keys, *values]
     blocks = derive(ranked, standing="turn")
     if rules.precedence:
@@ -134,61 +122,84 @@ def _shared_visits(statements: DataFrame, keys: Sequence[str], also: str = "fals
     """The visits and capacities of the ledgers that appear in several blocks or meet the condition `also`."""
     identity = ["kind", *statements.drop("block", *kernel.STATEMENT).columns]
     ledgers = statements.groupBy(*identity).agg(*named(ledger_id="min(standing)", is_shared="min(block) < max(block)"))
-    shared = materialize(join_nulls_equal(statements, ledgers.where(f"is_shared OR {also}"), identity))
-    visits = shared.selectExpr(*identity, "ledger_id", "block", "slot", f"xxhash64({', '.join(keys)}) AS chain")
-    return visits.distinct().join(resolve_capacities(shared, _SHARED_LEDGER, rank="standing"), _SHARED_LEDGER.keys)
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY block) - 1L"
+    shared, places = run_together(
+        statements.sparkSession,
+        lambda: materialize(join_nulls_equal(statements, ledgers.where(f"is_shared OR {also}"), identity)),
+        lambda: materialize(derive(statements.selectExpr(*keys, "block").distinct(), place=place)),
+    )
+    visits = shared.selectExpr(*identity, "ledger_id", "block", "slot").distinct()
+    placed = join_nulls_equal(visits, places, [*keys, "block"])
+    return placed.join(resolve_capacities(shared, _SHARED_LEDGER, rank="standing"), _SHARED_LEDGER.keys)
 
 
 def _settle(packed: DataFrame, visits: DataFrame, rules: Rules) -> DataFrame:
-    """Open every visit at full capacity, and correct that until each opens as the one before it closes."""
-    packed = packed.drop("standings")
-
-    def serve(blocks: DataFrame, links: DataFrame, guesses: DataFrame) -> DataFrame:
-        shares = blocks.join(links.select("block", "share").distinct(), "block")
-        return _per_block(shares, guesses.selectExpr(*_VISIT), partial(kernel.close, rules), ddl(_SERVED_VISIT))
-
-    opened = materialize(derive(visits, opening="capacity"))
-    visits, links, superseded = materialize(_correct(serve(packed, opened, opened))), None, [opened]
-    while True:
-        links = materialize(_with_window(visits, links))
-        release(*superseded)
-        due = links.where("is_due").select(*_LINK)
-        count, first, last = due.selectExpr("count(*)", "min(block)", "max(block)").first()
-        if not count:
-            return visits
-        logger.info("serving %d blocks again", count)
-        guesses = derive(visits.join(due, _LINK, "semi"), opening="guess")
-        served = serve(packed.where(f"block BETWEEN {first} AND {last}"), due, guesses)
-        superseded = [visits, links]
-        visits = materialize(_correct(served.union(visits.join(due, _LINK, "anti").selectExpr(*_SERVED_VISIT))))
-
-
-def _with_window(visits: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Each link with whether it `is_settled`, and whether it `is_due`: in its chain's window, with a new guess."""
-    parts = [visits.selectExpr(*_LINK, "was_wrong", "guess <> opening AS is_stale", "false AS was_settled")]
-    if earlier is not None:
-        parts.append(earlier.selectExpr(*_LINK, "is_settled AS was_settled"))
-    links = union_all(parts).groupBy(*_LINK).agg(*each("bool_or", "was_wrong", "is_stale", "was_settled"))
-    chain = "PARTITION BY scenario, chain"
-    links = derive(links, is_settled=f"NOT bool_or(was_wrong) OVER ({chain} ORDER BY block)")
-    width = f"{_SERVES_PER_SETTLED} * greatest(1, count_if(is_settled AND NOT was_settled) OVER ({chain}))"
-    return derive(links, is_due=f"is_stale AND count_if(is_stale) OVER ({chain} ORDER BY block) <= {width}")
-
-
-def _correct(visits: DataFrame) -> DataFrame:
-    """Flag the opening balances that were wrong, and make a new `guess` of each.
-
-    Up to a ledger's first wrong opening, the balance handed over is taken as it is. Later blocks
-    are assumed to draw what they drew last time, from a balance that stops at zero.
+    """Serve the blocks until every visit opens as the one before it closes, and return the visits as last served."""
+    unserved = {"served_in": "0", "opening": "capacity", "closing": "capacity", "drawn": "0D"}
+    linked = derive(visits, next_place=f"lead(place) OVER ({_ALONG_LEDGER})", **unserved)
+    # Sorted, so that a pass reads only the pages of its window.
+    waiting = materialize(linked.selectExpr(*_SERVED_VISIT).sortWithinPartitions("place"))
+    shares = waiting.groupBy("block", "place").agg(*named(last_share="max(share)"))
+    queue, places = run_together(
+        packed.sparkSession,
+        lambda: materialize(packed.drop("standings").join(shares, "block")),
+        lambda: waiting.selectExpr("coalesce(max(place) + 1, 0)").first()[0],
+    )
+
+    # `carried` pairs each pass that still matters with the last place to which it hands a balance.
+    passes, carried, start, stop, credit = [], [], 0, 1, places
+    while start < places:
+        blocks = queue.where(f"place BETWEEN {start} AND {stop - 1}")
+        passes.append(_serve(blocks, _window(waiting, carried, start, stop), rules, len(passes) + 1))
+        checked = _window(waiting, [*carried, (passes[-1], stop)], start, stop)
+        first_wrong = f"coalesce(min(IF(is_stale, place, NULL)), {stop})"
+        frontier, reach = checked.selectExpr(first_wrong, f"greatest(max(next_place), {stop - 1})").first()
+        carried = [(served, last) for served, last in [*carried, (passes[-1], reach)] if last >= frontier]
+
+        earned = _SERVES_PER_SETTLED * (frontier - start)
+        credit += earned - (stop - start)
+        width = min(max(earned, stop - frontier), credit, places - frontier)
+        logger.info("serving %d blocks again; %d of %d are settled", min(width, stop - frontier), frontier, places)
+        start, stop = frontier, frontier + width
+    if not passes:
+        return waiting
+    release(waiting, queue)
+    return _as_last_served(read_together(passes))
+
+
+def _window(waiting: DataFrame, carried: Sequence[tuple[DataFrame, int]], start: int, stop: int) -> DataFrame:
+    """The visits from place `start` up to `stop`, each with a `guess` of its opening and whether it `is_stale`.
+
+    Of the settled visits, only those that hand a balance into the window are read. Up to a ledger's
+    first wrong opening, the guess is exact. From there on, blocks are assumed to draw what they drew
+    last time, from a balance that stops at zero.
     """
+    inside = f"BETWEEN {start} AND {stop - 1}"
+    visits = waiting.where(f"place {inside}")
+    if carried:
+        served = read_together([served for served, _ in carried]).where(f"place {inside} OR next_place {inside}")
+        visits = _as_last_served(visits.union(served))
     before = f"OVER ({_ALONG_LEDGER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    visits = derive(visits, handed_over=f"coalesce(lag(closing) OVER ({_ALONG_LEDGER}), opening)")
-    visits = derive(visits, was_wrong="opening <> handed_over")
-    visits = derive(visits, drift=f"sum(IF(was_wrong, handed_over - opening, NULL)) {before}")
-    visits = derive(visits, expected="nanvl(handed_over + drift, handed_over)")
-    overdraft = f"least(0D, min(expected) OVER ({_ALONG_LEDGER}))"
-    visits = derive(visits, guess=f"coalesce(expected - {overdraft}, handed_over)")
-    return visits.selectExpr(*_SERVED_VISIT, "was_wrong", "guess")
+    last_change = f"last(nullif(closing, opening), true) {before}"
+    visits = derive(visits, handed_over=f"coalesce({last_change}, first(opening) {before}, opening)")
+    drift = f"sum(IF(opening NOT IN (closing, handed_over), handed_over - opening, NULL)) {before}"
+    visits = derive(visits, expected=f"nanvl(handed_over + {drift}, handed_over)")
+    guess = f"coalesce(expected - least(0D, min(expected) OVER ({_ALONG_LEDGER})), handed_over)"
+    guessed = visits.selectExpr(*_SERVED_VISIT, f"{guess} AS guess").where(f"place {inside}")
+    return derive(guessed, is_stale="served_in = 0 OR guess <> opening")
+
+
+def _as_last_served(visits: DataFrame) -> DataFrame:
+    """Each visit once, from the latest pass that served it."""
+    is_superseded = f"lead(place) OVER ({_ALONG_LEDGER}, served_in) <=> place"
+    return derive(visits, is_superseded=is_superseded).where("NOT is_superseded").drop("is_superseded")
+
+
+def _serve(blocks: DataFrame, window: DataFrame, rules: Rules, number: int) -> DataFrame:
+    """Serve those of a window's blocks that are stale from their guesses, and store their visits."""
+    shares = blocks.selectExpr("* EXCEPT (place, last_share)", "explode(sequence(0L, last_share)) AS share")
+    visits = window.selectExpr(*_VISIT, f"{number} AS served_in", "capacity", "guess AS opening", "is_stale")
+    return materialize(_per_block(shares, visits, partial(kernel.close, rules), ddl(_SERVED_VISIT)))
 
 
 def _per_block(

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
@@ -56,6 +56,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return stored
 
 
+def read_together(steps: Sequence[DataFrame]) -> DataFrame:
+    """The union of results of `materialize` that have the same columns, as one scan however many they are."""
+    return steps[0].sparkSession.read.schema(steps[0].schema).parquet(*(_folder_of_step[step] for step in steps))
+
+
 def release(*steps: DataFrame) -> None:
     """Remove the folders of results of `materialize` that nothing will read again, such as a loop's last pass."""
     for step in steps:

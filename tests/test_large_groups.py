@@ -8,8 +8,10 @@ from statistics import median
 
 import pytest
 
-from lotflow.kernels.ledgers import RANK
+from lotflow.functions.columns import derive
+from lotflow.kernels.ledgers import RANK, Ledger, Rules
 from lotflow.operators import block_allocation
+from lotflow.operators.allocation import allocate
 from lotflow.operators.candidates import CandidateOptions, build_model, planning_model
 from lotflow.operators.fan_out import fan_out_join
 from lotflow.operators.groups import Groups, in_blocks
@@ -90,6 +92,67 @@ def test_blocks_whose_guesses_all_fail_are_served_at_most_four_times_each(spark,
     assert 20 < sum(served_again) <= 3 * 24
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """For each pass over the blocks, and first for all that is stored before them, the number of rows written."""
+    store, counts = block_allocation.materialize, [0]
+
+    def counted(rows):
+        stored = store(rows)
+        if "served_in" in rows.columns and stored.where("served_in = 0").isEmpty():
+            counts.append(stored.count())
+        elif len(counts) == 1:
+            counts[0] += stored.count()
+        return stored
+
+    monkeypatch.setattr(block_allocation, "materialize", counted)
+    return counts
+
+
+def relay(spark, blocks, units=1):
+    """Blocks of two rows. A receiver's second offer is in the next block, where it decides what that sender does."""
+    return spark.range(2 * blocks).selectExpr(
+        "1 AS item", "id AS step", "id div 2 AS sender", "(id + 1) div 2 AS receiver", f"{units}D AS units"
+    )
+
+
+RELAY_RULES = Rules([Ledger(name, ["item", name], "units", "units") for name in ("sender", "receiver")], ["step"])
+
+
+def test_rows_written_grow_linearly_although_each_pass_settles_one_block(spark, limit_groups, written):
+    limit_groups(2)
+    totals = []
+    for blocks in (6, 24):
+        written[:] = [0]
+        # The first receiver takes nothing, which hands every sender on to its second receiver.
+        rules = replace(RELAY_RULES, eligible="step > 0")
+        moves = allocate(Groups.of(relay(spark, blocks), ["item"]), rules, ["step"], moves_only=True)
+        assert sorted(row.step for row in moves.collect()) == list(range(1, 2 * blocks, 2))
+        assert len(written) > blocks / 2
+        totals.append((sum(written) / blocks, max(written[1:])))
+    (few_per_block, _), (many_per_block, largest_pass) = totals
+    assert many_per_block < 1.5 * few_per_block and largest_pass <= 20
+
+
+def test_blocks_after_the_needs_are_met_are_served_once_in_a_few_passes(spark, limit_groups, written):
+    limit_groups(10)
+    lots = [lot(f"S{place % 7}", f"L{place}", units=0.1, days=place) for place in range(500)]
+    model = planning_model(extracts(spark, lots, [need("A", 0.1), need("B", 0.1)]), RUN_DATE)
+    assert choose_moves(model, GUARDED).count() == 2
+    assert len(written) - 1 == 5 and sum(written[1:]) <= 105 * 9
+
+
+def test_groups_that_share_a_block_or_no_ledger_are_served_as_if_whole(spark, limit_groups):
+    def allocated(rows):
+        return sorted(allocate(Groups.of(rows, ["item"]), RELAY_RULES, ["item", "step", MOVE_QTY]).collect())
+
+    uneven = derive(relay(spark, 16, units=0.7), item="int(sqrt(step + 9))", receiver="step % 3")
+    apart = derive(relay(spark, 4), sender="step", receiver="step")
+    whole = allocated(uneven), allocated(apart)
+    limit_groups(4)
+    assert (allocated(uneven), allocated(apart)) == whole
+
+
 def test_a_task_replays_one_block_for_only_a_few_senders(spark, limit_groups, monkeypatch):
     deal, most_scenarios = block_allocation.deal_blocks, []
 
