@@ -7,11 +7,13 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from itertools import product
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 import lotflow
+from lotflow.incremental.deliveries import Delivery, store_change_feed
 from lotflow.operators.candidates import CandidateOptions
 from lotflow.operators.moves import GUARDED, STANDARD
 from lotflow.plans.run import TransferRun, review_sheet, store_moves
@@ -84,6 +86,11 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("candidates", parents=[inputs, folder], help="first stage: store the candidate tables")
     commands.add_parser("moves", parents=[folder, rules], help="second stage: plan from the stored model table")
     commands.add_parser("sheet", parents=[folder, result], help="third stage: the review sheet of the stored tables")
+    changes = commands.add_parser("changes", help="compare two deliveries of the extracts, and store the change feed")
+    for day, extract in product(("old", "new"), Delivery._fields):
+        changes.add_argument(f"--{day}-{extract}", required=True, help=f"the {day} {extract} extract")
+    changes.add_argument("--input-format", choices=get_args(FileFormat), default="csv", help="default: csv")
+    changes.add_argument("--feed", required=True, help="Parquet table to replace with the changes")
     commands.add_parser("jobs", help="list the ready-made jobs")
     job = commands.add_parser("job", parents=[result], help="run a ready-made job")
     job.add_argument("name", choices=ready_made_jobs(), metavar="NAME")
@@ -96,6 +103,9 @@ def _parser() -> argparse.ArgumentParser:
 def _execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     if args.command == "job":
         return ready_made_jobs()[args.name](spark, args.data, **args.options)
+    if args.command == "changes":
+        old, new = Delivery(args.old_supply, args.old_demand), Delivery(args.new_supply, args.new_demand)
+        return store_change_feed(spark, old, new, args.feed, args.input_format)
     if args.command == "moves":
         rules = GUARDED if args.clamp_negative else STANDARD
         return store_moves(spark, f"{args.folder}/model", f"{args.folder}/moves", rules)
