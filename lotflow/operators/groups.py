@@ -109,13 +109,19 @@ def map_groups(
     schema: StructType | str,
     order: Sequence[str] = (),
     unread: Iterable[str] = (),
+    number: str | None = None,
 ) -> DataFrame:
     """Run a kernel over groups of bounded size, each sorted by `order`.
 
     Unlike `applyInArrow`, one call gets thousands of rows from many whole groups, which matters
     when most groups are tiny. Rows that are already partitioned by `keys` are not shuffled again.
     The columns in `unread` are dropped after the sort, which spares converting them to Arrow.
+    Groups reach the tasks by hash, or in turn if the SQL `number` counts them.
     """
-    together = rows.repartition(task_count(rows.sparkSession), *keys)
+    tasks = task_count(rows.sparkSession)
+    if number:
+        together = rows.repartitionById(tasks, F.expr(f"int(pmod({number}, {tasks}))"))
+    else:
+        together = rows.repartition(tasks, *keys)
     in_order = together.sortWithinPartitions(*keys, *sort_keys(order))
     return in_order.drop(*unread).mapInArrow(partial(solve_groups, solve, keys), schema)
