@@ -1,8 +1,10 @@
 """Finding test items in training documents, even where they were edited or partly reworded.
 
-Every n-gram of an item is a seed. A passage of a document that holds a seed is aligned with the
-seed's item word by word (Smith and Waterman, 1981), unless the two share too few words for any
-alignment to count as a copy. So a document's result never depends on the rest of the corpus.
+An item's seeds are those of its n-grams that are rare among the items. A passage of a document that
+holds a seed is aligned with the seed's item word by word (Smith and Waterman, 1981), unless the two
+share too few words for any alignment to count as a copy. Instructions and stems that many items share
+are boilerplate: they seed nothing and earn no points. Rarity is counted in the benchmark alone, so
+leaked copies can't hide each other, and a document's result never depends on the rest of the corpus.
 
 The items are sent to the tasks that read the documents, so no text is shuffled for a stock phrase.
 """
@@ -18,11 +20,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lotflow.functions.columns import named
+from lotflow.functions.columns import derive, named
 from lotflow.llm.corpus import READABLE_TEXT, keyed_texts, without_rows
 from lotflow.llm.sieve import Sieve, passing
 from lotflow.llm.words import Characters, Words, counting_within, plain_alphabet, text_chunks
+from lotflow.operators.joins import join_summary
 from lotflow.sources.scratch import materialize, materialize_last
 
 # Alignment points for an equal word, and the cost of a replaced, added or missing one.
@@ -37,6 +41,16 @@ _STRETCH_WORDS = 256
 # A task holds about this many words of items, in 84 MB. More are searched for in parts, each in a pass of its own.
 _PART_WORDS = 2**22
 
+_HASHES = pa.list_(pa.int64())
+
+# An item, with the hashes of its words, and of the n-gram and the phrase that each of them begins.
+_ITEM = pa.schema({"item_id": pa.int64(), "words": _HASHES, "ngrams": _HASHES, "phrases": _HASHES})
+
+# A segment's `words`, which of them `count`, and its distinct `seeds`. A whole copy has `full_words` that count.
+_SEGMENT = pa.schema(
+    {"item_id": pa.int64(), "words": _HASHES, "count": pa.list_(pa.bool_()), "seeds": _HASHES, "full_words": pa.int64()}
+)
+
 _LEAK = "struct<item_id: bigint, score: double, start: bigint, end: bigint>"
 
 
@@ -50,7 +64,10 @@ class Matching:
     `min_words` equal words, so an item shorter than that counts only verbatim. Items longer than
     `segment_words` are matched in half-overlapping segments of that length.
 
-    A copy is found if it keeps any `seed_words` words of its item in a row, however common they are.
+    A copy is found if it keeps a seed: `seed_words` words in a row that at most `rare_items` distinct
+    items have. Words in a run of `phrase_words` that `boilerplate_items` or more have neither earn nor
+    cost points. An item that is common throughout keeps its rarest words and seeds, and one with fewer
+    than `min_words` words of its own keeps the nearest others too.
     """
 
     min_score: float = 0.5
@@ -58,15 +75,18 @@ class Matching:
     seed_words: int = 3
     segment_words: int = 128
     run_words: int = 20
+    rare_items: int = 16
+    phrase_words: int = 5
+    boilerplate_items: int = 4
 
     def __post_init__(self) -> None:
         if not 0 < self.min_score <= 1 or not 1 <= self.seed_words < self.segment_words:
             raise ValueError("min_score must be above 0 and at most 1, and seed_words from 1 to below segment_words")
-        if self.run_words < 1:
-            raise ValueError("run_words must be at least 1")
+        if min(self.run_words, self.rare_items, self.phrase_words, self.boilerplate_items - 1) < 1:
+            raise ValueError("run_words, rare_items and phrase_words must be at least 1, and boilerplate_items 2")
 
     def least_points(self, sizes: np.ndarray) -> np.ndarray:
-        """The points that a copy needs, for segments of these numbers of words."""
+        """The points that a copy needs, for segments with these numbers of words that count."""
         by_score = np.ceil(np.round(self.min_score * _MATCH * sizes, 9)).astype(np.int64)
         return np.maximum(np.minimum(by_score, _MATCH * self.run_words), _MATCH * np.minimum(sizes, self.min_words))
 
@@ -81,7 +101,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     A null or empty text is clean, and an item with fewer words than a seed matches nothing. Repeated
     rows each get the result, and items that share an id, or have none, count as one. With no items
-    all documents are clean, and with no documents there are no rows.
+    all documents are clean, and with no documents there are no rows. Other columns of either table
+    are ignored whatever their names.
     """
     found = keyed_texts(docs).select("row_key").join(_leaks_by_row(docs, benchmark, matching), "row_key", "left")
     return found.selectExpr("row_key.doc_id", "leaks IS NOT NULL AS contaminated", "coalesce(leaks, array()) AS leaks")
@@ -92,23 +113,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return without_rows(docs, _leaks_by_row(docs, benchmark, matching))
 
 
-def align(item: np.ndarray, passage: np.ndarray, wanted: int = 0) -> tuple[int, int, int]:
+def align(item: np.ndarray, passage: np.ndarray, wanted: int = 0, count: np.ndarray | int = 1) -> tuple[int, int, int]:
     """The points of the best local alignment of two word sequences, and the range of `passage` that it covers.
 
-    The table is filled a row at a time. A cell holds its points times `scale` plus the column in which
-    its alignment starts, so one maximum carries both and nothing has to be traced back. It isn't filled, and
-    the result is empty, if the words that the two share would fall short of `wanted` points in any order.
+    Only the item's words that `count` earn or cost points. The table is filled a row at a time. A cell
+    holds its points times `scale` plus the column in which its alignment starts, so one maximum carries
+    both and nothing has to be traced back. It isn't filled, and the result is empty, if the words that
+    the two share would fall short of `wanted` points in any order.
     """
     is_equal = item[:, None] == passage
-    hopes = np.cumsum(np.append(0, np.where(is_equal.any(axis=1), _MATCH, -_EDIT)))
+    hopes = np.cumsum(np.append(0, np.where(is_equal.any(axis=1), _MATCH, -_EDIT) * count))
     if (hopes - np.minimum.accumulate(hopes)).max() < wanted:
         return 0, 0, 0
     scale = len(passage) + 1
-    fresh = np.arange(scale)
+    fresh, units = np.arange(scale), np.full(len(item), scale) * count
     gap_costs = fresh * (_EDIT * scale)
     row, best = fresh, fresh.copy()
-    for gains in np.where(is_equal, _MATCH * scale, -_EDIT * scale):
-        above, row = row, np.maximum(fresh, row - _EDIT * scale)
+    for gains, unit in zip(np.where(is_equal, _MATCH, -_EDIT) * units[:, None], units.tolist(), strict=True):
+        above, row = row, np.maximum(fresh, row - _EDIT * unit)
         np.maximum(row[1:], above[:-1] + gains, out=row[1:])
         row = np.maximum.accumulate(row + gap_costs) - gap_costs
         np.maximum(best, row, out=best)
@@ -124,7 +146,9 @@ class _Index:
 
     item_ids: pa.Array
     words: np.ndarray
+    count: np.ndarray
     bounds: np.ndarray
+    full_points: np.ndarray
     wanted: np.ndarray
     reach: np.ndarray
     seeds: np.ndarray
@@ -133,16 +157,19 @@ class _Index:
     @classmethod
     def of(cls, segments: pa.Table, matching: Matching) -> "_Index":
         """The index over rows of `_segments`."""
-        words, seeds = (pc.list_flatten(segments[name]).to_numpy() for name in ("words", "seeds"))
+        words, count, seeds = (pc.list_flatten(segments[name]).to_numpy() for name in ("words", "count", "seeds"))
         sizes, seed_counts = (pc.list_value_length(segments[name]).to_numpy() for name in ("words", "seeds"))
-        wanted, order = matching.least_points(sizes), np.argsort(seeds)
+        full_words, order = segments["full_words"].to_numpy(), np.argsort(seeds)
+        wanted = matching.least_points(full_words)
         return cls(
             item_ids=segments["item_id"].combine_chunks(),
             words=words.view(np.uint64),
+            count=count,
             bounds=np.append(0, np.cumsum(sizes)),
+            full_points=_MATCH * full_words,
             wanted=wanted,
             # A copy that reaches the wanted points has room for only so many added words.
-            reach=sizes + (_MATCH * sizes - wanted) // _EDIT,
+            reach=sizes + (_MATCH * full_words - wanted) // _EDIT,
             seeds=seeds[order],
             holders=np.repeat(np.arange(len(sizes), dtype=np.int32), seed_counts)[order],
         )
@@ -158,16 +185,17 @@ class _Index:
         passage = text[_around(places, self.reach[holders].max())]
         for segment in self._hopeful(np.unique(holders), passage):
             window = _around(places[np.isin(seeds, self.seeds[entries[holders == segment]])], self.reach[segment])
-            item, wanted = self.words[self.bounds[segment] : self.bounds[segment + 1]], self.wanted[segment]
-            points, start, stop = align(item, text[window], wanted)
+            item, wanted = slice(self.bounds[segment], self.bounds[segment + 1]), self.wanted[segment]
+            points, start, stop = align(self.words[item], text[window], wanted, self.count[item])
             if points >= wanted:
                 yield segment, points, window.start + start, window.start + stop
 
     def _hopeful(self, segments: np.ndarray, passage: np.ndarray) -> np.ndarray:
         """The segments that would get their wanted points if all words that they share with a passage lined up."""
         sizes = self.bounds[segments + 1] - self.bounds[segments]
-        words, held = self.words[np.repeat(self.bounds[segments], sizes) + counting_within(sizes)], np.sort(passage)
-        shared = np.add.reduceat(held.take(held.searchsorted(words), mode="clip") == words, sizes.cumsum() - sizes)
+        places, held = np.repeat(self.bounds[segments], sizes) + counting_within(sizes), np.sort(passage)
+        is_held = held.take(held.searchsorted(self.words[places]), mode="clip") == self.words[places]
+        shared = np.add.reduceat(is_held & self.count[places], sizes.cumsum() - sizes)
         return segments[_MATCH * shared >= self.wanted[segments]]
 
 
@@ -193,16 +221,23 @@ def _leaks_by_row(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
 
 
 def _segments(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The stored segments: `item_id`, and the hashes of its `words` and of its distinct n-grams, the `seeds`."""
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{READABLE_TEXT} AS text").distinct()
-    schema = "item_id bigint, words array<bigint>, seeds array<bigint>"
-    return materialize(items.mapInArrow(partial(_cut_items, matching), schema))
+    """The stored rows of `_SEGMENT`. Items with the same words count as one holder of their n-grams and phrases."""
+    texts = benchmark.selectExpr("bigint(item_id) AS item_id", f"{READABLE_TEXT} AS text").distinct()
+    hashed = texts.mapInArrow(partial(_hash_items, matching), from_arrow_schema(_ITEM))
+    items = materialize(derive(hashed, content="xxhash64(words)"))
+    held = items.selectExpr("content", "explode(ngrams || phrases) AS hash").distinct()
+    least = min(matching.rare_items + 1, matching.boilerplate_items)
+    common = join_summary(held, held.groupBy("hash").count().where(f"count >= {least}"), ["hash"])
+    listed = common.groupBy("content").agg(*named(common="collect_list(struct(hash, count))"))
+    marked = join_summary(items, listed, ["content"], "left")
+    return materialize(marked.mapInArrow(partial(_cut_items, matching), from_arrow_schema(_SEGMENT)))
 
 
 def _copies(texts: DataFrame, segments: DataFrame, matching: Matching) -> DataFrame:
     """The stored copies of these segments: `row_key`, `item_id`, `score`, and `start` and `end` in the text."""
     sieve = Sieve.of(segments.selectExpr("explode(seeds) AS seed"), "seed", _SIEVE_BITS_PER_SEED).for_tasks()
-    index = texts.sparkSession.sparkContext.broadcast(_Index.of(segments.toArrow(), matching))
+    # Only its arrays: a broadcast names an object's class, which a worker without this package couldn't load.
+    index = texts.sparkSession.sparkContext.broadcast(vars(_Index.of(segments.toArrow(), matching)))
     schema = f"{texts.select('row_key').schema.toDDL()}, item_id bigint, score double, start bigint, end bigint"
     try:
         return materialize(texts.mapInArrow(partial(_search, sieve, index, matching.seed_words), schema))
@@ -219,32 +254,54 @@ def _sift(words: Words, n: int, sieve: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return places, hashes[places].view(np.int64)
 
 
-def _cut_items(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    alphabet, n, most = plain_alphabet(), matching.seed_words, matching.segment_words
+def _hash_items(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    alphabet, lengths = plain_alphabet(), {"ngrams": matching.seed_words, "phrases": matching.phrase_words}
     for chunk in text_chunks(batches):
         words = Characters.of(chunk["text"]).words(alphabet)
-        hashes = words.ngrams(n)[0].view(np.int64)
-        segments = [
-            (item, start, min(start + most, stop))
-            for item, (first, stop) in enumerate(pairwise(words.bounds))
-            if stop - first >= n
-            for start in [*range(first, stop - most, most // 2), max(first, stop - most)]
-        ]
-        items, starts, stops = np.array(segments, np.int64).reshape(-1, 3).T
-        cut = [words.hashes[start:stop].view(np.int64) for start, stop in zip(starts, stops, strict=True)]
-        seeds = [np.unique(hashes[start : stop - n + 1]) for start, stop in zip(starts, stops, strict=True)]
-        yield pa.record_batch(
-            {
-                "item_id": chunk["item_id"].take(items),
-                "words": pa.array(cut, pa.list_(pa.int64())),
-                "seeds": pa.array(seeds, pa.list_(pa.int64())),
-            }
-        )
+        columns = {"words": pa.ListArray.from_arrays(words.bounds, words.hashes.view(np.int64))}
+        for name, n in lengths.items():
+            hashes, is_whole = words.ngrams(n)
+            bounds = np.flatnonzero(is_whole).searchsorted(words.bounds)
+            columns[name] = pa.ListArray.from_arrays(bounds, hashes[is_whole].view(np.int64))
+        yield pa.record_batch({"item_id": chunk["item_id"]} | columns).filter(words.sizes >= matching.seed_words)
+
+
+def _cut_items(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([cut for item in batch.to_pylist() for cut in _cut(matching, item)], _SEGMENT)
+
+
+def _cut(matching: Matching, item: dict) -> Iterator[dict]:
+    """An item's segments that have a seed."""
+    size, most, ngrams = len(item["words"]), matching.segment_words, np.array(item["ngrams"])
+    count, is_seed = _own_parts(matching, item)
+    parts = [slice(start, start + most) for start in [*range(0, size - most, most // 2), max(0, size - most)]]
+    whole = {"item_id": item["item_id"], "full_words": max(count[part].sum() for part in parts)}
+    for part in parts:
+        inside = slice(part.start, part.stop - matching.seed_words + 1)
+        if len(seeds := np.unique(ngrams[inside][is_seed[inside]])):
+            yield whole | {"words": item["words"][part], "count": count[part], "seeds": seeds}
+
+
+def _own_parts(matching: Matching, item: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Which of an item's words count, and which of its n-grams are seeds."""
+    common = {entry["hash"]: entry["count"] for entry in item["common"] or ()}
+    ngram_holders, phrase_holders = ([common.get(each, 1) for each in item[name]] for name in ("ngrams", "phrases"))
+    # A word is as common as the commonest phrase that it lies in.
+    holders = np.ones(len(item["words"]))
+    for step in range(matching.phrase_words):
+        covered = holders[step : step + len(phrase_holders)]
+        np.maximum(covered, phrase_holders, out=covered)
+    about_as_rare = 2 * holders.min()
+    own, places = np.flatnonzero(holders < max(matching.boilerplate_items, about_as_rare)), np.arange(len(holders))
+    distances = abs(own.take(own.searchsorted(places) - [[0], [1]], mode="clip") - places).min(axis=0)
+    count = np.isin(places, distances.argsort(kind="stable")[: max(len(own), matching.min_words)])
+    ngram_holders = np.where(np.convolve(count, np.ones(matching.seed_words), "valid"), ngram_holders, np.inf)
+    return count, ngram_holders <= max(matching.rare_items, about_as_rare, ngram_holders.min())
 
 
 def _search(sieve: Broadcast, items: Broadcast, n: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    alphabet, index = plain_alphabet(), items.value
-    full_points = _MATCH * np.diff(index.bounds)
+    alphabet, index = plain_alphabet(), _Index(**items.value)
     for chunk in text_chunks(batches):
         characters = Characters.of(chunk["text"])
         words = characters.words(alphabet)
@@ -264,7 +321,7 @@ def _search(sieve: Broadcast, items: Broadcast, n: int, batches: Iterable[pa.Rec
             {
                 "row_key": chunk["row_key"].take(rows),
                 "item_id": index.item_ids.take(segments),
-                "score": points / full_points[segments],
+                "score": points / index.full_points[segments],
                 "start": words.starts[first_word + starts] - first_character,
                 "end": words.ends[first_word + stops - 1] - first_character,
             }

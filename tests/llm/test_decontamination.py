@@ -7,19 +7,27 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lotflow.llm import decontamination
 from lotflow.llm.decontamination import align, find_leaks
 from tests.llm.samples import bag, documents, prose, with_clashing_columns, words
 
 ITEMS = {1: words(1, 40), 2: words(2, 16), 3: words(3, 400), 4: "to be or not".split(), 5: ["of", "the"]}
 
 
-def textbook_points(item, passage):
-    table = np.zeros((len(item) + 1, len(passage) + 1), int)
+def textbook_points(item, passage, count=None):
+    table = [[0] * (len(passage) + 1) for _ in range(len(item) + 1)]
     for i, word in enumerate(item):
+        weight = 1 if count is None else count[i]
         for j, other in enumerate(passage):
-            paired = table[i, j] + (2 if word == other else -1)
-            table[i + 1, j + 1] = max(0, paired, table[i, j + 1] - 1, table[i + 1, j] - 1)
-    return table.max()
+            paired = table[i][j] + (2 if word == other else -1) * weight
+            table[i + 1][j + 1] = max(0, paired, table[i][j + 1] - weight, table[i + 1][j] - 1)
+    return max(map(max, table))
+
+
+def leaked_items(spark, texts, items):
+    docs = documents(spark, [(doc_id, " ".join(text)) for doc_id, text in texts.items()])
+    found = find_leaks(docs, benchmark(spark, [(item_id, " ".join(item)) for item_id, item in items.items()]))
+    return {(row.doc_id, leak.item_id): leak.score for row in found.collect() for leak in row.leaks}
 
 
 def benchmark(spark, items):
@@ -71,6 +79,13 @@ def test_no_alignment_that_reaches_the_wanted_points_is_skipped(item, passage):
     assert align(item, passage, wanted=best[0]) == best
 
 
+@given(st.lists(st.tuples(st.integers(0, 3), st.booleans()), min_size=1), st.lists(st.integers(0, 3), min_size=1))
+def test_words_that_do_not_count_neither_earn_nor_cost(marked, passage):
+    item, count = map(np.array, zip(*marked, strict=True))
+    expected = textbook_points(item, passage, count.tolist())
+    assert align(item, np.array(passage), expected, count)[0] == expected
+
+
 def test_a_passage_that_shares_only_a_seed_is_not_aligned():
     item, passage = np.arange(20), np.array([50, 3, 4, 5, 51, 19])
     assert (align(item, passage), align(item, passage, wanted=20)) == ((6, 1, 4), (0, 0, 0))
@@ -115,6 +130,53 @@ def test_items_that_share_a_stock_phrase_are_told_apart_in_every_part_of_a_large
     assert sorted((row.doc_id, leak.item_id) for row in found for leak in row.leaks) == [(i, i) for i in range(100)]
 
 
+@pytest.mark.parametrize(("shared", "own"), [(22, 16), (9, 7), (22, 3), (300, 40)])
+def test_a_shared_instruction_or_stem_is_no_leak_but_its_question_is(spark, shared, own):
+    stem = [f"stem{place}" for place in range(shared)]
+    items = {item_id: stem + [f"q{item_id}x{place}" for place in range(own)] for item_id in range(200)}
+    texts = {doc_id: words(doc_id, 20) + stem + words(-doc_id, 20) for doc_id in range(1000, 1050)}
+    texts |= {1: items[1], 2: items[2][shared:], 3: items[3][: shared + 2]}
+    assert leaked_items(spark, texts, items) == {(1, 1): 1} | ({(2, 2): 1} if own >= 8 else {})
+
+
+def test_a_phrase_of_thousands_of_items_starts_no_alignment(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a seed was hit")
+
+    phrase = "which of the following".split()
+    items = {item_id: [*phrase, f"q{item_id}"] for item_id in range(2000)}
+    monkeypatch.setattr(decontamination._Index, "_hopeful", refuse)
+    assert leaked_items(spark, {doc_id: phrase + words(doc_id, 30) for doc_id in range(200)}, items) == {}
+
+
+def test_a_question_that_is_asked_under_many_instructions_keeps_its_seeds(spark):
+    def passage(name):
+        return [f"{name}x{place}" for place in range(20)]
+
+    items = {100 * ask + how: passage(f"how{how}") + passage(f"ask{ask}") for ask in range(50) for how in range(20)}
+    found = leaked_items(spark, {1: passage("ask7"), 2: passage("how7")}, items)
+    assert found == {(1, 700 + how): 1 for how in range(20)}
+
+
+def test_all_documents_against_all_items_equal_the_textbook(spark):
+    def trigrams(text):
+        return set(zip(text, text[1:], text[2:]))
+
+    draw, stem = random.Random(1), "answer the next question in one word".split()
+    items = {item_id: stem * (item_id % 2) + [f"q{item_id}", *words(item_id, 8 + item_id)] for item_id in range(30)}
+    texts, expected = {}, {}
+    for doc_id in range(120):
+        edits = [1 - doc_id / 200, *[doc_id / 600] * 3]
+        copy = (draw.choices([[word], [], ["other"], [word, "more"]], edits)[0] for word in items[doc_id % 30])
+        texts[doc_id] = sum(copy, words(1000 + doc_id, 10)) + words(2000 + doc_id, 10)
+        for item_id, item in items.items():
+            count = [item_id % 2 == 0 or place >= len(stem) for place in range(len(item))]
+            points = textbook_points(item, texts[doc_id], count)
+            if points >= max(16, min(sum(count), 40)) and trigrams(item) & trigrams(texts[doc_id]) - trigrams(stem):
+                expected[doc_id, item_id] = points / (2 * sum(count))
+    assert 50 < len(expected) < 110 and leaked_items(spark, texts, items) == expected
+
+
 def test_a_long_quotation_is_a_leak_however_long_its_item(spark):
     short, long = words(7, 59), ITEMS[3]
     # Only its first words are in a row, and it is longer than any copy that reaches the least score can be.
