@@ -2,8 +2,9 @@
 
 Patterns find candidates, and the hash of each value is counted over the whole corpus by distinct
 repositories and owners. A key from a tutorial turns up under many owners; a leaked one stays with
-its own, however often that owner repeats it. Everything is Spark SQL, and only hashes of the values
-are shuffled or stored.
+its own, however often that owner repeats it. Numbers, slugs and digests are rare too, so a value that
+isn't assigned to a secret's name must also look random and follow a key word. Everything is Spark
+SQL, and only hashes of the values are shuffled or stored.
 """
 
 from dataclasses import dataclass
@@ -19,28 +20,50 @@ from lotflow.sources.scratch import materialize, materialize_last
 
 @dataclass(frozen=True)
 class Pattern:
-    """A kind of candidate: the matches of `regex` whose group `value_group` has at least `min_length` characters."""
+    """A kind of candidate: the matches of `regex` whose group `value_group` has at least `min_length` characters.
+
+    A kind that `is_bare` also matches ordinary text.
+    """
 
     kind: str
     regex: str
     value_group: int = 0
     min_length: int = 0
+    is_bare: bool = False
 
 
 # Forms that are reported whoever holds them: an assignment to a secret's name, a cloud access key id, a hex digest.
 BASE_PATTERNS = (
     Pattern("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Pattern("access", "AKIA[A-Z0-9]{14,}"),
-    Pattern("hex", "[0-9a-f]{16,}"),
+    Pattern("hex", "[0-9a-f]{16,}", is_bare=True),
 )
 
 # Any other long run of token characters. It is only reported if it mixes letters and digits and is judged live.
-LOOSE_TOKEN = Pattern("token", "[A-Za-z0-9+_-]{20,}")
+LOOSE_TOKEN = Pattern("token", "[A-Za-z0-9+_-]{20,}", is_bare=True)
 
 # What people write where a credential is to be filled in.
 _PLACEHOLDER = "(?i)example|sample|dummy|placeholder|change_?me|redacted|your[_-]|xxxxxx|12345678"
 
-_MIN_DISTINCT_CHARACTERS = 5
+# Words that announce a credential, unless a word for a digest or an identifier comes after them.
+_KEY_WORD = (
+    r"(?is)(?<![a-z])(api|access|auth|client|private|secret)?"
+    r"(key|secret|token|password|passwd|credential|bearer|auth|authorization)s?(?![a-z])"
+    r"(?!.*(?<![a-z])(commit|revision|sha|md5|hash|checksum|digest|fingerprint|uuid)(?![a-z]))"
+)
+
+# A key word lies within the first of these many characters. It holds for a list of values up to the second apart.
+_KEY_WORD_REACH, _LIST_GAP = 40, 6
+
+# Beginnings by which well-known services mark their tokens. They stand for a key word.
+_TOKEN_PREFIX = "^(gh[opsru]_|github_pat_|glpat-|[rs]k_live_|xox[abps]-|npm_|AIza)"
+
+_UUID = r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}"
+
+# A random value changes between digits, small letters and capitals at nearly every second place, and words hardly ever.
+_CHANGE_OF_KIND, _LEAST_CHANGE_SHARE = "[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])", 0.15
+
+_LEAST_BITS_PER_CHARACTER = 2.5
 
 
 @dataclass(frozen=True)
@@ -58,18 +81,25 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 
     Each has a `kind`; the `start` and `end` of the match and the `value_start` in it, in code points
     from 0 with the end excluded; the `owners` and `repositories` that hold the value; and a `verdict`:
-    `example` if it is widely copied, `placeholder` if it doesn't look random, and otherwise `live`.
+
+    * `example` if it is widely copied;
+    * `ordinary` if it is a bare hex string or token that doesn't look random or follows no key word;
+    * `placeholder` if it has little entropy, or says that it is to be filled in;
+    * otherwise `live`.
 
     Whole texts are searched. A null or empty one has no secrets. All null owners count as one, as do
-    an owner's null repositories. Repeated rows each get the result and add no holders. An empty table
-    gives no rows.
+    an owner's null repositories. Repeated rows each get the result and add no holders. Other columns
+    are ignored whatever their names, and an empty table gives no rows.
     """
     found = docs.selectExpr(f"{ROW_KEY} AS row_key").join(_secrets_by_row(docs, ownership), "row_key", "left")
     return found.selectExpr("row_key.doc_id", "coalesce(secrets, array()) AS secrets")
 
 
 def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mark: str = "<SECRET>") -> DataFrame:
-    """All documents, with each live value in `text` replaced by `mark`. Overlapping values get one mark."""
+    """All documents, with each live value in `text` replaced by `mark`. Overlapping values get one mark.
+
+    Every row and every other column stays as it is, whatever its name; see `find_secrets`.
+    """
     key, gaps = spare_name(docs, "row_key"), spare_name(docs, "gaps")
     live = _secrets_by_row(docs, ownership).selectExpr("row_key", "inline(secrets)").where("verdict = 'live'")
     before = "PARTITION BY row_key ORDER BY value_start, end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -94,7 +124,7 @@ def _secrets_by_row(docs: DataFrame, ownership: Ownership) -> DataFrame:
         per_owner = matches.groupBy("value_hash", "owner").agg(*named(repositories="count(DISTINCT repository)"))
         holders = per_owner.groupBy("value_hash").agg(*named(owners="count(*)", repositories="sum(repositories)"))
         is_example = f"owners >= {ownership.example_owners} AND repositories >= {ownership.example_repositories}"
-        verdict = f"CASE WHEN {is_example} THEN 'example' WHEN looks_live THEN 'live' ELSE 'placeholder' END"
+        verdict = f"CASE WHEN {is_example} THEN 'example' WHEN is_announced THEN looks ELSE 'ordinary' END"
         spans = derive(join_summary(_located(matches), holders, ["value_hash"]), verdict=verdict)
         reported = spans.where(f"kind <> '{LOOSE_TOKEN.kind}' OR verdict = 'live' AND NOT is_covered")
         secret = "struct(kind, start, end, value_start, owners, repositories, verdict)"
@@ -120,28 +150,46 @@ def _matches(docs: DataFrame, ownership: Ownership) -> DataFrame:
 
     # Spark reports no positions of matches, but they follow from the lengths of the text between them.
     skipped = by_kind([f"split(text, {literal(pattern.regex)})" for pattern in patterns])
-    gaps = f"transform(slice({skipped}, 1, size(matches)), gap -> length(gap))"
+    has_key_word = f"right(gap, {_KEY_WORD_REACH}) RLIKE {literal(_KEY_WORD)}"
+    announces = f"CASE WHEN {has_key_word} THEN true WHEN length(gap) > {_LIST_GAP} THEN false END AS announces"
+    gaps = f"transform(slice({skipped}, 1, size(matches)), gap -> struct(length(gap) AS size, {announces}))"
     measured = derive(found.where("size(matches) > 0"), gaps=gaps).drop("text")
     each = measured.selectExpr("* EXCEPT (matches, gaps)", "posexplode(arrays_zip(matches, gaps)) AS (turn, hit)")
     value = by_kind([f"regexp_extract(hit.matches, {literal(each.regex)}, {each.value_group})" for each in patterns])
     tests = [f"length(value) >= {pattern.min_length}" for pattern in BASE_PATTERNS]
     is_candidate = by_kind([*tests, "value RLIKE '[0-9]' AND value RLIKE '[A-Za-z]'"])
-    is_varied = f"size(array_distinct(split(value, ''))) >= {_MIN_DISTINCT_CHARACTERS}"
+    is_bare = by_kind([str(pattern.is_bare) for pattern in patterns])
     return derive(
         derive(each, value=value),
         kind=by_kind([literal(pattern.kind) for pattern in patterns]),
-        advance="hit.gaps + length(hit.matches)",
+        advance="hit.gaps.size + length(hit.matches)",
         match_length="length(hit.matches)",
         value_length="length(value)",
         value_hash=f"IF({is_candidate}, unhex(sha2(value, 256)), NULL)",
-        looks_live=f"{is_varied} AND value NOT RLIKE {literal(_PLACEHOLDER)}",
+        is_announced=f"NOT {is_bare} OR value RLIKE {literal(_TOKEN_PREFIX)} OR hit.gaps.announces",
+        looks=_looks("value", is_bare),
     ).drop("hit", "value")
 
 
+def _looks(value: str, is_bare: str) -> str:
+    """The SQL for the verdict on a value that is announced as a credential and isn't widely copied."""
+    characters = f"array_distinct(split({value}, ''))"
+    shares = f"transform({characters}, one -> 1 - length(replace({value}, one)) / length({value}))"
+    entropy = f"aggregate({shares}, 0D, (bits, share) -> bits - share * log2(share))"
+    is_random = f"regexp_count({value}, {literal(_CHANGE_OF_KIND)}) >= {_LEAST_CHANGE_SHARE} * length({value})"
+    return f"""CASE
+        WHEN {is_bare} AND (NOT {is_random} OR {value} RLIKE {literal(_UUID)}) THEN 'ordinary'
+        WHEN {entropy} < {_LEAST_BITS_PER_CHARACTER} THEN 'placeholder'
+        WHEN {value} RLIKE {literal(_PLACEHOLDER)} AND NOT {is_random} THEN 'placeholder'
+        ELSE 'live'
+    END"""
+
+
 def _located(matches: DataFrame) -> DataFrame:
     """The candidates of each distinct row with their positions, and whether a base match covers them."""
     own = matches.drop("owner", "repository").distinct().repartition("row_key")
-    ended = derive(own, end="sum(advance) OVER (PARTITION BY row_key, kind_rank ORDER BY turn)")
+    so_far = "OVER (PARTITION BY row_key, kind_rank ORDER BY turn)"
+    ended = derive(own, end=f"sum(advance) {so_far}", is_announced=f"last(is_announced, true) {so_far}")
     spans = derive(ended.where("value_hash IS NOT NULL"), start="end - match_length", value_start="end - value_length")
     base_end = f"max(IF(kind = '{LOOSE_TOKEN.kind}', 0, end)) OVER (PARTITION BY row_key ORDER BY start)"
     return derive(spans, is_covered=f"{base_end} >= end")
