@@ -48,9 +48,10 @@ def jaccard_groups(docs: DataFrame, n: int = 5, threshold: float = 0.8, tile_row
 
     A text of fewer than `n` words is one shingle. A null or wordless text has none and links with
     nothing. Texts are used whole, however long. Repeated rows are copies of each other, and rows with
-    a null or reused id count by their own text. An empty table gives no rows.
+    a null or reused id count by their own text. Other columns are ignored whatever their names, and
+    an empty table gives no rows.
     """
-    labelled = _labelled(docs, n, threshold, partial(link_in_blocks, tile_rows=tile_rows))
+    labelled = _labelled(docs, n, _as_fraction(threshold), partial(link_in_blocks, tile_rows=tile_rows))
     return labelled.drop("is_linked")
 
 
@@ -59,8 +60,9 @@ def jaccard_components(docs: DataFrame, n: int = 5, threshold: float = 0.8, tile
 
     Counting links compares every two of a mass of near copies. This compares each with only a few strips of them.
     """
-    labelled = _labelled(docs, n, threshold, partial(connect_in_blocks, tile_rows=tile_rows))
-    return labelled.drop("n_links")
+    bound = _as_fraction(threshold)
+    connect = partial(connect_in_blocks, within_reach=partial(_within_reach, bound), tile_rows=tile_rows)
+    return _labelled(docs, n, bound, connect).drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -73,9 +75,12 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
     return others.union(once_each(suspects, groups.where("doc_id <=> component_id")))
 
 
-def _labelled(docs: DataFrame, n: int, threshold: float, link: Callable[..., DataFrame]) -> DataFrame:
+def _as_fraction(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _labelled(docs: DataFrame, n: int, bound: Fraction, link: Callable[..., DataFrame]) -> DataFrame:
     """The stored result of the join, in whose blocks `link` chooses the tiles to multiply."""
-    bound = Fraction(threshold).limit_denominator(10**6)
     if n < 1 or not 0 < bound <= 1:
         raise ValueError("n must be positive, and threshold above 0 and at most 1")
     spark = docs.sparkSession
@@ -191,6 +196,18 @@ def _twin_links(twins: DataFrame, linked: DataFrame) -> DataFrame:
     return joined.where("link_each_other OR outward IS NOT NULL").selectExpr("node", links, "head AS parent")
 
 
+def _within_reach(bound: Fraction, members: DataFrame) -> DataFrame:
+    """The sides with which a node would link, were their smallest set to have the columns of all their sets."""
+    entries = members.selectExpr("block", "node", "size", "root", "side", "inline(arrays_zip(columns, weights))")
+    holders = named(sole_root="IF(min(root) = max(root), min(root), NULL)", least_size="min(size)")
+    held = entries.groupBy("block", "columns", *named(other_side="side")).agg(*holders)
+    foreign = join_summary(entries, held, ["block", "columns"]).where("NOT root <=> sole_root")
+    best = named(overlap="sum(weights)", other_size="greatest(min(least_size), sum(weights))")
+    reaches = f"overlap * {bound.denominator} >= (size + other_size - overlap) * {bound.numerator}"
+    hopeful = foreign.groupBy("block", "node", "size", "other_side").agg(*best).where(reaches)
+    return hopeful.select("block", "node", "other_side")
+
+
 def _overlap_test(bound: Fraction, rows: pa.Table) -> Callable[[slice, slice], np.ndarray]:
     matrix, sizes = SparseRows.of(rows["columns"], rows["weights"]), rows["size"].to_numpy()
 

@@ -10,9 +10,10 @@ from lotflow.functions.columns import literal
 from lotflow.llm.alignment import align_tokens
 from lotflow.llm.decontamination import find_leaks
 from lotflow.llm.embeddings import embedding_groups
-from lotflow.llm.jaccard import jaccard_groups
+from lotflow.llm.jaccard import jaccard_components
 from lotflow.llm.packing import pack_documents
 from lotflow.llm.quality import score_quality
+from lotflow.llm.revisits import parse_records, resolve_revisits
 from lotflow.llm.search import search
 from lotflow.llm.search_index import build_index
 from lotflow.llm.secrets import BASE_PATTERNS, Ownership, find_secrets
@@ -20,7 +21,7 @@ from lotflow.llm.sharding import assign_shards
 from lotflow.llm.token_counts import count_tokens
 from lotflow.llm.token_links import score_links, summarise_alignments
 from lotflow.llm.toxicity import fit_toxicity_model
-from lotflow.llm.urls import count_words, judge_urls
+from lotflow.llm.urls import BLOCKED_WORDS, Unigrams, count_words, fit_url_model, judge_urls
 from lotflow.sources.scratch import materialize, materialize_last
 from lotflow.sources.tables import load_as_delivered
 
@@ -45,6 +46,9 @@ URL_RULES = (
 
 _MARKUP = r"(?is)<(script|style)\b.*?(</\1\s*>|$)|<!--.*?(-->|$)|<[^<>]*>"
 
+# Where a page says what it is, and whose.
+_SELF_DESCRIPTION = r"(?i)<(?:title|h1|footer)\b[^<>]*>([^<]*)"
+
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `doc_id` of each document that is labelled good and not held out."""
@@ -70,18 +74,26 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity, as a calibrated probability."""
     docs, labels = (load_as_delivered(spark, data_dir, name) for name in ("documents", "labels"))
-    model = fit_toxicity_model(docs, labels.where(f"NOT {TOXICITY_HELD_OUT}"))
-    return _predictions(model.score(docs), TOXICITY_HELD_OUT, TOXICITY_THRESHOLD)
+    known = labels.where(f"NOT {TOXICITY_HELD_OUT}")
+    scores = materialize_last(spark, lambda: fit_toxicity_model(docs, known).score(docs).select("doc_id", "score"))
+    return _predictions(scores, TOXICITY_HELD_OUT, TOXICITY_THRESHOLD)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL. Names are split by the words of the pages' own text."""
+    """Allow or block every page by its URL alone, so that the same model can judge pages before they are fetched.
+
+    It learns from the pages' content: one is to be blocked if its title, heading or footer has a listed
+    word. Names are split by the words of the pages' text.
+    """
     pages = load_as_delivered(spark, data_dir, "pages")
     values = ", ".join(f"({', '.join(map(literal, rule))})" for rule in URL_RULES)
     rules = spark.sql(f"SELECT * FROM VALUES {values} AS rules(host, path, verdict)")
-    word_counts = count_words(pages, f"regexp_replace(html, {literal(_MARKUP)}, ' ')")
-    judged = judge_urls(pages.select("page_id", "url"), rules, word_counts)
-    return judged.selectExpr("* EXCEPT (url, words)", "array_join(words, ' ') AS words")
+    unigrams = Unigrams.of(count_words(pages, f"regexp_replace(html, {literal(_MARKUP)}, ' ')"))
+    description = f"array_join(regexp_extract_all(html, {literal(_SELF_DESCRIPTION)}), ' ')"
+    listed = literal(rf"(?i)\b({'|'.join(BLOCKED_WORDS)})\b")
+    labelled = materialize(pages.selectExpr("url", f"{description} RLIKE {listed} AS is_blocked"))
+    judged = judge_urls(pages.select("page_id", "url"), rules, fit_url_model(labelled, unigrams))
+    return judged.selectExpr("* EXCEPT (url, tokens)", "array_join(tokens, ' ') AS tokens")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +114,17 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(counted("kind", kind) for kind in kinds),
         f"sha2({listed(is_base)}, 256) AS base_sha256",
         f"{listed('true')} AS spans",
-        *(counted("verdict", verdict) for verdict in ("live", "example", "placeholder")),
+        *(counted("verdict", verdict) for verdict in ("live", "example", "placeholder", "ordinary")),
+    )
+
+
+def revisit_report(raw_records: DataFrame) -> DataFrame:
+    """Resolve the revisits among raw WARC records, with each payload's size and checksum in place of the payload."""
+    return resolve_revisits(parse_records(raw_records)).selectExpr(
+        "* EXCEPT (headers, payload)",
+        r"array_join(transform(headers, header -> header.name || ': ' || header.value), '\n') AS headers",
+        "bigint(length(payload)) AS payload_bytes",
+        "crc32(payload) AS payload_crc32",
     )
 
 
@@ -130,7 +152,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more."""
-    return jaccard_groups(load_as_delivered(spark, data_dir, "documents"), n=4, threshold=0.85).drop("row_key")
+    return jaccard_components(load_as_delivered(spark, data_dir, "documents"), n=4, threshold=0.85).drop("row_key")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ Where only the groups are wanted, nodes that are known to be connected are not c
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from lotflow.kernels.batches import group_slices
 from lotflow.llm.sparse import SparseRows
 from lotflow.operators.groups import map_groups
 from lotflow.operators.joins import join_summary
+from lotflow.operators.scans import scan_table, sum_before
 from lotflow.sources.scratch import materialize, release
 
 # From a task's rows to a function that tells, for two ranges of them, which pairs are alike.
@@ -30,6 +32,33 @@ _NUMBERS_PER_ROW = 2048
 
 _TILE = ["block", "left_strip", "right_strip"]
 
+# The side that all small components of a block form together. A large one is a side of its own, named by its root.
+_STRAYS = -1
+
+
+class _Tiling(NamedTuple):
+    """Which strips of a block meet, as SQL: a `strip`'s partners, the count of tiles, and a tile's number from 0."""
+
+    partners: str
+    tiles: str
+    number: str
+
+
+_ALL_PAIRS = _Tiling(
+    "sequence(0, strips - 1)", "strips * (strips + 1) div 2", "right_strip * (right_strip + 1) div 2 + left_strip"
+)
+_TREE = _Tiling(
+    "filter(array_distinct(array(strip div 2, strip, 2 * strip, 2 * strip + 1)), each -> each < strips)",
+    "2 * strips - 1",
+    "2 * right_strip - int(left_strip < right_strip)",
+)
+# Each of the first `strips` meets each of the `far_strips` after them or, if there are none, all the first ones.
+_ACROSS = _Tiling(
+    f"IF(far_strips = 0 OR strip >= strips, {_ALL_PAIRS.partners}, sequence(strips, strips + far_strips - 1))",
+    f"IF(far_strips = 0, {_ALL_PAIRS.tiles}, strips * far_strips)",
+    f"IF(far_strips = 0, {_ALL_PAIRS.number}, left_strip * far_strips + right_strip - strips)",
+)
+
 
 def copy_classes(rows: DataFrame, *carried: str) -> DataFrame:
     """One stored `node` per non-null `content`, with its `copies`, its least `id` and the `carried` columns."""
@@ -46,20 +75,26 @@ def link_in_blocks(nodes: DataFrame, comparison: Comparison, numbers: str, tile_
     size the SQL `numbers` gives. A block is cut into strips of about `tile_rows` rows, and every two
     strips make a tile. A pair counts only in the first block that it shares.
     """
-    dealt = _in_strips(nodes, _large_blocks(nodes, numbers, tile_rows))
-    return _compare(dealt, "sequence(0, strips - 1)", comparison)
+    return _compare(_in_strips(nodes, _large_blocks(nodes, numbers, tile_rows, _ALL_PAIRS)), _ALL_PAIRS, comparison)
 
 
-def connect_in_blocks(nodes: DataFrame, comparison: Comparison, numbers: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def connect_in_blocks(
+    nodes: DataFrame,
+    comparison: Comparison,
+    numbers: str,
+    within_reach: Callable[[DataFrame], DataFrame],
+    tile_rows: int = TILE_ROWS,
+) -> DataFrame:
     """Like `link_in_blocks`, with exactly the same components but without counting every link.
 
     A strip first meets only its neighbours in a binary tree of strips, which connects most of a mass of
-    near copies. Then only the rows outside a block's largest component meet all of its rows. Such a mass
-    costs work in proportion to its size, times the strips that those strays fill.
+    near copies. A block that still has several components is divided into sides. `within_reach` gets its
+    nodes with their `block`, `root` and `side`, and returns each `block`, `node` and `other_side` for which
+    it can't rule out a link to another component there. Only those nodes meet, so masses that it can
+    tell apart cost work in proportion to their size.
     """
-    large = _large_blocks(nodes, numbers, tile_rows)
-    neighbours = "filter(array_distinct(array(strip div 2, strip, 2 * strip, 2 * strip + 1)), each -> each < strips)"
-    linked = _compare(_in_strips(nodes, large), neighbours, comparison)
+    large = _large_blocks(nodes, numbers, tile_rows, _TREE)
+    linked = _compare(_in_strips(nodes, large), _TREE, comparison)
     unfinished = large.where("strips > 2").select("block")
     if unfinished.isEmpty():
         return linked
@@ -67,19 +102,14 @@ def connect_in_blocks(nodes: DataFrame, comparison: Comparison, numbers: str, ti
     roots = connected_components(linked.select("node", "parent"))
     known = roots.selectExpr("node", "0L AS links", "root AS parent")
     placed = _placed(derive(nodes.join(roots, "node", "left"), root="coalesce(root, node)"))
-    parts = placed.join(unfinished, "block", "semi").groupBy("block", "root").agg(*named(load=_load(numbers)))
-    division = named(
-        parts="count(*)",
-        main="max_by(root, struct(load, root))",
-        main_strips=f"ceil(max(load) / {tile_rows})",
-        stray_strips=f"ceil((sum(load) - max(load)) / {tile_rows})",
-    )
-    divided = materialize(parts.groupBy("block").agg(*division).where("parts > 1").drop("parts"))
+    side = named(side=f"IF({_load(numbers)} > {tile_rows}, root, {_STRAYS})")
+    parts = materialize(placed.join(unfinished, "block", "semi").groupBy("block", "root").agg(*side))
+    divided = materialize(parts.groupBy("block").count().where("count > 1"))
     if divided.isEmpty():
         return known
-    strip = "IF(root = main, stray_strips + pmod(xxhash64(node), main_strips), pmod(xxhash64(node), stray_strips))"
-    partners = "sequence(0, stray_strips - 1 + IF(root = main, 0, main_strips))"
-    return known.union(_compare(derive(placed.join(divided, "block"), strip=strip), partners, comparison))
+    members = materialize(placed.join(divided, "block", "semi").join(parts, ["block", "root"]))
+    facing = join_summary(members, within_reach(members), ["block", "node"])
+    return known.union(_compare(_in_opposite_strips(facing, numbers, tile_rows), _ACROSS, comparison))
 
 
 def label_rows(rows: DataFrame, classes: DataFrame, linked: DataFrame) -> DataFrame:
@@ -139,23 +169,47 @@ def _load(numbers: str) -> str:
     return f"sum(greatest(1, {numbers} / {_NUMBERS_PER_ROW}))"
 
 
-def _large_blocks(nodes: DataFrame, numbers: str, tile_rows: int) -> DataFrame:
-    """The stored number of `strips` of each `block` that needs several."""
+def _large_blocks(nodes: DataFrame, numbers: str, tile_rows: int, tiling: _Tiling) -> DataFrame:
+    """The stored number of `strips` and the `first_tile` of each `block` that needs several strips."""
     strips = f"least(count(*), ceil({_load(numbers)} / {tile_rows}))"
-    return materialize(_placed(nodes).groupBy("block").agg(*named(strips=strips)).where("strips > 1"))
+    return _with_first_tile(_placed(nodes).groupBy("block").agg(*named(strips=strips)).where("strips > 1"), tiling)
+
+
+def _with_first_tile(blocks: DataFrame, tiling: _Tiling) -> DataFrame:
+    """Number the tiles through all these blocks, so that they can be dealt out in turn. Hashing would stack some."""
+    stored = materialize(blocks)
+    if stored.isEmpty():
+        return derive(stored, first_tile="0L")
+    counted = stored.selectExpr("struct(*) AS whole", f"{tiling.tiles} AS tiles")
+    return materialize(scan_table(counted, ["whole"], first_tile=sum_before("tiles")).select("whole.*", "first_tile"))
 
 
 def _in_strips(nodes: DataFrame, large: DataFrame) -> DataFrame:
-    counted = derive(_placed(nodes).join(large, "block", "left"), strips="coalesce(strips, 1)")
+    joined = _placed(nodes).join(large, "block", "left")
+    counted = derive(joined, strips="coalesce(strips, 1)", first_tile="coalesce(first_tile, hash(block))")
     return derive(counted, strip="pmod(xxhash64(node), strips)")
 
 
-def _compare(dealt: DataFrame, partners: str, comparison: Comparison) -> DataFrame:
-    """Make a tile of each `strip` with each of its block that the SQL `partners` lists, and store what links there."""
-    paired = dealt.selectExpr("*", f"explode({partners}) AS other")
+def _in_opposite_strips(facing: DataFrame, numbers: str, tile_rows: int) -> DataFrame:
+    """Make a block of every two sides that face each other, with the lower side's strips first."""
+    pair = "xxhash64(block, least(side, other_side), greatest(side, other_side))"
+    rows = derive(facing, block=pair, is_far="side > other_side")
+    division = named(
+        strips=f"ceil({_load(numbers)} FILTER (WHERE NOT is_far) / {tile_rows})",
+        far_strips=f"coalesce(ceil({_load(numbers)} FILTER (WHERE is_far) / {tile_rows}), 0)",
+        is_mutual="bool_or(side <= other_side) AND bool_or(side >= other_side)",
+    )
+    blocks = _with_first_tile(rows.groupBy("block").agg(*division).where("is_mutual"), _ACROSS)
+    strip = "IF(is_far, strips + pmod(xxhash64(node), far_strips), pmod(xxhash64(node), strips))"
+    return derive(rows.join(blocks, "block"), strip=strip)
+
+
+def _compare(dealt: DataFrame, tiling: _Tiling, comparison: Comparison) -> DataFrame:
+    """Make a tile of each `strip` with each of its partners, and store what links there."""
+    paired = dealt.selectExpr("*", f"explode({tiling.partners}) AS other")
     tiles = derive(paired, left_strip="least(strip, other)", right_strip="greatest(strip, other)").drop("other")
-    schema = "node bigint, links bigint, parent bigint"
-    return materialize(map_groups(tiles, _TILE, partial(_link_tiles, comparison), schema, order=["strip"]))
+    link, schema = partial(_link_tiles, comparison), "node bigint, links bigint, parent bigint"
+    return materialize(map_groups(tiles, _TILE, link, schema, order=["strip"], number=f"first_tile + {tiling.number}"))
 
 
 def _link_tiles(comparison: Comparison, rows: pa.Table) -> pa.Table:

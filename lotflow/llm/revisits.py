@@ -30,6 +30,9 @@ _BLANK_LINE = "X'0D0A0D0A'"
 # The generic syntax of a URL: scheme, host, port, path and query. User and fragment are left out.
 _URL = r"(?s)^<?([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#>]*?)\.?(?::(\d*))?(/[^?#]*?)?(?:\?([^#]*?))?(?:#.*)?>?$"
 
+# The percent escapes of the characters that never need one: `-`, `.`, digits, letters, `_` and `~`.
+_NEEDLESS_ESCAPE = "(?i)^%(2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
+
 # Query parameters that only say where a visitor came from.
 _TRACKING = "(?i)^(utm_[a-z]+|gclid|fbclid)(=|$)"
 
@@ -79,9 +82,11 @@ def canonical_url(url: str) -> str:
     """The SQL for one spelling of the URL in the SQL `url`, or null if it is none.
 
     Scheme and host are lower-cased and the query's parameters sorted. The user, a default port,
-    tracking parameters and the fragment are dropped.
+    tracking parameters and the fragment are dropped. Percent escapes and the path's `.` and `..` are
+    normalised as in RFC 3986, section 6.2.2.
     """
     scheme, host, port, path, query = (f"regexp_extract(trim({url}), {literal(_URL)}, {part})" for part in range(1, 6))
+    path, query = _without_dot_segments(_with_plain_escapes(path)), _with_plain_escapes(query)
     is_default = f"{port} = '' OR lower({scheme}) || {port} IN ('http80', 'https443')"
     kept = f"filter(split({query}, '&'), parameter -> parameter <> '' AND parameter NOT RLIKE {literal(_TRACKING)})"
     return (
@@ -142,6 +147,24 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return _with_payloads(materialize_last(records.sparkSession, matched), payloads)
 
 
+def _with_plain_escapes(text: str) -> str:
+    """Needless escapes are decoded, and the others written in capitals."""
+    plain = f"""CASE
+        WHEN piece RLIKE '{_NEEDLESS_ESCAPE}' THEN string(unhex(substring(piece, 2, 2))) || substring(piece, 4)
+        WHEN piece RLIKE '^%[0-9A-Fa-f]{{2}}' THEN upper(left(piece, 3)) || substring(piece, 4)
+        ELSE piece
+    END"""
+    return f"array_join(transform(split({text}, '(?=%)'), piece -> {plain}), '')"
+
+
+def _without_dot_segments(path: str) -> str:
+    segments = "split(regexp_replace(path, '/[.][.]?$', '$0/'), '/')"
+    up = "slice(kept, 1, greatest(size(kept) - 1, 1))"
+    step = f"CASE segment WHEN '.' THEN kept WHEN '..' THEN {up} ELSE array_append(kept, segment) END"
+    resolved = f"array_join(aggregate({segments}, CAST(array() AS array<string>), (kept, segment) -> {step}), '/')"
+    return f"transform(array({path}), path -> IF(contains(path, '/.'), {resolved}, path))[0]"
+
+
 def _with_payloads(revisits: DataFrame, payloads: DataFrame) -> DataFrame:
     """Replace each revisit's `capture` by that capture's `payload`. One with many revisits is salted."""
     resolved = revisits.where("capture IS NOT NULL")

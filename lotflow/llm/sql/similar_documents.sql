@@ -34,5 +34,5 @@ SELECT
     doc_id,
     n_shingles,
     (SELECT min(partner) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+    doc_id IN (SELECT doc_id FROM links) AS is_linked
 FROM sizes

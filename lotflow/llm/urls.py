@@ -1,19 +1,20 @@
 """Judging URLs by rules and, where no rule fits, by the words in their host and path.
 
 Names such as `freecasinobonus` are split into their likeliest words under a unigram model, by the
-Viterbi algorithm. Multinomial naive Bayes then scores the words. It learns from the URLs themselves:
-those that hold a listed word are its examples of what to block, and it finds what else marks them.
+Viterbi algorithm. Multinomial naive Bayes, fitted to labelled URLs, then scores the words. A word in
+the host is another token than the same word in the path, where `/adult-education` is harmless.
 The vocabulary and the model are tables that are joined, so neither has to fit on one machine.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lotflow.functions.columns import derive, literal, named
+from lotflow.functions.columns import derive, each, literal, named
 from lotflow.llm.corpus import spare_name
 from lotflow.operators.joins import join_summary
 from lotflow.sources.scratch import materialize, materialize_last
@@ -33,53 +34,102 @@ WEB_WORDS = """
     net news online org page shop site store top web wiki world www
 """.split()
 
-_LONGEST_WORD = 24
+# Words are looked up by at most this many first letters. The rest of a longer one is compared afterwards.
+_KEY_LETTERS = 24
 
 # The probability that a listed word has at least, however rare it is in the text.
 _LISTED_PROBABILITY = 1e-5
 
+# No word is likelier than this. Words such as "in" fill prose, but would tear names such as "win" apart.
+_GREATEST_PROBABILITY = 0.005
+
 # An unknown word costs as much as a word seen once, and this much more for each letter.
 _UNKNOWN_LETTER_COST = math.log(10)
 
-# Each class's word counts are smoothed with this many words, spread as they are over both classes.
-_SMOOTHING_WORDS = 10
-
 _ASCII_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def judge_urls(
-    pages: DataFrame, rules: DataFrame, word_counts: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS
-) -> DataFrame:
-    """Add to every row with a `url` its `host`, `path`, `rule`, `verdict`, `block_score` and `words`.
+@dataclass(frozen=True)
+class Unigrams:
+    """The stored `cost` of each known `word`, which is its negative log probability, and that of a word seen once."""
+
+    costs: DataFrame
+    unknown_cost: float
+
+    @classmethod
+    def of(cls, word_counts: DataFrame, listed: Sequence[str] = (*BLOCKED_WORDS, *WEB_WORDS)) -> "Unigrams":
+        """From lower-case `word` and `count`, as `count_words` gives them. `listed` words are known in any case.
+
+        A single letter is no word, or every unknown one would fall apart into letters.
+        """
+        counts = materialize(word_counts.select("word", "count").where("count > 0 AND length(word) > 1"))
+        total = max(counts.selectExpr("coalesce(sum(count), 0)").first()[0], 1 / _LISTED_PROBABILITY)
+        floor = [f"explode({_array(listed)}) AS word", f"{total * _LISTED_PROBABILITY}D AS count"]
+        known = counts.unionByName(counts.sparkSession.range(0, 1, 1, 1).selectExpr(*floor))
+        cost = f"-ln(least(count / {total}D, {_GREATEST_PROBABILITY}D)) AS cost"
+        return cls(known.selectExpr("word", cost), math.log(total))
+
+
+@dataclass(frozen=True)
+class UrlModel:
+    """How names are split, the stored `weight` of each `token`, and the log-odds that any URL is to be blocked."""
+
+    unigrams: Unigrams
+    weights: DataFrame
+    log_prior: float
+
+
+def fit_url_model(labelled: DataFrame, unigrams: Unigrams) -> UrlModel:
+    """Fit naive Bayes, with one added to every count, to rows of a `url` and whether it `is_blocked`.
+
+    Each distinct host and path counts once, and as blocked if any of its rows is. Rows with a null
+    label or without words, and other columns, are ignored. With no rows, every URL is allowed.
+    """
+    usable = labelled.where("is_blocked IS NOT NULL").select("url", "is_blocked")
+    addresses = _located(usable, "address").groupBy("address", "host", "path").agg(*each("bool_or", "is_blocked"))
+
+    def counted() -> DataFrame:
+        distinct = materialize(addresses)
+        examples = _address_tokens(distinct, unigrams).join(distinct.select("address", "is_blocked"), "address")
+        # Every address has the null token once, which therefore counts the addresses.
+        tokens = examples.selectExpr("is_blocked", "explode(array_append(tokens, string(NULL))) AS token")
+        return tokens.groupBy("token").agg(*named(blocked="count_if(is_blocked)", allowed="count_if(NOT is_blocked)"))
+
+    counts = derive(materialize_last(labelled.sparkSession, counted), weight="ln((blocked + 1) / (allowed + 1))")
+    in_class = "sum(IF(token IS NULL, NULL, {} + 1))"
+    totals = ["sum(IF(token IS NULL, weight, 0))", f"ln({in_class.format('blocked')} / {in_class.format('allowed')})"]
+    log_prior, log_size_ratio = (total or 0.0 for total in counts.selectExpr(*totals).first())
+    weights = counts.where("token IS NOT NULL").selectExpr("token", f"weight - {log_size_ratio}D AS weight")
+    return UrlModel(unigrams, weights, log_prior)
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel) -> DataFrame:
+    """Add to every row with a `url` its `host`, `path`, `rule`, `verdict`, `block_score` and `tokens`.
 
     The host runs from the first `://` to a `/`, `?` or `#`, with A-Z lower-cased, and the path from
     there to a `?` or `#`. `rules` holds `host`, `path` and a `verdict` of allow or block. A rule fits
     its host and its subdomains if the path starts with its own; the longest wins, and of equally long
     ones a block. Without a rule, the verdict is block if `block_score` is above one half.
-    `word_counts` holds lower-case `word` and `count`, as `count_words` gives them.
+    The tokens are the words of the host, and those of the path after a `/`. One that the model has
+    never seen has no weight.
 
     A URL that is null or has no `://` has an empty host and path. Where there are no words, the score
-    is 0. Long URLs are read whole. Repeated URLs each get the result and count once in training. Other
-    columns are kept unless they have one of the added names, and an empty table gives no rows.
+    is 0. Long URLs are read whole, and repeated ones each get the result. Other columns are kept
+    unless they have one of the added names, and an empty table gives no rows.
     """
-    parts = "regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', {})"
-    host = f"translate({parts.format(1)}, '{_ASCII_CAPITALS}', '{_ASCII_CAPITALS.lower()}')"
-    added = ["host", "path", "rule", "verdict", "block_score", "words"]
-    key = spare_name(pages, "address")
-    located = derive(pages.drop(*added), host=host, path=parts.format(2))
-    located = derive(located, **{key: "unhex(md5(host || path))"})
-    addresses = located.selectExpr(f"{key} AS address", "host", "path")
+    added, key = ["host", "path", "rule", "verdict", "block_score", "tokens"], spare_name(pages, "address")
+    located = _located(pages.drop(*added), key)
 
     def judged() -> DataFrame:
-        distinct = materialize(addresses.distinct())
-        scores = _naive_bayes(materialize(_address_words(distinct, word_counts, blocked_words)), blocked_words)
+        distinct = materialize(located.selectExpr(f"{key} AS address", "host", "path").distinct())
+        scores = _with_block_score(materialize(_address_tokens(distinct, model.unigrams)), model)
         return scores.join(_fitting_rules(distinct, rules), "address", "full").withColumnRenamed("address", key)
 
     return derive(
         located.join(materialize_last(pages.sparkSession, judged).select(key, *added[2:]), key, "left"),
         verdict="coalesce(verdict, IF(block_score > 0.5, 'block', 'allow'))",
         block_score="coalesce(block_score, 0)",
-        words="coalesce(words, array())",
+        tokens="coalesce(tokens, array())",
     ).drop(key)
 
 
@@ -91,22 +141,17 @@ def count_words(texts: DataFrame, text: str = "text") -> DataFrame:
     return words.groupBy("word").agg(*named(count="sum(count)"))
 
 
-def segment_names(names: DataFrame, word_counts: DataFrame, listed: Sequence[str] = ()) -> DataFrame:
-    """Each distinct, non-empty `name` with its likeliest `words`. The `listed` words are known whatever their count."""
-    spark = names.sparkSession
-    counts = materialize(word_counts.select("word", "count").where("count > 0"))
-    total = max(counts.selectExpr("coalesce(sum(count), 0)").first()[0], 1 / _LISTED_PROBABILITY)
-    floors = spark.range(1).selectExpr(f"explode({_array(listed)}) AS word", f"{total * _LISTED_PROBABILITY}D AS count")
-    costs = counts.unionByName(floors).selectExpr("word", f"ln({total}D / count) AS cost")
-
+def segment_names(names: DataFrame, unigrams: Unigrams) -> DataFrame:
+    """Each distinct, non-empty `name` with its likeliest `words`. Known words of any length are found."""
     keyed = materialize(names.where("name <> ''").selectExpr("unhex(md5(name)) AS key", "name").distinct())
     # A look-ahead yields the letters from each place on, without copying a long name for every one of them.
-    onward = f"regexp_extract_all(name, '(?s)(?=(.{{1,{_LONGEST_WORD}}})).', 1)"
+    onward = f"regexp_extract_all(name, '(?s)(?=(.{{1,{_KEY_LETTERS}}})).', 1)"
     starts = keyed.selectExpr("key", f"posexplode({onward}) AS (start, onward)")
-    prefixes = "explode(transform(sequence(1, length(onward)), size -> left(onward, size))) AS word"
-    known = starts.selectExpr("key", "start", prefixes).join(costs, "word").groupBy("key")
-    lattices = known.agg(*named(arcs="array_sort(collect_list(struct(start + length(word) AS end, start, cost)))"))
-    segment = partial(_segment, math.log(total))
+    heads = "explode(transform(sequence(1, length(onward)), size -> left(onward, size))) AS head"
+    words = derive(unigrams.costs, head=f"left(word, {_KEY_LETTERS})")
+    known = starts.selectExpr("key", "start", heads).join(words, "head").groupBy("key")
+    lattices = known.agg(*named(arcs="collect_list(struct(start, word, cost))"))
+    segment = partial(_segment, unigrams.unknown_cost)
     return keyed.join(lattices, "key", "left").drop("key").mapInArrow(segment, "name string, words array<string>")
 
 
@@ -132,11 +177,12 @@ def likeliest_words(name: str, arcs: Iterable[tuple[int, int, float]], unknown_c
 
 
 def _segment(unknown_cost: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words_of(name: str, arcs: list[dict] | None) -> list[str]:
+        found = (arc.values() for arc in arcs or () if name.startswith(arc["word"], arc["start"]))
+        return likeliest_words(name, ((start + len(word), start, cost) for start, word, cost in found), unknown_cost)
+
     for batch in batches:
-        words = [
-            likeliest_words(row["name"], (tuple(arc.values()) for arc in row["arcs"] or ()), unknown_cost)
-            for row in batch.to_pylist()
-        ]
+        words = [words_of(**row) for row in batch.to_pylist()]
         yield pa.record_batch({"name": batch["name"], "words": pa.array(words, pa.list_(pa.string()))})
 
 
@@ -144,33 +190,27 @@ def _array(words: Sequence[str]) -> str:
     return f"CAST(array({', '.join(map(literal, words))}) AS array<string>)"
 
 
-def _address_words(addresses: DataFrame, word_counts: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
-    """Each `address` that has letters, with the `words` of its host and path in order."""
-    spelled = "lower(host || ' ' || coalesce(try_url_decode(path), path))"
-    runs = rf"posexplode(regexp_extract_all({spelled}, '\\p{{L}}+', 0))"
-    names = addresses.selectExpr("address", f"{runs} AS (place, name)")
-    segmented = join_summary(names, segment_names(names, word_counts, [*blocked_words, *WEB_WORDS]), ["name"])
-    return segmented.groupBy("address").agg(
-        *named(words="flatten(array_sort(collect_list(struct(place, words))).words)")
-    )
-
-
-def _naive_bayes(addresses: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
-    """Add the `block_score` of each address, under a model fitted to all of them."""
-    examples = derive(addresses, is_blocked=f"arrays_overlap(words, {_array(blocked_words)})")
-    totals = ["count_if(is_blocked)", "count(*)", "sum(IF(is_blocked, size(words), 0))", "sum(size(words))"]
-    blocked, every, blocked_size, every_size = examples.selectExpr(*totals).first()
-    if blocked in (0, every):
-        return derive(addresses, block_score=f"{min(blocked, 1)}D")
-
-    def log_likelihood(condition: str, size: int) -> str:
-        smoothed = f"count_if({condition}) + {_SMOOTHING_WORDS} * count(*) / {every_size}"
-        return f"ln(({smoothed}) / {size + _SMOOTHING_WORDS})"
-
-    words = examples.selectExpr("address", "is_blocked", "explode(words) AS word")
-    ratio = log_likelihood("is_blocked", blocked_size), log_likelihood("NOT is_blocked", every_size - blocked_size)
-    weighted = join_summary(words, words.groupBy("word").agg(*named(weight=" - ".join(ratio))), ["word"])
-    log_odds = f"{math.log(blocked / (every - blocked))}D + sum(weight)"
+def _located(pages: DataFrame, key: str) -> DataFrame:
+    """Add the `host` and `path` of each `url`, and their digest as the column `key`."""
+    parts = "regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', {})"
+    host = f"translate({parts.format(1)}, '{_ASCII_CAPITALS}', '{_ASCII_CAPITALS.lower()}')"
+    return derive(derive(pages, host=host, path=parts.format(2)), **{key: "unhex(md5(host || path))"})
+
+
+def _address_tokens(addresses: DataFrame, unigrams: Unigrams) -> DataFrame:
+    """Each `address` that has letters, with the `tokens` of its host and path in order."""
+    parts = "host", "coalesce(try_url_decode(path), path)"
+    of_host, of_path = (rf"regexp_extract_all(lower({part}), '\\p{{L}}+', 0)" for part in parts)
+    runs = addresses.selectExpr("address", f"{of_host} AS of_host", f"{of_path} AS of_path")
+    names = runs.selectExpr("address", "size(of_host) AS path_start", "posexplode(of_host || of_path) AS (place, name)")
+    segmented = join_summary(names, segment_names(names, unigrams), ["name"])
+    marked = derive(segmented, words="IF(place < path_start, words, transform(words, word -> '/' || word))")
+    return marked.groupBy("address").agg(*named(tokens="flatten(array_sort(collect_list(struct(place, words))).words)"))
+
+
+def _with_block_score(addresses: DataFrame, model: UrlModel) -> DataFrame:
+    weighted = addresses.selectExpr("address", "explode(tokens) AS token").join(model.weights, "token", "left")
+    log_odds = f"{model.log_prior}D + coalesce(sum(weight), 0)"
     scores = weighted.groupBy("address").agg(*named(block_score=f"1 / (1 + exp(-({log_odds})))"))
     return addresses.join(scores, "address")
 

@@ -113,6 +113,44 @@ def test_connecting_a_mass_of_near_copies_takes_a_few_tiles_per_row(spark, tiles
     assert len({node for _, node in tiles}) == len(GAP_PAIRS) and max(tiles.values()) <= 4
 
 
+def test_two_masses_in_one_block_cost_tiles_in_proportion_and_keep_a_single_link_between_them(spark, tiles):
+    def masses(copies):
+        # Both have the same 170 words, which puts them into one block, and 20 more that keep them apart.
+        for mass, copy in product(range(2), range(copies)):
+            text = [f"w{place}" for place in range(170)] + [f"m{mass}x{place}" for place in range(20)]
+            yield " ".join([f"head{mass}x{copy // 2}", *text, f"tail{mass}x{(copy + 1) // 2}"])
+        # Unrelated documents make those 20 words the commoner ones.
+        for mass, copy in product(range(2), range(2 * copies)):
+            yield " ".join([f"m{mass}x{place}" for place in range(20)] + [f"own{mass}x{copy}"])
+
+    def components(texts):
+        tiles.clear()
+        found = jaccard_components(documents(spark, enumerate(texts)), n=1, threshold=0.85, tile_rows=8)
+        return len(bag(found, "component_id")), tiles.total()
+
+    (few, few_rows), (many, many_rows) = components(masses(40)), components(masses(160))
+    assert few == many == 4 and 3 * 80 < few_rows and many_rows <= 5 * few_rows
+    # This one links to all of the first mass, but of the second only to the copy whose head and tail it has.
+    ends = [f"m{mass}x{place}" for mass, size in enumerate([20, 9]) for place in range(size)]
+    bridge = " ".join([*(f"w{place}" for place in range(170)), *ends, "head1x3", "tail1x3"])
+    own, others = shingles(bridge, 1), [shingles(text, 1) for text in masses(40)]
+    assert sum(len(own & other) >= 0.85 * len(own | other) for other in others) == 41
+    assert components([*masses(40), bridge])[0] == 3
+
+
+def test_the_tiles_of_large_blocks_are_dealt_out_evenly(spark, monkeypatch):
+    compare, numbers = links.map_groups, []
+
+    def watched(rows, *others, number, **options):
+        numbers.extend(row[0] for row in rows.where("strips > 1").selectExpr(number, *links._TILE).distinct().collect())
+        return compare(rows, *others, number=number, **options)
+
+    monkeypatch.setattr(links, "map_groups", watched)
+    nodes = spark.range(900).selectExpr("id AS node", "1L AS copies", "array(id % 3, 3 + id % 2) AS blocks")
+    links.link_in_blocks(nodes, lambda rows: lambda left, right: np.zeros((1, 1), bool), "1", tile_rows=100)
+    assert sorted(numbers) == list(range(3 * 6 + 2 * 15))
+
+
 def test_filled_in_templates_are_multiplied_once_and_keep_all_their_links(spark, tiles):
     def filled(seed, doc_id, added):
         return doc_id, " ".join([*words(seed, 104), *(f"field{doc_id}-{place}" for place in range(added))])

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from lotflow.llm.jobs import revisit_report
 from lotflow.llm.revisits import canonical_url, parse_records, resolve_revisits
 from tests.llm.samples import bag, with_clashing_columns
 
@@ -45,6 +46,22 @@ def test_spellings_of_a_url_become_one(spark):
     assert dict(urls.selectExpr("url", canonical_url("url")).collect()) == cases
 
 
+def test_escapes_and_dot_segments_have_one_spelling(spark):
+    cases = dict.fromkeys(["/~x", "/%7Ex", "/%7ex", "/b/../~x", "/./../~%78", "/b/%2e%2E/~x"], "/~x")
+    cases |= {"/a%2fb%": "/a%2Fb%", "/a/b/..": "/a/", "/a/.": "/a/", "/..": "/", "/a//.b/..c": "/a//.b/..c"}
+    cases |= {"/%zz%25%34%31": "/%zz%2541", "/?b=%c3%a9&%61=/../": "/?a=/../&b=%C3%A9"}
+    urls = spark.createDataFrame([(path,) for path in cases], "path string")
+    found = urls.selectExpr("path", canonical_url("'http://a.test' || path")).collect()
+    assert dict(found) == {path: f"http://a.test{plain}" for path, plain in cases.items()}
+
+
+def test_the_report_gives_a_payload_by_its_size(spark):
+    full = record("full", "response", "http://a.test/~x", 1, 200, [DATED], b"abc")
+    again = record("again", "revisit", "http://a.test/b/../%7ex", 2, 304, [DATED], more=NOT_MODIFIED)
+    report = revisit_report(spark.createDataFrame([(full,), (again,)], "record binary"))
+    assert bag(report, "original_id", "headers", "payload_bytes") == {("full", DATED, 3): 1}
+
+
 def test_validators_decide_the_outcome(spark):
     cases = [
         (['ETag: "a"'], ['etag: "a"'], "resolved"),

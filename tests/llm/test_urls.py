@@ -10,12 +10,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from lotflow.llm.jobs import URL_RULES, url_verdicts
-from lotflow.llm.urls import count_words, judge_urls, likeliest_words
+from lotflow.llm.urls import BLOCKED_WORDS, Unigrams, count_words, fit_url_model, judge_urls, likeliest_words
 from tests.llm.samples import bag, with_clashing_columns
 
 COSTS = {"a": 3.0, "ab": 2.5, "ba": 4.0, "abb": 6.5, "bb": 1.0}
 UNKNOWN_COST = 5.0
 TOPICS = "garden river music paper stone cloud".split()
+LONG_WORD = "donaudampfschifffahrtskapitaen"
 
 
 def plain_parts(url):
@@ -31,14 +32,26 @@ def split_cost(split):
     return sum(min(COSTS.get(word, math.inf), UNKNOWN_COST + len(word) * math.log(10)) for word in split)
 
 
-def judged(spark, urls, rules=()):
+def judged(spark, urls, rules=(), labelled=()):
     pages = with_clashing_columns(
         spark.createDataFrame([(url, "x", "x") for url in urls], "url string, host string, address string")
     )
-    counts = spark.createDataFrame(
-        [(word, 1000) for word in [*TOPICS, "bonus", "roads", "cross"]], "word string, count bigint"
+    known = [*TOPICS, LONG_WORD, *"bonus spins roads cross example education w in".split()]
+    counts = spark.createDataFrame([(word, 1000) for word in known], "word string, count bigint")
+    examples = with_clashing_columns(spark.createDataFrame(list(labelled), "url string, is_blocked boolean"))
+    model = fit_url_model(examples, Unigrams.of(counts))
+    return judge_urls(pages, spark.createDataFrame(list(rules), "host string, path string, verdict string"), model)
+
+
+def plain_naive_bayes(examples, tokens):
+    counts = [Counter(token for own, label in examples if label == kind for token in own) for kind in (False, True)]
+    vocabulary = set(counts[0] + counts[1])
+    allowed, blocked = (
+        (sum(label == kind for _, label in examples) + 1)
+        * math.prod((own[token] + 1) / (own.total() + len(vocabulary)) for token in tokens if token in vocabulary)
+        for kind, own in enumerate(counts)
     )
-    return judge_urls(pages, spark.createDataFrame(list(rules), "host string, path string, verdict string"), counts)
+    return blocked / (allowed + blocked)
 
 
 @given(st.text("abc", min_size=1, max_size=9))
@@ -71,16 +84,37 @@ def test_parts_and_rules_equal_a_plain_reading(spark, tmp_path):
     assert ours == Counter((place, *plain_parts(url)) for place, url in enumerate(urls))
 
 
-def test_run_together_names_are_split_and_the_model_goes_beyond_its_list(spark):
-    clean = [f"http://{one}{other}.example/{topic}" for one, other, topic in product(TOPICS, repeat=3)]
-    clean += ["http://crossroads.example/", "http://10.0.0.1/", None]
-    blocked = [f"http://{topic}{vice}bonus.example/" for topic in TOPICS for vice in ("casino", "poker", "slots")]
-    blocked += ["http://bonus.example/bonus", "http://music.example/%63asino", "http://garden.test/river"]
+def test_scores_equal_a_plain_naive_bayes_and_beat_the_word_list_on_unseen_hosts(spark):
+    sites = {}
+    for first, second in product(TOPICS, [*TOPICS, "casino", "poker", "bonus", "spins"]):
+        for path in ("river", "adult-education" if second in TOPICS else "music"):
+            tokens = [first, second, "example", *(f"/{word}" for word in path.split("-"))]
+            sites[f"http://{first}{second}.example/{path}"] = tokens, second not in TOPICS
+    unseen = [url for url, (tokens, _) in sites.items() if tokens[0] in TOPICS[:2]]
+    seen = [url for url in sites if url not in unseen]
+    labelled = [(url, sites[url][1]) for url in seen * 2] + [(None, True), (unseen[0], None)]
+    rows = judged(spark, unseen, labelled=labelled).collect()
+    for row in rows:
+        assert (row.tokens, row.verdict == "block") == sites[row.url]
+        assert row.block_score == pytest.approx(plain_naive_bayes([sites[url] for url in seen], row.tokens))
+    by_list = [any(word in url for word in BLOCKED_WORDS) == sites[url][1] for url in unseen]
+    assert len(rows) == 40 and sum(by_list) <= 20
+
+
+def test_words_of_any_length_are_found_and_rules_come_first(spark):
+    expected = {
+        f"http://{LONG_WORD}{LONG_WORD}river.example/%63asino": [LONG_WORD, LONG_WORD, "river", "example", "/casino"],
+        f"http://{LONG_WORD[:-1]}x.crossroads/": [f"{LONG_WORD[:-1]}x", "cross", "roads"],
+        "http://casino-win.casino.test/": ["casino", "win", "casino", "test"],
+        "http://garden.test/river": ["garden", "test", "/river"],
+        "http://10.0.0.1/": [],
+        None: [],
+    }
     rules = [("test", "/", "allow"), ("test", "/", "block"), ("casino.test", None, "allow"), (None, "/", "block")]
-    rows = {row.url: row for row in judged(spark, [*clean, *blocked, "http://casino.test/"], rules).collect()}
-    assert {url for url, row in rows.items() if row.verdict == "block"} == set(blocked)
-    assert rows[blocked[0]].words == ["garden", "casino", "bonus", "example"]
-    assert (rows[None].host, rows[None].address, rows[None].block_score, rows[None].words) == ("", "x", 0, [])
+    rows = {row.url: row for row in judged(spark, expected, rules).collect()}
+    assert {url: row.tokens for url, row in rows.items()} == expected
+    assert [url for url, row in rows.items() if row.verdict == "block"] == ["http://garden.test/river"]
+    assert (rows[None].host, rows[None].address, rows[None].block_score) == ("", "x", 0)
 
 
 def test_an_empty_table_gives_no_rows(spark):
