@@ -124,6 +124,7 @@ def embedding_groups(
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths never link. Repeated rows are copies of each
     other, rows with a null or reused id count by their own vector, and an empty table gives no rows.
+    Other columns are ignored whatever their names.
     """
     if not 0 < threshold <= 1 or not 0 < recall < 1:
         raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")

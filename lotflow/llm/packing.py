@@ -95,7 +95,8 @@ def pack_documents(
 
     A null or empty text is the end token alone. A long text fills whole sequences. Repeated rows and
     rows without an id are packed like any other, and an empty table gives no pieces. A task takes its
-    rows in the order of their ids, so one that is run again places them alike.
+    rows in the order of their ids, so one that is run again places them alike. Other columns are
+    ignored whatever their names.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{READABLE_TEXT} AS text", "spark_partition_id() AS task")

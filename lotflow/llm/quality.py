@@ -14,17 +14,27 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.functions.columns import named
-from lotflow.llm.corpus import READABLE_TEXT, bounded_sample, spare_name
+from lotflow.llm.corpus import bounded_sample, keyed_texts, without_rows
+from lotflow.llm.spelling import Spelling, learn_spelling, letter_alphabet
 from lotflow.llm.words import Characters, all_characters, spaced_alphabet, text_chunks
-from lotflow.sources.scratch import materialize, short_lived_steps
+from lotflow.sources.scratch import materialize, materialize_last, short_lived_steps
 
 _KINDS = ("symbols", "letters", "capitals", "digits", "spaces", "line_breaks", "punctuation", "exclamations")
 
-FEATURES = (*_KINDS, "letterless_words", "short_words", "long_words", "doubled_words", "repeated_trigrams")
+_WORD_SHAPES = ("letterless_words", "short_words", "long_words", "doubled_words", "repeated_trigrams")
+
+FEATURES = (*_KINDS, *_WORD_SHAPES, "rare_spellings")
+
+# Weights are pulled towards these values, and the others towards 0. So spellings that no trusted text has count
+# against a text even if the corpus that the model was fitted to had none.
+_EXPECTED_WEIGHTS = {"rare_spellings": -20.0}
+
+# The tasks' loss sums are added up in levels, about this many at a time.
+_SUMS_PER_TASK = 256
 
 _PUNCTUATION = ".,;:'\"()-‘’“”«»–—。、，"
 
@@ -43,7 +53,7 @@ _DAMPINGS = 0.25 ** np.arange(-1, 11)
 # A longer step can put a rare kind of junk far on the good side, where the sigmoid loss is too flat to pull it back.
 _LONGEST_STEP = 1.0
 
-# The pull of the weights towards 0, in trusted rows. The first model only ranks, and any overfit biases the prior.
+# The pull on the weights, in trusted rows. The first model only ranks, and any overfit biases the prior.
 _WEIGHT_DECAY, _RANKING_WEIGHT_DECAY = 1.0, 10.0
 
 
@@ -70,25 +80,28 @@ def score_quality(
     the row. See `fit_quality_model` for the options.
 
     A null, empty or blank text scores 0. Repeated rows each get the score, and count once in training.
-    A row without an id is never trusted. Without any trusted text, all others score 0.5. An empty
-    table gives no rows.
+    A row without an id is never trusted. Without any trusted text, all others score 0.5. Other columns
+    are ignored whatever their names, and an empty table gives no rows.
     """
-    features = materialize(quality_features(docs))
-    model = fit_quality_model(features, trusted, prior, max_training_rows)
-    return features.selectExpr("doc_id", f"IF(has_words, {model.score()}, 0) AS score")
+    return _scores(docs, trusted, prior, max_training_rows).select("row_key.doc_id", "score")
+
 
+def drop_low_quality(
+    docs: DataFrame, trusted: DataFrame, threshold: float, prior: float | None = None, max_training_rows: int = 20_000
+) -> DataFrame:
+    """The documents, with all their columns, that `score_quality` gives `threshold` or more."""
+    rejected = _scores(docs, trusted, prior, max_training_rows).where(f"score < {threshold}D")
+    return without_rows(docs, materialize(rejected.select("row_key").distinct()))
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The documents, with all their columns, that have words and score `threshold` or more. Nothing is shuffled."""
-    name = spare_name(docs, "features")
-    is_good = f"{name}.has_words AND {model.score(f'{name}.')} >= {threshold}D"
-    return docs.withColumn(name, _features(docs.sparkSession)).where(is_good).drop(name)
 
+def quality_features(docs: DataFrame, spelling: Spelling | None = None) -> DataFrame:
+    """Per row, its `row_key` and `doc_id`, whether it `has_words`, and `FEATURES`: shares of its characters and words.
 
-def quality_features(docs: DataFrame) -> DataFrame:
-    """Per row, its `doc_id`, whether it `has_words`, and `FEATURES`: shares of its characters and words."""
-    measured = docs.select("doc_id", _features(docs.sparkSession).alias("features"))
-    return measured.selectExpr("bigint(doc_id) AS doc_id", "features.*")
+    `rare_spellings` is the share of its letter trigrams that are rare under `spelling`, or 0 without one.
+    """
+    texts = keyed_texts(docs)
+    fields = [texts.select("row_key").schema.toDDL(), "has_words boolean", *(f"{name} double" for name in FEATURES)]
+    return texts.mapInArrow(partial(_measure, spelling), ", ".join(fields)).select("row_key.doc_id", "*")
 
 
 def fit_quality_model(
@@ -115,6 +128,31 @@ def fit_quality_model(
         return _minimise_risk(positive, corpus, scale, prior, ranking)
 
 
+def risk_terms(
+    trials: np.ndarray, good: np.ndarray, corpus: DataFrame, standardise: Callable, prior: float | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The risks on good text and on bad text, each a row per trial of weights: its value, gradient and flat Hessian.
+
+    The second is the unbiased estimate, which may be negative. Without a prior, the whole corpus is taken for bad.
+    """
+    loss = _logistic_loss if prior is None else _sigmoid_loss
+    on_good, on_all = _loss_sums(loss, trials, -good) / len(good), _corpus_loss(corpus, standardise, loss, trials)
+    if prior is None:
+        return on_good, on_all
+    return prior * on_good, on_all - prior * _loss_sums(loss, trials, good) / len(good)
+
+
+def _scores(docs: DataFrame, trusted: DataFrame, prior: float | None, max_training_rows: int) -> DataFrame:
+    """The stored `row_key` and `score` of every row."""
+
+    def scored() -> DataFrame:
+        features = materialize(quality_features(docs, learn_spelling(docs, trusted, max_training_rows)))
+        model = fit_quality_model(features, trusted, prior, max_training_rows)
+        return features.selectExpr("row_key", f"IF(has_words, {model.score()}, 0) AS score")
+
+    return materialize_last(docs.sparkSession, scored)
+
+
 def _estimate_prior(corpus: DataFrame, ranking: QualityModel) -> float:
     """Above any score, the corpus holds at least `prior` times the share that the trusted rows hold there.
 
@@ -136,16 +174,15 @@ def _minimise_risk(
     """Descend the non-negative risk under the sigmoid loss. Without a prior, tell trusted rows from all instead."""
     centre = positive.mean(axis=0)
     standardise = partial(_standardised, centre, scale)
-    good, loss = standardise(positive), _logistic_loss if prior is None else _sigmoid_loss
+    good = standardise(positive)
     decay = (_RANKING_WEIGHT_DECAY if prior is None else _WEIGHT_DECAY) / len(good)
     pull = np.diag([decay] * len(FEATURES) + [0])
+    expected = np.append(scale * [_EXPECTED_WEIGHTS.get(name, 0) for name in FEATURES], 0)
     weights = np.append(scale * start.weights, start.bias + centre @ start.weights)
     trials, bad_shares, risk = weights[None], [1.0], math.inf
     for _ in range(_STEPS):
-        on_good, on_bad = _loss_sums(loss, trials, -good) / len(good), _corpus_loss(corpus, standardise, loss, trials)
-        if prior is not None:
-            on_good, on_bad = prior * on_good, on_bad - prior * _loss_sums(loss, trials, good) / len(good)
-        on_good += [np.r_[trial @ pull @ trial / 2, pull @ trial, pull.ravel()] for trial in trials]
+        on_good, on_bad = risk_terms(trials, good, corpus, standardise, prior)
+        on_good += [np.r_[offset @ pull @ offset / 2, pull @ offset, pull.ravel()] for offset in trials - expected]
         risks = on_good[:, 0] + np.maximum(0, on_bad[:, 0])
         best = np.argmin(risks)
         gain = risk - risks[best]
@@ -184,7 +221,11 @@ def _corpus_loss(corpus: DataFrame, standardise: Callable, loss: Callable, trial
     """`_loss_sums` over every row of the corpus, divided by their number. A task sends on one row of sums."""
     schema = "sums array<double>"
     summed = corpus.select(*FEATURES).mapInArrow(partial(_sum_losses, standardise, loss, trials), schema)
-    totals = np.array(summed.repartition(1).mapInArrow(_add_sums, schema).collect()[0].sums)
+    tasks = corpus.rdd.getNumPartitions()
+    while tasks > _SUMS_PER_TASK:
+        tasks = math.ceil(tasks / _SUMS_PER_TASK)
+        summed = summed.repartition(tasks).mapInArrow(_add_sums, schema)
+    totals = sum(sums.values.to_numpy() for sums in summed.toArrow()["sums"])
     return totals[1:].reshape(len(trials), -1) / totals[0]
 
 
@@ -200,7 +241,8 @@ def _sum_losses(
 
 
 def _add_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield pa.record_batch({"sums": [sum(sums.values.to_numpy() for batch in batches for sums in batch["sums"])]})
+    if rows := [sums.values.to_numpy() for batch in batches for sums in batch["sums"]]:
+        yield pa.record_batch({"sums": [sum(rows)]})
 
 
 def _loss_sums(loss: Callable, trials: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -242,15 +284,9 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-def _features(spark: SparkSession) -> Column:
-    fields = ", ".join(["has_words boolean", *(f"{name} double" for name in FEATURES)])
-    # Declared so, the optimizer doesn't measure a text a second time for a filter on the result.
-    return F.arrow_udf(_measure, fields).asNondeterministic()(F.expr(READABLE_TEXT))
-
-
-def _measure(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    alphabet, kind_of = spaced_alphabet(), _character_kinds()
-    for chunk in text_chunks(pa.record_batch({"text": batch}) for batch in texts):
+def _measure(spelling: Spelling | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    alphabet, letters, kind_of = spaced_alphabet(), letter_alphabet(), _character_kinds()
+    for chunk in text_chunks(batches):
         characters = Characters.of(chunk["text"])
         kinds, words = kind_of.take(characters.codes), characters.words(alphabet)
         padded_length = np.diff(characters.bounds) + _PADDING_WORDS * _CHARACTERS_PER_WORD
@@ -267,7 +303,11 @@ def _measure(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         }
         for name, marks in marked.items():
             shares[name] = np.bincount(owners[marks], minlength=len(chunk)) / (words.sizes + _PADDING_WORDS)
-        yield pa.record_batch({"has_words": words.sizes > 0} | shares).to_struct_array()
+        rare = spelled = np.zeros(len(chunk))
+        if spelling:
+            rare, spelled = spelling.rare_trigrams(characters, chunk["row_key"].field("text_hash").to_pylist(), letters)
+        shares["rare_spellings"] = rare / (spelled + _PADDING_WORDS * _CHARACTERS_PER_WORD)
+        yield pa.record_batch({"row_key": chunk["row_key"], "has_words": words.sizes > 0} | shares)
 
 
 def _seen_lately(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:

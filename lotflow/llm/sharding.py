@@ -32,7 +32,8 @@ def assign_shards(docs: DataFrame, shards: int, block_groups: int = BLOCK_GROUPS
     neighbouring slots, in the order of their ids, so a group larger than a fair share leaves its shard
     that much fuller. A null text stays null, and is sized and grouped as an empty one. Repeated rows
     and rows without an id get slots of their own. Ties are decided by the texts' digests, so the
-    order of the input changes nothing. An empty table gives no rows.
+    order of the input changes nothing. Other columns are ignored whatever their names, and an empty
+    table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

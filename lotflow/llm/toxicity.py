@@ -110,7 +110,8 @@ class ToxicityModel:
         """Per row of `doc_id` and `text`, its `doc_id`, the `score` from 0 to 1 of its whole text, and `FEATURES`.
 
         A null or empty text has no marked feature, and scores as a harmless one does. Repeated rows
-        and rows without an id are scored like any other. An empty table gives no rows.
+        and rows without an id are scored like any other. Other columns are ignored whatever their
+        names, and an empty table gives no rows.
         """
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{READABLE_TEXT} AS text")
         rows = _with_features(texts, self.lexicon)
@@ -128,7 +129,6 @@ def fit_toxicity_model(
     trees: int = 16,
     depth: int = 3,
     max_training_rows: int = 20_000,
-    max_lexicon_words: int = 50_000,
 ) -> ToxicityModel:
     """Learn from the rows of `doc_id` and `text` that `labels` marks, by `doc_id`, with a `toxic` of 0 or 1.
 
@@ -136,6 +136,7 @@ def fit_toxicity_model(
     fitted to the rest, and the calibration is fitted to those scores. Copies count once and near
     copies share a third. Other labels are ignored, and an id with both counts as toxic. With fewer
     than three distinct texts of either kind, the model gives every text the share of toxic ones.
+    The lexicon keeps every word of those documents that is likely enough to be a marker.
     """
     spark = docs.sparkSession
     with short_lived_steps(spark):
@@ -145,7 +146,7 @@ def fit_toxicity_model(
         for toxic, *figures in kinds.collect():
             totals[toxic] = figures
         families, words = totals.round(6).T
-        lexicon = _learn_lexicon(examples, (words[1] + 1) / (words.sum() + 2), insults, max_lexicon_words)
+        lexicon = _learn_lexicon(examples, (words[1] + 1) / (words.sum() + 2), insults)
         base_rate = float(families[1] / max(1, families.sum()))
         if families.min() < _FOLDS:
             return ToxicityModel(lexicon, base_rate)
@@ -188,15 +189,14 @@ def _list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield chunk.append_column("words", distinct).append_column("family", pa.array(families.view(np.int64)))
 
 
-def _learn_lexicon(examples: DataFrame, toxic_share: float, insults: Sequence[str], most: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, toxic_share: float, insults: Sequence[str]) -> Lexicon:
     """Weigh for each word whether its documents are nearly all toxic, or only the usual `toxic_share` of them."""
     precision = max(_MARKER_PRECISION, (1 + toxic_share) / 2)
     evidence = math.log((1 - precision) / (1 - toxic_share)), math.log(precision / toxic_share)
     occurrences = examples.selectExpr("explode(words) AS word", "toxic", "weight").groupBy("word")
     total = f"{math.log(_MARKER_ODDS)}D + sum(weight * IF(toxic = 1, {evidence[1]}D, {evidence[0]}D))"
     weighed = occurrences.agg(*named(log_odds=f"round({total}, 6)"))
-    likely = weighed.where(f"log_odds > {_LEAST_LOG_ODDS + evidence[0]}D")
-    learned = likely.orderBy(F.desc("log_odds"), "word").limit(most).toArrow()
+    learned = weighed.where(f"log_odds > {_LEAST_LOG_ODDS + evidence[0]}D").toArrow()
     listed = _hashes(insults)
     hashes, first = np.unique(np.concatenate([listed, learned["word"].to_numpy().view(np.uint64)]), return_index=True)
     return Lexicon(hashes, np.concatenate([np.full(len(listed), np.inf), learned["log_odds"]])[first], evidence)

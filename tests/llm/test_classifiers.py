@@ -1,12 +1,23 @@
 """The quality and toxicity classifiers are accurate on held-out rows, and score odd ones."""
 
 import random
+import re
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from lotflow.llm import jobs, toxicity
 from lotflow.llm.jobs import quality_scores, toxicity_scores
-from lotflow.llm.quality import fit_quality_model, quality_features, score_quality
+from lotflow.llm.quality import (
+    FEATURES,
+    drop_low_quality,
+    fit_quality_model,
+    quality_features,
+    risk_terms,
+    score_quality,
+)
+from lotflow.llm.spelling import learn_spelling
 from lotflow.llm.toxicity import fit_toxicity_model
 from tests.llm.samples import bag, documents, prose, with_clashing_columns, words
 
@@ -20,6 +31,23 @@ def junk(seed):
     return [" >>> ".join(drawn), "?! ".join(drawn).upper(), " ".join(drawn[:4] * (10 + seed % 30))][seed % 3]
 
 
+def gibberish(seed):
+    """Prose whose small letters are replaced by random consonants, made up for the test."""
+    draw = random.Random(seed)
+    return re.sub("[a-z]", lambda _: draw.choice("bcdfghjklmnpqrstvwxz"), prose(seed))
+
+
+def pool_adjacent_violators(points):
+    """From rows of a score, a label and a weight, the fitted value at each score."""
+    pools = []
+    for score in sorted({score for score, _, _ in points}):
+        own = [(label * weight, weight) for other, label, weight in points if other == score]
+        pools.append(([score], *map(sum, zip(*own, strict=True))))
+        while len(pools) > 1 and pools[-2][1] / pools[-2][2] >= pools[-1][1] / pools[-1][2]:
+            pools[-2:] = [tuple(one + other for one, other in zip(*pools[-2:], strict=True))]
+    return {score: total / weight for scores, total, weight in pools for score in scores}
+
+
 def abusive(seed):
     drawn, draw = words(seed, 100), random.Random(seed)
     for place in draw.sample(range(100), 4):
@@ -82,6 +110,38 @@ def test_junk_is_rejected_without_one_labelled_example_of_it(spark, mixed_rows):
     assert {row.score for row in scores if row.doc_id in (1000, 1001, 1002)} == {0}
 
 
+def test_gibberish_is_rejected_even_by_a_model_that_never_saw_any(spark, mixed_rows):
+    docs, trusted = documents(spark, mixed_rows), ids(spark, range(3, 1000, 5))
+    spelling = learn_spelling(docs, trusted)
+    model = fit_quality_model(quality_features(docs, spelling), trusted)
+    unseen = documents(spark, [(seed, gibberish(seed) if seed % 2 else prose(seed)) for seed in range(2000, 2040)])
+    scores = quality_features(unseen, spelling).selectExpr("doc_id", model.score()).collect()
+    assert all(score < 0.05 if doc_id % 2 else score > 0.5 for doc_id, score in scores)
+
+
+def test_the_risk_and_its_gradient_equal_a_plain_version(spark, monkeypatch):
+    monkeypatch.setattr("lotflow.llm.quality._SUMS_PER_TASK", 2)
+    draw, prior = np.random.default_rng(0), 0.7
+    good, unlabelled, trials = (draw.normal(size=(count, len(FEATURES))) for count in (30, 200, 3))
+    corpus = spark.createDataFrame(pd.DataFrame(unlabelled, columns=FEATURES)).repartition(5)
+
+    def plain_risks(weights):
+        as_good, as_all = (np.mean([1 / (1 + np.exp(-row @ weights)) for row in rows]) for rows in (good, unlabelled))
+        return np.array([prior * (1 - as_good), as_all - prior * as_good])
+
+    for weights, *terms in zip(trials, *risk_terms(trials, good, corpus, np.asarray, prior), strict=True):
+        steps = 1e-6 * np.eye(len(FEATURES))
+        slopes = [(plain_risks(weights + step) - plain_risks(weights - step)) / 2e-6 for step in steps]
+        assert np.allclose(np.array(terms).T[: len(FEATURES) + 1], [plain_risks(weights), *slopes], atol=1e-8)
+
+
+def test_a_score_exactly_at_the_threshold_counts(spark):
+    assert bag(drop_low_quality(documents(spark, [(1, "a b"), (2, "")]), ids(spark, []), 0.5), "doc_id") == {(1,): 1}
+    for threshold in (jobs.QUALITY_THRESHOLD, jobs.TOXICITY_THRESHOLD):
+        scores = spark.createDataFrame([(0, threshold - 1e-15), (1, threshold)], "doc_id bigint, score double")
+        assert bag(jobs._predictions(scores, "false", threshold), "doc_id", "predicted") == {(0, 0): 1, (1, 1): 1}
+
+
 def test_quality_without_documents_or_without_trust(spark):
     assert score_quality(documents(spark, []), ids(spark, [1])).collect() == []
     assert bag(score_quality(documents(spark, [(1, "a b")]), ids(spark, [])), "score") == {(0.5,): 1}
@@ -120,6 +180,32 @@ def test_toxicity_labels_of_one_kind_or_none_give_the_base_rate(spark):
         assert bag(model.score(docs), "score") == {(rate,): 2}
 
 
+def test_toxicity_without_documents_scores_nothing(spark):
+    model = fit_toxicity_model(documents(spark, []), spark.createDataFrame([(1, 1)], "doc_id bigint, toxic int"))
+    assert bag(model.score(documents(spark, [(1, "a")])), "score") == {(0,): 1}
+
+
+def test_the_calibration_pools_adjacent_violators_and_the_lexicon_is_whole(spark, monkeypatch):
+    stack, points = toxicity.union_all, []
+
+    def watched(folds):
+        unseen = stack(folds)
+        points.extend(unseen.select("raw_score", "toxic", "weight").collect())
+        return unseen
+
+    monkeypatch.setattr(toxicity, "union_all", watched)
+    markers = [f"marker{number}" for number in range(60_000)]
+    rows = [(doc_id, abusive(doc_id) if doc_id % 3 == 0 else prose(doc_id), doc_id % 3 == 0) for doc_id in range(150)]
+    rows = [(doc_id, text, is_toxic != (doc_id % 7 == 0)) for doc_id, text, is_toxic in rows]
+    rows += [(200 + seed, " ".join(random.Random(seed).sample(markers, len(markers))), True) for seed in range(8)]
+    rows += [(300, " ".join(f"harmless{number}" for number in range(500_000)), False)]
+    labels = spark.createDataFrame([(doc_id, int(label)) for doc_id, _, label in rows], "doc_id bigint, toxic int")
+    model = fit_toxicity_model(documents(spark, [row[:2] for row in rows]), labels, trees=2)
+    expected = pool_adjacent_violators(points)
+    assert {score: model.calibration.predict(score) for score in expected} == pytest.approx(expected)
+    assert 1 < len(set(expected.values())) < len(expected) and len(model.lexicon.hashes) > len(markers)
+
+
 def test_toxicity_on_the_held_out_sample(spark, medium_dir):
     rows = held_out(toxicity_scores(spark, medium_dir), medium_dir)
     assert (rows.predicted == rows.toxic).mean() >= 0.94
