@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, de-duplicate, decontaminate, redact and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return documents with the columns that they were given, extra ones included.
-An empty table stays empty. Run it as `spark-submit corpus_pipeline.py TABLES OUTPUT`.
+tables. All but the last return documents with the columns that they were given, extra ones included,
+whatever their names. An empty table stays empty. Run it as `spark-submit corpus_pipeline.py TABLES OUTPUT`.
 """
 
 import argparse
@@ -16,7 +16,7 @@ from lotflow.llm.decontamination import drop_contaminated
 from lotflow.llm.jaccard import drop_near_duplicates
 from lotflow.llm.jobs import QUALITY_THRESHOLD, SOURCE_OWNERSHIP, trusted_documents
 from lotflow.llm.packing import pack_documents
-from lotflow.llm.quality import drop_low_quality, fit_quality_model, quality_features
+from lotflow.llm.quality import drop_low_quality
 from lotflow.llm.secrets import redact_secrets
 from lotflow.session import build_session
 from lotflow.sources.scratch import materialize_last, release
@@ -24,23 +24,35 @@ from lotflow.sources.tables import load_as_delivered
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, among them those with a null or blank text."""
-    model = fit_quality_model(quality_features(docs), trusted_documents(spark, sf_dir))
-    return drop_low_quality(docs, model, QUALITY_THRESHOLD)
+    """Drop the documents that the quality classifier rejects, among them those with a null or blank text.
+
+    A long text is scored whole, a score exactly at the threshold stays, and repeated rows stay or go together.
+    """
+    return drop_low_quality(docs, trusted_documents(spark, sf_dir), QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies. A repeated row stays once."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    Long texts are compared whole, and a pair exactly at the threshold is a near copy. Null and empty
+    texts are copies of nothing, so they stay. A repeated row stays once.
+    """
     return drop_near_duplicates(docs, n=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a test item, verbatim or edited. Null and empty texts are clean."""
+    """Drop the documents that hold a test item, verbatim or edited.
+
+    A long text is searched whole, null and empty texts are clean, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, load_as_delivered(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace live credentials by a mark, and correct `n_chars` by what that changes. Every row stays."""
+    """Replace live credentials by a mark, and correct `n_chars` by what that changes.
+
+    A long text is searched whole, and null and empty texts are unchanged. Every row stays, repeated ones too.
+    """
     if "n_chars" not in docs.columns:
         return redact_secrets(docs, SOURCE_OWNERSHIP)
     before = spare_name(docs, "length_before")
@@ -49,7 +61,10 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces of token ids, each with its place in a sequence of 1,024."""
+    """Cut the documents into pieces of token ids, each with its place in a sequence of 1,024.
+
+    A null or empty text is the end token alone, a long one fills many sequences, and a repeated row is packed again.
+    """
     return pack_documents(docs)
 
 
