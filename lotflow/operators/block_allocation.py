@@ -29,7 +29,7 @@ from lotflow.operators.groups import deal_blocks, in_blocks
 from lotflow.operators.joins import join_nulls_equal, join_summary
 from lotflow.operators.scans import number_blocks
 from lotflow.schema import ddl
-from lotflow.session import run_together
+from lotflow.session import run_together, task_count
 from lotflow.sources.scratch import materialize, read_together, release
 
 logger = logging.getLogger(__name__)
@@ -147,7 +147,8 @@ def _settle(packed: DataFrame, visits: DataFrame, rules: Rules) -> DataFrame:
     )
 
     # `carried` pairs each pass that still matters with the last place to which it hands a balance.
-    passes, carried, start, stop, credit = [], [], 0, 1, places
+    passes, carried, credit = [], [], places
+    start, stop = 0, min(places, task_count(packed.sparkSession))
     while start < places:
         blocks = queue.where(f"place BETWEEN {start} AND {stop - 1}")
         passes.append(_serve(blocks, _window(waiting, carried, start, stop), rules, len(passes) + 1))
