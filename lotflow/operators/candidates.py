@@ -1,5 +1,6 @@
 """Pairing every lot with the other branches that list its item, and scoring the pairs."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotflow.functions.columns import derive
 from lotflow.functions.parsing import conform
-from lotflow.operators.fan_out import fan_out_join
+from lotflow.operators.fan_out import fan_out_join, most_pairs
 from lotflow.operators.groups import Groups
 from lotflow.operators.lanes import active_pairs, active_periods
 from lotflow.schema import DEMAND_COLUMNS, ITEM, LANE, MODEL_COLUMNS, PLANNING_TYPES, SUPPLY_COLUMNS
@@ -65,17 +66,17 @@ def prepare_needs(demand: DataFrame) -> DataFrame:
     return conform(demand, PLANNING_TYPES)
 
 
-def pair_candidates(lots: DataFrame, needs: DataFrame, growth: int = 1, copies_matter: bool = True) -> Groups:
+def pair_candidates(lots: DataFrame, needs: DataFrame, growth: int = 1, **join_options: float) -> Groups:
     """Pair each lot with each need for its item at another branch. A null item or branch never pairs.
 
-    Columns other than the item's are prefixed with `source_` or `destination_`. The last two
+    Columns other than the item's are prefixed with `source_` or `destination_`. The other
     arguments are those of `fan_out_join`.
     """
 
     def side(rows: DataFrame, prefix: str) -> DataFrame:
         return rows.toDF(*(name if name in ITEM else prefix + name for name in rows.columns))
 
-    pairs = fan_out_join(side(lots, "source_"), side(needs, "destination_"), ITEM, growth, copies_matter)
+    pairs = fan_out_join(side(lots, "source_"), side(needs, "destination_"), ITEM, growth, **join_options)
     return pairs.map(lambda rows: rows.where("source_branch_code <> destination_branch_code"))
 
 
@@ -101,20 +102,30 @@ def with_adjusted_score(pairs: DataFrame, lane_bonus: float | str = 1.0) -> Data
 
 def build_candidates(extracts: Extracts, options: CandidateOptions | None = None) -> Groups:
     """The scored candidates of three extracts, by item. `.rows()` gives them as one DataFrame."""
-    return candidate_builder(extracts.lanes, options or CandidateOptions())(extracts.supply, extracts.demand)
+    return candidate_builder(extracts.lanes, options or CandidateOptions(), extracts)(extracts.supply, extracts.demand)
 
 
-def candidate_builder(lanes: DataFrame, options: CandidateOptions) -> Callable[[DataFrame, DataFrame], Groups]:
-    """Prepare the lanes once, and return a function from supply and demand to their scored candidates."""
-    select_lanes = active_pairs if options.one_lane_per_pair else active_periods
-    active = materialize(select_lanes(lanes, options.run_date, options.strict))
-    most_periods = active.groupBy(*LANE).count().selectExpr("coalesce(max(count), 1)").first()[0]
+def candidate_builder(
+    lanes: DataFrame, options: CandidateOptions, within: Extracts | None = None
+) -> Callable[[DataFrame, DataFrame], Groups]:
+    """Prepare the lanes once, and return a function from supply and demand to their scored candidates.
+
+    If it will only get rows from `within` certain extracts, their items are sized once too, at the same time.
+    """
+    selected = (active_pairs if options.one_lane_per_pair else active_periods)(lanes, options.run_date, options.strict)
+    active, most_periods, largest = run_together(
+        lanes.sparkSession,
+        lambda: materialize(selected),
+        lambda: selected.groupBy(*LANE).count().selectExpr("coalesce(max(count), 1)").first()[0],
+        lambda: most_pairs(within.supply, within.demand, ITEM) if within else math.inf,
+    )
 
     def score(pairs: DataFrame) -> DataFrame:
         return with_adjusted_score(with_lane_flag(attach_lanes(pairs, active)), options.lane_bonus)
 
     def build(supply: DataFrame, demand: DataFrame) -> Groups:
-        return pair_candidates(prepare_lots(supply, options.strict), prepare_needs(demand), most_periods).map(score)
+        lots, needs = prepare_lots(supply, options.strict), prepare_needs(demand)
+        return pair_candidates(lots, needs, most_periods, at_most=largest).map(score)
 
     return build
 

@@ -4,6 +4,7 @@ Adaptive execution splits a join partition by its input bytes. Here the work lie
 which is the product of a key's rows on both sides, so the split is made from that product.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,12 @@ _GRID = {"left_salt": "left_parts", "right_salt": "right_parts"}
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], growth: int = 1, copies_matter: bool = True
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    growth: int = 1,
+    copies_matter: bool = True,
+    at_most: float = math.inf,
 ) -> Groups:
     """Inner-join on `keys`, which must be the only shared columns. Null keys never match.
 
@@ -28,9 +34,10 @@ def fan_out_join(
     Args:
         growth: The most rows that the caller turns a pair into. Small groups still fit after that.
         copies_matter: False pairs identical rows once, not once each.
+        at_most: A known bound on any key's pairs, such as `most_pairs`. A low one spares looking for busy keys.
     """
-    keys, tasks = list(keys), task_count(left.sparkSession)
-    grids = pin_keys(_grids(left, right, keys, max_group_rows(left.sparkSession) // growth))
+    keys, tasks, limit = list(keys), task_count(left.sparkSession), max_group_rows(left.sparkSession) // growth
+    grids = pin_keys(_grids(left, right, keys, limit)) if at_most > limit else None
 
     def whole(one: DataFrame, other: DataFrame) -> DataFrame:
         if copies_matter:
@@ -53,15 +60,23 @@ def fan_out_join(
     return Groups(keys, small, large.drop(*_GRID))
 
 
+def most_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> float:
+    """How many pairs the busiest key of a join gives."""
+    return _sizes(left, right, keys).selectExpr("coalesce(max(left_rows * right_rows), 0)").first()[0]
+
+
+def _sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false")).dropna(subset=keys)
+    counts = named(left_rows="double(count_if(is_left))", right_rows="double(count_if(NOT is_left))")
+    return sides.groupBy(*keys).agg(*counts)
+
+
 def _grids(left: DataFrame, right: DataFrame, keys: list[str], limit: int) -> DataFrame:
     """For each key with more than `limit` pairs, how many parts to cut each side into.
 
     The grid of parts is shaped like the key's two sides, which repeats the fewest rows.
     """
-    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false")).dropna(subset=keys)
-    sizes = sides.groupBy(*keys).agg(
-        *named(left_rows="double(count_if(is_left))", right_rows="double(count_if(NOT is_left))")
-    )
+    sizes = _sizes(left, right, keys)
     cells = f"ceil(left_rows * right_rows / {max(1, limit // _CELLS_PER_TASK)})"
     left_parts = f"least({cells}, ceil(sqrt({cells} * left_rows / right_rows)))"
     return sizes.where(f"left_rows * right_rows > {limit}").selectExpr(

@@ -149,9 +149,7 @@ def candidates_with_move_counts(spark: SparkSession, data_dir: str, run_date: da
 
 def move_report(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
     """The whole review sheet: all candidates of every SKU and sender that ships something."""
-    extracts = load_extracts(spark, data_dir)
-    plan = materialize(moves.choose_moves(candidates.planning_model(extracts, run_date)))
-    return report.report_of_extracts(extracts, plan, run_date)
+    return report.report_of_extracts(load_extracts(spark, data_dir), run_date)
 
 
 def shipping_candidates(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:

@@ -31,6 +31,8 @@ _UNLESS_SET = STATE_ON_DISK | SMALL_BATCHES | {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and Spark generates such methods for rows as wide as the candidates.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
