@@ -106,7 +106,7 @@ def test_most_postings_stay_compressed_and_block_maxima_spare_some_more(shard, m
 
     monkeypatch.setattr(PostingList, "read", counted)
     results, with_blocks = run()
-    tied_results, after_another_shard = run([scores for _, scores in results])
+    tied_results, after_another_shard = run([scores[-1:] * 3 for _, scores in results])
     for each in {each for own in asked for each in own}:
         monkeypatch.setattr(each, "best_impacts", np.full_like(each.best_impacts, each.best_impact))
     same_results, without_blocks = run()
