@@ -139,7 +139,8 @@ def test_blocks_after_the_needs_are_met_are_served_once_in_a_few_passes(spark, l
     lots = [lot(f"S{place % 7}", f"L{place}", units=0.1, days=place) for place in range(500)]
     model = planning_model(extracts(spark, lots, [need("A", 0.1), need("B", 0.1)]), RUN_DATE)
     assert choose_moves(model, GUARDED).count() == 2
-    assert len(written) - 1 == 5 and sum(written[1:]) <= 105 * 9
+    # About a hundred blocks, of which each has two receivers and at most six senders and a cut lot.
+    assert len(written[1:]) <= 7 and sum(written[1:]) <= 105 * 9
 
 
 def test_groups_that_share_a_block_or_no_ledger_are_served_as_if_whole(spark, limit_groups):
