@@ -26,6 +26,9 @@ from lotflow.operators.groups import map_groups
 from lotflow.operators.joins import join_summary
 from lotflow.sources.scratch import materialize
 
+# Ordinary texts are encoded about this many bytes at a time, so that they have most of their words in common.
+_SHARED_BYTES = 1 << 22
+
 _NUMBERS = pa.list_(pa.int32())
 
 # Groups that follow each other from byte `start` on. Group i ends after `a_ends[i]` and `b_ends[i]` of the ids.
@@ -153,11 +156,7 @@ def _common_ends(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
 
 def _align_whole(models: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     vocabularies = _load(models)
-
-    def aligned(text: str) -> dict:
-        a, b = (Tokens.of(vocabulary, text) for vocabulary in vocabularies)
-        return _run(0, a.ids, b.ids, *_common_ends(a, b))
-
-    for rows in text_chunks(batches):
-        runs = pa.RecordBatch.from_pylist(list(map(aligned, rows["text"].to_pylist())), _RUN)
+    for rows in text_chunks(batches, size=_SHARED_BYTES):
+        tokens = ([Tokens.of(each, ids) for ids in each.encode_many(rows["text"])] for each in vocabularies)
+        runs = pa.RecordBatch.from_pylist([_run(0, a.ids, b.ids, *_common_ends(a, b)) for a, b in zip(*tokens)], _RUN)
         yield runs.add_column(0, "doc_id", rows["doc_id"])

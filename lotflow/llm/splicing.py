@@ -73,10 +73,9 @@ class Tokens(NamedTuple):
     ends: np.ndarray
 
     @classmethod
-    def of(cls, vocabulary: Vocabulary, text: str, origin: int = 0) -> "Tokens":
-        """Encode a text, or the part of one that begins at byte `origin`."""
-        ids = vocabulary.encode(text).astype(np.int32)
-        return cls(ids, vocabulary.sizes.take(ids).cumsum() + (origin - vocabulary.lead))
+    def of(cls, vocabulary: Vocabulary, ids: np.ndarray, origin: int = 0) -> "Tokens":
+        """Place the ids of a text, or of the part of one that begins at byte `origin`."""
+        return cls(ids.astype(np.int32), vocabulary.sizes.take(ids).cumsum() + (origin - vocabulary.lead))
 
 
 def divide_by_length(texts: DataFrame, chunking: Chunking) -> tuple[DataFrame, DataFrame]:
@@ -137,7 +136,7 @@ def windows_of(data: bytes, chunking: Chunking) -> Iterator[dict]:
 
 def own_tokens(vocabulary: Vocabulary, window: dict) -> tuple[Tokens, list[int] | None, list[int] | None]:
     """The tokens that a chunk owns, and its two `_WITNESSES`."""
-    ids, ends = Tokens.of(vocabulary, window["text"], window["origin"])
+    ids, ends = Tokens.of(vocabulary, vocabulary.encode(window["text"]), window["origin"])
     low = window["origin"] + _MARGIN if window["origin"] else -math.inf
     high = ends[-1] - _MARGIN if ends[-1] < window["size"] else math.inf
 

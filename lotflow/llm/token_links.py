@@ -94,7 +94,8 @@ def _summary(doc_id: int | None, runs: Iterable[list[np.ndarray]], numerals: Cal
         digest.update(b";" if links else b"")
         digest.update(_written(a_ids, b_ids, a_ends, b_ends, numerals))
         sizes.update(n_a=len(a_ids), n_b=len(b_ids), n_groups=len(a_ends))
-        links.update((a_ids[a_ends - 1].astype(np.int64) << _ID_BITS | b_ids[b_ends - 1]).tolist())
+        pairs = np.unique_counts(a_ids.take(a_ends - 1).astype(np.int64) << _ID_BITS | b_ids.take(b_ends - 1))
+        links.update(dict(zip(pairs.values.tolist(), pairs.counts.tolist(), strict=True)))
     listed = {"pairs": list(links), "repeats": list(links.values())}
     return {"doc_id": doc_id, "groups_sha256": digest.hexdigest() if links else "", **sizes, **listed}
 

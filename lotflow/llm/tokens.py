@@ -5,9 +5,12 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -20,6 +23,12 @@ _PIECE_SPACE = "\u2581"
 # Text that any of SentencePiece's normalizers would change, and that no vocabulary has a piece for.
 _PROBE = "  A\ufb01\t\u00a0\n\U0010ffff  "
 
+# The bytes in which no white space ends in UTF-8. A space after one of them surely follows a word.
+_ENDS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xB0, 0xC0)])
+
+# Distinct words are encoded this many to a call: calls are slow, and so are very long texts.
+_WORDS_PER_CALL = 256
+
 # How the byte-level pre-tokenizer splits a text before bytes are merged.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -35,12 +44,14 @@ class Vocabulary:
     """A BPE tokenizer whose tokens spell out their text, so that their offsets follow from their `sizes` in bytes.
 
     It puts `lead` spaces before a text that isn't empty, and reads the character `space_mark`, if any, as a space.
+    If it `keeps_words_apart`, no token reaches from a word into the space after it.
     """
 
     encode: Callable[[str], np.ndarray]
     sizes: np.ndarray
     lead: int = 0
     space_mark: str = ""
+    keeps_words_apart: bool = True
 
     @classmethod
     def of(cls, model: bytes) -> "Vocabulary":
@@ -56,13 +67,46 @@ class Vocabulary:
         if not _is_lossless_bpe(pieces):
             raise ValueError("a SentencePiece model must be BPE with byte fallback and without normalization")
         ids = list(range(len(pieces)))
-        sizes = [len(piece.replace(_PIECE_SPACE, " ").encode()) for piece in pieces.id_to_piece(ids)]
-        return cls(pieces.encode_as_numpy, np.where(pieces.is_byte(ids), 1, sizes), 1, _PIECE_SPACE)
+        texts = [piece.replace(_PIECE_SPACE, " ") for piece in pieces.id_to_piece(ids)]
+        sizes = np.where(pieces.is_byte(ids), 1, [len(text.encode()) for text in texts])
+        return cls(pieces.encode_as_numpy, sizes, 1, _PIECE_SPACE, all(" " not in text.lstrip(" ") for text in texts))
 
     def spaced(self) -> "Vocabulary":
         """The same tokenizer, made to put a space before a text if it doesn't by itself."""
         return self if self.lead else replace(self, encode=lambda text: self.encode(text and f" {text}"), lead=1)
 
+    def encode_many(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text. Where a text's tokens are those of its words, each distinct word is encoded once."""
+        if not (self.lead and self.keeps_words_apart):
+            return list(map(self.encode, texts.to_pylist()))
+        words, bounds, tails = _split_words(texts)
+        coded = words.dictionary_encode()
+        offsets = np.append(0, np.cumsum(pc.binary_length(coded.dictionary).to_numpy()))
+        calls = pairwise([*offsets[:-1:_WORDS_PER_CALL], offsets[-1]])
+        joined = (str(coded.dictionary.buffers()[-1][start + 1 : stop], "utf-8") for start, stop in calls)
+        ids = np.concatenate([np.zeros(0, np.int32), *map(self.encode, joined)], dtype=np.int32)
+        of_word = pa.ListArray.from_arrays(self.sizes.take(ids).cumsum().searchsorted(offsets, "right"), ids)
+        in_order = of_word.take(coded.indices)
+        heads = np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[bounds[1:-1]])
+        return [np.append(head, self.encode(tail)) for head, tail in zip(heads, tails, strict=True)]
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[str]]:
+    """All words but each text's last, each after its space; where each text's begin among them; and the last words.
+
+    Only a last word can end in white space, which would run into that of any word put after it.
+    """
+    spaced = [b" " + text for text in texts.cast(pa.binary()).to_pylist()]
+    data, edges = np.frombuffer(b"".join(spaced), np.uint8), np.cumsum([0, *map(len, spaced)])
+    is_edge = np.pad((data[1:] == ord(" ")) & _ENDS_WORD.take(data[:-1]), 1)
+    is_edge[edges - 1], is_edge[edges] = False, True
+    offsets = np.flatnonzero(is_edge)
+    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    firsts, is_inner = offsets.searchsorted(edges), np.ones(len(words), bool)
+    is_inner[firsts[1:] - 1] = False
+    tails = [word[1:] for word in words.filter(~is_inner).to_pylist()]
+    return words.filter(is_inner), firsts - np.arange(len(firsts)), tails
+
 
 def read_model(path: str | None, default: str) -> bytes:
     """The content of a tokenizer file; without a path, that of the file `default` in the folder `TOKENIZER_DIR`."""

@@ -25,10 +25,10 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _SCRIPTS_WITH_MARKS = range(0x300, 0x2000)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch], size: int = _CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Recut batches into small runs of whole texts."""
     for batch in filter(len, batches):
-        chunk = np.cumsum(pc.binary_length(batch[column]).to_numpy() + 1) // _CHUNK_BYTES
+        chunk = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1) // size
         for first, last in pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1), len(batch)]):
             yield batch.slice(first, last - first)
 

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,12 +43,20 @@ def test_chunks_whose_seams_agree_have_the_tokens_of_the_whole(name, stretches,
     assert [token for tokens, *_ in chunks for token in tokens.ids] == LIBRARY[name](text)
 
 
+@pytest.mark.parametrize(("name", "space"), list(zip(NAMES, ["", " "], strict=True)))
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.text(" ab's1.\n\t\x1c\x85\xa0\u3000éü😀"), min_size=1, max_size=4))
+def test_encoding_word_by_word_changes_no_token(name, space, texts):
+    found = VOCABULARIES[name].spaced().encode_many(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [LIBRARY[name](text and space + text) for text in texts]
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_tokens_add_up_to_the_bytes_of_every_character(name):
     for first in range(0, 0x20000, 0x400):
         codes = (code for code in range(first, first + 0x400) if not 0xD800 <= code < 0xE000 and code != 0x2581)
         text = "a" + "".join(map(chr, codes))
-        assert Tokens.of(VOCABULARIES[name], text).ends[-1] == len(text.encode())
+        assert Tokens.of(VOCABULARIES[name], VOCABULARIES[name].encode(text)).ends[-1] == len(text.encode())
 
 
 def test_a_tokenizer_that_changes_its_text_is_refused():
