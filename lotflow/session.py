@@ -25,7 +25,12 @@ STATE_ON_DISK = {
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 # Results never depend on these settings; they only make the jobs cheaper or more even.
-_AT_START = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more than the default 100 classes, so the steps that jobs share would be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 _UNLESS_SET = STATE_ON_DISK | SMALL_BATCHES | {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

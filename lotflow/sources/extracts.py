@@ -110,6 +110,10 @@ def read_csv(
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         rows = replace(found, header=schema.names).read(single_line_records)
         types = {field.name: field.dataType.simpleString() for field in schema}
+    return _cast(rows, types)
+
+
+def _cast(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return derive(rows, **{name: f"try_cast({quoted(name)} AS {kind})" for name, kind in types.items()})
 
 
@@ -133,7 +137,9 @@ def with_usual_types(extracts: Extracts) -> Extracts:
     found = run_together(extracts.supply.sparkSession, *(partial(fitting_types, *side) for side in sides))
     sku_types = {(dict(rows.dtypes) | types)["sku_number"] for (rows, _), types in zip(sides, found)}
     common = {"sku_number": "string"} if "string" in sku_types else {}
-    return Extracts(*(conform(rows, types | common) for (rows, _), types in zip(sides, found)), extracts.lanes)
+    # Every value is known to fit, so none has to be matched against a pattern again.
+    typed = (conform(_cast(rows, types | common), {}) for (rows, _), types in zip(sides, found))
+    return Extracts(*typed, extracts.lanes)
 
 
 def open_extract(
