@@ -9,16 +9,17 @@ Neighbours are spliced at the token over their border, provided that both found
 * A byte-level tokenizer first splits its text into words. Whether a word ends at some place depends on
   at most four characters on either side, so the common token must keep that far from where a chunk was cut.
 
-Chunks that start inside a long run such as `aaaa...` can be out of step with each other. A text with
-such a seam is encoded again with wider overlaps, until they reach past the start of the run.
+Chunks that start inside a long run such as `aaaa...` can be out of step with each other. The chunks
+around such a seam are encoded again with wider overlaps, until those reach past the start of the run.
+The proof doesn't ask that neighbours had equal overlaps, so the rest of the text is encoded only once.
 """
 
 import logging
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -42,8 +43,8 @@ _CHUNKS_PER_BATCH = 32
 # Which of how many chunks of which text a row is about.
 PLACE = pa.schema(dict.fromkeys(["text_id", "chunk", "chunks"], pa.int64()))
 
-# A chunk owns the bytes from `start` to `stop`. Its `text` begins at byte `origin` of a text of `size` bytes.
-_WINDOW = pa.schema(dict.fromkeys([*PLACE.names, "start", "stop", "origin", "size"], pa.int64()) | {"text": pa.utf8()})
+# A window holds the chunks from byte `start` to `stop`. Its `text` begins at byte `origin` of a text of `size` bytes.
+_WINDOW = pa.schema(dict.fromkeys(["text_id", "start", "stop", "origin", "size"], pa.int64()) | {"text": pa.utf8()})
 
 # The offsets of the tokens over a chunk's two borders: none at the text's ends, and null if one is too near a cut.
 _WITNESSES = pa.schema(dict.fromkeys(["over_start", "over_stop"], pa.list_(pa.int64())))
@@ -60,10 +61,14 @@ class Chunking:
         if self.chunk_bytes < 1 or self.overlap_bytes < 1:
             raise ValueError("chunk_bytes and overlap_bytes must be positive")
 
+    @property
+    def span(self) -> int:
+        """How many chunks are encoded as one window: enough that a pass encodes a byte at most three times."""
+        return math.ceil(self.overlap_bytes / self.chunk_bytes)
+
     def widened(self) -> "Chunking":
-        """Wider overlaps. Chunks grow with them, so that a pass never encodes a byte more than three times."""
-        overlap = _WIDENING * self.overlap_bytes
-        return Chunking(max(self.chunk_bytes, overlap), overlap)
+        """The same chunks with wider overlaps."""
+        return Chunking(self.chunk_bytes, _WIDENING * self.overlap_bytes)
 
 
 class Tokens(NamedTuple):
@@ -98,27 +103,38 @@ def describe_chunks(
     `Tokens` that it owns under each of them, and returns its values for `schema`.
     """
     tasks, schema = task_count(texts.sparkSession), pa.schema([*PLACE, *_WITNESSES, *schema])
-    pending, proven = texts, []
+
+    def encoded(pending: DataFrame, cut: Chunking) -> DataFrame:
+        windows = pending.select("text_id", "text", "only").mapInArrow(partial(_cut, cut), from_arrow_schema(_WINDOW))
+        encode = partial(_encode, load, describe, schema, cut.chunk_bytes)
+        return materialize(windows.repartition(tasks, "text_id", "start").mapInArrow(encode, from_arrow_schema(schema)))
+
+    described = encoded(derive(texts, only="CAST(NULL AS array<bigint>)"), chunking)
     while True:
-        windows = pending.select("text_id", "text").mapInArrow(partial(_cut, chunking), from_arrow_schema(_WINDOW))
-        dealt = windows.repartition(tasks, "text_id", "chunk")
-        described = materialize(dealt.mapInArrow(partial(_encode, load, describe, schema), from_arrow_schema(schema)))
-        failed = materialize(_texts_out_of_step(described))
-        proven.append(described.join(failed, "text_id", "anti").drop(*_WITNESSES.names))
-        if failed.isEmpty():
-            return union_all(proven)
-        pending, chunking = texts.join(failed, "text_id", "semi"), chunking.widened()
-        logger.info("widening the overlaps of some texts to %d bytes", chunking.overlap_bytes)
-
-
-def _texts_out_of_step(described: DataFrame) -> DataFrame:
+        chunking = chunking.widened()
+        doubtful = materialize(_around_failed_seams(described, chunking.span))
+        if doubtful.isEmpty():
+            return described.drop(*_WITNESSES.names)
+        logger.info("widening the overlaps of some chunks to %d bytes", chunking.overlap_bytes)
+        kept = derive(described, number=f"chunk div {chunking.span}").join(doubtful, ["text_id", "number"], "anti")
+        pending = texts.join(doubtful.groupBy("text_id").agg(*named(only="collect_list(number)")), "text_id")
+        described = union_all([kept.drop("number"), encoded(pending, chunking)])
+
+
+def _around_failed_seams(described: DataFrame, span: int) -> DataFrame:
+    """The `text_id` and `number` of each window of `span` chunks that comes that near to a seam that doesn't hold."""
     sides = described.selectExpr("text_id", "stack(2, chunk, over_start, chunk + 1, over_stop) AS (seam, offsets)")
     agree = named(agree="count(offsets) = count(*) AND min(offsets) = max(offsets)")
-    return sides.groupBy("text_id", "seam").agg(*agree).where("NOT agree").select("text_id").distinct()
+    failed = sides.groupBy("text_id", "seam").agg(*agree).where("NOT agree")
+    around = f"sequence(greatest(seam - {span}, 0) div {span}, (seam + {span - 1}) div {span})"
+    return failed.selectExpr("text_id", f"explode({around}) AS number").distinct()
+
 
+def windows_of(data: bytes, chunking: Chunking, only: Container[int] = ()) -> Iterator[dict]:
+    """The windows of a text in UTF-8, as rows of `_WINDOW` without a `text_id`. No character is cut.
 
-def windows_of(data: bytes, chunking: Chunking) -> Iterator[dict]:
-    """The chunks of a text in UTF-8, as rows of `_WINDOW` without a `text_id`. No character is cut."""
+    They are numbered from 0, and if any are listed in `only`, the others are left out.
+    """
 
     def beyond(border: int, direction: int) -> int:
         offset = min(max(border + direction * chunking.overlap_bytes, 0), len(data))
@@ -126,16 +142,17 @@ def windows_of(data: bytes, chunking: Chunking) -> Iterator[dict]:
             offset += direction
         return offset
 
-    starts = range(0, len(data), chunking.chunk_bytes)
-    for chunk, start in enumerate(starts):
-        stop = min(start + chunking.chunk_bytes, len(data))
+    step = chunking.span * chunking.chunk_bytes
+    for start in (start for start in range(0, len(data), step) if not only or start // step in only):
+        stop = min(start + step, len(data))
         origin, end = beyond(start, -1), beyond(stop, 1)
-        place = {"chunk": chunk, "chunks": len(starts), "start": start, "stop": stop, "size": len(data)}
-        yield place | {"origin": origin, "text": data[origin:end].decode()}
+        yield {"start": start, "stop": stop, "origin": origin, "size": len(data), "text": data[origin:end].decode()}
 
 
-def own_tokens(vocabulary: Vocabulary, window: dict) -> tuple[Tokens, list[int] | None, list[int] | None]:
-    """The tokens that a chunk owns, and its two `_WITNESSES`."""
+def own_tokens(
+    vocabulary: Vocabulary, window: dict, chunk_bytes: int
+) -> Iterator[tuple[Tokens, list[int] | None, list[int] | None]]:
+    """For each chunk of a window, the tokens that it owns and its two `_WITNESSES`."""
     ids, ends = Tokens.of(vocabulary, vocabulary.encode(window["text"]), window["origin"])
     low = window["origin"] + _MARGIN if window["origin"] else -math.inf
     high = ends[-1] - _MARGIN if ends[-1] < window["size"] else math.inf
@@ -147,30 +164,40 @@ def own_tokens(vocabulary: Vocabulary, window: dict) -> tuple[Tokens, list[int]
         start, end = int(ends[place] - vocabulary.sizes[ids[place]]), int(ends[place])
         return place, [start, end] if low <= start and end <= high else None
 
-    (first, over_start), (last, over_stop) = over(window["start"]), over(window["stop"])
-    return Tokens(ids[first:last], ends[first:last]), over_start, over_stop
+    borders = [*range(window["start"], window["stop"], chunk_bytes), window["stop"]]
+    for (first, over_start), (last, over_stop) in pairwise(map(over, borders)):
+        yield Tokens(ids[first:last], ends[first:last]), over_start, over_stop
 
 
 def _cut(chunking: Chunking, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     windows = (
         window | {"text_id": text_id.as_py()}
         for batch in batches
-        for text_id, text in zip(batch["text_id"], batch["text"], strict=True)
-        for window in windows_of(text.as_buffer().to_pybytes(), chunking)
+        for text_id, text, only in zip(batch["text_id"], batch["text"], batch["only"], strict=True)
+        for window in windows_of(text.as_buffer().to_pybytes(), chunking, set(only.as_py() or ()))
     )
-    for some in batched(windows, _CHUNKS_PER_BATCH):
+    for some in batched(windows, math.ceil(_CHUNKS_PER_BATCH / chunking.span)):
         yield pa.RecordBatch.from_pylist(some, _WINDOW)
 
 
 def _encode(
-    load: Callable[[], Sequence[Vocabulary]], describe: Callable, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+    load: Callable[[], Sequence[Vocabulary]],
+    describe: Callable,
+    schema: pa.Schema,
+    chunk_bytes: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     vocabularies = cache(load)
 
-    def described(window: dict) -> dict:
-        tokens, *borders = zip(*(own_tokens(vocabulary, window) for vocabulary in vocabularies()), strict=True)
-        offsets = (None if None in border else sum(border, []) for border in borders)
-        return window | dict(zip(_WITNESSES.names, offsets, strict=True)) | describe(window["start"], *tokens)
-
-    for some in batched((window for batch in batches for window in batch.to_pylist()), _CHUNKS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(map(described, some)), schema)
+    def described(window: dict) -> Iterator[dict]:
+        text = {"text_id": window["text_id"], "chunks": math.ceil(window["size"] / chunk_bytes)}
+        chunks = zip(*(own_tokens(vocabulary, window, chunk_bytes) for vocabulary in vocabularies()), strict=True)
+        for chunk, owned in enumerate(chunks, window["start"] // chunk_bytes):
+            tokens, *borders = zip(*owned, strict=True)
+            offsets = (None if None in border else sum(border, []) for border in borders)
+            witnesses = dict(zip(_WITNESSES.names, offsets, strict=True))
+            yield text | {"chunk": chunk} | witnesses | describe(chunk * chunk_bytes, *tokens)
+
+    rows = (row for batch in batches for window in batch.to_pylist() for row in described(window))
+    for some in batched(rows, _CHUNKS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(some, schema)

@@ -30,19 +30,38 @@ LIBRARY = dict(zip(NAMES, [PIECES.encode, lambda text: BYTE_LEVEL.encode(text).i
 STRETCHES = st.tuples(st.sampled_from([*"a \n'.=0é😀𠀀", "'ll", "re", "ab", " the", "-_"]), st.integers(1, 40))
 
 
+def chunks_of(name, text, chunking):
+    windows = windows_of(text.encode(), chunking)
+    return [chunk for window in windows for chunk in own_tokens(VOCABULARIES[name], window, chunking.chunk_bytes)]
+
+
+def seams_agree(chunks):
+    return all(stop is not None and stop == start for (_, _, stop), (_, start, _) in pairwise(chunks))
+
+
 @pytest.mark.parametrize("name", NAMES)
 @settings(deadline=None, max_examples=400)
 @given(st.lists(STRETCHES, min_size=1, max_size=12), st.integers(1, 90), st.integers(1, 70))
 def test_chunks_whose_seams_agree_have_the_tokens_of_the_whole(name, stretches, chunk_bytes, overlap_bytes):
     text, chunking = "".join(part * times for part, times in stretches), Chunking(chunk_bytes, overlap_bytes)
-    while True:
-        chunks = [own_tokens(VOCABULARIES[name], window) for window in windows_of(text.encode(), chunking)]
-        if all(stop is not None and stop == start for (_, _, stop), (_, start, _) in pairwise(chunks)):
-            break
+    while not seams_agree(chunks := chunks_of(name, text, chunking)):
         chunking = chunking.widened()
     assert [token for tokens, *_ in chunks for token in tokens.ids] == LIBRARY[name](text)
 
 
+@pytest.mark.parametrize("name", NAMES)
+@settings(deadline=None, max_examples=400)
+@given(st.lists(STRETCHES, min_size=1, max_size=12), st.integers(1, 90), st.integers(1, 70))
+def test_chunks_with_different_overlaps_can_be_spliced(name, stretches, chunk_bytes, overlap_bytes):
+    text, chunking = "".join(part * times for part, times in stretches), Chunking(chunk_bytes, overlap_bytes)
+    chunks = chunks_of(name, text, chunking)
+    while not seams_agree(chunks):
+        chunking = chunking.widened()
+        wider = enumerate(chunks_of(name, text, chunking))
+        chunks = [chunks[at] if seams_agree(chunks[max(at - 1, 0) : at + 2]) else again for at, again in wider]
+    assert [token for tokens, *_ in chunks for token in tokens.ids] == LIBRARY[name](text)
+
+
 @pytest.mark.parametrize(("name", "space"), list(zip(NAMES, ["", " "], strict=True)))
 @settings(deadline=None, max_examples=1000)
 @given(st.lists(st.text(" ab's1.\n\t\x1c\x85\xa0\u3000éü😀"), min_size=1, max_size=4))
@@ -89,6 +108,24 @@ def test_the_chunks_of_one_text_are_encoded_by_all_tasks(spark, monkeypatch):
     assert files == [3]
 
 
+def test_a_failed_seam_costs_the_same_however_long_the_rest_of_its_text_is(spark, monkeypatch):
+    store, passes, encoded_again = splicing.materialize, [], []
+
+    def watched(rows):
+        stored = store(rows)
+        if "n_tokens" in rows.columns:
+            passes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(splicing, "materialize", watched)
+    for words in (5_000, 50_000):
+        text, passes[:] = f"{prose(1, 1000)} x{'a' * 3001} {prose(2, words)}", []
+        counted = count_tokens(documents(spark, [(1, text)]), chunking=Chunking(1001, 64))
+        assert counted.first().n_tokens == len(PIECES.encode(text))
+        encoded_again.append(sum(passes[1:]))
+    assert 0 < encoded_again[0] == encoded_again[1] < passes[0] / 10
+
+
 def test_the_job_flags_only_texts_above_the_limit(spark, tmp_path):
     rows = [(size, " ".join(["the"] * size)) for size in (CONTEXT_TOKENS, CONTEXT_TOKENS + 1)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
