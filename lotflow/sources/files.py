@@ -57,6 +57,18 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_start(spark: SparkSession, uri: str, size: int) -> bytes:
+    """At most `size` bytes from the start of the file at an encoded URI, decompressed if its name calls for that."""
+    file_system, location = locate(spark, spark._jvm.java.net.URI(uri))
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        stream = stream if codec is None else codec.createInputStream(stream)
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def sizes(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """How many data files lie under a path or pattern, their bytes, and those of the largest. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from lotflow.session import with_settings
+from lotflow.sources import files
 from lotflow.sources.csv_files import CsvFiles
 from lotflow.sources.extracts import read_csv
 
@@ -82,9 +83,9 @@ def test_a_file_with_stray_quotes_is_read_by_many_tasks_and_loses_no_row(spark,
 def test_only_records_that_cross_a_border_are_shuffled(spark, tmp_path, monkeypatch):
     join, shuffled = CsvFiles._joined_pieces, []
 
-    def watched(files, stored):
+    def watched(found, stored):
         shuffled.append(stored.where("piece IS NOT NULL").count())
-        return join(files, stored)
+        return join(found, stored)
 
     monkeypatch.setattr(CsvFiles, "_joined_pieces", watched)
     (tmp_path / "lots.csv").write_text("a,b\n" + '1,"two\nor three\nlines"\n' * 2000)
@@ -100,6 +101,46 @@ def test_compressed_empty_and_split_files_are_read_together(spark, tmp_path):
     assert bag(read_csv(split_every(spark, "6"), str(tmp_path))) == {("1", "x\ny"): 10}
 
 
+@pytest.mark.parametrize(
+    ("header", "names"),
+    [
+        ('"5" pipe,b', ['"5" pipe', "b"]),
+        ('a,"never closed', ["a", '"never closed']),
+        ("\r\n" * 500 + "a,b", ["a", "b"]),
+        ('"' + "line\n" * 500 + '","say ""b"""', ["line\n" * 500, 'say "b"']),
+        ("é" * 150_000 + ",b", ["é" * 150_000, "b"]),
+    ],
+    ids=["stray quotes", "open quote", "blank lines", "many lines", "long"],
+)
+def test_a_header_is_read_by_the_same_rules_as_a_record(spark, tmp_path, header, names):
+    (tmp_path / "lots 100%.csv").write_text(f"{header}\n1,2\n3,4", newline="")
+    found = read_csv(spark, str(tmp_path))
+    assert found.columns == names and bag(found) == {("1", "2"): 1, ("3", "4"): 1}
+
+
+@pytest.mark.parametrize(("name", "pack"), [("lots.csv", bytes), ("lots.csv.gz", gzip.compress)])
+def test_only_the_start_of_a_file_without_line_feeds_is_fetched_for_its_header(
+    spark, tmp_path, monkeypatch, name, pack
+):
+    read, fetched = files.read_start, []
+
+    def watched(*arguments):
+        fetched.append(read(*arguments))
+        return fetched[-1]
+
+    monkeypatch.setattr(files, "read_start", watched)
+    (tmp_path / name).write_bytes(pack(b"a,b\r" + b"1,2\r" * 1_000_000))
+    found = CsvFiles.at(spark, str(tmp_path))
+    assert (found.header, found.line_end) == (["a", "b"], "\r") and 0 < sum(map(len, fetched)) < 100_000
+
+
+@pytest.mark.parametrize(("text", "names"), [("", []), ("\n\r\n", []), ("a,b", ["a", "b"])])
+def test_a_file_without_records_gives_no_rows(spark, tmp_path, text, names):
+    (tmp_path / "lots.csv").write_text(text, newline="")
+    found = read_csv(spark, str(tmp_path))
+    assert found.columns == names and found.count() == 0
+
+
 def test_a_file_with_other_columns_fails_the_job(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
