@@ -43,7 +43,8 @@ _SERVES_PER_SETTLED = 3
 # A visit is a ledger's stay in one block, which has a `place` among its group's blocks. Scenarios serve the same blocks
 # from different capacities, and a block's scenarios are divided among tasks in shares.
 _VISIT = dict.fromkeys(["scenario", "share", "kind", "ledger_id", "block", "slot", "place", "next_place"], "bigint")
-_SERVED_VISIT = _VISIT | {"served_in": "int"} | dict.fromkeys(["capacity", "opening", "closing", "drawn"], "double")
+_BALANCES = dict.fromkeys(["capacity", "opening", "next_opening", "closing", "drawn"], "double")
+_SERVED_VISIT = _VISIT | {"served_in": "int"} | _BALANCES
 _AS_STATED = "-1L"
 
 _SHARED_LEDGER = Ledger("shared", ["kind", "ledger_id"], "stated", "opening")
@@ -51,6 +52,9 @@ _SHARED_LEDGER = Ledger("shared", ["kind", "ledger_id"], "stated", "opening")
 # A ledger has at most one visit per block, which bounds the partitions of this window.
 _ALONG_LEDGER = "PARTITION BY scenario, kind, ledger_id ORDER BY place"
 
+# A pass serves every visit that might not close as its successor opens, so its own rows show the first wrong guess.
+_FIRST_WRONG = "min(IF(closing <> next_opening, next_place, NULL))"
+
 
 def allocate_in_blocks(
     rows: DataFrame, keys: Sequence[str], rules: Rules, columns: Sequence[str], moves_only: bool
@@ -135,7 +139,7 @@ def _shared_visits(statements: DataFrame, keys: Sequence[str], also: str = "fals
 
 def _settle(packed: DataFrame, visits: DataFrame, rules: Rules) -> DataFrame:
     """Serve the blocks until every visit opens as the one before it closes, and return the visits as last served."""
-    unserved = {"served_in": "0", "opening": "capacity", "closing": "capacity", "drawn": "0D"}
+    unserved = dict.fromkeys(_BALANCES, "capacity") | {"served_in": "0", "drawn": "0D"}
     linked = derive(visits, next_place=f"lead(place) OVER ({_ALONG_LEDGER})", **unserved)
     # Sorted, so that a pass reads only the pages of its window.
     waiting = materialize(linked.selectExpr(*_SERVED_VISIT).sortWithinPartitions("place"))
@@ -152,9 +156,8 @@ def _settle(packed: DataFrame, visits: DataFrame, rules: Rules) -> DataFrame:
     while start < places:
         blocks = queue.where(f"place BETWEEN {start} AND {stop - 1}")
         passes.append(_serve(blocks, _window(waiting, carried, start, stop), rules, len(passes) + 1))
-        checked = _window(waiting, [*carried, (passes[-1], stop)], start, stop)
-        first_wrong = f"coalesce(min(IF(is_stale, place, NULL)), {stop})"
-        frontier, reach = checked.selectExpr(first_wrong, f"greatest(max(next_place), {stop - 1})").first()
+        first_wrong, last_reached = passes[-1].selectExpr(_FIRST_WRONG, "max(next_place)").first()
+        frontier, reach = first_wrong or stop, max(last_reached or 0, stop - 1)
         carried = [(served, last) for served, last in [*carried, (passes[-1], reach)] if last >= frontier]
 
         earned = _SERVES_PER_SETTLED * (frontier - start)
@@ -173,7 +176,8 @@ def _window(waiting: DataFrame, carried: Sequence[tuple[DataFrame, int]], start:
 
     Of the settled visits, only those that hand a balance into the window are read. Up to a ledger's
     first wrong opening, the guess is exact. From there on, blocks are assumed to draw what they drew
-    last time, from a balance that stops at zero.
+    last time, from a balance that stops at zero. A visit is stale unless it was served from its guess
+    and closed with the `next_guess`, that of its successor in the window.
     """
     inside = f"BETWEEN {start} AND {stop - 1}"
     visits = waiting.where(f"place {inside}")
@@ -187,7 +191,8 @@ def _window(waiting: DataFrame, carried: Sequence[tuple[DataFrame, int]], start:
     visits = derive(visits, expected=f"nanvl(handed_over + {drift}, handed_over)")
     guess = f"coalesce(expected - least(0D, min(expected) OVER ({_ALONG_LEDGER})), handed_over)"
     guessed = visits.selectExpr(*_SERVED_VISIT, f"{guess} AS guess").where(f"place {inside}")
-    return derive(guessed, is_stale="served_in = 0 OR guess <> opening")
+    linked = derive(guessed, next_guess=f"lead(guess) OVER ({_ALONG_LEDGER})")
+    return derive(linked, is_stale="served_in = 0 OR guess <> opening OR (next_guess <> closing) IS TRUE")
 
 
 def _as_last_served(visits: DataFrame) -> DataFrame:
@@ -199,7 +204,8 @@ def _as_last_served(visits: DataFrame) -> DataFrame:
 def _serve(blocks: DataFrame, window: DataFrame, rules: Rules, number: int) -> DataFrame:
     """Serve those of a window's blocks that are stale from their guesses, and store their visits."""
     shares = blocks.selectExpr("* EXCEPT (place, last_share)", "explode(sequence(0L, last_share)) AS share")
-    visits = window.selectExpr(*_VISIT, f"{number} AS served_in", "capacity", "guess AS opening", "is_stale")
+    openings = ["guess AS opening", "next_guess AS next_opening"]
+    visits = window.selectExpr(*_VISIT, f"{number} AS served_in", "capacity", *openings, "is_stale")
     return materialize(_per_block(shares, visits, partial(kernel.close, rules), ddl(_SERVED_VISIT)))
 
 
