@@ -154,6 +154,42 @@ def test_groups_that_share_a_block_or_no_ledger_are_served_as_if_whole(spark, li
     assert (allocated(uneven), allocated(apart)) == whole
 
 
+def served_in_turn(rows, names):
+    """Each row's amount by one plain loop. Of a ledger's stated values, the one that first appears last decides."""
+    stated, amounts = {}, []
+    for row in rows:
+        for name in names:
+            stated.setdefault((row["item"], name, row[name]), {})[row[f"{name}_units"]] = None
+    left = {account: list(values)[-1] for account, values in stated.items()}
+    for row in rows:
+        accounts = [(row["item"], name, row[name]) for name in names]
+        amounts.append(min(map(left.get, accounts)))
+        left.update({account: left[account] - amounts[-1] for account in accounts})
+    return amounts
+
+
+@pytest.mark.parametrize("sizes", [[240], [130, 60, 5]], ids=["one item", "three items"])
+def test_blocks_equal_a_plain_loop_where_ledgers_return_disagree_and_are_refilled(spark, limit_groups, sizes):
+    draw, counts = random.Random(len(sizes)), {"lot": 70, "sender": 12, "receiver": 5}
+
+    def statements(name):
+        number = draw.randrange(counts[name])
+        units = -0.7 if number % 9 == 8 else (300 + 7 * number) / counts[name]
+        return {name: number, f"{name}_units": units * draw.choice([1] * 8 + [0.3, 1.1])}
+
+    rows = [
+        {"item": item, "step": step} | statements("lot") | statements("sender") | statements("receiver")
+        for item, size in enumerate(sizes)
+        for step in range(size)
+    ]
+    limit_groups(20)
+    rules = Rules([Ledger(name, ["item", name], f"{name}_units", f"{name}_units") for name in counts], ["step"])
+    served = allocate(Groups.of(spark.createDataFrame(rows), ["item"]), rules, ["item", "step", MOVE_QTY])
+    expected = served_in_turn(rows, counts)
+    assert [row[MOVE_QTY] for row in sorted(served.collect())] == expected
+    assert min(expected) < 0 and expected.count(0) > 20 and sum(amount > 0 for amount in expected) > 20
+
+
 def test_a_task_replays_one_block_for_only_a_few_senders(spark, limit_groups, monkeypatch):
     deal, most_scenarios = block_allocation.deal_blocks, []
 
