@@ -13,6 +13,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 import lotflow
+from lotflow.functions.csv_fields import CsvDialect
 from lotflow.incremental.deliveries import Delivery, store_change_feed
 from lotflow.operators.candidates import CandidateOptions
 from lotflow.operators.moves import GUARDED, STANDARD
@@ -60,15 +61,18 @@ def _read_value(text: str, kind: type) -> object:
 
 
 def _parser() -> argparse.ArgumentParser:
-    inputs = argparse.ArgumentParser(add_help=False)
+    formats = argparse.ArgumentParser(add_help=False)
+    formats.add_argument("--input-format", choices=get_args(FileFormat), default="csv", help="default: csv")
+    formats.add_argument("--delimiter", default=",", help="the character between CSV fields (default: a comma)")
+    formats.add_argument("--escape", default='"', help="before a quote in a value: a quote (default) or a backslash")
+    inputs = argparse.ArgumentParser(add_help=False, parents=[formats])
     for extract in ExtractPaths._fields:
         inputs.add_argument(f"--{extract}", required=True, help=f"file, folder or pattern of the {extract} extract")
-    inputs.add_argument("--input-format", choices=get_args(FileFormat), default="csv", help="default: csv")
     inputs.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     inputs.add_argument("--lane-bonus", type=float, default=1.0, help="score for an active lane (default: 1)")
     inputs.add_argument("--one-lane-per-pair", action="store_true", help="count overlapping lane periods once")
     inputs.add_argument("--match-sku-source", action="store_true", help="keep SKU sources apart in the review sheet")
-    inputs.add_argument("--strict", action="store_true", help="fail on an unreadable lane date or cost")
+    inputs.add_argument("--strict", action="store_true", help="fail on a ragged CSV record, or an unreadable date or cost")
     inputs.add_argument("--resume", action="store_true", help="keep stages that finished with the same inputs")
     inputs.add_argument("--single-line-records", action="store_true", help="no value holds a line break")
     folder = argparse.ArgumentParser(add_help=False)
@@ -86,10 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("candidates", parents=[inputs, folder], help="first stage: store the candidate tables")
     commands.add_parser("moves", parents=[folder, rules], help="second stage: plan from the stored model table")
     commands.add_parser("sheet", parents=[folder, result], help="third stage: the review sheet of the stored tables")
-    changes = commands.add_parser("changes", help="compare two deliveries of the extracts, and store the change feed")
+    changes = commands.add_parser("changes", parents=[formats], help="store the change feed between two deliveries")
     for day, extract in product(("old", "new"), Delivery._fields):
         changes.add_argument(f"--{day}-{extract}", required=True, help=f"the {day} {extract} extract")
-    changes.add_argument("--input-format", choices=get_args(FileFormat), default="csv", help="default: csv")
     changes.add_argument("--feed", required=True, help="Parquet table to replace with the changes")
     commands.add_parser("jobs", help="list the ready-made jobs")
     job = commands.add_parser("job", parents=[result], help="run a ready-made job")
@@ -105,7 +108,7 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         return ready_made_jobs()[args.name](spark, args.data, **args.options)
     if args.command == "changes":
         old, new = Delivery(args.old_supply, args.old_demand), Delivery(args.new_supply, args.new_demand)
-        return store_change_feed(spark, old, new, args.feed, args.input_format)
+        return store_change_feed(spark, old, new, args.feed, args.input_format, args.dialect)
     if args.command == "moves":
         rules = GUARDED if args.clamp_negative else STANDARD
         return store_moves(spark, f"{args.folder}/model", f"{args.folder}/moves", rules)
@@ -121,6 +124,7 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         resume=args.resume,
         single_line_records=args.single_line_records,
         input_format=args.input_format,
+        dialect=args.dialect,
     )
     return run.execute() if args.command == "run" else run.store_candidates()
 
@@ -133,12 +137,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in ready_made_jobs().items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}", *(f"[{option}]" for option in job_options(job)))
         return
-    if args.command == "job":
-        settings = [*args.set, f"run_date={args.run_date}"] if args.run_date else args.set
-        try:
+    try:
+        if args.command == "job":
+            settings = [*args.set, f"run_date={args.run_date}"] if args.run_date else args.set
             args.options = read_job_options(ready_made_jobs()[args.name], settings)
-        except ValueError as error:
-            parser.error(str(error))
+        elif "delimiter" in args:
+            args.dialect = CsvDialect(args.delimiter, args.escape)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lotflow").setLevel(logging.INFO)
     spark = build_session(settings=dict(setting.split("=", 1) for setting in args.conf))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.functions.columns import derive, each, named, union_all
+from lotflow.functions.csv_fields import CsvDialect
 from lotflow.functions.parsing import conform
 from lotflow.operators.joins import join_nulls_equal
 from lotflow.schema import DEMAND_VALUES, LOT, POSITION, SUPPLY_VALUES
@@ -46,13 +47,18 @@ def compare_extracts(old: DataFrame, new: DataFrame, keys: Sequence[str], values
 
 
 def store_change_feed(
-    spark: SparkSession, old: Delivery, new: Delivery, path: str, file_format: FileFormat = "csv"
+    spark: SparkSession,
+    old: Delivery,
+    new: Delivery,
+    path: str,
+    file_format: FileFormat = "csv",
+    dialect: CsvDialect = CsvDialect(),
 ) -> DataFrame:
     """Replace the table at `path` with the changes of both extracts, told apart by `table_name`, and return it."""
 
     def changes(name: str, *paths: str) -> DataFrame:
         keys, values = _COMPARED[name]
-        readers = [open_extract(spark, extract, [*keys, *values], file_format) for extract in paths]
+        readers = [open_extract(spark, extract, [*keys, *values], file_format, dialect) for extract in paths]
         return derive(compare_extracts(*run_together(spark, *readers), keys, values), table_name=f"'{name}'")
 
     with short_lived_steps(spark):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotflow.functions.columns import derive, quoted
+from lotflow.functions.csv_fields import CsvDialect
 from lotflow.functions.parsing import conform, inferred_types, loses_meaning
 from lotflow.schema import (
     DEMAND_COLUMNS,
@@ -90,6 +91,8 @@ def read_csv(
     schema: StructType | str | None = None,
     infer_types: bool = False,
     single_line_records: bool = False,
+    dialect: CsvDialect = CsvDialect(),
+    strict: bool = False,
 ) -> DataFrame:
     """Parse CSV files that have a header row, once, and return the stored rows.
 
@@ -98,17 +101,18 @@ def read_csv(
     in more than case fail the job, rather than being read into the wrong columns.
 
     Values are the same at any file size, line breaks included. An empty field is null and `""` is the
-    empty string. Blank lines are skipped, missing fields are null and surplus ones ignored. A quote that
-    doesn't enclose a whole field is plain text. `single_line_records` promises that no value holds a
-    line break, which saves a pass over large files.
+    empty string. Blank lines are skipped, and bytes that aren't UTF-8 become U+FFFD. Missing fields are null
+    and surplus ones ignored, or either fails the job if `strict` is set. A quote that doesn't enclose a
+    whole field is plain text. `dialect` gives the delimiter and the way quotes are escaped.
+    `single_line_records` promises that no value holds a line break, which saves a pass over large files.
     """
-    found = CsvFiles.at(spark, path)
+    found = CsvFiles.at(spark, path, dialect)
     if schema is None:
-        rows = found.read(single_line_records)
+        rows = found.read(single_line_records, strict)
         types = inferred_types(rows) if infer_types else {}
     else:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        rows = replace(found, header=schema.names).read(single_line_records)
+        rows = replace(found, header=schema.names).read(single_line_records, strict)
         types = {field.name: field.dataType.simpleString() for field in schema}
     return _cast(rows, types)
 
@@ -143,19 +147,24 @@ def with_usual_types(extracts: Extracts) -> Extracts:
 
 
 def open_extract(
-    spark: SparkSession, path: str, required: Iterable[str], file_format: FileFormat = "csv", **csv_options: bool
+    spark: SparkSession,
+    path: str,
+    required: Iterable[str],
+    file_format: FileFormat = "csv",
+    dialect: CsvDialect = CsvDialect(),
+    **csv_options: bool,
 ) -> Callable[[], DataFrame]:
     """Check an extract's columns, and return a function that reads it under normalized names.
 
     Extra columns are kept, and those of a CSV file are text.
     """
-    found = CsvFiles.at(spark, path) if file_format == "csv" else read_table(spark, path)
+    found = CsvFiles.at(spark, path, dialect) if file_format == "csv" else read_table(spark, path)
     require_columns(list(map(_plain_name, found.columns)), required, f"the extract at {path}")
     return lambda: normalize_columns(found.read(**csv_options) if file_format == "csv" else found)
 
 
 def read_extracts(
-    spark: SparkSession, paths: ExtractPaths, file_format: FileFormat = "csv", **csv_options: bool
+    spark: SparkSession, paths: ExtractPaths, file_format: FileFormat = "csv", **csv_options: bool | CsvDialect
 ) -> Extracts:
     """All three extracts. Their columns are checked before any other work starts."""
     check = partial(open_extract, spark, file_format=file_format, **csv_options)

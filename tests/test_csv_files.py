@@ -9,8 +9,9 @@ from decimal import Decimal
 
 import pytest
 
+from lotflow.functions.csv_fields import CsvDialect
 from lotflow.session import with_settings
-from lotflow.sources import files
+from lotflow.sources import csv_files, files
 from lotflow.sources.csv_files import CsvFiles
 from lotflow.sources.extracts import read_csv
 
@@ -49,6 +50,27 @@ def plain_records(text):
             fields = []
 
 
+def backslashed_records(text, delimiter):
+    """The same for a text in which a backslash goes before a value's quotes and backslashes."""
+
+    def ends_field(at):
+        return text.startswith((delimiter, "\n", "\r\n"), at)
+
+    text, at, fields = text + "\n", 0, []
+    while at < len(text):
+        end, value = at + 1, ""
+        while text[at] == '"' and end < len(text) and text[end] != '"':
+            end += 2 if text[end : end + 2] in ('\\"', "\\\\") else 1
+            value += text[end - 1]
+        is_enclosed = text[at] == '"' and ends_field(end + 1)
+        end = end + 1 if is_enclosed else next(filter(ends_field, range(at, len(text))))
+        fields.append(value if is_enclosed else text[at:end] or None)
+        at = end + (2 if text[end] == "\r" else 1)
+        if text[end] != delimiter:
+            yield from [fields] if fields != [None] else []
+            fields = []
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_values_are_unchanged_at_any_split_size(spark, tmp_path, line_end):
     rows = [(str(number), VALUES[number % len(VALUES)], VALUES[number % 7]) for number in range(300)]
@@ -71,6 +93,57 @@ def test_any_jumble_of_quotes_reads_as_it_does_from_end_to_end(spark, tmp_path,
     assert bag(read_csv(split_every(spark, size, rows_per_batch), str(tmp_path))) == expected
 
 
+@pytest.mark.parametrize(("size", "delimiter"), [("61", "|"), ("97", "\t"), ("128m", "^")])
+def test_any_jumble_of_backslashes_reads_as_it_does_from_end_to_end(spark, tmp_path, size, delimiter):
+    draw, expected = random.Random(1), Counter()
+    for number, quotes in enumerate([1, 4, 12]):
+        weights = {'"': quotes, '"\n': quotes / 2, "\\": 5, '\\"': 3, delimiter: 10, "\n": 8, "\r\n": 3, "a,b": 12}
+        text = delimiter.join("abc") + "\n" + "".join(draw.choices(list(weights), weights.values(), k=600))
+        (tmp_path / f"{number}.csv").write_text(text, newline="")
+        expected.update((*fields, None, None)[:3] for fields in list(backslashed_records(text, delimiter))[1:])
+    assert bag(read_csv(split_every(spark, size, 3), str(tmp_path), dialect=CsvDialect(delimiter, "\\"))) == expected
+
+
+@pytest.mark.parametrize("size", ["300", "128m"])
+def test_files_that_spark_writes_by_default_read_back_unchanged(spark, tmp_path, size):
+    values = ['5" pipe, steel', '"', '""', "C:\\lots\\", "a,\\", '\\"', 'l1"\nl2\\\nl3', "\\\\,x", None, ""]
+    rows = [(value, str(number)) for number, value in enumerate(values * 10)]
+    spark.createDataFrame(rows, ['say "a"', "b"]).coalesce(1).write.csv(path := str(tmp_path / "lots"), header=True)
+    found = read_csv(split_every(spark, size), path, dialect=CsvDialect(escape="\\"), strict=True)
+    assert found.columns == ['say "a"', "b"] and bag(found) == Counter(rows)
+
+
+@pytest.mark.parametrize(("delimiter", "escape"), [("", '"'), (";;", '"'), ('"', '"'), ("\n", '"'), (",", "'")])
+def test_a_dialect_that_could_not_be_read_is_refused(delimiter, escape):
+    with pytest.raises(ValueError):
+        CsvDialect(delimiter, escape)
+
+
+@pytest.mark.parametrize("line_end", [b"\n", b"\r\n"])
+def test_a_byte_that_is_not_utf8_takes_no_neighbour_with_it(spark, tmp_path, line_end):
+    lines = ["a,b", "1,café", "2,cafés", "é,5", '"é",6', ""]
+    (tmp_path / "lots.csv").write_bytes(line_end.join(line.encode("latin-1") for line in lines))
+    expected = [("1", "caf\ufffd"), ("2", "caf\ufffds"), ("\ufffd", "5"), ("\ufffd", "6")]
+    assert bag(read_csv(spark, str(tmp_path))) == Counter(expected)
+
+
+@pytest.mark.parametrize("ragged", ["1", "1,2,3", '1,"' + "line\n" * 50 + '",3'], ids=["short", "long", "over borders"])
+def test_a_ragged_record_fails_only_a_strict_read(spark, tmp_path, ragged):
+    (tmp_path / "lots.csv").write_text(f"a,b\n1,\n\n{ragged}\n")
+    assert read_csv(split_every(spark, "100"), str(tmp_path)).count() == 2
+    with pytest.raises(Exception, match="doesn't have 2 fields: 1"):
+        read_csv(split_every(spark, "100"), str(tmp_path), strict=True)
+
+
+def test_two_stray_quotes_far_apart_fail_before_a_task_gathers_all_between_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_LONGEST_SPAN_BYTES", 5000)
+    (tmp_path / "lots.csv").write_text("a,b\n" + "1,plain\n" * 300 + '2,"open\n' + "1,plain\n" * 1000 + '3,pipe 5"\n')
+    with pytest.raises(Exception, match="within 1000 bytes from byte 2000, stays open for over 5000 bytes"):
+        read_csv(split_every(spark, "1000"), str(tmp_path))
+    found = read_csv(split_every(spark, "1000"), str(tmp_path), single_line_records=True)
+    assert bag(found) == {("1", "plain"): 1300, ("2", '"open'): 1, ("3", 'pipe 5"'): 1}
+
+
 def test_a_file_with_stray_quotes_is_read_by_many_tasks_and_loses_no_row(spark, tmp_path):
     odd = {'1,5" pipe,x': '5" pipe', '1,"never closed,x': '"never closed', '1,"5" pipe,x': '"5" pipe'}
     odd['1,"a\nb",x'] = "a\nb"

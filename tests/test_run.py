@@ -215,6 +215,20 @@ def test_the_command_line_runs_stage_by_stage(spark, run, tmp_path):
     assert read_table(spark, str(tmp_path / "sheet")).count() == 4
 
 
+def test_the_command_line_reads_another_dialect_and_a_strict_run_refuses_the_wrong_one(spark, run, tmp_path):
+    given = extracts(spark, [lot("A", '5" pipe; steel', units=4)], [need("B")], [lane("A", "B")])
+    options = ["run", "--strict", "--delimiter=;", "--run-date=2025-06-30", f"--folder={run.folder}"]
+    for (name, rows), columns in zip(given._asdict().items(), EXTRACT_TABLES.values()):
+        whole = rows.selectExpr(*(each if each in rows.columns else f"string(NULL) AS {each}" for each in columns))
+        whole.coalesce(1).write.csv(f"{tmp_path}/{name}", header=True, sep=";")
+        options.append(f"--{name}={tmp_path}/{name}")
+    with pytest.raises(Exception, match=r"doesn't have \d+ fields"):
+        cli.main(options)
+    cli.main([*options, "--escape=\\"])
+    moves = read_table(spark, run.path("moves")).collect()
+    assert [(move.lot_number, move[MOVE_QTY]) for move in moves] == [('5" pipe; steel', 4)]
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "plan_moves_guarded" in capsys.readouterr().out
