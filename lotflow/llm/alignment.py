@@ -20,15 +20,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lotflow.functions.columns import derive, literal, union_all
 from lotflow.kernels.batches import group_slices
 from lotflow.llm.splicing import PLACE, Chunking, Tokens, describe_chunks, divide_by_length
-from lotflow.llm.tokens import DEFAULT_PIECE_MODEL, DEFAULT_TOKENIZER, Vocabulary, read_model
+from lotflow.llm.tokens import DEFAULT_PIECE_MODEL, DEFAULT_TOKENIZER, SHARED_BYTES, Vocabulary, read_model
 from lotflow.llm.words import text_chunks
 from lotflow.operators.groups import map_groups
 from lotflow.operators.joins import join_summary
 from lotflow.sources.scratch import materialize
 
-# Ordinary texts are encoded about this many bytes at a time, so that they have most of their words in common.
-_SHARED_BYTES = 1 << 22
-
 _NUMBERS = pa.list_(pa.int32())
 
 # Groups that follow each other from byte `start` on. Group i ends after `a_ends[i]` and `b_ends[i]` of the ids.
@@ -156,7 +153,7 @@ def _common_ends(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
 
 def _align_whole(models: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     vocabularies = _load(models)
-    for rows in text_chunks(batches, size=_SHARED_BYTES):
+    for rows in text_chunks(batches, size=SHARED_BYTES):
         tokens = ([Tokens.of(each, ids) for ids in each.encode_many(rows["text"])] for each in vocabularies)
         runs = pa.RecordBatch.from_pylist([_run(0, a.ids, b.ids, *_common_ends(a, b)) for a, b in zip(*tokens)], _RUN)
         yield runs.add_column(0, "doc_id", rows["doc_id"])

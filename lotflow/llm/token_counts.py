@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from lotflow.functions.columns import each, literal
 from lotflow.llm.corpus import READABLE_TEXT
 from lotflow.llm.splicing import Chunking, describe_chunks, divide_by_length
-from lotflow.llm.tokens import DEFAULT_PIECE_MODEL, Vocabulary, read_model
+from lotflow.llm.tokens import DEFAULT_PIECE_MODEL, SHARED_BYTES, Vocabulary, read_model
 from lotflow.llm.words import text_chunks
 from lotflow.sources.scratch import materialize_last
 
@@ -51,7 +51,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, chunking: C
 
 
 def _count(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode = Vocabulary.of(model.value).encode
-    for rows in text_chunks(batches):
-        counts = pa.array([len(encode(text)) for text in rows["text"].to_pylist()], pa.int64())
+    vocabulary = Vocabulary.of(model.value)
+    for rows in text_chunks(batches, size=SHARED_BYTES):
+        counts = pa.array(map(len, vocabulary.encode_many(rows["text"])), pa.int64())
         yield rows.drop_columns("text").append_column("n_tokens", counts)

@@ -17,6 +17,9 @@ from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER, DEFAULT_PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
+# `encode_many` is best given about this many bytes at a time, so that the texts have most of their words in common.
+SHARED_BYTES = 1 << 22
+
 # How SentencePiece writes a space. In a text, it can't tell this character from one.
 _PIECE_SPACE = "\u2581"
 
@@ -77,7 +80,7 @@ class Vocabulary:
 
     def encode_many(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. Where a text's tokens are those of its words, each distinct word is encoded once."""
-        if not (self.lead and self.keeps_words_apart):
+        if not (len(texts) and self.lead and self.keeps_words_apart):
             return list(map(self.encode, texts.to_pylist()))
         words, bounds, tails = _split_words(texts)
         coded = words.dictionary_encode()

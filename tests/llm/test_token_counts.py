@@ -64,7 +64,7 @@ def test_chunks_with_different_overlaps_can_be_spliced(name, stretches, chunk_by
 
 @pytest.mark.parametrize(("name", "space"), list(zip(NAMES, ["", " "], strict=True)))
 @settings(deadline=None, max_examples=1000)
-@given(st.lists(st.text(" ab's1.\n\t\x1c\x85\xa0\u3000éü😀"), min_size=1, max_size=4))
+@given(st.lists(st.text(" ab's1.\n\t\x1c\x85\xa0\u3000éü😀"), max_size=4))
 def test_encoding_word_by_word_changes_no_token(name, space, texts):
     found = VOCABULARIES[name].spaced().encode_many(pa.array(texts))
     assert [ids.tolist() for ids in found] == [LIBRARY[name](text and space + text) for text in texts]
