@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--lane-bonus", type=float, default=1.0, help="score for an active lane (default: 1)")
     inputs.add_argument("--one-lane-per-pair", action="store_true", help="count overlapping lane periods once")
     inputs.add_argument("--match-sku-source", action="store_true", help="keep SKU sources apart in the review sheet")
-    inputs.add_argument("--strict", action="store_true", help="fail on a ragged CSV record, or an unreadable date or cost")
+    inputs.add_argument("--strict", action="store_true", help="fail on a ragged record or an unreadable date or cost")
     inputs.add_argument("--resume", action="store_true", help="keep stages that finished with the same inputs")
     inputs.add_argument("--single-line-records", action="store_true", help="no value holds a line break")
     folder = argparse.ArgumentParser(add_help=False)
