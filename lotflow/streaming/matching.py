@@ -11,7 +11,6 @@ from lotflow.functions.columns import derive
 from lotflow.operators.candidates import CandidateOptions, candidate_builder, model_table, prepare_lots, prepare_needs
 from lotflow.operators.joins import look_up
 from lotflow.schema import DEMAND_VALUES, ITEM, POSITION
-from lotflow.session import task_count
 from lotflow.sources.keyed_table import KeyedTable
 from lotflow.sources.scratch import materialize, new_folder
 from lotflow.sources.tables import EXTRACT_DATE, load
@@ -107,10 +106,11 @@ def append_matches(
 ) -> DataStreamWriter:
     """Add each match of `match_offers_and_asks`, which takes the `options`, to `matches` once.
 
-    By default a busy slot gets a third of the tasks. The stream's state depends on that number, so
-    the table remembers the first one.
+    Time slots already spread a busy item over the tasks. Every further salt keeps another copy of each
+    ask of every item, so there is one unless more are asked for. The stream's state depends on that
+    number, so the table remembers the first one.
     """
-    salts = int(matches.setting("salts", str(options.pop("salts", 1 + task_count(matches.spark) // 3))))
+    salts = int(matches.setting("salts", str(options.pop("salts", 1))))
     return table_sink(match_offers_and_asks(supply_changes, demand_changes, salts, **options), matches)
 
 

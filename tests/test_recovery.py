@@ -179,6 +179,22 @@ def test_a_watermark_that_covers_the_delays_changes_no_match(spark, awkward_dir,
     assert_same_rows(matches.read(), awkward_sql.table("stream_supply_need_matches"))
 
 
+def test_the_state_of_a_match_does_not_grow_with_the_number_of_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 9)
+    change = {"change_id": 1, "change_type": "upsert", "changed_at": RUN_START, "received_at": RUN_START}
+    feeds = {"supply_changes": lot("A", units=None, days=None, unit_cost_pmar_amount=None), "demand_changes": need("B")}
+    for name, row in feeds.items():
+        table(session, name, [row | change]).write.parquet(f"{tmp_path}/{name}")
+    matches = KeyedTable(session, f"{tmp_path}/matches")
+    job = append_matches(*(read_inbox(session, f"{tmp_path}/{name}", name) for name in feeds), matches)
+    running = job.option("checkpointLocation", f"{tmp_path}/progress").trigger(availableNow=True).start()
+    running.awaitTermination()
+    assert matches.read().count() == 1
+    # Both identifiers, the offer in its slot, and the ask in the two slots that it reaches.
+    assert sum(operator.numRowsTotal for operator in running.lastProgress.stateOperators) == 5
+
+
 @pytest.mark.parametrize("repeats_within", [None, "60 days"])
 def test_rows_delivered_again_around_a_crash_count_once(spark, awkward_dir, awkward_sql, tmp_path, repeats_within):
     weeks = FailingTable(spark, f"{tmp_path}/weeks", POSITION_WEEK)
