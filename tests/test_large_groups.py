@@ -16,6 +16,7 @@ from lotflow.operators.candidates import CandidateOptions, build_model, planning
 from lotflow.operators.fan_out import fan_out_join
 from lotflow.operators.groups import Groups, in_blocks
 from lotflow.operators.moves import GUARDED, STANDARD, allocate_candidates, choose_moves
+from lotflow.plans.freight import consolidate_shipments
 from lotflow.plans.scenarios import outage_impact
 from lotflow.operators.scans import exact_median, last_before, max_before, min_before, scan, scan_table, sum_before
 from lotflow.schema import MOVE_KEY, MOVE_QTY
@@ -53,6 +54,19 @@ def test_allocating_in_blocks_is_exact_to_the_last_bit(spark, limit_groups, rule
     assert sum(row[MOVE_QTY] > 0 for row in whole) > 20
 
 
+def assert_same_in_blocks(spark, limit_groups, plan):
+    """Compare a plan of one scarce item with the same plan when that item counts as large."""
+    lots = [lot("AB"[place % 2], f"L{place}", units=3, days=place) for place in range(8)]
+    given = extracts(spark, lots, [need("C", 1.0, score=3.0), need("D", 20.0, score=2.0), need("E", 20.0)])
+    whole = sorted(plan(given).collect())
+    limit_groups(7)
+    assert whole and sorted(plan(given).collect()) == whole
+
+
+def test_thin_routes_of_a_large_item_are_closed(spark, limit_groups):
+    assert_same_in_blocks(spark, limit_groups, lambda given: consolidate_shipments(given, RUN_DATE, 5.0))
+
+
 def test_a_mass_of_identical_rows_is_cut_into_bounded_blocks_on_several_tasks(spark, limit_groups):
     limit_groups(100)
     blocks = in_blocks(spark.range(0, 3000, 1, 6).selectExpr("7 AS key"), ["key"])
