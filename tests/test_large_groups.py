@@ -17,6 +17,7 @@ from lotflow.operators.fan_out import fan_out_join
 from lotflow.operators.groups import Groups, in_blocks
 from lotflow.operators.moves import GUARDED, STANDARD, allocate_candidates, choose_moves
 from lotflow.plans.freight import consolidate_shipments
+from lotflow.plans.rationing import ration_scarce_items
 from lotflow.plans.scenarios import outage_impact
 from lotflow.operators.scans import exact_median, last_before, max_before, min_before, scan, scan_table, sum_before
 from lotflow.schema import MOVE_KEY, MOVE_QTY
@@ -67,6 +68,10 @@ def test_thin_routes_of_a_large_item_are_closed(spark, limit_groups):
     assert_same_in_blocks(spark, limit_groups, lambda given: consolidate_shipments(given, RUN_DATE, 5.0))
 
 
+def test_a_large_item_is_rationed(spark, limit_groups):
+    assert_same_in_blocks(spark, limit_groups, lambda given: ration_scarce_items(given, RUN_DATE))
+
+
 def test_a_mass_of_identical_rows_is_cut_into_bounded_blocks_on_several_tasks(spark, limit_groups):
     limit_groups(100)
     blocks = in_blocks(spark.range(0, 3000, 1, 6).selectExpr("7 AS key"), ["key"])
