@@ -16,6 +16,7 @@ from lotflow.operators.candidates import CandidateOptions, build_model, planning
 from lotflow.operators.fan_out import fan_out_join
 from lotflow.operators.groups import Groups, in_blocks
 from lotflow.operators.moves import GUARDED, STANDARD, allocate_candidates, choose_moves
+from lotflow.plans.docks import share_docks
 from lotflow.plans.freight import consolidate_shipments
 from lotflow.plans.rationing import ration_scarce_items
 from lotflow.plans.scenarios import outage_impact
@@ -72,6 +73,11 @@ def test_a_large_item_is_rationed(spark, limit_groups):
     assert_same_in_blocks(spark, limit_groups, lambda given: ration_scarce_items(given, RUN_DATE))
 
 
+def test_a_large_item_keeps_to_the_dock_limits(spark, limit_groups):
+    limits = spark.createDataFrame([("A", 4)], "branch_code string, dock_limit int")
+    assert_same_in_blocks(spark, limit_groups, lambda given: share_docks(given, limits, RUN_DATE))
+
+
 def test_a_mass_of_identical_rows_is_cut_into_bounded_blocks_on_several_tasks(spark, limit_groups):
     limit_groups(100)
     blocks = in_blocks(spark.range(0, 3000, 1, 6).selectExpr("7 AS key"), ["key"])
