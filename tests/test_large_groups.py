@@ -1,20 +1,23 @@
 """Large groups are really divided among tasks, and give the same results as small ones."""
 
 import logging
+import math
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 from statistics import median
 
 import pytest
 
-from lotflow.functions.columns import derive
+from lotflow.functions.columns import derive, sort_keys
+from lotflow.kernels.batches import sort_groups
 from lotflow.kernels.ledgers import RANK, Ledger, Rules
 from lotflow.operators import block_allocation
 from lotflow.operators.allocation import allocate
 from lotflow.operators.candidates import CandidateOptions, build_model, planning_model
 from lotflow.operators.fan_out import fan_out_join
-from lotflow.operators.groups import Groups, in_blocks
+from lotflow.operators.groups import Groups, in_blocks, map_groups
 from lotflow.operators.moves import GUARDED, STANDARD, allocate_candidates, choose_moves
 from lotflow.plans.docks import share_docks
 from lotflow.plans.freight import consolidate_shipments
@@ -78,6 +81,19 @@ def test_a_large_item_keeps_to_the_dock_limits(spark, limit_groups):
     assert_same_in_blocks(spark, limit_groups, lambda given: share_docks(given, limits, RUN_DATE))
 
 
+@pytest.mark.parametrize("order", [["number desc", "text", "id"], ["number", "text desc", "id"]])
+def test_small_groups_are_ordered_as_spark_orders_large_ones(spark, order):
+    numbers = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.5]
+    values = list(product([None, 1], numbers, [None, "", "a", "Z", "\uffee", "\U0001f600"]))
+    random.Random(3).shuffle(values)
+    schema = "id int, key int, number double, text string"
+    rows = spark.createDataFrame([(place, *row) for place, row in enumerate(values)], schema)
+    unread = ["number", "text"]
+    ordered = map_groups(rows, ["key"], lambda groups: sort_groups(groups, ["key"], order, unread), "id int, key int")
+    expected = rows.sort("key", *sort_keys(order)).select("id", "key").collect()
+    assert sorted(ordered.collect(), key=lambda row: row.key or 0) == expected
+
+
 def test_a_mass_of_identical_rows_is_cut_into_bounded_blocks_on_several_tasks(spark, limit_groups):
     limit_groups(100)
     blocks = in_blocks(spark.range(0, 3000, 1, 6).selectExpr("7 AS key"), ["key"])

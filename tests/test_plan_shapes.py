@@ -52,6 +52,12 @@ def test_candidates_are_never_shuffled_while_the_lanes_are_small(spark, small_di
     assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
 
 
+def test_candidates_stream_from_their_join_without_being_sorted_by_the_task(spark, plan_of):
+    given = extracts(spark, [lot("A")], [need("B")], [lane("A", "B")])
+    plan = plan_of(guarded_moves(given._replace(demand=given.demand.hint("merge")), RUN_DATE))
+    assert "Sort [" not in plan[: plan.index("SortMergeJoin")]
+
+
 @pytest.fixture
 def skewed(large):
     """Rows of which one key holds a third, in a session where that is more than a task should get."""
