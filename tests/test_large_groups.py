@@ -25,6 +25,7 @@ from lotflow.plans.rationing import ration_scarce_items
 from lotflow.plans.scenarios import outage_impact
 from lotflow.operators.scans import exact_median, last_before, max_before, min_before, scan, scan_table, sum_before
 from lotflow.schema import MOVE_KEY, MOVE_QTY
+from lotflow.session import MAX_GROUP_ROWS, SHUFFLE_PARTITIONS, with_settings
 from tests.samples import RUN_DATE, extracts, lane, lot, need
 
 
@@ -175,6 +176,15 @@ def test_rows_written_grow_linearly_although_each_pass_settles_one_block(spark,
     assert many_per_block < 1.5 * few_per_block and largest_pass <= 20
 
 
+def test_passes_follow_the_size_of_the_group_and_not_the_number_of_shuffle_partitions(spark, written):
+    session = with_settings(spark, {SHUFFLE_PARTITIONS: "40", MAX_GROUP_ROWS: "100"})
+    moves = choose_moves(planning_model(chain_of_senders(session, 12), RUN_DATE), GUARDED).collect()
+    assert sorted((row.source_branch, row.destination_branch) for row in moves) == [
+        (f"S{place:02}", f"R{place:02}") for place in range(12)
+    ]
+    assert 0 < len(written[1:]) <= spark.sparkContext.defaultParallelism
+
+
 def test_blocks_after_the_needs_are_met_are_served_once_in_a_few_passes(spark, limit_groups, written):
     limit_groups(10)
     lots = [lot(f"S{place % 7}", f"L{place}", units=0.1, days=place) for place in range(500)]
