@@ -15,7 +15,6 @@ from lotflow.operators.capacities import resolve_capacities
 from lotflow.plans.standard import load_model, ranked_candidates
 from lotflow.schema import ITEM, LANE, LOT, MOVE_KEY, SUPPLY_VALUES
 from lotflow.sources.extracts import EXTRACT_TABLES, load_extracts
-from lotflow.sources.scratch import materialize
 from lotflow.sources.tables import EXTRACT_DATE, load, load_as_delivered
 
 _PAIR = [*ITEM, "source_branch_code", "source_lot_number", "source_inventory_location_code", "destination_branch_code"]
@@ -137,14 +136,13 @@ def chosen_candidates(spark: SparkSession, data_dir: str, run_date: date = EXTRA
 
 def candidates_with_moves(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
     """The analysis table with each candidate's move beside it."""
-    scored = candidates.build_candidates(load_extracts(spark, data_dir), CandidateOptions(run_date))
-    plan = materialize(moves.choose_moves(scored.map(candidates.model_table)))
-    return report.attach_moves(candidates.analysis_table(scored.rows()), plan)
+    return report.attached_of_extracts(load_extracts(spark, data_dir), run_date)
 
 
 def candidates_with_move_counts(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
     """The same rows, with the number of moves of their SKU and sender."""
-    return report.with_move_count(candidates_with_moves(spark, data_dir, run_date))
+    attached = report.attached_of_extracts(load_extracts(spark, data_dir), run_date, for_counting=True)
+    return report.with_move_count(attached)
 
 
 def move_report(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:

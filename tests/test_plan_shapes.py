@@ -8,6 +8,7 @@ import pytest
 
 from lotflow.operators.candidates import planning_model
 from lotflow.operators.joins import join_summary, sharing_keys
+from lotflow.plans import steps
 from lotflow.plans.standard import guarded_moves, ranked_candidates
 from lotflow.reports.orders import with_order_lanes
 from lotflow.reports.plan_value import top_moves_per_branch
@@ -19,7 +20,7 @@ from lotflow.sources.extracts import load_extracts
 from lotflow.sources.scratch import materialize, materialize_last, release, shared_folder, short_lived_steps
 from lotflow.sources.tables import load
 from lotflow.streaming.runner import thin_copies
-from tests.samples import RUN_DATE, extracts, lane, lot, need, table
+from tests.samples import RUN_DATE, extracts, lane, lot, need, table, write_tables
 
 
 @pytest.fixture
@@ -58,6 +59,21 @@ def test_candidates_stream_from_their_join_without_being_sorted_by_the_task(spar
     assert "Sort [" not in plan[: plan.index("SortMergeJoin")]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        steps.candidates_with_move_counts,
+    ],
+)
+def test_wide_candidates_are_joined_to_nothing_but_their_lanes(large, tmp_path, plan_of, job):
+    data_dir = write_tables(tmp_path, supply_lots=[lot("A")], branch_demand=[need("B", 4.0), need("C"), need("D")])
+    sheet = job(large, data_dir)
+    pair_joins = re.findall(r"Join \[[^]]*destination_branch_code.*", plan_of(sheet))
+    assert len(pair_joins) == 1 and "to_branch" in pair_joins[0]
+    shown = {row.destination_branch_code: row.optimized_move_qty for row in sheet.collect()}
+    assert shown == {"B": 4, "C": 6, "D": None}
+
+
 @pytest.fixture
 def skewed(large):
     """Rows of which one key holds a third, in a session where that is more than a task should get."""
