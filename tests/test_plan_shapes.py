@@ -62,6 +62,7 @@ def test_candidates_stream_from_their_join_without_being_sorted_by_the_task(spar
 @pytest.mark.parametrize(
     "job",
     [
+        steps.candidates_with_moves,
         steps.candidates_with_move_counts,
     ],
 )
