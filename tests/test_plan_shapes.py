@@ -64,6 +64,7 @@ def test_candidates_stream_from_their_join_without_being_sorted_by_the_task(spar
     [
         steps.candidates_with_moves,
         steps.candidates_with_move_counts,
+        steps.move_report,
     ],
 )
 def test_wide_candidates_are_joined_to_nothing_but_their_lanes(large, tmp_path, plan_of, job):
