@@ -14,6 +14,7 @@ from lotflow.operators.joins import join_summary
 from lotflow.operators.remainders import AS_RANKED, carried_ledger, serve_candidates, usable_candidates
 from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, ROUTE
 from lotflow.sources.extracts import Extracts, load_extracts
+from lotflow.sources.scratch import materialize, release
 from lotflow.sources.tables import EXTRACT_DATE
 
 _BY_ROUTE = replace(AS_RANKED, ledgers=[AS_RANKED.ledgers[0], carried_ledger("route", [*ITEM, *ROUTE])])
@@ -40,7 +41,9 @@ def ration_scarce_items(extracts: Extracts, run_date: date) -> DataFrame:
     )
     schema = routes.selectExpr(*ITEM, *ROUTE, "need AS route_capacity", "need AS ration").schema
     shares = map_groups(routes, ITEM, share_items, schema, [RANK])
-    routed = join_summary(candidates.drop(MOVE_QTY), shares, [*ITEM, *ROUTE])
+    # Serving reads its rows up to four times, and would repeat the join for each.
+    routed = materialize(join_summary(candidates.drop(MOVE_QTY), shares, [*ITEM, *ROUTE]))
+    release(candidates)
     return serve_candidates(routed, _BY_ROUTE).select(*MOVE_KEY, MOVE_QTY, "ration")
 
 

@@ -9,6 +9,7 @@ import pytest
 from lotflow.operators.candidates import planning_model
 from lotflow.operators.joins import join_summary, sharing_keys
 from lotflow.plans import steps
+from lotflow.plans.rationing import ration_scarce_items
 from lotflow.plans.standard import guarded_moves, ranked_candidates
 from lotflow.reports.orders import with_order_lanes
 from lotflow.reports.plan_value import top_moves_per_branch
@@ -76,6 +77,12 @@ def test_wide_candidates_are_joined_to_nothing_but_their_lanes(large, tmp_path,
     assert shown == {"B": 4, "C": 6, "D": None}
 
 
+def test_rations_are_served_from_stored_candidates_without_joining_them_again(large, plan_of):
+    moves = ration_scarce_items(extracts(large, [lot("A")], [need("B"), need("C")]), RUN_DATE)
+    assert "Join" not in plan_of(moves)
+    assert {row.destination_branch: row.optimized_move_qty for row in moves.collect()} == {"B": 5, "C": 5}
+
+
 @pytest.fixture
 def skewed(large):
     """Rows of which one key holds a third, in a session where that is more than a task should get."""
