@@ -1,15 +1,17 @@
 """Planning in several passes: candidates that carry what their lot, sender and receiver still have."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lotflow.functions.columns import derive, named, union_all
+from lotflow.functions.columns import derive, named
 from lotflow.kernels.ledgers import RANK, Ledger, Rules
 from lotflow.operators.allocation import allocate
 from lotflow.operators.groups import Groups
 from lotflow.operators.moves import GUARDED, allocate_candidates
 from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, QTY_TOLERANCE
+from lotflow.session import run_together
 from lotflow.sources.scratch import materialize, materialize_last
 
 
@@ -39,13 +41,10 @@ def left_after(candidates: DataFrame, moves: DataFrame, ledgers: Sequence[Ledger
     """The stored candidates that can still take something once the stored `moves` are charged to their ledgers."""
 
     def lowered() -> DataFrame:
-        totals = (
-            moves.groupBy(*ledger.keys).agg(*named(kind=f"'{ledger.name}'", drawn=f"sum({MOVE_QTY})"))
-            for ledger in ledgers
-        )
-        rows, draws = candidates, materialize(union_all(totals))
-        for ledger in ledgers:
-            own = draws.where(f"kind = '{ledger.name}'").select(*ledger.keys, "drawn")
+        totals = (moves.groupBy(*ledger.keys).agg(*named(drawn=f"sum({MOVE_QTY})")) for ledger in ledgers)
+        # Each kind is stored apart, so that Spark sees which are small enough to join without a shuffle.
+        rows, draws = candidates, run_together(moves.sparkSession, *(partial(materialize, each) for each in totals))
+        for ledger, own in zip(ledgers, draws):
             left = f"nanvl({ledger.stated} - coalesce(drawn, 0), 0)"
             rows = derive(rows.join(own, list(ledger.keys), "left"), **{ledger.stated: left}).drop("drawn")
             rows = rows.where(f"{ledger.stated} > {QTY_TOLERANCE}")

@@ -15,6 +15,7 @@ from lotflow.kernels.ledgers import RANK
 from lotflow.operators.candidates import planning_model, prepare_lots
 from lotflow.operators.groups import Groups
 from lotflow.operators.joins import join_summary, sharing_keys
+from lotflow.operators.moves import positive_moves
 from lotflow.operators.remainders import AS_RANKED, carried_ledger, left_after, serve_candidates, usable_candidates
 from lotflow.operators.scans import scan, sum_before
 from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, POSITION
@@ -39,11 +40,13 @@ def share_docks(extracts: Extracts, dock_limits: DataFrame, run_date: date) -> D
     lots = join_summary(join_summary(lots, values, ITEM, "left"), docks, ["branch_code"], "left")
     carried = ["source_unit_value AS unit_value", "coalesce(source_dock_limit, double('inf')) AS dock_limit"]
     model = planning_model(Extracts(lots, demand, lanes), run_date, carried)
-    stored = usable_candidates(model, "unit_value", "dock_limit")
+    stored = usable_candidates(model, "unit_value", "dock_limit", MOVE_QTY)
     candidates, passes = derive(stored, dock_capacity="greatest(dock_limit, 0D)"), []
     while not passes or not candidates.isEmpty():
-        passes.append(_load_docks(materialize(serve_candidates(candidates))))
-        unserved = sharing_keys(candidates, passes[-1].where(f"{MOVE_QTY} < asked_qty"), ITEM)
+        # Finding the usable candidates has already served them once.
+        proposed = serve_candidates(candidates) if passes else positive_moves(candidates)
+        passes.append(_load_docks(materialize(proposed)))
+        unserved = sharing_keys(candidates.drop(MOVE_QTY), passes[-1].where(f"{MOVE_QTY} < asked_qty"), ITEM)
         candidates = left_after(unserved, passes[-1], _LEDGERS)
         release(stored)
         stored = candidates

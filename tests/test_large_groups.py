@@ -19,13 +19,14 @@ from lotflow.operators.candidates import CandidateOptions, build_model, planning
 from lotflow.operators.fan_out import fan_out_join
 from lotflow.operators.groups import Groups, in_blocks, map_groups
 from lotflow.operators.moves import GUARDED, STANDARD, allocate_candidates, choose_moves
+from lotflow.plans import docks
 from lotflow.plans.docks import share_docks
 from lotflow.plans.freight import consolidate_shipments
 from lotflow.plans.rationing import ration_scarce_items
 from lotflow.plans.scenarios import outage_impact
 from lotflow.operators.scans import exact_median, last_before, max_before, min_before, scan, scan_table, sum_before
 from lotflow.schema import MOVE_KEY, MOVE_QTY
-from lotflow.session import MAX_GROUP_ROWS, SHUFFLE_PARTITIONS, with_settings
+from lotflow.session import MAX_GROUP_ROWS, SHUFFLE_PARTITIONS, sized_for, with_settings
 from tests.samples import RUN_DATE, extracts, lane, lot, need
 
 
@@ -82,6 +83,24 @@ def test_a_large_item_keeps_to_the_dock_limits(spark, limit_groups):
     assert_same_in_blocks(spark, limit_groups, lambda given: share_docks(given, limits, RUN_DATE))
 
 
+def test_candidates_are_served_only_once_while_the_docks_have_room(spark, monkeypatch):
+    monkeypatch.setattr(docks, "serve_candidates", lambda _: pytest.fail("served again"))
+    limits = spark.createDataFrame([("A", 50)], "branch_code string, dock_limit int")
+    moves = share_docks(extracts(spark, [lot("A")], [need("B", 4.0), need("C")]), limits, RUN_DATE).collect()
+    assert sorted((row.destination_branch, row[MOVE_QTY], row.dock_left) for row in moves) == [
+        ("B", 4, 46),
+        ("C", 6, 40),
+    ]
+
+
+def test_repeated_passes_share_one_smaller_session_until_a_setting_changes(spark):
+    session = with_settings(spark, {SHUFFLE_PARTITIONS: "40", MAX_GROUP_ROWS: "100"})
+    assert sized_for(session, 150) is sized_for(session, 120) is not session
+    session.conf.set(MAX_GROUP_ROWS, "90")
+    assert sized_for(session, 150).conf.get(MAX_GROUP_ROWS) == "90"
+    assert sized_for(session, 900).conf.get(SHUFFLE_PARTITIONS) == "10"
+
+
 @pytest.mark.parametrize("order", [["number desc", "text", "id"], ["number", "text desc", "id"]])
 def test_small_groups_are_ordered_as_spark_orders_large_ones(spark, order):
     numbers = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.5]
