@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from lotflow.operators.candidates import planning_model
+from lotflow.operators.groups import map_bundled
 from lotflow.operators.joins import join_summary, sharing_keys
 from lotflow.plans import steps
 from lotflow.plans.rationing import ration_scarce_items
@@ -48,6 +49,19 @@ def test_planning_reads_only_its_columns_and_calls_python_once(large, small_dir,
     assert "IsNotNull(sku_number)" in plan
 
 
+def test_candidates_reach_python_in_four_columns(spark, plan_of):
+    plan = plan_of(guarded_moves(extracts(spark, [lot("A")], [need("B")]), RUN_DATE))
+    assert re.search(r"MapInArrow .*?\((.*?)\)#", plan)[1].count("#") == 4
+
+
+@pytest.mark.parametrize("width", [1, 3, 6])
+def test_bundled_columns_arrive_unchanged(spark, width):
+    values = [("a", 1.5, 1, "", None, True), (None, None, None, None, None, None), ("", -0.0, 2, "é", 1e999, False)]
+    rows = spark.createDataFrame(values * 3, "a string, b double, c bigint, d string, e double, f boolean")
+    rows = rows.select(rows.columns[:width])
+    assert repr(map_bundled(rows, iter, rows.schema).collect()) == repr(rows.collect())
+
+
 def test_candidates_are_never_shuffled_while_the_lanes_are_small(spark, small_dir, plan_of):
     given = load_extracts(spark, small_dir)
     plan = plan_of(guarded_moves(given._replace(demand=given.demand.hint("merge")), RUN_DATE))
