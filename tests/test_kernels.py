@@ -1,5 +1,6 @@
 """Properties of the in-task kernels, on generated inputs. No Spark session is needed."""
 
+import sys
 from itertools import pairwise, product
 
 import numpy as np
@@ -50,6 +51,42 @@ def test_serving_overdraws_nothing_and_leaves_no_row_able_to_take_more(rows, cap
     assert (closing[slots].min(axis=0) == 0).all()
 
 
+def lines_run(action):
+    """What `action` returns, and how many lines of Python it took."""
+    events, earlier = [], sys.gettrace()
+
+    def note(frame, event, argument):
+        events.append(event)
+        return note
+
+    sys.settrace(note)
+    try:
+        return action(), events.count("line")
+    finally:
+        sys.settrace(earlier)
+
+
+def test_rows_that_take_nothing_cost_no_python_even_beside_a_negative_balance():
+    slots = np.stack([np.zeros(5000, int), np.arange(1, 5001)])
+    (amounts, _), lines = lines_run(lambda: serve(slots, np.array([3.0, -1.0, *[2.0] * 4999])))
+    assert amounts.tolist() == [-1, 2, 2, *[0] * 4997] and lines < 500
+
+
+@repeatable
+@given(
+    st.lists(st.tuples(*[st.integers(0, 3)] * 3), min_size=1),
+    st.lists(scores, min_size=12, max_size=12) | st.lists(quarters, min_size=12, max_size=12),
+    st.sampled_from([-np.inf, -0.3, 0, 0.5, 2]),
+)
+def test_serving_equals_a_plain_loop(rows, capacities, minimum):
+    slots, left, expected = np.array(rows).T + [[0], [4], [8]], np.array(capacities), []
+    for drawn in slots.T:
+        expected.append(left[drawn].min() if left[drawn].min() >= minimum else 0)
+        left[drawn] -= expected[-1]
+    amounts, closing = serve(slots, np.array(capacities), minimum)
+    assert amounts.tolist() == expected and closing.tolist() == left.tolist()
+
+
 @repeatable
 @given(
     st.lists(st.tuples(st.sampled_from("ABCD"), scores, quarters.filter(bool)), min_size=1, max_size=10),
