@@ -1,11 +1,12 @@
 """Reviewing a plan against its candidates: alternatives, fallbacks, overdrafts and miscounts."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotflow.functions.columns import derive, each, named, union_all
-from lotflow.kernels.ledgers import RANK
+from lotflow.kernels.ledgers import RANK, is_move_or_negative
 from lotflow.operators.candidates import planning_model
 from lotflow.operators.groups import Groups
 from lotflow.operators.joins import join_summary
@@ -47,8 +48,8 @@ def moves_with_alternatives(model: Groups) -> DataFrame:
 def overdrawn_ledgers(model: Groups) -> DataFrame:
     """Ledgers from which the standard plan moves more than their capacity, and their item's negative ones."""
     capacities = [f"{ledger.name}_capacity" for ledger in STANDARD.ledgers]
-    allocated = allocate_candidates(model, STANDARD, [*MOVE_KEY, *capacities, MOVE_QTY])
-    telling = allocated.where(f"{MOVE_QTY} > 0 OR least({', '.join(capacities)}) < 0")
+    is_telling = partial(is_move_or_negative, capacities)
+    telling = allocate_candidates(model, STANDARD, [*MOVE_KEY, *capacities, MOVE_QTY], is_telling)
     ledgers = (
         by_ledger(telling, [MOVE_QTY], capacity=lambda ledger: f"{ledger.name}_capacity")
         .groupBy(*LEDGER_KEY, "capacity")

@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 from itertools import product
 from statistics import median
 
@@ -12,7 +13,7 @@ import pytest
 
 from lotflow.functions.columns import derive, sort_keys
 from lotflow.kernels.batches import sort_groups
-from lotflow.kernels.ledgers import RANK, Ledger, Rules
+from lotflow.kernels.ledgers import RANK, Ledger, Rules, is_move_or_negative
 from lotflow.operators import block_allocation
 from lotflow.operators.allocation import allocate
 from lotflow.operators.candidates import CandidateOptions, build_model, planning_model
@@ -224,6 +225,14 @@ def test_groups_that_share_a_block_or_no_ledger_are_served_as_if_whole(spark, li
     assert (allocated(uneven), allocated(apart)) == whole
 
 
+@pytest.mark.parametrize("limit", [None, 4])
+def test_rows_can_be_picked_by_their_capacities_where_they_are_served(spark, limit_groups, limit):
+    limit_groups(limit)
+    rows = Groups.of(derive(relay(spark, 4), units="IF(step = 7, -1D, 1D)"), ["item"])
+    picked = allocate(rows, RELAY_RULES, ["step", MOVE_QTY], keep=partial(is_move_or_negative, ["receiver_capacity"]))
+    assert sorted(picked.collect()) == [(0, 1), (2, 1), (4, 1), (7, -1)]
+
+
 def served_in_turn(rows, names):
     """Each row's amount by one plain loop. Of a ledger's stated values, the one that first appears last decides."""
     stated, amounts = {}, []
