@@ -66,6 +66,12 @@ def lines_run(action):
         sys.settrace(earlier)
 
 
+def test_a_block_whose_receiver_is_already_full_is_dismissed_at_once():
+    slots = np.stack([np.zeros(500_000, int), 1 + np.arange(500_000) % 9])
+    (amounts, _), lines = lines_run(lambda: serve(slots, np.arange(10.0)))
+    assert not amounts.any() and lines < 100
+
+
 def test_rows_that_take_nothing_cost_no_python_even_beside_a_negative_balance():
     slots = np.stack([np.zeros(5000, int), np.arange(1, 5001)])
     (amounts, _), lines = lines_run(lambda: serve(slots, np.array([3.0, -1.0, *[2.0] * 4999])))
