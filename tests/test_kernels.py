@@ -72,6 +72,12 @@ def test_a_block_whose_receiver_is_already_full_is_dismissed_at_once():
     assert not amounts.any() and lines < 100
 
 
+def test_a_receiver_with_less_room_than_the_minimum_is_offered_nothing_more():
+    slots = np.stack([np.zeros(100_000, int), np.arange(1, 100_001)])
+    (amounts, closing), lines = lines_run(lambda: serve(slots, np.array([14.0, *[6.0] * 100_000]), minimum=5))
+    assert amounts[amounts != 0].tolist() == [6, 6] and closing[0] == 2 and lines < 10_000
+
+
 def test_rows_that_take_nothing_cost_no_python_even_beside_a_negative_balance():
     slots = np.stack([np.zeros(5000, int), np.arange(1, 5001)])
     (amounts, _), lines = lines_run(lambda: serve(slots, np.array([3.0, -1.0, *[2.0] * 4999])))
