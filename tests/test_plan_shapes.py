@@ -9,6 +9,7 @@ import pytest
 from lotflow.operators.candidates import planning_model
 from lotflow.operators.groups import map_bundled
 from lotflow.operators.joins import join_summary, sharing_keys
+from lotflow.operators.moves import allocate_candidates
 from lotflow.plans import steps
 from lotflow.plans.rationing import ration_scarce_items
 from lotflow.plans.standard import guarded_moves, ranked_candidates
@@ -97,6 +98,14 @@ def test_rations_are_served_from_stored_candidates_without_joining_them_again(la
     assert {row.destination_branch: row.optimized_move_qty for row in moves.collect()} == {"B": 5, "C": 5}
 
 
+def test_the_amounts_of_a_large_item_are_not_broadcast_however_small_their_files(spark, limit_groups, plan_of):
+    limit_groups(20)
+    given = extracts(spark, [lot("A", f"L{place}") for place in range(30)], [need("B", 15.0)])
+    allocated = allocate_candidates(planning_model(given, RUN_DATE))
+    assert re.findall(r"(\w+Join) \[standing", plan_of(allocated)) == ["SortMergeJoin"]
+    assert sorted(row.optimized_move_qty for row in allocated.collect()) == [*[0] * 28, 5, 10]
+
+
 @pytest.fixture
 def skewed(large):
     """Rows of which one key holds a third, in a session where that is more than a task should get."""
