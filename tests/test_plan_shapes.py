@@ -92,6 +92,22 @@ def test_wide_candidates_are_joined_to_nothing_but_their_lanes(large, tmp_path,
     assert shown == {"B": 4, "C": 6, "D": None}
 
 
+def test_the_wide_lots_of_the_sheet_are_shuffled_once(large, tmp_path, plan_of):
+    sheet = steps.move_report(large, write_tables(tmp_path, supply_lots=[lot("A")], branch_demand=[need("B")]))
+    above = re.split(r".*FileScan.*lot_status_code", plan_of(sheet))[0]
+    assert "Join" in above and above.count("Exchange hashpartitioning(sku_number") == 1
+
+
+@pytest.mark.parametrize("limit", [None, 5])
+def test_moves_show_under_every_source_of_their_sku_whatever_its_size(spark, tmp_path, limit_groups, limit):
+    limit_groups(limit)
+    lots = [lot("A"), lot("A"), lot("A", None), lot("D", units=0), lot("A", units=3, sku_source="Y")]
+    data_dir = write_tables(tmp_path, supply_lots=lots, branch_demand=[need("B"), need("C"), need("B", sku_source="Y")])
+    columns = ["destination_branch_code", "optimized_move_qty", "optimized_row_count_by_sku_branch"]
+    shown = Counter(steps.move_report(spark, data_dir).select(columns).collect())
+    assert shown == {("B", 10, 6): 3, ("B", 3, 6): 3, ("B", None, 6): 1, ("C", None, 6): 3}
+
+
 def test_rations_are_served_from_stored_candidates_without_joining_them_again(large, plan_of):
     moves = ration_scarce_items(extracts(large, [lot("A")], [need("B"), need("C")]), RUN_DATE)
     assert "Join" not in plan_of(moves)
