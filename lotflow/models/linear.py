@@ -3,7 +3,7 @@
 Categories are hashed, so training needs no pass to list branches, and an unseen branch still scores.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -83,13 +83,40 @@ class LinearSpec:
         files.write_text(spark, f"{version}/_SUCCESS")
         return load_latest(spark, path)
 
-    def predict(self, model: PipelineModel | None, rows: DataFrame, name: str) -> DataFrame:
-        """Add the model's prediction as the column `name`."""
+    def weigh(self, model: PipelineModel | None, rows: DataFrame, categories: Sequence[str], name: str) -> DataFrame:
+        """Add the sum of the model's weights for some of a row's `categories` as the column `name`."""
+        if model is None:
+            return rows.withColumn(name, F.lit(0.0))
+        hasher, _, learned = model.stages
+        inputs = {f"feature_{category}": self.features[category] for category in categories}
+        width = hasher.getNumFeatures()
+        of_some = FeatureHasher(inputCols=list(inputs), outputCol="categories", numFeatures=width)
+        hashed = of_some.transform(derive(rows, **inputs)).withColumn("categories", F.unwrap_udt("categories"))
+        listed = ",".join(map(repr, learned.coefficients.toArray()[-width:].tolist()))
+        weights = F.split(F.lit(listed), ",").cast("array<double>")
+        terms = (weights[F.get("categories.indices", at)] * F.get("categories.values", at) for at in range(len(inputs)))
+        return hashed.select(*rows.columns, sum(F.coalesce(term, F.lit(0.0)) for term in terms).alias(name))
+
+    def predict(self, model: PipelineModel | None, rows: DataFrame, name: str, weighed: str | None = None) -> DataFrame:
+        """Add the model's prediction as the column `name`.
+
+        The column `weighed` may hold what `weigh` gave for all categories together. No vectors are built then,
+        so the rows of a join are scored far more cheaply if each side's categories are weighed before it.
+        """
         if model is None:
             return rows.withColumn(name, F.lit(self.untrained))
+        if weighed:
+            return derive(rows, **{name: self._formula(model, weighed)})
         prediction = vector_to_array(F.col("probability"))[1] if self.is_binary else F.col("prediction")
         return model.transform(derive(rows, **self._inputs())).select(*rows.columns, prediction.alias(name))
 
+    def _formula(self, model: PipelineModel, weighed: str) -> str:
+        _, assembler, learned = model.stages
+        numbers = zip(assembler.getInputCols()[:-1], learned.coefficients.toArray().tolist())
+        terms = [f"({self._inputs()[number]}) * double('{weight!r}')" for number, weight in numbers]
+        margin = " + ".join([*terms, weighed, f"double('{learned.intercept!r}')"])
+        return f"1 - 1 / (1 + exp({margin}))" if self.is_binary else margin
+
     def _inputs(self) -> dict[str, str]:
         return {f"feature_{name}": sql for name, sql in self.features.items()}
 

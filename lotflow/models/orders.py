@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotflow.functions.calendar import MICROS_PER_DAY, midnight, within_days
 from lotflow.functions.columns import derive, named
 from lotflow.models.linear import LinearSpec, finite_or, signed_log
-from lotflow.operators.candidates import planning_model
+from lotflow.operators.candidates import planning_model, prepare_lots
 from lotflow.operators.joins import join_summary
 from lotflow.operators.lanes import lane_periods
 from lotflow.operators.moves import GUARDED, choose_moves
@@ -143,8 +143,14 @@ def plan_by_payoff(
     demand = join_summary(demand, recent.groupBy(*POSITION).agg(*named(usage="sum(quantity)")), POSITION, "left")
     largest_move = "greatest(least(source_feasible_move_qty_row, destination_max_available_to_receive), 0D)"
     as_proposal = ["destination_usage AS recent_usage", f"{largest_move} AS ordered_qty"]
-    candidates = planning_model(Extracts(supply, demand, lanes), run_date, as_proposal)
-    scored = candidates.map(lambda rows: PAYOFF.predict(model, rows, "payoff_probability"))
+
+    lots = derive(prepare_lots(supply), source_branch="branch_code")
+    needs = derive(demand, destination_branch="branch_code")
+    lots = PAYOFF.weigh(model, lots, ["source", "sku_source", "days_left"], "weight").drop("source_branch")
+    needs = PAYOFF.weigh(model, needs, ["destination"], "weight").drop("destination_branch")
+    weight = "source_weight + destination_weight AS weight"
+    candidates = planning_model(Extracts(lots, needs, lanes), run_date, [*as_proposal, weight])
+    scored = candidates.map(lambda rows: PAYOFF.predict(model, rows, "payoff_probability", weighed="weight"))
     rules = replace(GUARDED, precedence="-payoff_probability")
     return choose_moves(scored, rules, [*MOVE_KEY, MOVE_QTY, "payoff_probability"])
 

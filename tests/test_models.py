@@ -9,6 +9,8 @@ import pytest
 
 from lotflow.functions.calendar import midnight
 from lotflow.functions.columns import derive
+from lotflow.models import orders as order_models
+from lotflow.models.linear import load_latest
 from lotflow.models.orders import (
     PAYOFF,
     TRAINING_CUTOFF,
@@ -27,6 +29,7 @@ from lotflow.models.scores import (
 )
 from lotflow.models.usage import FORECAST_CUTOFF, forecast_usage, item_segments, usage_forecast
 from lotflow.schema import ITEM, MOVE_QTY, POSITION
+from lotflow.sources.extracts import load_extracts
 from lotflow.sources.tables import load
 from tests import brute_force
 from tests.comparison import assert_same_rows
@@ -217,3 +220,14 @@ def test_the_learned_plan_can_be_shipped(spark, awkward_dir, awkward_sql):
     moves = learned_priority_plan(spark, awkward_dir).collect()
     assert moves and all(0 <= move.payoff_probability <= 1 for move in moves)
     brute_force.assert_within_capacities(brute_force.quantities(moves), awkward_sql.guarded_candidates())
+
+
+def test_candidates_get_the_models_probability_without_a_vector_each(spark, awkward_dir, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(order_models, "choose_moves", lambda candidates, *_: candidates.rows())
+    history = (load(spark, awkward_dir, name) for name in ("transfer_orders", "usage_transactions"))
+    scored = order_models.plan_by_payoff(load_extracts(spark, awkward_dir), *history, RUN_DATE, str(tmp_path))
+    scored.explain()
+    assert "UDF" not in capsys.readouterr().out.partition("Join")[0]
+    both = PAYOFF.predict(load_latest(spark, str(tmp_path)), scored, "by_vectors").toPandas()
+    assert both.by_vectors.nunique() > 20
+    assert np.allclose(both.payoff_probability, both.by_vectors, rtol=0, atol=1e-14)
