@@ -25,6 +25,7 @@ from lotflow.plans.docks import share_docks
 from lotflow.plans.freight import consolidate_shipments
 from lotflow.plans.rationing import ration_scarce_items
 from lotflow.plans.scenarios import outage_impact
+from lotflow.plans.variants import earliest_date_first
 from lotflow.operators.scans import exact_median, last_before, max_before, min_before, scan, scan_table, sum_before
 from lotflow.schema import MOVE_KEY, MOVE_QTY
 from lotflow.session import MAX_GROUP_ROWS, SHUFFLE_PARTITIONS, sized_for, with_settings
@@ -62,6 +63,24 @@ def test_allocating_in_blocks_is_exact_to_the_last_bit(spark, limit_groups, rule
     assert sum(row[MOVE_QTY] > 0 for row in whole) > 20
 
 
+def test_a_precedence_sorts_a_large_item_once_and_settles_capacities_by_priority(spark, limit_groups, monkeypatch):
+    sort, sorted_counts = block_allocation.in_blocks, []
+
+    def counted(*arguments):
+        blocks = sort(*arguments)
+        sorted_counts.append(blocks.count())
+        return blocks
+
+    # By priority the sender states 9, 5 and last 3. In serving order 5 would come last.
+    limits = {2: 3.0, 4: 5.0, 27: 5.0, 1: 3.0}
+    lots = [lot("A", f"L{days}", 1, limits.get(days, 9.0), days) for days in range(-1, 29)]
+    monkeypatch.setattr(block_allocation, "in_blocks", counted)
+    limit_groups(20)
+    moves = earliest_date_first(planning_model(extracts(spark, lots, [need("B"), need("C")]), RUN_DATE)).collect()
+    assert sorted((row.lot_number, row[MOVE_QTY]) for row in moves) == [("L0", 1), ("L1", 1), ("L2", 1)]
+    assert 60 <= sum(sorted_counts) < 75
+
+
 def assert_same_in_blocks(spark, limit_groups, plan):
     """Compare a plan of one scarce item with the same plan when that item counts as large."""
     lots = [lot("AB"[place % 2], f"L{place}", units=3, days=place) for place in range(8)]
