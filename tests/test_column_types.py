@@ -42,3 +42,9 @@ def test_only_unusual_rows_are_checked_value_by_value(spark, checked):
     rows = texts(spark, flag="IF(id = 2999, 'Y', '1')", lead_time="IF(id = 2000, '1e3', '2.5')")
     assert fitting_types(rows, USUAL) == {"sku_number": "bigint", "lead_time": "double", "due": "date"}
     assert checked[-1] == 2
+
+
+def test_columns_in_another_form_do_not_make_every_row_unusual(spark, checked):
+    rows = texts(spark, sku_number="'AB-' || id", due="'30.06.2025'", flag="IF(id = 2999, '01', '1')")
+    assert fitting_types(rows, USUAL) == {"lead_time": "double"}
+    assert checked[-1] == 1
