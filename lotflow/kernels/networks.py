@@ -16,12 +16,12 @@ from lotflow.kernels.batches import combine_codes, group_slices, value_codes
 _RELATIVE_TOLERANCE = 1e-12
 
 
-def best_flows(keys: Sequence[str], rows: pa.Table) -> pa.Table:
+def best_flows(keys: Sequence[str], rows: pa.Table, all_alike: bool = False) -> pa.Table:
     """The routes that carry units in the highest-scoring plan of each group, with their `flow_qty`.
 
     A row is a tier of a sender's stock if it has no `destination_branch`, and otherwise a route.
     Tiers come in descending order of `score`. `branch_limit` is the capacity of a tier's sender, or
-    of a route's receiver.
+    of a route's receiver. `all_alike` promises one tier per sender, and one score above 0 for every unit.
     """
     sender, receiver = value_codes(rows["source_branch"]), value_codes(rows["destination_branch"])
     is_route = rows["destination_branch"].is_valid().to_numpy()
@@ -40,18 +40,34 @@ def best_flows(keys: Sequence[str], rows: pa.Table) -> pa.Table:
             if offered[owner] < limit[tier]:
                 stock[owner].append([score[tier], min(units[tier], limit[tier] - offered[owner])])
                 offered[owner] += units[tier]
-        flow_qty[routes] = _augment([pile[::-1] for pile in stock], gain, room)[cells]
+        stock, flow = [pile[::-1] for pile in stock], np.zeros_like(gain)
+        if all_alike:
+            _fill_directly(stock, cells, room, flow)
+        flow_qty[routes] = (_augment(stock, gain, room, flow) if any(stock) and room.any() else flow)[cells]
     flows = rows.select([*keys, "source_branch", "destination_branch"]).append_column("flow_qty", pa.array(flow_qty))
     return flows.filter(flow_qty > 0)
 
 
-def _augment(stock: list[list[list[float]]], gain: np.ndarray, room: np.ndarray) -> np.ndarray:
+def _fill_directly(
+    stock: list[list[list[float]]], routes: tuple[np.ndarray, np.ndarray], room: np.ndarray, flow: np.ndarray
+) -> None:
+    """Send along each route in turn all that it can take. Where all units score alike, any flow is a sound start."""
+    for sender, receiver in zip(*(ends.tolist() for ends in routes)):
+        if (pile := stock[sender]) and room[receiver] > 0:
+            amount = min(pile[-1][1], room[receiver])
+            flow[sender, receiver] += amount
+            room[receiver] -= amount
+            pile[-1][1] -= amount
+            if not pile[-1][1] > 0:
+                pile.pop()
+
+
+def _augment(stock: list[list[list[float]]], gain: np.ndarray, room: np.ndarray, flow: np.ndarray) -> np.ndarray:
     """Successive best paths: send units along the most gainful path until none gains anything.
 
     `stock` holds each sender's [score, units] tiers, best last. A path may take units back from a
     route and send them elsewhere, which is what a greedy plan never does.
     """
-    flow = np.zeros_like(gain)
     best_tier = np.array([pile[-1][0] if pile else -np.inf for pile in stock])
     scores = np.abs(np.append(gain, best_tier))
     tolerance = _RELATIVE_TOLERANCE * scores.max(where=np.isfinite(scores), initial=0.0)

@@ -22,17 +22,19 @@ _SLICES_PER_BAND = 256
 _TIER_WEIGHT = 100
 
 
-def best_flows(tiers: DataFrame, routes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def best_flows(tiers: DataFrame, routes: DataFrame, keys: Sequence[str], all_alike: bool = False) -> DataFrame:
     """Per group of `keys`, the `flow_qty` on each route that gives the greatest total score.
 
     `tiers` has `source_branch`, `score`, `units` and `source_capacity`. `routes` has both branches,
-    `score` and `destination_capacity`. Routes that carry nothing are left out.
+    `score` and `destination_capacity`. Routes that carry nothing are left out. `all_alike` promises one
+    tier per sender and one score above 0 for every unit, which spares most path searches.
     """
     groups = Groups.of(tiers, keys, _TIER_WEIGHT)
-    return groups.map(partial(_solve, routes, keys), partial(_solve_in_bands, routes, keys)).rows()
+    whole = partial(_solve, routes, keys, all_alike=all_alike)
+    return groups.map(whole, partial(_solve_in_bands, routes, keys)).rows()
 
 
-def _solve(routes: DataFrame, keys: Sequence[str], tiers: DataFrame) -> DataFrame:
+def _solve(routes: DataFrame, keys: Sequence[str], tiers: DataFrame, all_alike: bool = False) -> DataFrame:
     network = union_all(
         [
             routes.selectExpr(*keys, *ROUTE, "score", "destination_capacity AS branch_limit"),
@@ -40,7 +42,8 @@ def _solve(routes: DataFrame, keys: Sequence[str], tiers: DataFrame) -> DataFram
         ]
     )
     schema = network.selectExpr(*keys, *ROUTE, "units AS flow_qty").schema
-    return map_groups(network, keys, partial(networks.best_flows, keys), schema, ["score desc", *ROUTE])
+    kernel = partial(networks.best_flows, keys, all_alike=all_alike)
+    return map_groups(network, keys, kernel, schema, ["score desc", *ROUTE])
 
 
 def _solve_in_bands(routes: DataFrame, keys: Sequence[str], tiers: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from lotflow.operators.joins import join_summary
 from lotflow.operators.moves import GUARDED, allocate_candidates, choose_moves
 from lotflow.operators.scans import scan, sum_before
 from lotflow.plans.variants import ACTIVE_LANES_ONLY
-from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY, POSITION, SOURCE, SOURCE_LOT
+from lotflow.schema import DESTINATION, ITEM, MOVE_KEY, MOVE_QTY, POSITION, SOURCE, SOURCE_LOT
 from lotflow.session import run_together
 from lotflow.sources.extracts import load_extracts
 from lotflow.sources.scratch import materialize
@@ -23,16 +23,18 @@ from lotflow.sources.tables import EXTRACT_DATE
 _ITEM_ROUTE = [*SOURCE, "destination_branch"]
 
 
-def lots_and_routes(model: Groups) -> tuple[DataFrame, DataFrame]:
+def lots_and_routes(model: Groups, told_apart: str = "true") -> tuple[DataFrame, DataFrame]:
     """Factor the candidates into their lots and their routes, in one pass.
 
-    Each has its guarded capacities, its part of a unit's `score`, and its `greedy_qty`.
+    Each has its guarded capacities, its part of a unit's `score`, and its `greedy_qty`. The routes to a
+    receiver that fail the SQL condition `told_apart` are summed into one, whose sender is null.
     """
     scores = ["source_candidate_score", "destination_candidate_score_adjusted", "active_lane_flag"]
     capacities = ["lot_capacity", "source_capacity", "destination_capacity"]
     allocated = allocate_candidates(model, GUARDED, [*MOVE_KEY, *scores, *capacities, RANK, MOVE_QTY])
+    allocated = derive(allocated, sender=f"IF({told_apart}, source_branch, NULL)")
     factors = materialize(
-        allocated.groupingSets([SOURCE_LOT, _ITEM_ROUTE], *MOVE_KEY).agg(
+        allocated.groupingSets([SOURCE_LOT, [*DESTINATION, "sender"]], *MOVE_KEY, "sender").agg(
             *named(
                 lot_score=f"min_by(source_candidate_score, {RANK})",
                 route_score="max(destination_candidate_score_adjusted)",
@@ -44,7 +46,7 @@ def lots_and_routes(model: Groups) -> tuple[DataFrame, DataFrame]:
     lots = factors.where("destination_branch IS NULL").selectExpr(
         *SOURCE_LOT, "lot_score AS score", "lot_capacity AS units", "source_capacity", "greedy_qty"
     )
-    routes = factors.where("destination_branch IS NOT NULL").selectExpr(
+    routes = derive(factors.where("destination_branch IS NOT NULL"), source_branch="sender").selectExpr(
         *_ITEM_ROUTE, "route_score AS score", "active_lane_flag", "destination_capacity", "greedy_qty"
     )
     return lots, routes
@@ -52,7 +54,7 @@ def lots_and_routes(model: Groups) -> tuple[DataFrame, DataFrame]:
 
 def optimality_gap(model: Groups) -> DataFrame:
     """Per item, the greedy total beside the greatest possible one, with and without a lane requirement."""
-    lots, routes = lots_and_routes(model)
+    lots, routes = lots_and_routes(model, told_apart="active_lane_flag = 1")
     stock = materialize(_tiers(derive(lots, score="1D")))
     lanes = derive(routes.where("active_lane_flag = 1"), score="0D")
     amounts = union_all(
@@ -60,7 +62,7 @@ def optimality_gap(model: Groups) -> DataFrame:
             routes.selectExpr(*ITEM, "greedy_qty"),
             _most_units_without_lanes(stock, routes),
             choose_moves(model, ACTIVE_LANES_ONLY, [*ITEM, MOVE_QTY]).withColumnRenamed(MOVE_QTY, "greedy_lane_qty"),
-            best_flows(stock, lanes, ITEM).selectExpr(*ITEM, "flow_qty AS best_lane_qty"),
+            best_flows(stock, lanes, ITEM, all_alike=True).selectExpr(*ITEM, "flow_qty AS best_lane_qty"),
         ]
     )
     totals = each("sum", "greedy_qty", "best_qty", "greedy_lane_qty", "best_lane_qty")

@@ -3,12 +3,20 @@
 import math
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from lotflow.kernels import networks
 from lotflow.operators.candidates import planning_model
 from lotflow.plans.docks import limits_from_stock, plan_shared_dock_limits, share_docks
-from lotflow.plans.optimal import best_score_plan, greedy_optimality_gap, optimality_gap, plan_best_score
+from lotflow.plans.optimal import (
+    best_score_plan,
+    greedy_optimality_gap,
+    lots_and_routes,
+    optimality_gap,
+    plan_best_score,
+)
 from lotflow.plans.variants import plan_item_sample, plan_net_of_own_need
 from lotflow.reports.plan_effects import two_way_positions
 from lotflow.schema import ITEM, MOVE_QTY
@@ -28,6 +36,31 @@ def test_greedy_can_block_a_better_plan(spark):
     assert (gap.greedy_qty, gap.best_qty, gap.greedy_lane_qty, gap.best_lane_qty) == (10, 20, 10, 10)
 
 
+def test_routes_without_a_lane_are_stored_once_per_receiver(spark):
+    given = extracts(spark, [lot(branch) for branch in "ABCD"], [need("Z")], [lane("A", "Z")])
+    _, routes = lots_and_routes(planning_model(given, RUN_DATE), told_apart="active_lane_flag = 1")
+    assert routes.sort("greedy_qty").select("source_branch", "greedy_qty").collect() == [("A", 10), (None, 30)]
+
+
+def test_a_maximum_flow_searches_only_for_what_direct_routes_leave(monkeypatch):
+    draw, search, searches = random.Random(4), networks._best_path, []
+    monkeypatch.setattr(networks, "_best_path", lambda *graph: searches.append(1) or search(*graph))
+    rows = []
+    for item in range(60):
+        room = [draw.randint(0, 9) / 2 for _ in range(6)]
+        rows += [(item, f"S{sender}", None, 1.0, draw.randint(1, 9) / 2, 4.0) for sender in range(6)]
+        rows += [(item, f"S{at // 6}", f"R{at % 6}", 0.0, None, room[at % 6]) for at in draw.sample(range(36), 12)]
+    names = ["item", "source_branch", "destination_branch", "score", "units", "branch_limit"]
+
+    def solved(all_alike):
+        searches.clear()
+        flows = networks.best_flows(["item"], pa.table(dict(zip(names, zip(*rows)))), all_alike).to_pandas()
+        return flows.groupby("item").flow_qty.sum().to_dict(), len(searches)
+
+    (expected, many), (totals, few) = solved(False), solved(True)
+    assert totals == expected and few < many / 2
+
+
 def test_optimality_gap(spark, awkward_dir, awkward_sql):
     gaps = {key_of(row, ITEM): row[2:] for row in greedy_optimality_gap(spark, awkward_dir).collect()}
     expected = {}
