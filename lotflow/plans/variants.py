@@ -15,6 +15,7 @@ from lotflow.operators.moves import GUARDED, LOT_LEDGER, STANDARD, choose_moves
 from lotflow.schema import ITEM, LOT, MOVE_KEY, MOVE_QTY, POSITION
 from lotflow.session import run_together
 from lotflow.sources.extracts import Extracts, load_extracts
+from lotflow.sources.scratch import materialize
 from lotflow.sources.tables import EXTRACT_DATE, load
 
 ACTIVE_LANES_ONLY = replace(GUARDED, eligible="active_lane_flag = 1")
@@ -59,7 +60,7 @@ def net_of_reserved(extracts: Extracts, outbound: DataFrame, inbound: DataFrame,
         lambda: join_summary(demand, inbound, POSITION, "left"),
     )
     carried = ["source_reserved", "source_held", "destination_reserved", "destination_held"]
-    model = planning_model(Extracts(supply, demand, lanes), run_date, carried)
+    model = planning_model(Extracts(supply, demand, lanes), run_date, carried, plain=extracts)
 
     def lowered(ledger: Ledger) -> Ledger:
         most, reserved = f"least({ledger.stated}, {ledger.name}_held)", f"coalesce({ledger.name}_reserved, 0D)"
@@ -95,7 +96,7 @@ def net_of_own_need(extracts: Extracts, run_date: date) -> DataFrame:
     offers = lots.groupBy(*POSITION).agg(*named(held="least(sum(units), coalesce(max(most), 0D))"))
     needs = prepare_needs(demand).groupBy(*POSITION).agg(*named(wanted="max(max_available_to_receive)"))
     both = offers.join(needs, POSITION).where("wanted > 0")
-    kept = both.selectExpr(*POSITION, "held", "greatest(least(held, wanted), 0D) AS reserved")
+    kept = materialize(both.selectExpr(*POSITION, "held", "greatest(least(held, wanted), 0D) AS reserved"))
     return net_of_reserved(extracts, kept, kept.drop("held"), run_date)
 
 

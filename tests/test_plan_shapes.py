@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from lotflow.operators import fan_out, joins
 from lotflow.operators.candidates import planning_model
 from lotflow.operators.groups import map_bundled
 from lotflow.operators.joins import join_summary, sharing_keys
@@ -13,6 +14,7 @@ from lotflow.operators.moves import allocate_candidates
 from lotflow.plans import steps
 from lotflow.plans.rationing import ration_scarce_items
 from lotflow.plans.standard import guarded_moves, ranked_candidates
+from lotflow.plans.variants import net_of_own_need
 from lotflow.reports.orders import with_order_lanes
 from lotflow.reports.plan_value import top_moves_per_branch
 from lotflow.reports.quality import repeated_keys
@@ -108,6 +110,15 @@ def test_moves_show_under_every_source_of_their_sku_whatever_its_size(spark, tmp
     assert shown == {("B", 10, 6): 3, ("B", 3, 6): 3, ("B", None, 6): 1, ("C", None, 6): 3}
 
 
+def test_own_needs_are_worked_out_once_and_not_joined_just_to_size_items(spark, monkeypatch, plan_of):
+    plans, pin_keys = [], fan_out.pin_keys
+    monkeypatch.setattr(joins, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    monkeypatch.setattr(fan_out, "pin_keys", lambda rows: plans.append(plan_of(rows)) or pin_keys(rows))
+    moves = net_of_own_need(extracts(spark, [lot("A")], [need("A", 4.0), need("B")]), RUN_DATE).collect()
+    assert [(row.destination_branch, row.optimized_move_qty) for row in moves] == [("B", 6)]
+    assert len(plans) == 3 and "Join" not in "".join(plans)
+
+
 def test_rations_are_served_from_stored_candidates_without_joining_them_again(large, plan_of):
     moves = ration_scarce_items(extracts(large, [lot("A")], [need("B"), need("C")]), RUN_DATE)
     assert "Join" not in plan_of(moves)
