@@ -9,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotflow.kernels.batches import whole_groups
+from lotflow.kernels import batches, ledgers
+from lotflow.kernels.batches import combine_codes, whole_groups
 from lotflow.kernels.blocks import PACKED, STATEMENT, pack
-from lotflow.kernels.ledgers import ELIGIBLE, Ledger, Rules, serve
+from lotflow.kernels.ledgers import ELIGIBLE, Ledger, Rules, first_statements, serve
 from lotflow.kernels.networks import best_flows
 from tests.brute_force import best_total
 
@@ -133,3 +134,23 @@ def test_best_flows_reach_the_score_of_a_lot_by_lot_search(tiers, routes, limits
         if origin == sender
     ]
     assert total == pytest.approx(best_total(candidates, lambda row: row["score"]))
+
+
+def test_codes_whose_product_overflows_stay_apart():
+    wide = np.array([0, 0, 2**32 - 1, 0])
+    assert combine_codes(np.array([0, 1, 2, 0]), wide, wide).tolist() == [0, 1, 2, 0]
+
+
+def test_repeats_of_a_capacity_are_not_hashed(monkeypatch):
+    encode, hashed = batches.value_codes, []
+    monkeypatch.setattr(batches, "value_codes", lambda values: hashed.append(len(values)) or encode(values))
+    rows = pa.table({"size": [5.0] * 996 + [7.0, 5.0, 7.0, 8.0]})
+    firsts = first_statements(rows, Ledger("bin", ["bin"], "size", "size"), np.arange(1, 1001) % 2)
+    assert firsts.tolist() == [0, 1, 996, 999] and max(hashed) == 5
+
+
+def test_rows_of_an_ordinary_group_are_dropped_soon_after_its_need_is_met(monkeypatch):
+    offers = []
+    monkeypatch.setattr(ledgers, "min", lambda balances: offers.append(balances) or min(balances), raising=False)
+    amounts, _ = serve(np.array([np.arange(2000), np.full(2000, 2000)]), np.append(np.ones(2000), 2.5))
+    assert amounts.tolist() == [1, 1, 0.5, *[0] * 1997] and len(offers) < 500
