@@ -30,6 +30,24 @@ def earliest_date_first(model: Groups) -> DataFrame:
     return choose_moves(dated, rules, [*_MOVE, "days_left"]).withColumnRenamed("days_left", "days_to_dnsa")
 
 
+def lane_candidates(extracts: Extracts, run_date: date) -> Groups:
+    """The candidates on active lanes, and of the others all that can settle a capacity.
+
+    A lot's row first states its capacities on an active lane or else to the best-scored receiver at
+    another branch, which is one of its item's best two. Any row gives a receiver's capacity, unless
+    its needs disagree. So the capacities come out as they do over all candidates.
+    """
+    supply, demand, lanes = extracts.for_planning()
+    score, wanted = "coalesce(candidate_score, 0D)", "coalesce(max_available_to_receive, 0D)"
+    receivers = prepare_needs(demand).dropna(subset=POSITION).groupBy(*POSITION)
+    receivers = receivers.agg(*named(score=f"max({score})", varies=f"min({wanted}) < max({wanted})"))
+    place = f"row_number() OVER (PARTITION BY {', '.join(ITEM)} ORDER BY score DESC, branch_code)"
+    settling = receivers.selectExpr(*POSITION, f"varies OR {place} <= 2 AS settles").where("settles")
+    marked = Extracts(supply, join_summary(demand, settling, POSITION, "left"), lanes)
+    model = planning_model(marked, run_date, ["destination_settles"], plain=extracts)
+    return model.map(lambda rows: rows.where("active_lane_flag = 1 OR destination_settles"))
+
+
 def in_whole_packs(model: Groups, pack_size: int) -> DataFrame:
     """The guarded plan with every move rounded down to a multiple of `pack_size`.
 
@@ -124,7 +142,7 @@ def plan_earliest_date_first(spark: SparkSession, data_dir: str, run_date: date
 
 def plan_active_lanes_only(spark: SparkSession, data_dir: str, run_date: date = EXTRACT_DATE) -> DataFrame:
     """Plan with an active lane as a requirement. Stock that this frees goes to later candidates."""
-    return choose_moves(planning_model(load_extracts(spark, data_dir), run_date), ACTIVE_LANES_ONLY, _MOVE)
+    return choose_moves(lane_candidates(load_extracts(spark, data_dir), run_date), ACTIVE_LANES_ONLY, _MOVE)
 
 
 def plan_minimum_move(

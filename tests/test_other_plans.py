@@ -9,6 +9,7 @@ import pytest
 
 from lotflow.kernels import networks
 from lotflow.operators.candidates import planning_model
+from lotflow.operators.moves import allocate_candidates
 from lotflow.plans.docks import limits_from_stock, plan_shared_dock_limits, share_docks
 from lotflow.plans.optimal import (
     best_score_plan,
@@ -17,9 +18,9 @@ from lotflow.plans.optimal import (
     optimality_gap,
     plan_best_score,
 )
-from lotflow.plans.variants import plan_item_sample, plan_net_of_own_need
+from lotflow.plans.variants import ACTIVE_LANES_ONLY, lane_candidates, plan_item_sample, plan_net_of_own_need
 from lotflow.reports.plan_effects import two_way_positions
-from lotflow.schema import ITEM, MOVE_QTY
+from lotflow.schema import ITEM, MOVE_KEY, MOVE_QTY
 from tests import brute_force
 from tests.brute_force import best_total, by_item, key_of, quantities
 from tests.comparison import SqlResults
@@ -30,6 +31,27 @@ def unit_score(row):
     return row["source_candidate_score"] + row["destination_candidate_score_adjusted"]
 
 
+def test_candidates_without_a_lane_are_served_only_where_they_can_settle_a_capacity(spark):
+    draw, branches, lots, needs = random.Random(6), [None, *"ABCDEFGH"], [], []
+    for sku in range(40):
+        for branch in draw.choices(branches[:4], k=12):
+            units, limit, days = draw.randint(1, 9), draw.choice([4.0, 9.0, 20.0]), draw.randrange(2)
+            lots.append(lot(branch, f"L{draw.randrange(2)}", units, limit, days, sku_number=sku))
+        for branch in draw.choices(branches, k=10):
+            units, score = draw.choice([6.0] * 6 + [3.0, None]), draw.choice([None, -0.5, 0.0, 0.5, 3.0])
+            needs.append(need(branch, units, score, sku_number=sku))
+    given = extracts(spark, lots, needs, [lane(*ends) for ends in ("AB", "AE", "BF", "CA")])
+
+    def served(model):
+        columns = [*MOVE_KEY, MOVE_QTY, "active_lane_flag", "lot_capacity", "source_capacity", "destination_capacity"]
+        rows = allocate_candidates(model, ACTIVE_LANES_ONLY, columns).collect()
+        return sorted(row for row in rows if row.active_lane_flag), len(rows)
+
+    expected, many = served(planning_model(given, RUN_DATE))
+    on_lanes, few = served(lane_candidates(given, RUN_DATE))
+    assert on_lanes == expected and len(expected) < few < 0.7 * many
+
+
 def test_greedy_can_block_a_better_plan(spark):
     given = extracts(spark, [lot("A", days=9), lot("B", days=1)], [need("B", 10.0), need("C", 10.0)], [lane("A", "C")])
     gap = optimality_gap(planning_model(given, RUN_DATE)).first()
