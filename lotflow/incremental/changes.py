@@ -64,7 +64,8 @@ class MergedExtract:
     def merge(self, version: int, changes: DataFrame) -> DataFrame:
         """Apply a batch of changes as `version`, and return the rows that it really altered."""
         rows = self._typed(changes, ["changed_at", "change_id", "change_type = 'delete' AS is_deleted"])
-        applied = self.table.read(before=version, only=rows.selectExpr(*self.keys)).where("change_id IS NOT NULL")
+        # A key's stored change only ever gets newer, so its superseded ones hold back nothing that its latest doesn't.
+        applied = self.table.written(before=version, near=rows).where("change_id IS NOT NULL")
         winners = join_nulls_equal(
             newest_per_key(rows, self.keys, ["changed_at", "change_id"]),
             applied.selectExpr(*self.keys, "struct(changed_at, change_id) AS applied"),

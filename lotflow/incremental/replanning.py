@@ -46,7 +46,8 @@ class LivePlan:
             lambda: self.supply.merge(version, supply_changes),
             lambda: self.demand.merge(version, demand_changes),
         )
-        items = union_all(rows.selectExpr(*ITEM) for rows in altered).dropna()
+        # Stored, since several steps read the list and Spark can then tell whether to broadcast it.
+        items = materialize(union_all(rows.selectExpr(*ITEM) for rows in altered).dropna().distinct())
         if items.isEmpty():
             return
         supply, demand = run_together(
@@ -54,7 +55,7 @@ class LivePlan:
             lambda: materialize(self.supply.rows(only=items)),
             lambda: materialize(self.demand.rows(only=items)),
         )
-        self.moves.write(version, self._plan(supply, demand), cleared=items.distinct())
+        self.moves.write(version, self._plan(supply, demand), cleared=items)
 
     def current(self) -> DataFrame:
         """The stored moves, with `plan_as_of`: the time of their item's latest change, if it had any."""

@@ -61,6 +61,13 @@ class KeyedTable:
         parts = self._live_parts(before)
         return _without_bookkeeping(self._newest_rows(parts, only)) if parts else None
 
+    def written(self, before: int, near: DataFrame) -> DataFrame:
+        """At least the rows of `read` that share their first key with a row in `near`, without any shuffle.
+
+        Superseded rows, and rows of other keys, may be among them.
+        """
+        return _without_bookkeeping(self._scan(self._live_parts(before)).where(may_share_key(near, self.keys[0])))
+
     def together_with(self, new: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
         """New rows, and the rows from before a version that share their `keys`."""
         stored = self.read(before, only=new.selectExpr(*keys))

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from lotflow.incremental.changes import MergedExtract
 from lotflow.operators import fan_out, joins
 from lotflow.operators.candidates import planning_model
 from lotflow.operators.groups import map_bundled
@@ -25,7 +26,7 @@ from lotflow.sources.extracts import load_extracts
 from lotflow.sources.scratch import materialize, materialize_last, release, shared_folder, short_lived_steps
 from lotflow.sources.tables import load
 from lotflow.streaming.runner import thin_copies
-from tests.samples import RUN_DATE, extracts, lane, lot, need, table, write_tables
+from tests.samples import RUN_DATE, RUN_START, extracts, lane, lot, need, table, write_tables
 
 
 @pytest.fixture
@@ -119,6 +120,18 @@ def test_own_needs_are_worked_out_once_and_not_joined_just_to_size_items(spark,
     assert len(plans) == 3 and "Join" not in "".join(plans)
 
 
+def test_changes_meet_the_stored_rows_in_one_join(spark, tmp_path, monkeypatch, plan_of):
+    demand = MergedExtract.of_demand(spark, str(tmp_path))
+    demand.start(table(spark, "branch_demand", [need("A"), need("B")]))
+    write, plans = demand.table.write, []
+    monkeypatch.setattr(demand.table, "write", lambda number, rows: plans.append(plan_of(rows)) or write(number, rows))
+    for version, number in enumerate([1, 3, 2], start=1):
+        change = need("A", float(number), change_id=number, changed_at=RUN_START, change_type="upsert")
+        demand.merge(version, table(spark, "demand_changes", [change]))
+    assert {row.branch_code: row.max_available_to_receive for row in demand.rows().collect()} == {"A": 3, "B": 100}
+    assert [plan.count("Join ") for plan in plans] == [1, 1, 1]
+
+
 def test_rations_are_served_from_stored_candidates_without_joining_them_again(large, plan_of):
     moves = ration_scarce_items(extracts(large, [lot("A")], [need("B"), need("C")]), RUN_DATE)
     assert "Join" not in plan_of(moves)
