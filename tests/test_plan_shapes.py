@@ -111,6 +111,28 @@ def test_moves_show_under_every_source_of_their_sku_whatever_its_size(spark, tmp
     assert shown == {("B", 10, 6): 3, ("B", 3, 6): 3, ("B", None, 6): 1, ("C", None, 6): 3}
 
 
+def test_moves_reach_their_lots_in_the_shuffle_that_pairs_these(large, tmp_path, plan_of):
+    data_dir = write_tables(tmp_path, supply_lots=[lot("A")], branch_demand=[need("B")])
+    plan = plan_of(steps.candidates_with_moves(large, data_dir))
+    assert plan.count("Exchange hashpartitioning(sku_number") == plan.count("Sort [sku_number") == 2
+
+
+def test_the_moves_of_a_large_item_are_not_gathered_for_a_small_one_with_its_number(
+    spark, tmp_path, monkeypatch, limit_groups
+):
+    limit_groups(20)
+    gathered, union_all = [], fan_out.union_all
+    monkeypatch.setattr(fan_out, "union_all", lambda parts: gathered.append(union_all(parts)) or gathered[-1])
+    lots = [*(lot("A", f"L{place}", units=1) for place in range(30)), lot("A", "L0", units=3, sku_source="Y")]
+    needs = [need("B"), need("B", sku_source="Y"), need("C", sku_source="Y"), need("D", sku_source=None)]
+    data_dir = write_tables(tmp_path, supply_lots=[*lots, lot("A", "L0", sku_source=None)], branch_demand=needs)
+    sheet = steps.candidates_with_moves(spark, data_dir)
+    shown = Counter(sheet.select("destination_branch_code", "optimized_move_qty").collect())
+    assert shown == {("B", 1): 31, ("B", 3): 2, ("C", None): 1}
+    (whole_groups,) = gathered
+    assert whole_groups.groupBy("sku_number").count().where("count > 20").collect() == []
+
+
 def test_own_needs_are_worked_out_once_and_not_joined_just_to_size_items(spark, monkeypatch, plan_of):
     plans, pin_keys = [], fan_out.pin_keys
     monkeypatch.setattr(joins, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
